@@ -149,7 +149,7 @@ def _moment(text: str) -> datetime:
 
 
 def _session(settings: Settings) -> SparkSession:
-    return build_session(settings.spark_conf())
+    return SparkSession.getActiveSession() or build_session(settings.spark_conf())
 
 
 def _summary(function: Callable) -> str:

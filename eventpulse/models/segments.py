@@ -34,9 +34,11 @@ class Segmentation:
     def fit(cls, habits: DataFrame, segments: int) -> Segmentation:
         """Run k-means. Users with equal habits are one weighted point, which leaves far fewer."""
         spreads = (f"stddev_pop(ln(1 + {name}))" for name in HABITS)
-        deviations = habits.selectExpr(*spreads).first()
+        distinct = f"count(DISTINCT {', '.join(HABITS)})"
+        kinds, *deviations = habits.selectExpr(distinct, *spreads).first()
         scales = [deviation or 1.0 for deviation in deviations]
-        if not any(deviations):
+        segments = min(segments, kinds)
+        if segments < 2:
             return cls(scales, [[0.0] * len(HABITS)])
         features = array_to_vector(F.expr(f"array({', '.join(_point(scales))})"))
         points = habits.groupBy(*HABITS).count().withColumn("features", features)

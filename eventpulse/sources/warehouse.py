@@ -75,7 +75,8 @@ class Warehouse:
             location = self._location_clause(self.location) if in_folders else ""
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {location}")
             self.spark.sql(self.create_statement(table))
-            if has_files:
+            # A stream's own log already lists the partitions of its table.
+            if has_files and not self._is_owned_by_stream(table):
                 self.spark.catalog.recoverPartitions(name)
         return name
 

@@ -139,7 +139,12 @@ def records(result: DataFrame) -> list[dict]:
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The values of ``columns``, or of all, as sorted tuples."""
     selected = result.select(*columns) if columns else result
-    return sorted((tuple(row.values()) for row in records(selected)), key=_sort_key)
+    return in_order(tuple(row.values()) for row in records(selected))
+
+
+def in_order(tuples: Iterable[tuple]) -> list[tuple]:
+    """Sort tuples that may hold nulls."""
+    return sorted(tuples, key=_sort_key)
 
 
 def run_sql(sql: str, data: str) -> pa.Table:
@@ -180,7 +185,7 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
+    return in_order(tuple(row.values()) for row in table.to_pylist())
 
 
 def _sort_key(row: tuple) -> tuple:
