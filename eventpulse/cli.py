@@ -7,8 +7,8 @@ import inspect
 import logging
 import time
 import typing
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -115,8 +115,11 @@ def _run(args: argparse.Namespace, settings: Settings) -> None:
     """Run one job."""
     job = _find(JOBS, args.job, "job")
     arguments = _job_arguments(job, args.parameters)
+    accepted = inspect.signature(job).parameters
+    if not args.data:
+        _require_live_instants(accepted, arguments)
     spark = _session(settings)
-    if "warehouse" in inspect.signature(job).parameters and (settings.warehouse or args.into):
+    if "warehouse" in accepted and (settings.warehouse or args.into):
         arguments["warehouse"] = settings.open_warehouse(spark, args.into)
     result = job(spark, args.data or settings.open_warehouse(spark), **arguments)
     if args.output:
@@ -125,9 +128,18 @@ def _run(args: argparse.Namespace, settings: Settings) -> None:
         result.show(40, truncate=80)
 
 
+def _require_live_instants(accepted: Mapping[str, inspect.Parameter], arguments: dict) -> None:
+    """Keep the sample week's dates, the defaults of some jobs, away from a live warehouse."""
+    if "now" in accepted:
+        arguments.setdefault("now", datetime.now(UTC))
+    for name, parameter in accepted.items():
+        if isinstance(parameter.default, datetime) and name not in arguments:
+            raise ValueError(f"Give {name}=TIME to run this job on the warehouse.")
+
+
 def _job_arguments(job: Callable, parameters: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` pairs by the types in the job's signature."""
-    parsers = {datetime: _moment, date: date.fromisoformat, int: int, str: str}
+    parsers = {datetime: _moment, date: date.fromisoformat, int: int, float: float, str: str}
     accepted = {
         name: parsers[kind]
         for name, hint in typing.get_type_hints(job).items()

@@ -1,7 +1,8 @@
 """UTC time arithmetic.
 
-Everything here works on microseconds since the epoch, so no result depends on the time zone of
-the session. Arguments called ``time`` are the name of a timestamp column, or SQL that gives one.
+``date_trunc``, ``to_date`` and ``date_format`` follow the session's time zone, which a library
+doesn't control. Everything here works on microseconds since the epoch instead, so results are the
+same in any session.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventpulse.functions.columns import ColumnOrName, as_column
+
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -43,86 +46,90 @@ def duration_text(duration: timedelta) -> str:
 
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp literal."""
-    return F.expr(f"timestamp_micros({micros(moment)})")
+    return F.timestamp_micros(F.lit(micros(moment)))
 
 
-def shifted(time: str, by: timedelta) -> Column:
+def shifted(time: ColumnOrName, by: timedelta) -> Column:
     """``time`` moved by a duration, which may be negative."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) + {micros(by)})")
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def floor_time(time: str, step: timedelta) -> Column:
+def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the epoch-aligned slot of length ``step`` that holds ``time``."""
-    return F.expr(f"timestamp_micros({_floor_micros(time, step)})")
+    return F.timestamp_micros(_floor_micros(time, step))
 
 
-def slot_number(time: str, step: timedelta) -> Column:
+def slot_number(time: ColumnOrName, step: timedelta) -> Column:
     """The number of the epoch-aligned slot of length ``step`` that holds ``time``."""
-    return F.expr(_slot(time, step))
+    return F.call_function("div", _floor_micros(time, step), F.lit(micros(step)))
+
 
+def minute_of(time: ColumnOrName) -> Column:
+    """The column ``minute`` of per-minute series: the number of the minute that holds ``time``."""
+    return slot_number(time, MINUTE).alias("minute")
 
-def slot_start(number: str, step: timedelta) -> Column:
+
+def slot_start(number: ColumnOrName, step: timedelta) -> Column:
     """The start of a slot given by its number; the inverse of :func:`slot_number`."""
-    return F.expr(f"timestamp_micros(({number}) * {micros(step)}L)")
+    return F.timestamp_micros(as_column(number).cast("bigint") * micros(step))
 
 
-def utc_date(time: str) -> Column:
+def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar date of ``time``."""
-    return F.expr(_date(time))
+    return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
-def seconds_between(earlier: str, later: str) -> Column:
-    """The time from ``earlier`` to ``later`` in seconds, with fraction."""
-    return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) / 1e6")
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The exact time from ``earlier`` to ``later``, for comparing with :func:`micros`."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def clock_text(time: str) -> Column:
-    """``time`` as UTC text like ``17:05:09``."""
-    return F.expr(_clock(time))
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The time from ``earlier`` to ``later`` in seconds, with fraction."""
+    return micros_between(earlier, later) / 1e6
 
 
-def date_time_text(time: str) -> Column:
+def date_time_text(time: ColumnOrName) -> Column:
     """``time`` as UTC text like ``2025-03-04 17:05:09``."""
-    return F.expr(f"concat(string({_date(time)}), ' ', {_clock(time)})")
+    return F.substring_index(_utc_text(time), ".", 1)
+
+
+def clock_text(time: ColumnOrName) -> Column:
+    """``time`` as UTC text like ``17:05:09``."""
+    return F.substring_index(date_time_text(time), " ", -1)
 
 
-def iso_text(time: str) -> Column:
-    """``time`` as senders write it: UTC without a zone, with six fraction digits unless all zero."""
-    fraction = f"pmod(unix_micros({time}), 1000000)"
-    digits = f"if({fraction} = 0, '', concat('.', lpad(string({fraction}), 6, '0')))"
-    return F.expr(f"concat(string({_date(time)}), 'T', {_clock(time)}, {digits})")
+def iso_text(time: ColumnOrName) -> Column:
+    """``time`` as senders write it: UTC without a zone, six fraction digits unless all are zero."""
+    text = F.replace(_utc_text(time), F.lit(" "), F.lit("T"))
+    is_whole_second = F.pmod(F.unix_micros(time), micros(SECOND)) == 0
+    return F.when(is_whole_second, text).otherwise(
+        F.rpad(text, len("2025-03-04T05:06:07.000890"), "0")
+    )
 
 
-def parse_iso(text: str) -> Column:
+def parse_iso(text: ColumnOrName) -> Column:
     """Read ISO-8601 date and time, as UTC unless it names an offset; anything else gives null.
 
     The shape is checked first because a bare cast also takes fragments such as ``2025`` or
     ``12:30`` and makes up the rest.
     """
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN {text} RLIKE '{_ISO_MINUTE}{_ISO_SECONDS}$' THEN concat({text}, 'Z')
-            WHEN {text} RLIKE '{_ISO_MINUTE}{_ISO_SECONDS}{_ISO_ZONE}$' THEN {text}
-            WHEN {text} RLIKE '{_ISO_MINUTE}$' THEN concat({text}, ':00Z')
-            WHEN {text} RLIKE '{_ISO_MINUTE}{_ISO_ZONE}$' THEN overlay({text}, ':00', 17, 0)
-        END AS TIMESTAMP)""")
-
-
-def _floor_micros(time: str, step: timedelta) -> str:
-    return f"(unix_micros({time}) - pmod(unix_micros({time}), {micros(step)}))"
-
-
-def _slot(time: str, step: timedelta) -> str:
-    return f"({_floor_micros(time, step)} div {micros(step)})"
+    text = as_column(text)
+    completed = (
+        F.when(text.rlike(f"{_ISO_MINUTE}{_ISO_SECONDS}$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(f"{_ISO_MINUTE}{_ISO_SECONDS}{_ISO_ZONE}$"), text)
+        .when(text.rlike(f"{_ISO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(f"{_ISO_MINUTE}{_ISO_ZONE}$"), F.overlay(text, F.lit(":00"), 17, 0))
+    )
+    return completed.try_cast("timestamp")
 
 
-def _date(time: str) -> str:
-    return f"date_from_unix_date(int({_slot(time, DAY)}))"
+def _floor_micros(time: ColumnOrName, step: timedelta) -> Column:
+    since_epoch = F.unix_micros(time)
+    return since_epoch - F.pmod(since_epoch, micros(step))
 
 
-def _clock(time: str) -> str:
-    hours, minutes, seconds = (
-        f"lpad(string(pmod(unix_micros({time}), {micros(cycle)}) div {micros(unit)}), 2, '0')"
-        for cycle, unit in ((DAY, HOUR), (HOUR, MINUTE), (MINUTE, SECOND))
-    )
-    return f"concat({hours}, ':', {minutes}, ':', {seconds})"
+def _utc_text(time: ColumnOrName) -> Column:
+    """Date, time and any fraction, by way of the timestamp type that has no zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

@@ -1,14 +1,34 @@
-"""A compact way to name the columns of a ``select``, ``groupBy`` or ``agg``."""
+"""Small general-purpose column helpers."""
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """Accept a column or its name, as Spark's own functions do."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def all_present(*columns: ColumnOrName) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
+def sum_or_zero(value: ColumnOrName) -> Column:
+    """A sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
 
-def named(**expressions: str | Column) -> list[Column]:
-    """Turn ``name=expression`` pairs into aliased columns; text is read as Spark SQL."""
-    return [
-        F.expr(f"({value}) AS `{name}`") if isinstance(value, str) else value.alias(name)
-        for name, value in expressions.items()
-    ]
+def is_among(value: ColumnOrName, candidates: Collection) -> Column:
+    """Like ``isin``, except that None among the ``candidates`` matches null."""
+    column = as_column(value)
+    is_listed = column.isin([candidate for candidate in candidates if candidate is not None])
+    return is_listed | column.isNull() if None in candidates else is_listed

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventpulse.functions.columns import ColumnOrName, as_column
+
 
-def is_finite(amount: str) -> Column:
+def is_finite(amount: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.expr(_finite(amount))
+    # Spark sorts NaN above infinity, so one comparison rules out both.
+    return F.abs(amount) < math.inf
+
 
+def order_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
+    """Quantity times the unit price, unrounded; null if either is."""
+    return as_column(quantity) * as_column(price)
 
-def order_cents(quantity: str = "quantity", price: str = "price") -> Column:
+
+def order_cents(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
     """Quantity times the price in whole cents, halves going away from zero.
 
     Integer sums don't depend on the order of addition, which keeps ranks and thresholds stable.
     An order whose amount is missing, not finite or beyond 64 bits is worth 0.
     """
-    unit = f"if({price} < 0, -1, 1) * try_cast(abs({price}) * 100 + 0.5D AS BIGINT)"
-    return F.expr(f"coalesce(try_multiply({quantity}, {unit}), 0)")
+    unit_cents = (as_column(price) * 100 + F.signum(price) / 2).try_cast("bigint")
+    return F.coalesce(F.try_multiply(quantity, unit_cents), F.lit(0))
 
 
-def money_text(amount: str) -> Column:
+def money_text(amount: ColumnOrName) -> Column:
     """``amount`` to the nearest cent, like ``$1,234.50`` or ``$-0.75``; null unless finite."""
-    return F.expr(f"if({_finite(amount)}, concat('$', format_number({amount}, 2)), NULL)")
-
-
-def _finite(amount: str) -> str:
-    # Spark sorts NaN above infinity, so one comparison rules out both.
-    return f"abs({amount}) < double('Infinity')"
+    return F.when(is_finite(amount), F.concat(F.lit("$"), F.format_number(amount, 2)))

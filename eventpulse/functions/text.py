@@ -1,4 +1,4 @@
-"""Addresses and labels as the reports group them. Arguments are column names or SQL."""
+"""Addresses, labels and error messages as the reports group them."""
 
 from __future__ import annotations
 
@@ -7,33 +7,61 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventpulse.functions.columns import ColumnOrName
+
 # How the addresses on the way to an order begin.
+SEARCH_PAGE = "/page/search"
 PRODUCT_PAGE = "/page/product"
 CART_PAGE = "/page/cart"
 CHECKOUT_PAGE = "/page/checkout"
 
 
-def page_of(url: str) -> Column:
+def page_of(url: ColumnOrName) -> Column:
     """The kind of page: the letters after a leading ``/page/``, or ``other``."""
-    letters = f"regexp_extract({url}, '^/page/([a-z]+)', 1)"
-    return F.expr(f"coalesce(nullif({letters}, ''), 'other')")
+    return F.coalesce(_extract(url, "^/page/([a-z]+)"), F.lit("other"))
 
 
-def path_of(url: str) -> Column:
+def path_of(url: ColumnOrName) -> Column:
     """The address without its query and fragment."""
-    return F.expr(f"substring_index(substring_index({url}, '?', 1), '#', 1)")
+    return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+
+
+def product_of(url: ColumnOrName) -> Column:
+    """The product that a product page shows; null for other addresses."""
+    return _extract(url, f"^{PRODUCT_PAGE}/([^/?#]+)")
+
+
+def parameter_of(url: ColumnOrName, name: str) -> Column:
+    """The first value of the query parameter ``name``, as written; null if absent or empty.
+
+    Unlike ``parse_url``, this also reads addresses with spaces or other unescaped characters.
+    """
+    return _extract(url, f"^[^?#]*[?](?:[^#]*?&)??{name}=([^&#]*)")
 
 
-def lower_label(text: str, default: str) -> Column:
+def signature_of(message: ColumnOrName) -> Column:
+    """An error's headline without its numbers, case and spacing; empty for a null message.
+
+    The trace lines below a headline vary with the call path and don't make another kind of error.
+    """
+    headline = F.substring_index(message, "\n", 1)
+    masked = F.regexp_replace(F.regexp_replace(headline, "[0-9]+", "#"), "[ \t]+", " ")
+    return lower_label(masked, "")
+
+
+def lower_label(text: ColumnOrName, default: str) -> Column:
     """``text`` without outer spaces and with A to Z lowered; ``default`` if nothing is left."""
-    return _label(text, ascii_uppercase, ascii_lowercase, default)
+    return _or_default(F.translate(F.trim(text), ascii_uppercase, ascii_lowercase), default)
 
 
-def upper_label(text: str, default: str) -> Column:
+def upper_label(text: ColumnOrName, default: str) -> Column:
     """``text`` without outer spaces and with a to z raised; ``default`` if nothing is left."""
-    return _label(text, ascii_lowercase, ascii_uppercase, default)
+    return _or_default(F.translate(F.trim(text), ascii_lowercase, ascii_uppercase), default)
+
+
+def _extract(text: ColumnOrName, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def _label(text: str, letters: str, replacements: str, default: str) -> Column:
-    folded = f"translate(trim({text}), '{letters}', '{replacements}')"
-    return F.expr(f"if(trim({text}) <> '', {folded}, '{default}')")
+def _or_default(text: Column, default: str) -> Column:
+    return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))

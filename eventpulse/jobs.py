@@ -16,18 +16,20 @@ from eventpulse.models import (
     templates,
 )
 from eventpulse.plans.anomalies import clipping, moving, outliers, seasonal
-from eventpulse.plans.audits import details, topics
+from eventpulse.plans.audits import details, timing, topics
 from eventpulse.plans.dashboard import exact, panels, refresh, tiles
 from eventpulse.plans.maintenance import backfill, compaction, merges, publish, repair
-from eventpulse.plans.orderdb import backlog, history, reconciliation
-from eventpulse.plans.reliability import correlation, incidents, services
-from eventpulse.plans.sales import conversion, revenue
+from eventpulse.plans.orderdb import backlog, fulfilment, history, reconciliation
+from eventpulse.plans.reliability import budget, correlation, incidents, services
+from eventpulse.plans.sales import cohorts, conversion, revenue
 from eventpulse.plans.traffic import audience, navigation, pages, visits
 from eventpulse.streaming import (
     alerts,
     carts,
     cooldown,
     dedup,
+    error_kinds,
+    heartbeat,
     ingest,
     monitor,
     order_state,
@@ -44,8 +46,10 @@ STREAMS: dict[str, StreamJob] = {
     "abandoned_carts": carts.start_abandoned_carts,
     "alert_notices": cooldown.start_notices,
     "alert_trail": alerts.start_alert_trail,
+    "error_kinds": error_kinds.start_error_kinds,
     "error_rates": windows.start_error_rates,
     "error_spikes": spikes.start_error_spikes,
+    "heartbeats": heartbeat.start_heartbeats,
     "live_sessions": sessions.start_live_sessions,
     "net_revenue": order_state.start_net_revenue,
     "order_states": order_state.start_order_states,
@@ -67,6 +71,8 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         alerts.fatal_alerts_stream,
         cooldown.alert_cooldown_stream,
         spikes.error_spikes_stream,
+        error_kinds.new_error_kinds_stream,
+        heartbeat.topic_heartbeat_stream,
         quarantine.orders_quarantine_stream,
         dedup.clicks_dedup_stream,
         top_products.top_products_stream,
@@ -103,8 +109,9 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         topics.message_schema_drift,
         topics.offset_gap_audit,
         topics.topic_input_rates,
-        topics.arrival_lag_percentiles,
-        topics.lateness_allowance_tuning,
+        timing.arrival_lag_percentiles,
+        timing.sender_clock_audit,
+        timing.lateness_allowance_tuning,
         details.event_id_audit,
         details.detail_quality_profile,
         details.feed_silences,
@@ -113,14 +120,21 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         history.order_status_history,
         history.order_status_durations,
         backlog.order_backlog_hourly,
+        fulfilment.overdue_orders,
+        fulfilment.delivery_time_curve,
         reconciliation.order_reconciliation,
+        reconciliation.change_feed_breaks,
     ),
     "Sales": (
         revenue.revenue_by_status_rollup,
         revenue.product_daily_revenue,
+        revenue.revenue_bridge,
         revenue.order_value_percentiles,
+        cohorts.buyer_cohorts,
         conversion.conversion_funnel,
+        conversion.product_view_conversion,
         conversion.order_last_click,
+        conversion.campaign_revenue,
     ),
     "Traffic": (
         pages.traffic_by_page_device,
@@ -129,12 +143,14 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         audience.daily_active_users,
         visits.click_sessions,
         navigation.page_transitions,
+        navigation.search_term_outcomes,
         navigation.cart_reach_probability,
     ),
     "Reliability": (
         services.service_health_daily,
         services.error_signatures,
         services.alert_episodes,
+        budget.error_budget_burn,
         incidents.incident_order_impact,
         incidents.alert_rule_quality,
         correlation.service_error_correlation,
@@ -145,6 +161,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         seasonal.traffic_seasonal_anomalies,
         clipping.error_baselines_clipped,
         outliers.price_outlier_orders,
+        outliers.double_submitted_orders,
         outliers.click_burst_users,
     ),
     "Models": (

@@ -9,9 +9,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, micros, slot_number, slot_start
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import all_present
 from eventpulse.sample_week import LAST_DAY
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ORDERS
@@ -28,58 +29,57 @@ def forecast_day(orders: DataFrame, day_start: datetime) -> DataFrame:
     sale or outage in the history doesn't carry over.
     """
     first_hour = micros(day_start) // micros(HOUR)
+    hour, weight = F.col("hour"), F.col("weight")
+    recency = F.when(hour.between(-24 * HISTORY_DAYS, -1), F.pow(2, hour / (24 * HALF_LIFE_DAYS)))
     timed = (
-        orders.where("product_id IS NOT NULL AND order_ts IS NOT NULL")
+        orders.where(all_present("product_id", "order_ts"))
         .select("product_id", (slot_number("order_ts", HOUR) - first_hour).alias("hour"))
-        .where("hour < 24")
-        .selectExpr(
-            "*",
-            f"if(hour BETWEEN {-24 * HISTORY_DAYS} AND -1, pow(2, hour / {24 * HALF_LIFE_DAYS}), 0) "
-            "AS weight",
-        )
+        .where(hour < 24)
+        .withColumn("weight", recency.otherwise(0))
     )
+    # All earlier hours are folded into hour -1, so a product's map has 25 entries at most.
     products = (
-        timed.groupBy("product_id", *named(hour="greatest(hour, -1)"))
-        .agg(*named(orders="count(*)", weight="sum(weight)"))
+        timed.groupBy("product_id", F.greatest(hour, F.lit(-1)).alias("hour"))
+        .agg(F.count("*").alias("orders"), F.sum(weight).alias("weight"))
         .groupBy("product_id")
         .agg(
-            *named(
-                weight="sum(weight)",
-                is_known="min(hour) < 0",
-                actuals="map_from_entries(collect_list(struct(hour, orders)))",
-            )
+            F.sum(weight).alias("weight"),
+            (F.min(hour) < 0).alias("is_known"),
+            F.map_from_entries(F.collect_list(F.struct(hour, "orders"))).alias("actuals"),
         )
         .where("is_known")
     )
     return (
-        products.withColumn("rates", _orders_per_weight(timed.where("weight > 0")).scalar())
-        .selectExpr("*", "explode(sequence(0L, 23L)) AS hour")
+        products.withColumn("rates", _orders_per_weight(timed.where(weight > 0)).scalar())
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .select(
             "product_id",
-            *named(
-                hour_start=slot_start(f"{first_hour} + hour", HOUR),
-                actual="coalesce(actuals[hour], 0)",
-                forecast="coalesce(weight * rates[hour], 0)",
-            ),
+            slot_start(first_hour + hour, HOUR).alias("hour_start"),
+            F.coalesce(F.col("actuals")[hour], F.lit(0)).alias("actual"),
+            F.coalesce(weight * F.col("rates")[hour], F.lit(0)).alias("forecast"),
         )
     )
 
 
 def _orders_per_weight(history: DataFrame) -> DataFrame:
-    """One row with a map from each hour of the day to the shop's usual orders per unit of weight."""
-    counts = ", ".join(f"count_if(pmod(hour, 24) = {hour})" for hour in range(24))
+    """One row with a map from each hour of the day to the shop's usual orders per unit weight."""
+    hour_of_day = F.pmod("hour", 24)
+    counts = F.array(*(F.count_if(hour_of_day == hour) for hour in range(24)))
     return (
-        history.groupBy(*named(day="floor(hour / 24)"))
-        .agg(*named(counts=f"array({counts})", weight="sum(weight)"))
-        .selectExpr("weight", "posexplode(counts) AS (hour, orders)")
+        history.groupBy(F.floor(F.col("hour") / 24))
+        .agg(counts.alias("counts"), F.sum("weight").alias("weight"))
+        .select("weight", F.posexplode("counts").alias("hour", "orders"))
         .groupBy("hour")
-        .agg(*named(rate="median(orders) / sum(weight)"))
-        .selectExpr("map_from_entries(collect_list(struct(bigint(hour), rate)))")
+        .agg((F.median("orders") / F.sum("weight")).alias("rate"))
+        .select(F.map_from_entries(F.collect_list(F.struct("hour", "rate"))))
     )
 
 
 def order_volume_forecast(
     spark: SparkSession, data: EventStore, day_start: datetime = LAST_DAY
 ) -> DataFrame:
-    """Each product's expected and actual orders in the 24 hours from ``day_start``."""
+    """Each product's expected and actual orders in the 24 hours from ``day_start``.
+
+    Summed over products, the forecast is the expected line to draw beside the order trend.
+    """
     return forecast_day(read_events(spark, data, ORDERS), day_start)

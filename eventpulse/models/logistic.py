@@ -1,8 +1,8 @@
-"""Logistic regression whose fitted form is a SQL expression, usable on batches and streams."""
+"""Logistic regression whose fitted form is a plain column, usable on batches and streams."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,27 +10,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+# Named numeric or boolean columns without nulls.
+Features = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and a weight for each feature, which is a SQL expression without nulls."""
+    """An intercept, and a weight for each feature by name."""
 
     intercept: float
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str]) -> LogisticModel:
+    def fit(cls, examples: DataFrame, features: Features) -> LogisticModel:
         """Learn the boolean column ``label``. Without both labels, every score is one half."""
-        if not examples.selectExpr("any(label) AND any(NOT label)").first()[0]:
+        if not examples.agg(F.min("label") < F.max("label")).first()[0]:
             return cls(0.0, {})
-        vector = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
-        training = examples.select(*named(label="double(label)", features=array_to_vector(vector)))
+        values = F.array(*(feature.cast("double") for feature in features.values()))
+        training = examples.select(
+            F.col("label").cast("double"), array_to_vector(values).alias("features")
+        )
         fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
-    def score(self) -> Column:
+    def score(self, features: Features) -> Column:
         """The probability of a true label."""
-        terms = [f"{weight!r}D * double({feature})" for feature, weight in self.weights.items()]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
+        terms = (weight * features[name].cast("double") for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, floor_time, instant, micros, shifted
-from eventpulse.functions.columns import named
-from eventpulse.models.logistic import LogisticModel
+from eventpulse.functions.clock import MINUTE, floor_time, instant, micros, micros_between, shifted
+from eventpulse.functions.columns import all_present
+from eventpulse.models.logistic import Features, LogisticModel
 from eventpulse.models.store import save_model
-from eventpulse.operators.ordered import over
 from eventpulse.operators.spans import marks_in_spans
-from eventpulse.plans.alerts import IS_FATAL
+from eventpulse.plans.alerts import WARN, is_fatal
 from eventpulse.sample_week import TRAINING_END
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import read_events, read_incidents
@@ -23,60 +22,60 @@ from eventpulse.sources.warehouse import Warehouse
 MODEL_NAME = "incident_classifier"
 BUCKET = 5 * MINUTE
 
-# A service at fault fails fatally and steadily. One that merely suffers from another's outage
-# logs many errors but few fatal ones.
-FEATURES = (
-    "ln(error_rows)",
-    "ln(1 + fatals)",
-    "fatals / (1 + error_rows)",
-    "warnings / (1 + error_rows)",
-    "busy_share",
-    "ln(1 + errors_before)",
-    "ln(1 + fatals_before)",
-)
-
 _KEY = ["service_name", "bucket_start"]
 
 
-def bucket_features(errors: DataFrame) -> DataFrame:
+def features() -> Features:
+    """What the model sees of a row of :func:`error_buckets`.
+
+    A service at fault fails fatally and steadily. One that merely suffers from another's outage
+    logs many errors but few fatal ones.
+    """
+    smoothed_rows = F.col("error_rows") + 1
+    return {
+        "errors": F.ln("error_rows"),
+        "fatals": F.log1p("fatals"),
+        "fatal_share": F.col("fatals") / smoothed_rows,
+        "warning_share": F.col("warnings") / smoothed_rows,
+        "busy_share": F.col("busy_share"),
+        "errors_before": F.log1p(F.zeroifnull("errors_before")),
+        "fatals_before": F.log1p(F.zeroifnull("fatals_before")),
+    }
+
+
+def error_buckets(errors: DataFrame) -> DataFrame:
     """Describe each service's five-minute buckets, using nothing from after a bucket's end."""
     width = micros(BUCKET)
-    bucket_before = over(
-        ["service_name"],
-        "unix_micros(bucket_start)",
-        f"RANGE BETWEEN {width} PRECEDING AND {width} PRECEDING",
-    )
+    in_order = Window.partitionBy("service_name").orderBy(F.unix_micros("bucket_start"))
+    bucket_before = in_order.rangeBetween(-width, -width)
     return (
-        errors.where("service_name IS NOT NULL AND error_ts IS NOT NULL")
-        .groupBy("service_name", *named(bucket_start=floor_time("error_ts", BUCKET)))
+        errors.where(all_present("service_name", "error_ts"))
+        .groupBy("service_name", floor_time("error_ts", BUCKET).alias("bucket_start"))
         .agg(
-            *named(
-                error_rows="count(*)",
-                fatals=f"count_if({IS_FATAL})",
-                warnings="count_if(severity = 'WARN')",
-                busy_share=f"(unix_micros(max(error_ts)) - unix_micros(min(error_ts))) / {width}",
-            )
+            F.count("*").alias("error_rows"),
+            F.count_if(is_fatal()).alias("fatals"),
+            F.count_if(F.col("severity") == WARN).alias("warnings"),
+            (micros_between(F.min("error_ts"), F.max("error_ts")) / width).alias("busy_share"),
         )
-        .selectExpr(
-            "*",
-            f"coalesce(sum(error_rows) {bucket_before}, 0) AS errors_before",
-            f"coalesce(sum(fatals) {bucket_before}, 0) AS fatals_before",
+        .withColumns(
+            {
+                "errors_before": F.sum("error_rows").over(bucket_before),
+                "fatals_before": F.sum("fatals").over(bucket_before),
+            }
         )
     )
 
 
 def with_outage_label(buckets: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add ``label``: whether an incident of the service overlaps the bucket. Open ones never end."""
-    after_last_bucket = buckets.select(shifted("max(bucket_start)", BUCKET)).scalar()
+    """Add ``label``: whether an incident of the service overlaps the bucket; open ones last."""
+    after_last_bucket = buckets.select(shifted(F.max("bucket_start"), BUCKET)).scalar()
     spans = incidents.select(
         "service_name",
-        *named(
-            span_start=floor_time("started_at", BUCKET),
-            span_end=F.coalesce("ended_at", after_last_bucket),
-        ),
+        floor_time("started_at", BUCKET).alias("span_start"),
+        F.coalesce("ended_at", after_last_bucket).alias("span_end"),
     )
     affected = marks_in_spans(buckets.select(*_KEY), "bucket_start", spans, ["service_name"])
-    labels = affected.selectExpr(*_KEY, "true AS label").distinct()
+    labels = affected.select(*_KEY, F.lit(True).alias("label")).distinct()
     return buckets.join(labels, _KEY, "left").fillna({"label": False})
 
 
@@ -86,12 +85,15 @@ def incident_classifier(
     warehouse: Warehouse | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Fit and save the outage model on buckets before ``training_end``, and score the later ones."""
-    buckets = bucket_features(read_events(spark, data, ERRORS))
+    """Fit and save the outage model on buckets before ``training_end``; score the later ones.
+
+    The score is a candidate to replace the fatal-error rule, which fires on every stray error.
+    """
+    buckets = error_buckets(read_events(spark, data, ERRORS))
     examples = materialize(with_outage_label(buckets, read_incidents(spark, data)))
     is_training = F.col("bucket_start") < instant(training_end)
-    model = LogisticModel.fit(examples.where(is_training), FEATURES)
+    model = LogisticModel.fit(examples.where(is_training), features())
     save_model(warehouse or Warehouse.scratch(spark), MODEL_NAME, model)
     return examples.where(~is_training).select(
-        *_KEY, "error_rows", "label", model.score().alias("score")
+        *_KEY, "error_rows", "label", model.score(features()).alias("score")
     )

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MICROSECOND, MINUTE, instant, micros, shifted
-from eventpulse.functions.columns import named
-from eventpulse.functions.text import CART_PAGE, CHECKOUT_PAGE, PRODUCT_PAGE
-from eventpulse.models.logistic import LogisticModel
+from eventpulse.functions.clock import MICROSECOND, MINUTE, instant, shifted
+from eventpulse.functions.columns import all_present
+from eventpulse.functions.text import CART_PAGE, CHECKOUT_PAGE, PRODUCT_PAGE, SEARCH_PAGE
+from eventpulse.models.logistic import Features, LogisticModel
 from eventpulse.models.store import save_model
 from eventpulse.operators.joins import union_all
 from eventpulse.operators.ordered import time_block, with_running
-from eventpulse.operators.sessions import SESSION_COLUMNS, with_sessions
+from eventpulse.operators.sessions import session_totals
+from eventpulse.operators.skew import per_key
 from eventpulse.plans.traffic.visits import VISIT_GAP
 from eventpulse.sample_week import TRAINING_END
 from eventpulse.session import materialize
@@ -27,34 +28,36 @@ OPENING = MINUTE
 # An order this soon after a visit's last click still belongs to it.
 ORDER_GRACE = 5 * MINUTE
 
-FEATURES = (
-    "ln(clicks)",
-    "saw_product",
-    "saw_cart",
-    "saw_checkout",
-    "on_desktop",
-    "on_mobile",
-    "ln(session_no)",
-    "ln(1 + earlier_orders / session_no)",
-)
+_PAGES = {
+    "saw_search": SEARCH_PAGE,
+    "saw_product": PRODUCT_PAGE,
+    "saw_cart": CART_PAGE,
+    "saw_checkout": CHECKOUT_PAGE,
+}
+_DEVICES = {"on_desktop": "desktop", "on_mobile": "mobile"}
+
+
+def features() -> Features:
+    """What the model sees of a visit: its opening, and its user's earlier visits and orders."""
+    return {
+        **{name: F.col(name) for name in [*_PAGES, *_DEVICES]},
+        "visits": F.ln("session_no"),
+        "orders_per_visit": F.log1p(F.col("earlier_orders") / F.col("session_no")),
+    }
 
 
 def visit_openings(clicks: DataFrame) -> DataFrame:
-    """One row per visit, with what its first minute showed."""
-    return (
-        with_sessions(clicks.where("user_id IS NOT NULL"), ["user_id"], "click_ts", VISIT_GAP)
-        .where(f"unix_micros(click_ts) - unix_micros(session_start) <= {micros(OPENING)}")
-        .groupBy("user_id", *SESSION_COLUMNS)
-        .agg(
-            *named(
-                clicks="count(*)",
-                saw_product=f"count_if(startswith(url, '{PRODUCT_PAGE}')) > 0",
-                saw_cart=f"count_if(startswith(url, '{CART_PAGE}')) > 0",
-                saw_checkout=f"count_if(startswith(url, '{CHECKOUT_PAGE}')) > 0",
-                on_desktop="count_if(device_type = 'desktop') > 0",
-                on_mobile="count_if(device_type = 'mobile') > 0",
-            )
-        )
+    """One row per visit, with the pages and devices that its first minute showed.
+
+    Only the first time of each sign is aggregated, so clicks never have to meet their visit.
+    """
+    signs = {name: F.col("url").startswith(page) for name, page in _PAGES.items()}
+    signs |= {name: F.col("device_type") == device for name, device in _DEVICES.items()}
+    first_times = {name: (F.min, F.when(sign, F.col("click_ts"))) for name, sign in signs.items()}
+    known_users = clicks.where(F.isnotnull("user_id"))
+    opening_end = shifted("session_start", OPENING)
+    return session_totals(known_users, ["user_id"], "click_ts", VISIT_GAP, first_times).withColumns(
+        {name: F.coalesce(F.col(name) <= opening_end, F.lit(False)) for name in signs}
     )
 
 
@@ -63,20 +66,22 @@ def with_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
 
     Both follow from reading the user's running order count just before and just after the visit.
     """
-    placed = (
-        orders.where("user_id IS NOT NULL AND order_ts IS NOT NULL")
-        .groupBy("user_id", *named(ts="order_ts"))
-        .agg(*named(orders="count(*)"))
-    )
+
+    def read_counts(timeline: DataFrame, is_busy: bool) -> DataFrame:
+        block = time_block("ts") if is_busy else None
+        before, after = F.min(F.zeroifnull("so_far")), F.max(F.zeroifnull("so_far"))
+        return (
+            with_running(timeline, ["user_id"], "ts", block, {"so_far": (F.sum, "count")})
+            .where(F.isnotnull("session_no"))
+            .groupBy(*visits.columns)
+            .agg(before.alias("earlier_orders"), (after > before).alias("label"))
+        )
+
+    timed = orders.where(all_present("user_id", "order_ts"))
+    placed = timed.groupBy("user_id", F.col("order_ts").alias("ts")).count()
     moments = F.array(shifted("session_start", -MICROSECOND), shifted("session_end", ORDER_GRACE))
-    timeline = union_all([visits.withColumn("ts", F.explode(moments)), placed])
-    return (
-        with_running(timeline, ["user_id"], "ts", time_block("ts"), {"so_far": ("sum", "orders")})
-        .where("session_no IS NOT NULL")
-        .fillna({"so_far": 0})
-        .groupBy(*visits.columns)
-        .agg(*named(earlier_orders="min(so_far)", label="max(so_far) > min(so_far)"))
-    )
+    readings = visits.withColumn("ts", F.explode(moments))
+    return per_key(union_all([readings, placed]), "user_id", read_counts)
 
 
 def purchase_propensity(
@@ -85,12 +90,15 @@ def purchase_propensity(
     warehouse: Warehouse | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Fit and save the model on visits known to be over by ``training_end``; score later ones."""
+    """Fit and save the model on visits known to be over by ``training_end``; score later ones.
+
+    The sum of the scores is the number of orders to expect from the visits under way.
+    """
     visits = visit_openings(read_events(spark, data, CLICKS))
     examples = materialize(with_orders(materialize(visits), read_events(spark, data, ORDERS)))
     finished = examples.where(F.col("session_end") < instant(training_end - VISIT_GAP))
-    model = LogisticModel.fit(finished, FEATURES)
+    model = LogisticModel.fit(finished, features())
     save_model(warehouse or Warehouse.scratch(spark), MODEL_NAME, model)
     return examples.where(F.col("session_start") >= instant(training_end)).select(
-        "user_id", "session_start", "label", model.score().alias("score")
+        "user_id", "session_start", "label", model.score(features()).alias("score")
     )

@@ -6,13 +6,11 @@ services have followed it in earlier outages whose tickets named it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, seconds_between, shifted, slot_start
-from eventpulse.functions.columns import named
-from eventpulse.operators.ordered import over
-from eventpulse.operators.sessions import with_sessions
+from eventpulse.operators.sessions import with_session_no
 from eventpulse.operators.spans import marks_in_spans
 from eventpulse.plans.reliability.services import errors_by_minute
 from eventpulse.session import materialize
@@ -28,6 +26,8 @@ OUTAGE_GAP = 5 * MINUTE
 TICKET_SLACK = 10 * MINUTE
 # A dependency is trusted fully once it has shown in this many outages.
 SIGHTINGS_TO_TRUST = 3
+# A service's onset score halves with every so many seconds that it failed after the first one.
+ONSET_HALF_LIFE_SECONDS = 120
 WEIGHTS = {"onset_score": 0.3, "severity_score": 0.4, "dependency_score": 0.3}
 
 _FAILURE = ["outage_start", "service_name"]
@@ -35,62 +35,101 @@ _FAILURE = ["outage_start", "service_name"]
 
 def joint_failures(errors: DataFrame) -> DataFrame:
     """One row per service in each outage that involves several, with its ``onset`` and errors."""
-    counts = errors_by_minute(errors.where("service_name IS NOT NULL"))
-    # Hours without any error are no part of the record, so wrong clocks don't dilute the rates.
-    recorded_minutes = counts.selectExpr("60 * count(DISTINCT minute div 60)").scalar()
-    ahead = over(["service_name"], "minute", f"RANGE BETWEEN CURRENT ROW AND {SURGE_MINUTES - 1} FOLLOWING")
-    failing = (
-        counts.withColumn("rate", F.expr(f"sum(errors) {over(['service_name'])}") / recorded_minutes)
-        .selectExpr("*", f"sum(errors) {ahead} AS surge", f"{SURGE_MINUTES} * rate AS usual")
-        # The square root allows for chance, which matters for services that rarely log anything.
-        .where(f"errors >= {SURGE_FACTOR} * rate AND surge > 2 + {SURGE_FACTOR} * usual + sqrt(usual)")
-        .withColumn("minute_start", slot_start("minute", MINUTE))
-    )
+    failing = materialize(_failing_minutes(errors))
+    outage = Window.partitionBy("session_no")
     return (
-        with_sessions(materialize(failing), [], "minute_start", OUTAGE_GAP)
-        .groupBy(
-            *named(outage_start="session_start", outage_end=shifted("session_end", MINUTE)),
-            "service_name",
+        with_session_no(failing, [], "minute_start", OUTAGE_GAP)
+        .groupBy("session_no", "service_name")
+        .agg(
+            F.min("minute_start").alias("onset"),
+            F.max("minute_start").alias("last_minute"),
+            F.sum("errors").alias("error_rows"),
+            F.sum("fatals").alias("fatal_rows"),
+        )
+        .withColumns(
+            {
+                "outage_start": F.min("onset").over(outage),
+                "outage_end": shifted(F.max("last_minute").over(outage), MINUTE),
+                "services": F.count("*").over(outage),
+            }
         )
-        .agg(*named(onset="min(minute_start)", error_rows="sum(errors)", fatal_rows="sum(fatals)"))
-        .selectExpr("*", f"count(*) {over(['outage_start'])} AS services")
-        .where("services > 1")
+        .where(F.col("services") > 1)
+        .drop("session_no", "last_minute")
+    )
+
+
+def _failing_minutes(errors: DataFrame) -> DataFrame:
+    counts = errors_by_minute(errors.where(F.isnotnull("service_name")))
+    # Hours without any error are no part of the record, so wrong clocks don't dilute the rates.
+    recorded_minutes = counts.select(60 * F.count_distinct(F.floor(F.col("minute") / 60))).scalar()
+    service = Window.partitionBy("service_name")
+    ahead = service.orderBy("minute").rangeBetween(0, SURGE_MINUTES - 1)
+    rate = F.col("rate")
+    usual = SURGE_MINUTES * rate
+    # The square root allows for chance, which matters for services that rarely log anything.
+    is_lasting = F.col("surge") > 2 + SURGE_FACTOR * usual + F.sqrt(usual)
+    return (
+        counts.withColumn("rate", F.sum("errors").over(service) / recorded_minutes)
+        .withColumn("surge", F.sum("errors").over(ahead))
+        .where((F.col("errors") >= SURGE_FACTOR * rate) & is_lasting)
+        .withColumn("minute_start", slot_start("minute", MINUTE))
     )
 
 
 def with_ticket(failures: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``has_ticket``, and ``confirmed_at``: when both the outage and that ticket were over."""
-    last_end = failures.selectExpr("max(outage_end)").scalar()
+    last_end = failures.select(F.max("outage_end")).scalar()
     spans = incidents.withColumns(
         {
             "span_start": shifted("started_at", -TICKET_SLACK),
             "span_end": F.coalesce("ended_at", last_end),
         }
     )
+    both_over = F.when(F.isnotnull("ended_at"), F.greatest("outage_end", "ended_at"))
     tickets = (
         marks_in_spans(failures, "onset", spans, ["service_name"])
         .groupBy(*_FAILURE)
-        .agg(
-            *named(
-                has_ticket="true",
-                confirmed_at="min(greatest(outage_end, ended_at)) FILTER (WHERE ended_at IS NOT NULL)",
-            )
-        )
+        .agg(F.lit(True).alias("has_ticket"), F.min(both_over).alias("confirmed_at"))
     )
     return failures.join(tickets, _FAILURE, "left").fillna({"has_ticket": False})
 
 
 def learn_dependencies(failures: DataFrame) -> DataFrame:
-    """Each ``follower`` seen failing in an outage blamed on ``origin``, with the first ``sightings``."""
-    origins = failures.where("confirmed_at IS NOT NULL").groupBy("outage_start").agg(
-        *named(blamed="min(struct(onset, service_name, confirmed_at))")
+    """Each ``follower`` seen failing in outages blamed on ``origin``, with the first sightings."""
+    origins = (
+        failures.where(F.isnotnull("confirmed_at"))
+        .groupBy("outage_start")
+        .agg(F.min(F.struct("onset", "service_name", "confirmed_at")).alias("blamed"))
+        .select("outage_start", F.col("blamed.service_name").alias("origin"), "blamed.confirmed_at")
     )
-    first_few = f"slice(sort_array(collect_list(blamed.confirmed_at)), 1, {SIGHTINGS_TO_TRUST})"
+    in_order = Window.partitionBy("origin", "follower").orderBy("confirmed_at")
     return (
-        failures.where("NOT has_ticket")
+        failures.where(~F.col("has_ticket"))
+        .select("outage_start", F.col("service_name").alias("follower"))
         .join(origins, "outage_start")
-        .groupBy(*named(origin="blamed.service_name", follower="service_name"))
-        .agg(*named(sightings=first_few))
+        .withColumn("sighting_no", F.row_number().over(in_order))
+        .where(F.col("sighting_no") <= SIGHTINGS_TO_TRUST)
+        .groupBy("origin", "follower")
+        .agg(F.collect_list("confirmed_at").alias("sightings"))
+    )
+
+
+def _explanations(failures: DataFrame) -> DataFrame:
+    """How much of its outage each failure ``explains``, and how well it ``is_explained`` itself."""
+    earlier = F.filter("sightings", lambda seen: seen <= F.col("outage_start"))
+    none = F.lit(0.0)
+    both_ends = F.stack(F.lit(2), "origin", "trust", none, "follower", none, "trust")
+    followers, origins = (
+        failures.select("outage_start", F.col("service_name").alias(role))
+        for role in ("follower", "origin")
+    )
+    return (
+        followers.join(learn_dependencies(failures), "follower")
+        .join(origins, ["outage_start", "origin"], "left_semi")
+        .withColumn("trust", F.size(earlier) / SIGHTINGS_TO_TRUST)
+        .select("outage_start", both_ends.alias("service_name", "leads", "follows"))
+        .groupBy(*_FAILURE)
+        .agg(F.sum("leads").alias("explains"), F.max("follows").alias("is_explained"))
     )
 
 
@@ -101,23 +140,12 @@ def rank_origins(errors: DataFrame, incidents: DataFrame) -> DataFrame:
     ``has_ticket``, against which the ranking can be checked.
     """
     failures = materialize(with_ticket(joint_failures(errors), incidents))
-    trust = f"size(filter(sightings, seen -> seen <= outage_start)) / {SIGHTINGS_TO_TRUST}"
-    links = (
-        failures.selectExpr("outage_start", "service_name AS follower")
-        .join(learn_dependencies(failures), "follower")
-        .join(failures.withColumnRenamed("service_name", "origin"), ["outage_start", "origin"], "semi")
-        .selectExpr("*", f"{trust} AS trust")
-        .selectExpr(
-            "outage_start",
-            "stack(2, origin, trust, 0D, follower, 0D, trust) AS (service_name, leads, follows)",
-        )
-        .groupBy(*_FAILURE)
-        .agg(*named(explains="sum(leads)", is_explained="max(follows)"))
-    )
-    in_outage = over(["outage_start"])
+    outage = Window.partitionBy("outage_start")
+    delay = seconds_between("outage_start", "onset")
+    balance = F.col("explains") / (F.col("services") - 1) - F.col("is_explained")
+    best_first = outage.orderBy(F.desc("score"), "service_name")
     return (
-        failures.join(links, _FAILURE, "left")
-        .withColumn("delay", seconds_between("outage_start", "onset"))
+        failures.join(_explanations(failures), _FAILURE, "left")
         .select(
             "outage_start",
             "outage_end",
@@ -126,19 +154,18 @@ def rank_origins(errors: DataFrame, incidents: DataFrame) -> DataFrame:
             "error_rows",
             "fatal_rows",
             "has_ticket",
-            *named(
-                onset_score="pow(2, -delay / 120)",
-                severity_score=f"fatal_rows / (1 + sum(fatal_rows) {in_outage})",
-                dependency_score="(1 + coalesce(explains / (services - 1) - is_explained, 0)) / 2",
-            ),
-        )
-        .withColumn("score", F.expr(" + ".join(f"{w} * {sign}" for sign, w in WEIGHTS.items())))
-        .selectExpr(
-            "*", f"row_number() {over(['outage_start'], 'score DESC, service_name')} AS origin_rank"
+            F.pow(0.5, delay / ONSET_HALF_LIFE_SECONDS).alias("onset_score"),
+            (F.col("fatal_rows") / (1 + F.sum("fatal_rows").over(outage))).alias("severity_score"),
+            ((1 + F.zeroifnull(balance)) / 2).alias("dependency_score"),
         )
+        .withColumn("score", sum(weight * F.col(sign) for sign, weight in WEIGHTS.items()))
+        .withColumn("origin_rank", F.row_number().over(best_first))
     )
 
 
 def incident_root_cause(spark: SparkSession, data: str) -> DataFrame:
-    """The services of each joint outage, ranked by how likely each is its origin."""
+    """The services of each joint outage, ranked by how likely each is its origin.
+
+    When many services alert at once, this says whose team to call first.
+    """
     return rank_origins(read_events(spark, data, ERRORS), read_incidents(spark, data))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import utc_date
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import sum_or_zero
 from eventpulse.functions.text import CART_PAGE
 from eventpulse.operators.joins import union_all
 from eventpulse.session import materialize
@@ -33,53 +33,51 @@ class Segmentation:
     @classmethod
     def fit(cls, habits: DataFrame, segments: int) -> Segmentation:
         """Run k-means. Users with equal habits are one weighted point, which leaves far fewer."""
-        spreads = (f"stddev_pop(ln(1 + {name}))" for name in HABITS)
-        distinct = f"count(DISTINCT {', '.join(HABITS)})"
-        kinds, *deviations = habits.selectExpr(distinct, *spreads).first()
+        spreads = (F.stddev_pop(F.log1p(name)) for name in HABITS)
+        kinds, *deviations = habits.agg(F.count_distinct(*HABITS), *spreads).first()
         scales = [deviation or 1.0 for deviation in deviations]
         segments = min(segments, kinds)
         if segments < 2:
             return cls(scales, [[0.0] * len(HABITS)])
-        features = array_to_vector(F.expr(f"array({', '.join(_point(scales))})"))
+        features = array_to_vector(F.array(*_point(scales)))
         points = habits.groupBy(*HABITS).count().withColumn("features", features)
         fitted = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=1).fit(points)
         return cls(scales, sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))
 
     def segment(self) -> Column:
         """The number of the centre nearest to a user."""
-        distances = ", ".join(
-            " + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(_point(self.scales), centre))
-            for centre in self.centres
+        point = _point(self.scales)
+        distances = F.array(
+            *(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres)
         )
-        return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _point(scales: list[float]) -> list[str]:
+def _point(scales: list[float]) -> list[Column]:
     # Distances don't change when all points are shifted, so the means aren't subtracted.
-    return [f"ln(1 + {name}) / {scale!r}D" for name, scale in zip(HABITS, scales)]
+    return [F.log1p(name) / scale for name, scale in zip(HABITS, scales)]
 
 
 def user_habits(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Clicks, orders, cart views and days with a click, for each user of either table."""
-    browsing = clicks.groupBy("user_id", *named(day=utc_date("click_ts"))).agg(
-        *named(clicks="count(*)", carts=f"count_if(startswith(url, '{CART_PAGE}'))")
+    browsing = clicks.groupBy("user_id", utc_date("click_ts").alias("day")).agg(
+        F.count("*").alias("clicks"), F.count_if(F.col("url").startswith(CART_PAGE)).alias("carts")
     )
     return (
-        union_all([browsing, orders.selectExpr("user_id", "true AS is_order")])
-        .where("user_id IS NOT NULL")
+        union_all([browsing, orders.select("user_id", F.lit(True).alias("is_order"))])
+        .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
-            *named(
-                click_count="coalesce(sum(clicks), 0)",
-                order_rows="count(is_order)",
-                cart_views="coalesce(sum(carts), 0)",
-                active_days="count(day)",
-            )
+            sum_or_zero("clicks").alias("click_count"),
+            F.count("is_order").alias("order_rows"),
+            sum_or_zero("carts").alias("cart_views"),
+            F.count("day").alias("active_days"),
         )
     )
 
 
 def visitor_segments(spark: SparkSession, data: EventStore, segments: int = 5) -> DataFrame:
-    """Each user's habits and segment, from 0 for the least active."""
-    habits = materialize(user_habits(read_events(spark, data, CLICKS), read_events(spark, data, ORDERS)))
+    """Each user's habits and segment, from 0 for the least active, to split other figures by."""
+    clicks, orders = (read_events(spark, data, topic) for topic in (CLICKS, ORDERS))
+    habits = materialize(user_habits(clicks, orders))
     return habits.withColumn("segment", Segmentation.fit(habits, segments).segment())

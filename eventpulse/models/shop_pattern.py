@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, floor_time, instant
-from eventpulse.functions.columns import named
 from eventpulse.models.store import save_model
 from eventpulse.operators.joins import union_all
 from eventpulse.sample_week import TRAINING_END
@@ -25,7 +24,6 @@ BUCKET = 5 * MINUTE
 ANOMALY_DISTANCE = 16.27
 
 _COUNTS = tuple(f"{topic.event}_rows" for topic in TOPICS)
-_VECTOR = tuple(f"ln(1 + {count})" for count in _COUNTS)
 # Added to each variance, so that the matrix can be inverted even if a count never changes.
 _RIDGE = 0.001
 
@@ -40,42 +38,40 @@ class ShopPattern:
     @classmethod
     def fit(cls, buckets: DataFrame) -> ShopPattern | None:
         """Learn the pattern in one aggregation; without buckets there is none."""
-        means = ", ".join(f"avg({x})" for x in _VECTOR)
-        covariances = ", ".join(f"covar_pop({x}, {y})" for x in _VECTOR for y in _VECTOR)
-        mean, flat = buckets.selectExpr(f"array({means})", f"array({covariances})").first()
+        vector = [F.log1p(count) for count in _COUNTS]
+        covariances = (F.covar_pop(x, y) for x in vector for y in vector)
+        mean, flat = buckets.agg(F.array(*map(F.avg, vector)), F.array(*covariances)).first()
         if None in mean:
             return None
         return cls(mean, (np.reshape(flat, (len(mean), -1)) + _RIDGE * np.eye(len(mean))).tolist())
 
     def distance(self) -> Column:
         """A bucket's squared Mahalanobis distance from the mean."""
-        offsets = [f"({x} - {mean!r}D)" for x, mean in zip(_VECTOR, self.mean)]
-        terms = (
-            f"{float(weight)!r}D * {offsets[row]} * {offsets[column]}"
+        offsets = [F.log1p(count) - mean for count, mean in zip(_COUNTS, self.mean)]
+        return sum(
+            float(weight) * offsets[row] * offsets[column]
             for (row, column), weight in np.ndenumerate(np.linalg.inv(self.covariance))
         )
-        return F.expr(" + ".join(terms))
 
 
 def activity_buckets(orders: DataFrame, clicks: DataFrame, errors: DataFrame) -> DataFrame:
     """The rows of each stream in every five-minute bucket in which any stream has one."""
     times = union_all(
-        events.select(*named(bucket_start=floor_time(topic.time_column, BUCKET), **{count: "1"}))
+        events.select(F.col(topic.time_column).alias("event_ts"), F.lit(1).alias(count))
         for topic, count, events in zip(TOPICS, _COUNTS, (orders, clicks, errors))
     )
     return (
-        times.where("bucket_start IS NOT NULL")
-        .groupBy("bucket_start")
-        .agg(*named(**{count: f"count({count})" for count in _COUNTS}))
+        times.where(F.isnotnull("event_ts"))
+        .groupBy(floor_time("event_ts", BUCKET).alias("bucket_start"))
+        .agg(*(F.count(count).alias(count) for count in _COUNTS))
     )
 
 
 def score_buckets(buckets: DataFrame, pattern: ShopPattern | None) -> DataFrame:
     """Add ``distance`` and ``is_anomaly``, which are null without a pattern."""
-    distance = pattern.distance() if pattern else F.expr("double(NULL)")
-    return buckets.withColumn("distance", distance).selectExpr(
-        "*", f"distance > {ANOMALY_DISTANCE} AS is_anomaly"
-    )
+    distance = pattern.distance() if pattern else F.lit(None).cast("double")
+    scored = buckets.withColumn("distance", distance)
+    return scored.withColumn("is_anomaly", F.col("distance") > ANOMALY_DISTANCE)
 
 
 def shop_anomaly_model(
@@ -84,7 +80,10 @@ def shop_anomaly_model(
     warehouse: Warehouse | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Fit and save the shop's pattern before ``training_end``, and score the later buckets."""
+    """Fit and save the shop's pattern before ``training_end``, and score the later buckets.
+
+    This catches what no single threshold does, such as ordinary traffic with hardly any orders.
+    """
     buckets = materialize(activity_buckets(*(read_events(spark, data, topic) for topic in TOPICS)))
     is_training = F.col("bucket_start") < instant(training_end)
     pattern = ShopPattern.fit(buckets.where(is_training))

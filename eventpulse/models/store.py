@@ -8,7 +8,6 @@ from typing import Any, TypeVar
 
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
 from eventpulse.sources.tables import Table, by_day
 from eventpulse.sources.warehouse import Warehouse
 
@@ -24,11 +23,9 @@ MODELS = Table(
 def save_model(warehouse: Warehouse, name: str, model: Any) -> None:
     """Store the fields of the dataclass ``model`` as the newest version of ``name``."""
     version = warehouse.spark.range(1, numPartitions=1).select(
-        *named(
-            model_name=F.lit(name),
-            fitted_at="current_timestamp()",
-            parameters=F.lit(json.dumps(dataclasses.asdict(model))),
-        )
+        F.lit(name).alias("model_name"),
+        F.current_timestamp().alias("fitted_at"),
+        F.lit(json.dumps(dataclasses.asdict(model))).alias("parameters"),
     )
     warehouse.append(MODELS, version)
 

@@ -8,10 +8,9 @@ that leaves one word out, never pair by pair, and only distinct lines take part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
 from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
@@ -21,8 +20,8 @@ NUMBER = "<num>"
 NAME = "<name>"
 
 _LETTER = r"[\p{L}\p{M}\p{N}_]"
-_WORD = f"r'{_LETTER}+'"
-_WORD_WITH_DIGIT = rf"r'(?<!{_LETTER})[\p{{L}}\p{{M}}_]*+\p{{N}}{_LETTER}*+'"
+_WORD = f"{_LETTER}+"
+_WORD_WITH_DIGIT = rf"(?<!{_LETTER})[\p{{L}}\p{{M}}_]*+\p{{N}}{_LETTER}*+"
 
 
 def assign_templates(errors: DataFrame, min_variants: int = 3) -> DataFrame:
@@ -32,44 +31,42 @@ def assign_templates(errors: DataFrame, min_variants: int = 3) -> DataFrame:
     template, such as the frames of a trace, are written once. A missing message has the empty
     template. ``parameters`` are the variable words of the whole message, separated by spaces.
     """
-    masked = f"regexp_replace(lower(coalesce(error_message, '')), {_WORD_WITH_DIGIT}, '0')"
-    shaped = errors.selectExpr("*", f"{masked} AS shape", "md5(shape) AS shape_id")
+    shape = F.regexp_replace(F.lower(F.coalesce("error_message", F.lit(""))), _WORD_WITH_DIGIT, "0")
+    shaped = errors.withColumn("shape", shape).withColumn("shape_id", F.md5("shape"))
     lines = materialize(
         shaped.select("shape_id", "shape")
         .distinct()
-        .selectExpr("shape_id", r"posexplode(split(shape, '\n')) AS (line_no, raw)")
-        .selectExpr("shape_id", "line_no", r"trim(regexp_replace(raw, r'\s+', ' ')) AS line")
+        .select("shape_id", F.posexplode(F.split("shape", "\n")).alias("line_no", "line"))
+        .withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
     )
     templates = _message_templates(lookup(lines, _line_templates(lines, min_variants), ["line"]))
-    words = f"regexp_extract_all(error_message, {_WORD}, 0)"
-    return lookup(shaped, templates, ["shape_id"]).selectExpr(
+    parameters = F.filter(_words("error_message"), lambda _, place: F.get("is_variable", place))
+    return lookup(shaped, templates, ["shape_id"]).select(
         *errors.columns,
-        "left(md5(template), 16) AS template_id",
+        F.substring(F.md5("template"), 1, 16).alias("template_id"),
         "template",
-        f"concat_ws(' ', filter({words}, (word, i) -> get(is_variable, i))) AS parameters",
+        F.concat_ws(" ", parameters).alias("parameters"),
     )
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     """Per distinct ``line``: its template as ``text``, and which of its words are variable."""
-    patterns = (
-        lines.select("line")
-        .distinct()
-        .selectExpr(
-            "line",
-            f"split(line, {_WORD}) AS gaps",
-            f"transform(regexp_extract_all(line, {_WORD}, 0), w -> if(w = '0', '{NUMBER}', w)) "
-            "AS words",
-        )
-    )
+    words = F.transform(_words("line"), lambda word: F.when(word == "0", NUMBER).otherwise(word))
+    distinct_lines = lines.select("line").distinct()
+    patterns = distinct_lines.withColumns({"gaps": F.split("line", _WORD), "words": words})
     while True:
         patterns = materialize(_generalize(patterns, min_variants))
         if patterns.where("changed").isEmpty():
             break
-    return patterns.selectExpr(
+    pieces = F.zip_with("gaps", "words", lambda gap, word: F.concat_ws("", gap, word))
+    return patterns.select(
         "line",
-        "concat_ws('', zip_with(gaps, words, (gap, word) -> concat_ws('', gap, word))) AS text",
-        f"transform(words, word -> word IN ('{NUMBER}', '{NAME}')) AS is_variable",
+        F.concat_ws("", pieces).alias("text"),
+        F.transform("words", lambda word: word.isin(NUMBER, NAME)).alias("is_variable"),
     )
 
 
@@ -78,53 +75,59 @@ def _generalize(patterns: DataFrame, min_variants: int) -> DataFrame:
 
     A line keeps at least as many fixed words as it has names, or short lines would all merge.
     """
-    fingerprinted = patterns.selectExpr(
-        "line",
-        "gaps",
-        "words",
-        "aggregate(transform(words, (word, i) -> xxhash64(i, word)), xxhash64(gaps), "
-        "(so_far, part) -> so_far ^ part) AS fingerprint",
-    )
-    names = f"size(filter(words, word -> word = '{NAME}'))"
-    fixed = f"size(filter(words, word -> word NOT IN ('{NUMBER}', '{NAME}')))"
+    # Hashes are combined by XOR, so that any one word can be taken out again at no cost.
+    word_hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    fingerprint = F.aggregate(word_hashes, F.xxhash64("gaps"), lambda a, b: a.bitwiseXOR(b))
+    fingerprinted = patterns.select("line", "gaps", "words", fingerprint.alias("fingerprint"))
+
+    names = F.size(F.filter("words", lambda word: word == NAME))
+    fixed = F.size(F.filter("words", lambda word: ~word.isin(NUMBER, NAME)))
     blanks = (
-        fingerprinted.selectExpr("*", f"{fixed} - 1 >= {names} + 1 AS has_room")
-        .selectExpr("fingerprint", "has_room", "posexplode(words) AS (place, word)")
-        .selectExpr(
+        fingerprinted.withColumn("has_room", fixed - 1 >= names + 1)
+        .select("fingerprint", "has_room", F.posexplode("words").alias("place", "word"))
+        .select(
             "fingerprint",
             "place",
-            "fingerprint ^ xxhash64(place, word) AS context",
-            f"has_room AND word <> '{NAME}' AS is_open",
+            F.col("fingerprint").bitwiseXOR(F.xxhash64("place", "word")).alias("context"),
+            (F.col("has_room") & (F.col("word") != NAME)).alias("is_open"),
         )
         .distinct()
     )
-    variable = (
-        blanks.groupBy("context").agg(*named(variants="count(*)")).where(f"variants >= {min_variants}")
-    )
+    variable = blanks.groupBy("context").count().where(F.col("count") >= min_variants)
     choices = (
         lookup(blanks.where("is_open"), variable, ["context"])
         .groupBy("fingerprint")
-        .agg(*named(chosen="max_by(place, struct(variants, place))"))
+        .agg(F.max_by("place", F.struct("count", "place")).alias("chosen"))
     )
-    return lookup(fingerprinted, choices, ["fingerprint"], "left").selectExpr(
-        "line",
-        "gaps",
-        f"transform(words, (word, i) -> if(i = chosen, '{NAME}', word)) AS words",
-        "chosen IS NOT NULL AS changed",
+    generalized = F.transform(
+        "words", lambda word, place: F.when(place == F.col("chosen"), NAME).otherwise(word)
+    )
+    return lookup(fingerprinted, choices, ["fingerprint"], "left").select(
+        "line", "gaps", generalized.alias("words"), F.isnotnull("chosen").alias("changed")
     )
 
 
 def _message_templates(lines: DataFrame) -> DataFrame:
     """Put the lines of each distinct message together again."""
-    without_repeats = "filter(texts, (text, i) -> text <> '' AND NOT text <=> get(texts, i - 1))"
+    without_repeats = F.filter(
+        "texts", lambda text, place: (text != "") & ~text.eqNullSafe(F.get("texts", place - 1))
+    )
+    line = F.struct("line_no", "text", "is_variable")
     return (
         lines.groupBy("shape_id")
-        .agg(F.expr("sort_array(collect_list(struct(line_no, text, is_variable))) AS lines"))
-        .selectExpr("shape_id", "lines.text AS texts", "flatten(lines.is_variable) AS is_variable")
-        .selectExpr("shape_id", "is_variable", rf"concat_ws('\n', {without_repeats}) AS template")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .withColumn("texts", F.col("lines.text"))
+        .select(
+            "shape_id",
+            F.flatten("lines.is_variable").alias("is_variable"),
+            F.concat_ws("\n", without_repeats).alias("template"),
+        )
     )
 
 
 def error_template_mining(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Every stored error with the template of its message and the values that it fills in."""
+    """Every stored error with the template of its message and the values that it fills in.
+
+    Unlike a signature, a template also sees through varying names of hosts, queues and the like.
+    """
     return assign_templates(read_events(spark, data, ERRORS))

@@ -1,6 +1,6 @@
 """Building blocks for work that is ordered within a key, when one key may hold most of the rows.
 
 A plain window over a user or a service sends all of its rows through one task. The operators here
-first split each key into blocks, usually of time, and let only a row or two per block meet in one
-task. What a task holds is then bounded by the calendar and not by the traffic.
+can split a key into blocks, usually of time, and let only a row or two per block meet in one task.
+:func:`eventpulse.operators.skew.per_key` spends that effort only on the keys that need it.
 """

@@ -1,49 +1,72 @@
-"""Mean and spread of the minutes just before each minute of an integer series."""
+"""Moving sums, means and spreads of series with at most one row per key and ``minute``.
+
+``minute`` is a minute's number, and absent minutes count as 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
-from eventpulse.operators.ordered import over
+# Holds any 64-bit integer, and its products stay exact.
+EXACT = "decimal(19, 0)"
 
 _MINUTES_PER_BLOCK = 1440
 
 
-def with_baseline(series: DataFrame, keys: Sequence[str], value: str, length: int) -> DataFrame:
-    """Describe the ``length`` clock minutes before each row of ``series``.
+def with_trailing(
+    series: DataFrame, keys: Sequence[str], frames: Mapping[str, tuple[Column, int, int]]
+) -> DataFrame:
+    """Add each ``name: (aggregate, first, last)`` over the minutes from ``first`` to ``last``.
 
-    ``series`` has at most one row per key and ``minute``, a minute's number. Absent minutes and
-    null values count as 0. Added are ``baseline_mean``, the sample deviation ``baseline_stddev``,
-    ``baseline_minutes`` (those with a value), and the exact sums that :func:`is_beyond` compares.
-    Each day is a window of its own, which also gets the last minutes of the day before.
+    These count from the row's own minute, so ``-4, 0`` is the last five minutes. Each day is a
+    window partition of its own, which also gets the last minutes of the day before.
     """
-    size = max(_MINUTES_PER_BLOCK, length)
-    before = over([*keys, "_base"], "minute", f"RANGE BETWEEN {length} PRECEDING AND 1 PRECEDING")
-    blocks = f"sequence(minute - pmod(minute, {size}), minute + {length}, {size})"
-    exact = f"CAST({value} AS DECIMAL(19, 0))"
+    reach = -min(first for _, first, _ in frames.values())
+    size = max(_MINUTES_PER_BLOCK, reach)
+    minute = F.col("minute")
+    bases = F.sequence(minute - F.pmod(minute, size), minute + reach, F.lit(size))
+    in_block = Window.partitionBy("_base", *keys).orderBy(minute)
+    trailing = {
+        name: aggregate.over(in_block.rangeBetween(first, last))
+        for name, (aggregate, first, last) in frames.items()
+    }
     return (
-        series.selectExpr("*", f"explode({blocks}) AS _base", f"{exact} * {exact} AS _square")
-        .select(
-            "*",
-            *named(
-                baseline_minutes=f"count({value}) {before}",
-                _sum=f"CAST(coalesce(sum({value}) {before}, 0) AS DECIMAL(19, 0))",
-                _squares=f"coalesce(sum(_square) {before}, 0)",
-            ),
-        )
-        .where("minute >= _base")
-        .selectExpr(
-            *series.columns,
-            "baseline_minutes",
-            f"{length} * coalesce({exact}, 0) - _sum AS scaled_excess",
-            f"{length} * _squares - _sum * _sum AS scaled_variance",
-            f"double(_sum) / {length} AS baseline_mean",
-            f"sqrt(double(scaled_variance) / {length * (length - 1)}) AS baseline_stddev",
-        )
+        series.withColumn("_base", F.explode(bases))
+        .withColumns(trailing)
+        .where(minute >= F.col("_base"))
+        .drop("_base")
+    )
+
+
+def with_baseline(series: DataFrame, keys: Sequence[str], value: str, length: int) -> DataFrame:
+    """Describe the integer ``value`` in the ``length`` clock minutes before each row.
+
+    Added are ``baseline_mean``, the sample deviation ``baseline_stddev``, ``baseline_minutes``
+    (those with a value), and the exact sums that :func:`is_beyond` compares.
+    """
+    exact = F.coalesce(value, F.lit(0)).cast(EXACT)
+    moments = {
+        "baseline_minutes": F.count(value),
+        "_sum": F.sum(value),
+        "_squares": F.sum("_square"),
+    }
+    summed = with_trailing(
+        series.withColumn("_square", exact * exact),
+        keys,
+        {name: (moment, -length, -1) for name, moment in moments.items()},
+    )
+    total = F.coalesce("_sum", F.lit(0)).cast(EXACT)
+    scaled_variance = length * F.coalesce("_squares", F.lit(0)) - total * total
+    return summed.select(
+        *series.columns,
+        "baseline_minutes",
+        (length * exact - total).alias("scaled_excess"),
+        scaled_variance.alias("scaled_variance"),
+        (total.cast("double") / length).alias("baseline_mean"),
+        F.sqrt(scaled_variance.cast("double") / (length * (length - 1))).alias("baseline_stddev"),
     )
 
 
@@ -53,7 +76,5 @@ def is_beyond(deviations: int, length: int) -> Column:
     Both sides of the inequality are squared and scaled to integers, so a value exactly on the
     limit is never tipped over it by floating-point error.
     """
-    return F.expr(
-        f"{length - 1} * scaled_excess * scaled_excess "
-        f"> {deviations**2 * length} * scaled_variance"
-    )
+    excess = F.col("scaled_excess")
+    return (length - 1) * excess * excess > deviations**2 * length * F.col("scaled_variance")

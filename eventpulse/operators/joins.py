@@ -14,11 +14,12 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution can split a hot key of ``rows`` over many tasks only if both sides come
     straight from a shuffle and no later step relies on the join's partitioning. A null-safe
-    condition ensures both, since it partitions on expressions that no aggregation shares.
+    condition ensures both, since it partitions on expressions that no aggregation shares. There is
+    no broadcast hint: Spark broadcasts ``facts`` only while their size is under its threshold.
     """
-    renamed = facts.withColumnsRenamed({key: f"_fact_{key}" for key in keys})
-    condition = F.expr(" AND ".join(f"`{key}` <=> `_fact_{key}`" for key in keys))
-    return rows.join(renamed, condition, how).drop(*(f"_fact_{key}" for key in keys))
+    fact_keys = {key: f"_fact_{key}" for key in keys}
+    condition = [F.equal_null(key, fact_key) for key, fact_key in fact_keys.items()]
+    return rows.join(facts.withColumnsRenamed(fact_keys), condition, how).drop(*fact_keys.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,4 +30,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(single_rows: Iterable[DataFrame]) -> DataFrame:
     """Put frames of one row each, with different column names, together in one row."""
     stacked = union_all(single_rows)
-    return stacked.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in stacked.columns))
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))

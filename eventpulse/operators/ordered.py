@@ -1,71 +1,77 @@
-"""Next row, running totals and as-of matches within a key, computed block by block.
+"""Next row, running totals and as-of matches within a key.
 
-``block`` must never fall as the order rises. It changes how the work is spread, not the result.
+Given a ``block``, which must never fall as the order rises, an operator works on each block of a
+key in a task of its own. That changes how the work is spread, not the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, micros, slot_number
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, micros, micros_between, slot_number
+from eventpulse.functions.columns import all_present
 from eventpulse.operators.joins import lookup, union_all
-
-TIME_BLOCK = 5 * MINUTE
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-# Output names mapped to (function, input column). The function must give the same result when
-# applied to its own partial results, as sum, min and max do.
-Totals = Mapping[str, tuple[str, str]]
-
-
-def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
-    """Spell the ``OVER`` clause of a window function."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} {f'ORDER BY {order}' if order else ''} {frame})"
+from eventpulse.operators.skew import per_key
+from eventpulse.operators.totals import Totals, inputs_of, merged, merged_over
 
 
 def time_block(time: str) -> Column:
     """Blocks for rows ordered by time."""
-    return slot_number(time, TIME_BLOCK)
+    return slot_number(time, MINUTE)
 
 
 def magnitude_block(value: str) -> Column:
     """Blocks for rows ordered by a finite number of any size; each spans about 1.6%."""
-    return F.expr(f"floor(signum({value}) * ln(1 + abs(double({value}))) * 64)")
+    return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 64)
+
+
+def range_block(rows: DataFrame, number: str, blocks: int = 4096) -> Column:
+    """Equal blocks between the least and the greatest ``number`` of ``rows``, which are read."""
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    width = 1 if low is None else (high - low) // blocks + 1
+    return F.call_function("div", F.col(number), F.lit(width))
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add the struct ``next`` with ``columns`` of the key's following row; null for its last row.
 
     Most rows find their successor inside their block. Only the first and the last row of each
     block take part in the window over the whole key.
     """
-    following = f"lead(struct({', '.join(columns)}))"
-    in_block = over([*keys, "_block"], order)
-    local = rows.withColumn("_block", block).select(
-        "*", *named(next=f"{following} {in_block}", _is_first=f"row_number() {in_block} = 1")
+    following = F.lead(F.struct(*columns))
+    if block is None:
+        return rows.withColumn("next", following.over(Window.partitionBy(*keys).orderBy(*order)))
+
+    in_block = Window.partitionBy("_block", *keys).orderBy(*order)
+    across_blocks = Window.partitionBy(*keys).orderBy("_block", F.desc("_is_first"))
+    is_last = F.isnull("next")
+    local = rows.withColumn("_block", block).withColumns(
+        {"next": following.over(in_block), "_is_first": F.row_number().over(in_block) == 1}
     )
     last_in_block = (
-        local.where("_is_first OR next IS NULL")
-        .select("*", *named(_beyond=f"{following} {over(keys, '_block, _is_first DESC')}"))
-        .where("next IS NULL")
-        .selectExpr(*rows.columns, "_beyond AS next")
+        local.where(F.col("_is_first") | is_last)
+        .withColumn("_beyond", following.over(across_blocks))
+        .where(is_last)
+        .select(*rows.columns, F.col("_beyond").alias("next"))
     )
-    return local.where("next IS NOT NULL").drop("_block", "_is_first").unionByName(last_in_block)
+    return local.where(~is_last).drop("_block", "_is_first").unionByName(last_in_block)
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     running: Totals,
     overall: Totals | None = None,
 ) -> DataFrame:
@@ -76,23 +82,27 @@ def with_running(
     """
     overall = overall or {}
     totals = {**running, **overall}
-    inputs = {name: column for name, (_, column) in totals.items()}
-    combined = {name: f"{function}({name})" for name, (function, _) in totals.items()}
-    blocked = rows.select("*", *named(_block=block, **inputs))
-    carried = {name: f"{combined[name]} {over(keys, '_block', EARLIER_ROWS)}" for name in running}
-    carried |= {name: f"{combined[name]} {over(keys)}" for name in overall}
+    whole_key = Window.partitionBy(*keys)
+    rows = rows.withColumns(inputs_of(totals))
+    if block is None:
+        return rows.withColumns(
+            merged_over(running, whole_key.orderBy(order)) | merged_over(overall, whole_key)
+        )
+
+    blocked = rows.withColumn("_block", block)
+    earlier_blocks = whole_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*named(**combined))
-        .select(*keys, "_block", *named(**carried))
+        blocked.groupBy("_block", *keys)
+        .agg(*merged(totals))
+        .withColumns(merged_over(running, earlier_blocks) | merged_over(overall, whole_key))
     )
-    in_block = over([*keys, "_block"], f"{order} NULLS FIRST")
-    results = {name: f"{combined[name]} {in_block}" for name in running}
-    results |= {name: f"first({name}) {in_block}" for name in overall}
+    from_seed = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first(order))
+    as_seeded = {name: F.first(name).over(from_seed) for name in overall}
     return (
         union_all([blocked, seeds])
-        .select(*rows.columns, *named(**results))
-        .where(f"{order} IS NOT NULL")
+        .withColumns(merged_over(running, from_seed) | as_seeded)
+        .where(F.isnotnull(order))
+        .drop("_block")
     )
 
 
@@ -101,32 +111,35 @@ def with_latest(
     row_time: str,
     events: DataFrame,
     event_time: str,
-    keys: Sequence[str],
+    key: str,
     columns: Sequence[str],
     within: timedelta,
 ) -> DataFrame:
-    """As-of join: add the time and ``columns`` of the key's latest event at or before each row.
+    """As-of join: add ``columns`` and the time of the key's latest event at or before each row.
 
     They are null if that event is more than ``within`` old or if the row lacks a key or time.
     Among simultaneous events the one with the greatest ``columns`` wins. Rows and events are merged
     into one timeline, so no pairs are formed.
     """
-    event = f"struct({', '.join([event_time, *columns])})"
-    happenings = (
-        events.dropna(subset=[*keys, event_time])
-        .select(*keys, event_time, *columns)
-        .distinct()
-        .select(*keys, *named(**{row_time: event_time}, _event=event))
+    is_row = F.isnull("_event")
+    latest = {"_latest": (F.max, "_event")}
+
+    def match(timeline: DataFrame, is_busy: bool) -> DataFrame:
+        if not is_busy:
+            return with_running(timeline, [key], row_time, None, latest).where(is_row)
+        # Copies would all land in one block, so each moment is answered once and joined back.
+        moments = timeline.select(key, row_time, "_event").where(F.isnotnull(row_time)).distinct()
+        answers = with_running(moments, [key], row_time, time_block(row_time), latest).where(is_row)
+        return lookup(timeline.where(is_row), answers.drop("_event"), [key, row_time], "left")
+
+    happenings = events.where(all_present(key, event_time)).select(
+        key, F.col(event_time).alias(row_time), F.struct(event_time, *columns).alias("_event")
     )
-    questions = rows.select(*keys, row_time).dropna().distinct()
-    timeline = union_all([happenings, questions])
-    answers = (
-        with_running(timeline, keys, row_time, time_block(row_time), {"_latest": ("max", "_event")})
-        .where("_event IS NULL")
-        .selectExpr(*keys, row_time, *(f"_latest.{name}" for name in [*columns, event_time]))
-        .where(f"unix_micros({row_time}) - unix_micros({event_time}) <= {micros(within)}")
+    is_recent = micros_between(f"_latest.{event_time}", row_time) <= micros(within)
+    found = F.when(is_recent, F.col("_latest"))
+    return per_key(union_all([rows, happenings]), key, match).select(
+        *rows.columns, *(found[name].alias(name) for name in [*columns, event_time])
     )
-    return lookup(rows, answers, [*keys, row_time], "left")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

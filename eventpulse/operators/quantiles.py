@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
 from eventpulse.operators.ordered import magnitude_block, with_running
 
 # An estimated quantile is off by at most one part in this many, in rank.
@@ -15,9 +15,8 @@ _RANK_ACCURACY = 2000
 
 def approximate_quantiles(value: str, **levels: float) -> list[Column]:
     """Aggregates for each ``name=level``, all read from one mergeable sketch of bounded size."""
-    wanted = ", ".join(map(str, levels.values()))
-    sketch = f"percentile_approx({value}, array({wanted}), {_RANK_ACCURACY})"
-    return named(**{name: f"{sketch}[{index}]" for index, name in enumerate(levels)})
+    estimates = F.percentile_approx(value, list(levels.values()), _RANK_ACCURACY)
+    return [estimates[index].alias(name) for index, name in enumerate(levels)]
 
 
 def exact_distribution(
@@ -29,24 +28,21 @@ def exact_distribution(
     value of rank ``ceiling(p / 100 * value_count)`` in rising order. Equal values are counted
     before the shuffle, and ranks come from a running sum over those counts.
     """
-    histogram = rows.groupBy(*keys, value).agg(*named(copies="count(*)"))
     ranked = with_running(
-        histogram,
+        rows.groupBy(*keys, value).agg(F.count("*").alias("copies")),
         keys,
         value,
         magnitude_block(value),
-        running={"reached": ("sum", "copies")},
-        overall={"total": ("sum", "copies")},
+        running={"reached": (F.sum, "copies")},
+        overall={"total": (F.sum, "copies")},
     )
-    quantiles = {
-        name: f"min(if(100 * reached >= {percent} * total, {value}, NULL))"
-        for name, percent in percents.items()
-    }
+    number, reached, total = F.col(value), F.col("reached"), F.col("total")
     return ranked.groupBy(*keys).agg(
-        *named(
-            value_count="sum(copies)",
-            mean_value=f"sum({value} * copies) / sum(copies)",
-            max_value=f"max({value})",
-            **quantiles,
-        )
+        F.sum("copies").alias("value_count"),
+        (F.sum(number * F.col("copies")) / F.sum("copies")).alias("mean_value"),
+        F.max(number).alias("max_value"),
+        *(
+            F.min(F.when(100 * reached >= percent * total, number)).alias(name)
+            for name, percent in percents.items()
+        ),
     )

@@ -1,98 +1,91 @@
-"""Runs of equal values in each key's sequence, computed block by block."""
+"""Runs of equal values in each key's sequence."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
 from eventpulse.operators.joins import lookup
-from eventpulse.operators.ordered import over
 from eventpulse.session import materialize
 
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def value_runs(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     value: str,
     columns: Sequence[str],
 ) -> DataFrame:
     """Fold consecutive rows of a key with the same ``value``, nulls equal, into one row per run.
 
-    ``order`` is unique within a key and ``block`` never falls as it rises. The result has the
-    keys, ``run_no`` from 1, the run's ``length``, and the structs ``head`` and ``next_head`` with
-    ``value`` and ``columns`` of the first row of this run and of the following one.
-
-    A run in the middle of a block is complete there and only lacks its number. So the window over
-    a whole key sees just the first and the last run of each block.
+    ``order`` is unique within a key, and ``block``, if any, never falls as it rises. The result has
+    the keys, ``run_no`` from 1, the run's ``length``, and the structs ``head`` and ``next_head``
+    with ``value`` and ``columns`` of the first row of this run and of the following one.
     """
-    pieces = materialize(_runs_in_blocks(rows, keys, order, block, value, columns))
-    is_outer = "piece_no = 1 OR next_head IS NULL"
+    if block is None:
+        return _fold(rows, keys, order, value, columns)
+    pieces = _fold(rows.withColumn("_block", block), ["_block", *keys], order, value, columns)
+    return _stitch(materialize(pieces.withColumnRenamed("run_no", "piece_no")), keys, value)
+
 
-    in_key = over(keys, "_block, piece_no")
-    continues = f"row_number() {in_key} > 1 AND lag(head.{value}) {in_key} <=> head.{value}"
+def _fold(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, columns: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    row_no = F.col("row_no")
+    heads = rows.select(
+        *keys,
+        order,
+        F.struct(value, *columns).alias("head"),
+        F.row_number().over(in_order).alias("row_no"),
+        F.count("*").over(in_order.rowsBetween(*_ALL_ROWS)).alias("rows"),
+        F.equal_null(F.lag(value).over(in_order), value).alias("repeats"),
+    ).where((row_no == 1) | ~F.col("repeats"))
+    return heads.select(
+        *keys,
+        F.row_number().over(in_order).cast("bigint").alias("run_no"),
+        "head",
+        (F.coalesce(F.lead(row_no).over(in_order), F.col("rows") + 1) - row_no).alias("length"),
+        F.lead("head").over(in_order).alias("next_head"),
+    )
+
+
+def _stitch(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Join up the runs that were found block by block.
+
+    A piece in the middle of a block is a complete run and only lacks its number. So the window
+    over a whole key sees just the first and the last piece of each block.
+    """
+    piece_no, held = F.col("piece_no"), F.col("head")[value]
+    is_outer = (piece_no == 1) | F.isnull("next_head")
+    in_key = Window.partitionBy(*keys).orderBy("_block", piece_no)
+    continues = (F.row_number().over(in_key) > 1) & F.lag(held).over(in_key).eqNullSafe(held)
     outer = (
         pieces.where(is_outer)
-        .selectExpr("*", f"if(piece_no > 1, piece_no - 1, if({continues}, 0, 1)) AS new_runs")
-        .selectExpr(
-            "*",
-            f"sum(new_runs) {in_key} AS run_no",
-            f"coalesce(next_head, lead(head) {in_key}) AS following",
-        )
+        .withColumn("new_runs", F.when(piece_no > 1, piece_no - 1).when(continues, 0).otherwise(1))
+        .withColumn("run_no", F.sum("new_runs").over(in_key))
+        .withColumn("following", F.coalesce("next_head", F.lead("head").over(in_key)))
     )
-    in_run = over([*keys, "run_no"], "_block", _WHOLE)
-    joined_up = outer.select(
+
+    in_run = Window.partitionBy(*keys, "run_no").orderBy("_block").rowsBetween(*_ALL_ROWS)
+    outer_runs = outer.select(
         *keys,
         "run_no",
         "head",
-        *named(
-            length=f"sum(length) {in_run}",
-            next_head=f"last(following) {in_run}",
-            is_start=f"_block = first(_block) {in_run}",
-        ),
+        F.sum("length").over(in_run).alias("length"),
+        F.last("following").over(in_run).alias("next_head"),
+        (F.col("_block") == F.first("_block").over(in_run)).alias("is_start"),
     ).where("is_start")
 
-    block_starts = outer.where("piece_no > 2").selectExpr(
-        *keys, "_block", "run_no - piece_no AS runs_before"
-    )
-    inner = lookup(pieces.where(f"NOT ({is_outer})"), block_starts, [*keys, "_block"]).selectExpr(
-        *keys, "runs_before + piece_no AS run_no", "head", "length", "next_head"
+    offsets = outer.where(piece_no > 2).select(
+        *keys, "_block", (F.col("run_no") - piece_no).alias("runs_before")
     )
-    return joined_up.drop("is_start").unionByName(inner)
-
-
-def _runs_in_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    block: Column,
-    value: str,
-    columns: Sequence[str],
-) -> DataFrame:
-    in_block = over([*keys, "_block"], order)
-    return (
-        rows.withColumn("_block", block)
-        .selectExpr(
-            *keys,
-            "_block",
-            order,
-            f"struct({', '.join([value, *columns])}) AS head",
-            f"row_number() {in_block} AS row_no",
-            f"count(*) {over([*keys, '_block'], order, _WHOLE)} AS block_rows",
-            f"lag({value}) {in_block} <=> {value} AS repeats",
-        )
-        .where("row_no = 1 OR NOT repeats")
-        .selectExpr(
-            *keys,
-            "_block",
-            "head",
-            f"row_number() {in_block} AS piece_no",
-            f"coalesce(lead(row_no) {in_block}, block_rows + 1) - row_no AS length",
-            f"lead(head) {in_block} AS next_head",
-        )
+    inner_runs = lookup(pieces.where(~is_outer), offsets, [*keys, "_block"]).select(
+        *keys, (F.col("runs_before") + piece_no).alias("run_no"), "head", "length", "next_head"
     )
+    return outer_runs.drop("is_start").unionByName(inner_runs)

@@ -1,49 +1,68 @@
-"""Sessions: runs of a key's events without a long gap."""
+"""Sessions: runs of a key's events without a gap of more than a given length.
+
+Events in one time slot of that length always share a session. So a key can be reduced to the first
+and last time of each slot before the shuffle, and however busy it is, the window that finds its
+gaps sees one row per slot.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import micros, slot_number
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import micros, micros_between, slot_number
 from eventpulse.operators.joins import lookup
-from eventpulse.operators.ordered import over
+from eventpulse.operators.totals import Totals, inputs_of, merged
+
 
-SESSION_COLUMNS = ("session_no", "session_start", "session_end")
+def session_totals(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, totals: Totals
+) -> DataFrame:
+    """One row per session: ``session_no``, ``session_start``, ``session_end`` and ``totals``."""
+    totals = {**_bounds(time), **totals}
+    slots = _numbered_slots(_slotted(events, time, gap), keys, gap, totals)
+    return slots.groupBy(*keys, "session_no").agg(*merged(totals))
 
 
-def session_slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """One row per key and occupied ``slot`` of length ``gap``, naming the session it belongs to.
+def with_session_no(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, is_busy: bool = True
+) -> DataFrame:
+    """Keep the timed events and add ``session_no``, which counts a key's sessions from 1.
 
-    Events in one slot are never more than ``gap`` apart, so they share a session, and each slot is
-    reduced to its first and last time before the shuffle. However busy a key is, the window that
-    finds the gaps sees one row per slot. ``session_no`` counts a key's sessions from 1, and
-    ``previous_session_end`` is null for the first.
+    Keys known not to be busy skip the slots, and the join that leads from them back to the events.
     """
-    in_order = over(keys, "slot")
-    in_session = over([*keys, "session_no"])
-    return (
-        events.where(f"{time} IS NOT NULL")
-        .groupBy(*keys, *named(slot=slot_number(time, gap)))
-        .agg(*named(earliest=f"min({time})", latest=f"max({time})"))
-        .selectExpr("*", f"lag(latest) {in_order} AS before")
-        .selectExpr("*", f"unix_micros(earliest) - unix_micros(before) > {micros(gap)} AS is_break")
-        .selectExpr("*", f"int(1 + count_if(is_break) {in_order}) AS session_no")
-        .selectExpr(
-            *keys,
-            "slot",
-            "session_no",
-            f"min(earliest) {in_session} AS session_start",
-            f"max(latest) {in_session} AS session_end",
-            f"min(if(is_break, before, NULL)) {in_session} AS previous_session_end",
-        )
-    )
+    if not is_busy:
+        return _numbered(events.where(F.isnotnull(time)), keys, time, time, gap)
+    slotted = _slotted(events, time, gap)
+    slots = _numbered_slots(slotted, keys, gap, _bounds(time)).select(*keys, "_slot", "session_no")
+    return lookup(slotted, slots, ["_slot", *keys]).drop("_slot")
+
+
+def _bounds(time: str) -> Totals:
+    return {"session_start": (F.min, time), "session_end": (F.max, time)}
 
 
-def with_sessions(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """Label each timed event with its session; a gap of more than ``gap`` starts a new one."""
-    slotted = events.where(f"{time} IS NOT NULL").withColumn("slot", slot_number(time, gap))
-    return lookup(slotted, session_slots(events, keys, time, gap), [*keys, "slot"]).drop("slot")
+def _slotted(events: DataFrame, time: str, gap: timedelta) -> DataFrame:
+    return events.where(F.isnotnull(time)).withColumn("_slot", slot_number(time, gap))
+
+
+def _numbered_slots(
+    slotted: DataFrame, keys: Sequence[str], gap: timedelta, totals: Totals
+) -> DataFrame:
+    slots = slotted.withColumns(inputs_of(totals)).groupBy(*keys, "_slot").agg(*merged(totals))
+    return _numbered(slots, keys, "session_start", "session_end", gap)
+
+
+def _numbered(
+    stretches: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    pause = micros_between(F.lag(end).over(in_order), start)
+    return (
+        stretches.withColumn("_is_break", pause > micros(gap))
+        .withColumn("session_no", (F.count_if("_is_break").over(in_order) + 1).cast("int"))
+        .drop("_is_break")
+    )

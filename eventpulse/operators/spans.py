@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import DAY, MINUTE, floor_time, slot_number
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import DAY, MINUTE, floor_time, shifted, slot_number
 from eventpulse.operators.joins import lookup, union_all
-from eventpulse.operators.ordered import Totals
-
-_HAS_WHOLE_MINUTE = "_minute >= span_start AND _minute + INTERVAL 1 MINUTE <= span_end"
+from eventpulse.operators.totals import Totals, inputs_of, merged
 
 
 def marks_in_spans(
@@ -24,10 +21,11 @@ def marks_in_spans(
     for each day that it touches.
     """
     days = F.sequence(slot_number("span_start", DAY), slot_number("span_end", DAY))
-    span_days = spans.where("span_start < span_end").withColumn("_day", F.explode(days))
+    is_real = F.col("span_start") < F.col("span_end")
+    span_days = spans.where(is_real).withColumn("_day", F.explode(days))
     return (
         lookup(span_days, marks.withColumn("_day", slot_number(time, DAY)), [*keys, "_day"])
-        .where(f"{time} >= span_start AND {time} < span_end")
+        .where(_is_in_span(time))
         .drop("_day")
     )
 
@@ -41,19 +39,24 @@ def totals_in_spans(
     Single events are looked at only in the minutes that a span's ends cut through, so an event is
     never copied for each span that merely covers it.
     """
-    inputs = {name: column for name, (_, column) in totals.items()}
-    combined = {name: f"{function}({name})" for name, (function, _) in totals.items()}
-    timed = events.where(f"{time} IS NOT NULL").select(
-        *keys, *named(_time=time, _minute=floor_time(time, MINUTE), **inputs)
+    minute, start, end = F.col("_minute"), F.col("span_start"), F.col("span_end")
+    is_whole_minute = (minute >= start) & (shifted(minute, MINUTE) <= end)
+    timed = (
+        events.where(F.isnotnull(time))
+        .withColumns({"_time": F.col(time), "_minute": floor_time(time, MINUTE)})
+        .withColumns(inputs_of(totals))
+        .select(*keys, "_time", "_minute", *totals)
     )
-    minutes = timed.groupBy(*keys, "_minute").agg(*named(**combined))
-    inside = marks_in_spans(minutes, "_minute", spans, keys).where(_HAS_WHOLE_MINUTE)
+    minutes = timed.groupBy(*keys, minute).agg(*merged(totals))
+    inside = marks_in_spans(minutes, "_minute", spans, keys).where(is_whole_minute)
 
-    ends = F.array(floor_time("span_start", MINUTE), floor_time("span_end", MINUTE))
-    cut_minutes = spans.withColumn("_minute", F.explode(F.array_distinct(ends))).where(
-        f"_minute < span_end AND NOT ({_HAS_WHOLE_MINUTE})"
-    )
-    at_ends = lookup(timed, cut_minutes, [*keys, "_minute"]).where(
-        "_time >= span_start AND _time < span_end"
+    outer_minutes = F.array_distinct(F.array(floor_time(start, MINUTE), floor_time(end, MINUTE)))
+    cut_minutes = spans.withColumn("_minute", F.explode(outer_minutes)).where(
+        (minute < end) & ~is_whole_minute
     )
-    return union_all([spans, inside, at_ends]).groupBy(*spans.columns).agg(*named(**combined))
+    at_ends = lookup(timed, cut_minutes, [*keys, "_minute"]).where(_is_in_span("_time"))
+    return union_all([spans, inside, at_ends]).groupBy(*spans.columns).agg(*merged(totals))
+
+
+def _is_in_span(time: str) -> Column:
+    return (F.col(time) >= F.col("span_start")) & (F.col(time) < F.col("span_end"))

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import duration_text, micros, slot_number, slot_start
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import duration_text, shifted, slot_number, slot_start
 
 # How many consecutive windows one 64-bit mask describes.
 _WINDOWS_PER_MASK = 60
@@ -37,20 +36,28 @@ class Sliding:
         """The number of windows in which each event falls."""
         return self.length // self.slide
 
+    def watermarked(self, events: DataFrame, time: str) -> DataFrame:
+        """Make a stream wait ``delay`` for late events; a batch is returned as it is."""
+        if not events.isStreaming:
+            return events
+        return events.withWatermark(time, duration_text(self.delay))
+
 
 def sliding_totals(
     events: DataFrame,
     time: str,
     windows: Sliding,
-    measures: Mapping[str, str],
+    measures: Sequence[Column],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate batch or streaming ``events`` per window and key; untimed ones fall in no window."""
+    """Aggregate batch or streaming ``events`` per window and key; untimed ones are in no window."""
     window = F.window(time, duration_text(windows.length), duration_text(windows.slide))
+    start, end = F.col("window.start"), F.col("window.end")
     return (
         events.groupBy(window, *keys)
-        .agg(*named(**measures))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", *keys, *measures)
+        .agg(*measures)
+        .select(start.alias("window_start"), end.alias("window_end"), "*")
+        .drop("window")
     )
 
 
@@ -63,66 +70,56 @@ def sliding_distinct(
     large shuffle then carries one mask per value and 60 windows.
     """
     size = _WINDOWS_PER_MASK
-    first = f"newest - {windows.overlap - 1}"
-    blocks = f"sequence({first} - pmod({first}, {size}), newest, {size})"
+    newest, base = F.col("newest"), F.col("base")
+    oldest = newest - (windows.overlap - 1)
+    bases = F.sequence(oldest - F.pmod(oldest, size), newest, F.lit(size))
+    low = F.greatest(oldest - base, F.lit(0)).cast("int")
+    high = F.least(newest - base, F.lit(size - 1)).cast("int")
     masks = (
-        events.where(f"{time} IS NOT NULL")
-        .select(value, *named(newest=slot_number(time, windows.slide)))
-        .selectExpr("*", f"explode({blocks}) AS base")
-        .selectExpr(
-            value,
-            "base",
-            f"int(greatest({first} - base, 0)) AS low",
-            f"int(least(newest - base, {size - 1})) AS high",
-        )
-        .groupBy(value, "base")
+        events.where(F.isnotnull(time))
+        .select(value, slot_number(time, windows.slide).alias("newest"))
+        .withColumn("base", F.explode(bases))
+        .groupBy(value, base)
         .agg(
-            *named(
-                mask="bit_or(shiftleft(2L, high) - shiftleft(1L, low))",
-                lowest="min(low)",
-                highest="max(high)",
-            )
+            F.bit_or(_bit(high + 1) - _bit(low)).alias("mask"),
+            F.sequence(F.min(low), F.max(high)).alias("bits"),
         )
     )
     return (
-        masks.selectExpr("*", "explode(sequence(lowest, highest)) AS bit")
-        .where("getbit(mask, bit) = 1")
-        .groupBy(*named(number="base + bit"))
+        masks.withColumn("bit", F.explode("bits"))
+        .where(F.bit_get("mask", "bit") == 1)
+        .groupBy(slot_start(base + F.col("bit"), windows.slide).alias("window_start"))
         .agg(F.count(value).alias(name))
-        .select(
-            *named(
-                window_start=slot_start("number", windows.slide),
-                window_end=slot_start(f"number + {windows.overlap}", windows.slide),
-            ),
-            name,
-        )
+        .select("window_start", shifted("window_start", windows.length).alias("window_end"), name)
     )
 
 
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def window_frontier(events: DataFrame, time: str, windows: Sliding) -> DataFrame:
     """One row that tells how far a stream over ``events`` would have closed its windows.
 
     ``latest_event_ts`` is the newest time, ``latest_window_end`` the end of the newest closed
     window with an event, and ``open_windows`` the number of windows with an event that aren't
-    closed. Only the time column is read, and only the newest few slides decide.
+    closed. Only the time column is read, and only the newest few slides can decide.
     """
-    slide = micros(windows.slide)
-    ends = f"sequence((slot + 1) * {slide}, (slot + {windows.overlap}) * {slide}, {slide})"
-    watermark = f"unix_micros(latest_event_ts) - {micros(windows.delay)}"
-    return (
-        events.where(f"{time} IS NOT NULL")
-        .groupBy(*named(slot=slot_number(time, windows.slide)))
-        .agg(*named(newest=f"max({time})"))
-        .orderBy("slot", ascending=False)
+    slide = F.col("slide")
+    newest_slides = (
+        events.where(F.isnotnull(time))
+        .groupBy(slot_number(time, windows.slide).alias("slide"))
+        .agg(F.max(time).alias("newest"))
+        .orderBy(slide.desc())
         .limit(math.ceil(windows.delay / windows.slide) + 2)
-        .agg(
-            *named(
-                latest_event_ts="max(newest)", ends=f"array_distinct(flatten(collect_list({ends})))"
-            )
-        )
-        .selectExpr(
-            "latest_event_ts",
-            f"timestamp_micros(array_max(filter(ends, e -> e <= {watermark}))) AS latest_window_end",
-            f"bigint(size(filter(ends, e -> e > {watermark}))) AS open_windows",
-        )
+    )
+    ends = F.flatten(F.collect_list(F.sequence(slide + 1, slide + windows.overlap)))
+    watermark = slot_number(shifted("latest_event_ts", -windows.delay), windows.slide)
+    closed = F.filter("ends", lambda end: end <= watermark)
+    return newest_slides.agg(
+        F.max("newest").alias("latest_event_ts"), F.array_distinct(ends).alias("ends")
+    ).select(
+        "latest_event_ts",
+        slot_start(F.array_max(closed), windows.slide).alias("latest_window_end"),
+        (F.size("ends") - F.size(closed)).cast("bigint").alias("open_windows"),
     )

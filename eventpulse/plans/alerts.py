@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+# The severities that services report.
+WARN = "WARN"
+ERROR = "ERROR"
+FATAL = "FATAL"
 
-IS_FATAL = "severity = 'FATAL'"
+
+def is_fatal() -> Column:
+    """Whether an error's severity is exactly ``FATAL``; another case or padding doesn't count."""
+    return F.col("severity") == FATAL
 
 
 def fatal_alerts(errors: DataFrame) -> DataFrame:
@@ -15,14 +21,15 @@ def fatal_alerts(errors: DataFrame) -> DataFrame:
 
     An error without a service or a message still raises an alert, with a null description.
     """
-    return errors.where(IS_FATAL).select(
-        "*",
-        *named(
-            alert_type="'FATAL_ERROR'",
-            description="'Fatal error in service: ' || service_name || ' - ' || error_message",
-            alert_timestamp="error_ts",
-            metric_value="1.0D",
-        ),
+    return errors.where(is_fatal()).withColumns(
+        {
+            "alert_type": F.lit("FATAL_ERROR"),
+            "description": F.concat(
+                F.lit("Fatal error in service: "), "service_name", F.lit(" - "), "error_message"
+            ),
+            "alert_timestamp": F.col("error_ts"),
+            "metric_value": F.lit(1.0),
+        }
     )
 
 
@@ -31,5 +38,5 @@ def stable_alert_id(*causes: str) -> Column:
 
     Going through JSON keeps null apart from empty text, and one field apart from the next.
     """
-    fields = ", ".join(["alert_type", "unix_micros(alert_timestamp) AS alert_micros", *causes])
-    return F.expr(f"sha2(to_json(struct({fields})), 256)")
+    time = F.unix_micros("alert_timestamp").alias("alert_micros")
+    return F.sha2(F.to_json(F.struct("alert_type", time, *causes)), 256)

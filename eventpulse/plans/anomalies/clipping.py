@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
-from eventpulse.operators.ordered import over
+from eventpulse.operators.baselines import EXACT
 from eventpulse.plans.reliability.services import errors_by_minute
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ERRORS
@@ -14,66 +14,75 @@ DEVIATIONS = 3
 
 
 def clipped_baselines(errors: DataFrame) -> DataFrame:
-    """Discard a service's minutes above mean plus three deviations until none is; describe the rest.
+    """Discard a service's minutes above mean plus three deviations until none is left to discard.
 
     Clipping only ever removes the highest counts, so what is left is always a lower part of the
     histogram of counts. Running sums give the moments of every such part, and one descent through
     them replays all passes, however many there are. A histogram stays small: ``n`` errors can't
     make more than ``sqrt(2 n)`` different counts.
     """
-    up_to = over(["service_name"], "errors")
-    lower_parts = (
+    up_to = Window.partitionBy("service_name").orderBy("errors")
+    top, minutes = F.col("errors").cast(EXACT), F.col("count")
+    lower_part = F.struct(
+        top.alias("top"),
+        F.sum(minutes).over(up_to).alias("n"),
+        F.sum(minutes * top).over(up_to).alias("total"),
+        F.sum(minutes * top * top).over(up_to).alias("squares"),
+    )
+    whole = F.col("parts")[0]
+    descent = F.aggregate("parts", _progress(whole, F.lit(0), F.lit(False)), _descend)
+    clipped = (
         errors_by_minute(errors)
         .groupBy("service_name", "errors")
-        .agg(*named(minutes="count(*)"))
-        .selectExpr("*", "CAST(errors AS DECIMAL(19, 0)) AS top")
-        .selectExpr(
-            "service_name",
-            f"""struct(
-                top,
-                sum(minutes) {up_to} AS n,
-                sum(minutes * top) {up_to} AS total,
-                sum(minutes * top * top) {up_to} AS squares) AS part""",
-        )
+        .count()
+        .select("service_name", lower_part.alias("part"))
+        .groupBy("service_name")
+        .agg(F.sort_array(F.collect_list("part"), asc=False).alias("parts"))
+        .select("service_name", whole["n"].alias("minutes"), F.inline(F.array(descent)))
     )
-    # While a part's top count is an outlier, the current pass discards it. The first part that
-    # survives starts a new pass, and if it survives that one too, clipping is over.
-    descent = f"""aggregate(
-        parts,
-        struct(parts[0] AS kept, 0 AS passes, false AS is_over),
-        (so_far, part) -> if(
-            so_far.is_over OR {_is_outlier("part.top", "so_far.kept")},
-            so_far,
-            struct(
-                part AS kept,
-                so_far.passes + int(part.n < so_far.kept.n) AS passes,
-                NOT {_is_outlier("part.top", "part")} AS is_over)))"""
-    return (
-        lower_parts.groupBy("service_name")
-        .agg(*named(parts="sort_array(collect_list(part), false)"))
-        .selectExpr("service_name", "parts[0].n AS minutes", f"inline(array({descent}))")
-        .selectExpr(
-            "service_name",
-            "minutes",
-            "kept.n AS kept_minutes",
-            "passes AS rounds",
-            "double(kept.total) / kept.n AS baseline_mean",
-            f"sqrt(double({_scaled_variance('kept')})) / kept.n AS baseline_stddev",
-            f"baseline_mean + {DEVIATIONS} * baseline_stddev AS threshold",
-        )
+    kept = F.col("kept")
+    mean = kept["total"].cast("double") / kept["n"]
+    stddev = F.sqrt(_scaled_variance(kept).cast("double")) / kept["n"]
+    return clipped.select(
+        "service_name",
+        "minutes",
+        kept["n"].alias("kept_minutes"),
+        F.col("passes").alias("rounds"),
+        mean.alias("baseline_mean"),
+        stddev.alias("baseline_stddev"),
+        (mean + DEVIATIONS * stddev).alias("threshold"),
     )
 
 
-def _is_outlier(count: str, part: str) -> str:
+def _progress(kept: Column, passes: Column, is_over: Column) -> Column:
+    return F.struct(kept.alias("kept"), passes.alias("passes"), is_over.alias("is_over"))
+
+
+def _descend(so_far: Column, part: Column) -> Column:
+    """Take one step down the histogram.
+
+    While a part's top count is an outlier, the current pass discards it. The first part that
+    survives starts a new pass, and if it survives that one too, clipping is over.
+    """
+    is_skipped = so_far["is_over"] | _is_outlier(part["top"], so_far["kept"])
+    passes = so_far["passes"] + (part["n"] < so_far["kept"]["n"]).cast("int")
+    survivor = _progress(part, passes, ~_is_outlier(part["top"], part))
+    return F.when(is_skipped, so_far).otherwise(survivor)
+
+
+def _is_outlier(count: Column, part: Column) -> Column:
     """Compare in integers, so that a count exactly on the limit stays."""
-    excess = f"({part}.n * {count} - {part}.total)"
-    return f"({excess} > 0 AND {excess} * {excess} > {DEVIATIONS**2} * {_scaled_variance(part)})"
+    excess = part["n"] * count - part["total"]
+    return (excess > 0) & (excess * excess > DEVIATIONS**2 * _scaled_variance(part))
 
 
-def _scaled_variance(part: str) -> str:
-    return f"({part}.n * {part}.squares - {part}.total * {part}.total)"
+def _scaled_variance(part: Column) -> Column:
+    return part["n"] * part["squares"] - part["total"] * part["total"]
 
 
 def error_baselines_clipped(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Each service's normal errors per minute and its alert threshold, free of past outages."""
+    """Each service's normal errors per minute and its alert threshold, free of past outages.
+
+    A plain mean and deviation would be raised by every outage, and so would hide the next one.
+    """
     return clipped_baselines(read_events(spark, data, ERRORS))

@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, slot_number, slot_start
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, minute_of, slot_number, slot_start
 from eventpulse.functions.money import order_cents
 from eventpulse.operators.baselines import is_beyond, with_baseline
 from eventpulse.plans.alerts import stable_alert_id
@@ -32,40 +31,41 @@ def judge_revenue(orders: DataFrame) -> DataFrame:
 
     Minutes without orders are judged too, up to the last order, since they are what a drop is.
     """
-    trading = (
-        orders.where("order_ts IS NOT NULL")
-        .groupBy(*named(traded=slot_number("order_ts", MINUTE)))
-        .agg(F.sum(order_cents()).alias("takings"))
-    )
-    # An empty minute can have a baseline only shortly after a trading one, so no calendar is needed.
+    traded, minute = F.col("traded"), F.col("minute")
+    last_minute = orders.select(minute_of(F.max("order_ts"))).scalar()
+    # An empty minute has a baseline only shortly after a trading one, so no calendar is needed.
     minutes = (
-        trading.selectExpr("*", f"explode(sequence(traded, traded + {BASELINE_MINUTES})) AS minute")
-        .groupBy("minute")
-        .agg(*named(cents="sum(if(minute = traded, takings, NULL))"))
-        .where(F.col("minute") <= orders.select(slot_number("max(order_ts)", MINUTE)).scalar())
+        orders.where(F.isnotnull("order_ts"))
+        .groupBy(slot_number("order_ts", MINUTE).alias("traded"))
+        .agg(F.sum(order_cents()).alias("takings"))
+        .withColumn("minute", F.explode(F.sequence(traded, traded + BASELINE_MINUTES)))
+        .groupBy(minute)
+        .agg(F.sum(F.when(minute == traded, F.col("takings"))).alias("cents"))
+        .where(minute <= last_minute)
     )
-    direction = F.expr("if(scaled_excess > 0, 'spike', 'drop')")
+    direction = F.when(F.col("scaled_excess") > 0, "spike").otherwise("drop")
+    verdict = F.when(is_beyond(DEVIATIONS, BASELINE_MINUTES), direction).otherwise("normal")
     return (
         with_baseline(minutes, [], "cents", BASELINE_MINUTES)
-        .where(f"baseline_minutes >= {MIN_TRADING_MINUTES}")
+        .where(F.col("baseline_minutes") >= MIN_TRADING_MINUTES)
         .select(
-            *named(minute_start=slot_start("minute", MINUTE), revenue_cents="coalesce(cents, 0)"),
+            slot_start(minute, MINUTE).alias("minute_start"),
+            F.coalesce("cents", F.lit(0)).alias("revenue_cents"),
             "baseline_mean",
             "baseline_stddev",
-            F.when(is_beyond(DEVIATIONS, BASELINE_MINUTES), direction)
-            .otherwise("normal")
-            .alias("verdict"),
+            verdict.alias("verdict"),
         )
     )
 
 
 def revenue_alerts(judged: DataFrame) -> DataFrame:
     """The spikes and drops of :func:`judge_revenue` as alerts, with the revenue in dollars."""
-    return judged.where("verdict <> 'normal'").selectExpr(
-        "'REVENUE_' || upper(verdict) AS alert_type",
-        "'Revenue ' || verdict || ' against the half hour before' AS description",
-        "minute_start AS alert_timestamp",
-        "revenue_cents / 100 AS metric_value",
+    verdict = F.col("verdict")
+    return judged.where(verdict != "normal").select(
+        F.when(verdict == "spike", "REVENUE_SPIKE").otherwise("REVENUE_DROP").alias("alert_type"),
+        F.format_string("Revenue %s against the half hour before", verdict).alias("description"),
+        F.col("minute_start").alias("alert_timestamp"),
+        (F.col("revenue_cents") / 100).alias("metric_value"),
     )
 
 
@@ -74,21 +74,20 @@ def spike_alerts(errors: DataFrame) -> DataFrame:
 
     The deviation counts as at least 1, so one stray error of a quiet service raises nothing.
     """
-    counts = errors_by_minute(errors.where("service_name IS NOT NULL"))
+    counts = errors_by_minute(errors.where(F.isnotnull("service_name")))
+    score = (F.col("errors") - F.col("baseline_mean")) / F.greatest("baseline_stddev", F.lit(1))
     return (
         with_baseline(counts, ["service_name"], "errors", BASELINE_MINUTES)
-        .where(f"scaled_excess > {DEVIATIONS * BASELINE_MINUTES}")
+        .where(F.col("scaled_excess") > DEVIATIONS * BASELINE_MINUTES)
         .where(is_beyond(DEVIATIONS, BASELINE_MINUTES))
         .select(
             "service_name",
-            *named(
-                alert_timestamp=slot_start("minute", MINUTE),
-                alert_type="'ERROR_SPIKE'",
-                description="'Error spike in service: ' || service_name",
-                metric_value="double(errors)",
-            ),
+            slot_start("minute", MINUTE).alias("alert_timestamp"),
+            F.lit("ERROR_SPIKE").alias("alert_type"),
+            F.concat(F.lit("Error spike in service: "), "service_name").alias("description"),
+            F.col("errors").cast("double").alias("metric_value"),
             "baseline_mean",
-            *named(score="(errors - baseline_mean) / greatest(1, baseline_stddev)"),
+            score.alias("score"),
         )
     )
 
@@ -102,7 +101,10 @@ def raise_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
 def revenue_anomalies(
     spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Judge each minute's revenue, and store the spikes and drops as alerts."""
+    """Judge each minute's revenue, and store the spikes and drops as alerts.
+
+    A broken checkout may log no error at all, but it does show here.
+    """
     judged = materialize(judge_revenue(read_events(spark, data, ORDERS)))
     raise_alerts(warehouse or Warehouse.scratch(spark), revenue_alerts(judged))
     return judged
@@ -111,7 +113,7 @@ def revenue_anomalies(
 def error_spikes(
     spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Find each service's error spikes, and store them as alerts."""
+    """Find the minutes in which a service's errors jump, fatal or not, and store alerts."""
     alerts = materialize(spike_alerts(read_events(spark, data, ERRORS)))
     raise_alerts(warehouse or Warehouse.scratch(spark), alerts)
     return alerts

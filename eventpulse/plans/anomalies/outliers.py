@@ -1,17 +1,19 @@
-"""Orders and accounts that distort the figures: wrong prices, and clicking faster than a person."""
+"""Orders and accounts that distort the figures: wrong prices, double orders, inhuman clicking."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, shifted, slot_number
-from eventpulse.functions.columns import named
-from eventpulse.functions.money import is_finite
+from eventpulse.functions.clock import MINUTE, seconds_between, shifted, slot_number
+from eventpulse.functions.columns import all_present
+from eventpulse.functions.money import is_finite, order_total
 from eventpulse.operators.joins import lookup
-from eventpulse.operators.ordered import time_block, with_running
+from eventpulse.operators.ordered import time_block, with_next, with_running
 from eventpulse.operators.quantiles import exact_distribution
+from eventpulse.operators.skew import per_key
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS, ORDERS
@@ -22,14 +24,43 @@ def price_outliers(orders: DataFrame, factor: float = 4.0, min_prices: int = 5)
 
     That is the exact median of its positive prices, of which it needs ``min_prices``.
     """
-    priced = orders.where("product_id IS NOT NULL").where(is_finite("price"))
-    usual = exact_distribution(priced.where("price > 0"), ["product_id"], "price", usual_price=50)
-    direction = f"""CASE WHEN price > usual_price * {factor} THEN 'high'
-        WHEN price < usual_price / {factor} THEN 'low' END"""
+    price, usual = F.col("price"), F.col("usual_price")
+    priced = orders.where(F.isnotnull("product_id") & is_finite(price))
+    medians = exact_distribution(priced.where(price > 0), ["product_id"], "price", usual_price=50)
+    direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return (
-        lookup(priced, usual.where(f"value_count >= {min_prices}"), ["product_id"])
-        .select("order_id", "product_id", "order_ts", "price", "usual_price", *named(direction=direction))
-        .where("direction IS NOT NULL")
+        lookup(priced, medians.where(F.col("value_count") >= min_prices), ["product_id"])
+        .select("order_id", "product_id", "order_ts", price, usual, direction.alias("direction"))
+        .where(F.isnotnull("direction"))
+    )
+
+
+def repeat_submissions(orders: DataFrame, within: timedelta = MINUTE) -> DataFrame:
+    """The orders that repeat a user's previous order of the same thing no more than ``within`` on.
+
+    The same thing is an equal product, quantity and price. A row with the same id and time is a
+    mere resend and doesn't count.
+    """
+    purchase, identity = ["user_id", "product_id", "quantity", "price"], ["order_ts", "order_id"]
+
+    def follow(part: DataFrame, is_busy: bool) -> DataFrame:
+        block = time_block("order_ts") if is_busy else None
+        return with_next(part.distinct(), purchase, identity, block, identity)
+
+    complete = orders.select(*purchase, *identity).where(all_present(*purchase, *identity))
+    pause = seconds_between("order_ts", "next.order_ts")
+    return (
+        per_key(complete, "user_id", follow)
+        .where(pause <= within.total_seconds())
+        .select(
+            "next.order_id",
+            "next.order_ts",
+            "user_id",
+            "product_id",
+            order_total().alias("order_total"),
+            F.col("order_id").alias("previous_order_id"),
+            pause.alias("seconds_after"),
+        )
     )
 
 
@@ -39,44 +70,56 @@ def bursting_users(clicks: DataFrame, limit: int = 20, period: timedelta = MINUT
     A click raises its user's pace by one and lowers it again a period later, so the pace is a
     running sum. Unlike a sliding frame, that costs the same per click at any pace.
     """
-    timed = clicks.where("user_id IS NOT NULL AND click_ts IS NOT NULL")
+    timed = clicks.where(all_present("user_id", "click_ts"))
     # A burst touches two slots at most, so one of them holds over half the limit. Nearly all users
     # are ruled out by this count before their whole rows are shuffled.
     suspects = (
         timed.groupBy("user_id", slot_number("click_ts", period))
-        .agg(*named(clicks="count(*)"))
-        .where(f"2 * clicks > {limit}")
+        .count()
+        .where(F.col("count") > limit / 2)
         .select("user_id")
         .distinct()
     )
+    up_and_down = F.stack(F.lit(2), "click_ts", F.lit(1), shifted("click_ts", period), F.lit(-1))
     steps = (
         lookup(timed, materialize(suspects), ["user_id"], "left_semi")
         .distinct()
-        .withColumn("expiry", shifted("click_ts", period))
-        .selectExpr("user_id", "stack(2, click_ts, 1, expiry, -1) AS (ts, step)")
+        .select("user_id", up_and_down.alias("ts", "step"))
     )
+    pace = F.col("pace")
     return (
-        with_running(steps, ["user_id"], "ts", time_block("ts"), {"pace": ("sum", "step")})
-        .where("step = 1")
+        with_running(steps, ["user_id"], "ts", time_block("ts"), {"pace": (F.sum, "step")})
+        .where(F.col("step") == 1)
+        .groupBy("user_id", pace)
+        .agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"))
         .groupBy("user_id")
         .agg(
-            *named(
-                click_count="count(*)",
-                burst_clicks=f"count_if(pace > {limit})",
-                first_burst_ts=f"min(ts) FILTER (WHERE pace > {limit})",
-                peak_pace="max(pace)",
-                peak_ts="min_by(ts, struct(-pace, ts))",
-            )
+            F.sum("clicks").alias("click_count"),
+            F.sum(F.when(pace > limit, F.col("clicks"))).alias("burst_clicks"),
+            F.min(F.when(pace > limit, F.col("first_ts"))).alias("first_burst_ts"),
+            F.max(pace).alias("peak_pace"),
+            F.max_by("first_ts", pace).alias("peak_ts"),
         )
-        .where("burst_clicks > 0")
+        .where(F.col("peak_pace") > limit)
     )
 
 
 def price_outlier_orders(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Orders whose price is far from their product's usual price."""
+    """Orders whose price is far from their product's usual price.
+
+    A slipped decimal point is enough to fake a revenue spike, so check here before celebrating.
+    """
     return price_outliers(read_events(spark, data, ORDERS))
 
 
+def double_submitted_orders(spark: SparkSession, data: EventStore) -> DataFrame:
+    """Orders placed again within a minute, as when a slow checkout makes people click twice.
+
+    They differ in id or time, so removing resends doesn't catch them, and they may need a refund.
+    """
+    return repeat_submissions(read_events(spark, data, ORDERS))
+
+
 def click_burst_users(spark: SparkSession, data: EventStore) -> DataFrame:
     """Accounts that click faster than a person does, such as scrapers and shared accounts."""
     return bursting_users(read_events(spark, data, CLICKS))

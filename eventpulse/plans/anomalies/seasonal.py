@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, slot_number, slot_start
-from eventpulse.functions.columns import named
 from eventpulse.functions.text import page_of
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
@@ -22,41 +21,42 @@ def judge_page_hours(clicks: DataFrame) -> DataFrame:
     ``typical`` is the median of those peers that had clicks and ``spread`` their median absolute
     deviation, so that one past sale or outage doesn't move the band.
     """
-    verdict = f"""CASE
-        WHEN click_count - typical > {SPREADS} * greatest(spread, 1) THEN 'high'
-        WHEN typical - click_count > {SPREADS} * greatest(spread, 1) THEN 'low'
-        ELSE 'normal' END"""
-    return (
-        clicks.where("click_ts IS NOT NULL")
-        .groupBy(*named(page=page_of("url"), counted=slot_number("click_ts", HOUR)))
-        .agg(*named(clicks="count(*)"))
-        .selectExpr("*", f"explode(sequence(counted, counted + {24 * PEER_DAYS}, 24)) AS hour")
-        .groupBy("page", "hour")
+    counted, hour, count = F.col("counted"), F.col("hour"), F.col("count")
+    last_hour = clicks.select(slot_number(F.max("click_ts"), HOUR)).scalar()
+    # Each counted hour is sent to itself and to the later hours of which it is a peer.
+    with_peers = (
+        clicks.where(F.isnotnull("click_ts"))
+        .groupBy(page_of("url").alias("page"), slot_number("click_ts", HOUR).alias("counted"))
+        .count()
+        .withColumn("hour", F.explode(F.sequence(counted, counted + 24 * PEER_DAYS, F.lit(24))))
+        .groupBy("page", hour)
         .agg(
-            *named(
-                click_count="sum(if(hour = counted, clicks, 0))",
-                peers="sort_array(collect_list(if(hour > counted, clicks, NULL)))",
-            )
-        )
-        .where(f"size(peers) >= {MIN_PEERS}")
-        .where(F.col("hour") <= clicks.select(slot_number("max(click_ts)", HOUR)).scalar())
-        .selectExpr("*", f"{_median('peers')} AS typical")
-        .selectExpr("*", "sort_array(transform(peers, peer -> abs(peer - typical))) AS distances")
-        .select(
-            "page",
-            *named(hour_start=slot_start("hour", HOUR)),
-            "click_count",
-            "typical",
-            *named(spread=_median("distances"), verdict=verdict),
+            F.sum(F.when(hour == counted, count).otherwise(0)).alias("click_count"),
+            F.collect_list(F.when(hour > counted, count)).alias("peers"),
         )
+        .where((F.size("peers") >= MIN_PEERS) & (hour <= last_hour))
+    )
+    typical = F.col("typical")
+    excess = F.col("click_count") - typical
+    band = SPREADS * F.greatest("spread", F.lit(1))
+    verdict = F.when(excess > band, "high").when(excess < -band, "low").otherwise("normal")
+    return (
+        with_peers.withColumn("typical", _median(F.col("peers")))
+        .withColumn("spread", _median(F.transform("peers", lambda peer: F.abs(peer - typical))))
+        .withColumns({"hour_start": slot_start(hour, HOUR), "verdict": verdict})
+        .select("page", "hour_start", "click_count", "typical", "spread", "verdict")
     )
 
 
-def _median(ordered: str) -> str:
-    lower, upper = (f"{ordered}[(size({ordered}) - {back}) div 2]" for back in (1, 0))
-    return f"({lower} + {upper}) / 2"
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    lower, upper = (F.get(ordered, (last / 2).cast("int")) for last in (size - 1, size))
+    return (lower + upper) / 2
 
 
 def traffic_seasonal_anomalies(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Each page's hourly clicks judged against the same hour of earlier days."""
+    """Each page's hourly clicks judged against the same hour of earlier days.
+
+    A moving average would cry out every morning and evening; this knows the daily rhythm.
+    """
     return judge_page_hours(read_events(spark, data, CLICKS))

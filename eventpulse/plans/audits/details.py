@@ -5,20 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import (
     MICROSECOND,
     MINUTE,
     micros,
+    micros_between,
     seconds_between,
     shifted,
     slot_number,
     utc_date,
 )
-from eventpulse.functions.columns import named
-from eventpulse.operators.joins import union_all
-from eventpulse.operators.ordered import over
+from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.spans import totals_in_spans
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
@@ -26,24 +26,28 @@ from eventpulse.sources.topics import TOPICS, Topic
 
 
 def repeated_ids(events: DataFrame, topic: Topic) -> DataFrame:
-    """The ids in two rows or more, and whether those are resends, different events, or both."""
-    time = topic.time_column
+    """The ids in two rows or more, and whether those are resends, different events, or both.
+
+    Nearly all ids are unique, so they are counted first, and only the repeated ones are compared
+    in full.
+    """
+    event_id, time = topic.id_column, topic.time_column
+    identified = events.where(F.isnotnull(event_id))
+    repeated = identified.groupBy(event_id).count().where(F.col("count") > 1).select(event_id)
+    row_count, versions = F.sum("count"), F.count("*")
+    kind = F.when(versions == 1, "resent").when(versions == row_count, "reused").otherwise("both")
     return (
-        events.where(f"{topic.id_column} IS NOT NULL")
+        lookup(identified, materialize(repeated), [event_id], "left_semi")
         .groupBy(*topic.event_columns)
-        .agg(*named(copies="count(*)"))
-        .groupBy(*named(event_id=topic.id_column))
+        .count()
+        .groupBy(F.col(event_id).alias("event_id"))
         .agg(
-            *named(
-                row_count="sum(copies)",
-                versions="count(*)",
-                kind="CASE count(*) WHEN 1 THEN 'resent' WHEN sum(copies) THEN 'reused' "
-                "ELSE 'both' END",
-                first_ts=f"min({time})",
-                last_ts=f"max({time})",
-            )
+            row_count.alias("row_count"),
+            versions.alias("versions"),
+            kind.alias("kind"),
+            F.min(time).alias("first_ts"),
+            F.max(time).alias("last_ts"),
         )
-        .where("row_count > 1")
     )
 
 
@@ -52,27 +56,24 @@ def column_profile(events: DataFrame, topic: Topic) -> DataFrame:
 
     All columns are measured in one pass and only the daily result is turned into rows.
     """
-    profiles = ", ".join(_profile(name, kind) for name, kind in topic.event_columns.items())
-    return (
-        events.groupBy(*named(event_date=utc_date(topic.time_column)))
-        .agg(*named(profiles=f"array({profiles})"))
-        .selectExpr("event_date", "inline(profiles)")
-    )
+    profiles = [_profile(name, data_type) for name, data_type in topic.event_columns.items()]
+    days = events.groupBy(utc_date(topic.time_column).alias("event_date"))
+    return days.agg(F.inline(F.array(*profiles)))
 
 
-def _profile(column: str, data_type: str) -> str:
-    is_text = data_type == "STRING"
-    is_empty = f"{column} = ''" if is_text else "false"
-    is_padded = f"startswith({column}, ' ') OR endswith({column}, ' ')" if is_text else "false"
+def _profile(name: str, data_type: str) -> Column:
+    value = F.col(name)
+    text = value if data_type == "STRING" else F.lit(None).cast("string")
     # The sketch takes only a few types and skips empty text, so it is fed hashes.
-    sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})))"
-    return f"""struct(
-        '{column}' AS column_name,
-        count(*) AS row_count,
-        count(*) - count({column}) AS null_count,
-        count_if({is_empty}) AS empty_count,
-        count_if({is_padded}) AS padded_count,
-        hll_sketch_estimate({sketch}) AS distinct_approx)"""
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(text == "").alias("empty_count"),
+        F.count_if(text.startswith(" ") | text.endswith(" ")).alias("padded_count"),
+        F.hll_sketch_estimate(sketch).alias("distinct_approx"),
+    )
 
 
 def silences(times: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
@@ -81,46 +82,47 @@ def silences(times: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame
     No such gap fits inside a slot of the same length, so comparing each occupied slot with the
     one before finds them all without sorting events.
     """
+    in_order = Window.partitionBy("stream").orderBy("slot")
     gaps = (
-        times.where("event_ts IS NOT NULL")
-        .groupBy("stream", *named(slot=slot_number("event_ts", longer_than)))
-        .agg(*named(earliest="min(event_ts)", latest="max(event_ts)"))
-        .selectExpr(
-            "stream",
-            f"lag(latest) {over(['stream'], 'slot')} AS silent_from",
-            "earliest AS span_end",
-        )
-        .where(f"unix_micros(span_end) - unix_micros(silent_from) > {micros(longer_than)}")
+        times.where(F.isnotnull("event_ts"))
+        .groupBy("stream", slot_number("event_ts", longer_than).alias("slot"))
+        .agg(F.min("event_ts").alias("span_end"), F.max("event_ts").alias("latest"))
+        .select("stream", F.lag("latest").over(in_order).alias("silent_from"), "span_end")
+        .where(micros_between("silent_from", "span_end") > micros(longer_than))
         .withColumn("span_start", shifted("silent_from", MICROSECOND))
     )
     # The silent stream has no event inside its gap, so all streams can be counted together.
-    counted = totals_in_spans(times, "event_ts", materialize(gaps), {"events": ("sum", "1")})
+    counted = totals_in_spans(times, "event_ts", materialize(gaps), {"events": (F.sum, F.lit(1))})
     return counted.select(
         "stream",
         "silent_from",
-        *named(
-            silent_until="span_end",
-            silent_seconds=seconds_between("silent_from", "span_end"),
-            other_events="coalesce(events, 0)",
-        ),
+        F.col("span_end").alias("silent_until"),
+        seconds_between("silent_from", "span_end").alias("silent_seconds"),
+        F.coalesce("events", F.lit(0)).alias("other_events"),
     )
 
 
 def event_id_audit(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Ids stored more than once: harmless resends, or ids reused after a sender's restart."""
+    """Ids stored more than once: harmless resends, or ids reused after a sender's restart.
+
+    Wherever ids are reused, removing duplicates by id alone would throw real events away.
+    """
     return _per_stream(spark, data, repeated_ids)
 
 
 def detail_quality_profile(spark: SparkSession, data: EventStore) -> DataFrame:
-    """A profile of the three detail tables by day and column."""
+    """A profile of the three detail tables by day and column, to see when a field went bad."""
     return _per_stream(spark, data, column_profile)
 
 
 def feed_silences(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Stretches in which a feed stored nothing, and whether the other feeds were alive."""
+    """Stretches of over five minutes in which a feed stored nothing.
+
+    ``other_events`` tells a broken feed, while the others went on, from a shop that was down.
+    """
 
     def event_times(events: DataFrame, topic: Topic) -> DataFrame:
-        return events.selectExpr(f"{topic.time_column} AS event_ts")
+        return events.select(F.col(topic.time_column).alias("event_ts"))
 
     return silences(_per_stream(spark, data, event_times))
 
@@ -128,7 +130,7 @@ def feed_silences(spark: SparkSession, data: EventStore) -> DataFrame:
 def _per_stream(
     spark: SparkSession, data: EventStore, compute: Callable[[DataFrame, Topic], DataFrame]
 ) -> DataFrame:
+    results = {topic.stream: compute(read_events(spark, data, topic), topic) for topic in TOPICS}
     return union_all(
-        compute(read_events(spark, data, topic), topic).selectExpr(f"'{topic.stream}' AS stream", "*")
-        for topic in TOPICS
+        rows.select(F.lit(stream).alias("stream"), "*") for stream, rows in results.items()
     )

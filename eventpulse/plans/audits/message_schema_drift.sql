@@ -8,7 +8,8 @@ WITH members AS (
                 WHEN found IN ('bigint', 'ubigint', 'double') THEN 'number' ELSE found END AS kind,
            CASE topic
                WHEN 'orders_topic' THEN
-                   ['order_id', 'user_id', 'product_id', 'quantity', 'price', 'order_time', 'status']
+                   ['order_id', 'user_id', 'product_id', 'quantity', 'price',
+                    'order_time', 'status']
                WHEN 'clicks_topic' THEN ['click_id', 'user_id', 'url', 'device_type', 'click_time']
                ELSE ['error_id', 'service_name', 'error_message', 'severity', 'error_time']
            END AS declared

@@ -1,23 +1,26 @@
-"""What the raw topics reveal and the streams pass over: drift, lost records, load and lateness."""
+"""What the raw topics reveal and the streams pass over: schema drift, lost records and load."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, MINUTE, SECOND, floor_time, seconds_between, slot_number
-from eventpulse.functions.columns import named
-from eventpulse.operators.joins import lookup, union_all
-from eventpulse.operators.ordered import EARLIER_ROWS, over, with_next
-from eventpulse.operators.quantiles import approximate_quantiles
+from eventpulse.functions.clock import MINUTE, floor_time
+from eventpulse.functions.columns import sum_or_zero
+from eventpulse.operators.joins import union_all
+from eventpulse.operators.ordered import with_next
 from eventpulse.sources.recorded import read_records
-from eventpulse.sources.topics import JSON_OPTIONS, TOPICS, Topic, decode
+from eventpulse.sources.topics import JSON_OPTIONS, TOPICS
 
-ALLOWANCE_SECONDS = (30, 60, 120, 360, 900, 3600)
-BATCH_SLOT = 10 * SECOND
 _OFFSETS_PER_BLOCK = 2**16
+# Spark's names for the types of a variant, and JSON's. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def field_inventory(records: DataFrame) -> DataFrame:
@@ -26,159 +29,96 @@ def field_inventory(records: DataFrame) -> DataFrame:
     A value that is no JSON object counts as ``unreadable``, under a null field. ``expected`` tells
     whether the topic's schema can take the key with that type.
     """
-    expected = [
-        f"('{topic.name}', '{name}', '{json_type}')"
+    members = F.map_entries(F.from_json("value", "MAP<STRING, VARIANT>", JSON_OPTIONS))
+    no_member = F.array(F.lit(None).cast("STRUCT<key: STRING, value: VARIANT>"))
+    return (
+        records.select("topic", "broker_ts", F.inline(F.coalesce(members, no_member)))
+        .withColumn("variant_type", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")))
+        .groupBy("topic", F.col("key").alias("field"), _json_type().alias("json_type"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_ts").alias("first_seen"),
+            F.max("broker_ts").alias("last_seen"),
+        )
+        .withColumn("expected", _is_expected())
+    )
+
+
+def _json_type() -> Column:
+    json_type = F.when(F.isnull("key"), "unreadable")
+    for variant_type, name in _JSON_TYPES.items():
+        json_type = json_type.when(F.col("variant_type").startswith(variant_type), name)
+    return json_type.otherwise("number")
+
+
+def _is_expected() -> Column:
+    declared = [
+        f"{topic.name} {json_type} {name}"
         for topic in TOPICS
         for name, data_type in topic.message_fields.items()
         for json_type in ("null", "string" if data_type == "STRING" else "number")
     ]
-    members = F.from_json("value", "MAP<STRING, VARIANT>", JSON_OPTIONS)
-    no_member = F.expr("array(struct(string(NULL) AS key, CAST(NULL AS VARIANT) AS value))")
-    json_type = """CASE left(schema_of_variant(value), 4)
-        WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
-        ELSE CASE WHEN key IS NULL THEN 'unreadable' WHEN value IS NULL THEN 'null' ELSE 'number' END
-    END"""
-    return (
-        records.select("topic", "broker_ts", F.inline(F.coalesce(F.map_entries(members), no_member)))
-        .groupBy("topic", *named(field="key", json_type=json_type))
-        .agg(*named(messages="count(*)", first_seen="min(broker_ts)", last_seen="max(broker_ts)"))
-        .selectExpr(
-            "*",
-            f"field IS NOT NULL AND (topic, field, json_type) IN ({', '.join(expected)}) AS expected",
-        )
-    )
+    return F.concat_ws(" ", "topic", "json_type", "field").isin(declared)
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """One row per stretch of missing offsets between two records of a ``topic`` partition."""
-    block = F.expr(f"msg_offset div {_OFFSETS_PER_BLOCK}")
-    positions = records.select("topic", "msg_partition", "msg_offset", "broker_ts")
+    partition, position = ["topic", "msg_partition"], ["msg_offset", "broker_ts"]
+    offset, next_offset = F.col("msg_offset"), F.col("next.msg_offset")
+    block = F.floor(offset / _OFFSETS_PER_BLOCK)
     return (
-        with_next(positions, ["topic", "msg_partition"], "msg_offset", block, ["msg_offset", "broker_ts"])
-        .where("next.msg_offset - msg_offset > 1")
-        .selectExpr(
-            "topic",
-            "msg_partition",
-            "msg_offset + 1 AS first_missing",
-            "next.msg_offset - 1 AS last_missing",
-            "next.msg_offset - msg_offset - 1 AS missing",
-            "broker_ts AS before_ts",
-            "next.broker_ts AS after_ts",
+        with_next(records.select(*partition, *position), partition, ["msg_offset"], block, position)
+        .where(next_offset - offset > 1)
+        .select(
+            *partition,
+            (offset + 1).alias("first_missing"),
+            (next_offset - 1).alias("last_missing"),
+            (next_offset - offset - 1).alias("missing"),
+            F.col("broker_ts").alias("before_ts"),
+            F.col("next.broker_ts").alias("after_ts"),
         )
     )
 
 
 def input_rates(records: DataFrame) -> DataFrame:
     """Messages, bytes and the share of the busiest partition, per ``topic`` and minute."""
+    messages = F.sum("records")
+    busiest = F.min_by("msg_partition", F.struct(-F.col("records"), "msg_partition"))
     return (
-        records.groupBy("topic", "msg_partition", *named(minute_start=floor_time("broker_ts", MINUTE)))
-        .agg(*named(records="count(*)", bytes="sum(octet_length(value))"))
+        records.withColumn("minute_start", floor_time("broker_ts", MINUTE))
+        .groupBy("topic", "minute_start", "msg_partition")
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length("value")).alias("bytes"))
         .groupBy("topic", "minute_start")
         .agg(
-            *named(
-                messages="sum(records)",
-                per_second="sum(records) / 60",
-                value_bytes="coalesce(sum(bytes), 0)",
-                active_partitions="count(*)",
-                busiest_partition="min_by(msg_partition, struct(-records, msg_partition))",
-                busiest_share="max(records) / sum(records)",
-            )
+            messages.alias("messages"),
+            (messages / MINUTE.seconds).alias("per_second"),
+            sum_or_zero("bytes").alias("value_bytes"),
+            F.count("*").alias("active_partitions"),
+            busiest.alias("busiest_partition"),
+            (F.max("records") / messages).alias("busiest_share"),
         )
     )
 
 
-def lag_percentiles(arrivals: DataFrame) -> DataFrame:
-    """Seconds from ``event_ts`` to ``broker_ts``, per ``topic`` and hour of arrival."""
-    return (
-        arrivals.withColumn("lag", seconds_between("event_ts", "broker_ts"))
-        .groupBy("topic", *named(hour_start=floor_time("broker_ts", HOUR)))
-        .agg(
-            *named(messages="count(*)", min_lag="min(lag)", max_lag="max(lag)"),
-            *approximate_quantiles("lag", p50_lag=0.5, p95_lag=0.95, p99_lag=0.99),
-        )
-    )
-
-
-def lateness_by_allowance(
-    arrivals: DataFrame, allowances: Sequence[int] = ALLOWANCE_SECONDS
-) -> DataFrame:
-    """The share of each topic that a stream waiting so many seconds would find too late.
+def message_schema_drift(spark: SparkSession, data: str) -> DataFrame:
+    """Keys and value types in the raw messages, marking those that the schemas don't expect.
 
-    Every ten seconds of arrivals count as one batch, whose watermark comes from the batches
-    before it. The running maximum goes over batches, of which a day has 8,640, not over messages.
+    The streams ignore unknown keys and null wrong types, so a sender's change would go unnoticed.
     """
-    times = arrivals.groupBy("topic", "event_ts", *named(batch=slot_number("broker_ts", BATCH_SLOT))).agg(
-        *named(copies="count(*)")
-    )
-    batches = (
-        times.groupBy("topic", "batch")
-        .agg(*named(newest="max(event_ts)"))
-        .selectExpr("topic", "batch", f"max(newest) {over(['topic'], 'batch', EARLIER_ROWS)} AS seen")
-    )
-    behind = lookup(times, batches, ["topic", "batch"]).select(
-        "topic", "copies", *named(behind="unix_micros(seen) - unix_micros(event_ts)")
-    )
-    every_topic = arrivals.sparkSession.range(1).select(
-        F.explode(F.lit([topic.name for topic in TOPICS])).alias("topic")
-    )
-    outcomes = ", ".join(
-        f"struct({seconds} AS allowance_seconds, "
-        f"sum(if(behind > {seconds * 1_000_000}, copies, 0)) AS late_messages)"
-        for seconds in allowances
-    )
-    return (
-        union_all([behind, every_topic])
-        .groupBy("topic")
-        .agg(*named(messages="coalesce(sum(copies), 0)", outcomes=f"array({outcomes})"))
-        .selectExpr("topic", "messages", "inline(outcomes)")
-        .selectExpr(
-            "topic",
-            "allowance_seconds",
-            "messages",
-            "late_messages",
-            "try_divide(late_messages, messages) AS late_share",
-        )
-    )
-
-
-def arrival_times(records: DataFrame, topic: Topic) -> DataFrame:
-    """The ``broker_ts`` and ``event_ts`` of the records that have a readable event time."""
-    times = decode(records, topic, only=[]).selectExpr("broker_ts", f"{topic.time_column} AS event_ts")
-    return times.where("event_ts IS NOT NULL")
-
-
-def message_schema_drift(spark: SparkSession, data: str) -> DataFrame:
-    """Keys and value types in the raw messages, marking those that the schemas don't expect."""
-    return field_inventory(_all_topics(spark, data))
+    return field_inventory(_all_records(spark, data))
 
 
 def offset_gap_audit(spark: SparkSession, data: str) -> DataFrame:
-    """The stretches of lost records that the streams skip silently."""
-    return offset_gaps(_all_topics(spark, data))
+    """The stretches of lost records, which the streams skip silently so as to keep running."""
+    return offset_gaps(_all_records(spark, data))
 
 
 def topic_input_rates(spark: SparkSession, data: str) -> DataFrame:
-    """Input rate, volume and partition imbalance per topic and minute."""
-    return input_rates(_all_topics(spark, data))
-
+    """Input rate, volume and partition imbalance per topic and minute, for sizing the streams."""
+    return input_rates(_all_records(spark, data))
 
-def arrival_lag_percentiles(spark: SparkSession, data: str) -> DataFrame:
-    """How long events take to reach the broker, per topic and hour."""
-    return lag_percentiles(_all_topics(spark, data, arrival_times))
 
-
-def lateness_allowance_tuning(spark: SparkSession, data: str) -> DataFrame:
-    """The share of each topic that would be too late under different waiting times."""
-    return lateness_by_allowance(_all_topics(spark, data, arrival_times))
-
-
-def _all_topics(
-    spark: SparkSession,
-    data: str,
-    prepare: Callable[[DataFrame, Topic], DataFrame] = lambda records, _topic: records,
-) -> DataFrame:
+def _all_records(spark: SparkSession, data: str) -> DataFrame:
     return union_all(
-        prepare(read_records(spark, data, topic), topic).selectExpr(f"'{topic.name}' AS topic", "*")
-        for topic in TOPICS
+        read_records(spark, data, topic).withColumn("topic", F.lit(topic.name)) for topic in TOPICS
     )

@@ -2,55 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, floor_time, micros
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, floor_time, instant
+from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import union_all
-from eventpulse.plans.alerts import IS_FATAL
+from eventpulse.plans.alerts import is_fatal
 from eventpulse.plans.dashboard.tiles import TILE_PERIOD, whole_second
 from eventpulse.sample_week import EVENTS_END
-from eventpulse.sources.recorded import EventStore, read_events
-from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, TOPICS, Topic
+from eventpulse.sources.recorded import EventStore, read_events, read_period
+from eventpulse.sources.topics import TOPICS
 
 
-def exact_tiles(orders: DataFrame, clicks: DataFrame, errors: DataFrame, now: datetime) -> DataFrame:
-    """One row per tile for the five minutes before ``now``, beside the five minutes before those.
+def exact_tiles(
+    orders: DataFrame, clicks: DataFrame, errors: DataFrame, split: datetime
+) -> DataFrame:
+    """One row per tile: its ``current_value`` from ``split`` on, and its ``previous_value`` before.
 
     Rows that are equal in all columns are resends and count once.
     """
-    return union_all(
-        [
-            _compare_periods(orders, ORDERS, now, orders="count(order_id)", revenue="sum(order_total)"),
-            _compare_periods(
-                clicks.select("user_id", "click_ts"),
-                CLICKS,
-                now,
-                active_users="count(DISTINCT user_id)",
-            ),
-            _compare_periods(errors, ERRORS, now, errors="count(error_id)"),
-        ]
-    ).selectExpr("*", "try_divide(current_value, previous_value) AS ratio")
-
-
-def _compare_periods(events: DataFrame, topic: Topic, now: datetime, /, **metrics: str) -> DataFrame:
-    time = topic.time_column
-    start, middle, end = (
-        f"timestamp_micros({micros(whole_second(now) - back * TILE_PERIOD)})" for back in (2, 1, 0)
-    )
-    rows = ", ".join(
-        f"""struct(
-            '{name}' AS metric,
-            double(coalesce({total} FILTER (WHERE {time} >= {middle}), 0)) AS current_value,
-            double(coalesce({total} FILTER (WHERE {time} < {middle}), 0)) AS previous_value)"""
-        for name, total in metrics.items()
+
+    def tile(name: str, total: Callable[[Column], Column], value: str, time: str) -> Column:
+        is_current = F.col(time) >= instant(split)
+        return F.struct(
+            F.lit(name).alias("metric"),
+            total(F.when(is_current, F.col(value))).cast("double").alias("current_value"),
+            total(F.when(~is_current, F.col(value))).cast("double").alias("previous_value"),
+        )
+
+    def as_rows(events: DataFrame, *tiles: Column) -> DataFrame:
+        return events.select(F.inline(F.array(*tiles)))
+
+    order_tiles = as_rows(
+        orders.distinct(),
+        tile("orders", F.count, "order_id", "order_ts"),
+        tile("revenue", sum_or_zero, "order_total", "order_ts"),
     )
-    return (
-        events.where(f"{time} >= {start} AND {time} < {end}")
-        .distinct()
-        .selectExpr(f"inline(array({rows}))")
+    user_tile = as_rows(clicks, tile("active_users", F.count_distinct, "user_id", "click_ts"))
+    error_tile = as_rows(errors.distinct(), tile("errors", F.count, "error_id", "error_ts"))
+    return union_all([order_tiles, user_tile, error_tile]).withColumn(
+        "ratio", F.try_divide("current_value", "previous_value")
     )
 
 
@@ -59,44 +54,46 @@ def minute_health(orders: DataFrame, clicks: DataFrame, errors: DataFrame) -> Da
 
     The three inputs are stacked and aggregated together, which needs no outer joins.
     """
-    visitors = clicks.groupBy("user_id", *named(minute_start=floor_time("click_ts", MINUTE))).agg(
-        *named(clicks="count(click_id)")
-    )
-    sales = orders.withColumn("minute_start", floor_time("order_ts", MINUTE))
-    failures = errors.withColumn("minute_start", floor_time("error_ts", MINUTE))
+
+    def minute(time: str) -> Column:
+        return floor_time(time, MINUTE).alias("minute_start")
+
+    visits = clicks.groupBy(minute("click_ts"), "user_id").agg(F.count("click_id").alias("clicks"))
+    sales = orders.select(minute("order_ts"), "order_id", "order_total")
+    failures = errors.select(minute("error_ts"), "error_id", "severity")
     return (
-        union_all(
-            [
-                visitors,
-                sales.select("minute_start", "order_id", "order_total"),
-                failures.select("minute_start", "error_id", "severity"),
-            ]
-        )
-        .where("minute_start IS NOT NULL")
+        union_all([visits, sales, failures])
+        .where(F.isnotnull("minute_start"))
         .groupBy("minute_start")
         .agg(
-            *named(
-                orders_count="count(order_id)",
-                revenue="coalesce(sum(order_total), 0)",
-                click_count="coalesce(sum(clicks), 0)",
-                active_users="count(user_id)",
-                error_count="count(error_id)",
-                fatal_count=f"count(error_id) FILTER (WHERE {IS_FATAL})",
-            )
-        )
-        .selectExpr(
-            "*",
-            "try_divide(error_count, orders_count) AS errors_per_order",
-            "try_divide(orders_count, active_users) AS orders_per_user",
+            F.count("order_id").alias("orders_count"),
+            sum_or_zero("order_total").alias("revenue"),
+            sum_or_zero("clicks").alias("click_count"),
+            F.count("user_id").alias("active_users"),
+            F.count("error_id").alias("error_count"),
+            F.count_if(is_fatal() & F.isnotnull("error_id")).alias("fatal_count"),
         )
+        .withColumn("errors_per_order", F.try_divide("error_count", "orders_count"))
+        .withColumn("orders_per_user", F.try_divide("orders_count", "active_users"))
     )
 
 
-def kpi_counted_once(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The four tiles with every event counted once, beside the period before."""
-    return exact_tiles(*(read_events(spark, data, topic) for topic in TOPICS), now)
+def kpi_counted_once(
+    spark: SparkSession, data: EventStore, now: datetime = EVENTS_END
+) -> DataFrame:
+    """The four tiles for the last five minutes with every event counted once.
+
+    The live tiles add up overlapping windows and resends. These are the figures to quote, and the
+    five minutes before stand beside them for comparison.
+    """
+    end = whole_second(now)
+    recent = (read_period(spark, data, topic, end - 2 * TILE_PERIOD, end) for topic in TOPICS)
+    return exact_tiles(*recent, split=end - TILE_PERIOD)
 
 
 def shop_health_per_minute(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Orders, revenue, clicks, users and errors side by side for each minute."""
+    """Orders, revenue, clicks, users and errors side by side for each minute.
+
+    The first table to open after an incident: it shows what moved first and what it cost.
+    """
     return minute_health(*(read_events(spark, data, topic) for topic in TOPICS))

@@ -1,7 +1,8 @@
 WITH amounts(metric, ts, amount) AS (
     SELECT 'orders', order_ts, (order_id IS NOT NULL)::DOUBLE
     FROM (SELECT DISTINCT * FROM order_events)
-    UNION ALL SELECT 'revenue', order_ts, quantity * price FROM (SELECT DISTINCT * FROM order_events)
+    UNION ALL
+    SELECT 'revenue', order_ts, quantity * price FROM (SELECT DISTINCT * FROM order_events)
     UNION ALL SELECT 'errors', error_ts, (error_id IS NOT NULL)::DOUBLE
     FROM (SELECT DISTINCT * FROM error_events)
     UNION ALL

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, clock_text, date_time_text, instant
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import all_present
 from eventpulse.functions.money import money_text
 from eventpulse.operators.ordered import first_rows
 from eventpulse.plans.alerts import fatal_alerts
@@ -32,8 +32,8 @@ def trend_panel(windows: DataFrame, now: datetime) -> DataFrame:
     """
     return (
         windows.where(F.col("window_start") >= instant(whole_second(now) - TREND_PERIOD))
-        .dropna(subset=["orders_count", "total_revenue"])
-        .selectExpr("row_number() OVER (ORDER BY window_start) AS position", "*")
+        .where(all_present("orders_count", "total_revenue"))
+        .select(F.row_number().over(Window.orderBy("window_start")).alias("position"), "*")
     )
 
 
@@ -41,7 +41,7 @@ def alert_panel(alerts: DataFrame, now: datetime, ties: Sequence[str] = ()) -> D
     """The newest alerts of the last ten minutes; equal times go by ``ties``, then description."""
     recent = alerts.where(F.col("alert_timestamp") >= instant(whole_second(now) - ALERT_PERIOD))
     return _newest(recent, "alert_timestamp", [*ties, "description"], ALERT_ROWS).select(
-        "position", "alert_type", "description", *named(alert_time=clock_text("alert_timestamp"))
+        "position", "alert_type", "description", clock_text("alert_timestamp").alias("alert_time")
     )
 
 
@@ -63,7 +63,7 @@ def error_panel(errors: DataFrame) -> DataFrame:
     """The newest errors of any severity, with their whole messages."""
     shown = ["service_name", "severity", "error_message"]
     return _newest(errors, "error_ts", ["error_id", *shown], LATEST_ROWS).select(
-        "position", *shown, *named(error_time=date_time_text("error_ts"))
+        "position", *shown, date_time_text("error_ts").alias("error_time")
     )
 
 
@@ -73,13 +73,13 @@ def _newest(rows: DataFrame, time: str, ties: Sequence[str], count: int) -> Data
 
 
 def order_trend(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The trend chart at ``now``, from the closed windows of the stored orders."""
+    """The trend chart: orders and revenue per closed window of the half hour before ``now``."""
     since = whole_second(now) - TREND_PERIOD
     return trend_panel(ORDER_METRIC.newest_closed(read_events(spark, data, ORDERS), since), now)
 
 
 def recent_alerts(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The alert panel at ``now``, from the stored fatal errors."""
+    """The alert panel: the five newest fatal errors from ten minutes before ``now`` on."""
     return alert_panel(fatal_alerts(read_events(spark, data, ERRORS)), now, ["error_id"])
 
 

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.operators.joins import side_by_side
 from eventpulse.plans.dashboard import panels
-from eventpulse.plans.dashboard.tiles import recent_sum, user_tile, whole_second
+from eventpulse.plans.dashboard.tiles import all_tiles, whole_second
+from eventpulse.plans.metrics import METRICS
 from eventpulse.sample_week import MESSAGES_END
-from eventpulse.sources import tables
+from eventpulse.sources.tables import ALERTS, ERRORS_PROCESSED, ORDERS_PROCESSED, Table
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.monitor import start_monitor
 from eventpulse.streaming.runner import drain
@@ -35,51 +37,44 @@ class Dashboard:
             "order_rows": self.orders,
             "error_rows": self.errors,
         }
-        counts = (panel.selectExpr(f"count(*) AS {name}") for name, panel in sizes.items())
+        counts = (panel.agg(F.count("*").alias(name)) for name, panel in sizes.items())
         return side_by_side([self.tiles, *counts])
 
 
 def refresh(warehouse: Warehouse, now: datetime | None = None) -> Dashboard:
-    """Read the dashboard from the catalog as of ``now``, by default the clock."""
+    """Read the dashboard from the catalog as of ``now``, by default the clock.
+
+    In a live shop this opens only today's partitions, however much history the tables hold.
+    """
     now = whole_second(now or datetime.now(UTC))
-    recent = (now - panels.TREND_PERIOD).date()
-    order_windows = warehouse.read(tables.ORDER_WINDOWS)
-    tiles = [
-        recent_sum(order_windows, "orders_count", now).selectExpr(
-            "threshold", "shown AS current_orders", "latest_end AS latest_order_window"
-        ),
-        recent_sum(order_windows, "total_revenue", now).selectExpr("shown AS current_revenue"),
-        user_tile(warehouse.read(tables.ACTIVE_USER_WINDOWS)),
-        recent_sum(warehouse.read(tables.ERROR_WINDOWS), "error_count", now).selectExpr(
-            "shown AS current_errors", "latest_end AS latest_error_window"
-        ),
-    ]
+    since = (now - panels.TREND_PERIOD).date()
+    order_windows, user_windows, error_windows = (
+        _newest_days(warehouse, metric.table, since, needed=1) for metric in METRICS
+    )
+    orders, errors = (
+        _newest_days(warehouse, table, since, needed=panels.LATEST_ROWS)
+        for table in (ORDERS_PROCESSED, ERRORS_PROCESSED)
+    )
     return Dashboard(
-        tiles=side_by_side(tiles).selectExpr(
-            "threshold",
-            "current_orders",
-            "current_revenue",
-            "current_users",
-            "current_errors",
-            "latest_order_window",
-            "latest_error_window",
-        ),
+        tiles=all_tiles(order_windows, user_windows, error_windows, now),
         trend=panels.trend_panel(order_windows, now),
-        alerts=panels.alert_panel(warehouse.read_since(tables.ALERTS, recent), now),
-        orders=panels.order_panel(_newest_days(warehouse, tables.ORDERS_PROCESSED, recent)),
-        errors=panels.error_panel(_newest_days(warehouse, tables.ERRORS_PROCESSED, recent)),
+        alerts=panels.alert_panel(warehouse.read_days(ALERTS, since), now),
+        orders=panels.order_panel(orders),
+        errors=panels.error_panel(errors),
     )
 
 
-def _newest_days(warehouse: Warehouse, table: tables.Table, since: date) -> DataFrame:
-    """The rows from ``since`` on if they fill a panel, as they do in a live shop; else all rows."""
-    recent = warehouse.read_since(table, since)
-    fills_panel = len(recent.select().take(panels.LATEST_ROWS)) == panels.LATEST_ROWS
-    return recent if fills_panel else warehouse.read(table)
+def _newest_days(warehouse: Warehouse, table: Table, since: date, needed: int) -> DataFrame:
+    """The rows from ``since`` on if they include the ``needed`` newest ones; else all rows."""
+    recent = warehouse.read_days(table, since)
+    return recent if len(recent.select().take(needed)) == needed else warehouse.read(table)
 
 
 def dashboard_refresh(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, now: datetime = MESSAGES_END
 ) -> DataFrame:
-    """Run the application over a data folder, then summarize one dashboard refresh at ``now``."""
+    """Run the application over a data folder, then summarize one dashboard refresh at ``now``.
+
+    This takes the whole way from topics to screen, so it also serves as a test of a deployment.
+    """
     return refresh(drain(start_monitor, spark, data, warehouse), now).summary()

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, as_utc, date_time_text, instant, micros
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, as_utc, date_time_text, instant, seconds_between
 from eventpulse.functions.money import money_text
-from eventpulse.operators.joins import union_all
+from eventpulse.operators.joins import side_by_side, union_all
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, METRICS, ORDER_METRIC, Metric
 from eventpulse.sample_week import EVENTS_END
 from eventpulse.sources.recorded import EventStore, read_events
@@ -35,86 +34,113 @@ def tile_threshold(now: datetime) -> datetime:
 
 def order_tile(windows: DataFrame, now: datetime) -> DataFrame:
     """Orders in the recent windows, with the end of the newest window as text."""
-    return _count_tile(windows, "orders_count", "current_orders", now)
+    return _sum_tile(windows, "orders_count", "current_orders", now, _latest_end_text())
 
 
 def error_tile(windows: DataFrame, now: datetime) -> DataFrame:
     """Errors of all services in the recent windows, with the end of the newest window as text."""
-    return _count_tile(windows, "error_count", "current_errors", now)
+    return _sum_tile(windows, "error_count", "current_errors", now, _latest_end_text())
 
 
 def revenue_tile(windows: DataFrame, now: datetime) -> DataFrame:
     """Revenue in the recent windows, as a number and as text."""
-    return (
-        recent_sum(windows, "total_revenue", now)
-        .selectExpr("threshold", "raw_sum", "shown AS current_revenue")
-        .withColumn("revenue_text", money_text("current_revenue"))
-    )
+    tile = _sum_tile(windows, "total_revenue", "current_revenue", now)
+    return tile.withColumn("revenue_text", money_text("current_revenue"))
 
 
 def user_tile(windows: DataFrame) -> DataFrame:
     """Active users in the newest window, however old it is; 0 if there is none."""
-    return windows.selectExpr(
-        "max(window_end) AS window_end",
-        "coalesce(max_by(active_users_approx, window_end), 0) AS current_users",
-    )
-
+    users = F.coalesce(F.max_by("active_users_approx", "window_end"), F.lit(0))
+    return windows.agg(F.max("window_end").alias("window_end"), users.alias("current_users"))
 
-def recent_sum(windows: DataFrame, measure: str, now: datetime) -> DataFrame:
-    """One row with ``measure`` summed over the windows that end after the ``threshold``.
 
-    ``raw_sum`` is null without such windows, which tells a stalled stream from an idle shop, and
-    ``shown`` is 0 then. ``latest_end`` is the end of the newest window of all.
-    """
-    return (
-        windows.withColumn("since", instant(tile_threshold(now)))
-        .selectExpr(
-            f"sum({measure}) FILTER (WHERE window_end > since) AS raw_sum",
-            "max(window_end) AS latest_end",
-        )
-        .select("*", *named(threshold=instant(tile_threshold(now)), shown="coalesce(raw_sum, 0)"))
+def all_tiles(
+    order_windows: DataFrame, user_windows: DataFrame, error_windows: DataFrame, now: datetime
+) -> DataFrame:
+    """The four tiles and the ends of the newest windows in one row, reading each table once."""
+    orders = order_windows.agg(
+        _shown("orders_count", now).alias("current_orders"),
+        _shown("total_revenue", now).alias("current_revenue"),
+        F.max("window_end").alias("latest_order_window"),
+    )
+    errors = error_windows.agg(
+        _shown("error_count", now).alias("current_errors"),
+        F.max("window_end").alias("latest_error_window"),
+    )
+    return side_by_side([orders, user_tile(user_windows), errors]).select(
+        instant(tile_threshold(now)).alias("threshold"),
+        "current_orders",
+        "current_revenue",
+        "current_users",
+        "current_errors",
+        "latest_order_window",
+        "latest_error_window",
     )
 
 
-def _count_tile(windows: DataFrame, measure: str, name: str, now: datetime) -> DataFrame:
-    latest_text = F.coalesce(date_time_text("latest_end"), F.lit("N/A"))
-    return recent_sum(windows, measure, now).select(
-        "threshold", "raw_sum", *named(**{name: "shown"}, latest_window_end=latest_text)
+def _sum_tile(
+    windows: DataFrame, measure: str, name: str, now: datetime, *captions: Column
+) -> DataFrame:
+    """``raw_sum`` is null without a recent window, which tells a stalled stream from a true 0."""
+    return windows.agg(
+        instant(tile_threshold(now)).alias("threshold"),
+        _recent_sum(measure, now).alias("raw_sum"),
+        _shown(measure, now).alias(name),
+        *captions,
     )
 
 
+def _recent_sum(measure: str, now: datetime) -> Column:
+    return F.sum(F.when(F.col("window_end") > instant(tile_threshold(now)), F.col(measure)))
+
+
+def _shown(measure: str, now: datetime) -> Column:
+    return F.coalesce(_recent_sum(measure, now), F.lit(0))
+
+
+def _latest_end_text() -> Column:
+    return F.coalesce(date_time_text(F.max("window_end")), F.lit("N/A")).alias("latest_window_end")
+
+
 def kpi_orders(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The order tile at ``now``, from the closed windows of the stored orders."""
+    """The order tile at ``now``, rebuilt from the closed windows of the stored orders."""
     return order_tile(_tile_windows(spark, data, ORDER_METRIC, now), now)
 
 
 def kpi_revenue(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The revenue tile at ``now``, from the closed windows of the stored orders."""
+    """The revenue tile at ``now``, rebuilt from the closed windows of the stored orders."""
     return revenue_tile(_tile_windows(spark, data, ORDER_METRIC, now), now)
 
 
 def kpi_errors(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
-    """The error tile at ``now``, from the closed windows of the stored errors."""
+    """The error tile at ``now``, rebuilt from the closed windows of the stored errors."""
     return error_tile(_tile_windows(spark, data, ERROR_METRIC, now), now)
 
 
 def kpi_active_users(spark: SparkSession, data: EventStore) -> DataFrame:
-    """The active users tile, from the newest closed window of the stored clicks."""
+    """The active users tile, rebuilt from the newest closed window of the stored clicks."""
     return user_tile(ACTIVE_USER_METRIC.newest_closed(read_events(spark, data, CLICKS)))
 
 
 def metrics_freshness(
     spark: SparkSession, data: EventStore, now: datetime = EVENTS_END
 ) -> DataFrame:
-    """How far each metric table trails ``now``, and how many of its windows are still open."""
-    stale = f"({micros(whole_second(now))} - unix_micros(latest_window_end)) div 1000000"
-    return union_all(
-        metric.frontier(read_events(spark, data, metric.topic)).selectExpr(
-            f"'{metric.table.name}' AS metric_table", "*", f"{stale} AS stale_seconds"
+    """How far each metric table trails ``now``, and how many of its windows are still open.
+
+    Windows wait for late events, so a tile is always some minutes old. Much more than its waiting
+    time means that a feed has stalled.
+    """
+    frontiers = union_all(
+        metric.frontier(read_events(spark, data, metric.topic)).select(
+            F.lit(metric.table.name).alias("metric_table"), "*"
         )
         for metric in METRICS
     )
+    stale = seconds_between("latest_window_end", instant(whole_second(now)))
+    return frontiers.withColumn("stale_seconds", stale.cast("bigint"))
 
 
-def _tile_windows(spark: SparkSession, data: EventStore, metric: Metric, now: datetime) -> DataFrame:
+def _tile_windows(
+    spark: SparkSession, data: EventStore, metric: Metric, now: datetime
+) -> DataFrame:
     return metric.newest_closed(read_events(spark, data, metric.topic), tile_threshold(now))

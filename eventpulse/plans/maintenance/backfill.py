@@ -6,12 +6,11 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import DAY, instant
+from eventpulse.functions.clock import DAY, utc_date
 from eventpulse.operators.windows import sliding_distinct
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, ORDER_METRIC, Metric
-from eventpulse.sources.recorded import EventStore, read_events
+from eventpulse.sources.recorded import EventStore, read_events, read_period
 from eventpulse.sources.tables import WINDOW_COLUMNS, Table, by_day
 from eventpulse.sources.warehouse import Warehouse
 
@@ -22,59 +21,62 @@ EXACT_ACTIVE_USERS = Table(
 
 def exact_active_users(clicks: DataFrame) -> DataFrame:
     """The exact number of distinct users in every window of the active users metric."""
-    return sliding_distinct(clicks, "click_ts", ACTIVE_USER_METRIC.windows, "user_id", "active_users")
-
-
-def windows_of_day(
-    events: DataFrame, metric: Metric, compute: Callable[[DataFrame], DataFrame], day: date
-) -> DataFrame:
-    """Compute only the windows that start on ``day``; the last of them reach into the next day."""
-    start = datetime.combine(day, time(), UTC)
-    event_time, window_start = F.col(metric.topic.time_column), F.col("window_start")
-    needed = events.where(
-        (event_time >= instant(start)) & (event_time < instant(start + DAY + metric.windows.length))
-    )
-    return compute(needed).where(
-        (window_start >= instant(start)) & (window_start < instant(start + DAY))
-    )
+    windows = ACTIVE_USER_METRIC.windows
+    return sliding_distinct(clicks, "click_ts", windows, "user_id", "active_users")
 
 
 def order_windows_backfill(
-    spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None, day: date | None = None
+    spark: SparkSession,
+    data: EventStore,
+    warehouse: Warehouse | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """Rebuild ``orders_revenue_per_minute``, for one ``day`` or for all."""
-    metric = ORDER_METRIC
-    return _backfill(metric, metric.over, metric.table, spark, data, warehouse, day)
+    """Rebuild ``orders_revenue_per_minute``, late orders included, for one ``day`` or for all."""
+    windows = _recompute(spark, data, ORDER_METRIC, ORDER_METRIC.over, day)
+    return _replace_days(warehouse or Warehouse.scratch(spark), ORDER_METRIC.table, windows)
 
 
 def error_windows_backfill(
-    spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None, day: date | None = None
+    spark: SparkSession,
+    data: EventStore,
+    warehouse: Warehouse | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """Rebuild ``errors_per_minute``, for one ``day`` or for all."""
-    metric = ERROR_METRIC
-    return _backfill(metric, metric.over, metric.table, spark, data, warehouse, day)
+    """Rebuild ``errors_per_minute``, late errors included, for one ``day`` or for all."""
+    windows = _recompute(spark, data, ERROR_METRIC, ERROR_METRIC.over, day)
+    return _replace_days(warehouse or Warehouse.scratch(spark), ERROR_METRIC.table, windows)
 
 
 def active_users_backfill(
-    spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None, day: date | None = None
+    spark: SparkSession,
+    data: EventStore,
+    warehouse: Warehouse | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """Write exact active users to ``active_users_exact``, for one ``day`` or for all."""
-    metric = ACTIVE_USER_METRIC
-    return _backfill(metric, exact_active_users, EXACT_ACTIVE_USERS, spark, data, warehouse, day)
+    """Write exact active users to ``active_users_exact``, for one ``day`` or for all.
 
+    The windows are those of the live estimate, so the table can replace it or measure its error.
+    """
+    windows = _recompute(spark, data, ACTIVE_USER_METRIC, exact_active_users, day)
+    return _replace_days(warehouse or Warehouse.scratch(spark), EXACT_ACTIVE_USERS, windows)
 
-def _backfill(
-    metric: Metric,
-    compute: Callable[[DataFrame], DataFrame],
-    table: Table,
+
+def _recompute(
     spark: SparkSession,
     data: EventStore,
-    warehouse: Warehouse | None,
+    metric: Metric,
+    compute: Callable[[DataFrame], DataFrame],
     day: date | None,
 ) -> DataFrame:
+    """All windows, or those that start on ``day``, the last of which reach into the next day."""
+    if day is None:
+        return compute(read_events(spark, data, metric.topic))
+    start = datetime.combine(day, time(), UTC)
+    events = read_period(spark, data, metric.topic, start, start + DAY + metric.windows.length)
+    return compute(events).where(utc_date("window_start") == day)
+
+
+def _replace_days(warehouse: Warehouse, table: Table, windows: DataFrame) -> DataFrame:
     """Replace whole days of ``table``, so that a rerun doubles nothing."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    events = read_events(spark, data, metric.topic)
-    windows = compute(events) if day is None else windows_of_day(events, metric, compute, day)
     warehouse.replace_partitions(table, windows, sort_by=["window_start"])
     return warehouse.read(table)

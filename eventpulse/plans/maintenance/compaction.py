@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import lookup
 from eventpulse.session import scoped_conf
 from eventpulse.sources.recorded import EventStore, read_events
@@ -45,26 +45,24 @@ def verify_copy(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
 def _fingerprints(table: Table, rows: DataFrame) -> dict:
     """Count and checksum per partition. Summing hashes notices repeats but not the row order."""
-    checksum = f"sum(CAST(xxhash64({', '.join(table.columns)}) AS DECIMAL(20, 0)))"
-    per_partition = rows.groupBy(table.partitioning.value()).agg(F.count("*"), F.expr(checksum))
+    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(20, 0)"))
+    per_partition = rows.groupBy(table.partitioning.value()).agg(F.count("*"), checksum)
     return {value: fingerprint for value, *fingerprint in per_partition.collect()}
 
 
 def day_summary(stored_clicks: DataFrame) -> DataFrame:
     """Describe each day of a scan of the compacted click table, with its number of files."""
     contents = stored_clicks.groupBy("event_date").agg(
-        *named(
-            row_count="count(*)",
-            distinct_ids="count(DISTINCT click_id)",
-            url_bytes="coalesce(sum(octet_length(url)), 0)",
-            first_ts="min(click_ts)",
-            last_ts="max(click_ts)",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct("click_id").alias("distinct_ids"),
+        sum_or_zero(F.octet_length("url")).alias("url_bytes"),
+        F.min("click_ts").alias("first_ts"),
+        F.max("click_ts").alias("last_ts"),
     )
     files = (
-        stored_clicks.selectExpr("event_date", "input_file_name() AS file")
+        stored_clicks.select("event_date", F.input_file_name().alias("file"))
         .groupBy("event_date")
-        .agg(*named(file_count="count(DISTINCT file)"))
+        .agg(F.count_distinct("file").alias("file_count"))
     )
     return lookup(contents, files, ["event_date"])
 
@@ -75,7 +73,10 @@ def clicks_compact_by_day(
     warehouse: Warehouse | None = None,
     target_file_bytes: int = 512 * 1024 * 1024,
 ) -> DataFrame:
-    """Rewrite the stored clicks into ``clicks_by_day`` and describe each rewritten day."""
+    """Rewrite the stored clicks into ``clicks_by_day`` and describe each rewritten day.
+
+    A stream leaves a few files for every batch. Reports read few large, sorted files much faster.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     clicks = read_events(spark, data, CLICKS)
     compact(warehouse, CLICKS_BY_DAY, clicks, "click_ts", target_file_bytes)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import instant
-from eventpulse.functions.columns import named
-from eventpulse.plans.alerts import IS_FATAL, fatal_alerts, stable_alert_id
+from eventpulse.functions.columns import all_present
+from eventpulse.plans.alerts import fatal_alerts, is_fatal, stable_alert_id
 from eventpulse.sample_week import FIRST_ALERT_LOAD_END
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events, read_records
 from eventpulse.sources.tables import ALERTS, ORDERS_PROCESSED, Table
-from eventpulse.sources.topics import ERRORS, ORDERS, decode
+from eventpulse.sources.topics import ERRORS, ORDERS, POSITION, decode
 from eventpulse.sources.warehouse import Warehouse
 
 MERGED_ALERTS = Table(
@@ -28,7 +28,7 @@ RECOVERED_ORDERS = Table(
     ORDERS_PROCESSED.partitioning,
 )
 # Senders reuse order ids after a restart, so the time is part of an order's identity.
-_ORDER_IDENTITY = ("order_id", "order_ts")
+_ORDER_IDENTITY = ("order_ts", "order_id")
 
 
 def merge_alerts(warehouse: Warehouse, errors: DataFrame, load_no: int) -> None:
@@ -36,26 +36,26 @@ def merge_alerts(warehouse: Warehouse, errors: DataFrame, load_no: int) -> None:
 
     The id is a digest of the whole error. A resend raises nothing, a reused ``error_id`` does.
     """
-    alerts = fatal_alerts(errors.where(IS_FATAL).distinct()).select(
-        "*", *named(alert_id=stable_alert_id(*ERRORS.payload), load_no=F.lit(load_no))
+    alerts = fatal_alerts(errors.where(is_fatal()).distinct()).withColumns(
+        {"alert_id": stable_alert_id(*ERRORS.payload), "load_no": F.lit(load_no)}
     )
     warehouse.append_missing(MERGED_ALERTS, alerts, ["alert_id"])
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """The first message to arrive of each order; those that don't identify an order are skipped."""
-    order = f"struct({', '.join(ORDERS_PROCESSED.columns)})"
+    order, arrival = F.struct(*ORDERS_PROCESSED.columns), F.struct("broker_ts", *POSITION)
     return (
-        messages.dropna(subset=list(_ORDER_IDENTITY))
+        messages.where(all_present(*_ORDER_IDENTITY))
         .groupBy(*_ORDER_IDENTITY)
-        .agg(*named(earliest=f"min_by({order}, struct(broker_ts, msg_partition, msg_offset))"))
+        .agg(F.min_by(order, arrival).alias("earliest"))
         .select("earliest.*")
     )
 
 
 def replay_orders(warehouse: Warehouse, records: DataFrame) -> None:
     """Add the orders in the topic ``records`` that aren't stored, reading only their days."""
-    replayed = first_deliveries(decode(records, ORDERS)).selectExpr("*", "'replayed' AS origin")
+    replayed = first_deliveries(decode(records, ORDERS)).withColumn("origin", F.lit("replayed"))
     warehouse.append_missing(RECOVERED_ORDERS, materialize(replayed), _ORDER_IDENTITY)
 
 
@@ -65,7 +65,11 @@ def alerts_backfill_merge(
     warehouse: Warehouse | None = None,
     first_load_end: datetime = FIRST_ALERT_LOAD_END,
 ) -> DataFrame:
-    """Load alerts for the fatal errors before ``first_load_end``, then merge in all the others."""
+    """Load alerts for the fatal errors before ``first_load_end``, then merge in all the others.
+
+    This fills in the alerts of a time when the alert stream was down. ``load_no`` tells which load
+    added a row, and repeating a load adds nothing.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     errors = read_events(spark, data, ERRORS)
     merge_alerts(warehouse, errors.where(F.col("error_ts") < instant(first_load_end)), load_no=1)
@@ -76,10 +80,14 @@ def alerts_backfill_merge(
 def orders_replay_merge(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Recover from a lost checkpoint: the stored orders plus those that only the topic has."""
+    """Recover from a lost checkpoint: the stored orders plus those that only the topic has.
+
+    Without its checkpoint a stream would append the whole topic again. ``origin`` tells the stored
+    rows from the replayed ones, and a second replay adds nothing.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     if warehouse.read(RECOVERED_ORDERS).isEmpty():
-        stored = read_events(spark, data, ORDERS).selectExpr("*", "'stored' AS origin")
+        stored = read_events(spark, data, ORDERS).withColumn("origin", F.lit("stored"))
         warehouse.append(RECOVERED_ORDERS, stored)
     replay_orders(warehouse, read_records(spark, data, ORDERS))
     return warehouse.read(RECOVERED_ORDERS)

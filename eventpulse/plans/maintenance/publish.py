@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.operators.joins import union_all
 from eventpulse.session import fresh_folder
 from eventpulse.sources.brokers import Broker, FolderBroker
 from eventpulse.sources.recorded import EventStore, read_events, read_records
-from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, TOPICS, encode
+from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, TOPICS, Topic, encode
 
 # The field of each topic that is listed beside a message's id and time.
 _DETAIL_FIELDS = {ORDERS: "status", CLICKS: "url", ERRORS: "error_message"}
@@ -26,12 +27,11 @@ def events_publish(
     """Publish the stored events to topics in the folder ``destination`` and list the messages."""
     destination = destination or fresh_folder(spark, "topics")
     publish_events(spark, data, FolderBroker(spark, destination))
-    return union_all(
-        read_records(spark, destination, topic).selectExpr(
-            f"'{topic.name}' AS topic",
-            "value",
-            f"json_tuple(value, '{topic.id_column}', '{topic.time_field}', '{detail}') "
-            "AS (event_id, time_text, detail)",
-        )
-        for topic, detail in _DETAIL_FIELDS.items()
+    return union_all(_listed(read_records(spark, destination, topic), topic) for topic in TOPICS)
+
+
+def _listed(records: DataFrame, topic: Topic) -> DataFrame:
+    fields = F.json_tuple("value", topic.id_column, topic.time_field, _DETAIL_FIELDS[topic])
+    return records.select(
+        F.lit(topic.name).alias("topic"), "value", fields.alias("event_id", "time_text", "detail")
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import micros
+from eventpulse.functions.clock import micros, micros_between
 from eventpulse.operators.joins import lookup
 from eventpulse.operators.windows import sliding_totals
 from eventpulse.plans.metrics import ERROR_METRIC
@@ -28,15 +29,15 @@ def counts_by_lateness(messages: DataFrame) -> DataFrame:
     A message is late if it reached the broker later than the metric's stream waits for it.
     """
     windows = ERROR_METRIC.windows
-    is_late = f"unix_micros(broker_ts) - unix_micros(error_ts) > {micros(windows.delay)}"
-    judged = messages.selectExpr("*", f"{is_late} AS is_late")
+    lag = micros_between("error_ts", "broker_ts")
+    judged = messages.withColumn("is_late", lag > micros(windows.delay))
     keys = [*ERROR_METRIC.keys, "is_late"]
-    return sliding_totals(judged, "error_ts", windows, ERROR_METRIC.measures, keys)
+    return sliding_totals(judged, "error_ts", windows, ERROR_METRIC.measures(), keys)
 
 
 def store_on_time(warehouse: Warehouse, counts: DataFrame) -> None:
     """Write the ``counts`` of the punctual messages as rows that no repair has touched."""
-    untouched = counts.selectExpr("*", "0L AS late_count", "'kept' AS action")
+    untouched = counts.withColumns({"late_count": F.lit(0), "action": F.lit("kept")})
     warehouse.upsert(REPAIRED_ERROR_WINDOWS, untouched, _KEY)
 
 
@@ -48,15 +49,15 @@ def merge_late(warehouse: Warehouse, counts: DataFrame) -> None:
     table = REPAIRED_ERROR_WINDOWS
     punctual = (
         warehouse.read(table, warehouse.partitions_of(table, counts))
-        .where("action <> 'inserted'")
-        .selectExpr(*_KEY, "error_count - late_count AS on_time")
+        .where(F.col("action") != "inserted")
+        .select(*_KEY, (F.col("error_count") - F.col("late_count")).alias("on_time"))
     )
-    corrected = lookup(counts, punctual, _KEY, "left").selectExpr(
-        *_KEY,
-        "window_end",
-        "error_count + coalesce(on_time, 0) AS error_count",
-        "error_count AS late_count",
-        "if(on_time IS NULL, 'inserted', 'updated') AS action",
+    late = counts.withColumnRenamed("error_count", "late_count")
+    corrected = lookup(late, punctual, _KEY, "left").withColumns(
+        {
+            "error_count": F.col("late_count") + F.coalesce("on_time", F.lit(0)),
+            "action": F.when(F.isnull("on_time"), "inserted").otherwise("updated"),
+        }
     )
     warehouse.upsert(table, corrected, _KEY)
 
@@ -64,10 +65,14 @@ def merge_late(warehouse: Warehouse, counts: DataFrame) -> None:
 def error_windows_late_repair(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the error windows of the punctual messages, then merge in the late ones."""
+    """Store the error windows of the punctual messages, then merge in the late ones.
+
+    Errors are late above all during outages, when the counts matter most. ``action`` tells whether
+    the repair ``kept``, ``updated`` or ``inserted`` a row.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    fields = ["error_id", *ERROR_METRIC.keys]
-    counts = materialize(counts_by_lateness(decode(read_records(spark, data, ERRORS), ERRORS, fields)))
+    messages = decode(read_records(spark, data, ERRORS), ERRORS, only=ERROR_METRIC.fields)
+    counts = materialize(counts_by_lateness(messages))
     store_on_time(warehouse, counts.where("NOT is_late"))
     merge_late(warehouse, counts.where("is_late"))
     return warehouse.read(REPAIRED_ERROR_WINDOWS)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, SECOND, duration_text, instant
+from eventpulse.functions.clock import MINUTE, SECOND, instant
 from eventpulse.operators.windows import Sliding, sliding_totals, window_frontier
 from eventpulse.sources.tables import ACTIVE_USER_WINDOWS, ERROR_WINDOWS, ORDER_WINDOWS, Table
 from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, Topic
@@ -17,20 +17,23 @@ from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, Topic
 
 @dataclass(frozen=True, eq=False)
 class Metric:
-    """``measures`` of a topic's events per sliding window and ``keys``, and the table they fill."""
+    """``measures`` of a topic's events per sliding window and ``keys``, and the table they fill.
+
+    ``fields`` names the message fields that the metric needs, if not all of them.
+    """
 
     table: Table
     topic: Topic
     windows: Sliding
-    measures: Mapping[str, str]
+    measures: Callable[[], list[Column]]
     keys: tuple[str, ...] = ()
+    fields: tuple[str, ...] | None = None
 
     def over(self, events: DataFrame) -> DataFrame:
         """Compute the metric: every window of a batch, or each window of a stream as it closes."""
         time = self.topic.time_column
-        if events.isStreaming:
-            events = events.withWatermark(time, duration_text(self.windows.delay))
-        return sliding_totals(events, time, self.windows, self.measures, self.keys)
+        waited_for = self.windows.watermarked(events, time)
+        return sliding_totals(waited_for, time, self.windows, self.measures(), self.keys)
 
     def frontier(self, events: DataFrame) -> DataFrame:
         """One row with the newest event, the newest closed window and the number of open ones."""
@@ -56,19 +59,24 @@ ORDER_METRIC = Metric(
     ORDER_WINDOWS,
     ORDERS,
     _MINUTE_WINDOWS,
-    {"orders_count": "count(order_id)", "total_revenue": "sum(order_total)"},
+    lambda: [
+        F.count("order_id").alias("orders_count"),
+        F.sum("order_total").alias("total_revenue"),
+    ],
 )
 ACTIVE_USER_METRIC = Metric(
     ACTIVE_USER_WINDOWS,
     CLICKS,
     _VISITOR_WINDOWS,
-    {"active_users_approx": "approx_count_distinct(user_id)"},
+    lambda: [F.approx_count_distinct("user_id").alias("active_users_approx")],
+    fields=("user_id",),
 )
 ERROR_METRIC = Metric(
     ERROR_WINDOWS,
     ERRORS,
     _MINUTE_WINDOWS,
-    {"error_count": "count(error_id)"},
+    lambda: [F.count("error_id").alias("error_count")],
     keys=("service_name", "severity"),
+    fields=("error_id", "service_name", "severity"),
 )
 METRICS = (ORDER_METRIC, ACTIVE_USER_METRIC, ERROR_METRIC)

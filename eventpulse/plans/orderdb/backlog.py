@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, floor_time
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import HOUR, floor_time, shifted
 from eventpulse.functions.money import order_cents
-from eventpulse.operators.ordered import over
 from eventpulse.operators.spans import marks_in_spans
+from eventpulse.plans.orderdb.changes import state_after
 from eventpulse.sources.recorded import read_changes
 
 
@@ -19,27 +18,27 @@ def hourly_backlog(changes: DataFrame) -> DataFrame:
     An order isn't repeated for each hour that it waits. It is booked into a status when it enters
     and out again when it leaves, and the backlog is the running balance of those bookings.
     """
-    marked = changes.withColumn("as_of", floor_time("changed_at + INTERVAL 1 HOUR", HOUR))
+    marked = changes.withColumn("as_of", shifted(floor_time("changed_at", HOUR), HOUR))
     marks = marked.select("as_of").distinct()
-    after_last_mark = marks.selectExpr("max(as_of) + INTERVAL 1 HOUR").scalar()
-    in_order = over(["status"], "as_of")
+    after_last_mark = marks.select(shifted(F.max("as_of"), HOUR)).scalar()
+    in_order = Window.partitionBy("status").orderBy("as_of")
+    sign = F.col("sign")
     balances = (
         _bookings(marked)
         .groupBy("status", "as_of")
-        .agg(*named(moved_orders="sum(sign)", moved_cents="sum(sign * cents)"))
+        .agg(F.sum(sign).alias("moved_orders"), F.sum(sign * F.col("cents")).alias("moved_cents"))
         .select(
             "status",
-            *named(
-                orders=f"sum(moved_orders) {in_order}",
-                value_cents=f"sum(moved_cents) {in_order}",
-                span_start="as_of",
-                next_booking=f"lead(as_of) {in_order}",
-            ),
+            F.sum("moved_orders").over(in_order).alias("orders"),
+            F.sum("moved_cents").over(in_order).alias("value_cents"),
+            F.col("as_of").alias("span_start"),
+            F.lead("as_of").over(in_order).alias("next_booking"),
         )
-        .where("orders > 0")
+        .where(F.col("orders") > 0)
         .withColumn("span_end", F.coalesce("next_booking", after_last_mark))
     )
-    return marks_in_spans(marks, "as_of", balances).select("as_of", "status", "orders", "value_cents")
+    at_marks = marks_in_spans(marks, "as_of", balances)
+    return at_marks.select("as_of", "status", "orders", "value_cents")
 
 
 def _bookings(marked: DataFrame) -> DataFrame:
@@ -47,22 +46,27 @@ def _bookings(marked: DataFrame) -> DataFrame:
 
     Only an order's newest change in each hour is kept, so its window has one row per hour at most.
     """
-    in_order = over(["order_id"], "as_of")
-    state = "if(op <> 'd' AND row_after IS NOT NULL, struct(row_after.status, cents), NULL)"
+    in_order = Window.partitionBy("order_id").orderBy("as_of")
+    cents = order_cents("row_after.quantity", "row_after.price").alias("cents")
+    state = F.when(F.isnotnull(state_after()), F.struct("row_after.status", cents))
+    in_and_out = F.stack(F.lit(2), F.lit(1), "state", F.lit(-1), "replaced")
     return (
-        marked.withColumn("cents", order_cents("row_after.quantity", "row_after.price"))
+        marked.select("order_id", "as_of", "change_seq", state.alias("state"))
         .groupBy("order_id", "as_of")
-        .agg(*named(newest="max(change_seq)", state=f"max_by({state}, change_seq)"))
+        .agg(F.max("change_seq").alias("newest"), F.max_by("state", "change_seq").alias("state"))
         # A change that was committed after a newer one never takes effect.
-        .selectExpr("*", f"newest = max(newest) {in_order} AS takes_effect")
+        .withColumn("takes_effect", F.col("newest") == F.max("newest").over(in_order))
         .where("takes_effect")
-        .selectExpr("*", f"lag(state) {in_order} AS replaced")
-        .selectExpr("as_of", "stack(2, 1, state, -1, replaced) AS (sign, booked)")
-        .where("booked IS NOT NULL")
+        .withColumn("replaced", F.lag("state").over(in_order))
+        .select("as_of", in_and_out.alias("sign", "booked"))
+        .where(F.isnotnull("booked"))
         .select("as_of", "sign", "booked.*")
     )
 
 
 def order_backlog_hourly(spark: SparkSession, data: str) -> DataFrame:
-    """The orders and their value in each status at the end of each hour of the change feed."""
+    """The orders and their value in each status at the end of each hour of the change feed.
+
+    The database knows only the present; this shows where work piled up, and since when.
+    """
     return hourly_backlog(read_changes(spark, data))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import seconds_between
-from eventpulse.functions.columns import named
+from eventpulse.operators.ordered import range_block
 from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.operators.runs import value_runs
+from eventpulse.operators.skew import per_key
+from eventpulse.plans.orderdb.changes import SNAPSHOT_READ, status_after
 from eventpulse.sources.recorded import read_changes
 from eventpulse.sources.tables import Table, by_id_range
 from eventpulse.sources.warehouse import Warehouse
@@ -28,8 +30,6 @@ STATUS_HISTORY = Table(
     by_id_range("order_id"),
 )
 
-_LOG_BLOCKS = 4096
-
 
 def status_versions(changes: DataFrame) -> DataFrame:
     """One row per stretch of an order's changes, in log order, that leave its status the same.
@@ -37,63 +37,58 @@ def status_versions(changes: DataFrame) -> DataFrame:
     A delete has the status ``DELETED``. Besides the columns of the history table, a version has
     ``opened_by``, the operation that began it, and ``next_status``.
     """
-    statuses = changes.selectExpr(
-        "order_id",
-        "change_seq",
-        "op",
-        "changed_at",
-        "if(op = 'd', 'DELETED', row_after.status) AS status",
-    ).distinct()
-    runs = value_runs(
-        statuses, ["order_id"], "change_seq", _log_block(changes), "status", ["op", "changed_at"]
-    )
-    return runs.selectExpr(
-        "order_id",
-        "int(run_no) AS version_no",
-        "head.status AS status",
-        "head.changed_at AS valid_from",
-        "next_head.changed_at AS valid_to",
-        "next_head IS NULL AS is_current",
-        "length AS changes",
-        "head.op AS opened_by",
-        "next_head.status AS next_status",
-    )
 
+    def fold(statuses: DataFrame, is_busy: bool) -> DataFrame:
+        block = range_block(statuses, "change_seq") if is_busy else None
+        return value_runs(
+            statuses.distinct(), ["order_id"], "change_seq", block, "status", ["op", "changed_at"]
+        )
 
-def _log_block(changes: DataFrame) -> Column:
-    """Cut the log into a fixed number of stretches, however widely its positions are spaced."""
-    low, high = changes.selectExpr("min(change_seq)", "max(change_seq)").first()
-    width = 1 if low is None else (high - low) // _LOG_BLOCKS + 1
-    return F.expr(f"change_seq div {width}")
+    status = status_after().alias("status")
+    statuses = changes.select("order_id", "change_seq", "op", "changed_at", status)
+    return per_key(statuses, "order_id", fold).select(
+        "order_id",
+        F.col("run_no").cast("int").alias("version_no"),
+        F.col("head.status").alias("status"),
+        F.col("head.changed_at").alias("valid_from"),
+        F.col("next_head.changed_at").alias("valid_to"),
+        F.isnull("next_head").alias("is_current"),
+        F.col("length").alias("changes"),
+        F.col("head.op").alias("opened_by"),
+        F.col("next_head.status").alias("next_status"),
+    )
 
 
-def status_durations(versions: DataFrame) -> DataFrame:
-    """Exact statistics of the seconds between the start of a version and that of the next.
+def finished_stays(versions: DataFrame) -> DataFrame:
+    """The versions that are over, with the ``seconds`` from their start to that of the next.
 
     A version opened by a snapshot read began at an unknown time and is left out.
     """
-    transitions = versions.where("NOT is_current AND opened_by <> 'r'").select(
-        *named(
-            from_status="status",
-            to_status="next_status",
-            seconds=seconds_between("valid_from", "valid_to"),
-        )
-    )
-    keys = ["from_status", "to_status"]
-    return exact_distribution(transitions, keys, "seconds", median=50, p95=95).selectExpr(
-        *keys,
-        "value_count AS transitions",
-        "mean_value AS mean_seconds",
-        "median AS median_seconds",
-        "p95 AS p95_seconds",
-        "max_value AS max_seconds",
+    finished = versions.where(~F.col("is_current") & (F.col("opened_by") != SNAPSHOT_READ))
+    return finished.withColumn("seconds", seconds_between("valid_from", "valid_to"))
+
+
+def status_durations(versions: DataFrame) -> DataFrame:
+    """Exact statistics of the finished stays, by their status and the one that followed."""
+    stays = finished_stays(versions)
+    return exact_distribution(stays, ["status", "next_status"], "seconds", p50=50, p95=95).select(
+        F.col("status").alias("from_status"),
+        F.col("next_status").alias("to_status"),
+        F.col("value_count").alias("transitions"),
+        F.col("mean_value").alias("mean_seconds"),
+        F.col("p50").alias("median_seconds"),
+        F.col("p95").alias("p95_seconds"),
+        F.col("max_value").alias("max_seconds"),
     )
 
 
 def order_status_history(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write ``order_status_history``, with one validity period per status of an order."""
+    """Write ``order_status_history``, with one validity period per status of an order.
+
+    The table tells what status any order had at any time, which the database itself forgets.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     versions = status_versions(read_changes(spark, data))
     warehouse.replace_partitions(STATUS_HISTORY, versions, sort_by=["order_id", "version_no"])
@@ -101,5 +96,5 @@ def order_status_history(
 
 
 def order_status_durations(spark: SparkSession, data: str) -> DataFrame:
-    """How long orders stay in each status before they move on."""
+    """How long orders stay in each status before they move on, to watch fulfilment speed."""
     return status_durations(status_versions(read_changes(spark, data)))

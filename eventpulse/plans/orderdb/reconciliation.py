@@ -1,12 +1,15 @@
-"""Checking the stored order events against the order database."""
+"""Checking the order events against the order database, and the change feed against itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+from eventpulse.functions.money import order_total
 from eventpulse.operators.joins import union_all
+from eventpulse.operators.ordered import range_block, with_next
+from eventpulse.operators.skew import per_key
+from eventpulse.plans.orderdb.changes import CREATE, DELETE, UPDATE, state_after
 from eventpulse.sources.recorded import read_changes, read_events
 from eventpulse.sources.topics import ORDERS
 
@@ -20,36 +23,91 @@ def reconcile(orders: DataFrame, changes: DataFrame) -> DataFrame:
     a match is a group that holds both, and an id with very many events needs no join.
     """
     records = (
-        changes.where("op = 'c'")
+        changes.where(F.col("op") == CREATE)
         .groupBy("order_id")
-        .agg(*named(created="min_by(row_after, change_seq)"))
-        .selectExpr("order_id", *(f"created.{name}" for name in _CONTENT), "true AS is_record")
+        .agg(F.min_by("row_after", "change_seq").alias("created"))
+        .select("order_id", *(f"created.{name}" for name in _CONTENT))
+        .withColumn("is_record", F.lit(True))
     )
-    events = orders.where("order_id IS NOT NULL").selectExpr(
-        "order_id", *_CONTENT, "order_ts", "false AS is_record"
+    events = orders.where(F.isnotnull("order_id")).select(
+        "order_id", *_CONTENT, "order_ts", F.lit(False).alias("is_record")
     )
-    feed_start = changes.selectExpr("min(changed_at)").scalar()
-    verdict = """CASE WHEN event_rows = 0 THEN 'no_event' WHEN NOT has_record THEN 'no_record'
-        WHEN has_match THEN 'match' ELSE 'mismatch' END"""
-    return (
+    is_recorded = F.col("is_recorded")
+    per_order = (
         union_all([records, events])
         .groupBy("order_id", *_CONTENT)
-        .agg(*named(recorded="any(is_record)", events="count_if(NOT is_record)", seen="max(order_ts)"))
+        .agg(
+            F.bool_or("is_record").alias("is_recorded"),
+            F.count_if(~F.col("is_record")).alias("events"),
+            F.max("order_ts").alias("last_seen"),
+        )
         .groupBy("order_id")
         .agg(
-            *named(
-                event_rows="sum(events)",
-                has_record="any(recorded)",
-                has_match="any(recorded AND events > 0)",
-                recorded_total="max(if(recorded, quantity * price, NULL))",
-                last_seen="max(seen)",
-            )
+            F.sum("events").alias("event_rows"),
+            F.bool_or(is_recorded).alias("has_record"),
+            F.bool_or(is_recorded & (F.col("events") > 0)).alias("has_match"),
+            F.max(F.when(is_recorded, order_total())).alias("recorded_total"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    verdict = (
+        F.when(F.col("event_rows") == 0, "no_event")
+        .when(~F.col("has_record"), "no_record")
+        .when(F.col("has_match"), "match")
+        .otherwise("mismatch")
+    )
+    feed_start = changes.select(F.min("changed_at")).scalar()
+    return per_order.where(F.col("has_record") | (F.col("last_seen") >= feed_start)).select(
+        "order_id", "event_rows", verdict.alias("verdict"), "recorded_total"
+    )
+
+
+def continuity_breaks(changes: DataFrame) -> DataFrame:
+    """The updates and deletes that don't follow from their order's previous change.
+
+    ``kind`` is ``no_start`` if there is no previous change, ``not_alive`` if that left no order,
+    and ``other_state`` if it left something else than ``row_before``, where that is given.
+    """
+
+    def with_previous(part: DataFrame, is_busy: bool) -> DataFrame:
+        block = range_block(part, "backwards") if is_busy else None
+        linked = with_next(
+            part.distinct(), ["order_id"], ["backwards"], block, ["change_seq", "state"]
+        )
+        return linked.withColumnRenamed("next", "previous")
+
+    steps = changes.withColumns({"state": state_after(), "backwards": -F.col("change_seq")})
+    before, left_behind = F.col("row_before"), F.col("previous.state")
+    kind = (
+        F.when(F.isnull("previous"), "no_start")
+        .when(F.isnull(left_behind), "not_alive")
+        .when(before != left_behind, "other_state")
+    )
+    return (
+        per_key(steps.drop("row_after"), "order_id", with_previous)
+        .where(F.col("op").isin(UPDATE, DELETE) & F.isnotnull(kind))
+        .select(
+            "order_id",
+            F.col("previous.change_seq").alias("previous_seq"),
+            "change_seq",
+            "changed_at",
+            kind.alias("kind"),
         )
-        .where(F.col("has_record") | (F.col("last_seen") >= feed_start))
-        .selectExpr("order_id", "event_rows", f"{verdict} AS verdict", "recorded_total")
     )
 
 
 def order_reconciliation(spark: SparkSession, data: str) -> DataFrame:
-    """Orders that the events or the database lack, and orders whose contents differ."""
+    """Orders that the events or the database lack, and orders whose contents differ.
+
+    The dashboard is built on the events and the books on the database; this explains their gap.
+    """
     return reconcile(read_events(spark, data, ORDERS), read_changes(spark, data))
+
+
+def change_feed_breaks(spark: SparkSession, data: str) -> DataFrame:
+    """The places at which the change feed must have lost a change of an order.
+
+    Log positions aren't consecutive, so a loss leaves no gap in them. It shows only as a change
+    that doesn't start from the state that the one before it left.
+    """
+    return continuity_breaks(read_changes(spark, data))

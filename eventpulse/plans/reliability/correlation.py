@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+from eventpulse.operators.baselines import EXACT
 from eventpulse.operators.joins import union_all
 from eventpulse.plans.reliability.services import errors_by_minute
 from eventpulse.session import materialize, ship_by_value
@@ -33,55 +33,62 @@ def lagged_correlations(errors: DataFrame, max_lag: int = 5, tile_size: int = 25
     The sample is the minutes in which any service had an error. The coefficient is null where a
     side is constant, and ``joint_minutes`` counts the minutes in which both sides had errors.
     """
-    counts = materialize(errors_by_minute(errors.where("service_name IS NOT NULL")).drop("fatals"))
-    services, n = counts.selectExpr("count(DISTINCT service_name)", "count(DISTINCT minute)").first()
-    moments = (
-        counts.selectExpr("*", f"explode(sequence(0, {max_lag})) AS lag_minutes")
-        .withColumn("minute", F.expr("minute - lag_minutes"))
-        .join(counts.select("minute").distinct(), "minute", "left_semi")
-        .groupBy("service_name", "lag_minutes")
-        .agg(*named(total="sum(errors)", squares="sum(CAST(errors AS DECIMAL(19, 0)) * errors)"))
-        .selectExpr("*", f"double({n} * squares - CAST(total AS DECIMAL(19, 0)) * total) AS spread")
-    )
-    leaders = moments.where("lag_minutes = 0").selectExpr(
-        "service_name AS leader", "total AS leader_total", "spread AS leader_spread"
+    named = errors.where(F.isnotnull("service_name"))
+    counts = materialize(errors_by_minute(named).drop("fatals"))
+    services, n = counts.agg(F.count_distinct("service_name"), F.count_distinct("minute")).first()
+    moments = _lagged_moments(counts, max_lag, n)
+    leaders = moments.where(F.col("lag_minutes") == 0).select(
+        F.col("service_name").alias("leader"),
+        F.col("total").cast("double").alias("leader_total"),
+        F.col("spread").alias("leader_spread"),
     )
-    followers = moments.selectExpr("service_name AS follower", "lag_minutes", "total", "spread")
-    covariance = f"{n} * product - double(leader_total) * total"
+    followers = moments.withColumnRenamed("service_name", "follower")
+    covariance = n * F.col("product") - F.col("leader_total") * F.col("total")
+    correlation = F.try_divide(covariance, F.sqrt(F.col("leader_spread") * F.col("spread")))
     return (
         _lagged_products(counts, max_lag, tiles=max(1, math.ceil(services / tile_size)))
         .join(leaders, "leader")
         .join(followers, ["follower", "lag_minutes"], "left")
-        .selectExpr(
-            "leader",
-            "follower",
-            "lag_minutes",
-            f"try_divide({covariance}, sqrt(leader_spread * spread)) AS correlation",
-            "joint_minutes",
-        )
+        .withColumn("correlation", correlation)
+        .select("leader", "follower", "lag_minutes", "correlation", "joint_minutes")
+    )
+
+
+def _lagged_moments(counts: DataFrame, max_lag: int, n: int) -> DataFrame:
+    """Per service and lag: the ``total`` of its ``n`` sampled counts, and their scaled variance."""
+    errors, total = F.col("errors"), F.sum("errors")
+    spread = n * F.sum(errors.cast(EXACT) * errors) - total.cast(EXACT) * total
+    return (
+        counts.withColumn("lag_minutes", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        .withColumn("minute", F.col("minute") - F.col("lag_minutes"))
+        .join(counts.select("minute").distinct(), "minute", "left_semi")
+        .groupBy("service_name", "lag_minutes")
+        .agg(total.alias("total"), spread.cast("double").alias("spread"))
     )
 
 
 def _lagged_products(counts: DataFrame, max_lag: int, tiles: int) -> DataFrame:
     """Per leader, follower and lag: the ``product`` of their counts, summed over all minutes."""
     # A follower's first minutes of a day are also needed at the end of the day before.
-    earliest = f"minute - {max_lag}"
-    days = f"sequence({earliest} - pmod({earliest}, {_BLOCK_MINUTES}), minute, {_BLOCK_MINUTES})"
+    earliest = F.col("minute") - max_lag
+    days = F.sequence(earliest - F.pmod(earliest, _BLOCK_MINUTES), "minute", F.lit(_BLOCK_MINUTES))
     # One extra, empty day lists every service, so that those that never meet get their zeros.
-    roster = counts.selectExpr("service_name", "-1L AS base", "0L AS minute", "0L AS errors")
-    own_tile = f"pmod(xxhash64(service_name), {tiles})"
+    empty_day = {"base": F.lit(-1), "minute": F.lit(0), "errors": F.lit(0)}
+    roster = counts.select("service_name").distinct().withColumns(empty_day)
+    both_roles = F.stack(F.lit(2), F.lit(True), "tile", "other", F.lit(False), "other", "tile")
     return (
-        union_all([counts.selectExpr("*", f"explode({days}) AS base"), roster.distinct()])
-        .selectExpr("*", f"{own_tile} AS tile", f"explode(sequence(0L, {tiles - 1})) AS other")
-        .selectExpr("*", "stack(2, true, tile, other, false, other, tile) AS (leads, row, column)")
-        .groupBy("row", "column", "base")
+        union_all([counts.withColumn("base", F.explode(days)), roster])
+        .withColumn("tile", F.pmod(F.hash("service_name"), tiles))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .select("*", both_roles.alias("leads", "leader_tile", "follower_tile"))
+        .groupBy("leader_tile", "follower_tile", "base")
         .applyInPandas(
             lambda block: _multiply(block, max_lag),
             "leader STRING, follower STRING, lag_minutes INT, product DOUBLE, joint BIGINT",
         )
-        .where("leader <> follower")
+        .where(F.col("leader") != F.col("follower"))
         .groupBy("leader", "follower", "lag_minutes")
-        .agg(*named(product="sum(product)", joint_minutes="sum(joint)"))
+        .agg(F.sum("product").alias("product"), F.sum("joint").alias("joint_minutes"))
     )
 
 
@@ -94,8 +101,8 @@ def _multiply(block: pd.DataFrame, max_lag: int) -> pd.DataFrame:
     cells = pd.MultiIndex.from_product(
         [lags, leaders, followers], names=["lag_minutes", "leader", "follower"]
     )
-    joint = (np.sign(x) @ np.sign(later)).astype(np.int64)
-    return pd.DataFrame({"product": (x @ later).ravel(), "joint": joint.ravel()}, cells).reset_index()
+    product, joint = x @ later, (np.sign(x) @ np.sign(later)).astype(np.int64)
+    return pd.DataFrame({"product": product.ravel(), "joint": joint.ravel()}, cells).reset_index()
 
 
 def _count_matrix(rows: pd.DataFrame, minutes: int) -> tuple[pd.Index, np.ndarray]:
@@ -107,5 +114,8 @@ def _count_matrix(rows: pd.DataFrame, minutes: int) -> tuple[pd.Index, np.ndarra
 
 
 def service_error_correlation(spark: SparkSession, data: EventStore) -> DataFrame:
-    """How strongly each service's errors follow those of each other, up to five minutes later."""
+    """How strongly each service's errors follow those of each other, up to five minutes later.
+
+    A high value at a lag above 0 suggests that the follower depends on the leader.
+    """
     return lagged_correlations(read_events(spark, data, ERRORS))

@@ -11,5 +11,6 @@ SELECT incident_id, service_name,
        coalesce(sum(quantity * price) FILTER (epoch_us(order_ts) < began), 0) AS revenue_before,
        orders_during / nullif(orders_before, 0) AS order_ratio
 FROM spans
-LEFT JOIN order_events ON epoch_us(order_ts) >= began - lasted AND epoch_us(order_ts) < began + lasted
+LEFT JOIN order_events
+    ON epoch_us(order_ts) >= began - lasted AND epoch_us(order_ts) < began + lasted
 GROUP BY incident_id, service_name

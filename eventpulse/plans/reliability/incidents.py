@@ -1,18 +1,17 @@
-"""Recorded incidents set against what the data shows: their cost, and whether alerts caught them."""
+"""Recorded incidents set against the events: their cost, and whether alerts caught them."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, floor_time, instant, seconds_between
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, floor_time, instant, seconds_between, shifted
+from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.operators.joins import union_all
-from eventpulse.operators.ordered import EARLIER_ROWS, over
 from eventpulse.operators.spans import totals_in_spans
-from eventpulse.plans.alerts import IS_FATAL
+from eventpulse.plans.alerts import is_fatal
 from eventpulse.sample_week import EVENTS_END
 from eventpulse.sources.recorded import read_events, read_incidents
 from eventpulse.sources.topics import ERRORS, ORDERS
@@ -23,26 +22,27 @@ def order_impact(incidents: DataFrame, orders: DataFrame, now: datetime) -> Data
 
     An open ticket lasts until ``now``. Overlapping incidents are judged separately.
     """
-    earlier = "timestamp_micros(2 * unix_micros(started_at) - unix_micros(ended_at))"
-    spans = incidents.withColumn("ended_at", F.coalesce("ended_at", instant(now))).selectExpr(
-        "incident_id",
-        "service_name",
-        f"stack(2, true, started_at, ended_at, false, {earlier}, started_at) "
-        "AS (is_during, span_start, span_end)",
+    start, end = F.col("started_at"), F.coalesce("ended_at", instant(now))
+    earlier = F.timestamp_micros(2 * F.unix_micros(start) - F.unix_micros(end))
+    both_spans = F.stack(F.lit(2), F.lit(True), start, end, F.lit(False), earlier, start)
+    spans = incidents.select(
+        "incident_id", "service_name", both_spans.alias("is_during", "span_start", "span_end")
     )
-    totals = {"orders": ("sum", "int(order_id IS NOT NULL)"), "revenue": ("sum", "order_total")}
+    totals = {
+        "orders": (F.sum, F.isnotnull("order_id").cast("int")),
+        "revenue": (F.sum, "order_total"),
+    }
+    is_during = F.col("is_during")
     return (
         totals_in_spans(orders, "order_ts", spans, totals)
         .groupBy("incident_id", "service_name")
         .agg(
-            *named(
-                orders_during="coalesce(sum(orders) FILTER (WHERE is_during), 0)",
-                orders_before="coalesce(sum(orders) FILTER (WHERE NOT is_during), 0)",
-                revenue_during="coalesce(sum(revenue) FILTER (WHERE is_during), 0)",
-                revenue_before="coalesce(sum(revenue) FILTER (WHERE NOT is_during), 0)",
-            )
+            sum_or_zero(F.when(is_during, F.col("orders"))).alias("orders_during"),
+            sum_or_zero(F.when(~is_during, F.col("orders"))).alias("orders_before"),
+            sum_or_zero(F.when(is_during, F.col("revenue"))).alias("revenue_during"),
+            sum_or_zero(F.when(~is_during, F.col("revenue"))).alias("revenue_before"),
         )
-        .selectExpr("*", "try_divide(orders_during, orders_before) AS order_ratio")
+        .withColumn("order_ratio", F.try_divide("orders_during", "orders_before"))
     )
 
 
@@ -51,50 +51,55 @@ def rule_quality(errors: DataFrame, incidents: DataFrame) -> DataFrame:
 
     An alert is true if it falls in an incident of its service; an open ticket never ends.
     """
-    alerts = errors.where(f"{IS_FATAL} AND service_name IS NOT NULL AND error_ts IS NOT NULL")
-    after_last_alert = alerts.select(floor_time("max(error_ts) + INTERVAL 1 MINUTE", MINUTE))
-    tickets = incidents.where("service_name IS NOT NULL").withColumn(
+    alerts = errors.where(is_fatal() & all_present("service_name", "error_ts"))
+    after_last_alert = alerts.select(shifted(floor_time(F.max("error_ts"), MINUTE), MINUTE))
+    tickets = incidents.where(F.isnotnull("service_name")).withColumn(
         "span_end", F.coalesce("ended_at", after_last_alert.scalar())
     )
-    # Each ticket gives two spans: the whole, for detection, and the part that no earlier ticket
-    # covers, so that an alert in overlapping tickets is a true one only once.
-    covered = f"max(span_end) {over(['service_name'], 'started_at, incident_id', EARLIER_ROWS)}"
-    spans = tickets.selectExpr("*", f"greatest(started_at, {covered}) AS uncovered_from").selectExpr(
-        "service_name",
-        "incident_id",
-        "span_end",
-        "stack(2, true, started_at, false, uncovered_from) AS (is_whole, span_start)",
-    )
-    totals = {"hits": ("sum", "1"), "first_hit": ("min", "error_ts")}
-    judged = totals_in_spans(alerts, "error_ts", spans, totals, ["service_name"]).withColumn(
-        "delay", seconds_between("span_start", "if(is_whole, first_hit, NULL)")
-    )
+    totals = {"hits": (F.sum, F.lit(1)), "first_hit": (F.min, "error_ts")}
+    judged = totals_in_spans(alerts, "error_ts", _ticket_spans(tickets), totals, ["service_name"])
+
+    is_whole = F.col("is_whole")
+    delay = F.when(is_whole, seconds_between("span_start", "first_hit"))
+    alert_count, true_alerts = F.count("error_ts"), sum_or_zero(F.when(~is_whole, F.col("hits")))
+    incident_count, detected = F.count_if(is_whole), F.count(delay)
     return (
         union_all([judged, alerts.select("service_name", "error_ts")])
         .groupBy("service_name")
         .agg(
-            *named(
-                alert_count="count(error_ts)",
-                true_alerts="coalesce(sum(hits) FILTER (WHERE NOT is_whole), 0)",
-                incident_count="count_if(is_whole)",
-                detected="count(delay)",
-                mean_delay="avg(delay)",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (mean_delay)",
-            "try_divide(true_alerts, alert_count) AS alert_precision",
-            "try_divide(detected, incident_count) AS incident_recall",
-            "mean_delay AS mean_detect_seconds",
+            alert_count.alias("alert_count"),
+            true_alerts.alias("true_alerts"),
+            incident_count.alias("incident_count"),
+            detected.alias("detected"),
+            F.try_divide(true_alerts, alert_count).alias("alert_precision"),
+            F.try_divide(detected, incident_count).alias("incident_recall"),
+            F.avg(delay).alias("mean_detect_seconds"),
         )
     )
 
 
+def _ticket_spans(tickets: DataFrame) -> DataFrame:
+    """Two spans per ticket: the whole, and the part that no earlier ticket of its service covers.
+
+    The first decides detection. The second makes an alert in overlapping tickets true only once.
+    """
+    earlier_tickets = (
+        Window.partitionBy("service_name")
+        .orderBy("started_at", "incident_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    uncovered_from = F.greatest("started_at", F.max("span_end").over(earlier_tickets))
+    both_starts = F.stack(F.lit(2), F.lit(True), "started_at", F.lit(False), "uncovered_from")
+    return tickets.withColumn("uncovered_from", uncovered_from).select(
+        "service_name", "incident_id", "span_end", both_starts.alias("is_whole", "span_start")
+    )
+
+
 def incident_order_impact(spark: SparkSession, data: str, now: datetime = EVENTS_END) -> DataFrame:
-    """Orders and revenue during each recorded incident, beside the time just before it."""
+    """What each recorded incident cost: its orders and revenue beside the time just before it."""
     return order_impact(read_incidents(spark, data), read_events(spark, data, ORDERS), now)
 
 
 def alert_rule_quality(spark: SparkSession, data: str) -> DataFrame:
-    """The fatal-error alert rule judged against the recorded incidents."""
+    """The fatal-error alert rule judged against the recorded incidents, for false alarms."""
     return rule_quality(read_events(spark, data, ERRORS), read_incidents(spark, data))

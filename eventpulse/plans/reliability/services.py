@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import (
     DAY,
     MINUTE,
     floor_time,
-    micros,
+    instant,
+    minute_of,
     seconds_between,
-    slot_number,
     utc_date,
 )
-from eventpulse.functions.columns import named
-from eventpulse.functions.text import lower_label
-from eventpulse.operators.sessions import with_sessions
-from eventpulse.plans.alerts import IS_FATAL
+from eventpulse.functions.text import signature_of
+from eventpulse.operators.sessions import with_session_no
+from eventpulse.plans.alerts import ERROR, WARN, is_fatal
 from eventpulse.sample_week import LAST_DAY
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ERRORS
@@ -29,61 +29,49 @@ _MINUTES_PER_DAY = DAY // MINUTE
 def errors_by_minute(errors: DataFrame) -> DataFrame:
     """The ``errors`` and ``fatals`` of each service per numbered ``minute`` in which it has any."""
     return (
-        errors.where("error_ts IS NOT NULL")
-        .groupBy("service_name", *named(minute=slot_number("error_ts", MINUTE)))
-        .agg(*named(errors="count(*)", fatals=f"count_if({IS_FATAL})"))
+        errors.where(F.isnotnull("error_ts"))
+        .groupBy("service_name", minute_of("error_ts"))
+        .agg(F.count("*").alias("errors"), F.count_if(is_fatal()).alias("fatals"))
     )
 
 
 def daily_scorecard(errors: DataFrame) -> DataFrame:
     """Per day and service: errors by severity, minutes with a fatal one, and the worst minute."""
-    return (
-        errors.where("error_ts IS NOT NULL")
-        .groupBy("service_name", *named(minute_start=floor_time("error_ts", MINUTE)))
-        .agg(
-            *named(
-                total="count(*)",
-                warnings="count_if(severity = 'WARN')",
-                errors="count_if(severity = 'ERROR')",
-                fatals=f"count_if({IS_FATAL})",
-            )
-        )
-        .groupBy(*named(error_date=utc_date("minute_start")), "service_name")
+    minutes = (
+        errors.where(F.isnotnull("error_ts"))
+        .groupBy("service_name", floor_time("error_ts", MINUTE).alias("minute_start"))
         .agg(
-            *named(
-                warn_count="sum(warnings)",
-                error_count="sum(errors)",
-                fatal_count="sum(fatals)",
-                other_count="sum(total - warnings - errors - fatals)",
-                fatal_minutes="count_if(fatals > 0)",
-                fatal_free_share=f"({_MINUTES_PER_DAY} - count_if(fatals > 0)) / {_MINUTES_PER_DAY}",
-                worst_minute="min_by(minute_start, struct(-total, minute_start))",
-                worst_minute_rows="max(total)",
-            )
+            F.count("*").alias("total"),
+            F.count_if(F.col("severity") == WARN).alias("warnings"),
+            F.count_if(F.col("severity") == ERROR).alias("errors"),
+            F.count_if(is_fatal()).alias("fatals"),
         )
     )
+    total, fatals = F.col("total"), F.col("fatals")
+    fatal_minutes = F.count_if(fatals > 0)
+    return minutes.groupBy(utc_date("minute_start").alias("error_date"), "service_name").agg(
+        F.sum("warnings").alias("warn_count"),
+        F.sum("errors").alias("error_count"),
+        F.sum(fatals).alias("fatal_count"),
+        F.sum(total - F.col("warnings") - F.col("errors") - fatals).alias("other_count"),
+        fatal_minutes.alias("fatal_minutes"),
+        ((_MINUTES_PER_DAY - fatal_minutes) / _MINUTES_PER_DAY).alias("fatal_free_share"),
+        F.min_by("minute_start", F.struct(-total, "minute_start")).alias("worst_minute"),
+        F.max(total).alias("worst_minute_rows"),
+    )
 
 
 def message_signatures(errors: DataFrame, new_since: datetime) -> DataFrame:
     """Group each service's errors by their headline, whatever its numbers, case and spacing.
 
-    The trace lines below a headline vary with the call path and don't make another kind of error.
     A kind ``is_new`` if it was first seen at ``new_since`` or later.
     """
-    headline = r"substring_index(error_message, '\n', 1)"
-    masked = rf"regexp_replace(regexp_replace({headline}, '[0-9]+', '#'), '[ \t]+', ' ')"
-    return (
-        errors.selectExpr("*", f"{masked} AS masked")
-        .groupBy("service_name", *named(signature=lower_label("masked", "")))
-        .agg(
-            *named(
-                occurrences="count(*)",
-                fatal_count=f"count_if({IS_FATAL})",
-                first_seen="min(error_ts)",
-                last_seen="max(error_ts)",
-                is_new=f"coalesce(unix_micros(min(error_ts)) >= {micros(new_since)}, false)",
-            )
-        )
+    return errors.groupBy("service_name", signature_of("error_message").alias("signature")).agg(
+        F.count("*").alias("occurrences"),
+        F.count_if(is_fatal()).alias("fatal_count"),
+        F.min("error_ts").alias("first_seen"),
+        F.max("error_ts").alias("last_seen"),
+        F.coalesce(F.min("error_ts") >= instant(new_since), F.lit(False)).alias("is_new"),
     )
 
 
@@ -92,36 +80,43 @@ def fatal_episodes(errors: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame:
 
     ``top_message`` is the most frequent message, and the least of several such.
     """
-    episode = ["service_name", "session_start", "session_end", "previous_session_end"]
-    by_frequency = "struct(error_message IS NULL, -alerts, error_message)"
+    by_frequency = F.struct(F.isnull("error_message"), -F.col("alerts"), "error_message")
+    previous_end = F.lag("ended_at").over(Window.partitionBy("service_name").orderBy("session_no"))
     return (
-        with_sessions(errors.where(IS_FATAL), ["service_name"], "error_ts", gap)
-        .groupBy(*episode, "error_message")
-        .agg(*named(alerts="count(*)"))
-        .groupBy(*episode)
-        .agg(*named(alert_count="sum(alerts)", top_message=f"min({by_frequency}).error_message"))
-        .select(
-            "service_name",
-            *named(started_at="session_start", ended_at="session_end"),
-            "alert_count",
-            "top_message",
-            *named(quiet_seconds=seconds_between("previous_session_end", "session_start")),
+        with_session_no(errors.where(is_fatal()), ["service_name"], "error_ts", gap)
+        .groupBy("service_name", "session_no", "error_message")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.min("error_ts").alias("first_ts"),
+            F.max("error_ts").alias("last_ts"),
+        )
+        .groupBy("service_name", "session_no")
+        .agg(
+            F.min("first_ts").alias("started_at"),
+            F.max("last_ts").alias("ended_at"),
+            F.sum("alerts").alias("alert_count"),
+            F.min(by_frequency)["error_message"].alias("top_message"),
         )
+        .withColumn("quiet_seconds", seconds_between(previous_end, "started_at"))
+        .drop("session_no")
     )
 
 
 def service_health_daily(spark: SparkSession, data: EventStore) -> DataFrame:
-    """A daily scorecard for each service."""
+    """A daily scorecard for each service, whose ``fatal_free_share`` stands in for availability."""
     return daily_scorecard(read_events(spark, data, ERRORS))
 
 
 def error_signatures(
     spark: SparkSession, data: EventStore, new_since: datetime = LAST_DAY
 ) -> DataFrame:
-    """The kinds of error of each service, flagging those first seen since ``new_since``."""
+    """The kinds of error of each service, flagging those first seen since ``new_since``.
+
+    This boils the error log down to a list short enough to read after a release.
+    """
     return message_signatures(read_events(spark, data, ERRORS), new_since)
 
 
 def alert_episodes(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Storms of fatal errors folded into one episode per service."""
+    """Storms of fatal errors folded into episodes, so that outages are counted and not alerts."""
     return fatal_episodes(read_events(spark, data, ERRORS))

@@ -1,21 +1,33 @@
-"""How clicks turn into orders: the daily funnel and last-click attribution."""
+"""How clicks turn into orders: funnels for the shop and for products, and attribution."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from eventpulse.functions.clock import utc_date
-from eventpulse.functions.columns import named
-from eventpulse.functions.text import CART_PAGE, CHECKOUT_PAGE, PRODUCT_PAGE
+from pyspark.sql import functions as F
+
+from eventpulse.functions.clock import DAY, utc_date
+from eventpulse.functions.columns import all_present, sum_or_zero
+from eventpulse.functions.money import order_cents
+from eventpulse.functions.text import (
+    CART_PAGE,
+    CHECKOUT_PAGE,
+    PRODUCT_PAGE,
+    parameter_of,
+    product_of,
+)
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.ordered import with_latest
 from eventpulse.plans.traffic.visits import VISIT_GAP
+from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS, ORDERS
 
-_VISITOR_DAY = ("funnel_date", "user_id")
+# The query parameter with which newsletters and banners tag their links.
+CAMPAIGN_PARAMETER = "from"
+
+_VISITOR_DAY = ("user_id", "day")
 
 
 def daily_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -24,46 +36,114 @@ def daily_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     One row per user and day is carried from step to step, so a step's events each meet one row.
     """
     viewed, carted, checked_out = (
-        _visitor_times(clicks.where(f"startswith(url, '{page}')"), "click_ts")
+        _visitor_days(clicks.where(F.col("url").startswith(page)), "click_ts")
         for page in (PRODUCT_PAGE, CART_PAGE, CHECKOUT_PAGE)
     )
-    reached = [viewed.groupBy(*_VISITOR_DAY).agg(*named(since="min(ts)"))]
-    for step in (carted, checked_out, _visitor_times(orders, "order_ts")):
-        in_turn = lookup(step, reached[-1], _VISITOR_DAY).where("ts >= since")
-        reached.append(in_turn.groupBy(*_VISITOR_DAY).agg(*named(since="min(ts)")))
+    reached = [viewed.groupBy(*_VISITOR_DAY).agg(F.min("ts").alias("since"))]
+    for step in (carted, checked_out, _visitor_days(orders, "order_ts")):
+        in_turn = lookup(step, reached[-1], _VISITOR_DAY).where(F.col("ts") >= F.col("since"))
+        reached.append(in_turn.groupBy(*_VISITOR_DAY).agg(F.min("ts").alias("since")))
     names = ("viewed", "carted", "checked_out", "ordered")
     return (
         union_all(users.withColumnRenamed("since", name) for name, users in zip(names, reached))
-        .groupBy("funnel_date")
-        .agg(*named(**{name: f"count({name})" for name in names}))
-        .selectExpr("*", "ordered / viewed AS conversion")
+        .groupBy(F.col("day").alias("funnel_date"))
+        .agg(*(F.count(name).alias(name) for name in names))
+        .withColumn("conversion", F.col("ordered") / F.col("viewed"))
     )
 
 
-def _visitor_times(events: DataFrame, time: str) -> DataFrame:
-    return events.where(f"user_id IS NOT NULL AND {time} IS NOT NULL").select(
-        "user_id", *named(funnel_date=utc_date(time), ts=time)
+def product_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day and viewed product: its viewers, and those of them who went on to order it."""
+    views = _visitor_days(clicks.where(F.col("url").startswith(PRODUCT_PAGE)), "click_ts")
+    events = union_all(
+        [views.withColumn("product_id", product_of("url")), _visitor_days(orders, "order_ts")]
+    )
+    return (
+        events.where(F.isnotnull("product_id"))
+        .groupBy(*_VISITOR_DAY, "product_id")
+        .agg(
+            F.count("click_ts").alias("views"),
+            (F.max("order_ts") >= F.min("click_ts")).alias("has_bought"),
+        )
+        .where(F.col("views") > 0)
+        .groupBy(F.col("day").alias("view_date"), "product_id")
+        .agg(
+            F.sum("views").alias("views"),
+            F.count("*").alias("viewers"),
+            F.count_if("has_bought").alias("buyers"),
+        )
+        .withColumn("conversion", F.col("buyers") / F.col("viewers"))
     )
 
 
-def attribute_orders(orders: DataFrame, clicks: DataFrame, within: timedelta = VISIT_GAP) -> DataFrame:
+def _visitor_days(events: DataFrame, time: str) -> DataFrame:
+    usable = events.where(all_present("user_id", time))
+    return usable.withColumns({"day": utc_date(time), "ts": F.col(time)})
+
+
+def attribute_orders(
+    orders: DataFrame, clicks: DataFrame, within: timedelta = VISIT_GAP
+) -> DataFrame:
     """Every order row with its user's last click up to ``within`` before it, if there is one."""
     return with_latest(
         orders.select("order_id", "user_id", "order_ts", "order_total"),
         "order_ts",
         clicks,
         "click_ts",
-        keys=["user_id"],
+        key="user_id",
         columns=["click_id", "url", "device_type"],
         within=within,
     )
 
 
+def attribute_to_campaigns(
+    orders: DataFrame, clicks: DataFrame, within: timedelta = DAY
+) -> DataFrame:
+    """Per day and campaign: its clicks, and the orders for which one was the last tagged click.
+
+    An order counts on the day of that click, and only if it came no more than ``within`` later.
+    """
+    tagged = materialize(
+        clicks.where(F.col("url").contains(f"{CAMPAIGN_PARAMETER}="))
+        .select("user_id", "click_ts", parameter_of("url", CAMPAIGN_PARAMETER).alias("campaign"))
+        .where(all_present("campaign", "click_ts"))
+    )
+    sales = orders.select("user_id", "order_ts", order_cents().alias("cents"))
+    credited = with_latest(sales, "order_ts", tagged, "click_ts", "user_id", ["campaign"], within)
+    return (
+        union_all([tagged, credited.where(F.isnotnull("campaign"))])
+        .groupBy(utc_date("click_ts").alias("click_date"), "campaign")
+        .agg(
+            F.count_if(F.isnull("order_ts")).alias("click_count"),
+            F.count("order_ts").alias("order_rows"),
+            sum_or_zero("cents").alias("revenue_cents"),
+        )
+        .withColumn("cents_per_click", F.col("revenue_cents") / F.col("click_count"))
+    )
+
+
 def conversion_funnel(spark: SparkSession, data: EventStore) -> DataFrame:
-    """The users per day who go from a product page through cart and checkout to an order."""
+    """The users per day who go from a product page through cart and checkout to an order.
+
+    When orders fall, the step at which the counts drop more than usual shows where to look.
+    """
     return daily_funnel(read_events(spark, data, CLICKS), read_events(spark, data, ORDERS))
 
 
+def product_view_conversion(spark: SparkSession, data: EventStore) -> DataFrame:
+    """The share of each product's daily viewers who order it.
+
+    A product that is viewed as ever but no longer bought is sold out, mispriced or broken.
+    """
+    return product_funnel(read_events(spark, data, CLICKS), read_events(spark, data, ORDERS))
+
+
 def order_last_click(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Each order with the page and device of its user's last click before it."""
+    """Each order with the page and device of its user's last click in the half hour before."""
     return attribute_orders(read_events(spark, data, ORDERS), read_events(spark, data, CLICKS))
+
+
+def campaign_revenue(spark: SparkSession, data: EventStore) -> DataFrame:
+    """The orders and revenue that each campaign's links brought in within a day of the click."""
+    orders, clicks = (read_events(spark, data, topic) for topic in (ORDERS, CLICKS))
+    return attribute_to_campaigns(orders, clicks)

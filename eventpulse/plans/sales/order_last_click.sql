@@ -5,5 +5,6 @@ LEFT JOIN click_events
  AND click_ts BETWEEN order_ts - INTERVAL 30 MINUTE AND order_ts
 QUALIFY row_number() OVER (
     PARTITION BY row_no
-    ORDER BY click_ts DESC, click_id DESC NULLS LAST, url DESC NULLS LAST, device_type DESC NULLS LAST
+    ORDER BY click_ts DESC,
+             click_id DESC NULLS LAST, url DESC NULLS LAST, device_type DESC NULLS LAST
 ) = 1

@@ -1,16 +1,18 @@
-"""Revenue by status, by product and by order value."""
+"""Revenue by status, by product and by order value, and why it changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, floor_time, utc_date
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.functions.money import is_finite, order_cents
 from eventpulse.functions.text import upper_label
-from eventpulse.operators.joins import lookup
-from eventpulse.operators.ordered import magnitude_block, over, with_running
+from eventpulse.operators.joins import lookup, union_all
+from eventpulse.operators.ordered import magnitude_block, with_running
 from eventpulse.operators.quantiles import approximate_quantiles
+from eventpulse.plans.orderdb.changes import CANCELLED
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ORDERS
 
@@ -20,67 +22,105 @@ def status_rollup(orders: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal from the day of the orders that have no time.
     """
+    level = F.when(F.grouping_id() == 0, "status").when(F.grouping_id() == 1, "day")
     return (
-        orders.withColumns(
-            {"order_date": utc_date("order_ts"), "status": upper_label("status", "UNKNOWN")}
-        )
-        .selectExpr("*", "if(status = 'CANCELLED', NULL, order_total) AS net_total")
+        orders.withColumn("order_date", utc_date("order_ts"))
+        .withColumn("status", upper_label("status", "UNKNOWN"))
+        .withColumn("net_total", F.when(F.col("status") != CANCELLED, F.col("order_total")))
         .rollup("order_date", "status")
         .agg(
-            *named(
-                level="CASE grouping_id() WHEN 0 THEN 'status' WHEN 1 THEN 'day' ELSE 'all' END",
-                orders_count="count(order_id)",
-                buyers="count(DISTINCT user_id)",
-                revenue="coalesce(sum(order_total), 0)",
-                net_revenue="coalesce(sum(net_total), 0)",
-            )
+            level.otherwise("all").alias("level"),
+            F.count("order_id").alias("orders_count"),
+            F.count_distinct("user_id").alias("buyers"),
+            sum_or_zero("order_total").alias("revenue"),
+            sum_or_zero("net_total").alias("net_revenue"),
         )
         .select("level", "order_date", "status", "orders_count", "buyers", "revenue", "net_revenue")
     )
 
 
+def product_days(orders: DataFrame) -> DataFrame:
+    """Order rows, units and cents of each product on each day on which it was ordered."""
+    return (
+        orders.where(all_present("product_id", "order_ts"))
+        .groupBy(utc_date("order_ts").alias("order_date"), "product_id")
+        .agg(
+            F.count("*").alias("order_rows"),
+            sum_or_zero("quantity").alias("units"),
+            F.sum(order_cents()).alias("revenue_cents"),
+        )
+    )
+
+
 def product_ranking(orders: DataFrame) -> DataFrame:
     """Each product's sales per day, with its rank, its share of the day and the day before.
 
     Ranks come from a running count over the day's distinct revenues, so no task has to sort all
     products of a day.
     """
-    sales = (
-        orders.dropna(subset=["product_id", "order_ts"])
-        .withColumn("cents", order_cents())
-        .groupBy(*named(order_date=utc_date("order_ts")), "product_id")
-        .agg(
-            *named(
-                order_rows="count(*)", units="coalesce(sum(quantity), 0)", revenue_cents="sum(cents)"
-            )
-        )
-    )
+    sales, cents = product_days(orders), F.col("revenue_cents")
     standings = with_running(
-        sales.groupBy("order_date", "revenue_cents").agg(*named(tied="count(*)")),
+        sales.groupBy("order_date", cents).agg(F.count("*").alias("tied")),
         ["order_date"],
         "revenue_cents",
         magnitude_block("revenue_cents"),
-        running={"not_better": ("sum", "tied")},
-        overall={"products": ("sum", "tied"), "day_cents": ("sum", "tied * revenue_cents")},
+        running={"not_better": (F.sum, "tied")},
+        overall={"products": (F.sum, "tied"), "day_cents": (F.sum, F.col("tied") * cents)},
     )
-    day_before = over(["product_id"], "order_date", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    compared = sales.selectExpr("*", f"sum(revenue_cents) {day_before} AS earlier_cents")
-    return lookup(compared, standings, ["order_date", "revenue_cents"]).selectExpr(
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("order_date"))
+    compared = sales.withColumn("earlier_cents", F.sum(cents).over(by_day.rangeBetween(-1, -1)))
+    return lookup(compared, standings, ["revenue_cents", "order_date"]).select(
         *sales.columns,
-        "1 + products - not_better AS day_rank",
-        "try_divide(revenue_cents, day_cents) AS day_share",
-        "coalesce(earlier_cents, 0) AS previous_day_cents",
+        (F.col("products") - F.col("not_better") + 1).alias("day_rank"),
+        F.try_divide(cents, "day_cents").alias("day_share"),
+        F.coalesce("earlier_cents", F.lit(0)).alias("previous_day_cents"),
+    )
+
+
+def explain_change(orders: DataFrame) -> DataFrame:
+    """Split the change in revenue between each two consecutive trading days into three parts.
+
+    For a product sold on both days, ``from_volume`` is its change in units at the earlier day's
+    mean price, rounded down to cents, and ``from_price`` is the rest. ``from_range`` is the change
+    of all other products. The three add up to the whole change exactly.
+    """
+    sales = product_days(orders)
+    day_before = sales.select(
+        F.date_add("order_date", 1).alias("order_date"),
+        "product_id",
+        F.col("units").alias("previous_units"),
+        F.col("revenue_cents").alias("previous_cents"),
+    )
+    amounts = ("units", "revenue_cents", "previous_units", "previous_cents")
+    units, cents, previous_units, previous_cents = map(F.col, amounts)
+    is_comparable = (units > 0) & (previous_units > 0)
+    change = F.zeroifnull(cents) - F.zeroifnull(previous_cents)
+    from_volume = F.floor((units - previous_units) * F.try_divide(previous_cents, previous_units))
+    return (
+        union_all([sales, day_before])
+        .groupBy("order_date", "product_id")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .groupBy("order_date")
+        .agg(
+            F.sum(previous_cents).alias("previous_cents"),
+            sum_or_zero(F.when(is_comparable, from_volume)).alias("from_volume"),
+            sum_or_zero(F.when(is_comparable, change - from_volume)).alias("from_price"),
+            F.sum(F.when(is_comparable, 0).otherwise(change)).alias("from_range"),
+            F.sum(cents).alias("revenue_cents"),
+        )
+        .where(all_present("previous_cents", "revenue_cents"))
     )
 
 
 def value_percentiles(orders: DataFrame) -> DataFrame:
-    """The hourly distribution of order totals, which a few mispriced orders can't distort."""
+    """The hourly distribution of the finite order totals."""
     return (
-        orders.where("order_ts IS NOT NULL")
-        .where(is_finite("order_total"))
-        .groupBy(*named(hour_start=floor_time("order_ts", HOUR)))
+        orders.where(F.isnotnull("order_ts") & is_finite("order_total"))
+        .groupBy(floor_time("order_ts", HOUR).alias("hour_start"))
         .agg(
-            *named(order_rows="count(*)", mean_total="avg(order_total)", max_total="max(order_total)"),
+            F.count("*").alias("order_rows"),
+            F.avg("order_total").alias("mean_total"),
+            F.max("order_total").alias("max_total"),
             *approximate_quantiles("order_total", p50_total=0.5, p90_total=0.9, p99_total=0.99),
         )
     )
@@ -92,10 +132,15 @@ def revenue_by_status_rollup(spark: SparkSession, data: EventStore) -> DataFrame
 
 
 def product_daily_revenue(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Products ranked by revenue for each day."""
+    """All products ranked by revenue for each day, with their share and the day before."""
     return product_ranking(read_events(spark, data, ORDERS))
 
 
+def revenue_bridge(spark: SparkSession, data: EventStore) -> DataFrame:
+    """Why revenue moved from one day to the next: more units, other prices or other products."""
+    return explain_change(read_events(spark, data, ORDERS))
+
+
 def order_value_percentiles(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Estimated percentiles of the order value for each hour."""
+    """Hourly percentiles of the order value, which mispriced orders can't distort like the mean."""
     return value_percentiles(read_events(spark, data, ORDERS))

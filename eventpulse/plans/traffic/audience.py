@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import DAY, HOUR, floor_time, slot_number, slot_start, utc_date
-from eventpulse.functions.columns import named
-from eventpulse.operators.ordered import over
+from eventpulse.functions.clock import DAY, HOUR, floor_time, shifted, utc_date
+from eventpulse.functions.columns import all_present
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.tables import Table, by_day
 from eventpulse.sources.topics import CLICKS
@@ -22,34 +22,35 @@ VISITOR_SKETCHES = Table(
 _SKETCH_BITS = 14
 _WEEK_DAYS = 7
 # The epoch began on a Thursday, three days after a Monday.
-_EPOCH_WEEKDAY = 3
+_EPOCH_SINCE_MONDAY = 3 * DAY
 
 
 def hourly_sketches(clicks: DataFrame) -> DataFrame:
     """Each hour's clicks, and a HyperLogLog sketch of its users that merges with other hours."""
     # The sketch skips empty text, which is a user like any other, so it is fed hashes.
-    sketch = f"hll_sketch_agg(xxhash64(user_id), {_SKETCH_BITS})"
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     return (
-        clicks.where("user_id IS NOT NULL AND click_ts IS NOT NULL")
-        .groupBy(*named(hour_start=floor_time("click_ts", HOUR)))
-        .agg(*named(click_count="count(*)", users_sketch=sketch))
+        clicks.where(all_present("user_id", "click_ts"))
+        .groupBy(floor_time("click_ts", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("click_count"), sketch.alias("users_sketch"))
     )
 
 
 def users_by_period(sketches: DataFrame) -> DataFrame:
     """Clicks and estimated users per hour, day and week from Monday, from the sketches alone."""
-    monday = f"day - pmod(day + {_EPOCH_WEEKDAY}, {_WEEK_DAYS})"
-    periods = "stack(3, 'hour', hour_start, 'day', day_start, 'week', week_start)"
+    thursday = floor_time(shifted("hour_start", _EPOCH_SINCE_MONDAY), _WEEK_DAYS * DAY)
+    starts = {
+        "hour": F.col("hour_start"),
+        "day": floor_time("hour_start", DAY),
+        "week": shifted(thursday, -_EPOCH_SINCE_MONDAY),
+    }
     return (
-        sketches.withColumn("day", slot_number("hour_start", DAY))
-        .withColumns({"day_start": slot_start("day", DAY), "week_start": slot_start(monday, DAY)})
-        .selectExpr("*", f"{periods} AS (grain, period_start)")
+        sketches.withColumns(starts)
+        .unpivot(["click_count", "users_sketch"], list(starts), "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
-            *named(
-                click_count="sum(click_count)",
-                users_approx="hll_sketch_estimate(hll_union_agg(users_sketch))",
-            )
+            F.sum("click_count").alias("click_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users_approx"),
         )
     )
 
@@ -60,37 +61,42 @@ def daily_audience(clicks: DataFrame) -> DataFrame:
     An active day stands for its user until their next one, a week at most. Each user thus counts
     once per date, and the weekly figure needs no second distinct count.
     """
-    in_order = over(["user_id"], "day")
-    covered = f"least({_WEEK_DAYS}, datediff(lead(day) {in_order}, day))"
+    in_order = Window.partitionBy("user_id").orderBy("day")
+    days_away = F.datediff("day", F.lag("day").over(in_order))
+    days_covered = F.least(F.datediff(F.lead("day").over(in_order), "day"), F.lit(_WEEK_DAYS))
+    is_active = F.col("ahead") == 0
     return (
-        clicks.where("user_id IS NOT NULL AND click_ts IS NOT NULL")
-        .select("user_id", *named(day=utc_date("click_ts")))
+        clicks.where(all_present("user_id", "click_ts"))
+        .select("user_id", utc_date("click_ts").alias("day"))
         .distinct()
-        .selectExpr("day", f"datediff(day, lag(day) {in_order}) AS away", f"{covered} AS covered")
-        .selectExpr("*", "explode(sequence(0, covered - 1)) AS ahead")
-        .groupBy(*named(activity_date="date_add(day, ahead)"))
+        .withColumns({"away": days_away, "covered": days_covered})
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
+        .groupBy(F.date_add("day", "ahead").alias("activity_date"))
         .agg(
-            *named(
-                active_users="count_if(ahead = 0)",
-                new_users="count_if(ahead = 0 AND away IS NULL)",
-                retained_users="count_if(ahead = 0 AND away = 1)",
-                weekly_users="count(*)",
-            )
+            F.count_if(is_active).alias("active_users"),
+            F.count_if(is_active & F.isnull("away")).alias("new_users"),
+            F.count_if(is_active & (F.col("away") == 1)).alias("retained_users"),
+            F.count("*").alias("weekly_users"),
         )
-        .where("active_users > 0")
-        .selectExpr("*", "active_users / weekly_users AS stickiness")
+        .where(F.col("active_users") > 0)
+        .withColumn("stickiness", F.col("active_users") / F.col("weekly_users"))
     )
 
 
 def active_users_rollup(
     spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store hourly visitor sketches, and answer hours, days and weeks from that table."""
+    """Store hourly visitor sketches, and answer hours, days and weeks from that table.
+
+    Distinct counts can't be added up, but their sketches can be merged. So no longer period ever
+    needs the clicks again.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.replace_partitions(VISITOR_SKETCHES, hourly_sketches(read_events(spark, data, CLICKS)))
+    sketches = hourly_sketches(read_events(spark, data, CLICKS))
+    warehouse.replace_partitions(VISITOR_SKETCHES, sketches)
     return users_by_period(warehouse.read(VISITOR_SKETCHES))
 
 
 def daily_active_users(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Exact daily, new, retained and trailing seven-day active users."""
+    """Exact daily, new, retained and trailing seven-day active users, to follow loyalty."""
     return daily_audience(read_events(spark, data, CLICKS))

@@ -1,12 +1,13 @@
 WITH paused AS (
     SELECT *,
-           click_ts > lag(click_ts) OVER (PARTITION BY user_id ORDER BY click_ts) + INTERVAL 30 MINUTE
-               AS is_break
+           click_ts > lag(click_ts) OVER (PARTITION BY user_id ORDER BY click_ts)
+               + INTERVAL 30 MINUTE AS is_break
     FROM click_events
     WHERE user_id IS NOT NULL AND click_ts IS NOT NULL
 ), numbered AS (
     SELECT *,
-           1 + count(*) FILTER (is_break) OVER (PARTITION BY user_id ORDER BY click_ts) AS session_no
+           1 + count(*) FILTER (is_break) OVER (PARTITION BY user_id ORDER BY click_ts)
+               AS session_no
     FROM paused
 ), bounded AS (
     SELECT *, min(click_ts) OVER visit AS session_start, max(click_ts) OVER visit AS session_end

@@ -8,7 +8,8 @@ WITH active AS (
            count(*) FILTER (seen_before IS NULL) AS new_users,
            count(*) FILTER (seen_before = seen_on - 1) AS retained_users
     FROM (
-        SELECT *, lag(seen_on) OVER (PARTITION BY user_id ORDER BY seen_on) AS seen_before FROM active
+        SELECT *, lag(seen_on) OVER (PARTITION BY user_id ORDER BY seen_on) AS seen_before
+        FROM active
     )
     GROUP BY ALL
 ), weekly AS (

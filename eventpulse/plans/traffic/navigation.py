@@ -1,51 +1,75 @@
-"""Where visitors go next: moves between pages, and the chance of reaching the cart."""
+"""Where visitors go next: moves between pages, outcomes of searches, and ways to the cart."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import micros
-from eventpulse.functions.columns import named
-from eventpulse.functions.text import CART_PAGE, page_of, path_of
+from eventpulse.functions.clock import micros, micros_between
+from eventpulse.functions.columns import all_present, sum_or_zero
+from eventpulse.functions.text import CART_PAGE, SEARCH_PAGE, page_of, parameter_of, path_of
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.ordered import time_block, with_next
+from eventpulse.operators.skew import per_key
 from eventpulse.plans.traffic.visits import VISIT_GAP
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
 
-_IS_CART = f"startswith(source, '{CART_PAGE}')"
 
+def click_moves(clicks: DataFrame, place: Column) -> DataFrame:
+    """One move for each distinct click, from its ``source`` to a ``target`` some ``seconds`` later.
 
-def count_moves(clicks: DataFrame, place: Column) -> DataFrame:
-    """Count the ``moves`` from each ``source`` to each ``target``, with their ``mean_seconds``.
-
-    ``place`` says where a click is. Every distinct click makes one move: to its user's next click,
-    or to a null target if the visit ends there. The result is materialized.
+    ``place`` says where a click is. The target is the place of the user's next click, or null if
+    the visit ends.
     """
-    placed = (
-        clicks.where("user_id IS NOT NULL AND url IS NOT NULL AND click_ts IS NOT NULL")
-        .distinct()
-        .withColumn("place", place)
-    )
-    followed = with_next(
-        placed, ["user_id"], "click_ts, click_id, url", time_block("click_ts"), ["place", "click_ts"]
-    )
-    return materialize(
-        followed.selectExpr(
-            "place AS source",
-            "unix_micros(next.click_ts) - unix_micros(click_ts) AS pause",
-            f"if(pause <= {micros(VISIT_GAP)}, next.place, NULL) AS target",
+
+    def follow(part: DataFrame, is_busy: bool) -> DataFrame:
+        return with_next(
+            part.distinct().withColumn("source", place),
+            keys=["user_id"],
+            order=["click_ts", "click_id", "url"],
+            block=time_block("click_ts") if is_busy else None,
+            columns=["source", "click_ts"],
         )
-        .groupBy("source", "target")
-        .agg(*named(moves="count(*)", mean_seconds="if(target IS NULL, NULL, avg(pause) / 1e6)"))
+
+    pause = micros_between("click_ts", "next.click_ts")
+    goes_on = pause <= micros(VISIT_GAP)
+    usable = clicks.where(all_present("user_id", "url", "click_ts"))
+    return per_key(usable, "user_id", follow).select(
+        "url",
+        "source",
+        F.when(goes_on, F.col("next.source")).alias("target"),
+        F.when(goes_on, pause / 1e6).alias("seconds"),
     )
 
 
 def page_flows(clicks: DataFrame) -> DataFrame:
     """The moves between kinds of page, each with its share of all moves from that page."""
-    return _with_share(count_moves(clicks, page_of("url"))).selectExpr(
-        "source AS from_page", "target AS to_page", "moves", "share", "mean_seconds"
+    return _with_share(_count_moves(clicks, page_of("url"))).select(
+        F.col("source").alias("from_page"),
+        F.col("target").alias("to_page"),
+        "moves",
+        "share",
+        "mean_seconds",
+    )
+
+
+def search_outcomes(clicks: DataFrame) -> DataFrame:
+    """Per search term, how often the next click was a product, another search, or none."""
+    target = F.col("target")
+    return (
+        click_moves(clicks, page_of("url"))
+        .where(F.col("url").startswith(SEARCH_PAGE))
+        .groupBy(parameter_of("url", "q").alias("term"))
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(target == "product").alias("opened_product"),
+            F.count_if(target == "search").alias("searched_again"),
+            F.count_if(target.isNull()).alias("left_shop"),
+        )
+        .where(F.isnotnull("term"))
+        .withColumn("success_share", F.col("opened_product") / F.col("searches"))
     )
 
 
@@ -55,31 +79,39 @@ def cart_reach(clicks: DataFrame, max_clicks: int = 10) -> DataFrame:
     Visitors are taken to move like the observed ones, whatever their past. Chances flow backwards
     from the carts along the counted moves, one join per click, so the clicks are read only once.
     """
-    moves = count_moves(clicks, path_of("url"))
+    is_cart = F.col("source").startswith(CART_PAGE)
+    moves = _count_moves(clicks, path_of("url"))
+    onward = _with_share(moves).where(F.isnotnull("target") & ~is_cart)
     # A cart leads only to itself, so its chance stays 1.
-    links = materialize(
-        _with_share(moves)
-        .where(f"target IS NOT NULL AND NOT {_IS_CART}")
-        .select("source", "target", "share")
-        .union(moves.where(_IS_CART).selectExpr("source", "source", "1.0D").distinct())
-    )
-    chances = links.where(_IS_CART).selectExpr("source", "share AS chance")
+    loops = moves.where(is_cart).select("source", "source", F.lit(1.0)).distinct()
+    links = materialize(onward.select("source", "target", "share").union(loops))
+
+    chances = links.where(is_cart).select("source", F.col("share").alias("chance"))
     for _ in range(max_clicks):
         chances = (
             lookup(links, chances.withColumnRenamed("source", "target"), ["target"])
             .groupBy("source")
-            .agg(*named(chance="sum(share * chance)"))
+            .agg(F.sum(F.col("share") * F.col("chance")).alias("chance"))
         )
     return (
         union_all([moves, chances])
-        .groupBy(*named(path="source"))
-        .agg(*named(views="sum(moves)", reach_probability="least(coalesce(max(chance), 0), 1)"))
+        .groupBy(F.col("source").alias("path"))
+        .agg(
+            F.sum("moves").alias("views"),
+            F.least(sum_or_zero("chance"), F.lit(1.0)).alias("reach_probability"),
+        )
     )
 
 
+def _count_moves(clicks: DataFrame, place: Column) -> DataFrame:
+    pairs = click_moves(clicks, place).groupBy("source", "target")
+    counts = pairs.agg(F.count("*").alias("moves"), F.avg("seconds").alias("mean_seconds"))
+    return materialize(counts)
+
+
 def _with_share(moves: DataFrame) -> DataFrame:
-    totals = moves.groupBy("source").agg(*named(total="sum(moves)"))
-    return lookup(moves, totals, ["source"]).selectExpr("*", "moves / total AS share")
+    totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
+    return lookup(moves, totals, ["source"]).withColumn("share", F.col("moves") / F.col("total"))
 
 
 def page_transitions(spark: SparkSession, data: EventStore) -> DataFrame:
@@ -87,6 +119,11 @@ def page_transitions(spark: SparkSession, data: EventStore) -> DataFrame:
     return page_flows(read_events(spark, data, CLICKS))
 
 
+def search_term_outcomes(spark: SparkSession, data: EventStore) -> DataFrame:
+    """What visitors do after each search term, to find the terms that the shop fails to answer."""
+    return search_outcomes(read_events(spark, data, CLICKS))
+
+
 def cart_reach_probability(spark: SparkSession, data: EventStore) -> DataFrame:
     """Every address scored by the chance of reaching the cart from it, to find dead ends."""
     return cart_reach(read_events(spark, data, CLICKS))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, floor_time, utc_date
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import all_present
 from eventpulse.functions.text import lower_label, page_of
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
@@ -22,17 +23,15 @@ def page_device_traffic(clicks: DataFrame) -> DataFrame:
     """Hourly clicks and exact visitors by page and device; null stands for all of them."""
     levels = (["page", "device"], ["page"], ["device"], [])
     return (
-        clicks.where("click_ts IS NOT NULL")
+        clicks.where(F.isnotnull("click_ts"))
         .select(
+            floor_time("click_ts", HOUR).alias("hour_start"),
+            page_of("url").alias("page"),
+            lower_label("device_type", "unknown").alias("device"),
             "user_id",
-            *named(
-                hour_start=floor_time("click_ts", HOUR),
-                page=page_of("url"),
-                device=lower_label("device_type", "unknown"),
-            ),
         )
         .groupingSets([["hour_start", *level] for level in levels], "hour_start", "page", "device")
-        .agg(*named(click_count="count(*)", visitors="count(DISTINCT user_id)"))
+        .agg(F.count("*").alias("click_count"), F.count_distinct("user_id").alias("visitors"))
     )
 
 
@@ -41,12 +40,13 @@ def heavy_hitters(clicks: DataFrame) -> DataFrame:
 
     Each task sends one sketch of bounded size per day, so the long tail is never shuffled.
     """
+    top = F.call_function("approx_top_k", F.col("url"), F.lit(_MOST_REPORTED), F.lit(_COUNTERS))
     return (
-        clicks.where("url IS NOT NULL AND click_ts IS NOT NULL")
-        .groupBy(*named(click_date=utc_date("click_ts")))
-        .agg(*named(top=f"approx_top_k(url, {_MOST_REPORTED}, {_COUNTERS})", day_clicks="count(*)"))
-        .selectExpr("click_date", "inline(top) AS (url, clicks_approx)", "day_clicks")
-        .where(f"clicks_approx >= {_REPORTED_SHARE} * day_clicks")
+        clicks.where(all_present("url", "click_ts"))
+        .groupBy(utc_date("click_ts").alias("click_date"))
+        .agg(top.alias("top"), F.count("*").alias("day_clicks"))
+        .select("click_date", F.inline("top").alias("url", "clicks_approx"), "day_clicks")
+        .where(F.col("clicks_approx") >= _REPORTED_SHARE * F.col("day_clicks"))
     )
 
 
@@ -56,5 +56,5 @@ def traffic_by_page_device(spark: SparkSession, data: EventStore) -> DataFrame:
 
 
 def heavy_hitter_urls(spark: SparkSession, data: EventStore) -> DataFrame:
-    """The addresses that draw a notable share of each day's clicks."""
+    """The addresses that draw a notable share of each day's clicks, worth caching or a look."""
     return heavy_hitters(read_events(spark, data, CLICKS))

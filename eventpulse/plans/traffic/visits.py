@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, seconds_between
-from eventpulse.functions.columns import named
-from eventpulse.operators.sessions import SESSION_COLUMNS, with_sessions
+from eventpulse.operators.sessions import with_session_no
+from eventpulse.operators.skew import per_key
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
 
@@ -20,30 +21,32 @@ def visits(clicks: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     Of simultaneous clicks, the least address is the entry and the greatest the exit.
     """
-    visit = ["user_id", *SESSION_COLUMNS]
-    return (
-        with_sessions(clicks.where("user_id IS NOT NULL"), ["user_id"], "click_ts", gap)
-        .groupBy(*visit, "url")
-        .agg(
-            *named(
-                clicks="count(*)",
-                is_entry="any(click_ts = session_start)",
-                is_exit="any(click_ts = session_end)",
+
+    def summarize(part: DataFrame, is_busy: bool) -> DataFrame:
+        start, end = F.min("first_ts"), F.max("last_ts")
+        return (
+            with_session_no(part, ["user_id"], "click_ts", gap, is_busy)
+            .groupBy("user_id", "session_no", "url")
+            .agg(
+                F.count("*").alias("clicks"),
+                F.min("click_ts").alias("first_ts"),
+                F.max("click_ts").alias("last_ts"),
             )
-        )
-        .groupBy(*visit)
-        .agg(
-            *named(
-                duration_seconds=seconds_between("session_start", "session_end"),
-                click_count="sum(clicks)",
-                distinct_urls="count(url)",
-                entry_url="min(if(is_entry, url, NULL))",
-                exit_url="max(if(is_exit, url, NULL))",
+            .groupBy("user_id", "session_no")
+            .agg(
+                start.alias("session_start"),
+                end.alias("session_end"),
+                seconds_between(start, end).alias("duration_seconds"),
+                F.sum("clicks").alias("click_count"),
+                F.count("url").alias("distinct_urls"),
+                F.min(F.struct("first_ts", F.isnull("url"), "url"))["url"].alias("entry_url"),
+                F.max(F.struct("last_ts", "url"))["url"].alias("exit_url"),
             )
         )
-    )
+
+    return per_key(clicks.where(F.isnotnull("user_id")), "user_id", summarize)
 
 
 def click_sessions(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Each user's stored clicks cut into visits."""
+    """Each user's stored clicks cut into visits, which end after half an hour without a click."""
     return visits(read_events(spark, data, CLICKS))

@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins by hashing instead of sorting wherever every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -87,6 +89,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside the block; lost parts are computed again.
+
+    This leaves no files behind, which suits the micro-batches of a stream that never ends.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` exists on whichever file system it names."""
     file_system, resolved = _resolve(spark, path)

@@ -10,8 +10,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
-from eventpulse.session import PARQUET_WRITE_CONF, path_exists, scoped_conf
+from eventpulse.functions.clock import HOUR, micros
+from eventpulse.functions.columns import all_present
+from eventpulse.session import PARQUET_WRITE_CONF, materialize, path_exists, scoped_conf
 from eventpulse.sources.recorded import (
     CHANGE_FEED,
     CHANGE_SCHEMA,
@@ -19,12 +20,12 @@ from eventpulse.sources.recorded import (
     records_path,
     table_path,
 )
-from eventpulse.sources.topics import RECORD_SCHEMA, Topic
+from eventpulse.sources.topics import RECORD_SCHEMA, Topic, schema_text
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
-_END_OFFSET_SCHEMA = "msg_partition BIGINT, end_offset BIGINT"
+_FILE_COLUMNS = {"file_path": "STRING", "file_modification_time": "TIMESTAMP"}
 # monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
 
@@ -33,7 +34,7 @@ class Broker(Protocol):
     """What the streams need from a transport. Records have the layout ``RECORD_SCHEMA``."""
 
     def subscribe(self, topic: Topic, checkpoint: str) -> DataFrame:
-        """Stream the records of ``topic`` to the query that keeps its progress in ``checkpoint``."""
+        """Stream the records of ``topic`` to the query whose progress is in ``checkpoint``."""
 
     def subscribe_changes(self) -> DataFrame:
         """Stream the change feed of the order database from its beginning."""
@@ -83,12 +84,10 @@ class KafkaBroker:
 def records_from_kafka(rows: DataFrame) -> DataFrame:
     """Bring rows of the Kafka connector into the record layout."""
     return rows.select(
-        *named(
-            msg_offset="`offset`",
-            msg_partition="bigint(`partition`)",
-            broker_ts="`timestamp`",
-            value="string(value)",
-        )
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("bigint").alias("msg_partition"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("value").cast("string").alias("value"),
     )
 
 
@@ -96,7 +95,7 @@ def changes_from_records(records: DataFrame) -> DataFrame:
     """Read database changes sent as JSON; records that name no change of an order are skipped."""
     change = F.from_json("value", CHANGE_SCHEMA, {"timeZone": "UTC"})
     changes = records.select(F.inline(F.array(change)))
-    return changes.where("change_seq IS NOT NULL AND order_id IS NOT NULL AND op IS NOT NULL")
+    return changes.where(all_present("change_seq", "order_id", "op"))
 
 
 @dataclass(frozen=True)
@@ -112,24 +111,18 @@ class FolderBroker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, topic: Topic, checkpoint: str) -> DataFrame:
-        records = self._stream(records_path(self.folder, topic), RECORD_SCHEMA)
-        # The end of the backlog is noted once, so every restart skips the same records.
+        path = records_path(self.folder, topic)
+        records = self._stream(path, RECORD_SCHEMA)
+        # The files of the backlog are noted once, so every restart skips the same records.
         note = f"{checkpoint}/backlog/{topic.name}"
         if not path_exists(self.spark, f"{note}/_SUCCESS"):
-            if self.start == EARLIEST or path_exists(self.spark, f"{checkpoint}/metadata"):
+            has_started = path_exists(self.spark, f"{checkpoint}/metadata")
+            if self.start == EARLIEST or has_started or not path_exists(self.spark, path):
                 return records
-            self._end_offsets(topic).write.mode("append").parquet(note)
-        backlog = (
-            self.spark.read.schema(_END_OFFSET_SCHEMA)
-            .parquet(note)
-            .groupBy("msg_partition")
-            .agg(*named(end_offset="max(end_offset)"))
-        )
-        return (
-            records.join(backlog, "msg_partition", "left")
-            .where("end_offset IS NULL OR msg_offset >= end_offset")
-            .select(*records.columns)
-        )
+            files = self.spark.read.format("binaryFile").load(path).select("_metadata.*")
+            files.select(*_FILE_COLUMNS).write.mode("append").parquet(note)
+        backlog = self.spark.read.schema(schema_text(_FILE_COLUMNS)).parquet(note)
+        return _without_files(records, backlog)
 
     def subscribe_changes(self) -> DataFrame:
         return self._stream(table_path(self.folder, CHANGE_FEED), CHANGE_SCHEMA)
@@ -138,28 +131,27 @@ class FolderBroker:
         """Let each task write one topic partition, continuing that partition's offsets."""
         numbered = messages.select(
             "value",
-            *named(
-                msg_partition="bigint(spark_partition_id())",
-                row_number=f"monotonically_increasing_id() & {_ROW_NUMBER_MASK}",
-            ),
+            F.spark_partition_id().cast("bigint").alias("msg_partition"),
+            F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK).alias("row_no"),
         )
-        # One row per topic partition.
-        ends = F.broadcast(self._end_offsets(topic))
-        records = numbered.join(ends, "msg_partition", "left").selectExpr(
-            "coalesce(end_offset, 0) + row_number AS msg_offset",
+        path, offset = records_path(self.folder, topic), F.col("row_no")
+        if path_exists(self.spark, path):
+            # Written out, the offsets have a known size, and Spark broadcasts them if it is small.
+            numbered = numbered.join(materialize(self._end_offsets(topic)), "msg_partition", "left")
+            offset += F.coalesce("end_offset", F.lit(0))
+        records = numbered.select(
+            offset.alias("msg_offset"),
             "msg_partition",
-            "date_trunc('MILLISECOND', current_timestamp()) AS broker_ts",
+            F.date_trunc("MILLISECOND", F.current_timestamp()).alias("broker_ts"),
             "value",
         )
         with scoped_conf(self.spark, PARQUET_WRITE_CONF):
-            records.write.mode("append").parquet(records_path(self.folder, topic))
+            records.write.mode("append").parquet(path)
 
     def _end_offsets(self, topic: Topic) -> DataFrame:
         """One row per topic partition, with the offset that its next record will get."""
-        if not path_exists(self.spark, records_path(self.folder, topic)):
-            return self.spark.sql("SELECT 0L AS msg_partition, 0L AS end_offset WHERE false")
         records = read_records(self.spark, self.folder, topic)
-        return records.groupBy("msg_partition").agg(*named(end_offset="max(msg_offset) + 1"))
+        return records.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
 
     def _stream(self, path: str, schema: str) -> DataFrame:
         # Spark streams a plain path only if it is an existing folder. A pattern with a single
@@ -168,3 +160,17 @@ class FolderBroker:
         literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
         reader = self.spark.readStream.schema(schema).options(**self.options)
         return reader.parquet(f"{literal_parent}/{{{name}}}")
+
+
+def _without_files(records: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Drop the records of the ``backlog`` files, without even opening those well before its end."""
+    (newest,) = backlog.agg(F.unix_micros(F.max("file_modification_time"))).first()
+    if newest is None:
+        return records
+    horizon = F.timestamp_micros(F.lit(newest - micros(HOUR)))
+    return (
+        records.where(F.col("_metadata.file_modification_time") >= horizon)
+        .withColumn("file_path", F.col("_metadata.file_path"))
+        .join(backlog.where(F.col("file_modification_time") >= horizon), "file_path", "left_anti")
+        .select(*records.columns)
+    )

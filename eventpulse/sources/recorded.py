@@ -8,9 +8,12 @@ and ``service_incidents``. Schemas are declared, so no job waits for Spark to in
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import as_utc, instant
 from eventpulse.sources.tables import DETAIL_TABLES
 from eventpulse.sources.topics import RECORD_SCHEMA, Topic, schema_text
 from eventpulse.sources.warehouse import Warehouse
@@ -49,7 +52,19 @@ def read_events(spark: SparkSession, data: EventStore, topic: Topic) -> DataFram
         return data.read(DETAIL_TABLES[topic])
     path = table_path(data, f"{topic.event}_events")
     events = spark.read.schema(schema_text(topic.event_columns)).parquet(path)
-    return events.select("*", *named(**topic.derived)) if topic.derived else events
+    return topic.with_derived(events)
+
+
+def read_period(
+    spark: SparkSession, data: EventStore, topic: Topic, start: datetime, end: datetime
+) -> DataFrame:
+    """Read the stored detail rows from ``start`` to just before ``end``, skipping other days."""
+    if isinstance(data, Warehouse):
+        events = data.read_days(DETAIL_TABLES[topic], as_utc(start).date(), as_utc(end).date())
+    else:
+        events = read_events(spark, data, topic)
+    time = F.col(topic.time_column)
+    return events.where((time >= instant(start)) & (time < instant(end)))
 
 
 def read_records(spark: SparkSession, data: str, topic: Topic) -> DataFrame:

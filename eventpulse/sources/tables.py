@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import utc_date
+from eventpulse.functions.columns import is_among
 from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS
 
 
@@ -23,9 +24,7 @@ class Partitioning:
 
     def is_in(self, values: Collection) -> Column:
         """A filter for the partitions ``values``, among which may be the null partition."""
-        column = F.col(self.column)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
+        return is_among(self.column, values)
 
 
 def by_day(time: str) -> Partitioning:
@@ -33,14 +32,22 @@ def by_day(time: str) -> Partitioning:
     return Partitioning("event_date", "DATE", partial(utc_date, time))
 
 
+def by_hash(key: str, buckets: int = 64) -> Partitioning:
+    """Hash buckets of ``key``, for tables that are searched by key and not by time."""
+    return Partitioning("key_bucket", "INT", lambda: F.pmod(F.hash(key), buckets))
+
+
 def by_id_range(id_column: str, digits: int = 6, buckets: int = 4096) -> Partitioning:
     """Hash buckets that keep together the ids that differ only in their last ``digits``.
 
     Ids rise with time and most updates concern recent rows, so a merge rewrites few buckets.
     """
-    stem = f"left({id_column}, length({id_column}) - {digits})"
-    bucket = f"int(pmod(xxhash64({stem}), {buckets}))"
-    return Partitioning("id_bucket", "INT", partial(F.expr, bucket))
+
+    def bucket() -> Column:
+        stem = F.left(id_column, F.length(id_column) - digits)
+        return F.pmod(F.xxhash64(stem), buckets).cast("int")
+
+    return Partitioning("id_bucket", "INT", bucket)
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,7 +60,7 @@ class Table:
 
     def rows_to_write(self, rows: DataFrame) -> DataFrame:
         """Narrow ``rows`` to the declared columns, in order, and add the partition column."""
-        declared = rows.selectExpr(*self.columns)
+        declared = rows.select(*self.columns)
         return declared.withColumn(self.partitioning.column, self.partitioning.value())
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import iso_text, parse_iso
-from eventpulse.functions.columns import named
-from eventpulse.functions.money import is_finite
+from eventpulse.functions.money import is_finite, order_total
 
 RECORD_SCHEMA = "msg_offset BIGINT, msg_partition BIGINT, broker_ts TIMESTAMP, value STRING"
 POSITION = ("msg_partition", "msg_offset")
@@ -25,18 +24,21 @@ class Topic:
 
     event: str
     payload: Mapping[str, str]
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     @property
     def stream(self) -> str:
+        """What reports call the events, such as ``orders``."""
         return f"{self.event}s"
 
     @property
     def name(self) -> str:
+        """What the broker calls the topic."""
         return f"{self.stream}_topic"
 
     @property
     def id_column(self) -> str:
+        """The column with the id that the sender gave an event."""
         return f"{self.event}_id"
 
     @property
@@ -51,12 +53,18 @@ class Topic:
 
     @property
     def message_fields(self) -> dict[str, str]:
+        """The keys of a message, with their types."""
         return {**self.payload, self.time_field: "STRING"}
 
     @property
     def event_columns(self) -> dict[str, str]:
+        """The columns of a typed event, with their types."""
         return {**self.payload, self.time_column: "TIMESTAMP"}
 
+    def with_derived(self, events: DataFrame) -> DataFrame:
+        """Add the derived columns to typed events."""
+        return events.withColumns({name: column() for name, column in self.derived.items()})
+
 
 # The fields that the shop's senders put in each kind of message, apart from the time.
 ORDERS = Topic(
@@ -69,7 +77,7 @@ ORDERS = Topic(
         "price": "DOUBLE",
         "status": "STRING",
     },
-    derived={"order_total": "quantity * price"},
+    derived={"order_total": order_total},
 )
 CLICKS = Topic(
     "click",
@@ -103,15 +111,21 @@ def decode(records: DataFrame, topic: Topic, only: Sequence[str] | None = None)
     # Unpacking a one-element array parses each text once. Behind a plain projection, Catalyst
     # would copy the parser into every filter that is pushed down.
     fields = records.select("*", F.inline(F.array(F.from_json("value", schema, JSON_OPTIONS))))
-    time = F.explode(F.array(parse_iso(topic.time_field))).alias(topic.time_column)
-    return fields.select("*", time, *named(**topic.derived if only is None else {}))
+    events = fields.withColumn(topic.time_column, F.explode(F.array(parse_iso(topic.time_field))))
+    return topic.with_derived(events) if only is None else events
+
+
+def may_mention(word: str) -> Column:
+    """False for records whose message surely lacks the letters ``word``, told without parsing."""
+    value = F.col("value")
+    return value.contains(word) | value.contains("\\u00")
 
 
 def encode(events: DataFrame, topic: Topic) -> DataFrame:
     """Turn each event into a one-line JSON ``value`` that :func:`decode` reads back unchanged."""
-    fields = {
-        name: F.when(is_finite(name), F.col(name)) if data_type == "DOUBLE" else name
+    fields = [
+        F.when(is_finite(name), F.col(name)).alias(name) if data_type == "DOUBLE" else name
         for name, data_type in topic.payload.items()
-    }
-    fields[topic.time_field] = iso_text(topic.time_column)
-    return events.select(F.to_json(F.struct(*named(**fields))).alias("value"))
+    ]
+    message = F.struct(*fields, iso_text(topic.time_column).alias(topic.time_field))
+    return events.select(F.to_json(message).alias("value"))

@@ -89,14 +89,18 @@ class Warehouse:
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """Return the declared columns of ``table``; ``where`` may use its partition column."""
         rows = self.scan(table)
-        return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
+        return (rows if where is None else rows.where(where)).select(*table.columns)
 
-    def read_since(self, table: Table, day: date) -> DataFrame:
-        """Return the rows of a table laid out by day from ``day`` on, opening no older file."""
-        return self.read(table, F.col(table.partitioning.column) >= day)
+    def read_days(self, table: Table, first: date, last: date | None = None) -> DataFrame:
+        """Return some days of a table laid out by day, opening no file of another day."""
+        day = F.col(table.partitioning.column)
+        return self.read(table, day >= first if last is None else day.between(first, last))
 
     def partitions_of(self, table: Table, rows: DataFrame) -> Column:
-        """Return a filter for the partitions of ``table`` in which ``rows`` belong."""
+        """Return a filter for the partitions of ``table`` in which ``rows`` belong.
+
+        One value per partition is fetched, so at most one per calendar day or hash bucket.
+        """
         partitions = rows.select(table.partitioning.value()).distinct().collect()
         return table.partitioning.is_in([value for (value,) in partitions])
 
@@ -104,8 +108,10 @@ class Warehouse:
         """Add ``rows`` to ``table``."""
         self._insert(table, rows, overwrite=False)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in; others stay as they are."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, leaving the others."""
         self._insert(table, rows, overwrite=True, sort_by=sort_by)
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -124,7 +130,7 @@ class Warehouse:
 
         The conditions of :meth:`append_missing` apply.
         """
-        rows = rows.selectExpr(*table.columns)
+        rows = rows.select(*table.columns)
         if not self.scan(table).isEmpty():
             stored = self.read(table, self.partitions_of(table, rows))
             rows = rows.unionByName(lookup(stored, rows.select(*key), key, "left_anti"))

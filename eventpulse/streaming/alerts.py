@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.plans.alerts import fatal_alerts
+from eventpulse.plans.alerts import FATAL, fatal_alerts
 from eventpulse.sources.tables import ALERTS, POSITION_COLUMNS, Table, by_day
-from eventpulse.sources.topics import ERRORS
+from eventpulse.sources.topics import ERRORS, decode, may_mention
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
 
@@ -18,10 +18,14 @@ ALERT_TRAIL = Table(
 )
 
 
+def live_alerts(runner: StreamRunner, table: Table) -> DataFrame:
+    """The fatal messages with their alert columns, for the stream that fills ``table``."""
+    return fatal_alerts(decode(runner.records(ERRORS, table).where(may_mention(FATAL)), ERRORS))
+
+
 def start_alerts(runner: StreamRunner) -> None:
     """Append an alert with a random id for each fatal message, resent and late ones too."""
-    alerts = fatal_alerts(runner.events(ERRORS, ALERTS))
-    runner.append(ALERTS, alerts.selectExpr("*", "uuid() AS alert_id"))
+    runner.append(ALERTS, live_alerts(runner, ALERTS).withColumn("alert_id", F.uuid()))
 
 
 def start_alert_trail(runner: StreamRunner, run_no: int = 1) -> None:
@@ -29,12 +33,14 @@ def start_alert_trail(runner: StreamRunner, run_no: int = 1) -> None:
 
     The trail shows what a start skipped and what a restart caught up on.
     """
-    alerts = fatal_alerts(runner.events(ERRORS, ALERT_TRAIL))
-    runner.append(ALERT_TRAIL, alerts.withColumn("run_no", F.lit(run_no)))
+    runner.append(ALERT_TRAIL, live_alerts(runner, ALERT_TRAIL).withColumn("run_no", F.lit(run_no)))
 
 
 def fatal_alerts_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream an alert for every fatal error into ``alerts``."""
+    """Stream an alert for every fatal error into ``alerts``.
+
+    There is no window and no watermark, so an alert never waits for later messages.
+    """
     return drain(start_alerts, spark, data, warehouse).read(ALERTS)

@@ -1,183 +1,134 @@
 """Abandoned carts: cart views that no order of the same user follows in time.
 
-A stream-to-stream join would pair each view of a shared account with each of its orders. Instead,
-time is cut into slots as long as the waiting time. A view is then followed by an order exactly if
-the user's *last* order of the view's slot is not before the view, or the user's *first* order of
-the next slot is not after the deadline. So two times per user and slot stand for all orders.
+A stream-to-stream join would pair each view of a shared account with each of its orders, in one
+task. Instead, time is cut into slots as long as the waiting time. A view is then followed by an
+order exactly if the user's *last* order of the view's slot is not before the view, or the user's
+*first* order of the next slot is not after the deadline. So two times per user and slot stand for
+all orders, and each view meets one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, duration_text, micros, slot_number
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, micros, shifted, slot_number
+from eventpulse.functions.columns import all_present
 from eventpulse.functions.text import CART_PAGE
+from eventpulse.operators.joins import lookup, union_all
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC
-from eventpulse.session import ship_by_value
+from eventpulse.session import cached
 from eventpulse.sources.tables import POSITION_COLUMNS, Table, by_day
-from eventpulse.sources.topics import CLICKS, ORDERS, POSITION, schema_text
+from eventpulse.sources.topics import CLICKS, ORDERS, POSITION, decode, may_mention
 from eventpulse.sources.warehouse import Warehouse
-from eventpulse.streaming.runner import State, StreamRunner, drain
-
-ship_by_value(__name__)
+from eventpulse.streaming.carry import Carry
+from eventpulse.streaming.runner import StreamRunner, drain
 
 ABANDONED_CARTS = Table(
     "abandoned_carts",
     {**POSITION_COLUMNS, "user_id": "STRING", "click_ts": "TIMESTAMP", "deadline": "TIMESTAMP"},
     by_day("click_ts"),
 )
+# The views that still wait, and the orders that may yet match. A row has one of the two times.
+OPEN_CARTS = Carry(
+    "open_carts",
+    {**POSITION_COLUMNS, "user_id": "STRING", "click_ts": "TIMESTAMP", "order_ts": "TIMESTAMP"},
+)
 
-# What a group remembers: views that still wait, and per user the two order times that matter.
-# Times are epoch microseconds, with far-off values for "no order" so that no column has nulls.
-_VIEW_FIELDS = {**POSITION_COLUMNS, "user_id": "STRING", "viewed": "BIGINT"}
-_FIELDS = {**_VIEW_FIELDS, "is_view": "BOOLEAN", "last_order": "BIGINT", "next_order": "BIGINT"}
-_FAR_OFF = 2**62
-
+# In epoch microseconds: how far a topic has got before its first event.
+_NOT_BEGUN = -(2**62)
 
-def abandoned_carts(
-    clicks: DataFrame,
-    orders: DataFrame,
-    shards: int,
-    wait: timedelta = 30 * MINUTE,
-    salts: int = 4,
-) -> DataFrame:
-    """Emit each cart view without an order within ``wait``, once both streams are past that.
 
-    State is grouped by slot, by one of ``shards`` sets of users, and by one of ``salts`` parts of
-    each user's views, so even a single account is spread over time and over several tasks. These
-    three parameters must stay the same for the life of a checkpoint.
-    """
-    signals = _cart_views(clicks, wait, salts).unionByName(_order_times(orders, wait, salts))
-    return (
-        signals.selectExpr("*", f"pmod(xxhash64(user_id), {shards}) AS shard")
-        .groupBy("slot", "shard", "salt")
-        .applyInPandasWithState(
-            partial(_settle_views, wait=micros(wait)),
-            schema_text(_VIEW_FIELDS),
-            "rows BINARY",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .selectExpr(
-            *POSITION,
-            "user_id",
-            "timestamp_micros(viewed) AS click_ts",
-            f"timestamp_micros(viewed + {micros(wait)}) AS deadline",
-        )
+def abandoned(views: DataFrame, orders: DataFrame, wait: timedelta) -> DataFrame:
+    """The ``views`` whose user has no order from ``click_ts`` to ``wait`` later, inclusive."""
+    slot = F.col("slot")
+    spans = _order_spans(orders, wait)
+    nearest_orders = (
+        union_all([spans.drop("first"), spans.drop("last").withColumn("slot", slot - 1)])
+        .groupBy("user_id", slot)
+        .agg(F.max("last").alias("last_in_slot"), F.min("first").alias("first_in_next"))
     )
-
-
-def _cart_views(clicks: DataFrame, wait: timedelta, salts: int) -> DataFrame:
+    waiting = views.withColumns(
+        {"deadline": shifted("click_ts", wait), "slot": slot_number("click_ts", wait)}
+    )
+    ordered_in_slot = F.col("last_in_slot") >= F.col("click_ts")
+    ordered_in_next = F.col("first_in_next") <= F.col("deadline")
     return (
-        clicks.where(f"startswith(url, '{CART_PAGE}')")
-        .dropna(subset=["user_id", "click_ts"])
-        .select(
-            *POSITION,
-            "user_id",
-            *named(
-                event_ts="click_ts",
-                slot=slot_number("click_ts", wait),
-                salt=f"pmod(hash(msg_partition, msg_offset), {salts})",
-                is_view="true",
-                viewed="unix_micros(click_ts)",
-                last_order=f"{-_FAR_OFF}",
-                next_order=f"{_FAR_OFF}",
-            ),
-        )
-        .withWatermark("event_ts", duration_text(ACTIVE_USER_METRIC.windows.delay))
+        lookup(waiting, nearest_orders, ["user_id", "slot"], "left")
+        .where(~(ordered_in_slot | ordered_in_next).eqNullSafe(True))
+        .select(*ABANDONED_CARTS.columns)
     )
 
 
-def _order_times(orders: DataFrame, wait: timedelta, salts: int) -> DataFrame:
-    """Send a slot's last order to the views of that slot, and its first to those of the one before."""
-    addressed = f"""inline(array(
-        struct(order_slot AS slot, latest AS last_order, {_FAR_OFF} AS next_order),
-        struct(order_slot - 1 AS slot, {-_FAR_OFF} AS last_order, earliest AS next_order)))"""
-    return (
-        orders.dropna(subset=["user_id", "order_ts"])
-        .select(
-            "user_id",
-            *named(order_slot=slot_number("order_ts", wait), ordered="unix_micros(order_ts)"),
-        )
-        .mapInArrow(
-            _first_and_last, "user_id STRING, order_slot BIGINT, earliest BIGINT, latest BIGINT"
-        )
-        .selectExpr("*", "timestamp_micros(latest) AS event_ts")
-        .withWatermark("event_ts", duration_text(ORDER_METRIC.windows.delay))
-        .selectExpr("user_id", "event_ts", addressed)
-        .selectExpr(
-            "*",
-            f"explode(sequence(0, {salts - 1})) AS salt",
-            "false AS is_view",
-            *(f"0L AS {unused}" for unused in (*POSITION, "viewed")),
-        )
+def _order_spans(orders: DataFrame, wait: timedelta) -> DataFrame:
+    return orders.groupBy("user_id", slot_number("order_ts", wait).alias("slot")).agg(
+        F.min("order_ts").alias("first"), F.max("order_ts").alias("last")
     )
 
 
-def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce orders to two times per user and slot before they are shuffled."""
-    for batch in batches:
-        groups = pa.table(batch).group_by(["user_id", "order_slot"], use_threads=False)
-        times = groups.aggregate([("ordered", "min"), ("ordered", "max")])
-        yield from times.rename_columns(["user_id", "order_slot", "earliest", "latest"]).to_batches()
-
-
-def _settle_views(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait: int
-) -> Iterator[pd.DataFrame]:
-    """Drop the views that an order follows, emit those past their deadline, and keep the rest."""
-    frames = [] if state.hasTimedOut else [chunk[list(_FIELDS)] for chunk in chunks]
-    if state.exists:
-        frames.append(pa.ipc.deserialize_pandas(state.get[0], use_threads=False))
-    rows = pd.concat(frames, ignore_index=True)
-    by_user = rows.groupby("user_id", sort=False)
-    rows["last_order"] = by_user["last_order"].transform("max")
-    rows["next_order"] = by_user["next_order"].transform("min")
-
-    watermark = state.getCurrentWatermarkMs() * 1000
-    deadline = rows["viewed"] + wait
-    is_unmet = (
-        rows["is_view"] & (rows["last_order"] < rows["viewed"]) & (rows["next_order"] > deadline)
-    )
-    is_waiting = is_unmet & (deadline >= watermark)
+def write_abandoned_carts(
+    warehouse: Warehouse, arrived: DataFrame, batch_no: int, wait: timedelta
+) -> None:
+    """Judge the views whose deadline both topics have passed with this batch, and carry the rest.
 
-    slot_end = (int(key[0]) + 1) * wait
-    if watermark <= slot_end:
-        # Views of this slot may still arrive and will need the order times.
-        order_times = rows[~rows["is_view"]].drop_duplicates("user_id")
-        _remember(state, pd.concat([rows[is_waiting], order_times]), until=slot_end)
-    elif is_waiting.any():
-        _remember(state, rows[is_waiting], until=int(deadline[is_waiting].min()))
-    else:
-        state.remove()
-    yield rows.loc[is_unmet & ~is_waiting, list(_VIEW_FIELDS)]
+    A view that arrives after that point is dropped, since its orders may be forgotten by then.
+    """
+    carried = OPEN_CARTS.left_by(warehouse, batch_no - 1).withColumn("is_carried", F.lit(True))
+    with cached(union_all([carried, arrived])) as known:
+        before, now = known.agg(_progress(F.col("is_carried")), _progress(F.lit(True))).first()
+        deadline = F.unix_micros("click_ts") + micros(wait)
+        due = known.where((deadline >= before) & (deadline < now))
+        orders = known.where(F.isnotnull("order_ts"))
+        warehouse.append_missing(ABANDONED_CARTS, abandoned(due, orders, wait), POSITION)
+
+        telling_orders = (
+            _order_spans(orders, wait)
+            .withColumn("order_ts", F.explode(F.array_distinct(F.array("first", "last"))))
+            .where(F.unix_micros("order_ts") + micros(wait) >= now)
+        )
+        still_open = union_all([known.where(deadline >= now), telling_orders])
+        OPEN_CARTS.leave(warehouse, batch_no, still_open)
 
 
-def _remember(state: GroupState, rows: pd.DataFrame, until: int) -> None:
-    state.update((pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes(),))
-    state.setTimeoutTimestamp(max(until // 1000, 1))
+def _progress(among: Column) -> Column:
+    """The epoch microsecond that both topics have passed, allowing for their usual lateness."""
 
+    def passed(time: str, delay: timedelta) -> Column:
+        newest = F.max(F.when(among, F.unix_micros(time)))
+        return F.coalesce(newest - micros(delay), F.lit(_NOT_BEGUN))
 
-def start_abandoned_carts(runner: StreamRunner, shards: int = 8) -> None:
-    """Append each abandoned cart view once to ``abandoned_carts``.
+    return F.least(
+        passed("click_ts", ACTIVE_USER_METRIC.windows.delay),
+        passed("order_ts", ORDER_METRIC.windows.delay),
+    )
 
-    Choose ``shards`` before the first start, so that one shard has at most a few hundred thousand
-    buyers per half hour.
-    """
-    clicks, orders = (runner.events(topic, ABANDONED_CARTS) for topic in (CLICKS, ORDERS))
-    runner.append(ABANDONED_CARTS, abandoned_carts(clicks, orders, shards), State.LARGE)
+
+def start_abandoned_carts(runner: StreamRunner, wait: timedelta = 30 * MINUTE) -> None:
+    """Append each abandoned cart view once to ``abandoned_carts``."""
+    candidates = runner.records(CLICKS, ABANDONED_CARTS).where(may_mention("cart"))
+    views = (
+        decode(candidates, CLICKS, only=["user_id", "url"])
+        .where(F.col("url").startswith(CART_PAGE) & all_present("user_id", "click_ts"))
+        .select(*POSITION, "user_id", "click_ts")
+    )
+    orders = (
+        runner.events(ORDERS, ABANDONED_CARTS, only=["user_id"])
+        .where(all_present("user_id", "order_ts"))
+        .select("user_id", "order_ts")
+    )
+    write = partial(write_abandoned_carts, wait=wait)
+    runner.each_batch(ABANDONED_CARTS, union_all([views, orders]), write)
 
 
 def cart_abandonment_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the cart views that no order of the same user follows within half an hour."""
+    """Stream the cart views that no order of the same user follows within half an hour.
+
+    One row per view message, resends included, written once its deadline is safely past. This is
+    the list for reminder mails, and a sudden rise in it points at a broken checkout.
+    """
     return drain(start_abandoned_carts, spark, data, warehouse).read(ABANDONED_CARTS)

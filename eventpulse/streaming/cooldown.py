@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MILLISECOND, MINUTE, micros, slot_number
-from eventpulse.functions.columns import named
 from eventpulse.operators.joins import lookup
-from eventpulse.plans.alerts import IS_FATAL
-from eventpulse.session import materialize, ship_by_value
-from eventpulse.sources.tables import Partitioning, Table, by_day
-from eventpulse.sources.topics import ERRORS, POSITION
+from eventpulse.session import cached, ship_by_value
+from eventpulse.sources.tables import Table, by_day
+from eventpulse.sources.topics import POSITION, schema_text
 from eventpulse.sources.warehouse import Warehouse
+from eventpulse.streaming.alerts import live_alerts
+from eventpulse.streaming.carry import Carry
 from eventpulse.streaming.runner import StreamRunner, drain
 
 ship_by_value(__name__)
@@ -38,38 +38,33 @@ NOTICES = Table(
     },
     by_day("alert_timestamp"),
 )
-# Even and odd batches write alternate partitions, so a repeated batch finds its input unchanged.
-WAITS = Table(
-    "alert_waits",
-    {
-        "service_name": "STRING",
-        "alert_timestamp": "TIMESTAMP",
-        "held_back": "BIGINT",
-        "batch_no": "BIGINT",
-    },
-    Partitioning("parity", "INT", partial(F.expr, "int(batch_no & 1)")),
-)
+# Each service's last notice, in epoch microseconds, and the errors held back since.
+WAITS = Carry("alert_waits", {"service_name": "STRING", "at": "BIGINT", "held_back": "BIGINT"})
 
 _CELL = 100 * MILLISECOND
+_OUTCOME = {
+    "service_name": "STRING",
+    "at": "BIGINT",
+    "error_id": "STRING",
+    "held_back": "BIGINT",
+    "is_notice": "BOOLEAN",
+}
 
 
 def apply_cooldown(fatal: DataFrame, waits: DataFrame, cooldown: timedelta) -> DataFrame:
     """Judge a batch of timed fatal errors in the order of event time, then topic position.
 
-    ``waits`` has each service's last ``alert_timestamp`` and the errors ``held_back`` since. The
-    result holds the new notices, marked ``is_notice``, and one more row per service with its wait
-    after this batch.
+    The result holds the new notices, marked ``is_notice``, and one more row per service with what
+    its row of ``waits`` is after this batch.
     """
     period = micros(cooldown)
-    timed = fatal.select(
-        "*", *named(at="unix_micros(error_ts)", cell=slot_number("error_ts", _CELL))
+    timed = fatal.withColumns(
+        {"at": F.unix_micros("error_ts"), "cell": slot_number("error_ts", _CELL)}
     )
-    earlier = waits.selectExpr(
-        "service_name", "unix_micros(alert_timestamp) AS at", "held_back"
-    ).groupBy("service_name")
+    earlier = waits.groupBy("service_name")
     contested = (
         timed.groupBy("service_name", "cell")
-        .agg(*named(earliest="min(at)", latest="max(at)"))
+        .agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
         .groupBy("service_name")
         .cogroup(earlier)
         .applyInPandas(
@@ -79,22 +74,19 @@ def apply_cooldown(fatal: DataFrame, waits: DataFrame, cooldown: timedelta) -> D
     )
     return (
         lookup(timed, contested, ["service_name", "cell"], "left")
-        .groupBy("service_name", "cell", *named(instant="if(is_contested, at, NULL)"))
+        .withColumn("instant", F.when(F.col("is_contested"), F.col("at")))
+        .groupBy("service_name", "cell", "instant")
         .agg(
-            *named(
-                earliest="min(at)",
-                error_id=f"min_by(error_id, struct(at, {', '.join(POSITION)}))",
-                errors="count(*)",
-            )
+            F.min("at").alias("earliest"),
+            F.min_by("error_id", F.struct("at", *POSITION)).alias("error_id"),
+            F.count("*").alias("errors"),
         )
         .groupBy("service_name")
         .cogroup(earlier)
         .applyInPandas(
-            lambda key, groups, wait: _walk(key[0], groups, wait, period),
-            "service_name STRING, at BIGINT, error_id STRING, held_back BIGINT, is_notice BOOLEAN",
+            lambda key, groups, wait: _walk(key[0], groups, wait, period), schema_text(_OUTCOME)
         )
         .withColumn("alert_timestamp", F.timestamp_micros("at"))
-        .drop("at")
     )
 
 
@@ -116,7 +108,9 @@ def _contested_cells(cells: pd.DataFrame, wait: pd.DataFrame, period: int) -> pd
     return cells.loc[is_contested, ["service_name", "cell"]].assign(is_contested=True)
 
 
-def _walk(service: str | None, groups: pd.DataFrame, wait: pd.DataFrame, period: int) -> pd.DataFrame:
+def _walk(
+    service: str | None, groups: pd.DataFrame, wait: pd.DataFrame, period: int
+) -> pd.DataFrame:
     """Jump from notice to notice over groups of errors, inside none of which a cooldown ends."""
     groups = groups.sort_values("earliest")
     times, error_ids = groups["earliest"].to_numpy(), groups["error_id"].to_numpy()
@@ -126,26 +120,23 @@ def _walk(service: str | None, groups: pd.DataFrame, wait: pd.DataFrame, period:
     rows = []
     index = 0 if notified_at is None else times.searchsorted(notified_at + period)
     while index < len(times):
-        notified_at = times[index]
-        rows.append((service, notified_at, error_ids[index], errors_before[index] - accounted, True))
+        notified_at, held_back = times[index], errors_before[index] - accounted
+        rows.append((service, notified_at, error_ids[index], held_back, True))
         accounted = errors_before[index] + 1
         index = times.searchsorted(notified_at + period)
     rows.append((service, notified_at, None, errors_before[-1] - accounted, False))
-    return pd.DataFrame(rows, columns=["service_name", "at", "error_id", "held_back", "is_notice"])
+    return pd.DataFrame(rows, columns=list(_OUTCOME))
 
 
 def write_notices(
     warehouse: Warehouse, fatal: DataFrame, batch_no: int, cooldown: timedelta
 ) -> None:
     """Store the notices of one batch and the waits that it leaves; repeating it changes nothing."""
-    waits = warehouse.read(WAITS).where(f"batch_no = {batch_no - 1}")
-    outcome = materialize(apply_cooldown(materialize(fatal), waits, cooldown))
-    warehouse.append_missing(
-        NOTICES, outcome.where("is_notice"), ["service_name", "alert_timestamp"]
-    )
-    warehouse.replace_partitions(
-        WAITS, outcome.where("NOT is_notice").selectExpr("*", f"{batch_no}L AS batch_no")
-    )
+    waits = WAITS.left_by(warehouse, batch_no - 1)
+    with cached(fatal), cached(apply_cooldown(fatal, waits, cooldown)) as outcome:
+        notices = outcome.where("is_notice")
+        warehouse.append_missing(NOTICES, notices, ["service_name", "alert_timestamp"])
+        WAITS.leave(warehouse, batch_no, outcome.where(~F.col("is_notice")))
 
 
 def start_notices(runner: StreamRunner, cooldown: timedelta = 10 * MINUTE) -> None:
@@ -157,8 +148,8 @@ def start_notices(runner: StreamRunner, cooldown: timedelta = 10 * MINUTE) -> No
     if cooldown <= timedelta(0):
         raise ValueError("The cooldown must be positive.")
     fatal = (
-        runner.events(ERRORS, NOTICES)
-        .where(f"{IS_FATAL} AND error_ts IS NOT NULL")
+        live_alerts(runner, NOTICES)
+        .where(F.isnotnull("error_ts"))
         .select(*POSITION, "service_name", "error_id", "error_ts")
     )
     runner.each_batch(NOTICES, fatal, partial(write_notices, cooldown=cooldown))
@@ -167,5 +158,8 @@ def start_notices(runner: StreamRunner, cooldown: timedelta = 10 * MINUTE) -> No
 def alert_cooldown_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream a notice on a service's fatal errors at most once in ten minutes."""
+    """Stream a notice on a service's fatal errors at most once in ten minutes.
+
+    An outage raises thousands of alerts. This is the table to page people from.
+    """
     return drain(start_notices, spark, data, warehouse).read(NOTICES)

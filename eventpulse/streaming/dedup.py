@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.functions.clock import MILLISECOND, duration_text
+from eventpulse.functions.columns import all_present
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC
 from eventpulse.session import ship_by_value
 from eventpulse.sources.tables import Table, by_day
@@ -30,7 +31,7 @@ def unique_clicks(
     id or a time can't be matched and are left out, as are those that arrive more than ``memory``
     behind the newest click; that bounds the state.
     """
-    identified = clicks.dropna(subset=["click_id", "click_ts"]).selectExpr(*CLICKS.event_columns)
+    identified = clicks.where(all_present("click_id", "click_ts")).select(*CLICKS.event_columns)
     # Spark drops rows at the watermark too, so it is held back by its smallest step.
     return (
         identified.mapInArrow(_drop_nearby_copies, identified.schema)
@@ -57,5 +58,5 @@ def start_unique_clicks(runner: StreamRunner) -> None:
 def clicks_dedup_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the click topic into a table without its resends."""
+    """Stream the click topic into a table without its resends, which would inflate traffic."""
     return drain(start_unique_clicks, spark, data, warehouse).read(UNIQUE_CLICKS)

@@ -13,23 +13,26 @@ from eventpulse.streaming.runner import StreamRunner, drain
 
 
 def start_details(runner: StreamRunner, topic: Topic) -> None:
-    """Append the decoded messages of ``topic`` to its detail table, with no shuffle and no state."""
+    """Append the decoded messages of ``topic`` to its detail table, without shuffle or state."""
     table = DETAIL_TABLES[topic]
     runner.append(table, runner.events(topic, table))
 
 
 def orders_ingest(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream the order topic into ``orders_processed``, adding each order's total."""
+    """Stream the order topic into ``orders_processed``, adding each order's total.
+
+    Nothing is cleaned away, so the metrics can always be rebuilt from this table.
+    """
     return _ingest(ORDERS, spark, data, warehouse)
 
 
 def clicks_ingest(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream the click topic into ``clicks_processed``."""
+    """Stream the click topic into ``clicks_processed``, the input of the traffic reports."""
     return _ingest(CLICKS, spark, data, warehouse)
 
 
 def errors_ingest(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream the error topic into ``errors_processed``."""
+    """Stream the error topic into ``errors_processed``, keeping long traces whole."""
     return _ingest(ERRORS, spark, data, warehouse)
 
 

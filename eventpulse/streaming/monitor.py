@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.operators.joins import union_all
 from eventpulse.plans.metrics import METRICS
@@ -42,17 +43,21 @@ def start_monitor(runner: StreamRunner) -> None:
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """One row per table of the application: its size, its time range and its total."""
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"min({time}) AS first_ts",
-            f"max({time}) AS last_ts",
-            f"double(sum({measure or 'NULL'})) AS total",
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(time).alias("first_ts"),
+            F.max(time).alias("last_ts"),
+            (F.sum(measure) if measure else F.lit(None)).cast("double").alias("total"),
         )
         for table, time, measure in _WATCHED
     )
 
 
 def monitor_app(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the whole application over a data folder and summarize its seven tables."""
+    """Run the whole application over a data folder and summarize its seven tables.
+
+    Given the warehouse of an earlier run, every stream resumes from its checkpoint: open windows
+    keep their contents, and no detail row or alert is lost or repeated.
+    """
     return table_summary(drain(start_monitor, spark, data, warehouse))

@@ -1,0 +1,15 @@
+WITH sightings AS (
+    SELECT service_name, error_message, broker_ts FROM {{decoded_errors}}
+    UNION ALL SELECT service_name, error_message, NULL FROM error_events
+), headlines AS (
+    SELECT *, translate(split_part(coalesce(error_message, ''), chr(10), 1),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS headline
+    FROM sightings
+)
+SELECT service_name,
+       trim(regexp_replace(regexp_replace(headline, '[0-9]+', '#', 'g'), '[ \t]+', ' ', 'g'), ' ')
+           AS signature,
+       min(broker_ts) AS announced_at
+FROM headlines
+GROUP BY service_name, signature
+HAVING bool_and(broker_ts IS NOT NULL)

@@ -2,112 +2,85 @@
 
 Changes arrive late, twice and out of order, so an order's state is simply its change with the
 greatest ``change_seq``. Deleted orders stay in the table as tombstones, which keeps an older change
-from reviving them. Any split of the feed into batches, replayed in any order, gives the same result.
+from reviving them. Any split of the feed into batches, in any order, gives the same result.
+
+The work of a batch follows the buckets of order ids that it touches, not the size of the tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, floor_time
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import HOUR, floor_time, utc_date
+from eventpulse.functions.columns import sum_or_zero
 from eventpulse.functions.money import order_cents
 from eventpulse.operators.joins import union_all
-from eventpulse.session import materialize
-from eventpulse.sources.tables import ORDERS_PROCESSED, Table, by_day, by_id_range
+from eventpulse.plans.orderdb.changes import CANCELLED, state_after
+from eventpulse.session import cached
+from eventpulse.sources.tables import ORDERS_PROCESSED, Partitioning, Table, by_day, by_id_range
 from eventpulse.sources.topics import ORDERS
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
 
 _ORDER_COLUMNS = {"order_id": "STRING", "change_seq": "BIGINT", **ORDERS_PROCESSED.columns}
+_AMOUNTS = ("net_orders", "net_cents", "cancelled_orders", "cancelled_cents")
 
 ORDER_STATES = Table(
-    "order_states",
-    {**_ORDER_COLUMNS, "is_live": "BOOLEAN", "previous_order_ts": "TIMESTAMP"},
-    by_id_range("order_id"),
+    "order_states", {**_ORDER_COLUMNS, "is_live": "BOOLEAN"}, by_id_range("order_id")
 )
 # The revenue stream keeps its own copy, so that each table has a single writer.
 REVENUE_STATES = replace(ORDER_STATES, name="net_revenue_order_states")
 NET_REVENUE = Table(
     "net_revenue_per_hour",
-    {
-        "hour_start": "TIMESTAMP",
-        "net_orders": "BIGINT",
-        "net_cents": "BIGINT",
-        "cancelled_orders": "BIGINT",
-        "cancelled_cents": "BIGINT",
-    },
+    {"hour_start": "TIMESTAMP", **dict.fromkeys(_AMOUNTS, "BIGINT")},
     by_day("hour_start"),
 )
+# What each bucket of the states adds to each hour.
+REVENUE_PARTS = Table(
+    "net_revenue_parts",
+    {"bucket": "INT", **NET_REVENUE.columns},
+    Partitioning(REVENUE_STATES.partitioning.column, "INT", partial(F.col, "bucket")),
+)
 
 
-def latest_states(changes: DataFrame) -> DataFrame:
-    """One row per order, from its newest change; ``is_live`` is false if that removes it."""
-    return (
-        changes.groupBy("order_id")
-        .agg(
-            *named(
-                newest="max(change_seq)",
-                state="max_by(if(op = 'd', NULL, row_after), change_seq)",
-            )
-        )
-        .selectExpr("order_id", "newest AS change_seq", "state.*", "state IS NOT NULL AS is_live")
-        .select("*", *named(**ORDERS.derived))
-    )
-
-
-def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep the newer of each order's stored and incoming state.
-
-    A replaced state leaves its ``order_ts`` behind as ``previous_order_ts``. That names the hour
-    whose revenue the order has left, also when a batch is merged a second time.
-    """
-    kept = stored.selectExpr("order_id", f"struct({', '.join(ORDER_STATES.columns)}) AS kept")
-    offered = f"struct({', '.join(_ORDER_COLUMNS)}, is_live, kept.order_ts AS previous_order_ts)"
-    return (
-        kept.join(incoming, "order_id", "full")
-        .selectExpr(f"if(kept IS NULL OR change_seq > kept.change_seq, {offered}, kept) AS winner")
-        .select("winner.*")
-    )
-
-
-def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
-    """Merge a batch of changes into a state table and return the stored rows of its orders."""
-    incoming = materialize(latest_states(changes))
-    touched = warehouse.partitions_of(table, incoming)
-    merged = merge_states(warehouse.read(table, touched), incoming)
-    warehouse.replace_partitions(table, merged, sort_by=["order_ts"])
-    return warehouse.read(table, touched).join(incoming, "order_id", "left_semi")
-
-
-def hourly_revenue(states: DataFrame, hours: DataFrame) -> DataFrame:
-    """Count and sum the live orders of each ``hour_start`` in ``hours``; all 0 if it has none."""
-    orders = (
-        states.where("is_live")
-        .where(F.col("order_ts") >= hours.selectExpr("min(hour_start)").scalar())
-        .select(
-            *named(
-                hour_start=floor_time("order_ts", HOUR),
-                is_cancelled="status <=> 'CANCELLED'",
-                cents=order_cents(),
-            )
-        )
-        .join(hours, "hour_start", "left_semi")
+def as_states(changes: DataFrame) -> DataFrame:
+    """The state in which each change leaves its order; ``is_live`` is false if it removes it."""
+    states = changes.withColumn("state", state_after()).select(
+        "order_id", "change_seq", "state.*", F.isnotnull("state").alias("is_live")
     )
-    return (
-        union_all([orders, hours])
-        .groupBy("hour_start")
-        .agg(
-            *named(
-                net_orders="count_if(NOT is_cancelled)",
-                net_cents="sum(if(NOT is_cancelled, cents, 0))",
-                cancelled_orders="count_if(is_cancelled)",
-                cancelled_cents="sum(if(is_cancelled, cents, 0))",
-            )
-        )
+    return ORDERS.with_derived(states)
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Keep each order's state with the greatest ``change_seq``."""
+    state = F.struct(*(name for name in states.columns if name != "order_id"))
+    newest = states.groupBy("order_id").agg(F.max_by(state, "change_seq").alias("newest"))
+    return newest.select("order_id", "newest.*")
+
+
+def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> Column:
+    """Merge a batch of changes into a state table; return a filter for the buckets it rewrote."""
+    with cached(as_states(changes)) as incoming:
+        touched = warehouse.partitions_of(table, incoming)
+        stored = warehouse.read(table, touched)
+        warehouse.replace_partitions(table, newest_states(stored.unionByName(incoming)))
+    return touched
+
+
+def revenue_bookings(states: DataFrame) -> DataFrame:
+    """What each live order with a time adds to the amounts of its ``bucket`` and hour."""
+    is_cancelled, cents = F.col("status").eqNullSafe(CANCELLED), order_cents()
+    return states.where(F.col("is_live") & F.isnotnull("order_ts")).select(
+        REVENUE_STATES.partitioning.value().alias("bucket"),
+        floor_time("order_ts", HOUR).alias("hour_start"),
+        F.when(~is_cancelled, 1).alias("net_orders"),
+        F.when(~is_cancelled, cents).alias("net_cents"),
+        F.when(is_cancelled, 1).alias("cancelled_orders"),
+        F.when(is_cancelled, cents).alias("cancelled_cents"),
     )
 
 
@@ -117,26 +90,34 @@ def write_order_states(warehouse: Warehouse, changes: DataFrame, _batch_no: int
 
 
 def write_net_revenue(warehouse: Warehouse, changes: DataFrame, _batch_no: int = 0) -> None:
-    """Recompute the hours that the orders of one batch have entered, left or changed in."""
-    hours = (
-        apply_changes(warehouse, REVENUE_STATES, changes)
-        .selectExpr("explode(array(order_ts, previous_order_ts)) AS ts")
-        .select(*named(hour_start=floor_time("ts", HOUR)))
-        .dropna()
-        .distinct()
-    )
-    totals = hourly_revenue(warehouse.read(REVENUE_STATES), materialize(hours))
-    warehouse.upsert(NET_REVENUE, materialize(totals), ["hour_start"])
+    """Recount the buckets that one batch touches, then add up again the days they contribute to.
+
+    Every step recomputes from the stored states and none applies a difference, so a batch may fail
+    halfway and be repeated.
+    """
+    touched = apply_changes(warehouse, REVENUE_STATES, changes)
+    # An hour that has lost its last order is kept with zeros, so that it is corrected too.
+    known_hours = warehouse.read(REVENUE_PARTS, touched).select("bucket", "hour_start")
+    bookings = union_all([revenue_bookings(warehouse.read(REVENUE_STATES, touched)), known_hours])
+    warehouse.replace_partitions(REVENUE_PARTS, _add_up(bookings, "bucket", "hour_start"))
+
+    parts = warehouse.scan(REVENUE_PARTS).withColumn("day", utc_date("hour_start"))
+    affected = parts.join(parts.where(touched).select("day").distinct(), "day", "left_semi")
+    warehouse.replace_partitions(NET_REVENUE, _add_up(affected, "hour_start"))
+
+
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in _AMOUNTS))
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that exist in the database now."""
-    return warehouse.read(ORDER_STATES).where("is_live").selectExpr(*_ORDER_COLUMNS)
+    return warehouse.read(ORDER_STATES).where("is_live").select(*_ORDER_COLUMNS)
 
 
 def net_revenue(warehouse: Warehouse) -> DataFrame:
     """Revenue net of cancellations, for the hours that still have an order."""
-    return warehouse.read(NET_REVENUE).where("net_orders + cancelled_orders > 0")
+    return warehouse.read(NET_REVENUE).where(F.col("net_orders") + F.col("cancelled_orders") > 0)
 
 
 def start_order_states(runner: StreamRunner) -> None:
@@ -152,12 +133,19 @@ def start_net_revenue(runner: StreamRunner) -> None:
 def order_changes_upsert(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the change feed into a table of current orders."""
+    """Stream the change feed into a table of current orders.
+
+    One row per order that exists now, so reports can ask for it without touching the database.
+    """
     return current_orders(drain(start_order_states, spark, data, warehouse))
 
 
 def net_revenue_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the change feed into hourly revenue net of cancellations, edits and deletes."""
+    """Stream the change feed into hourly revenue net of cancellations, edits and deletes.
+
+    The live revenue metric counts an order once and for all. Here an order stays booked in the
+    hour it was placed, and that hour follows whatever happens to the order later.
+    """
     return net_revenue(drain(start_net_revenue, spark, data, warehouse))

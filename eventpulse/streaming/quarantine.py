@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.money import is_finite
 from eventpulse.operators.joins import union_all
+from eventpulse.plans.orderdb.changes import ORDER_STATUSES
 from eventpulse.sources.tables import ORDERS_PROCESSED, POSITION_COLUMNS, Table, by_day
 from eventpulse.sources.topics import ORDERS, POSITION
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
 
-# The statuses that an order may have.
-ORDER_STATUSES = ("CREATED", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED")
-
 CLEAN_ORDERS = Table(
     "orders_clean", {**POSITION_COLUMNS, **ORDERS_PROCESSED.columns}, by_day("order_ts")
 )
@@ -33,12 +31,15 @@ QUARANTINED_ORDERS = Table(
 
 def with_verdict(orders: DataFrame) -> DataFrame:
     """Add ``verdict`` to decoded orders: the first requirement that a message fails, or ``ok``."""
+    has_order, has_user, has_product = (
+        F.col(name) != "" for name in ("order_id", "user_id", "product_id")
+    )
     requirements = {
-        "unreadable": F.expr(" OR ".join(f"{name} IS NOT NULL" for name in ORDERS.message_fields)),
-        "missing_id": F.expr("order_id <> '' AND user_id <> '' AND product_id <> ''"),
-        "bad_time": F.expr("order_ts IS NOT NULL"),
-        "bad_quantity": F.expr("quantity >= 1"),
-        "bad_price": F.expr("price > 0") & is_finite("price"),
+        "unreadable": F.greatest(*map(F.isnotnull, ORDERS.message_fields)),
+        "missing_id": has_order & has_user & has_product,
+        "bad_time": F.isnotnull("order_ts"),
+        "bad_quantity": F.col("quantity") >= 1,
+        "bad_price": (F.col("price") > 0) & is_finite("price"),
         "bad_status": F.col("status").isin(*ORDER_STATUSES),
     }
     # A requirement that comes out null, for want of a value, is not met.
@@ -48,16 +49,19 @@ def with_verdict(orders: DataFrame) -> DataFrame:
 
 def start_quarantine(runner: StreamRunner) -> None:
     """Route every order message to exactly one of ``orders_clean`` and ``orders_quarantine``."""
-    sound = with_verdict(runner.events(ORDERS, CLEAN_ORDERS)).where("verdict = 'ok'")
-    runner.append(CLEAN_ORDERS, sound)
-    faulty = with_verdict(runner.events(ORDERS, QUARANTINED_ORDERS)).where("verdict <> 'ok'")
+    is_sound = F.col("verdict") == "ok"
+    runner.append(CLEAN_ORDERS, with_verdict(runner.events(ORDERS, CLEAN_ORDERS)).where(is_sound))
+    faulty = with_verdict(runner.events(ORDERS, QUARANTINED_ORDERS)).where(~is_sound)
     runner.append(QUARANTINED_ORDERS, faulty.withColumnRenamed("value", "raw_value"))
 
 
 def orders_quarantine_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Validate the order topic and list each message's verdict, with the raw text of faulty ones."""
+    """Validate the order topic and list each message's verdict.
+
+    Faulty messages keep their position and raw text, so they can be traced, mended and sent again.
+    """
     warehouse = drain(start_quarantine, spark, data, warehouse)
-    clean = warehouse.read(CLEAN_ORDERS).selectExpr(*POSITION, "order_id", "'ok' AS verdict")
+    clean = warehouse.read(CLEAN_ORDERS).select(*POSITION, "order_id", F.lit("ok").alias("verdict"))
     return union_all([clean, warehouse.read(QUARANTINED_ORDERS).drop("broker_ts")])

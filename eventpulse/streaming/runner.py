@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import enum
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,8 @@ _ROCKSDB_CONF = {
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this count costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Lets each task merge a user's events into sessions before the shuffle.
 _SESSION_CONF = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -69,9 +71,13 @@ class StreamRunner:
     state_partitions: int | None = None
     _queries: list[StreamingQuery] = field(default_factory=list, init=False, repr=False)
 
-    def events(self, topic: Topic, table: Table) -> DataFrame:
-        """Return the decoded records of ``topic`` for the stream that fills ``table``."""
-        return decode(self.broker.subscribe(topic, self._checkpoint(table)), topic)
+    def records(self, topic: Topic, table: Table) -> DataFrame:
+        """Return the raw records of ``topic`` for the stream that fills ``table``."""
+        return self.broker.subscribe(topic, self._checkpoint(table))
+
+    def events(self, topic: Topic, table: Table, only: Sequence[str] | None = None) -> DataFrame:
+        """Return those records decoded, with all their fields or ``only`` some."""
+        return decode(self.records(topic, table), topic, only)
 
     def append(self, table: Table, rows: DataFrame, state: State = State.SMALL) -> None:
         """Start appending the stream ``rows`` to ``table``, exactly once."""

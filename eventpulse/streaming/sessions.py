@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import duration_text, shifted
-from eventpulse.functions.columns import named
+from eventpulse.functions.columns import ColumnOrName, all_present, sum_or_zero
 from eventpulse.operators.joins import union_all
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC, Metric
 from eventpulse.plans.traffic.visits import VISIT_GAP
@@ -39,47 +39,44 @@ def live_sessions(clicks: DataFrame, orders: DataFrame, gap: timedelta = VISIT_G
     """
     events = union_all(
         [
-            _user_events(clicks, ACTIVE_USER_METRIC, "false AS is_order"),
-            _user_events(orders, ORDER_METRIC, "true AS is_order", "order_total"),
+            _user_events(clicks, ACTIVE_USER_METRIC, F.lit(True).alias("is_click")),
+            _user_events(orders, ORDER_METRIC, F.lit(True).alias("is_order"), "order_total"),
         ]
     )
     return (
         events.groupBy("user_id", F.session_window("event_ts", duration_text(gap)))
         .agg(
-            *named(
-                click_count="count_if(NOT is_order)",
-                order_rows="count_if(is_order)",
-                revenue="coalesce(sum(order_total), 0)",
-            )
+            F.count_if("is_click").alias("click_count"),
+            F.count_if("is_order").alias("order_rows"),
+            sum_or_zero("order_total").alias("revenue"),
         )
-        .select(
-            "*",
-            *named(
-                session_start="session_window.start",
-                session_end=shifted("session_window.end", -gap),
-            ),
-        )
-        .selectExpr(*LIVE_SESSIONS.columns)
+        .withColumn("session_start", F.col("session_window.start"))
+        .withColumn("session_end", shifted("session_window.end", -gap))
+        .select(*LIVE_SESSIONS.columns)
     )
 
 
-def _user_events(events: DataFrame, metric: Metric, *columns: str) -> DataFrame:
+def _user_events(events: DataFrame, metric: Metric, *columns: ColumnOrName) -> DataFrame:
     """The events with a user and a time, waited for as long as in their topic's metric."""
-    return (
-        events.selectExpr("user_id", f"{metric.topic.time_column} AS event_ts", *columns)
-        .dropna(subset=["user_id", "event_ts"])
-        .withWatermark("event_ts", duration_text(metric.windows.delay))
+    time = F.col(metric.topic.time_column)
+    usable = events.where(all_present("user_id", time))
+    return metric.windows.watermarked(
+        usable.select("user_id", time.alias("event_ts"), *columns), "event_ts"
     )
 
 
 def start_live_sessions(runner: StreamRunner) -> None:
     """Append each finished visit, with its revenue, to ``live_sessions``."""
-    clicks, orders = (runner.events(topic, LIVE_SESSIONS) for topic in (CLICKS, ORDERS))
+    clicks = runner.events(CLICKS, LIVE_SESSIONS, only=["user_id"])
+    orders = runner.events(ORDERS, LIVE_SESSIONS)
     runner.append(LIVE_SESSIONS, live_sessions(clicks, orders), State.LARGE)
 
 
 def live_sessions_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream finished visits with their clicks, orders and revenue."""
+    """Stream finished visits with their clicks, orders and revenue.
+
+    This gives conversion and revenue per visit about half an hour after the visit, not next day.
+    """
     return drain(start_live_sessions, spark, data, warehouse).read(LIVE_SESSIONS)

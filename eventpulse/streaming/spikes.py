@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventpulse.functions.clock import MINUTE, slot_number, slot_start
-from eventpulse.functions.columns import named
+from eventpulse.functions.clock import MINUTE, minute_of, slot_start
 from eventpulse.operators.windows import Sliding
 from eventpulse.plans.metrics import ERROR_METRIC, Metric
 from eventpulse.session import ship_by_value
@@ -35,8 +35,9 @@ SERVICE_MINUTES = Metric(
     ),
     ERRORS,
     Sliding(length=MINUTE, slide=MINUTE, delay=ERROR_METRIC.windows.delay),
-    {"error_rows": "count(*)"},
+    lambda: [F.count("*").alias("error_rows")],
     keys=("service_name",),
+    fields=("service_name",),
 )
 ERROR_LEVELS = Table(
     "service_error_levels",
@@ -83,10 +84,8 @@ def judge_minutes(minutes: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
         state.update((last_minute, level))
         yield counts.assign(level=levels)
 
-    return (
-        minutes.select(
-            "service_name", "error_rows", *named(minute=slot_number("window_start", MINUTE))
-        )
+    levels = (
+        minutes.select("service_name", "error_rows", minute_of("window_start"))
         .groupBy("service_name")
         .applyInPandasWithState(
             follow_level,
@@ -95,16 +94,16 @@ def judge_minutes(minutes: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .select(
-            "service_name",
-            *named(minute_start=slot_start("minute", MINUTE)),
-            "error_rows",
-            *named(
-                expected=f"if(level < {_NEGLIGIBLE_LEVEL}, 0, level)",
-                is_spike=f"error_rows >= {rule.min_errors} "
-                f"AND error_rows - {rule.factor} * expected > {_TIE_MARGIN}",
-            ),
-        )
+    )
+    error_rows = F.col("error_rows")
+    expected = F.when(F.col("level") < _NEGLIGIBLE_LEVEL, 0.0).otherwise(F.col("level"))
+    stands_out = error_rows - rule.factor * expected > _TIE_MARGIN
+    return levels.select(
+        "service_name",
+        slot_start("minute", MINUTE).alias("minute_start"),
+        error_rows,
+        expected.alias("expected"),
+        ((error_rows >= rule.min_errors) & stands_out).alias("is_spike"),
     )
 
 
@@ -120,5 +119,8 @@ def start_error_spikes(runner: StreamRunner, rule: SpikeRule = SpikeRule()) -> N
 def error_spikes_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream each service's errors per minute beside its weighted level, flagging spikes."""
+    """Stream each service's errors per minute beside its weighted level, flagging spikes.
+
+    A service is measured against its own recent past, so noisy and quiet ones share one rule.
+    """
     return drain(start_error_spikes, spark, data, warehouse).read(ERROR_LEVELS)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, duration_text
+from eventpulse.functions.clock import MINUTE
+from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.operators.windows import Sliding, sliding_totals
 from eventpulse.plans.metrics import ORDER_METRIC
-from eventpulse.session import materialize
+from eventpulse.session import cached
 from eventpulse.sources.tables import Table, by_day
 from eventpulse.sources.topics import ORDERS
 from eventpulse.sources.warehouse import Warehouse
@@ -31,10 +33,8 @@ TOP_PRODUCTS = Table(
 def product_sales(orders: DataFrame, period: timedelta) -> DataFrame:
     """Units and order rows per product in consecutive windows of length ``period``."""
     windows = Sliding(length=period, slide=period, delay=ORDER_METRIC.windows.delay)
-    sales = orders.dropna(subset=["product_id", "order_ts"]).withWatermark(
-        "order_ts", duration_text(windows.delay)
-    )
-    measures = {"units": "coalesce(sum(quantity), 0)", "order_rows": "count(*)"}
+    sales = windows.watermarked(orders.where(all_present("product_id", "order_ts")), "order_ts")
+    measures = [sum_or_zero("quantity").alias("units"), F.count("*").alias("order_rows")]
     return sliding_totals(sales, "order_ts", windows, measures, ["product_id"])
 
 
@@ -44,8 +44,9 @@ def best_sellers(sales: DataFrame, places: int) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a window's task ranks only those
     finalists, however many products there are.
     """
-    rank = "row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product_id)"
-    return sales.selectExpr("*", f"{rank} AS position").where(f"position <= {places}")
+    ranking = Window.partitionBy("window_start").orderBy(F.desc("units"), "product_id")
+    ranked = sales.withColumn("position", F.row_number().over(ranking))
+    return ranked.where(F.col("position") <= places)
 
 
 def start_top_products(
@@ -55,15 +56,15 @@ def start_top_products(
 
     def publish(warehouse: Warehouse, closed: DataFrame, _batch_no: int) -> None:
         # All products of a window leave the state in the same batch, so its ranking is final.
-        lists = materialize(best_sellers(closed, places))
-        warehouse.append_missing(TOP_PRODUCTS, lists, ["window_start", "position"])
+        with cached(best_sellers(closed, places)) as lists:
+            warehouse.append_missing(TOP_PRODUCTS, lists, ["window_start", "position"])
 
-    sales = product_sales(runner.events(ORDERS, TOP_PRODUCTS), period)
-    runner.each_batch(TOP_PRODUCTS, sales, publish)
+    orders = runner.events(ORDERS, TOP_PRODUCTS, only=["product_id", "quantity"])
+    runner.each_batch(TOP_PRODUCTS, product_sales(orders, period), publish)
 
 
 def top_products_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the five best-selling products of every ten minutes."""
+    """Stream the five best-selling products of every ten minutes, to see a run on stock early."""
     return drain(start_top_products, spark, data, warehouse).read(TOP_PRODUCTS)

@@ -10,7 +10,8 @@ WITH sold AS (
     GROUP BY ALL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product_id)::INT AS position,
+       row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product_id)::INT
+           AS position,
        product_id, units, order_rows
 FROM sales
 QUALIFY position <= 5

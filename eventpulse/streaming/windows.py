@@ -9,8 +9,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import duration_text
 from eventpulse.operators.joins import union_all
 from eventpulse.operators.windows import sliding_totals
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, ORDER_METRIC, Metric
@@ -39,53 +39,63 @@ def error_rates(orders: DataFrame, errors: DataFrame) -> DataFrame:
     """
     windows = ORDER_METRIC.windows
     both = union_all(
-        events.selectExpr(topic.id_column, f"{topic.time_column} AS event_ts").withWatermark(
-            "event_ts", duration_text(windows.delay)
+        windows.watermarked(
+            events.select(topic.id_column, F.col(topic.time_column).alias("event_ts")), "event_ts"
         )
         for topic, events in ((ORDERS, orders), (ERRORS, errors))
     )
-    counts = {"orders_count": "count(order_id)", "error_count": "count(error_id)"}
-    return sliding_totals(both, "event_ts", windows, counts).selectExpr(
-        "*", "try_divide(error_count, orders_count) AS errors_per_order"
+    counts = [F.count("order_id").alias("orders_count"), F.count("error_id").alias("error_count")]
+    return sliding_totals(both, "event_ts", windows, counts).withColumn(
+        "errors_per_order", F.try_divide("error_count", "orders_count")
     )
 
 
 def start_metric(runner: StreamRunner, metric: Metric) -> None:
     """Append the closed windows of ``metric`` to its table."""
-    runner.append(metric.table, metric.over(runner.events(metric.topic, metric.table)))
+    events = runner.events(metric.topic, metric.table, only=metric.fields)
+    runner.append(metric.table, metric.over(events))
 
 
 def start_error_rates(runner: StreamRunner) -> None:
     """Append errors per order for each window that both topics have passed."""
-    orders, errors = (runner.events(topic, ERROR_RATES) for topic in (ORDERS, ERRORS))
+    orders = runner.events(ORDERS, ERROR_RATES, only=["order_id"])
+    errors = runner.events(ERRORS, ERROR_RATES, only=["error_id"])
     runner.append(ERROR_RATES, error_rates(orders, errors))
 
 
 def order_windows_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream order counts and revenue, cancelled orders included, per sliding minute."""
+    """Stream order counts and revenue, cancelled orders included, per sliding minute.
+
+    A window starts every 30 seconds and is written two minutes of event time after its end. The
+    order and revenue tiles and the trend chart read this table.
+    """
     return _closed_windows(ORDER_METRIC, spark, data, warehouse)
 
 
 def active_users_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream an estimate of the distinct users, with 5% standard error, per sliding five minutes."""
+    """Stream an estimate of the distinct users per sliding five minutes.
+
+    A window starts every minute and is written six minutes of event time after its end. Its state
+    is one small sketch, with 5% standard error, however many users there are.
+    """
     return _closed_windows(ACTIVE_USER_METRIC, spark, data, warehouse)
 
 
 def error_windows_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream error counts by service and severity per sliding minute."""
+    """Stream error counts by service and severity per sliding minute, for the error tile."""
     return _closed_windows(ERROR_METRIC, spark, data, warehouse)
 
 
 def error_rate_stream(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream errors per order per sliding minute."""
+    """Stream errors per order per sliding minute, which tells a fault from mere heavy traffic."""
     return drain(start_error_rates, spark, data, warehouse).read(ERROR_RATES)
 
 

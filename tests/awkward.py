@@ -19,6 +19,12 @@ PRICES = [10.0] * 12 + [10.125, 2.5, 2.49, 40.0, 40.01, 1234.5, 0.0, -0.75, -0.1
 STATUSES = ["CREATED", "CREATED", "SHIPPED", "CANCELLED", " cancelled ", "straße", "", None]
 URLS = [
     "/page/home",
+    "/page/home?from=letter",
+    "/page/home#x?from=nowhere",
+    "/page/search?q=red pen&from=banner&from=second",
+    "/page/search/?faq=1&q=茶#top",
+    "/page/search?q=&q=ink",
+    "/page/product/pen/",
     "/page/product/a",
     "/page/product/b?ref=1#top",
     "/page/product/b#x?y",
@@ -35,6 +41,7 @@ SERVICES = ["till"] * 4 + ["mail", "mail", "Till", "", None]
 SEVERITIES = ["FATAL"] * 4 + ["ERROR", "WARN", "fatal", "FATAL ", None]
 MESSAGES = ["slot 12 full", " SLOT\t7  full", 'É "q" \\ 3\n\tat line 4', "Ｚ", "😀", "", None]
 BROKEN_VALUES = [None, "", "  ", "ping", "null", "42", "[]", "{}", '[{"a": 1}]', '{"order_id": "x']
+HALF_HOUR = timedelta(minutes=30)
 WRONG_CLOCKS = [datetime(2000, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 45, 5, tzinfo=UTC)]
 
 
@@ -60,13 +67,15 @@ def _stored_time(rng: random.Random) -> datetime | None:
         return at("23:54", 9) + timedelta(seconds=10 * rng.randrange(14))
     nudge = timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
     day = rng.randrange(4, 11)
-    return at("00:00", day) + timedelta(seconds=30 * rng.randrange(-150, 1 if day == 10 else 90)) + nudge
+    half_minutes = rng.randrange(-150, 1 if day == 10 else 90)
+    return at("00:00", day) + timedelta(seconds=30 * half_minutes) + nudge
 
 
 def _live_time(rng: random.Random) -> datetime | None:
     if rng.random() < 0.03:
         return None
-    return at("00:00") + timedelta(minutes=2 * rng.randrange(181), seconds=rng.choice([0, 0, 0, 30]))
+    minutes = 2 * rng.randrange(181)
+    return at("00:00") + timedelta(minutes=minutes, seconds=rng.choice([0, 0, 0, 30]))
 
 
 def _id(rng: random.Random, prefix: str, count: int = 300) -> str | None:
@@ -135,7 +144,8 @@ def _records(rng: random.Random, events: list[dict]) -> list[dict]:
 def _value(rng: random.Random, event: dict) -> str:
     noise = [{"extra": {"severity": "FATAL"}}, {"tags": [1], "gift": True}, {"quantity": 2.0}]
     noise += [{"price": "1.5"}, {"user_id": 7}, {"USER_ID": "shout"}]
-    return message({**event, **rng.choice([{}] * 20 + noise)}) + rng.choice([""] * 20 + ['{"a": 1}'])
+    text = message({**event, **rng.choice([{}] * 20 + noise)})
+    return text + rng.choice([""] * 20 + ['{"a": 1}'])
 
 
 def _change(rng: random.Random, number: int) -> dict:
@@ -146,7 +156,7 @@ def _change(rng: random.Random, number: int) -> dict:
         "change_seq": number // 40 * 10**9 + number,
         "order_id": "ORD-1" if rng.random() < 0.35 else f"ORD-{rng.randrange(270, 330)}",
         "op": op,
-        "changed_at": at("12:00", 8) + timedelta(minutes=30 * (number // 40 * 9 + rng.randrange(-5, 1))),
+        "changed_at": at("12:00", 8) + HALF_HOUR * (number // 40 * 9 + rng.randrange(-5, 1)),
         "row_after": None if op == "d" or rng.random() < 0.05 else state,
     }
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from eventpulse.operators.skew import BUSY_KEY_ROWS
 from eventpulse.session import build_session
 from eventpulse.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Low enough for the dominant keys of small tables to be treated as busy.
+            BUSY_KEY_ROWS: "100",
             # This zone is off by half an hour and changes its clocks within the sample week, so
             # any result that depends on the session's zone fails here.
             "spark.sql.session.timeZone": "America/St_Johns",

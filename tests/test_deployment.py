@@ -46,7 +46,12 @@ def test_credentials_come_only_from_the_environment():
 
 @pytest.mark.parametrize(
     "text",
-    ['warehose = "x"', 'start = "middle"', 'catalog = "x"', 'kafka_servers = "x"\ntopic_folder = "y"'],
+    [
+        'warehose = "x"',
+        'start = "middle"',
+        'catalog = "x"',
+        'kafka_servers = "x"\ntopic_folder = "y"',
+    ],
 )
 def test_mistaken_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
@@ -87,7 +92,8 @@ def test_every_job_and_stream_is_listed(capsys):
 
 
 @pytest.mark.parametrize(
-    "argv", [["run", "nothing"], ["run", "kpi_orders", "then=2025-01-01"], ["stream"], ["dashboard"]]
+    "argv",
+    [["run", "nothing"], ["run", "kpi_orders", "then=2025-01-01"], ["stream"], ["dashboard"]],
 )
 def test_usage_errors_exit_with_status_two(spark, argv):
     assert main(argv) == 2
@@ -111,4 +117,6 @@ def test_publish_stream_and_report_from_the_command_line(spark, folder, tmp_path
     run("run", "kpi_revenue", "now=2025-03-10T13:00+01:00", "--output", str(tmp_path / "tile"))
     [tile] = records(spark.read.parquet(str(tmp_path / "tile")))
     assert tile["revenue_text"] == "$2,469.00"
+    assert "$0.00" in run("run", "kpi_revenue")
+    assert main(["--settings", str(settings), "run", "error_signatures"]) == 2
     assert "1234.5" in run("run", "order_windows_backfill", "day=2025-03-10", "--into", "rebuilt")

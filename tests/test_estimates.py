@@ -91,7 +91,8 @@ def test_order_value_percentiles(spark, data):
 
 
 def test_heavy_hitter_urls(spark, data):
-    found = {(row["click_date"], row["url"]): row for row in records(heavy_hitter_urls(spark, data))}
+    reported = records(heavy_hitter_urls(spark, data))
+    found = {(row["click_date"], row["url"]): row for row in reported}
     for exact in defined("exact_url_counts", data).to_pylist():
         row = found.pop((exact["click_date"], exact["url"]), None)
         if row is None:

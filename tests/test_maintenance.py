@@ -114,7 +114,8 @@ def test_verification_notices_a_changed_row(spark, folder, warehouse):
 
 
 def test_every_stored_event_is_published(spark, any_data):
-    assert_same(events_publish(spark, any_data).drop("value"), defined("published_fields", any_data))
+    messages = events_publish(spark, any_data)
+    assert_same(messages.drop("value"), defined("published_fields", any_data))
 
 
 def test_published_topics_feed_the_streams_and_keep_counting_offsets(spark, awkward, tmp_path):

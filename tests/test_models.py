@@ -39,7 +39,8 @@ def copy_until(source, folder, end):
         events = pq.read_table(f"{source}/{topic.event}_events.parquet")
         earlier = events.filter(pc.field(topic.time_column) < end)
         folder.add(f"{topic.event}_events", earlier.to_pylist())
-    folder.add("service_incidents", pq.read_table(f"{source}/service_incidents.parquet").to_pylist())
+    tickets = pq.read_table(f"{source}/service_incidents.parquet")
+    folder.add("service_incidents", tickets.to_pylist())
     return folder.path
 
 
@@ -75,8 +76,8 @@ def test_outage_model_ranks_held_out_days_and_scores_again_when_loaded(
     assert area_under_roc(scored) >= 0.85
 
     model = load_model(warehouse, outages.MODEL_NAME, LogisticModel)
-    buckets = outages.bucket_features(read_events(spark, large_sample, ERRORS))
-    both = scored.merge(frame(buckets.withColumn("again", model.score())))
+    buckets = outages.error_buckets(read_events(spark, large_sample, ERRORS))
+    both = scored.merge(frame(buckets.withColumn("again", model.score(outages.features()))))
     assert len(both) == len(scored)
     assert np.allclose(both["score"], both["again"])
 
@@ -181,7 +182,8 @@ def test_templates_of_headlines_and_traces(spark, folder):
     frames = "".join(f"\n\tat {outer}.{inner} in line 7" for outer in names for inner in names)
     # Messages made up for this test.
     messages = [f"Queue {name} holds {n} jobs" for n, name in enumerate(names)]
-    messages += ["disk full", "disk gone", "timeout", "refused", "crashed", None, "disk full" + frames]
+    messages += ["disk full", "disk gone", "timeout", "refused", "crashed", None]
+    messages += ["disk full" + frames]
     folder.add("error_events", [error(None, error_message=text) for text in messages])
 
     found = {

@@ -165,7 +165,8 @@ def test_the_dashboard_shows_the_written_tables(spark, folder, warehouse):
             "latest_error_window": at("11:57"),
         }
     ]
-    assert rows(dashboard.trend, "position", "window_start") == [(1, at("11:55:30")), (2, at("11:56"))]
+    trend = rows(dashboard.trend, "position", "window_start")
+    assert trend == [(1, at("11:55:30")), (2, at("11:56"))]
     assert rows(dashboard.alerts)[::4] == [
         (1, "FATAL_ERROR", "Fatal error in service: till - down", "11:59:00"),
         (5, "FATAL_ERROR", "Fatal error in service: till - down", "11:55:00"),

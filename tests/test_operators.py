@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow as pa
@@ -14,9 +15,11 @@ from eventpulse.functions.clock import MINUTE, SECOND
 from eventpulse.operators.ordered import with_latest, with_next, with_running
 from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.operators.runs import value_runs
-from eventpulse.operators.sessions import with_sessions
+from eventpulse.operators.sessions import session_totals, with_session_no
+from eventpulse.operators.skew import BUSY_KEY_ROWS, per_key
 from eventpulse.operators.spans import totals_in_spans
 from eventpulse.operators.windows import Sliding, sliding_distinct, sliding_totals, window_frontier
+from eventpulse.session import scoped_conf
 from tests.support import at, in_order, rows
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -24,13 +27,18 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, databas
 # Positions, each with a key and a value.
 sequences = st.dictionaries(
     st.integers(-60, 60),
-    st.tuples(st.sampled_from(["hot", "hot", "hot", "cold", None]), st.sampled_from([1, 1, 2, None])),
+    st.tuples(st.sampled_from(["hot"] * 3 + ["cold", None]), st.sampled_from([1, 1, 2, None])),
     min_size=25,
     max_size=60,
 ).map(lambda found: [(key, n, value) for n, (key, value) in sorted(found.items())])
 block_widths = st.sampled_from([7, 1, 3, 20, 1000])
 
 
+@pytest.fixture(scope="module", params=["in blocks", "whole keys"])
+def blocks_of(request):
+    return lambda width: F.expr(f"n div {width}") if request.param == "in blocks" else None
+
+
 def moment(n):
     return at("00:00") + n * 20 * SECOND
 
@@ -53,8 +61,8 @@ def by_key(sequence):
 
 @few_examples
 @given(sequences, block_widths)
-def test_next_row(spark, sequence, width):
-    result = with_next(as_frame(spark, sequence), ["key"], "n", F.expr(f"n div {width}"), ["n"])
+def test_next_row(spark, blocks_of, sequence, width):
+    result = with_next(as_frame(spark, sequence), ["key"], ["n"], blocks_of(width), ["n"])
     assert rows(result.selectExpr("key", "n", "next.n AS following")) == in_order(
         (key, n, following)
         for key, members in by_key(sequence)
@@ -64,15 +72,15 @@ def test_next_row(spark, sequence, width):
 
 @few_examples
 @given(sequences, block_widths)
-def test_running_totals_include_ties(spark, sequence, width):
+def test_running_totals_include_ties(spark, blocks_of, sequence, width):
     tied = [(key, n // 3, value or 0) for key, n, value in sequence]
     result = with_running(
         as_frame(spark, tied),
         ["key"],
         "n",
-        F.expr(f"n div {width}"),
-        running={"so_far": ("sum", "value")},
-        overall={"total": ("sum", "value")},
+        blocks_of(width),
+        running={"so_far": (F.sum, "value")},
+        overall={"total": (F.sum, "value")},
     )
     assert rows(result, "key", "n", "so_far", "total") == in_order(
         (key, n, sum(v for other, v in members if other <= n), sum(v for _, v in members))
@@ -83,14 +91,13 @@ def test_running_totals_include_ties(spark, sequence, width):
 
 @few_examples
 @given(sequences, block_widths)
-def test_value_runs(spark, sequence, width):
+def test_value_runs(spark, blocks_of, sequence, width):
     expected = []
     for key, members in by_key(sequence):
         runs = [list(run) for _, run in itertools.groupby(members, lambda member: member[1])]
         starts = [run[0][0] for run in runs] + [None]
         expected += [(key, i + 1, starts[i], len(run), starts[i + 1]) for i, run in enumerate(runs)]
-    block = F.expr(f"n div {width}")
-    result = value_runs(as_frame(spark, sequence), ["key"], "n", block, "value", ["n"])
+    result = value_runs(as_frame(spark, sequence), ["key"], "n", blocks_of(width), "value", ["n"])
     found = result.selectExpr("key", "run_no", "head.n", "length", "next_head.n AS following")
     assert rows(found) == in_order(expected)
 
@@ -102,8 +109,16 @@ def test_sessions_break_only_after_more_than_the_gap(spark, sequence):
     for key, members in by_key(sequence):
         breaks = [b for (a, _), (b, _) in itertools.pairwise(members) if b - a > 3]
         expected += [(key, n, 1 + sum(b <= n for b in breaks)) for n, _ in members]
-    result = with_sessions(as_frame(spark, sequence), ["key"], "ts", MINUTE)
-    assert rows(result, "key", "n", "session_no") == in_order(expected)
+    events = as_frame(spark, sequence)
+    for is_busy in (True, False):
+        result = with_session_no(events, ["key"], "ts", MINUTE, is_busy)
+        assert rows(result, "key", "n", "session_no") == in_order(expected)
+
+    sizes = Counter((key, session_no) for key, _, session_no in expected)
+    totals = session_totals(events, ["key"], "ts", MINUTE, {"events": (F.sum, F.lit(1))})
+    assert rows(totals, "key", "session_no", "events") == in_order(
+        (*session, size) for session, size in sizes.items()
+    )
 
 
 @few_examples
@@ -114,11 +129,33 @@ def test_as_of_join(spark, asking, happening):
         return max(near, default=None)
 
     events = as_frame(spark, happening).selectExpr("key", "n AS found", "ts AS event_ts")
-    result = with_latest(
-        as_frame(spark, asking), "ts", events, "event_ts", ["key"], ["found"], within=6 * MINUTE
-    )
     expected = in_order((key, n, latest(key, n)) for key, n, _ in asking)
-    assert rows(result, "key", "n", "found") == expected
+    for busy_rows in ("1", "1000"):
+        with scoped_conf(spark, {BUSY_KEY_ROWS: busy_rows}):
+            result = with_latest(
+                as_frame(spark, asking), "ts", events, "event_ts", "key", ["found"], 6 * MINUTE
+            )
+        assert rows(result, "key", "n", "found") == expected
+
+
+@pytest.mark.parametrize(
+    ("sizes", "limits", "busy"),
+    [
+        ({"a": 99, None: 5}, {}, set()),
+        ({"a": 100, "b": 5, None: 5}, {}, {"a"}),
+        ({"a": 5, None: 100}, {}, {None}),
+        ({"a": 300, "b": 200, "c": 150}, {"most_listed": 2}, {"a", "b"}),
+        ({"a": 300, "b": 200, "c": 5}, {"most_listed": 2, "task_rows": 199}, {"a", "b", "c"}),
+    ],
+)
+def test_every_key_is_treated_as_either_busy_or_ordinary(spark, sizes, limits, busy):
+    def count(part, is_busy):
+        return part.groupBy("key").count().withColumn("is_busy", F.lit(is_busy))
+
+    events = as_frame(spark, [(key, n, n) for key, size in sizes.items() for n in range(size)])
+    assert rows(per_key(events, "key", count, **limits)) == in_order(
+        (key, size, key in busy) for key, size in sizes.items()
+    )
 
 
 @few_examples
@@ -139,7 +176,8 @@ def test_exact_quantiles(spark, sequence):
 def test_totals_in_overlapping_spans(spark, sequence, extents):
     bounds = [(moment(start), moment(start + length)) for start, length in extents]
     spans = spark.createDataFrame(pa.table(list(zip(*bounds)), names=["span_start", "span_end"]))
-    result = totals_in_spans(as_frame(spark, sequence), "ts", spans, {"events": ("sum", "1")})
+    totals = {"events": (F.sum, F.lit(1))}
+    result = totals_in_spans(as_frame(spark, sequence), "ts", spans, totals)
     assert rows(result) == in_order(
         (start, end, sum(start <= moment(n) < end for _, n, _ in sequence) or None)
         for start, end in bounds
@@ -151,7 +189,7 @@ def test_totals_in_overlapping_spans(spark, sequence, extents):
 def test_sliding_distinct_equals_plain_windows(spark, sequence, overlap):
     windows = Sliding(length=overlap * 10 * SECOND, slide=10 * SECOND, delay=MINUTE)
     events = as_frame(spark, sequence)
-    plain = sliding_totals(events, "ts", windows, {"keys": "count(DISTINCT key)"})
+    plain = sliding_totals(events, "ts", windows, [F.count_distinct("key").alias("keys")])
     assert rows(sliding_distinct(events, "ts", windows, "key", "keys")) == rows(plain)
 
 
@@ -160,7 +198,7 @@ def test_sliding_distinct_equals_plain_windows(spark, sequence, overlap):
 def test_frontier_equals_a_look_at_all_windows(spark, sequence, delay):
     windows = Sliding(length=2 * MINUTE, slide=40 * SECOND, delay=delay * SECOND)
     events = as_frame(spark, sequence)
-    every_window = sliding_totals(events, "ts", windows, {"events": "count(*)"})
+    every_window = sliding_totals(events, "ts", windows, [F.count("*")])
     ends = [end for (end,) in rows(every_window, "window_end")]
     newest = moment(sequence[-1][1])
     closed = [end for end in ends if end <= newest - windows.delay]

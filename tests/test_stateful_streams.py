@@ -9,7 +9,7 @@ from eventpulse.functions.clock import MINUTE, SECOND
 from eventpulse.sources.recorded import read_changes, read_records
 from eventpulse.sources.topics import ERRORS, decode
 from eventpulse.streaming import order_state
-from eventpulse.streaming.carts import cart_abandonment_stream
+from eventpulse.streaming.carts import OPEN_CARTS, cart_abandonment_stream
 from eventpulse.streaming.cooldown import NOTICES, alert_cooldown_stream, write_notices
 from eventpulse.streaming.dedup import clicks_dedup_stream
 from eventpulse.streaming.quarantine import orders_quarantine_stream
@@ -89,7 +89,7 @@ def test_a_visit_grows_across_restarts_and_closes_once(folder, resume):
 
 
 def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
-    spark, folder, warehouse, resume
+    folder, warehouse, resume
 ):
     folder.send("order", order(at("01:12"), user_id="order came first"))
     assert resume(cart_abandonment_stream) == []
@@ -111,9 +111,12 @@ def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
     folder.send("order", order(at("05:00"), user_id="passing"))
     abandoned = resume(cart_abandonment_stream, "user_id")
     assert abandoned == [("later",), ("ordered before",), ("too slow",)]
-    state = spark.read.format("statestore").load(f"{warehouse.checkpoint_root}/abandoned_carts")
-    [(oldest,)] = rows(state.selectExpr("timestamp_seconds(min(key.slot) * 1800)"))
-    assert oldest == at("04:30")
+    remembered = rows(OPEN_CARTS.left_by(warehouse, batch_no=3), "click_ts", "order_ts")
+    assert remembered == [(None, at("05:00")), (at("05:00"), None)]
+
+    # The order that followed this view is forgotten by now, so the view mustn't be reported.
+    folder.send("click", cart_view("01:11", "just in time"))
+    assert resume(cart_abandonment_stream, "user_id") == abandoned
 
 
 def test_the_error_level_is_kept_and_decays_across_restarts(folder, resume):
@@ -134,7 +137,8 @@ def test_waits_and_held_back_counts_survive_restarts(folder, resume):
     assert resume(alert_cooldown_stream, "alert_timestamp") == [(at("01:00"),)]
     folder.send("error", error(at("01:06"), service_name=None, error_id=None))
     assert len(resume(alert_cooldown_stream)) == 2
-    folder.send("error", error(at("01:10"), error_id="first"), error(at("01:10")), error(at("01:09")))
+    first = error(at("01:10"), error_id="first")
+    folder.send("error", first, error(at("01:10")), error(at("01:09")))
     assert resume(alert_cooldown_stream) == [
         (None, at("01:06"), None, 0),
         ("till", at("01:00"), "ERR-1", 0),
@@ -175,7 +179,8 @@ def test_a_delete_is_remembered_until_a_newer_change(folder, resume):
     other = change(1, "c", state, order_id="ORD-90000001")
     assert deliver(other, change(5, "d", None)) == [("ORD-90000001", 1)]
     assert deliver(change(2, "c", state), change(3, "u", state)) == [("ORD-90000001", 1)]
-    assert deliver(change(9, "u", state), change(5, "d", None)) == [("ORD-1", 9), ("ORD-90000001", 1)]
+    revived = deliver(change(9, "u", state), change(5, "d", None))
+    assert revived == [("ORD-1", 9), ("ORD-90000001", 1)]
 
 
 def test_past_hours_are_corrected_and_vanish_with_their_last_order(folder, resume):
