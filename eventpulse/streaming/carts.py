@@ -42,6 +42,21 @@ OPEN_CARTS = Carry(
 _NOT_BEGUN = -(2**62)
 
 
+def cart_signals(click_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """The cart views and the orders that have a user and a time, laid out as ``OPEN_CARTS``."""
+    views = (
+        decode(click_records.where(may_mention("cart")), CLICKS, only=["user_id", "url"])
+        .where(F.col("url").startswith(CART_PAGE) & all_present("user_id", "click_ts"))
+        .select(*POSITION, "user_id", "click_ts")
+    )
+    orders = (
+        decode(order_records, ORDERS, only=["user_id"])
+        .where(all_present("user_id", "order_ts"))
+        .select("user_id", "order_ts")
+    )
+    return union_all([views, orders])
+
+
 def abandoned(views: DataFrame, orders: DataFrame, wait: timedelta) -> DataFrame:
     """The ``views`` whose user has no order from ``click_ts`` to ``wait`` later, inclusive."""
     slot = F.col("slot")
@@ -108,19 +123,8 @@ def _progress(among: Column) -> Column:
 
 def start_abandoned_carts(runner: StreamRunner, wait: timedelta = 30 * MINUTE) -> None:
     """Append each abandoned cart view once to ``abandoned_carts``."""
-    candidates = runner.records(CLICKS, ABANDONED_CARTS).where(may_mention("cart"))
-    views = (
-        decode(candidates, CLICKS, only=["user_id", "url"])
-        .where(F.col("url").startswith(CART_PAGE) & all_present("user_id", "click_ts"))
-        .select(*POSITION, "user_id", "click_ts")
-    )
-    orders = (
-        runner.events(ORDERS, ABANDONED_CARTS, only=["user_id"])
-        .where(all_present("user_id", "order_ts"))
-        .select("user_id", "order_ts")
-    )
-    write = partial(write_abandoned_carts, wait=wait)
-    runner.each_batch(ABANDONED_CARTS, union_all([views, orders]), write)
+    signals = cart_signals(*(runner.records(topic, ABANDONED_CARTS) for topic in (CLICKS, ORDERS)))
+    runner.each_batch(ABANDONED_CARTS, signals, partial(write_abandoned_carts, wait=wait))
 
 
 def cart_abandonment_stream(

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from eventpulse.plans.audits.details import detail_quality_profile
-from eventpulse.plans.audits.topics import arrival_lag_percentiles
+from eventpulse.plans.audits.timing import arrival_lag_percentiles
 from eventpulse.plans.dashboard.refresh import dashboard_refresh
 from eventpulse.plans.dashboard.tiles import kpi_active_users
 from eventpulse.plans.sales.revenue import order_value_percentiles

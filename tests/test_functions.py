@@ -1,7 +1,14 @@
 import math
 
 from eventpulse.functions.money import money_text, order_cents
-from eventpulse.functions.text import lower_label, page_of, path_of, upper_label
+from eventpulse.functions.text import (
+    lower_label,
+    page_of,
+    parameter_of,
+    path_of,
+    product_of,
+    upper_label,
+)
 
 
 def evaluate(spark, column, schema, inputs):
@@ -40,6 +47,23 @@ def test_pages_and_paths(spark):
     assert paths == ["/page/cart/", "/page/help2", "/page/Home", " /page/home", None]
 
 
+def test_products_in_addresses(spark):
+    cases = {"/page/product/pen/?a#b": "pen", "/page/product/": None, "/page/cart/pen": None}
+    assert evaluate(spark, product_of("url"), "url STRING", cases) == list(cases.values())
+
+
+def test_query_parameters(spark):
+    cases = {
+        "/?q=red pen#top": "red pen",
+        "/?faq=1&q=茶&q=second": "茶",
+        "/?q=&a=1": None,
+        "/#top?q=pen": None,
+        "/&q=pen": None,
+        None: None,
+    }
+    assert evaluate(spark, parameter_of("url", "q"), "url STRING", cases) == list(cases.values())
+
+
 def test_labels_fold_only_ascii_letters_and_trim_only_spaces(spark):
     texts = [" Äb C\t", "Straße", "  ", None]
     lowered = evaluate(spark, lower_label("text", "?"), "text STRING", texts)

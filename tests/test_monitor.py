@@ -1,10 +1,12 @@
 """The monitoring application: its tables, its restarts, and what happens when a stream fails."""
 
+import os
 import threading
 import time
 import uuid
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -22,7 +24,7 @@ from eventpulse.streaming.ingest import orders_ingest
 from eventpulse.streaming.monitor import monitor_app, start_monitor
 from eventpulse.streaming.runner import StreamFailed, StreamRunner
 from eventpulse.streaming.windows import order_windows_stream
-from tests.support import assert_same, at, click, defined, error, order, records, rows
+from tests.support import assert_same, at, click, defined, error, message, order, records, rows
 
 
 def test_every_fatal_message_gets_an_alert_with_its_own_id(spark, any_data):
@@ -32,6 +34,11 @@ def test_every_fatal_message_gets_an_alert_with_its_own_id(spark, any_data):
     assert len(set(ids)) == len(ids)
 
 
+def test_a_severity_spelt_with_escapes_still_raises_an_alert(spark, folder):
+    folder.send("error", r'{"severity": "F\u0041TAL"}', '{"error_message": "FATAL"}')
+    assert rows(fatal_alerts_stream(spark, folder.path), "alert_type") == [("FATAL_ERROR",)]
+
+
 def test_a_late_order_counts_only_in_windows_that_are_still_open(spark, folder, warehouse):
     def deliver(*clocks):
         folder.send("order", *(order(at(f"01:{clock}")) for clock in clocks))
@@ -105,6 +112,22 @@ def test_starting_at_the_end_skips_only_the_first_backlog(spark, folder, warehou
     assert run(3) == [(at("01:00"), 2), (at("02:00"), 3)]
 
 
+def test_the_backlog_is_what_had_arrived_whatever_its_offsets_or_age(spark, folder, warehouse):
+    def deliver(offset):
+        record = {"msg_partition": 0, "broker_ts": at("00:00"), "value": message(error(None))}
+        folder.add("error_messages", [{**record, "msg_offset": offset}])
+
+    runner = StreamRunner(FolderBroker(spark, folder.path, start=LATEST), warehouse)
+    deliver(7)
+    for file in Path(folder.path, "error_messages.parquet").iterdir():
+        os.utime(file, (0, time.time() - 86_400))
+    deliver(9)
+    runner.run(start_alert_trail)
+    deliver(8)
+    runner.run(start_alert_trail)
+    assert rows(warehouse.read(ALERT_TRAIL), "msg_offset") == [(8,)]
+
+
 def test_one_failing_stream_ends_all_and_is_named(spark, folder, warehouse):
     def start_broken(runner):
         def fail(*_):

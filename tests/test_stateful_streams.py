@@ -4,14 +4,23 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, SECOND
+from eventpulse.functions.clock import HOUR, MINUTE, SECOND, floor_time
 from eventpulse.sources.recorded import read_changes, read_records
-from eventpulse.sources.topics import ERRORS, decode
+from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, decode
 from eventpulse.streaming import order_state
-from eventpulse.streaming.carts import OPEN_CARTS, cart_abandonment_stream
+from eventpulse.streaming.carts import (
+    ABANDONED_CARTS,
+    OPEN_CARTS,
+    cart_abandonment_stream,
+    cart_signals,
+    write_abandoned_carts,
+)
 from eventpulse.streaming.cooldown import NOTICES, alert_cooldown_stream, write_notices
 from eventpulse.streaming.dedup import clicks_dedup_stream
+from eventpulse.streaming.error_kinds import new_error_kinds_stream
+from eventpulse.streaming.heartbeat import topic_heartbeat_stream
 from eventpulse.streaming.quarantine import orders_quarantine_stream
 from eventpulse.streaming.sessions import live_sessions_stream
 from eventpulse.streaming.spikes import error_spikes_stream
@@ -119,6 +128,39 @@ def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
     assert resume(cart_abandonment_stream, "user_id") == abandoned
 
 
+def test_carts_come_out_the_same_from_several_batches_with_repeats(spark, awkward, warehouse):
+    signals = cart_signals(*(read_records(spark, awkward, topic) for topic in (CLICKS, ORDERS)))
+    period = floor_time(F.coalesce("click_ts", "order_ts"), 2 * HOUR)
+    for batch_no in (0, 1, 1, 2, 3, 3):
+        batch = signals.where(period == at("00:00") + 2 * batch_no * HOUR)
+        write_abandoned_carts(warehouse, batch, batch_no, wait=30 * MINUTE)
+    assert_same(warehouse.read(ABANDONED_CARTS), defined("cart_abandonment_stream", awkward))
+
+
+def test_a_silent_topic_is_flagged_by_the_progress_of_the_others(folder, resume):
+    def arrive(kind, *clocks):
+        folder.add(f"{kind}_messages", [{"broker_ts": at(clock)} for clock in clocks])
+
+    arrive("order", "01:00:10")
+    arrive("click", "01:00:20", "01:01:59")
+    assert resume(topic_heartbeat_stream) == []
+    arrive("click", "01:00:30", "01:02")
+    assert resume(topic_heartbeat_stream) == [
+        (at("01:00"), "clicks_topic", 2, False),
+        (at("01:00"), "errors_topic", 0, True),
+        (at("01:00"), "orders_topic", 1, False),
+    ]
+
+
+def test_a_kind_of_error_is_announced_once_per_service_unless_it_is_stored(folder, resume):
+    # Messages made up for this test.
+    folder.add("error_events", [error(None, error_message="slot 1 full")])
+    folder.send("error", error(None, error_message="Slot 22 full"), error(None, service_name=None))
+    assert resume(new_error_kinds_stream) == [(None, "down", at("00:00"))]
+    folder.send("error", error(None, service_name=None), error(None))
+    assert resume(new_error_kinds_stream, "service_name") == [(None,), ("till",)]
+
+
 def test_the_error_level_is_kept_and_decays_across_restarts(folder, resume):
     def errors(clock, count):
         return [error(at(clock), service_name=None)] * count
