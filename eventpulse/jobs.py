@@ -15,8 +15,8 @@ from eventpulse.models import (
     shop_pattern,
     templates,
 )
-from eventpulse.plans.anomalies import clipping, moving, outliers, seasonal
-from eventpulse.plans.audits import details, timing, topics
+from eventpulse.plans.anomalies import clipping, moving, outliers, seasonal, shifts
+from eventpulse.plans.audits import completeness, details, timing, topics
 from eventpulse.plans.dashboard import exact, panels, refresh, tiles
 from eventpulse.plans.maintenance import backfill, compaction, merges, publish, repair
 from eventpulse.plans.orderdb import backlog, fulfilment, history, reconciliation
@@ -115,6 +115,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         details.event_id_audit,
         details.detail_quality_profile,
         details.feed_silences,
+        completeness.metric_completeness,
     ),
     "Order database": (
         history.order_status_history,
@@ -158,6 +159,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     "Anomalies": (
         moving.revenue_anomalies,
         moving.error_spikes,
+        shifts.error_level_shifts,
         seasonal.traffic_seasonal_anomalies,
         clipping.error_baselines_clipped,
         outliers.price_outlier_orders,

@@ -10,26 +10,39 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import MINUTE, floor_time, instant, micros, micros_between, shifted
 from eventpulse.functions.columns import all_present
 from eventpulse.models.logistic import Features, LogisticModel
-from eventpulse.models.store import save_model
+from eventpulse.models.store import load_model, save_model
+from eventpulse.operators.joins import lookup
 from eventpulse.operators.spans import marks_in_spans
 from eventpulse.plans.alerts import WARN, is_fatal
 from eventpulse.sample_week import TRAINING_END
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import read_events, read_incidents
+from eventpulse.sources.tables import Table, by_hash
 from eventpulse.sources.topics import ERRORS
 from eventpulse.sources.warehouse import Warehouse
 
 MODEL_NAME = "incident_classifier"
 BUCKET = 5 * MINUTE
 
+# The part of the model that grows with the services: the share of each one's training buckets that
+# lay in a ticket. There is one partition, so every fit replaces the whole table.
+TICKET_SHARES = Table(
+    "service_ticket_shares",
+    {"service_name": "STRING", "ticket_share": "DOUBLE"},
+    by_hash("service_name", buckets=1),
+)
+
 _KEY = ["service_name", "bucket_start"]
+# Every service starts with this many unticketed buckets, so that a few can't give it a high share.
+_PRIOR_BUCKETS = 50
 
 
 def features() -> Features:
-    """What the model sees of a row of :func:`error_buckets`.
+    """What the model sees of a bucket.
 
     A service at fault fails fatally and steadily. One that merely suffers from another's outage
-    logs many errors but few fatal ones.
+    logs many errors but few fatal ones. The ticket share absorbs a ticket that nobody closed, which
+    would otherwise teach the model that ordinary errors mean an outage.
     """
     smoothed_rows = F.col("error_rows") + 1
     return {
@@ -40,6 +53,7 @@ def features() -> Features:
         "busy_share": F.col("busy_share"),
         "errors_before": F.log1p(F.zeroifnull("errors_before")),
         "fatals_before": F.log1p(F.zeroifnull("fatals_before")),
+        "ticket_share": F.zeroifnull("ticket_share"),
     }
 
 
@@ -79,6 +93,25 @@ def with_outage_label(buckets: DataFrame, incidents: DataFrame) -> DataFrame:
     return buckets.join(labels, _KEY, "left").fillna({"label": False})
 
 
+def fit_outage_model(warehouse: Warehouse, examples: DataFrame) -> None:
+    """Learn from labelled buckets and save the model in ``warehouse``."""
+    share = F.count_if("label") / (F.count("*") + _PRIOR_BUCKETS)
+    shares = examples.groupBy("service_name").agg(share.alias("ticket_share"))
+    warehouse.replace_partitions(TICKET_SHARES, shares)
+    model = LogisticModel.fit(_with_ticket_share(warehouse, examples), features())
+    save_model(warehouse, MODEL_NAME, model)
+
+
+def with_outage_score(warehouse: Warehouse, buckets: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of an outage under the model saved in ``warehouse``."""
+    score = load_model(warehouse, MODEL_NAME, LogisticModel).score(features())
+    return _with_ticket_share(warehouse, buckets).select(*buckets.columns, score.alias("score"))
+
+
+def _with_ticket_share(warehouse: Warehouse, buckets: DataFrame) -> DataFrame:
+    return lookup(buckets, warehouse.read(TICKET_SHARES), ["service_name"], "left")
+
+
 def incident_classifier(
     spark: SparkSession,
     data: str,
@@ -92,8 +125,7 @@ def incident_classifier(
     buckets = error_buckets(read_events(spark, data, ERRORS))
     examples = materialize(with_outage_label(buckets, read_incidents(spark, data)))
     is_training = F.col("bucket_start") < instant(training_end)
-    model = LogisticModel.fit(examples.where(is_training), features())
-    save_model(warehouse or Warehouse.scratch(spark), MODEL_NAME, model)
-    return examples.where(~is_training).select(
-        *_KEY, "error_rows", "label", model.score(features()).alias("score")
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    fit_outage_model(warehouse, examples.where(is_training))
+    scored = with_outage_score(warehouse, examples.where(~is_training))
+    return scored.select(*_KEY, "error_rows", "label", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import MINUTE, seconds_between, shifted, slot_start
 from eventpulse.operators.sessions import with_session_no
 from eventpulse.operators.spans import marks_in_spans
-from eventpulse.plans.reliability.services import errors_by_minute
+from eventpulse.plans.reliability.services import errors_by_minute, recorded_minutes
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import read_events, read_incidents
 from eventpulse.sources.topics import ERRORS
@@ -60,8 +60,6 @@ def joint_failures(errors: DataFrame) -> DataFrame:
 
 def _failing_minutes(errors: DataFrame) -> DataFrame:
     counts = errors_by_minute(errors.where(F.isnotnull("service_name")))
-    # Hours without any error are no part of the record, so wrong clocks don't dilute the rates.
-    recorded_minutes = counts.select(60 * F.count_distinct(F.floor(F.col("minute") / 60))).scalar()
     service = Window.partitionBy("service_name")
     ahead = service.orderBy("minute").rangeBetween(0, SURGE_MINUTES - 1)
     rate = F.col("rate")
@@ -69,7 +67,7 @@ def _failing_minutes(errors: DataFrame) -> DataFrame:
     # The square root allows for chance, which matters for services that rarely log anything.
     is_lasting = F.col("surge") > 2 + SURGE_FACTOR * usual + F.sqrt(usual)
     return (
-        counts.withColumn("rate", F.sum("errors").over(service) / recorded_minutes)
+        counts.withColumn("rate", F.sum("errors").over(service) / recorded_minutes(counts).scalar())
         .withColumn("surge", F.sum("errors").over(ahead))
         .where((F.col("errors") >= SURGE_FACTOR * rate) & is_lasting)
         .withColumn("minute_start", slot_start("minute", MINUTE))

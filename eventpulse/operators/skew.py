@@ -26,8 +26,8 @@ def per_key(
     The ordinary keys arrive partitioned by ``key``, so any number of windows and aggregations over
     them costs one shuffle. For the busy keys, ``compute`` must spread each key over many tasks.
 
-    Only the ``most_listed`` largest keys are fetched to tell the two apart. If even the smallest
-    of those has more than ``task_rows``, all keys are treated as busy.
+    To tell the two apart, the key column is counted at once and the ``most_listed`` largest keys
+    are fetched. If even the smallest of those has more than ``task_rows``, all keys count as busy.
     """
     threshold = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
     sizes = rows.groupBy(key).count().where(F.col("count") >= threshold)

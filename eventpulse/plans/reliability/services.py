@@ -35,6 +35,14 @@ def errors_by_minute(errors: DataFrame) -> DataFrame:
     )
 
 
+def recorded_minutes(counts: DataFrame) -> DataFrame:
+    """One row with the length of the record behind :func:`errors_by_minute`, for average rates.
+
+    Hours without any error are no part of the record, so wrong clocks don't dilute the rates.
+    """
+    return counts.select(60 * F.count_distinct(F.floor(F.col("minute") / 60)))
+
+
 def daily_scorecard(errors: DataFrame) -> DataFrame:
     """Per day and service: errors by severity, minutes with a fatal one, and the worst minute."""
     minutes = (

@@ -144,6 +144,10 @@ def order_last_click(spark: SparkSession, data: EventStore) -> DataFrame:
 
 
 def campaign_revenue(spark: SparkSession, data: EventStore) -> DataFrame:
-    """The orders and revenue that each campaign's links brought in within a day of the click."""
+    """The orders and revenue that each campaign's links brought in within a day of the click.
+
+    An account shared by many people nearly always has a recent tagged click, so leave out those
+    that ``click_burst_users`` finds if the figures are to be paid on.
+    """
     orders, clicks = (read_events(spark, data, topic) for topic in (ORDERS, CLICKS))
     return attribute_to_campaigns(orders, clicks)

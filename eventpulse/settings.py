@@ -39,6 +39,7 @@ class Settings:
 
     interval: str = "10 seconds"
     state_partitions: int | None = None
+    spark_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.start not in (None, EARLIEST, LATEST):
@@ -73,7 +74,7 @@ class Settings:
             )
             for option, value in {**catalog, **self.catalog_options}.items():
                 conf[f"{prefix}.{option}"] = value
-        return conf
+        return conf | dict(self.spark_options)
 
     def open_warehouse(self, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """The tables of a namespace: Iceberg ones if there is a catalog, else Parquet folders."""

@@ -63,6 +63,8 @@ class KafkaBroker:
             "subscribe": topic_name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            # Lets several tasks share a topic partition that is much busier than the others.
+            "maxRecordsPerPartition": "500000",
             **self.options,
         }
 

@@ -51,19 +51,28 @@ _OUTCOME = {
 }
 
 
-def apply_cooldown(fatal: DataFrame, waits: DataFrame, cooldown: timedelta) -> DataFrame:
-    """Judge a batch of timed fatal errors in the order of event time, then topic position.
+def error_instants(fatal: DataFrame) -> DataFrame:
+    """Count each service's ``errors`` per instant, keeping the id of the first in the topic."""
+    return (
+        fatal.groupBy("service_name", F.unix_micros("error_ts").alias("at"))
+        .agg(
+            F.min_by("error_id", F.struct(*POSITION)).alias("error_id"),
+            F.count("*").alias("errors"),
+        )
+        .withColumn("cell", slot_number(F.timestamp_micros("at"), _CELL))
+    )
+
+
+def apply_cooldown(instants: DataFrame, waits: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Judge the :func:`error_instants` of one batch in the order of event time.
 
     The result holds the new notices, marked ``is_notice``, and one more row per service with what
     its row of ``waits`` is after this batch.
     """
     period = micros(cooldown)
-    timed = fatal.withColumns(
-        {"at": F.unix_micros("error_ts"), "cell": slot_number("error_ts", _CELL)}
-    )
     earlier = waits.groupBy("service_name")
     contested = (
-        timed.groupBy("service_name", "cell")
+        instants.groupBy("service_name", "cell")
         .agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
         .groupBy("service_name")
         .cogroup(earlier)
@@ -73,13 +82,13 @@ def apply_cooldown(fatal: DataFrame, waits: DataFrame, cooldown: timedelta) -> D
         )
     )
     return (
-        lookup(timed, contested, ["service_name", "cell"], "left")
+        lookup(instants, contested, ["service_name", "cell"], "left")
         .withColumn("instant", F.when(F.col("is_contested"), F.col("at")))
         .groupBy("service_name", "cell", "instant")
         .agg(
             F.min("at").alias("earliest"),
-            F.min_by("error_id", F.struct("at", *POSITION)).alias("error_id"),
-            F.count("*").alias("errors"),
+            F.min_by("error_id", "at").alias("error_id"),
+            F.sum("errors").alias("errors"),
         )
         .groupBy("service_name")
         .cogroup(earlier)
@@ -133,7 +142,10 @@ def write_notices(
 ) -> None:
     """Store the notices of one batch and the waits that it leaves; repeating it changes nothing."""
     waits = WAITS.left_by(warehouse, batch_no - 1)
-    with cached(fatal), cached(apply_cooldown(fatal, waits, cooldown)) as outcome:
+    with (
+        cached(error_instants(fatal)) as instants,
+        cached(apply_cooldown(instants, waits, cooldown)) as outcome,
+    ):
         notices = outcome.where("is_notice")
         warehouse.append_missing(NOTICES, notices, ["service_name", "alert_timestamp"])
         WAITS.leave(warehouse, batch_no, outcome.where(~F.col("is_notice")))

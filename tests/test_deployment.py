@@ -29,6 +29,7 @@ def test_the_example_settings_wire_up_kafka_and_iceberg(spark):
     assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"
     assert conf["spark.sql.catalog.lake.warehouse"] == settings.warehouse
     assert conf["spark.sql.catalog.lake.type"] == "rest"
+    assert conf["spark.checkpoint.dir"] == "s3a://example-bucket/scratch"
     statement = settings.open_warehouse(spark).create_statement(ALERTS)
     assert statement.startswith("CREATE TABLE IF NOT EXISTS lake.shop.alerts (`alert_id` STRING")
     assert "USING iceberg" in statement and "'format-version' = '2'" in statement

@@ -75,13 +75,20 @@ def test_outage_model_ranks_held_out_days_and_scores_again_when_loaded(
     scored = frame(outages.incident_classifier(spark, large_sample, warehouse))
     assert area_under_roc(scored) >= 0.85
 
-    model = load_model(warehouse, outages.MODEL_NAME, LogisticModel)
     buckets = outages.error_buckets(read_events(spark, large_sample, ERRORS))
-    both = scored.merge(frame(buckets.withColumn("again", model.score(outages.features()))))
+    again = outages.with_outage_score(warehouse, buckets).withColumnRenamed("score", "again")
+    both = scored.merge(frame(again))
     assert len(both) == len(scored)
     assert np.allclose(both["score"], both["again"])
 
 
+def test_a_ticket_left_open_does_not_spoil_the_outage_model(spark, sample, folder):
+    data = copy_until(sample, folder, at("00:00"))
+    forgotten = {"incident_id": 1, "service_name": "mail-courier", "started_at": at("00:00", 5)}
+    folder.add("service_incidents", [forgotten])
+    assert area_under_roc(frame(outages.incident_classifier(spark, data))) >= 0.85
+
+
 def test_outage_scores_ignore_later_errors(spark, sample, folder):
     full = frame(outages.incident_classifier(spark, sample))
     cut = frame(outages.incident_classifier(spark, copy_until(sample, folder, at("04:15", 8))))

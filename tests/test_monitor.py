@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from eventpulse.plans.audits.completeness import metric_completeness
 from eventpulse.plans.dashboard.refresh import refresh
 from eventpulse.sources import tables
 from eventpulse.sources.brokers import LATEST, FolderBroker
@@ -78,6 +79,16 @@ def test_a_restart_keeps_open_windows_and_repeats_nothing(spark, folder, warehou
     assert deliver(user_id="nobody") == after_restart
 
 
+def test_a_recount_shows_what_the_live_metrics_lost(spark, folder, warehouse):
+    def deliver(*clocks):
+        folder.send("order", *(order(at(clock)) for clock in clocks))
+        return rows(metric_completeness(spark, folder.path, warehouse))
+
+    hour = ("orders_revenue_per_minute", at("01:00"))
+    assert deliver("01:10", "02:10") == [(*hour, 2, 0, 2, 2, 1.0)]
+    assert deliver("01:10", "01:20", "01:20") == [(*hour, 4, 4, 2, 8, 0.25)]
+
+
 def test_a_new_catalog_finds_the_rows_and_checkpoints_of_an_earlier_one(spark, folder, warehouse):
     folder.send("order", order(at("01:00")), "unreadable")
     orders_ingest(spark, folder.path, warehouse)

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from eventpulse.functions.clock import HOUR, SECOND
+from eventpulse.functions.clock import HOUR, MINUTE, SECOND
+from eventpulse.plans.anomalies.moving import error_spikes
 from eventpulse.plans.anomalies.outliers import double_submitted_orders
+from eventpulse.plans.anomalies.shifts import error_level_shifts
 from eventpulse.plans.orderdb.fulfilment import delivery_time_curve, overdue_orders
 from eventpulse.plans.orderdb.reconciliation import change_feed_breaks
 from eventpulse.plans.reliability.budget import error_budget_burn
@@ -107,6 +109,17 @@ def test_paging_stops_when_the_short_window_recovers(spark, folder):
     ]
 
 
+def test_a_rise_too_slow_to_be_a_spike_is_still_a_shift(spark, folder):
+    counts = [1] * 1200 + [1 + minute // 20 for minute in range(240)]
+    times = [at("00:00") + n * MINUTE for n, count in enumerate(counts) for _ in range(count)]
+    folder.add("error_events", map(error, times))
+    assert rows(error_spikes(spark, folder.path)) == []
+    # The average is 23/12 errors per minute, so the allowance is first exceeded by 4, at 21:00.
+    assert rows(error_level_shifts(spark, folder.path)) == [
+        ("till", at("21:00"), at("21:54"), at("23:59"), 750.0)
+    ]
+
+
 def test_correlations_do_not_depend_on_the_size_of_the_tiles(spark, awkward):
     tiled = lagged_correlations(read_events(spark, awkward, ERRORS), tile_size=1)
     assert_same(tiled, defined("service_error_correlation", awkward))
