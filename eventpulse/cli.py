@@ -10,6 +10,7 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from eventpulse.functions.clock import as_utc
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except StreamFailed as failure:
         log.error("%s\n%s", failure, failure.__cause__)
         return 1
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileNotFoundError, AnalysisException) as mistake:
         log.error("%s", mistake)
         return 2
     return 0
@@ -64,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run)
     run.add_argument("job", metavar="JOB")
     run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
-    run.add_argument("--data", metavar="FOLDER", help="default: the warehouse's detail tables")
+    run.add_argument("--data", metavar="FOLDER", help="default: the warehouse's tables")
     run.add_argument("--into", metavar="NAMESPACE", help="write tables to another namespace")
     run.add_argument("--output", metavar="FOLDER", help="save the result as Parquet, not print it")
     return parser

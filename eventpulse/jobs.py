@@ -46,6 +46,7 @@ STREAMS: dict[str, StreamJob] = {
     "abandoned_carts": carts.start_abandoned_carts,
     "alert_notices": cooldown.start_notices,
     "alert_trail": alerts.start_alert_trail,
+    "archive": ingest.start_archive,
     "error_kinds": error_kinds.start_error_kinds,
     "error_rates": windows.start_error_rates,
     "error_spikes": spikes.start_error_spikes,

@@ -16,7 +16,7 @@ from eventpulse.operators.spans import marks_in_spans
 from eventpulse.plans.alerts import WARN, is_fatal
 from eventpulse.sample_week import TRAINING_END
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import read_events, read_incidents
+from eventpulse.sources.recorded import EventStore, read_events, read_incidents
 from eventpulse.sources.tables import Table, by_hash
 from eventpulse.sources.topics import ERRORS
 from eventpulse.sources.warehouse import Warehouse
@@ -114,7 +114,7 @@ def _with_ticket_share(warehouse: Warehouse, buckets: DataFrame) -> DataFrame:
 
 def incident_classifier(
     spark: SparkSession,
-    data: str,
+    data: EventStore,
     warehouse: Warehouse | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from eventpulse.operators.sessions import with_session_no
 from eventpulse.operators.spans import marks_in_spans
 from eventpulse.plans.reliability.services import errors_by_minute, recorded_minutes
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import read_events, read_incidents
+from eventpulse.sources.recorded import EventStore, read_events, read_incidents
 from eventpulse.sources.topics import ERRORS
 
 # A service is failing while it has this many times its average rate, for several minutes.
@@ -161,7 +161,7 @@ def rank_origins(errors: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def incident_root_cause(spark: SparkSession, data: str) -> DataFrame:
+def incident_root_cause(spark: SparkSession, data: EventStore) -> DataFrame:
     """The services of each joint outage, ranked by how likely each is its origin.
 
     When many services alert at once, this says whose team to call first.

@@ -28,6 +28,8 @@ def exact_distribution(
     value of rank ``ceiling(p / 100 * value_count)`` in rising order. Equal values are counted
     before the shuffle, and ranks come from a running sum over those counts.
     """
+    if not all(0 < percent <= 100 for percent in percents.values()):
+        raise ValueError("A percentile must be above 0 and at most 100.")
     ranked = with_running(
         rows.groupBy(*keys, value).agg(F.count("*").alias("copies")),
         keys,

@@ -11,7 +11,7 @@ from eventpulse.functions.clock import DAY, HOUR, SECOND, floor_time, seconds_be
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.quantiles import approximate_quantiles
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import read_records
+from eventpulse.sources.recorded import EventStore, read_records
 from eventpulse.sources.topics import TOPICS, decode
 
 ALLOWANCE_SECONDS = (30, 60, 120, 360, 900, 3600)
@@ -89,12 +89,12 @@ def lateness_by_allowance(
     )
 
 
-def arrival_lag_percentiles(spark: SparkSession, data: str) -> DataFrame:
+def arrival_lag_percentiles(spark: SparkSession, data: EventStore) -> DataFrame:
     """How long events take to reach the broker, per topic and hour, to spot a clogged sender."""
     return lag_percentiles(_arrivals(spark, data))
 
 
-def sender_clock_audit(spark: SparkSession, data: str) -> DataFrame:
+def sender_clock_audit(spark: SparkSession, data: EventStore) -> DataFrame:
     """How many messages come from clocks that run ahead, were reset or are coarse.
 
     One clock that runs ahead moves the watermark for everyone: it takes ``max_ahead_seconds`` off
@@ -103,7 +103,7 @@ def sender_clock_audit(spark: SparkSession, data: str) -> DataFrame:
     return clock_faults(_arrivals(spark, data))
 
 
-def lateness_allowance_tuning(spark: SparkSession, data: str) -> DataFrame:
+def lateness_allowance_tuning(spark: SparkSession, data: EventStore) -> DataFrame:
     """The share of each topic that would be too late under different waiting times.
 
     Waiting longer makes the metrics more complete and the dashboard older; this prices the trade.
@@ -111,7 +111,7 @@ def lateness_allowance_tuning(spark: SparkSession, data: str) -> DataFrame:
     return lateness_by_allowance(_arrivals(spark, data))
 
 
-def _arrivals(spark: SparkSession, data: str) -> DataFrame:
+def _arrivals(spark: SparkSession, data: EventStore) -> DataFrame:
     """The ``topic``, ``broker_ts`` and ``event_ts`` of all records with a readable event time."""
     return union_all(
         decode(read_records(spark, data, topic), topic, only=[])

@@ -9,7 +9,7 @@ from eventpulse.functions.clock import MINUTE, floor_time
 from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import union_all
 from eventpulse.operators.ordered import with_next
-from eventpulse.sources.recorded import read_records
+from eventpulse.sources.recorded import EventStore, read_records
 from eventpulse.sources.topics import JSON_OPTIONS, TOPICS
 
 _OFFSETS_PER_BLOCK = 2**16
@@ -100,7 +100,7 @@ def input_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def message_schema_drift(spark: SparkSession, data: str) -> DataFrame:
+def message_schema_drift(spark: SparkSession, data: EventStore) -> DataFrame:
     """Keys and value types in the raw messages, marking those that the schemas don't expect.
 
     The streams ignore unknown keys and null wrong types, so a sender's change would go unnoticed.
@@ -108,17 +108,17 @@ def message_schema_drift(spark: SparkSession, data: str) -> DataFrame:
     return field_inventory(_all_records(spark, data))
 
 
-def offset_gap_audit(spark: SparkSession, data: str) -> DataFrame:
+def offset_gap_audit(spark: SparkSession, data: EventStore) -> DataFrame:
     """The stretches of lost records, which the streams skip silently so as to keep running."""
     return offset_gaps(_all_records(spark, data))
 
 
-def topic_input_rates(spark: SparkSession, data: str) -> DataFrame:
+def topic_input_rates(spark: SparkSession, data: EventStore) -> DataFrame:
     """Input rate, volume and partition imbalance per topic and minute, for sizing the streams."""
     return input_rates(_all_records(spark, data))
 
 
-def _all_records(spark: SparkSession, data: str) -> DataFrame:
+def _all_records(spark: SparkSession, data: EventStore) -> DataFrame:
     return union_all(
         read_records(spark, data, topic).withColumn("topic", F.lit(topic.name)) for topic in TOPICS
     )

@@ -10,7 +10,7 @@ from eventpulse.operators.joins import lookup
 from eventpulse.operators.windows import sliding_totals
 from eventpulse.plans.metrics import ERROR_METRIC
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import read_records
+from eventpulse.sources.recorded import EventStore, read_records
 from eventpulse.sources.tables import ERROR_WINDOWS, Table
 from eventpulse.sources.topics import ERRORS, decode
 from eventpulse.sources.warehouse import Warehouse
@@ -63,7 +63,7 @@ def merge_late(warehouse: Warehouse, counts: DataFrame) -> None:
 
 
 def error_windows_late_repair(
-    spark: SparkSession, data: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the error windows of the punctual messages, then merge in the late ones.
 

@@ -9,7 +9,7 @@ from eventpulse.functions.clock import HOUR, floor_time, shifted
 from eventpulse.functions.money import order_cents
 from eventpulse.operators.spans import marks_in_spans
 from eventpulse.plans.orderdb.changes import state_after
-from eventpulse.sources.recorded import read_changes
+from eventpulse.sources.recorded import EventStore, read_changes
 
 
 def hourly_backlog(changes: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _bookings(marked: DataFrame) -> DataFrame:
     )
 
 
-def order_backlog_hourly(spark: SparkSession, data: str) -> DataFrame:
+def order_backlog_hourly(spark: SparkSession, data: EventStore) -> DataFrame:
     """The orders and their value in each status at the end of each hour of the change feed.
 
     The database knows only the present; this shows where work piled up, and since when.

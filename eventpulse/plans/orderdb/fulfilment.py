@@ -14,7 +14,7 @@ from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.plans.orderdb.changes import CANCELLED, CREATE, DELETED, DELIVERED, status_after
 from eventpulse.plans.orderdb.history import finished_stays, status_versions
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import read_changes
+from eventpulse.sources.recorded import EventStore, read_changes
 
 
 def overdue(changes: DataFrame, percent: int = 95) -> DataFrame:
@@ -71,11 +71,11 @@ def delivery_curve(changes: DataFrame) -> DataFrame:
     )
 
 
-def overdue_orders(spark: SparkSession, data: str, percent: int = 95) -> DataFrame:
+def overdue_orders(spark: SparkSession, data: EventStore, percent: int = 95) -> DataFrame:
     """The unfinished orders that are stuck in their status, as a work list for the warehouse."""
     return overdue(read_changes(spark, data), percent)
 
 
-def delivery_time_curve(spark: SparkSession, data: str) -> DataFrame:
+def delivery_time_curve(spark: SparkSession, data: EventStore) -> DataFrame:
     """The chance that an order is delivered within so many hours, for the delivery promise."""
     return delivery_curve(read_changes(spark, data))

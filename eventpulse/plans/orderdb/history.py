@@ -11,7 +11,7 @@ from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.operators.runs import value_runs
 from eventpulse.operators.skew import per_key
 from eventpulse.plans.orderdb.changes import SNAPSHOT_READ, status_after
-from eventpulse.sources.recorded import read_changes
+from eventpulse.sources.recorded import EventStore, read_changes
 from eventpulse.sources.tables import Table, by_id_range
 from eventpulse.sources.warehouse import Warehouse
 
@@ -83,7 +83,7 @@ def status_durations(versions: DataFrame) -> DataFrame:
 
 
 def order_status_history(
-    spark: SparkSession, data: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data: EventStore, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Write ``order_status_history``, with one validity period per status of an order.
 
@@ -95,6 +95,6 @@ def order_status_history(
     return warehouse.read(STATUS_HISTORY)
 
 
-def order_status_durations(spark: SparkSession, data: str) -> DataFrame:
+def order_status_durations(spark: SparkSession, data: EventStore) -> DataFrame:
     """How long orders stay in each status before they move on, to watch fulfilment speed."""
     return status_durations(status_versions(read_changes(spark, data)))

@@ -10,7 +10,7 @@ from eventpulse.operators.joins import union_all
 from eventpulse.operators.ordered import range_block, with_next
 from eventpulse.operators.skew import per_key
 from eventpulse.plans.orderdb.changes import CREATE, DELETE, UPDATE, state_after
-from eventpulse.sources.recorded import read_changes, read_events
+from eventpulse.sources.recorded import EventStore, read_changes, read_events
 from eventpulse.sources.topics import ORDERS
 
 _CONTENT = ("user_id", "product_id", "quantity", "price")
@@ -96,7 +96,7 @@ def continuity_breaks(changes: DataFrame) -> DataFrame:
     )
 
 
-def order_reconciliation(spark: SparkSession, data: str) -> DataFrame:
+def order_reconciliation(spark: SparkSession, data: EventStore) -> DataFrame:
     """Orders that the events or the database lack, and orders whose contents differ.
 
     The dashboard is built on the events and the books on the database; this explains their gap.
@@ -104,7 +104,7 @@ def order_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     return reconcile(read_events(spark, data, ORDERS), read_changes(spark, data))
 
 
-def change_feed_breaks(spark: SparkSession, data: str) -> DataFrame:
+def change_feed_breaks(spark: SparkSession, data: EventStore) -> DataFrame:
     """The places at which the change feed must have lost a change of an order.
 
     Log positions aren't consecutive, so a loss leaves no gap in them. It shows only as a change

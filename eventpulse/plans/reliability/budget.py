@@ -26,6 +26,8 @@ def burn_rates(errors: DataFrame, clicks: DataFrame, budget: float) -> DataFrame
     A burn rate is the service's failures per click of the whole shop, as a multiple of ``budget``.
     It is null for a window without clicks.
     """
+    if budget <= 0:
+        raise ValueError("The budget must be positive.")
     failures = errors_by_minute(errors.where(F.col("severity").isin(ERROR, FATAL)))
     timed_clicks = clicks.where(F.isnotnull("click_ts")).select("click_ts", minute_of("click_ts"))
     traffic = (

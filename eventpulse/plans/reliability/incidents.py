@@ -13,7 +13,7 @@ from eventpulse.operators.joins import union_all
 from eventpulse.operators.spans import totals_in_spans
 from eventpulse.plans.alerts import is_fatal
 from eventpulse.sample_week import EVENTS_END
-from eventpulse.sources.recorded import read_events, read_incidents
+from eventpulse.sources.recorded import EventStore, read_events, read_incidents
 from eventpulse.sources.topics import ERRORS, ORDERS
 
 
@@ -95,11 +95,13 @@ def _ticket_spans(tickets: DataFrame) -> DataFrame:
     )
 
 
-def incident_order_impact(spark: SparkSession, data: str, now: datetime = EVENTS_END) -> DataFrame:
+def incident_order_impact(
+    spark: SparkSession, data: EventStore, now: datetime = EVENTS_END
+) -> DataFrame:
     """What each recorded incident cost: its orders and revenue beside the time just before it."""
     return order_impact(read_incidents(spark, data), read_events(spark, data, ORDERS), now)
 
 
-def alert_rule_quality(spark: SparkSession, data: str) -> DataFrame:
+def alert_rule_quality(spark: SparkSession, data: EventStore) -> DataFrame:
     """The fatal-error alert rule judged against the recorded incidents, for false alarms."""
     return rule_quality(read_events(spark, data, ERRORS), read_incidents(spark, data))

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import HOUR, micros
 from eventpulse.functions.columns import all_present
 from eventpulse.session import PARQUET_WRITE_CONF, materialize, path_exists, scoped_conf
-from eventpulse.sources.recorded import (
-    CHANGE_FEED,
-    CHANGE_SCHEMA,
-    read_records,
-    records_path,
-    table_path,
-)
-from eventpulse.sources.topics import RECORD_SCHEMA, Topic, schema_text
+from eventpulse.sources.recorded import read_records, table_path
+from eventpulse.sources.tables import CHANGES, RECORD_TABLES, Table
+from eventpulse.sources.topics import Topic, schema_text
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -31,7 +26,7 @@ _ROW_NUMBER_MASK = 2**33 - 1
 
 
 class Broker(Protocol):
-    """What the streams need from a transport. Records have the layout ``RECORD_SCHEMA``."""
+    """What the streams need from a transport. Records have the layout ``RECORD_COLUMNS``."""
 
     def subscribe(self, topic: Topic, checkpoint: str) -> DataFrame:
         """Stream the records of ``topic`` to the query whose progress is in ``checkpoint``."""
@@ -72,7 +67,7 @@ class KafkaBroker:
         return self._stream(topic.name, self.start)
 
     def subscribe_changes(self) -> DataFrame:
-        return changes_from_records(self._stream(CHANGE_FEED, EARLIEST))
+        return changes_from_records(self._stream(CHANGES.name, EARLIEST))
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": topic.name, **self.options}
@@ -95,7 +90,7 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
 
 def changes_from_records(records: DataFrame) -> DataFrame:
     """Read database changes sent as JSON; records that name no change of an order are skipped."""
-    change = F.from_json("value", CHANGE_SCHEMA, {"timeZone": "UTC"})
+    change = F.from_json("value", CHANGES.schema, {"timeZone": "UTC"})
     changes = records.select(F.inline(F.array(change)))
     return changes.where(all_present("change_seq", "order_id", "op"))
 
@@ -113,8 +108,8 @@ class FolderBroker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, topic: Topic, checkpoint: str) -> DataFrame:
-        path = records_path(self.folder, topic)
-        records = self._stream(path, RECORD_SCHEMA)
+        path = table_path(self.folder, RECORD_TABLES[topic])
+        records = self._stream(RECORD_TABLES[topic])
         # The files of the backlog are noted once, so every restart skips the same records.
         note = f"{checkpoint}/backlog/{topic.name}"
         if not path_exists(self.spark, f"{note}/_SUCCESS"):
@@ -127,7 +122,7 @@ class FolderBroker:
         return _without_files(records, backlog)
 
     def subscribe_changes(self) -> DataFrame:
-        return self._stream(table_path(self.folder, CHANGE_FEED), CHANGE_SCHEMA)
+        return self._stream(CHANGES)
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
         """Let each task write one topic partition, continuing that partition's offsets."""
@@ -136,7 +131,7 @@ class FolderBroker:
             F.spark_partition_id().cast("bigint").alias("msg_partition"),
             F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK).alias("row_no"),
         )
-        path, offset = records_path(self.folder, topic), F.col("row_no")
+        path, offset = table_path(self.folder, RECORD_TABLES[topic]), F.col("row_no")
         if path_exists(self.spark, path):
             # Written out, the offsets have a known size, and Spark broadcasts them if it is small.
             numbered = numbered.join(materialize(self._end_offsets(topic)), "msg_partition", "left")
@@ -155,12 +150,12 @@ class FolderBroker:
         records = read_records(self.spark, self.folder, topic)
         return records.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
 
-    def _stream(self, path: str, schema: str) -> DataFrame:
+    def _stream(self, table: Table) -> DataFrame:
         # Spark streams a plain path only if it is an existing folder. A pattern with a single
         # alternative also matches one file, or a folder that appears later.
-        parent, _, name = path.rpartition("/")
+        parent, _, name = table_path(self.folder, table).rpartition("/")
         literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-        reader = self.spark.readStream.schema(schema).options(**self.options)
+        reader = self.spark.readStream.schema(table.schema).options(**self.options)
         return reader.parquet(f"{literal_parent}/{{{name}}}")
 
 

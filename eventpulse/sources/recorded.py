@@ -1,4 +1,4 @@
-"""Batch input: a folder of recorded Parquet tables, or the detail tables of a warehouse.
+"""Batch input: a folder of recorded Parquet tables, or the tables of a warehouse.
 
 A data folder holds ``<name>.parquet``, a file or a folder of files, for each table that a job
 needs: ``order_events``, ``click_events`` and ``error_events`` (typed detail rows),
@@ -14,45 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import as_utc, instant
-from eventpulse.sources.tables import DETAIL_TABLES
-from eventpulse.sources.topics import RECORD_SCHEMA, Topic, schema_text
+from eventpulse.sources.tables import CHANGES, DETAIL_TABLES, INCIDENTS, RECORD_TABLES, Table
+from eventpulse.sources.topics import Topic, schema_text
 from eventpulse.sources.warehouse import Warehouse
 
 EventStore = str | Warehouse
 
-_ORDER_ROW = (
-    "STRUCT<user_id: STRING, product_id: STRING, quantity: INT, price: DOUBLE, "
-    "status: STRING, order_ts: TIMESTAMP>"
-)
-CHANGE_FEED = "order_changes"
-CHANGE_SCHEMA = (
-    "change_seq BIGINT, order_id STRING, op STRING, changed_at TIMESTAMP, "
-    f"row_before {_ORDER_ROW}, row_after {_ORDER_ROW}"
-)
-INCIDENT_SCHEMA = (
-    "incident_id BIGINT, service_name STRING, started_at TIMESTAMP, ended_at TIMESTAMP"
-)
-
-
-def table_path(data: str, name: str) -> str:
-    """Return where a data folder keeps the table ``name``."""
-    if isinstance(data, Warehouse):
-        raise ValueError(f"{name} is read from a data folder, not from the warehouse.")
-    return f"{data}/{name}.parquet"
-
 
-def records_path(data: str, topic: Topic) -> str:
-    """Return where a data folder keeps the records of ``topic``."""
-    return table_path(data, f"{topic.event}_messages")
+def table_path(folder: str, table: Table) -> str:
+    """Return where a data folder keeps ``table``."""
+    return f"{folder}/{table.name}.parquet"
 
 
 def read_events(spark: SparkSession, data: EventStore, topic: Topic) -> DataFrame:
     """Read the stored detail rows of ``topic``, with its derived columns."""
     if isinstance(data, Warehouse):
         return data.read(DETAIL_TABLES[topic])
-    path = table_path(data, f"{topic.event}_events")
-    events = spark.read.schema(schema_text(topic.event_columns)).parquet(path)
-    return topic.with_derived(events)
+    reader = spark.read.schema(schema_text(topic.event_columns))
+    return topic.with_derived(reader.parquet(f"{data}/{topic.event}_events.parquet"))
 
 
 def read_period(
@@ -67,16 +46,22 @@ def read_period(
     return events.where((time >= instant(start)) & (time < instant(end)))
 
 
-def read_records(spark: SparkSession, data: str, topic: Topic) -> DataFrame:
+def read_records(spark: SparkSession, data: EventStore, topic: Topic) -> DataFrame:
     """Read the raw records of ``topic``."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(records_path(data, topic))
+    return _read(spark, data, RECORD_TABLES[topic])
 
 
-def read_changes(spark: SparkSession, data: str) -> DataFrame:
+def read_changes(spark: SparkSession, data: EventStore) -> DataFrame:
     """Read the change feed of the order database."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(table_path(data, CHANGE_FEED))
+    return _read(spark, data, CHANGES)
 
 
-def read_incidents(spark: SparkSession, data: str) -> DataFrame:
+def read_incidents(spark: SparkSession, data: EventStore) -> DataFrame:
     """Read the outage tickets written by the people on call."""
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_path(data, "service_incidents"))
+    return _read(spark, data, INCIDENTS)
+
+
+def _read(spark: SparkSession, data: EventStore, table: Table) -> DataFrame:
+    if isinstance(data, Warehouse):
+        return data.read(table)
+    return spark.read.schema(table.schema).parquet(table_path(data, table))

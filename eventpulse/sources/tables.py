@@ -1,4 +1,4 @@
-"""Table declarations, and the seven tables of the monitoring application."""
+"""Table declarations: the seven tables of the monitoring application, and the raw inputs."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import utc_date
 from eventpulse.functions.columns import is_among
-from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS
+from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, TOPICS, schema_text
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,11 @@ class Table:
     columns: Mapping[str, str]
     partitioning: Partitioning
 
+    @property
+    def schema(self) -> str:
+        """The declared columns as DDL."""
+        return schema_text(self.columns)
+
     def rows_to_write(self, rows: DataFrame) -> DataFrame:
         """Narrow ``rows`` to the declared columns, in order, and add the partition column."""
         declared = rows.select(*self.columns)
@@ -112,3 +117,40 @@ ALERTS = Table(
 )
 
 DETAIL_TABLES = {ORDERS: ORDERS_PROCESSED, CLICKS: CLICKS_PROCESSED, ERRORS: ERRORS_PROCESSED}
+
+RECORD_COLUMNS = {
+    "msg_offset": "BIGINT",
+    "msg_partition": "BIGINT",
+    "broker_ts": "TIMESTAMP",
+    "value": "STRING",
+}
+RECORD_TABLES = {
+    topic: Table(f"{topic.event}_messages", RECORD_COLUMNS, by_day("broker_ts")) for topic in TOPICS
+}
+
+_ORDER_ROW = (
+    "STRUCT<user_id: STRING, product_id: STRING, quantity: INT, price: DOUBLE, "
+    "status: STRING, order_ts: TIMESTAMP>"
+)
+CHANGES = Table(
+    "order_changes",
+    {
+        "change_seq": "BIGINT",
+        "order_id": "STRING",
+        "op": "STRING",
+        "changed_at": "TIMESTAMP",
+        "row_before": _ORDER_ROW,
+        "row_after": _ORDER_ROW,
+    },
+    by_day("changed_at"),
+)
+INCIDENTS = Table(
+    "service_incidents",
+    {
+        "incident_id": "BIGINT",
+        "service_name": "STRING",
+        "started_at": "TIMESTAMP",
+        "ended_at": "TIMESTAMP",
+    },
+    by_day("started_at"),
+)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import iso_text, parse_iso
 from eventpulse.functions.money import is_finite, order_total
 
-RECORD_SCHEMA = "msg_offset BIGINT, msg_partition BIGINT, broker_ts TIMESTAMP, value STRING"
 POSITION = ("msg_partition", "msg_offset")
 
 # Without this option the quoted text "NaN" would pass for a price.

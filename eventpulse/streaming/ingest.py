@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpulse.sources.tables import DETAIL_TABLES
-from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, Topic
+from eventpulse.sources.tables import CHANGES, DETAIL_TABLES, RECORD_TABLES
+from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, TOPICS, Topic
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
 
@@ -18,6 +18,13 @@ def start_details(runner: StreamRunner, topic: Topic) -> None:
     runner.append(table, runner.events(topic, table))
 
 
+def start_archive(runner: StreamRunner) -> None:
+    """Store the raw records and the change feed, which the audits, repairs and replays read."""
+    for topic in TOPICS:
+        runner.append(RECORD_TABLES[topic], runner.records(topic, RECORD_TABLES[topic]))
+    runner.append(CHANGES, runner.broker.subscribe_changes())
+
+
 def orders_ingest(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the order topic into ``orders_processed``, adding each order's total.
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventpulse.session import PARQUET_WRITE_CONF, qualified_path, scoped_conf
+from eventpulse.session import PARQUET_WRITE_CONF, path_exists, qualified_path, scoped_conf
 from eventpulse.sources.brokers import Broker, FolderBroker
 from eventpulse.sources.tables import Table
 from eventpulse.sources.topics import Topic, decode
@@ -173,6 +173,10 @@ def drain(
 
     Given the warehouse of an earlier run, the job resumes from its checkpoints.
     """
+    if isinstance(data, Warehouse):
+        raise ValueError("This job reads topics, so it needs a data folder and not a warehouse.")
+    if not path_exists(spark, str(data)):
+        raise FileNotFoundError(f"There is no data folder {data}.")
     warehouse = warehouse or Warehouse.scratch(spark)
     StreamRunner(FolderBroker(spark, data), warehouse).run(job)
     return warehouse

@@ -100,6 +100,16 @@ def test_usage_errors_exit_with_status_two(spark, argv):
     assert main(argv) == 2
 
 
+@pytest.mark.parametrize("job", ["kpi_orders", "orders_ingest"])
+def test_a_missing_data_folder_is_a_usage_error(spark, tmp_path, job):
+    assert main(["run", job, "--data", str(tmp_path / "mistyped")]) == 2
+
+
+@pytest.mark.parametrize("job", ["error_budget_burn budget=0", "overdue_orders percent=150"])
+def test_a_senseless_parameter_is_a_usage_error(spark, empty, job):
+    assert main(["run", *job.split(), "--data", empty]) == 2
+
+
 def test_publish_stream_and_report_from_the_command_line(spark, folder, tmp_path, capsys):
     settings = tmp_path / "settings.toml"
     settings.write_text(f'warehouse = "{tmp_path}/my tables"\ntopic_folder = "{tmp_path}/topics"')

@@ -16,10 +16,11 @@ from eventpulse.plans.maintenance.compaction import (
 )
 from eventpulse.plans.maintenance.merges import alerts_backfill_merge
 from eventpulse.plans.maintenance.publish import events_publish
-from eventpulse.sources.recorded import read_events, read_records
-from eventpulse.sources.tables import ORDER_WINDOWS
+from eventpulse.sources.recorded import read_events, read_incidents, read_records
+from eventpulse.sources.tables import ERRORS_PROCESSED, INCIDENTS, ORDER_WINDOWS
 from eventpulse.sources.topics import CLICKS, ERRORS
-from eventpulse.streaming.ingest import errors_ingest, orders_ingest
+from eventpulse.streaming.ingest import errors_ingest, orders_ingest, start_archive
+from eventpulse.streaming.runner import drain
 from eventpulse.streaming.windows import order_windows_stream
 from tests.support import assert_same, at, click, defined, error, order, rows, run_sql
 
@@ -60,6 +61,14 @@ def test_a_backfill_can_read_the_streamed_details(spark, folder, warehouse):
     assert rows(order_windows_backfill(spark, warehouse), "total_revenue") == [(10.0,), (10.0,)]
 
 
+def test_audits_give_the_same_result_from_a_warehouse(spark, awkward, warehouse):
+    drain(start_archive, spark, awkward, warehouse)
+    warehouse.append(INCIDENTS, read_incidents(spark, awkward))
+    warehouse.append(ERRORS_PROCESSED, read_events(spark, awkward, ERRORS))
+    for name in ("offset_gap_audit", "change_feed_breaks", "alert_rule_quality"):
+        assert_same(JOBS[name](spark, warehouse), defined(name, awkward))
+
+
 def test_a_batch_job_refuses_a_folder_that_a_stream_owns(spark, empty, warehouse):
     order_windows_stream(spark, empty, warehouse)
     with pytest.raises(ValueError, match=ORDER_WINDOWS.name):
