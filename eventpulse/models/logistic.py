@@ -27,10 +27,13 @@ class LogisticModel:
         if not examples.agg(F.min("label") < F.max("label")).first()[0]:
             return cls(0.0, {})
         values = F.array(*(feature.cast("double") for feature in features.values()))
-        training = examples.select(
-            F.col("label").cast("double"), array_to_vector(values).alias("features")
+        # Equal examples become one weighted row, which shortens every pass of the optimizer.
+        training = (
+            examples.groupBy(F.col("label").cast("double").alias("label"), values.alias("values"))
+            .count()
+            .withColumn("features", array_to_vector(F.col("values")))
         )
-        fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(training)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def score(self, features: Features) -> Column:

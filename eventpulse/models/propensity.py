@@ -68,17 +68,20 @@ def with_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """
 
     def read_counts(timeline: DataFrame, is_busy: bool) -> DataFrame:
-        block = time_block("ts") if is_busy else None
+        block = None
+        if is_busy:
+            block = time_block("ts")
+            timeline = timeline.groupBy(*visits.columns, "ts").agg(F.sum("orders").alias("orders"))
         before, after = F.min(F.zeroifnull("so_far")), F.max(F.zeroifnull("so_far"))
         return (
-            with_running(timeline, ["user_id"], "ts", block, {"so_far": (F.sum, "count")})
+            with_running(timeline, ["user_id"], "ts", block, {"so_far": (F.sum, "orders")})
             .where(F.isnotnull("session_no"))
             .groupBy(*visits.columns)
             .agg(before.alias("earlier_orders"), (after > before).alias("label"))
         )
 
     timed = orders.where(all_present("user_id", "order_ts"))
-    placed = timed.groupBy("user_id", F.col("order_ts").alias("ts")).count()
+    placed = timed.select("user_id", F.col("order_ts").alias("ts"), F.lit(1).alias("orders"))
     moments = F.array(shifted("session_start", -MICROSECOND), shifted("session_end", ORDER_GRACE))
     readings = visits.withColumn("ts", F.explode(moments))
     return per_key(union_all([readings, placed]), "user_id", read_counts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,37 +18,40 @@ from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
 
+# Says where an address is, such as its kind of page or its path.
+Place = Callable[[str], Column]
+
+_CLICK_ORDER = ("click_ts", "click_id", "url", "device_type")
 
-def click_moves(clicks: DataFrame, place: Column) -> DataFrame:
+
+def click_moves(clicks: DataFrame, place: Place) -> DataFrame:
     """One move for each distinct click, from its ``source`` to a ``target`` some ``seconds`` later.
 
-    ``place`` says where a click is. The target is the place of the user's next click, or null if
-    the visit ends.
+    The target is the place of the user's next click, or null if the visit ends.
     """
 
     def follow(part: DataFrame, is_busy: bool) -> DataFrame:
-        return with_next(
-            part.distinct().withColumn("source", place),
-            keys=["user_id"],
-            order=["click_ts", "click_id", "url"],
-            block=time_block("click_ts") if is_busy else None,
-            columns=["source", "click_ts"],
-        )
+        if is_busy:
+            block = time_block("click_ts")
+            return with_next(part.distinct(), ["user_id"], _CLICK_ORDER, block, _CLICK_ORDER)
+        # Sorted copies are neighbours, so they can be dropped without an aggregation.
+        followed = with_next(part, ["user_id"], _CLICK_ORDER, None, _CLICK_ORDER)
+        return followed.where(~F.equal_null("next", F.struct(*_CLICK_ORDER)))
 
     pause = micros_between("click_ts", "next.click_ts")
     goes_on = pause <= micros(VISIT_GAP)
     usable = clicks.where(all_present("user_id", "url", "click_ts"))
-    return per_key(usable, "user_id", follow).select(
+    return per_key(usable.select("user_id", *_CLICK_ORDER), "user_id", follow).select(
         "url",
-        "source",
-        F.when(goes_on, F.col("next.source")).alias("target"),
+        place("url").alias("source"),
+        F.when(goes_on, place("next.url")).alias("target"),
         F.when(goes_on, pause / 1e6).alias("seconds"),
     )
 
 
 def page_flows(clicks: DataFrame) -> DataFrame:
     """The moves between kinds of page, each with its share of all moves from that page."""
-    return _with_share(_count_moves(clicks, page_of("url"))).select(
+    return _with_share(_count_moves(clicks, page_of)).select(
         F.col("source").alias("from_page"),
         F.col("target").alias("to_page"),
         "moves",
@@ -59,7 +64,7 @@ def search_outcomes(clicks: DataFrame) -> DataFrame:
     """Per search term, how often the next click was a product, another search, or none."""
     target = F.col("target")
     return (
-        click_moves(clicks, page_of("url"))
+        click_moves(clicks, page_of)
         .where(F.col("url").startswith(SEARCH_PAGE))
         .groupBy(parameter_of("url", "q").alias("term"))
         .agg(
@@ -80,7 +85,7 @@ def cart_reach(clicks: DataFrame, max_clicks: int = 10) -> DataFrame:
     from the carts along the counted moves, one join per click, so the clicks are read only once.
     """
     is_cart = F.col("source").startswith(CART_PAGE)
-    moves = _count_moves(clicks, path_of("url"))
+    moves = _count_moves(clicks, path_of)
     onward = _with_share(moves).where(F.isnotnull("target") & ~is_cart)
     # A cart leads only to itself, so its chance stays 1.
     loops = moves.where(is_cart).select("source", "source", F.lit(1.0)).distinct()
@@ -103,7 +108,7 @@ def cart_reach(clicks: DataFrame, max_clicks: int = 10) -> DataFrame:
     )
 
 
-def _count_moves(clicks: DataFrame, place: Column) -> DataFrame:
+def _count_moves(clicks: DataFrame, place: Place) -> DataFrame:
     pairs = click_moves(clicks, place).groupBy("source", "target")
     counts = pairs.agg(F.count("*").alias("moves"), F.avg("seconds").alias("mean_seconds"))
     return materialize(counts)
