@@ -19,6 +19,7 @@ from eventpulse.plans.dashboard.refresh import refresh
 from eventpulse.plans.maintenance.publish import publish_events
 from eventpulse.session import build_session
 from eventpulse.settings import Settings
+from eventpulse.sources.recorded import Days
 from eventpulse.streaming.runner import StreamFailed, StreamRunner
 
 log = logging.getLogger("eventpulse")
@@ -27,6 +28,7 @@ log = logging.getLogger("eventpulse")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 1 if a stream failed, 2 for a usage error."""
     logging.basicConfig(format="%(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     try:
         args.command(args, Settings.load(args.settings) if args.settings else Settings())
@@ -65,7 +67,15 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run)
     run.add_argument("job", metavar="JOB")
     run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
-    run.add_argument("--data", metavar="FOLDER", help="default: the warehouse's tables")
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--data", metavar="FOLDER", help="default: the warehouse's tables")
+    source.add_argument(
+        "--days",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="report on these days of the warehouse only",
+    )
     run.add_argument("--into", metavar="NAMESPACE", help="write tables to another namespace")
     run.add_argument("--output", metavar="FOLDER", help="save the result as Parquet, not print it")
     return parser
@@ -117,12 +127,15 @@ def _run(args: argparse.Namespace, settings: Settings) -> None:
     job = _find(JOBS, args.job, "job")
     arguments = _job_arguments(job, args.parameters)
     accepted = inspect.signature(job).parameters
+    if args.days and "warehouse" in accepted:
+        raise ValueError(f"{args.job} writes tables, which a part of the history could spoil.")
     if not args.data:
         _require_live_instants(accepted, arguments)
     spark = _session(settings)
     if "warehouse" in accepted and (settings.warehouse or args.into):
         arguments["warehouse"] = settings.open_warehouse(spark, args.into)
-    result = job(spark, args.data or settings.open_warehouse(spark), **arguments)
+    data = args.data or settings.open_warehouse(spark)
+    result = job(spark, Days(data, *args.days) if args.days else data, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:

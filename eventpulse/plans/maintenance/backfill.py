@@ -33,7 +33,7 @@ def order_windows_backfill(
 ) -> DataFrame:
     """Rebuild ``orders_revenue_per_minute``, late orders included, for one ``day`` or for all."""
     windows = _recompute(spark, data, ORDER_METRIC, ORDER_METRIC.over, day)
-    return _replace_days(warehouse or Warehouse.scratch(spark), ORDER_METRIC.table, windows)
+    return _store(warehouse, ORDER_METRIC.table, windows)
 
 
 def error_windows_backfill(
@@ -44,7 +44,7 @@ def error_windows_backfill(
 ) -> DataFrame:
     """Rebuild ``errors_per_minute``, late errors included, for one ``day`` or for all."""
     windows = _recompute(spark, data, ERROR_METRIC, ERROR_METRIC.over, day)
-    return _replace_days(warehouse or Warehouse.scratch(spark), ERROR_METRIC.table, windows)
+    return _store(warehouse, ERROR_METRIC.table, windows, *ERROR_METRIC.keys)
 
 
 def active_users_backfill(
@@ -58,7 +58,7 @@ def active_users_backfill(
     The windows are those of the live estimate, so the table can replace it or measure its error.
     """
     windows = _recompute(spark, data, ACTIVE_USER_METRIC, exact_active_users, day)
-    return _replace_days(warehouse or Warehouse.scratch(spark), EXACT_ACTIVE_USERS, windows)
+    return _store(warehouse, EXACT_ACTIVE_USERS, windows)
 
 
 def _recompute(
@@ -76,7 +76,8 @@ def _recompute(
     return compute(events).where(utc_date("window_start") == day)
 
 
-def _replace_days(warehouse: Warehouse, table: Table, windows: DataFrame) -> DataFrame:
-    """Replace whole days of ``table``, so that a rerun doubles nothing."""
-    warehouse.replace_partitions(table, windows, sort_by=["window_start"])
+def _store(warehouse: Warehouse | None, table: Table, windows: DataFrame, *keys: str) -> DataFrame:
+    """Replace window by window: a rerun doubles nothing, and those of expired details survive."""
+    warehouse = warehouse or Warehouse.scratch(windows.sparkSession)
+    warehouse.upsert(table, windows, ["window_start", *keys])
     return warehouse.read(table)

@@ -19,6 +19,7 @@ from eventpulse.sources.topics import Topic, schema_text
 
 EARLIEST = "earliest"
 LATEST = "latest"
+KAFKA_FORMAT = "kafka"
 
 _FILE_COLUMNS = {"file_path": "STRING", "file_modification_time": "TIMESTAMP"}
 # monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
@@ -71,11 +72,11 @@ class KafkaBroker:
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": topic.name, **self.options}
-        messages.select("value").write.format("kafka").options(**options).save()
+        messages.select("value").write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _stream(self, topic_name: str, start: str) -> DataFrame:
-        options = self.read_options(topic_name, start)
-        return records_from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format(KAFKA_FORMAT)
+        return records_from_kafka(reader.options(**self.read_options(topic_name, start)).load())
 
 
 def records_from_kafka(rows: DataFrame) -> DataFrame:

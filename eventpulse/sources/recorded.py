@@ -8,7 +8,8 @@ and ``service_incidents``. Schemas are declared, so no job waits for Spark to in
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,21 @@ from eventpulse.sources.tables import CHANGES, DETAIL_TABLES, INCIDENTS, RECORD_
 from eventpulse.sources.topics import Topic, schema_text
 from eventpulse.sources.warehouse import Warehouse
 
-EventStore = str | Warehouse
+
+@dataclass(frozen=True)
+class Days:
+    """The UTC days from ``first`` to ``last`` of a warehouse, for a report on less than all."""
+
+    warehouse: Warehouse
+    first: date
+    last: date
+
+    def read(self, table: Table) -> DataFrame:
+        """Return these days of ``table``; for tickets, those that began on them."""
+        return self.warehouse.read_days(table, self.first, self.last)
+
+
+EventStore = str | Warehouse | Days
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -28,7 +43,7 @@ def table_path(folder: str, table: Table) -> str:
 
 def read_events(spark: SparkSession, data: EventStore, topic: Topic) -> DataFrame:
     """Read the stored detail rows of ``topic``, with its derived columns."""
-    if isinstance(data, Warehouse):
+    if isinstance(data, Warehouse | Days):
         return data.read(DETAIL_TABLES[topic])
     reader = spark.read.schema(schema_text(topic.event_columns))
     return topic.with_derived(reader.parquet(f"{data}/{topic.event}_events.parquet"))
@@ -62,6 +77,6 @@ def read_incidents(spark: SparkSession, data: EventStore) -> DataFrame:
 
 
 def _read(spark: SparkSession, data: EventStore, table: Table) -> DataFrame:
-    if isinstance(data, Warehouse):
+    if isinstance(data, Warehouse | Days):
         return data.read(table)
     return spark.read.schema(table.schema).parquet(table_path(data, table))

@@ -14,6 +14,7 @@ from eventpulse.operators.joins import lookup
 from eventpulse.session import (
     PARQUET_WRITE_CONF,
     fresh_folder,
+    materialize,
     path_exists,
     qualified_path,
     scoped_conf,
@@ -114,27 +115,33 @@ class Warehouse:
         """Make ``rows`` the whole content of the partitions they fall in, leaving the others."""
         self._insert(table, rows, overwrite=True, sort_by=sort_by)
 
-    def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_missing(
+        self, table: Table, rows: DataFrame, key: Sequence[str], among: Column | None = None
+    ) -> None:
         """Add the ``rows`` whose ``key`` isn't stored yet, so that repeating the call adds nothing.
 
         Rows with equal keys must belong in the same partition, as only their partitions are
-        searched. ``rows`` is evaluated twice; materialize it if that is costly.
+        searched; the filter ``among`` narrows the search further. ``rows`` is evaluated twice, so
+        cache or materialize it if that is costly.
         """
         if not self.scan(table).isEmpty():
             stored = self.read(table, self.partitions_of(table, rows))
+            if among is not None:
+                stored = stored.where(among)
             rows = lookup(rows, stored.select(*key).distinct(), key, "left_anti")
         self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` or replace those with the same ``key``, rewriting only their partitions.
 
-        The conditions of :meth:`append_missing` apply.
+        Rows with equal keys must belong in the same partition.
         """
         rows = rows.select(*table.columns)
         if not self.scan(table).isEmpty():
+            rows = materialize(rows)
             stored = self.read(table, self.partitions_of(table, rows))
             rows = rows.unionByName(lookup(stored, rows.select(*key), key, "left_anti"))
-        self.replace_partitions(table, rows)
+        self.replace_partitions(table, rows, sort_by=key)
 
     def _insert(
         self, table: Table, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()

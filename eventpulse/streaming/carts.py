@@ -9,7 +9,7 @@ all orders, and each view meets one row.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +39,7 @@ OPEN_CARTS = Carry(
 )
 
 # In epoch microseconds: how far a topic has got before its first event.
-_NOT_BEGUN = -(2**62)
+_NOT_BEGUN = micros(datetime.min)
 
 
 def cart_signals(click_records: DataFrame, order_records: DataFrame) -> DataFrame:
@@ -97,7 +97,10 @@ def write_abandoned_carts(
         deadline = F.unix_micros("click_ts") + micros(wait)
         due = known.where((deadline >= before) & (deadline < now))
         orders = known.where(F.isnotnull("order_ts"))
-        warehouse.append_missing(ABANDONED_CARTS, abandoned(due, orders, wait), POSITION)
+        # Only an earlier attempt at this very batch can have written these views.
+        this_batch = F.col("deadline") >= F.timestamp_micros(F.lit(before))
+        found = abandoned(due, orders, wait)
+        warehouse.append_missing(ABANDONED_CARTS, found, POSITION, among=this_batch)
 
         telling_orders = (
             _order_spans(orders, wait)
@@ -122,7 +125,11 @@ def _progress(among: Column) -> Column:
 
 
 def start_abandoned_carts(runner: StreamRunner, wait: timedelta = 30 * MINUTE) -> None:
-    """Append each abandoned cart view once to ``abandoned_carts``."""
+    """Append each abandoned cart view once to ``abandoned_carts``.
+
+    Every batch rewrites the views that still wait, so a large shop should give this stream an
+    interval of a minute or more.
+    """
     signals = cart_signals(*(runner.records(topic, ABANDONED_CARTS) for topic in (CLICKS, ORDERS)))
     runner.each_batch(ABANDONED_CARTS, signals, partial(write_abandoned_carts, wait=wait))
 

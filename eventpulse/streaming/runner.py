@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import enum
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ from eventpulse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
+_REPORT_SECONDS = 60
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 _ROCKSDB_CONF = {
@@ -118,7 +120,11 @@ class StreamRunner:
 
     def _wait(self) -> None:
         running = list(self._queries)
+        reported_at = time.monotonic()
         while running:
+            if time.monotonic() - reported_at >= _REPORT_SECONDS:
+                self._log_progress()
+                reported_at = time.monotonic()
             query = running.pop(0)
             try:
                 has_ended = query.awaitTermination(_POLL_SECONDS)
@@ -130,6 +136,17 @@ class StreamRunner:
                 log.warning("Stream %s was stopped; stopping the others.", query.name)
                 return
 
+    def _log_progress(self) -> None:
+        for progress in filter(None, (query.lastProgress for query in self._queries)):
+            log.info(
+                "%s: batch %d took %d messages in %d ms; watermark %s",
+                progress.name,
+                progress.batchId,
+                progress.numInputRows,
+                progress.batchDuration,
+                progress.eventTime.get("watermark", "none"),
+            )
+
     def _checkpoint(self, table: Table) -> str:
         return f"{self.warehouse.checkpoint_root}/{table.name}"
 

@@ -94,7 +94,13 @@ def test_every_job_and_stream_is_listed(capsys):
 
 @pytest.mark.parametrize(
     "argv",
-    [["run", "nothing"], ["run", "kpi_orders", "then=2025-01-01"], ["stream"], ["dashboard"]],
+    [
+        ["run", "nothing"],
+        ["run", "kpi_orders", "then=2025-01-01"],
+        ["run", "order_status_history", "--days", "2025-03-10", "2025-03-10"],
+        ["stream"],
+        ["dashboard"],
+    ],
 )
 def test_usage_errors_exit_with_status_two(spark, argv):
     assert main(argv) == 2
@@ -128,6 +134,8 @@ def test_publish_stream_and_report_from_the_command_line(spark, folder, tmp_path
     run("run", "kpi_revenue", "now=2025-03-10T13:00+01:00", "--output", str(tmp_path / "tile"))
     [tile] = records(spark.read.parquet(str(tmp_path / "tile")))
     assert tile["revenue_text"] == "$2,469.00"
+    assert "ORD-1" in run("run", "latest_orders", "--days", "2025-03-10", "2025-03-10")
+    assert "ORD-1" not in run("run", "latest_orders", "--days", "2025-03-01", "2025-03-09")
     assert "$0.00" in run("run", "kpi_revenue")
     assert main(["--settings", str(settings), "run", "error_signatures"]) == 2
     assert "1234.5" in run("run", "order_windows_backfill", "day=2025-03-10", "--into", "rebuilt")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -22,7 +23,7 @@ from eventpulse.sources.topics import CLICKS, ERRORS
 from eventpulse.streaming.ingest import errors_ingest, orders_ingest, start_archive
 from eventpulse.streaming.runner import drain
 from eventpulse.streaming.windows import order_windows_stream
-from tests.support import assert_same, at, click, defined, error, order, rows, run_sql
+from tests.support import DataFolder, assert_same, at, click, defined, error, order, rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -55,6 +56,14 @@ def test_backfilling_one_day_completes_its_last_windows_and_spares_others(spark,
     assert len(users) == 10
 
 
+def test_a_backfill_keeps_the_windows_of_details_that_have_expired(spark, folder, warehouse):
+    recent = DataFolder(Path(folder.path).with_name("recent"))
+    folder.add("order_events", [order(at("12:00", 9)), order(at("00:00:10"))])
+    recent.add("order_events", [order(at("00:00:10"))])
+    whole = rows(order_windows_backfill(spark, folder.path, warehouse))
+    assert rows(order_windows_backfill(spark, recent.path, warehouse)) == whole
+
+
 def test_a_backfill_can_read_the_streamed_details(spark, folder, warehouse):
     folder.send("order", order(at("01:00")))
     orders_ingest(spark, folder.path, warehouse)

@@ -153,7 +153,12 @@ def test_one_failing_stream_ends_all_and_is_named(spark, folder, warehouse):
     assert spark.streams.active == []
 
 
-def test_continuous_streams_take_new_messages_until_one_is_stopped(spark, folder, warehouse):
+def test_continuous_streams_take_new_messages_until_one_is_stopped(
+    spark, folder, warehouse, monkeypatch, caplog
+):
+    monkeypatch.setattr("eventpulse.streaming.runner._REPORT_SECONDS", 1)
+    caplog.set_level("INFO", "eventpulse")
+
     def wait_for(condition):
         deadline = time.monotonic() + 120
         while not condition():
@@ -167,6 +172,7 @@ def test_continuous_streams_take_new_messages_until_one_is_stopped(spark, folder
         wait_for(lambda: len(spark.streams.active) == 7)
         folder.send("error", error(at("01:00")))
         wait_for(lambda: warehouse.read(tables.ALERTS).count() == 1)
+        wait_for(lambda: "watermark 2025-03-10T00:58:00" in caplog.text)
     finally:
         spark.streams.active[0].stop()
         supervisor.join(120)
