@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import MINUTE, micros, micros_between, slot_number
 from eventpulse.functions.columns import all_present
 from eventpulse.operators.joins import lookup, union_all
-from eventpulse.operators.skew import per_key
+from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.operators.totals import Totals, inputs_of, merged, merged_over
 
 
@@ -29,11 +29,9 @@ def magnitude_block(value: str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 64)
 
 
-def range_block(rows: DataFrame, number: str, blocks: int = 4096) -> Column:
-    """Equal blocks between the least and the greatest ``number`` of ``rows``, which are read."""
-    low, high = rows.agg(F.min(number), F.max(number)).first()
-    width = 1 if low is None else (high - low) // blocks + 1
-    return F.call_function("div", F.col(number), F.lit(width))
+def position_block(position: str) -> Column:
+    """Blocks for rows ordered by their position in a log; each has room for 65,536."""
+    return F.shiftright(position, 16)
 
 
 def with_next(
@@ -62,9 +60,10 @@ def with_next(
         local.where(F.col("_is_first") | is_last)
         .withColumn("_beyond", following.over(across_blocks))
         .where(is_last)
-        .select(*rows.columns, F.col("_beyond").alias("next"))
+        .drop("next")
+        .withColumnRenamed("_beyond", "next")
     )
-    return local.where(~is_last).drop("_block", "_is_first").unionByName(last_in_block)
+    return local.where(~is_last).unionByName(last_in_block).drop("_block", "_is_first")
 
 
 def with_running(
@@ -124,13 +123,20 @@ def with_latest(
     is_row = F.isnull("_event")
     latest = {"_latest": (F.max, "_event")}
 
+    def as_moments(timeline: DataFrame) -> DataFrame:
+        moments = timeline.where(F.isnotnull(row_time)).groupBy(key, row_time)
+        return moments.agg(F.max("_event").alias("_event"), F.bool_or(is_row).alias("_is_asked"))
+
     def match(timeline: DataFrame, is_busy: bool) -> DataFrame:
         if not is_busy:
             return with_running(timeline, [key], row_time, None, latest).where(is_row)
-        # Copies would all land in one block, so each moment is answered once and joined back.
-        moments = timeline.select(key, row_time, "_event").where(F.isnotnull(row_time)).distinct()
-        answers = with_running(moments, [key], row_time, time_block(row_time), latest).where(is_row)
-        return lookup(timeline.where(is_row), answers.drop("_event"), [key, row_time], "left")
+        # Simultaneous rows would share a block, so each moment is answered once and joined back.
+        moments, block = in_blocks(
+            timeline, is_busy, [key], [row_time], time_block(row_time), as_moments
+        )
+        answers = with_running(moments, [key], row_time, block, latest).where("_is_asked")
+        moment = [key, row_time]
+        return lookup(timeline.where(is_row), answers.select(*moment, "_latest"), moment, "left")
 
     happenings = events.where(all_present(key, event_time)).select(
         key, F.col(event_time).alias(row_time), F.struct(event_time, *columns).alias("_event")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import is_among
+from eventpulse.session import materialize
 
 # The session setting with the number of rows from which a key counts as busy.
 BUSY_KEY_ROWS = "spark.eventpulse.busyKeyRows"
@@ -29,8 +30,7 @@ def per_key(
     To tell the two apart, the key column is counted at once and the ``most_listed`` largest keys
     are fetched. If even the smallest of those has more than ``task_rows``, all keys count as busy.
     """
-    threshold = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
-    sizes = rows.groupBy(key).count().where(F.col("count") >= threshold)
+    sizes = rows.groupBy(key).count().where(F.col("count") >= _busy_key_rows(rows))
     busiest = sizes.orderBy(F.desc("count")).take(most_listed)
     if not busiest:
         return compute(rows.repartition(key), False)
@@ -40,3 +40,34 @@ def per_key(
     is_busy = is_among(key, [size[key] for size in busiest])
     ordinary = rows.where(~is_busy.eqNullSafe(True)).repartition(key)
     return compute(ordinary, False).unionByName(compute(rows.where(is_busy), True))
+
+
+def in_blocks(
+    part: DataFrame,
+    is_busy: bool,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None = None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+) -> tuple[DataFrame, Column | None]:
+    """Rid a ``part`` from :func:`per_key` of its copies, and choose the blocks to work on it in.
+
+    Ordinary keys need no blocks. Busy ones get ``block``, unless there is none or it would give one
+    task more than its share, as when a sender's clock is stuck. The rows are then cut at sampled
+    points of ``order``, and written out so that the cuts stay where they are.
+    """
+    if not is_busy:
+        return reduce(part), None
+    tasks = int(part.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if block is not None:
+        sizes = part.groupBy(*keys, block).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        if largest < max(_busy_key_rows(part), total / tasks):
+            return reduce(part), block
+    # Blocks go to tasks by their hash, which evens out only if there are several for each task.
+    ranged = reduce(part).repartitionByRange(4 * tasks, *keys, *order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id())), F.col("_block")
+
+
+def _busy_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))

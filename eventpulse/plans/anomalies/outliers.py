@@ -13,7 +13,7 @@ from eventpulse.functions.money import is_finite, order_total
 from eventpulse.operators.joins import lookup
 from eventpulse.operators.ordered import time_block, with_next, with_running
 from eventpulse.operators.quantiles import exact_distribution
-from eventpulse.operators.skew import per_key
+from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS, ORDERS
@@ -44,8 +44,8 @@ def repeat_submissions(orders: DataFrame, within: timedelta = MINUTE) -> DataFra
     purchase, identity = ["user_id", "product_id", "quantity", "price"], ["order_ts", "order_id"]
 
     def follow(part: DataFrame, is_busy: bool) -> DataFrame:
-        block = time_block("order_ts") if is_busy else None
-        return with_next(part.distinct(), purchase, identity, block, identity)
+        part, block = in_blocks(part, is_busy, purchase, identity, time_block("order_ts"))
+        return with_next(part, purchase, identity, block, identity)
 
     complete = orders.select(*purchase, *identity).where(all_present(*purchase, *identity))
     pause = seconds_between("order_ts", "next.order_ts")
@@ -81,27 +81,33 @@ def bursting_users(clicks: DataFrame, limit: int = 20, period: timedelta = MINUT
         .distinct()
     )
     up_and_down = F.stack(F.lit(2), "click_ts", F.lit(1), shifted("click_ts", period), F.lit(-1))
-    steps = (
-        lookup(timed, materialize(suspects), ["user_id"], "left_semi")
-        .distinct()
-        .select("user_id", up_and_down.alias("ts", "step"))
-    )
-    pace = F.col("pace")
-    return (
-        with_running(steps, ["user_id"], "ts", time_block("ts"), {"pace": (F.sum, "step")})
-        .where(F.col("step") == 1)
-        .groupBy("user_id", pace)
-        .agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("clicks").alias("click_count"),
-            F.sum(F.when(pace > limit, F.col("clicks"))).alias("burst_clicks"),
-            F.min(F.when(pace > limit, F.col("first_ts"))).alias("first_burst_ts"),
-            F.max(pace).alias("peak_pace"),
-            F.max_by("first_ts", pace).alias("peak_ts"),
+    pace, is_burst = F.col("pace"), F.col("pace") > limit
+
+    def as_steps(part: DataFrame) -> DataFrame:
+        steps = part.distinct().select("user_id", up_and_down.alias("click_ts", "step"))
+        return steps.groupBy("user_id", "click_ts").agg(
+            F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("clicks")
         )
-        .where(F.col("peak_pace") > limit)
-    )
+
+    def measure(part: DataFrame, is_busy: bool) -> DataFrame:
+        steps, block = in_blocks(
+            part, is_busy, ["user_id"], ["click_ts"], time_block("click_ts"), as_steps
+        )
+        return (
+            with_running(steps, ["user_id"], "click_ts", block, {"pace": (F.sum, "step")})
+            .where(F.col("clicks") > 0)
+            .groupBy("user_id")
+            .agg(
+                F.sum("clicks").alias("click_count"),
+                F.sum(F.when(is_burst, F.col("clicks"))).alias("burst_clicks"),
+                F.min(F.when(is_burst, F.col("click_ts"))).alias("first_burst_ts"),
+                F.max(pace).alias("peak_pace"),
+                F.min_by("click_ts", F.struct(-pace, "click_ts")).alias("peak_ts"),
+            )
+        )
+
+    suspicious = lookup(timed, materialize(suspects), ["user_id"], "left_semi")
+    return per_key(suspicious, "user_id", measure).where(F.col("peak_pace") > limit)
 
 
 def price_outlier_orders(spark: SparkSession, data: EventStore) -> DataFrame:

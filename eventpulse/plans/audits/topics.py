@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import MINUTE, floor_time
 from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import union_all
-from eventpulse.operators.ordered import with_next
+from eventpulse.operators.ordered import position_block, with_next
 from eventpulse.sources.recorded import EventStore, read_records
 from eventpulse.sources.topics import JSON_OPTIONS, TOPICS
 
-_OFFSETS_PER_BLOCK = 2**16
 # Spark's names for the types of a variant, and JSON's. All others are numbers.
 _JSON_TYPES = {
     "STRING": "string",
@@ -65,7 +64,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """One row per stretch of missing offsets between two records of a ``topic`` partition."""
     partition, position = ["topic", "msg_partition"], ["msg_offset", "broker_ts"]
     offset, next_offset = F.col("msg_offset"), F.col("next.msg_offset")
-    block = F.floor(offset / _OFFSETS_PER_BLOCK)
+    block = position_block("msg_offset")
     return (
         with_next(records.select(*partition, *position), partition, ["msg_offset"], block, position)
         .where(next_offset - offset > 1)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import seconds_between
-from eventpulse.operators.ordered import range_block
 from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.operators.runs import value_runs
-from eventpulse.operators.skew import per_key
+from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.plans.orderdb.changes import SNAPSHOT_READ, status_after
 from eventpulse.sources.recorded import EventStore, read_changes
 from eventpulse.sources.tables import Table, by_id_range
@@ -38,11 +37,9 @@ def status_versions(changes: DataFrame) -> DataFrame:
     ``opened_by``, the operation that began it, and ``next_status``.
     """
 
-    def fold(statuses: DataFrame, is_busy: bool) -> DataFrame:
-        block = range_block(statuses, "change_seq") if is_busy else None
-        return value_runs(
-            statuses.distinct(), ["order_id"], "change_seq", block, "status", ["op", "changed_at"]
-        )
+    def fold(part: DataFrame, is_busy: bool) -> DataFrame:
+        part, block = in_blocks(part, is_busy, ["order_id"], ["change_seq"])
+        return value_runs(part, ["order_id"], "change_seq", block, "status", ["op", "changed_at"])
 
     status = status_after().alias("status")
     statuses = changes.select("order_id", "change_seq", "op", "changed_at", status)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.money import order_total
 from eventpulse.operators.joins import union_all
-from eventpulse.operators.ordered import range_block, with_next
-from eventpulse.operators.skew import per_key
+from eventpulse.operators.ordered import with_next
+from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.plans.orderdb.changes import CREATE, DELETE, UPDATE, state_after
 from eventpulse.sources.recorded import EventStore, read_changes, read_events
 from eventpulse.sources.topics import ORDERS
@@ -70,10 +70,8 @@ def continuity_breaks(changes: DataFrame) -> DataFrame:
     """
 
     def with_previous(part: DataFrame, is_busy: bool) -> DataFrame:
-        block = range_block(part, "backwards") if is_busy else None
-        linked = with_next(
-            part.distinct(), ["order_id"], ["backwards"], block, ["change_seq", "state"]
-        )
+        part, block = in_blocks(part, is_busy, ["order_id"], ["backwards"])
+        linked = with_next(part, ["order_id"], ["backwards"], block, ["change_seq", "state"])
         return linked.withColumnRenamed("next", "previous")
 
     steps = changes.withColumns({"state": state_after(), "backwards": -F.col("change_seq")})

@@ -12,7 +12,7 @@ from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.functions.text import CART_PAGE, SEARCH_PAGE, page_of, parameter_of, path_of
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.ordered import time_block, with_next
-from eventpulse.operators.skew import per_key
+from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.plans.traffic.visits import VISIT_GAP
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
@@ -32,8 +32,8 @@ def click_moves(clicks: DataFrame, place: Place) -> DataFrame:
 
     def follow(part: DataFrame, is_busy: bool) -> DataFrame:
         if is_busy:
-            block = time_block("click_ts")
-            return with_next(part.distinct(), ["user_id"], _CLICK_ORDER, block, _CLICK_ORDER)
+            part, block = in_blocks(part, True, ["user_id"], _CLICK_ORDER, time_block("click_ts"))
+            return with_next(part, ["user_id"], _CLICK_ORDER, block, _CLICK_ORDER)
         # Sorted copies are neighbours, so they can be dropped without an aggregation.
         followed = with_next(part, ["user_id"], _CLICK_ORDER, None, _CLICK_ORDER)
         return followed.where(~F.equal_null("next", F.struct(*_CLICK_ORDER)))

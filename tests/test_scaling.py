@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from eventpulse.functions.clock import SECOND
+from eventpulse.jobs import JOBS
 from eventpulse.operators.ordered import time_block, with_next, with_running
 from eventpulse.operators.sessions import with_session_no
-from eventpulse.operators.skew import BUSY_KEY_ROWS
+from eventpulse.operators.skew import BUSY_KEY_ROWS, in_blocks
 from eventpulse.plans.dashboard.exact import kpi_counted_once
 from eventpulse.plans.dashboard.panels import latest_orders
 from eventpulse.plans.dashboard.tiles import metrics_freshness
@@ -24,7 +26,7 @@ from eventpulse.streaming.cooldown import start_notices
 from eventpulse.streaming.order_state import start_net_revenue
 from eventpulse.streaming.runner import StreamRunner, drain
 from eventpulse.streaming.top_products import best_sellers, start_top_products
-from tests.support import at, rows
+from tests.support import assert_same, at, click, defined, order, rows
 
 
 @pytest.fixture
@@ -89,6 +91,24 @@ def test_a_key_with_all_the_rows_is_spread_over_the_tasks(spark, operator):
     assert result["task"].to_pandas().value_counts().max() < 4_000
 
 
+def test_a_key_whose_clock_is_stuck_is_still_cut_into_even_blocks(spark):
+    events = spark.range(16_000).selectExpr("id", "id < 0 AS key", "timestamp_seconds(0) AS ts")
+    blocked, block = in_blocks(events, True, ["key"], ["ts", "id"], time_block("ts"))
+    assert max(rows(blocked.groupBy(block).count(), "count")) < (2_000,)
+
+
+@pytest.mark.parametrize(
+    "name", ["page_transitions", "order_last_click", "click_burst_users", "double_submitted_orders"]
+)
+def test_results_are_exact_when_a_busy_user_acts_within_one_minute(spark, folder, name):
+    times = [at("01:00") + max(0, n - 260) * SECOND for n in range(300)]
+    pages = ["/page/home", "/page/cart", "/page/help"]
+    clicks = [click(ts, click_id=str(n), url=pages[n % 3]) for n, ts in enumerate(times)]
+    folder.add("click_events", [*clicks, *clicks[::7], click(at("01:00"), user_id="bob")])
+    folder.add("order_events", [order(ts, order_id=str(n)) for n, ts in enumerate(times)])
+    assert_same(JOBS[name](spark, folder.path), defined(name, folder.path))
+
+
 def test_micro_batches_can_split_skewed_joins(spark, awkward, warehouse):
     adaptive = []
 
