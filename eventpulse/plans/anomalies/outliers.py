@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, seconds_between, shifted, slot_number
 from eventpulse.functions.columns import all_present
 from eventpulse.functions.money import is_finite, order_total
 from eventpulse.operators.joins import lookup
-from eventpulse.operators.ordered import time_block, with_next, with_running
+from eventpulse.operators.ordered import time_block, with_next
 from eventpulse.operators.quantiles import exact_distribution
 from eventpulse.operators.skew import in_blocks, per_key
 from eventpulse.session import materialize
@@ -65,11 +65,7 @@ def repeat_submissions(orders: DataFrame, within: timedelta = MINUTE) -> DataFra
 
 
 def bursting_users(clicks: DataFrame, limit: int = 20, period: timedelta = MINUTE) -> DataFrame:
-    """The users with more than ``limit`` distinct clicks in some trailing ``period``.
-
-    A click raises its user's pace by one and lowers it again a period later, so the pace is a
-    running sum. Unlike a sliding frame, that costs the same per click at any pace.
-    """
+    """The users with more than ``limit`` distinct clicks in some trailing ``period``."""
     timed = clicks.where(all_present("user_id", "click_ts"))
     # A burst touches two slots at most, so one of them holds over half the limit. Nearly all users
     # are ruled out by this count before their whole rows are shuffled.
@@ -80,34 +76,47 @@ def bursting_users(clicks: DataFrame, limit: int = 20, period: timedelta = MINUT
         .select("user_id")
         .distinct()
     )
-    up_and_down = F.stack(F.lit(2), "click_ts", F.lit(1), shifted("click_ts", period), F.lit(-1))
-    pace, is_burst = F.col("pace"), F.col("pace") > limit
-
-    def as_steps(part: DataFrame) -> DataFrame:
-        steps = part.distinct().select("user_id", up_and_down.alias("click_ts", "step"))
-        return steps.groupBy("user_id", "click_ts").agg(
-            F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("clicks")
+    instants = (
+        lookup(timed, materialize(suspects), ["user_id"], "left_semi")
+        .distinct()
+        .groupBy("user_id", "click_ts")
+        .count()
+    )
+    pace = F.col("pace")
+    return (
+        _with_pace(instants, period)
+        .groupBy("user_id", pace)
+        .agg(F.sum("count").alias("clicks"), F.min("click_ts").alias("first_ts"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("clicks").alias("click_count"),
+            F.sum(F.when(pace > limit, F.col("clicks"))).alias("burst_clicks"),
+            F.min(F.when(pace > limit, F.col("first_ts"))).alias("first_burst_ts"),
+            F.max(pace).alias("peak_pace"),
+            F.max_by("first_ts", pace).alias("peak_ts"),
         )
+        .where(F.col("peak_pace") > limit)
+    )
 
-    def measure(part: DataFrame, is_busy: bool) -> DataFrame:
-        steps, block = in_blocks(
-            part, is_busy, ["user_id"], ["click_ts"], time_block("click_ts"), as_steps
-        )
-        return (
-            with_running(steps, ["user_id"], "click_ts", block, {"pace": (F.sum, "step")})
-            .where(F.col("clicks") > 0)
-            .groupBy("user_id")
-            .agg(
-                F.sum("clicks").alias("click_count"),
-                F.sum(F.when(is_burst, F.col("clicks"))).alias("burst_clicks"),
-                F.min(F.when(is_burst, F.col("click_ts"))).alias("first_burst_ts"),
-                F.max(pace).alias("peak_pace"),
-                F.min_by("click_ts", F.struct(-pace, "click_ts")).alias("peak_ts"),
-            )
-        )
 
-    suspicious = lookup(timed, materialize(suspects), ["user_id"], "left_semi")
-    return per_key(suspicious, "user_id", measure).where(F.col("peak_pace") > limit)
+def _with_pace(instants: DataFrame, period: timedelta) -> DataFrame:
+    """Add to the ``count`` of each user and instant the ``pace``: its sum over the last ``period``.
+
+    Clicks raise the pace and lower it again a period later, so the pace is a running sum. Unlike a
+    sliding frame, that costs the same per click at any pace. In slots one period long, the pace at
+    the start is just what expires in the slot, so no slot needs to know about another.
+    """
+    count = F.col("count")
+    up_and_down = F.stack(F.lit(2), "click_ts", count, shifted("click_ts", period), -count)
+    so_far = Window.partitionBy("slot", "user_id").orderBy("click_ts")
+    whole_slot = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_start = -F.sum(F.least(count, F.lit(0))).over(whole_slot)
+    return (
+        instants.select("user_id", up_and_down.alias("click_ts", "count"))
+        .withColumn("slot", slot_number("click_ts", period))
+        .withColumn("pace", at_start + F.sum(count).over(so_far))
+        .where(count > 0)
+    )
 
 
 def price_outlier_orders(spark: SparkSession, data: EventStore) -> DataFrame:
