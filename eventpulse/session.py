@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
 # Spark's default INT96 timestamps carry no statistics, so time filters could not skip row groups.
 PARQUET_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Once a step is written nothing reads its shuffles again, so their disk space can go at once.
+_STEP_CONF = {**PARQUET_WRITE_CONF, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``conf``."""
@@ -84,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    with scoped_conf(spark, PARQUET_WRITE_CONF):
+    with scoped_conf(spark, _STEP_CONF):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
