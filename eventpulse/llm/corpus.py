@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.llm.batches import CHUNK_BYTES, chunks
+
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     """Read the table ``name`` of the folder ``data``."""
@@ -21,6 +26,24 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
+def per_text(
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: str, size: int = CHUNK_BYTES
+) -> Column:
+    """Compute a column of type ``result`` from each whole text.
+
+    Every task calls ``prepare`` once, and what it returns on chunks of about ``size`` bytes.
+    """
+
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = prepare()
+        for texts in batches:
+            parts = chunks([pa.record_batch({"text": texts})], "text", size)
+            yield pa.concat_arrays([compute(part["text"]) for part in parts])
+
+    # Otherwise the optimizer may copy the call into every expression that uses its result.
+    return F.arrow_udf(over_texts, result).asNondeterministic()(whole_text())
+
+
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without a ``key``, and keep the greatest of the rows that share one.
 

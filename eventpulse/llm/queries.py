@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.llm.corpus import read_table
+from eventpulse.llm.decontamination import find_contamination
 from eventpulse.llm.exact_repeats import remove_exact_repeats
+from eventpulse.llm.license_catalog import known_licenses
+from eventpulse.llm.licenses import identify_licenses
 from eventpulse.llm.near_duplicates import near_duplicate_classes
+from eventpulse.llm.packing import pack_documents
+from eventpulse.llm.passages import remove_shared_passages
+from eventpulse.llm.quality import fit_quality, score_quality
+from eventpulse.llm.secret_scan import PATTERNS, find_secrets, learn_secret_formats
 from eventpulse.llm.topk_search import quantize, top_inner_products
+from eventpulse.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def embedding_neighbours(spark: SparkSession, data: str) -> DataFrame:
@@ -24,6 +37,77 @@ def document_classes(spark: SparkSession, data: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data, "documents"))
 
 
+def document_licenses(spark: SparkSession, data: str) -> DataFrame:
+    """The known licences that each document is or carries."""
+    return identify_licenses(read_table(spark, data, "documents"), known_licenses(spark))
+
+
+def document_quality(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's quality by a model that is learned from the corpus alone."""
+    docs = read_table(spark, data, "documents")
+    return score_quality(docs, fit_quality(docs))
+
+
+def held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of the documents whose labels only measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, data: str) -> ToxicityModel:
+    """Learn toxicity from the labels of those ``docs`` that aren't held out."""
+    labels = read_table(docs.sparkSession, data, "labels").where(~held_out())
+    return fit_toxicity(labelled_sample(docs, labels))
+
+
+def document_toxicity(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, data, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` for contexts up to 4096, with the tokenizer in ``$TOKENIZER_DIR`` by default."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, file, END_OF_DOCUMENT)
+
+
+def packing_manifest(spark: SparkSession, data: str) -> DataFrame:
+    """Where each piece of each document is packed, with a checksum in place of its ids."""
+    pieces = training_pieces(read_table(spark, data, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_secrets(spark: SparkSession, data: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the pattern matches, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = read_table(spark, data, "documents")
+    return find_secrets(docs, learn_secret_formats(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def shared_passages(spark: SparkSession, data: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too."""
+    return remove_shared_passages(read_table(spark, data, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
+    """The benchmark items that each document holds, with up to a tenth of the characters edited."""
+    docs, benchmark = read_table(spark, data, "documents"), read_table(spark, data, "benchmark")
+    return find_contamination(docs, benchmark)
+
+
 def repeated_bytes(spark: SparkSession, data: str) -> DataFrame:
     """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
     return remove_exact_repeats(read_table(spark, data, "documents"), min_bytes=200).select(
