@@ -127,7 +127,7 @@ class WordScorer:
             np.add.at(self._table, slots, (weights * machine.coefficients[rows]).astype(np.float32))
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        margins = np.full(len(words), self._machine.bias)
+        margins = np.full(len(words), self._machine.bias, np.float64)
         for rows, slots, weights in self._machine.kernel.images(words):
             margins[rows] += weights @ self._table.take(slots)
         return margins
