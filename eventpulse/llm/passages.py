@@ -35,6 +35,7 @@ from eventpulse.llm.batches import (
 from eventpulse.llm.chaining import align_chain, collinear_chains
 from eventpulse.llm.corpus import one_per_key, texts_of
 from eventpulse.llm.hashing import Hasher, Words, sliding
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 _BLOCK_WORDS = 256
@@ -133,10 +134,15 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _match_first(seeds: DataFrame) -> DataFrame:
     """List per document, in order, the ``matches`` of its seeds with their first occurrences."""
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    shared = materialize(seeds.join(holders.where("source_id < last").drop("last"), "seed"))
-    first = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("position").alias("origin"))
-    matches = shared.join(first, "seed").where("doc_id != source_id OR position != origin")
+    holders = (
+        seeds.groupBy("seed")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+        .where("source_id < last_id")
+    )
+    shared = materialize(lookup(seeds, holders.drop("last_id"), ["seed"]))
+    in_source = shared.where("doc_id = source_id")
+    first = in_source.groupBy("seed").agg(F.min("position").alias("origin"))
+    matches = lookup(shared, first, ["seed"]).where("doc_id != source_id OR position != origin")
     listed = F.sort_array(F.collect_list(F.struct("position", "source_id", "origin")))
     return matches.groupBy("doc_id").agg(listed.alias("matches"))
 
@@ -199,9 +205,10 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
     wanted = chained.select("doc_id", F.inline("chains")).select(
         "doc_id", "source_id", F.explode(F.sequence("first_block", "last_block")).alias("block")
     )
-    sources = texts.toDF("source_id", "text").join(wanted.select("source_id").distinct(), "source_id")
+    source_ids = wanted.select("source_id").distinct()
+    sources = texts.toDF("source_id", "text").join(source_ids, "source_id")
     blocks = sources.mapInArrow(cut_blocks, "source_id long, block int, words binary")
-    fetched = wanted.distinct().join(blocks, ["source_id", "block"])
+    fetched = lookup(wanted.distinct(), blocks, ["source_id", "block"])
     listed = F.collect_list(F.struct("source_id", "block", "words"))
     return fetched.groupBy("doc_id").agg(listed.alias("blocks"))
 

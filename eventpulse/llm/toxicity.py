@@ -26,6 +26,7 @@ from eventpulse.llm.batches import Batches, changes, chunks, expand
 from eventpulse.llm.corpus import bounded_sample, one_per_key, per_text, texts_of, whole_text
 from eventpulse.llm.linear import Linear, fit_logistic, sigmoid
 from eventpulse.llm.string_kernel import KernelMachine, SubsequenceKernel, WordScorer
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 WORST_WORDS = 3
@@ -179,8 +180,7 @@ def _evidence(vocabulary: DataFrame) -> DataFrame:
     share = toxic / (toxic + clean + 2)
     rated = uses.groupBy("stem").agg(*_summed_counts()).select("stem", share.alias("stem_share"))
     return (
-        uses.where(toxic > 2 * clean)
-        .join(rated, "stem")
+        lookup(uses.where(toxic > 2 * clean), rated, ["stem"])
         .groupBy("word")
         .agg(F.max(F.greatest(share, "stem_share")).alias("evidence"), F.max(toxic).alias("toxic"))
     )
@@ -198,8 +198,7 @@ def _named_words(labelled: DataFrame, vocabulary: DataFrame, most: int) -> dict[
     suspects = _evidence(vocabulary).where(F.col("evidence") > 0.6)
     likeliest_first = Window.partitionBy("text_id").orderBy(F.desc("evidence"))
     named = (
-        texts.mapInArrow(list_words, "text_id long, word string")
-        .join(suspects, "word")
+        lookup(texts.mapInArrow(list_words, "text_id long, word string"), suspects, ["word"])
         .withColumn("place", F.rank().over(likeliest_first))
         .where(F.col("place") <= WORST_WORDS)
         .groupBy("word", "toxic")
