@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,22 @@ SESSION_DEFAULTS = {
 PARQUET_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Once a step is written nothing reads its shuffles again, so their disk space can go at once.
-_STEP_CONF = {**PARQUET_WRITE_CONF, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_CONF = {
+    **PARQUET_WRITE_CONF,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# For checkpoints on one machine's own disk. There the default writer starts several shell processes
+# per rename, and Hadoop already keeps a checksum of every file. Not for shared mounts.
+LOCAL_DISK_CONF = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -75,8 +91,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/eventpulse/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder, which an enclosing ``scratch_scope`` removes."""
+    folder = f"{shared_folder(spark)}/eventpulse/{purpose}-{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        file_system, resolved = _resolve(spark, folder)
+        file_system.delete(resolved, True)
+
+    on_release(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the steps and scratch warehouses that were made inside it.
+
+    DataFrames that read them must have been written or shown by then.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def on_release(action: Callable[[], object]) -> None:
+    """Run ``action`` when the enclosing ``scratch_scope`` ends; never, if there is none."""
+    if (releases := _releases.get()) is not None:
+        releases.callback(action)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -92,6 +132,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def fetched(rows: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now, and return it as a frame that costs no further job."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block; lost parts are computed again.
@@ -110,6 +155,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Return the names of what lies directly in the folder ``path``, if it exists."""
+    file_system, resolved = _resolve(spark, path)
+    entries = file_system.listStatus(resolved) if file_system.exists(resolved) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """Return ``path`` made absolute, with the scheme of its file system."""
     file_system, resolved = _resolve(spark, path)

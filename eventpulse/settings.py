@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from eventpulse.session import LOCAL_DISK_CONF
 from eventpulse.sources.brokers import EARLIEST, LATEST, Broker, FolderBroker, KafkaBroker
 from eventpulse.sources.warehouse import ICEBERG, Warehouse
 
@@ -28,6 +29,7 @@ class Settings:
     warehouse: str | None = None
     namespace: str = "shop"
     checkpoint_root: str | None = None
+    local_disk: bool = False
     catalog: str | None = None
     catalog_options: Mapping[str, str] = field(default_factory=dict)
     storage_endpoint: str | None = None
@@ -74,6 +76,8 @@ class Settings:
             )
             for option, value in {**catalog, **self.catalog_options}.items():
                 conf[f"{prefix}.{option}"] = value
+        if self.local_disk:
+            conf |= LOCAL_DISK_CONF
         return conf | dict(self.spark_options)
 
     def open_warehouse(self, spark: SparkSession, namespace: str | None = None) -> Warehouse:

@@ -10,18 +10,19 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, micros
 from eventpulse.functions.columns import all_present
 from eventpulse.session import PARQUET_WRITE_CONF, materialize, path_exists, scoped_conf
 from eventpulse.sources.recorded import read_records, table_path
 from eventpulse.sources.tables import CHANGES, RECORD_TABLES, Table
-from eventpulse.sources.topics import Topic, schema_text
+from eventpulse.sources.topics import Topic
 
 EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_FORMAT = "kafka"
+UNREADABLE_CHANGES = "unreadable_changes"
 
-_FILE_COLUMNS = {"file_path": "STRING", "file_modification_time": "TIMESTAMP"}
+# By default Spark ignores a new file that is dated a week before the newest, as a restored one is.
+_ANY_FILE_AGE = {"maxFileAge": "100000d"}
 # monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
 
@@ -90,10 +91,17 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def changes_from_records(records: DataFrame) -> DataFrame:
-    """Read database changes sent as JSON; records that name no change of an order are skipped."""
+    """Read database changes sent as JSON.
+
+    Records that name no change of an order are skipped, and counted in the stream's progress.
+    """
     change = F.from_json("value", CHANGES.schema, {"timeZone": "UTC"})
-    changes = records.select(F.inline(F.array(change)))
-    return changes.where(all_present("change_seq", "order_id", "op"))
+    is_readable = all_present("change_seq", "order_id", "op")
+    return (
+        records.select(F.inline(F.array(change)))
+        .observe(UNREADABLE_CHANGES, F.count_if(~is_readable).alias("records"))
+        .where(is_readable)
+    )
 
 
 @dataclass(frozen=True)
@@ -117,10 +125,11 @@ class FolderBroker:
             has_started = path_exists(self.spark, f"{checkpoint}/metadata")
             if self.start == EARLIEST or has_started or not path_exists(self.spark, path):
                 return records
-            files = self.spark.read.format("binaryFile").load(path).select("_metadata.*")
-            files.select(*_FILE_COLUMNS).write.mode("append").parquet(note)
-        backlog = self.spark.read.schema(schema_text(_FILE_COLUMNS)).parquet(note)
-        return _without_files(records, backlog)
+            files = self.spark.read.format("binaryFile").load(path)
+            files.select("_metadata.file_path").write.mode("append").parquet(note)
+        backlog = self.spark.read.schema("file_path STRING").parquet(note)
+        located = records.select("*", "_metadata.file_path")
+        return located.join(backlog, "file_path", "left_anti").select(*records.columns)
 
     def subscribe_changes(self) -> DataFrame:
         return self._stream(CHANGES)
@@ -156,19 +165,6 @@ class FolderBroker:
         # alternative also matches one file, or a folder that appears later.
         parent, _, name = table_path(self.folder, table).rpartition("/")
         literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-        reader = self.spark.readStream.schema(table.schema).options(**self.options)
+        options = {**_ANY_FILE_AGE, **self.options}
+        reader = self.spark.readStream.schema(table.schema).options(**options)
         return reader.parquet(f"{literal_parent}/{{{name}}}")
-
-
-def _without_files(records: DataFrame, backlog: DataFrame) -> DataFrame:
-    """Drop the records of the ``backlog`` files, without even opening those well before its end."""
-    (newest,) = backlog.agg(F.unix_micros(F.max("file_modification_time"))).first()
-    if newest is None:
-        return records
-    horizon = F.timestamp_micros(F.lit(newest - micros(HOUR)))
-    return (
-        records.where(F.col("_metadata.file_modification_time") >= horizon)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-        .join(backlog.where(F.col("file_modification_time") >= horizon), "file_path", "left_anti")
-        .select(*records.columns)
-    )

@@ -2,8 +2,9 @@
 
 A data folder holds ``<name>.parquet``, a file or a folder of files, for each table that a job
 needs: ``order_events``, ``click_events`` and ``error_events`` (typed detail rows),
-``order_messages``, ``click_messages`` and ``error_messages`` (topic records), ``order_changes``
-and ``service_incidents``. Schemas are declared, so no job waits for Spark to infer one.
+``order_messages``, ``click_messages`` and ``error_messages`` (topic records), ``order_changes``,
+``service_incidents`` and ``service_requests``. Schemas are declared, so no job waits for Spark to
+infer one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import as_utc, instant
-from eventpulse.sources.tables import CHANGES, DETAIL_TABLES, INCIDENTS, RECORD_TABLES, Table
+from eventpulse.sources.tables import (
+    CHANGES,
+    DETAIL_TABLES,
+    INCIDENTS,
+    RECORD_TABLES,
+    REQUESTS,
+    Table,
+)
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.topics import Topic, schema_text
 from eventpulse.sources.warehouse import Warehouse
 
@@ -49,6 +58,13 @@ def read_events(spark: SparkSession, data: EventStore, topic: Topic) -> DataFram
     return topic.with_derived(reader.parquet(f"{data}/{topic.event}_events.parquet"))
 
 
+def read_timeline(spark: SparkSession, data: EventStore, topic: Topic) -> Timeline:
+    """Open the stored detail rows of ``topic`` for a reader that wants only the newest."""
+    if isinstance(data, Warehouse):
+        return Timeline.of(data, DETAIL_TABLES[topic])
+    return Timeline(read_events(spark, data, topic), topic.time_column)
+
+
 def read_period(
     spark: SparkSession, data: EventStore, topic: Topic, start: datetime, end: datetime
 ) -> DataFrame:
@@ -76,6 +92,11 @@ def read_incidents(spark: SparkSession, data: EventStore) -> DataFrame:
     return _read(spark, data, INCIDENTS)
 
 
+def read_requests(spark: SparkSession, data: EventStore) -> DataFrame:
+    """Read the request counters that each instance of a service reports every minute."""
+    return _read(spark, data, REQUESTS)
+
+
 def _read(spark: SparkSession, data: EventStore, table: Table) -> DataFrame:
     if isinstance(data, Warehouse | Days):
         return data.read(table)

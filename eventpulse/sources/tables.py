@@ -21,6 +21,8 @@ class Partitioning:
     column: str
     data_type: str
     value: Callable[[], Column]
+    #: For a layout by day, the column that the day is taken from.
+    time: str | None = None
 
     def is_in(self, values: Collection) -> Column:
         """A filter for the partitions ``values``, among which may be the null partition."""
@@ -29,7 +31,7 @@ class Partitioning:
 
 def by_day(time: str) -> Partitioning:
     """One partition per UTC date of ``time``; rows without a time share the null date."""
-    return Partitioning("event_date", "DATE", partial(utc_date, time))
+    return Partitioning("event_date", "DATE", partial(utc_date, time), time)
 
 
 def by_hash(key: str, buckets: int = 64) -> Partitioning:
@@ -52,11 +54,20 @@ def by_id_range(id_column: str, digits: int = 6, buckets: int = 4096) -> Partiti
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's unqualified name, its columns with their types, and its layout."""
+    """A table's unqualified name, its columns with their types, and its layout.
+
+    ``key`` names the columns that identify a row, in a streamed table whose rows can be corrected.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning
+    key: tuple[str, ...] = ()
+
+    @property
+    def corrections(self) -> Table:
+        """The table whose rows stand in for the streamed ones with the same ``key``."""
+        return Table(f"{self.name}_corrections", self.columns, self.partitioning)
 
     @property
     def schema(self) -> str:
@@ -93,16 +104,19 @@ ORDER_WINDOWS = Table(
     "orders_revenue_per_minute",
     {**WINDOW_COLUMNS, "orders_count": "BIGINT", "total_revenue": "DOUBLE"},
     by_day("window_start"),
+    key=("window_start",),
 )
 ACTIVE_USER_WINDOWS = Table(
     "active_users_per_window",
     {**WINDOW_COLUMNS, "active_users_approx": "BIGINT"},
     by_day("window_start"),
+    key=("window_start",),
 )
 ERROR_WINDOWS = Table(
     "errors_per_minute",
     {**WINDOW_COLUMNS, "service_name": "STRING", "severity": "STRING", "error_count": "BIGINT"},
     by_day("window_start"),
+    key=("window_start", "service_name", "severity"),
 )
 ALERTS = Table(
     "alerts",
@@ -154,3 +168,13 @@ INCIDENTS = Table(
     },
     by_day("started_at"),
 )
+REQUESTS = Table(
+    "service_requests",
+    {
+        "instance_id": "BIGINT",
+        "minute_start": "TIMESTAMP",
+        "service_name": "STRING",
+        "requests": "BIGINT",
+    },
+    by_day("minute_start"),
+)

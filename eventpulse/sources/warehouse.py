@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.operators.joins import lookup
+from eventpulse.operators.joins import lookup, union_all
 from eventpulse.session import (
     PARQUET_WRITE_CONF,
+    folder_entries,
     fresh_folder,
     materialize,
+    on_release,
     path_exists,
     qualified_path,
     scoped_conf,
@@ -43,8 +46,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """Return a new, empty warehouse in the shared folder, for a job run on its own."""
-        root = fresh_folder(spark, "warehouse")
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", f"{root}/tables", f"{root}/checkpoints")
+        root, namespace = fresh_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}"
+        on_release(lambda: spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE"))
+        return cls(spark, namespace, f"{root}/tables", f"{root}/checkpoints")
 
     def on(self, spark: SparkSession) -> Warehouse:
         """Return this warehouse as seen from another session, such as that of a micro-batch."""
@@ -81,11 +85,48 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(name)
         return name
 
+    def has(self, table: Table) -> bool:
+        """Tell whether ``table`` exists, without declaring it."""
+        if self.provider == ICEBERG:
+            return self.spark.catalog.tableExists(self.name_of(table))
+        return path_exists(self.spark, self._folder(table))
+
+    def checkpoint_of(self, table: Table) -> str:
+        """Return the folder in which the stream that fills ``table`` keeps its progress."""
+        return f"{self.checkpoint_root}/{table.name}"
+
+    def is_streamed(self, table: Table) -> bool:
+        """Tell whether a stream has ever been started to fill ``table``."""
+        return path_exists(self.spark, self.checkpoint_of(table))
+
+    def _is_owned_by_stream(self, table: Table) -> bool:
+        """Tell whether readers of ``table`` see only the files in the log of a stream."""
+        log = f"{self._folder(table)}/_spark_metadata"
+        return self.provider != ICEBERG and path_exists(self.spark, log)
+
     def scan(self, table: Table) -> DataFrame:
-        """Return what ``table`` holds now, including its partition column."""
+        """Return what ``table`` holds now, with its corrections and its partition column."""
         name = self.create(table)
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        rows = self.spark.table(name)
+        if table.key and self.has(table.corrections):
+            corrections, key = self.scan(table.corrections), [*table.key, table.partitioning.column]
+            # Unlike a join, this lets a filter on the day or the key reach the scans of both tables.
+            both = union_all([rows, corrections.withColumn("_is_correction", F.lit(True))])
+            place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_is_correction")))
+            rows = both.withColumn("_place", place).where("_place = 1").select(rows.columns)
+        return rows
+
+    def days(self, table: Table) -> list[date]:
+        """Return the days of a table laid out by day, newest first, without opening a data file."""
+        column = table.partitioning.column
+        if self.provider == ICEBERG:
+            listed = self.spark.table(f"{self.name_of(table)}.partitions")
+            days = [day for (day,) in listed.select(f"partition.{column}").dropna().collect()]
+        else:
+            folders = " ".join(folder_entries(self.spark, self._folder(table)))
+            days = map(date.fromisoformat, re.findall(rf"{column}=(?!0000)(\d{{4}}-\d+-\d+)", folders))
+        return sorted(days, reverse=True)
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """Return the declared columns of ``table``; ``where`` may use its partition column."""
@@ -115,6 +156,13 @@ class Warehouse:
         """Make ``rows`` the whole content of the partitions they fall in, leaving the others."""
         self._insert(table, rows, overwrite=True, sort_by=sort_by)
 
+    def empty_partition(self, table: Table, number: int) -> None:
+        """Overwrite one numbered partition of ``table`` with no rows."""
+        target = f"{self.create(table)} PARTITION ({table.partitioning.column} = {number:d})"
+        nulls = ", ".join(["NULL"] * len(table.columns))
+        with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE FALSE")
+
     def append_missing(
         self, table: Table, rows: DataFrame, key: Sequence[str], among: Column | None = None
     ) -> None:
@@ -134,8 +182,11 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` or replace those with the same ``key``, rewriting only their partitions.
 
-        Rows with equal keys must belong in the same partition.
+        Rows with equal keys must belong in the same partition. The files of a stream can't be
+        rewritten, so a table that one owns gets the rows as corrections.
         """
+        if table.key and self._is_owned_by_stream(table):
+            table = table.corrections
         rows = rows.select(*table.columns)
         if not self.scan(table).isEmpty():
             rows = materialize(rows)
@@ -159,10 +210,6 @@ class Warehouse:
         with scoped_conf(rows.sparkSession, conf):
             laid_out.sortWithinPartitions(partition, *sort_by).write.insertInto(name, overwrite)
 
-    def _is_owned_by_stream(self, table: Table) -> bool:
-        log = f"{self._folder(table)}/_spark_metadata"
-        return self.provider != ICEBERG and path_exists(self.spark, log)
-
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 

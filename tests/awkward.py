@@ -22,7 +22,7 @@ URLS = [
     "/page/home?from=letter",
     "/page/home#x?from=nowhere",
     "/page/search?q=red pen&from=banner&from=second",
-    "/page/search/?faq=1&q=茶#top",
+    "/page/search/?faq=1&q=茶%20+#top",
     "/page/search?q=&q=ink",
     "/page/product/pen/",
     "/page/product/a",
@@ -56,6 +56,7 @@ def write_awkward_data(folder: DataFolder, seed: int) -> str:
         folder.add(f"{kind}_messages", _records(rng, _with_resends(rng, live)))
     folder.add("order_changes", _with_resends(rng, [_change(rng, n) for n in range(400)]))
     folder.add("service_incidents", [_incident(rng, number) for number in range(30)])
+    folder.add("service_requests", _with_resends(rng, [_report(rng, n) for n in range(900)]))
     return folder.path
 
 
@@ -170,3 +171,12 @@ def _incident(rng: random.Random, number: int) -> dict:
         "started_at": started_at,
         "ended_at": None if seconds is None else started_at + timedelta(seconds=seconds),
     }
+
+
+def _report(rng: random.Random, number: int) -> dict:
+    return {
+        "instance_id": number,
+        "minute_start": at("23:00", rng.randrange(3, 10)) + timedelta(minutes=rng.randrange(90)),
+        "service_name": rng.choice([*SERVICES, " TILL"]),
+        "requests": rng.choice([1, 7, 300, 0, -5, None]),
+    }

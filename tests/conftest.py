@@ -5,7 +5,7 @@ import os
 import pytest
 
 from eventpulse.operators.skew import BUSY_KEY_ROWS
-from eventpulse.session import build_session
+from eventpulse.session import LOCAL_DISK_CONF, build_session
 from eventpulse.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data
 from tests.support import DataFolder
@@ -15,6 +15,7 @@ from tests.support import DataFolder
 def spark(tmp_path_factory):
     session = build_session(
         {
+            **LOCAL_DISK_CONF,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
@@ -66,6 +67,17 @@ def folder(tmp_path) -> DataFolder:
     return DataFolder(tmp_path / "data")
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns the physical plan of a result as text."""
+
+    def explain(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

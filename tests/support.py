@@ -59,6 +59,12 @@ SCHEMAS = {
         ("started_at", TIME),
         ("ended_at", TIME),
     ],
+    "service_requests": [
+        ("instance_id", pa.int64()),
+        ("minute_start", TIME),
+        ("service_name", TEXT),
+        ("requests", pa.int64()),
+    ],
 }
 
 
