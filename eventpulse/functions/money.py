@@ -25,10 +25,13 @@ def order_cents(quantity: ColumnOrName = "quantity", price: ColumnOrName = "pric
     """Quantity times the price in whole cents, halves going away from zero.
 
     Integer sums don't depend on the order of addition, which keeps ranks and thresholds stable.
-    An order whose amount is missing, not finite or beyond 64 bits is worth 0.
+    An order whose amount is missing or not finite is worth 0. One beyond 64 bits fails the job,
+    since no figure that left it out would be true.
     """
     unit_cents = (as_column(price) * 100 + F.signum(price) / 2).try_cast("bigint")
-    return F.coalesce(F.try_multiply(quantity, unit_cents), F.lit(0))
+    overflow = F.format_string("An order of %s at %s is beyond 64 bits of cents.", quantity, price)
+    cents = F.coalesce(F.try_multiply(quantity, unit_cents), F.raise_error(overflow))
+    return F.when((as_column(quantity) != 0) & is_finite(price), cents).otherwise(0)
 
 
 def money_text(amount: ColumnOrName) -> Column:

@@ -39,6 +39,12 @@ def parameter_of(url: ColumnOrName, name: str) -> Column:
     return _extract(url, f"^[^?#]*[?](?:[^#]*?&)??{name}=([^&#]*)")
 
 
+def search_term_of(url: ColumnOrName) -> Column:
+    """What was searched for, with single spaces however they were written; null if nothing."""
+    spaced = F.regexp_replace(parameter_of(url, "q"), "(?:[ +]|%20)++", " ")
+    return F.nullif(F.trim(spaced), F.lit(""))
+
+
 def signature_of(message: ColumnOrName) -> Column:
     """An error's headline without its numbers, case and spacing; empty for a null message.
 

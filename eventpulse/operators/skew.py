@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import is_among
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 # The session setting with the number of rows from which a key counts as busy.
@@ -16,30 +16,21 @@ _DEFAULT_BUSY_KEY_ROWS = 50_000
 
 
 def per_key(
-    rows: DataFrame,
-    key: str,
-    compute: Callable[[DataFrame, bool], DataFrame],
-    most_listed: int = 1000,
-    task_rows: int = 5_000_000,
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
     """Run ``compute(part, is_busy)`` on the ordinary and on the busy keys, and stack the results.
 
     The ordinary keys arrive partitioned by ``key``, so any number of windows and aggregations over
-    them costs one shuffle. For the busy keys, ``compute`` must spread each key over many tasks.
-
-    To tell the two apart, the key column is counted at once and the ``most_listed`` largest keys
-    are fetched. If even the smallest of those has more than ``task_rows``, all keys count as busy.
+    them costs one shuffle. For the busy keys, however many, ``compute`` must spread each key over
+    many tasks. Their rows are written out once, so it may read them repeatedly.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") >= _busy_key_rows(rows))
-    busiest = sizes.orderBy(F.desc("count")).take(most_listed)
-    if not busiest:
+    sizes = rows.groupBy(key).count()
+    busy_keys = materialize(sizes.where(F.col("count") >= _busy_key_rows(rows)).select(key))
+    if busy_keys.isEmpty():
         return compute(rows.repartition(key), False)
-    if len(busiest) == most_listed and busiest[-1]["count"] > task_rows:
-        return compute(rows, True)
-
-    is_busy = is_among(key, [size[key] for size in busiest])
-    ordinary = rows.where(~is_busy.eqNullSafe(True)).repartition(key)
-    return compute(ordinary, False).unionByName(compute(rows.where(is_busy), True))
+    ordinary = lookup(rows, busy_keys, [key], "left_anti").repartition(key)
+    busy = materialize(lookup(rows, busy_keys, [key], "left_semi"))
+    return compute(ordinary, False).unionByName(compute(busy, True))
 
 
 def in_blocks(

@@ -1,5 +1,8 @@
 import math
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from eventpulse.functions.money import money_text, order_cents
 from eventpulse.functions.text import (
     lower_label,
@@ -27,12 +30,18 @@ def test_order_cents(spark):
         (1, None): 0,
         (1, math.nan): 0,
         (1, -math.inf): 0,
-        (5, 1e300): 0,
+        (0, 1e300): 0,
     }
     found = evaluate(spark, order_cents(), "quantity INT, price DOUBLE", cases)
     assert found == list(cases.values())
 
 
+@pytest.mark.parametrize("amount", [(5, 1e300), (2_000_000_000, 1e12)])
+def test_an_amount_beyond_64_bits_is_an_error(spark, amount):
+    with pytest.raises(SparkRuntimeException, match="beyond 64 bits"):
+        evaluate(spark, order_cents(), "quantity INT, price DOUBLE", [amount])
+
+
 def test_money_text(spark):
     cases = {1234.5: "$1,234.50", -0.75: "$-0.75", 0.0: "$0.00", 999999.999: "$1,000,000.00"}
     cases |= dict.fromkeys([None, math.nan, math.inf])

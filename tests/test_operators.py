@@ -139,21 +139,20 @@ def test_as_of_join(spark, asking, happening):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "limits", "busy"),
+    ("sizes", "busy"),
     [
-        ({"a": 99, None: 5}, {}, set()),
-        ({"a": 100, "b": 5, None: 5}, {}, {"a"}),
-        ({"a": 5, None: 100}, {}, {None}),
-        ({"a": 300, "b": 200, "c": 150}, {"most_listed": 2}, {"a", "b"}),
-        ({"a": 300, "b": 200, "c": 5}, {"most_listed": 2, "task_rows": 199}, {"a", "b", "c"}),
+        ({"a": 99, None: 5}, set()),
+        ({"a": 100, "b": 5, None: 5}, {"a"}),
+        ({"a": 5, None: 100}, {None}),
+        ({"a": 5, **dict.fromkeys(map(str, range(1001)), 100)}, set(map(str, range(1001)))),
     ],
 )
-def test_every_key_is_treated_as_either_busy_or_ordinary(spark, sizes, limits, busy):
+def test_every_key_is_treated_as_either_busy_or_ordinary(spark, sizes, busy):
     def count(part, is_busy):
         return part.groupBy("key").count().withColumn("is_busy", F.lit(is_busy))
 
     events = as_frame(spark, [(key, n, n) for key, size in sizes.items() for n in range(size)])
-    assert rows(per_key(events, "key", count, **limits)) == in_order(
+    assert rows(per_key(events, "key", count)) == in_order(
         (key, size, key in busy) for key, size in sizes.items()
     )
 
