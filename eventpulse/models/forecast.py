@@ -8,39 +8,41 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, micros, slot_number, slot_start
-from eventpulse.functions.columns import all_present
+from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.sample_week import LAST_DAY
+from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ORDERS
 
-HISTORY_DAYS = 28
-# An order's weight in its product's share halves with every so many days of age.
+# An order's weight halves with every so many days that it lies before the newest training order.
 HALF_LIFE_DAYS = 7
 
 
 def forecast_day(orders: DataFrame, day_start: datetime) -> DataFrame:
     """The ``forecast`` and ``actual`` orders per known product for 24 hours from ``day_start``.
 
-    Only earlier orders shape the forecast. The shop's usual hour is a median over days, so one
-    sale or outage in the history doesn't carry over.
+    All earlier orders shape the forecast, recent ones most. The shop's usual hour is a weighted
+    median over days, so neither one sale nor the stray days of reset clocks carry over.
     """
     first_hour = micros(day_start) // micros(HOUR)
     hour, weight = F.col("hour"), F.col("weight")
-    recency = F.when(hour.between(-24 * HISTORY_DAYS, -1), F.pow(2, hour / (24 * HALF_LIFE_DAYS)))
-    timed = (
+    timed = materialize(
         orders.where(all_present("product_id", "order_ts"))
-        .select("product_id", (slot_number("order_ts", HOUR) - first_hour).alias("hour"))
+        .groupBy("product_id", (slot_number("order_ts", HOUR) - first_hour).alias("hour"))
+        .agg(F.count("*").alias("orders"))
         .where(hour < 24)
-        .withColumn("weight", recency.otherwise(0))
     )
+    newest = timed.where(hour < 0).agg(F.max(hour)).first()[0] or 0
+    recency = F.when(hour < 0, F.pow(2, (hour - newest) / (24 * HALF_LIFE_DAYS))).otherwise(0)
+    timed = timed.withColumns({"recency": recency, "weight": recency * F.col("orders")})
     # All earlier hours are folded into hour -1, so a product's map has 25 entries at most.
     products = (
         timed.groupBy("product_id", F.greatest(hour, F.lit(-1)).alias("hour"))
-        .agg(F.count("*").alias("orders"), F.sum(weight).alias("weight"))
+        .agg(F.sum("orders").alias("orders"), F.sum(weight).alias("weight"))
         .groupBy("product_id")
         .agg(
             F.sum(weight).alias("weight"),
@@ -63,14 +65,17 @@ def forecast_day(orders: DataFrame, day_start: datetime) -> DataFrame:
 
 def _orders_per_weight(history: DataFrame) -> DataFrame:
     """One row with a map from each hour of the day to the shop's usual orders per unit weight."""
-    hour_of_day = F.pmod("hour", 24)
-    counts = F.array(*(F.count_if(hour_of_day == hour) for hour in range(24)))
+    hour_of_day, orders = F.pmod("hour", 24), F.col("orders")
+    counts = F.array(*(sum_or_zero(F.when(hour_of_day == hour, orders)) for hour in range(24)))
+    days = Window.partitionBy("hour")
+    is_upper_half = 2 * F.sum("recency").over(days.orderBy(orders)) >= F.sum("recency").over(days)
     return (
         history.groupBy(F.floor(F.col("hour") / 24))
-        .agg(counts.alias("counts"), F.sum("weight").alias("weight"))
-        .select("weight", F.posexplode("counts").alias("hour", "orders"))
+        .agg(counts.alias("counts"), F.sum("weight").alias("weight"), F.max("recency").alias("recency"))
+        .select("weight", "recency", F.posexplode("counts").alias("hour", "orders"))
+        .withColumn("upper_half", F.when(is_upper_half, orders))
         .groupBy("hour")
-        .agg((F.median("orders") / F.sum("weight")).alias("rate"))
+        .agg((F.min("upper_half") / F.sum("weight")).alias("rate"))
         .select(F.map_from_entries(F.collect_list(F.struct("hour", "rate"))))
     )
 

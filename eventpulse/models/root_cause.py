@@ -6,7 +6,7 @@ services have followed it in earlier outages whose tickets named it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, seconds_between, shifted, slot_start
@@ -24,8 +24,6 @@ SURGE_MINUTES = 5
 OUTAGE_GAP = 5 * MINUTE
 # Ticket times are rough; a failure may begin this long before its ticket does.
 TICKET_SLACK = 10 * MINUTE
-# A dependency is trusted fully once it has shown in this many outages.
-SIGHTINGS_TO_TRUST = 3
 # A service's onset score halves with every so many seconds that it failed after the first one.
 ONSET_HALF_LIFE_SECONDS = 120
 WEIGHTS = {"onset_score": 0.3, "severity_score": 0.4, "dependency_score": 0.3}
@@ -93,28 +91,41 @@ def with_ticket(failures: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def learn_dependencies(failures: DataFrame) -> DataFrame:
-    """Each ``follower`` seen failing in outages blamed on ``origin``, with the first sightings."""
+    """Each ``follower`` seen failing in outages blamed on ``origin``.
+
+    ``sightings`` lists when those were confirmed, and ``outages`` when all of the origin's were.
+    Joint outages never overlap, so the lists grow with the calendar and not with the traffic.
+    """
     origins = (
         failures.where(F.isnotnull("confirmed_at"))
         .groupBy("outage_start")
         .agg(F.min(F.struct("onset", "service_name", "confirmed_at")).alias("blamed"))
         .select("outage_start", F.col("blamed.service_name").alias("origin"), "blamed.confirmed_at")
     )
-    in_order = Window.partitionBy("origin", "follower").orderBy("confirmed_at")
+    outages = origins.groupBy("origin").agg(F.collect_list("confirmed_at").alias("outages"))
     return (
         failures.where(~F.col("has_ticket"))
         .select("outage_start", F.col("service_name").alias("follower"))
         .join(origins, "outage_start")
-        .withColumn("sighting_no", F.row_number().over(in_order))
-        .where(F.col("sighting_no") <= SIGHTINGS_TO_TRUST)
         .groupBy("origin", "follower")
         .agg(F.collect_list("confirmed_at").alias("sightings"))
+        .join(outages, "origin")
+    )
+
+
+def dependency_trust(known_by: Column) -> Column:
+    """The share of an origin's outages that a follower joined, as far as confirmed by ``known_by``.
+
+    One imagined outage without the follower keeps a single coincidence from being trusted fully.
+    """
+    sightings, outages = (
+        F.size(F.filter(times, lambda time: time <= known_by)) for times in ("sightings", "outages")
     )
+    return sightings / (outages + 1)
 
 
 def _explanations(failures: DataFrame) -> DataFrame:
     """How much of its outage each failure ``explains``, and how well it ``is_explained`` itself."""
-    earlier = F.filter("sightings", lambda seen: seen <= F.col("outage_start"))
     none = F.lit(0.0)
     both_ends = F.stack(F.lit(2), "origin", "trust", none, "follower", none, "trust")
     followers, origins = (
@@ -124,7 +135,7 @@ def _explanations(failures: DataFrame) -> DataFrame:
     return (
         followers.join(learn_dependencies(failures), "follower")
         .join(origins, ["outage_start", "origin"], "left_semi")
-        .withColumn("trust", F.size(earlier) / SIGHTINGS_TO_TRUST)
+        .withColumn("trust", dependency_trust(F.col("outage_start")))
         .select("outage_start", both_ends.alias("service_name", "leads", "follows"))
         .groupBy(*_FAILURE)
         .agg(F.sum("leads").alias("explains"), F.max("follows").alias("is_explained"))

@@ -24,6 +24,11 @@ _WORD = f"{_LETTER}+"
 _WORD_WITH_DIGIT = rf"(?<!{_LETTER})[\p{{L}}\p{{M}}_]*+\p{{N}}{_LETTER}*+"
 
 
+def shape_of(message: Column) -> Column:
+    """A message in lower case, with 0 for each word that has a digit; empty for a null message."""
+    return F.regexp_replace(F.lower(F.coalesce(message, F.lit(""))), _WORD_WITH_DIGIT, "0")
+
+
 def assign_templates(errors: DataFrame, min_variants: int = 3) -> DataFrame:
     """Add to every error its ``template``, a ``template_id``, and the ``parameters`` it fills in.
 
@@ -31,7 +36,7 @@ def assign_templates(errors: DataFrame, min_variants: int = 3) -> DataFrame:
     template, such as the frames of a trace, are written once. A missing message has the empty
     template. ``parameters`` are the variable words of the whole message, separated by spaces.
     """
-    shape = F.regexp_replace(F.lower(F.coalesce("error_message", F.lit(""))), _WORD_WITH_DIGIT, "0")
+    shape = shape_of(F.col("error_message"))
     shaped = errors.withColumn("shape", shape).withColumn("shape_id", F.md5("shape"))
     lines = materialize(
         shaped.select("shape_id", "shape")

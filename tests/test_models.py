@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from eventpulse.functions.clock import instant
 from eventpulse.models import outages, propensity, shop_pattern
 from eventpulse.models.forecast import order_volume_forecast
 from eventpulse.models.logistic import LogisticModel
-from eventpulse.models.root_cause import incident_root_cause
+from eventpulse.models.root_cause import dependency_trust, incident_root_cause, learn_dependencies
 from eventpulse.models.segments import HABITS, visitor_segments
 from eventpulse.models.store import load_model, save_model
 from eventpulse.models.templates import error_template_mining
@@ -153,6 +154,29 @@ def test_forecast_meets_the_held_out_day(spark, large_sample):
     assert products["actual"].corr(products["forecast"]) >= 0.9
 
 
+def test_old_orders_shape_the_forecast_but_reset_clocks_do_not(spark, folder):
+    hourly = [LAST_DAY - timedelta(days=40) + timedelta(hours=n) for n in range(11 * 24)]
+    strays = [LAST_DAY.replace(year=2000) + timedelta(days=n) for n in range(30)]
+    folder.add("order_events", map(order, hourly + strays))
+    forecast = frame(order_volume_forecast(spark, folder.path))["forecast"]
+    assert forecast.tolist() == pytest.approx([1] * 24)
+
+
+def test_a_dependency_is_trusted_by_its_share_of_the_earlier_outages(spark):
+    starts = [at("00:00") + timedelta(hours=n) for n in range(30)]
+    failures = [(start, "db", start, True, start) for start in starts]
+    failures += [(start, "always", start, False, None) for start in starts]
+    failures += [(start, "seldom", start, False, None) for start in starts[:3]]
+    schema = (
+        "outage_start TIMESTAMP, service_name STRING, onset TIMESTAMP, has_ticket BOOLEAN, "
+        "confirmed_at TIMESTAMP"
+    )
+    trust = learn_dependencies(spark.createDataFrame(failures, schema)).select(
+        "follower", *(dependency_trust(instant(starts[n])).alias(f"after_{n}") for n in (2, 29))
+    )
+    assert rows(trust) == [("always", 3 / 4, 30 / 31), ("seldom", 3 / 4, 3 / 31)]
+
+
 def test_forecast_ignores_the_day_itself(spark, sample, folder):
     key = ["product_id", "hour_start"]
     full, blind = (
