@@ -10,52 +10,69 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, slot_start
-from eventpulse.operators.baselines import EXACT
-from eventpulse.plans.reliability.services import errors_by_minute, recorded_minutes
+from eventpulse.operators.joins import lookup
+from eventpulse.plans.reliability.services import errors_by_minute
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ERRORS
 
-# A minute's allowance is this many times the service's average errors per minute.
+# A service's normal level is its average over so many hours before, if enough of them are recorded.
+NORMAL_HOURS = 7 * 24
+LEAST_HOURS = 12
+# A minute's allowance is this many times the normal level.
 ALLOWANCE_FACTOR = 2
-# A pile is a shift once it holds so many minutes' worth of average errors, and this many at least.
+# A pile is a shift once it holds so many minutes' worth of normal errors, and this many at least.
 ALARM_MINUTES = 30
 ALARM_ERRORS = 20
+# Amounts are whole millionths of an error, so that equal balances compare as equal.
+_UNITS = 1_000_000
+
+
+def with_normal_level(counts: DataFrame) -> DataFrame:
+    """Add ``normal`` to the minutes that can be judged, from the hours before their own.
+
+    Hours in which no service logged anything are no part of the record.
+    """
+    earlier = Window.orderBy("hour").rangeBetween(-NORMAL_HOURS, -1)
+    counts = counts.withColumn("hour", F.floor(F.col("minute") / 60))
+    record = counts.select("hour").distinct().withColumn("hours", F.count("*").over(earlier))
+    before = F.zeroifnull(F.sum("errors").over(earlier.partitionBy("service_name")))
+    return (
+        lookup(counts.withColumn("before", before), record, ["hour"])
+        .where(F.col("hours") >= LEAST_HOURS)
+        .withColumn("normal", F.expr(f"before * {_UNITS} div (60 * hours)"))
+    )
 
 
 def level_shifts(errors: DataFrame) -> DataFrame:
     """One row per pile that reaches the alarm level, with the minutes of its start, alarm and peak.
 
-    The pile is the running balance of errors and allowances above its lowest point so far. So two
-    windows replace a walk through the minutes, and minutes without errors need no rows. All amounts
-    are multiplied by the length of the record, which makes them whole numbers.
+    The pile is the running balance of errors and allowances above its lowest point so far. So
+    windows replace a walk through the minutes, and minutes without errors need no rows: they get
+    the allowance of the next minute that has some.
     """
     counts = materialize(errors_by_minute(errors.where(F.isnotnull("service_name"))))
-    scale = recorded_minutes(counts).scalar()
-    service = Window.partitionBy("service_name")
-    so_far = service.orderBy("minute")
-    minute, average, opening, pile = map(F.col, ("minute", "average", "opening", "pile"))
-    scaled_errors, allowance = F.col("scaled_errors"), ALLOWANCE_FACTOR * average
-    alarm_level = F.greatest(ALARM_MINUTES * average, ALARM_ERRORS * scale)
+    so_far = Window.partitionBy("service_name").orderBy("minute")
+    minute, normal, opening, pile = map(F.col, ("minute", "normal", "opening", "pile"))
+    added, allowance = F.col("errors") * _UNITS, ALLOWANCE_FACTOR * normal
     return (
-        counts.withColumn("scaled_errors", F.col("errors").cast(EXACT) * scale)
-        .withColumn("average", F.sum("errors").over(service).cast(EXACT))
-        .withColumn("closing", F.sum(scaled_errors).over(so_far) - allowance * (minute + 1))
-        .withColumn("opening", F.col("closing") - scaled_errors + allowance)
+        with_normal_level(counts)
+        .withColumn("elapsed", F.coalesce(minute - F.lag(minute).over(so_far), F.lit(1)))
+        .withColumn("closing", F.sum(added - allowance * F.col("elapsed")).over(so_far))
+        .withColumn("opening", F.col("closing") - added + allowance)
         .withColumn("lowest", F.min(opening).over(so_far))
         .withColumn("pile", F.col("closing") - F.col("lowest"))
         .withColumn("start", F.max(F.when(opening == F.col("lowest"), minute)).over(so_far))
-        .where(pile >= alarm_level)
-        .withColumn("excess", pile.cast("double") / scale)
+        .where(pile >= F.greatest(ALARM_MINUTES * normal, F.lit(ALARM_ERRORS * _UNITS)))
         .groupBy("service_name", slot_start("start", MINUTE).alias("started_at"))
         .agg(
             slot_start(F.min(minute), MINUTE).alias("detected_at"),
             slot_start(F.min_by(minute, F.struct(-pile, minute)), MINUTE).alias("peaked_at"),
-            F.max("excess").alias("excess_errors"),
+            (F.max(pile) / _UNITS).alias("excess_errors"),
         )
     )
 
 
 def error_level_shifts(spark: SparkSession, data: EventStore) -> DataFrame:
-    """Stretches in which a service's errors stayed well above its average, however gradually."""
+    """Stretches in which a service's errors stayed well above their earlier level."""
     return level_shifts(read_events(spark, data, ERRORS))

@@ -21,16 +21,16 @@ def overdue(changes: DataFrame, percent: int = 95) -> DataFrame:
     """The unfinished orders that have kept their status longer than ``percent`` of stays in it did.
 
     The wait runs up to the feed's newest change. For an order known only from the snapshot it is a
-    lower bound.
+    lower bound. A missing status counts as a status of its own.
     """
     versions = materialize(status_versions(changes))
     usual = exact_distribution(
         finished_stays(versions), ["status"], "seconds", limit_seconds=percent
     )
-    is_open = F.col("is_current") & ~F.col("status").isin(DELIVERED, CANCELLED, DELETED)
+    is_finished = F.col("status").isin(DELIVERED, CANCELLED, DELETED).eqNullSafe(True)
     feed_end = changes.select(F.max("changed_at")).scalar()
     return (
-        lookup(versions.where(is_open), usual, ["status"])
+        lookup(versions.where(F.col("is_current") & ~is_finished), usual, ["status"])
         .withColumn("waiting_seconds", seconds_between("valid_from", feed_end))
         .where(F.col("waiting_seconds") > F.col("limit_seconds"))
         .select("order_id", "status", "valid_from", "waiting_seconds", "limit_seconds")
@@ -38,11 +38,11 @@ def overdue(changes: DataFrame, percent: int = 95) -> DataFrame:
 
 
 def delivery_curve(changes: DataFrame) -> DataFrame:
-    """The Kaplan-Meier estimate of the share of orders delivered by the end of each hour of age.
+    """The Aalen-Johansen estimate of the share of orders delivered by the end of each hour of age.
 
-    An order is watched from its creation until it is delivered, cancelled or deleted, or the feed
-    ends. It counts among the ``watched`` orders of each hour that it reaches. The running totals
-    go over hours of age, of which there are no more than the feed is long.
+    An order counts among the ``watched`` ones of each hour that it reaches. One that is cancelled or
+    deleted will never be delivered. Only one still under way when the feed ends is taken to fare
+    like the others of its age. The windows go over hours of age, no more than the feed is long.
     """
     time, status = F.col("changed_at"), status_after()
     lives = changes.groupBy("order_id").agg(
@@ -58,16 +58,18 @@ def delivery_curve(changes: DataFrame) -> DataFrame:
         .groupBy(F.floor(micros_between("created_at", ended_at) / micros(HOUR)).alias("age_hours"))
         .agg(
             F.count("*").alias("ended"),
+            F.count(F.least("delivered_at", "dropped_at")).alias("finished"),
             F.count_if(ended_at == F.col("delivered_at")).alias("delivered"),
         )
     )
-    this_old_or_older = Window.orderBy(F.desc("age_hours"))
-    undelivered = F.product(1 - F.col("delivered") / F.col("watched"))
-    return ages.withColumn("watched", F.sum("ended").over(this_old_or_older)).select(
-        "age_hours",
-        "watched",
-        "delivered",
-        (1 - undelivered.over(Window.orderBy("age_hours"))).alias("delivered_share"),
+    by_age, watched = Window.orderBy("age_hours"), F.col("watched")
+    stays_open = F.product(1 - F.col("finished") / watched)
+    still_open = stays_open.over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    delivered_share = F.sum(F.col("still_open") * F.col("delivered") / watched).over(by_age)
+    return (
+        ages.withColumn("watched", F.sum("ended").over(Window.orderBy(F.desc("age_hours"))))
+        .withColumn("still_open", F.coalesce(still_open, F.lit(1)))
+        .select("age_hours", "watched", "delivered", delivered_share.alias("delivered_share"))
     )
 
 

@@ -11,8 +11,8 @@ WITH versions AS (
            ((SELECT epoch_us(max(changed_at)) FROM order_changes) - epoch_us(valid_from)) / 1e6
                AS waiting_seconds
     FROM versions
-    WHERE valid_to IS NULL AND status NOT IN ('DELIVERED', 'CANCELLED', 'DELETED')
+    WHERE valid_to IS NULL AND coalesce(status, '') NOT IN ('DELIVERED', 'CANCELLED', 'DELETED')
 )
-SELECT *
-FROM waiting JOIN limits USING (status)
+SELECT waiting.*, limit_seconds
+FROM waiting JOIN limits ON waiting.status IS NOT DISTINCT FROM limits.status
 WHERE waiting_seconds > limit_seconds

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, minute_of, slot_start
+from eventpulse.functions.columns import sum_or_zero
+from eventpulse.functions.text import lower_label
 from eventpulse.operators.baselines import with_trailing
-from eventpulse.operators.joins import lookup, union_all
+from eventpulse.operators.joins import union_all
 from eventpulse.plans.alerts import ERROR, FATAL
 from eventpulse.plans.reliability.services import errors_by_minute
-from eventpulse.sources.recorded import EventStore, read_events
-from eventpulse.sources.topics import CLICKS, ERRORS
+from eventpulse.sources.recorded import EventStore, read_events, read_requests
+from eventpulse.sources.topics import ERRORS
 
 # The trailing minutes of the two windows. The long one shows that the loss matters, and the short
 # one that it is still going on.
@@ -20,50 +22,58 @@ WINDOW_MINUTES = {"short": 5, "long": 60}
 PAGING_BURN = 14.4
 
 
-def burn_rates(errors: DataFrame, clicks: DataFrame, budget: float) -> DataFrame:
+def requests_by_minute(reports: DataFrame) -> DataFrame:
+    """The ``requests`` of each service per minute, without resent reports and counter resets."""
+    return (
+        reports.where((F.col("requests") > 0) & F.isnotnull("minute_start"))
+        .distinct()
+        .groupBy(_service(), minute_of("minute_start"))
+        .agg(F.sum("requests").alias("requests"))
+    )
+
+
+def _service() -> Column:
+    return lower_label("service_name", "unknown").alias("service_name")
+
+
+def burn_rates(errors: DataFrame, reports: DataFrame, budget: float) -> DataFrame:
     """One row per service and minute with a failure, which is an error worse than a warning.
 
-    A burn rate is the service's failures per click of the whole shop, as a multiple of ``budget``.
-    It is null for a window without clicks.
+    A burn rate is the service's failures per request, as a multiple of ``budget``. Minutes without
+    a report of requests are left out of it, so it is null for a window that has only those.
     """
     if budget <= 0:
         raise ValueError("The budget must be positive.")
-    failures = errors_by_minute(errors.where(F.col("severity").isin(ERROR, FATAL)))
-    timed_clicks = clicks.where(F.isnotnull("click_ts")).select("click_ts", minute_of("click_ts"))
-    traffic = (
-        union_all([timed_clicks, failures.select("minute")])
-        .groupBy("minute")
-        .agg(F.count("click_ts").alias("clicks"))
+    failed = errors.where(F.col("severity").isin(ERROR, FATAL)).withColumn("service_name", _service())
+    series = (
+        union_all([errors_by_minute(failed), requests_by_minute(reports)])
+        .groupBy("service_name", "minute")
+        .agg(sum_or_zero("errors").alias("failures"), F.sum("requests").alias("requests"))
+        .withColumn("measured", F.when(F.isnotnull("requests"), F.col("failures")))
     )
+    sums = {
+        f"{name}_{value}": (F.sum(value), 1 - minutes, 0)
+        for name, minutes in WINDOW_MINUTES.items()
+        for value in ("measured", "requests")
+    }
     short_burn, long_burn = (
-        F.try_divide(f"{name}_errors", f"{name}_clicks") / budget for name in WINDOW_MINUTES
+        F.try_divide(f"{name}_measured", f"{name}_requests") / budget for name in WINDOW_MINUTES
     )
     is_burning = (short_burn > PAGING_BURN) & (long_burn > PAGING_BURN)
-    return lookup(
-        _with_window_sums(failures, ["service_name"], "errors"),
-        _with_window_sums(traffic, [], "clicks"),
-        ["minute"],
-    ).select(
+    failing = with_trailing(series, ["service_name"], sums).where(F.col("failures") > 0)
+    return failing.select(
         "service_name",
         slot_start("minute", MINUTE).alias("minute_start"),
-        F.col("errors").alias("failures"),
+        "failures",
         short_burn.alias("short_burn"),
         long_burn.alias("long_burn"),
         is_burning.eqNullSafe(True).alias("should_page"),
     )
 
 
-def _with_window_sums(series: DataFrame, keys: list[str], value: str) -> DataFrame:
-    frames = {
-        f"{name}_{value}": (F.sum(value), 1 - minutes, 0)
-        for name, minutes in WINDOW_MINUTES.items()
-    }
-    return with_trailing(series, keys, frames)
-
-
 def error_budget_burn(spark: SparkSession, data: EventStore, budget: float = 0.01) -> DataFrame:
-    """Each service's burn of a ``budget`` of failures per click, and when it warrants a page.
+    """Each service's burn of a ``budget`` of failures per request, and when it warrants a page.
 
     Unlike a count of errors, this doesn't rise merely because a sale brings more visitors.
     """
-    return burn_rates(read_events(spark, data, ERRORS), read_events(spark, data, CLICKS), budget)
+    return burn_rates(read_events(spark, data, ERRORS), read_requests(spark, data), budget)

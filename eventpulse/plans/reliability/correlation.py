@@ -25,6 +25,8 @@ from eventpulse.sources.topics import ERRORS
 ship_by_value(__name__)
 
 _BLOCK_MINUTES = 1440
+# The first minute of the block that lists every service. No day begins with it.
+_ROSTER = -1
 
 
 def lagged_correlations(errors: DataFrame, max_lag: int = 5, tile_size: int = 256) -> DataFrame:
@@ -73,7 +75,7 @@ def _lagged_products(counts: DataFrame, max_lag: int, tiles: int) -> DataFrame:
     earliest = F.col("minute") - max_lag
     days = F.sequence(earliest - F.pmod(earliest, _BLOCK_MINUTES), "minute", F.lit(_BLOCK_MINUTES))
     # One extra, empty day lists every service, so that those that never meet get their zeros.
-    empty_day = {"base": F.lit(-1), "minute": F.lit(0), "errors": F.lit(0)}
+    empty_day = {"base": F.lit(_ROSTER), "minute": F.lit(0), "errors": F.lit(0)}
     roster = counts.select("service_name").distinct().withColumns(empty_day)
     both_roles = F.stack(F.lit(2), F.lit(True), "tile", "other", F.lit(False), "other", "tile")
     return (
@@ -102,7 +104,8 @@ def _multiply(block: pd.DataFrame, max_lag: int) -> pd.DataFrame:
         [lags, leaders, followers], names=["lag_minutes", "leader", "follower"]
     )
     product, joint = x @ later, (np.sign(x) @ np.sign(later)).astype(np.int64)
-    return pd.DataFrame({"product": product.ravel(), "joint": joint.ravel()}, cells).reset_index()
+    sums = pd.DataFrame({"product": product.ravel(), "joint": joint.ravel()}, cells).reset_index()
+    return sums if block["base"].iloc[0] == _ROSTER else sums[sums["joint"] > 0]
 
 
 def _count_matrix(rows: pd.DataFrame, minutes: int) -> tuple[pd.Index, np.ndarray]:

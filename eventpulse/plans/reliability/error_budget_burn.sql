@@ -1,20 +1,26 @@
-WITH failing AS (
-    SELECT service_name, date_trunc('minute', error_ts) AS minute_start, count(*) AS failures
+WITH counted AS (
+    SELECT service_name, error_ts AS ts, 1 AS failures, NULL AS requests
     FROM error_events
-    WHERE severity IN ('ERROR', 'FATAL') AND error_ts IS NOT NULL
-    GROUP BY ALL
-), clicks AS (
-    SELECT date_trunc('minute', click_ts) AS minute_start, 1 AS click FROM click_events
-    UNION ALL SELECT minute_start, NULL FROM failing
-), traffic AS (
-    SELECT DISTINCT minute_start,
-           sum(click) OVER (ORDER BY minute_start RANGE INTERVAL 4 MINUTE PRECEDING) AS in_short,
-           sum(click) OVER (ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING) AS in_long
-    FROM clicks
+    WHERE severity IN ('ERROR', 'FATAL')
+    UNION ALL
+    SELECT service_name, minute_start, 0, requests
+    FROM (SELECT DISTINCT * FROM service_requests WHERE requests > 0)
+), minutes AS (
+    SELECT coalesce(nullif(translate(trim(service_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                     'abcdefghijklmnopqrstuvwxyz'), ''), 'unknown') AS service_name,
+           date_trunc('minute', ts) AS minute_start,
+           sum(failures)::BIGINT AS failures,
+           sum(requests) AS requests,
+           if(count(requests) > 0, sum(failures), NULL) AS measured
+    FROM counted
+    WHERE ts IS NOT NULL
+    GROUP BY 1, 2
 )
-SELECT failing.*,
-       sum(failures) OVER (own RANGE INTERVAL 4 MINUTE PRECEDING) / in_short / 0.01 AS short_burn,
-       sum(failures) OVER (own RANGE INTERVAL 59 MINUTE PRECEDING) / in_long / 0.01 AS long_burn,
+SELECT service_name, minute_start, failures,
+       sum(measured) OVER recent / sum(requests) OVER recent / 0.01 AS short_burn,
+       sum(measured) OVER hourly / sum(requests) OVER hourly / 0.01 AS long_burn,
        coalesce(short_burn > 14.4 AND long_burn > 14.4, false) AS should_page
-FROM failing JOIN traffic USING (minute_start)
-WINDOW own AS (PARTITION BY service_name ORDER BY minute_start)
+FROM minutes
+WINDOW recent AS (PARTITION BY service_name ORDER BY minute_start RANGE INTERVAL 4 MINUTE PRECEDING),
+       hourly AS (PARTITION BY service_name ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING)
+QUALIFY failures > 0

@@ -2,7 +2,7 @@ WITH orders AS (
     SELECT user_id, cents, order_ts::DATE AS order_date,
            min(order_ts::DATE) OVER (PARTITION BY user_id) AS cohort_date
     FROM {{stored_orders}}
-    WHERE user_id IS NOT NULL AND order_ts IS NOT NULL
+    WHERE user_id IS NOT NULL AND year(order_ts) > 2000
 ), sizes AS (
     SELECT cohort_date, count(DISTINCT user_id) AS members FROM orders GROUP BY ALL
 ), cohort_days AS (

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import utc_date
-from eventpulse.functions.columns import all_present
+from eventpulse.functions.clock import instant, utc_date
 from eventpulse.functions.money import order_cents
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import ORDERS
 
+# Clocks that were reset start again in 1970, 1980 or 2000.
+_FIRST_CREDIBLE_TIME = datetime(2001, 1, 1, tzinfo=UTC)
+
 
 def cohort_days(orders: DataFrame) -> DataFrame:
     """One row per cohort and day on which any of its members ordered.
 
     ``retention`` is the share of the cohort that ordered on that day, and ``cents_per_member`` what
-    a member has spent on average by then. Both windows see one row per day at most.
+    a member has spent on average by then. Both windows see one row per day at most. An order from a
+    reset clock has no usable day and is left out.
     """
     first_day = F.min("day").over(Window.partitionBy("user_id"))
     so_far = Window.partitionBy("cohort_date").orderBy("days_since")
     members = F.first("buyers").over(so_far)
     return (
-        orders.where(all_present("user_id", "order_ts"))
+        orders.where(F.isnotnull("user_id") & (F.col("order_ts") >= instant(_FIRST_CREDIBLE_TIME)))
         .groupBy("user_id", utc_date("order_ts").alias("day"))
         .agg(F.sum(order_cents()).alias("cents"))
         .withColumn("cohort_date", first_day)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import micros, micros_between
 from eventpulse.functions.columns import all_present, sum_or_zero
-from eventpulse.functions.text import CART_PAGE, SEARCH_PAGE, page_of, parameter_of, path_of
+from eventpulse.functions.text import CART_PAGE, SEARCH_PAGE, page_of, path_of, search_term_of
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.ordered import time_block, with_next
 from eventpulse.operators.skew import in_blocks, per_key
@@ -66,7 +66,7 @@ def search_outcomes(clicks: DataFrame) -> DataFrame:
     return (
         click_moves(clicks, page_of)
         .where(F.col("url").startswith(SEARCH_PAGE))
-        .groupBy(parameter_of("url", "q").alias("term"))
+        .groupBy(search_term_of("url").alias("term"))
         .agg(
             F.count("*").alias("searches"),
             F.count_if(target == "product").alias("opened_product"),

@@ -1,4 +1,6 @@
-SELECT regexp_extract(split_part(url, '#', 1), '^[^?]*[?](?:.*?&)??q=([^&]*)', 1, 's') AS term,
+SELECT trim(regexp_replace(
+           regexp_extract(split_part(url, '#', 1), '^[^?]*[?](?:.*?&)??q=([^&]*)', 1, 's'),
+           '([ +]|%20)+', ' ', 'g'), ' ') AS term,
        count(*) AS searches,
        count(*) FILTER (next_page = 'product') AS opened_product,
        count(*) FILTER (next_page = 'search') AS searched_again,

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from eventpulse.functions.clock import HOUR, MINUTE, SECOND
+from eventpulse.functions.clock import HOUR, MINUTE
 from eventpulse.plans.anomalies.moving import error_spikes
 from eventpulse.plans.anomalies.outliers import double_submitted_orders
 from eventpulse.plans.anomalies.shifts import error_level_shifts
@@ -12,6 +12,7 @@ from eventpulse.plans.orderdb.fulfilment import delivery_time_curve, overdue_ord
 from eventpulse.plans.orderdb.reconciliation import change_feed_breaks
 from eventpulse.plans.reliability.budget import error_budget_burn
 from eventpulse.plans.reliability.correlation import lagged_correlations
+from eventpulse.plans.sales.cohorts import buyer_cohorts
 from eventpulse.plans.sales.conversion import campaign_revenue
 from eventpulse.plans.sales.revenue import revenue_bridge
 from eventpulse.sources.recorded import read_events
@@ -70,11 +71,30 @@ def test_unfinished_orders_count_in_the_delivery_curve_while_they_are_watched(sp
     assert rows(delivery_time_curve(spark, folder.path)) == [
         (1, 4, 1, 0.25),
         (2, 3, 0, 0.25),
-        (3, 2, 1, 0.625),
-        (4, 1, 0, 0.625),
+        (3, 2, 1, 0.5),
+        (4, 1, 0, 0.5),
     ]
 
 
+def test_cancelled_orders_are_never_delivered(spark, folder):
+    lives = [life(str(n), ("CANCELLED", 1)) for n in range(9)] + [life("9", ("DELIVERED", 2))]
+    folder.add("order_changes", sum(lives, []))
+    shares = rows(delivery_time_curve(spark, folder.path), "age_hours", "delivered_share")
+    assert shares == [(1, 0), (2, pytest.approx(0.1))]
+
+
+def test_an_order_without_a_status_can_be_overdue(spark, folder):
+    lives = [life("1", (None, 1), ("SHIPPED", 2), ("DELIVERED", 9)), life("2", (None, 1))]
+    folder.add("order_changes", sum(lives, []))
+    assert rows(overdue_orders(spark, folder.path), "order_id", "status") == [("2", None)]
+
+
+def test_a_reset_clock_starts_no_cohort(spark, folder):
+    folder.add("order_events", [order(at("00:00").replace(year=2000)), order(at("12:00"))])
+    cohorts = rows(buyer_cohorts(spark, folder.path), "cohort_date", "days_since")
+    assert cohorts == [(date(2025, 3, 10), 0)]
+
+
 def test_an_order_is_overdue_by_the_standard_of_its_own_status(spark, folder):
     lives = [life("1", ("SHIPPED", 1), ("DELIVERED", 9)), life("2", ("SHIPPED", 2)), life("3")]
     folder.add("order_changes", sum(lives, []))
@@ -100,7 +120,13 @@ def test_lost_changes_break_an_orders_chain_of_states(spark, folder):
 
 
 def test_paging_stops_when_the_short_window_recovers(spark, folder):
-    folder.add("click_events", [click(at("01:00") + n * 6 * SECOND) for n in range(600)])
+    reports = [
+        {"instance_id": number, "minute_start": at("01:00") + n * MINUTE, **report}
+        for number, requests in enumerate([4, 6, -3])
+        for report in [{"service_name": "Till ", "requests": requests}] * 2
+        for n in range(60)
+    ]
+    folder.add("service_requests", reports)
     warning = error(at("01:50"), severity="WARN")
     folder.add("error_events", [error(at("01:49"))] * 100 + [warning, error(at("01:59"))])
     assert rows(error_budget_burn(spark, folder.path)) == [
@@ -114,12 +140,22 @@ def test_a_rise_too_slow_to_be_a_spike_is_still_a_shift(spark, folder):
     times = [at("00:00") + n * MINUTE for n, count in enumerate(counts) for _ in range(count)]
     folder.add("error_events", map(error, times))
     assert rows(error_spikes(spark, folder.path)) == []
-    # The average is 23/12 errors per minute, so the allowance is first exceeded by 4, at 21:00.
-    assert rows(error_level_shifts(spark, folder.path)) == [
-        ("till", at("21:00"), at("21:54"), at("23:59"), 750.0)
+    # In the first hour the allowance is 2, which 3 errors a minute exceed from 20:40, for a pile of
+    # 20. The next hour's level is 22/21, and six minutes with 4 errors bring the pile to 30 times that.
+    assert rows(error_level_shifts(spark, folder.path), "started_at", "detected_at", "peaked_at") == [
+        (at("20:40"), at("21:05"), at("23:59"))
     ]
 
 
+def test_a_rise_that_holds_for_half_the_record_is_a_shift(spark, folder):
+    counts = [1] * 1440 + [10] * 1440
+    times = [at("00:00", 9) + n * MINUTE for n, count in enumerate(counts) for _ in range(count)]
+    folder.add("error_events", map(error, times))
+    # Each minute adds 10 - 2 errors to the pile, which passes 30 in the fourth.
+    shifts = rows(error_level_shifts(spark, folder.path), "started_at", "detected_at")
+    assert shifts == [(at("00:00"), at("00:03"))]
+
+
 def test_correlations_do_not_depend_on_the_size_of_the_tiles(spark, awkward):
     tiled = lagged_correlations(read_events(spark, awkward, ERRORS), tile_size=1)
     assert_same(tiled, defined("service_error_correlation", awkward))
