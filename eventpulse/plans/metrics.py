@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MINUTE, SECOND, instant
+from eventpulse.functions.clock import MINUTE, SECOND, instant, shifted
 from eventpulse.operators.windows import Sliding, sliding_totals, window_frontier
+from eventpulse.session import fetched
 from eventpulse.sources.tables import ACTIVE_USER_WINDOWS, ERROR_WINDOWS, ORDER_WINDOWS, Table
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, Topic
 
 
@@ -35,19 +37,31 @@ class Metric:
         waited_for = self.windows.watermarked(events, time)
         return sliding_totals(waited_for, time, self.windows, self.measures(), self.keys)
 
-    def frontier(self, events: DataFrame) -> DataFrame:
-        """One row with the newest event, the newest closed window and the number of open ones."""
-        return window_frontier(events, self.topic.time_column, self.windows)
+    def frontier(self, events: Timeline) -> DataFrame:
+        """One row with the newest event, the newest closed window and the number of open ones.
 
-    def newest_closed(self, events: DataFrame, since: datetime | None = None) -> DataFrame:
+        Days are read from the newest back until they hold a closed window; older ones can't matter.
+        """
+        for tail in events.tails():
+            found = fetched(window_frontier(tail, events.time, self.windows))
+            if not found.where(F.isnotnull("latest_window_end")).isEmpty():
+                return found
+        return window_frontier(events.rows, events.time, self.windows)
+
+    def last_closed_end(self, events: Timeline) -> Column:
+        """The end of the newest closed window, or null, as a literal that scans can prune by."""
+        (end,) = self.frontier(events).select(F.unix_micros("latest_window_end")).first()
+        return F.timestamp_micros(F.lit(end).cast("bigint"))
+
+    def newest_closed(self, events: Timeline, since: datetime | None = None) -> DataFrame:
         """The end of the metric table as a stream over ``events`` would have written it.
 
         Returns the newest closed window, however old, and all closed ones that end at ``since`` or
-        later. Apart from the time column, only the events of those windows are read.
+        later. Apart from the time column, only the events from those windows on are read.
         """
-        last_end = self.frontier(events).select("latest_window_end").scalar()
+        last_end = self.last_closed_end(events)
         first_end = last_end if since is None else F.least(last_end, instant(since))
-        needed = events.where(F.col(self.topic.time_column) >= first_end - self.windows.length)
+        needed = events.since(shifted(first_end, -self.windows.length))
         return self.over(needed).where(F.col("window_end").between(first_end, last_end))
 
 
@@ -80,3 +94,8 @@ ERROR_METRIC = Metric(
     fields=("error_id", "service_name", "severity"),
 )
 METRICS = (ORDER_METRIC, ACTIVE_USER_METRIC, ERROR_METRIC)
+
+
+def delays_of(*metrics: Metric) -> dict[str, timedelta]:
+    """How long each metric waits for late events, by the time column of its topic."""
+    return {metric.topic.time_column: metric.windows.delay for metric in metrics}

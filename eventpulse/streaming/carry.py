@@ -32,6 +32,10 @@ class Carry:
         is_wanted = (F.col("parity") == batch_no % 2) & (F.col("batch_no") == batch_no)
         return warehouse.read(self.table, is_wanted).drop("batch_no")
 
+    def last_batch_no(self, warehouse: Warehouse) -> int:
+        """The number of the newest batch that left any state, or -1."""
+        return warehouse.read(self.table).agg(F.coalesce(F.max("batch_no"), F.lit(-1))).first()[0]
+
     def leave(self, warehouse: Warehouse, batch_no: int, state: DataFrame) -> None:
         """Store the whole ``state`` after the batch ``batch_no``."""
         numbered = state.withColumn("batch_no", F.lit(batch_no).cast("bigint"))

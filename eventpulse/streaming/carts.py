@@ -9,23 +9,23 @@ all orders, and each view meets one row.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, micros, shifted, slot_number
 from eventpulse.functions.columns import all_present
 from eventpulse.functions.text import CART_PAGE
 from eventpulse.operators.joins import lookup, union_all
-from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC
+from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC, delays_of
 from eventpulse.session import cached
 from eventpulse.sources.tables import POSITION_COLUMNS, Table, by_day
 from eventpulse.sources.topics import CLICKS, ORDERS, POSITION, decode, may_mention
 from eventpulse.sources.warehouse import Warehouse
-from eventpulse.streaming.carry import Carry
 from eventpulse.streaming.runner import StreamRunner, drain
+from eventpulse.streaming.waiting import WaitingRoom
 
 ABANDONED_CARTS = Table(
     "abandoned_carts",
@@ -33,14 +33,12 @@ ABANDONED_CARTS = Table(
     by_day("click_ts"),
 )
 # The views that still wait, and the orders that may yet match. A row has one of the two times.
-OPEN_CARTS = Carry(
-    "open_carts",
+OPEN_CARTS = WaitingRoom(
+    "waiting_carts",
     {**POSITION_COLUMNS, "user_id": "STRING", "click_ts": "TIMESTAMP", "order_ts": "TIMESTAMP"},
+    delays_of(ACTIVE_USER_METRIC, ORDER_METRIC),
 )
 
-# In epoch microseconds: how far a topic has got before its first event.
-_NOT_BEGUN = micros(datetime.min)
-
 
 def cart_signals(click_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """The cart views and the orders that have a user and a time, laid out as ``OPEN_CARTS``."""
@@ -87,49 +85,29 @@ def _order_spans(orders: DataFrame, wait: timedelta) -> DataFrame:
 def write_abandoned_carts(
     warehouse: Warehouse, arrived: DataFrame, batch_no: int, wait: timedelta
 ) -> None:
-    """Judge the views whose deadline both topics have passed with this batch, and carry the rest.
+    """Judge the views whose deadline both topics have passed with this batch; the others wait.
 
     A view that arrives after that point is dropped, since its orders may be forgotten by then.
     """
-    carried = OPEN_CARTS.left_by(warehouse, batch_no - 1).withColumn("is_carried", F.lit(True))
-    with cached(union_all([carried, arrived])) as known:
-        before, now = known.agg(_progress(F.col("is_carried")), _progress(F.lit(True))).first()
-        deadline = F.unix_micros("click_ts") + micros(wait)
-        due = known.where((deadline >= before) & (deadline < now))
-        orders = known.where(F.isnotnull("order_ts"))
+    due = F.unix_micros(F.coalesce("click_ts", "order_ts")) + micros(wait) + 1
+    is_view = F.isnotnull("click_ts")
+    with cached(arrived.withColumn("due", due)) as signals:
+        turn = OPEN_CARTS.turn(warehouse, batch_no, signals)
+        views = union_all([turn.waiting(until=turn.now), signals]).where(is_view & turn.falls_due())
+        orders = union_all([turn.waiting(until=turn.now + micros(wait)), signals]).where(~is_view)
         # Only an earlier attempt at this very batch can have written these views.
-        this_batch = F.col("deadline") >= F.timestamp_micros(F.lit(before))
-        found = abandoned(due, orders, wait)
+        this_batch = F.col("deadline") >= F.timestamp_micros(F.lit(turn.before))
+        found = abandoned(views, orders, wait)
         warehouse.append_missing(ABANDONED_CARTS, found, POSITION, among=this_batch)
 
-        telling_orders = (
-            _order_spans(orders, wait)
-            .withColumn("order_ts", F.explode(F.array_distinct(F.array("first", "last"))))
-            .where(F.unix_micros("order_ts") + micros(wait) >= now)
+        telling_orders = _order_spans(signals.where(~is_view), wait).withColumn(
+            "order_ts", F.explode(F.array_distinct(F.array("first", "last")))
         )
-        still_open = union_all([known.where(deadline >= now), telling_orders])
-        OPEN_CARTS.leave(warehouse, batch_no, still_open)
-
-
-def _progress(among: Column) -> Column:
-    """The epoch microsecond that both topics have passed, allowing for their usual lateness."""
-
-    def passed(time: str, delay: timedelta) -> Column:
-        newest = F.max(F.when(among, F.unix_micros(time)))
-        return F.coalesce(newest - micros(delay), F.lit(_NOT_BEGUN))
-
-    return F.least(
-        passed("click_ts", ACTIVE_USER_METRIC.windows.delay),
-        passed("order_ts", ORDER_METRIC.windows.delay),
-    )
+        turn.leave(union_all([signals.where(is_view), telling_orders]).withColumn("due", due))
 
 
 def start_abandoned_carts(runner: StreamRunner, wait: timedelta = 30 * MINUTE) -> None:
-    """Append each abandoned cart view once to ``abandoned_carts``.
-
-    Every batch rewrites the views that still wait, so a large shop should give this stream an
-    interval of a minute or more.
-    """
+    """Append each abandoned cart view once to ``abandoned_carts``."""
     signals = cart_signals(*(runner.records(topic, ABANDONED_CARTS) for topic in (CLICKS, ORDERS)))
     runner.each_batch(ABANDONED_CARTS, signals, partial(write_abandoned_carts, wait=wait))
 

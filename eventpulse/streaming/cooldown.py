@@ -3,20 +3,22 @@
 Which error is notified depends on the exact time of the previous notice, so a service has to be
 walked through in order. To keep a storm of errors out of that one task, a batch is first counted
 in cells of a tenth of a second. A first walk over the cells finds those in which a cooldown might
-end. Only they are opened up into single instants for the second, exact walk.
+end. Only they are opened up into single instants for the second, exact walk. A long backlog is walked
+in spans of event time, so that no task holds more than a bounded number of a service's cells.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MILLISECOND, MINUTE, micros, slot_number
+from eventpulse.functions.clock import HOUR, MILLISECOND, MINUTE, micros, slot_number
 from eventpulse.operators.joins import lookup
 from eventpulse.session import cached, ship_by_value
 from eventpulse.sources.tables import Table, by_day
@@ -39,7 +41,10 @@ NOTICES = Table(
     by_day("alert_timestamp"),
 )
 # Each service's last notice, in epoch microseconds, and the errors held back since.
-WAITS = Carry("alert_waits", {"service_name": "STRING", "at": "BIGINT", "held_back": "BIGINT"})
+_WAIT_COLUMNS = {"service_name": "STRING", "at": "BIGINT", "held_back": "BIGINT"}
+WAITS = Carry("alert_waits", _WAIT_COLUMNS)
+# The same, between the spans of one batch.
+SPAN_WAITS = Carry("alert_span_waits", _WAIT_COLUMNS)
 
 _CELL = 100 * MILLISECOND
 _OUTCOME = {
@@ -137,18 +142,39 @@ def _walk(
     return pd.DataFrame(rows, columns=list(_OUTCOME))
 
 
+def bounded_spans(instants: DataFrame, most_cells: int) -> list[Column]:
+    """Filters for consecutive hours in which no service has over ``most_cells``, or for one hour."""
+    hour = slot_number(F.timestamp_micros("at"), HOUR)
+    sizes = instants.groupBy(hour.alias("hour"), "service_name").agg(
+        F.count_distinct("cell").alias("cells")
+    )
+    is_before, held = [F.lit(False)], 0
+    for first, cells in sorted(sizes.groupBy("hour").max("cells").collect()):
+        if held and held + cells > most_cells:
+            is_before.append(hour < first)
+            held = 0
+        held += cells
+    return [~earlier & later for earlier, later in pairwise([*is_before, F.lit(True)])]
+
+
 def write_notices(
-    warehouse: Warehouse, fatal: DataFrame, batch_no: int, cooldown: timedelta
+    warehouse: Warehouse,
+    fatal: DataFrame,
+    batch_no: int,
+    cooldown: timedelta,
+    span_cells: int = 100_000,
 ) -> None:
     """Store the notices of one batch and the waits that it leaves; repeating it changes nothing."""
-    waits = WAITS.left_by(warehouse, batch_no - 1)
-    with (
-        cached(error_instants(fatal)) as instants,
-        cached(apply_cooldown(instants, waits, cooldown)) as outcome,
-    ):
-        notices = outcome.where("is_notice")
-        warehouse.append_missing(NOTICES, notices, ["service_name", "alert_timestamp"])
-        WAITS.leave(warehouse, batch_no, outcome.where(~F.col("is_notice")))
+    with cached(error_instants(fatal)) as instants:
+        spans = bounded_spans(instants, span_cells)
+        between = [(SPAN_WAITS, span_no) for span_no in range(len(spans) - 1)]
+        handovers = pairwise([(WAITS, batch_no - 1), *between, (WAITS, batch_no)])
+        for in_span, ((source, source_no), (target, target_no)) in zip(spans, handovers):
+            waits = source.left_by(warehouse, source_no)
+            with cached(apply_cooldown(instants.where(in_span), waits, cooldown)) as outcome:
+                notices = outcome.where("is_notice")
+                warehouse.append_missing(NOTICES, notices, ["service_name", "alert_timestamp"])
+                target.leave(warehouse, target_no, outcome.where(~F.col("is_notice")))
 
 
 def start_notices(runner: StreamRunner, cooldown: timedelta = 10 * MINUTE) -> None:

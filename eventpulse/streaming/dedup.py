@@ -7,8 +7,9 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import MILLISECOND, duration_text
+from eventpulse.functions.clock import EPOCH, MILLISECOND, duration_text, instant
 from eventpulse.functions.columns import all_present
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC
 from eventpulse.session import ship_by_value
@@ -32,11 +33,14 @@ def unique_clicks(
     behind the newest click; that bounds the state.
     """
     identified = clicks.where(all_present("click_id", "click_ts")).select(*CLICKS.event_columns)
-    # Spark drops rows at the watermark too, so it is held back by its smallest step.
+    # Spark drops rows at the watermark too, so it is held back by its smallest step. It also starts
+    # at the epoch, which would make the clicks of an unset clock late before any other has come.
     return (
         identified.mapInArrow(_drop_nearby_copies, identified.schema)
-        .withWatermark("click_ts", duration_text(memory + MILLISECOND))
+        .withColumn("judged_at", F.greatest("click_ts", instant(EPOCH + MILLISECOND)))
+        .withWatermark("judged_at", duration_text(memory + MILLISECOND))
         .dropDuplicates()
+        .drop("judged_at")
     )
 
 

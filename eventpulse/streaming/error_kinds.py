@@ -1,35 +1,70 @@
 """First sightings: kinds of error that a service has never logged before.
 
-A bad release often shows as a new message long before it shows in the error counts.
+A bad release often shows as a new message long before it shows in the error counts. A kind is the
+template of a message's headline, so another number, host or pool doesn't make a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.text import signature_of
-from eventpulse.session import cached
+from eventpulse.models.templates import assign_templates, shape_of
+from eventpulse.operators.joins import lookup, union_all
+from eventpulse.session import materialize, scratch_scope
 from eventpulse.sources.recorded import read_events
 from eventpulse.sources.tables import Table, by_hash
 from eventpulse.sources.topics import ERRORS
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
 
-# ``announced_at`` is when a kind's first message reached the broker. It is null for the kinds that
-# were learned from stored errors.
+# Every shape of headline that a service has logged. ``announced_at`` is when the first message of a
+# new kind reached the broker; it is null for variants of a known kind and for stored errors.
 ERROR_KINDS = Table(
-    "error_kinds",
-    {"service_name": "STRING", "signature": "STRING", "announced_at": "TIMESTAMP"},
+    "error_headlines",
+    {
+        "service_name": "STRING",
+        "headline": "STRING",
+        "signature": "STRING",
+        "announced_at": "TIMESTAMP",
+    },
     by_hash("service_name"),
 )
+_KEY = ["service_name", "headline"]
 
 
 def announce_kinds(warehouse: Warehouse, messages: DataFrame, _batch_no: int = 0) -> None:
-    """Add the kinds among decoded ``messages`` that the table doesn't hold yet."""
-    kinds = messages.groupBy("service_name", signature_of("error_message").alias("signature"))
-    with cached(kinds.agg(F.min("broker_ts").alias("announced_at"))) as sightings:
-        warehouse.append_missing(ERROR_KINDS, sightings, ["service_name", "signature"])
+    """Store the unseen headlines among decoded ``messages``, announcing those of a new kind.
+
+    Templates are mined from the stored and the unseen headlines of all services together, since it
+    may be the unseen one that shows a word to be a name. Most batches have none and skip that.
+    """
+    headline = shape_of(F.substring_index("error_message", "\n", 1)).alias("headline")
+    sightings = messages.groupBy("service_name", headline).agg(
+        F.min(signature_of("error_message")).alias("signature"),
+        F.min("broker_ts").alias("announced_at"),
+    )
+    stored = warehouse.read(ERROR_KINDS).select(*_KEY)
+    with scratch_scope():
+        unseen = materialize(lookup(sightings, stored, _KEY, "left_anti"))
+        if not unseen.where(F.isnotnull("announced_at")).isEmpty():
+            unseen = materialize(_silence_variants(unseen, stored))
+        warehouse.append(ERROR_KINDS, unseen)
+
+
+def _silence_variants(unseen: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave ``announced_at`` only on the first headline of a template that its service never had."""
+    both = union_all([unseen, stored.withColumn("is_stored", F.lit(True))])
+    oldest_first = Window.partitionBy("service_name", "template_id").orderBy(
+        F.asc_nulls_first("announced_at"), "headline"
+    )
+    is_first = F.row_number().over(oldest_first) == 1
+    return (
+        assign_templates(both.withColumn("error_message", F.col("headline")))
+        .withColumn("announced_at", F.when(is_first, F.col("announced_at")))
+        .where(F.isnull("is_stored"))
+    )
 
 
 def learn_kinds(warehouse: Warehouse, errors: DataFrame) -> None:
@@ -38,7 +73,7 @@ def learn_kinds(warehouse: Warehouse, errors: DataFrame) -> None:
 
 
 def start_error_kinds(runner: StreamRunner) -> None:
-    """Append each service's kinds of error to ``error_kinds`` as they first appear."""
+    """Announce each service's kinds of error in ``error_headlines`` as they first appear."""
     messages = runner.events(ERRORS, ERROR_KINDS, only=["service_name", "error_message"])
     runner.each_batch(ERROR_KINDS, messages, announce_kinds)
 
@@ -51,4 +86,4 @@ def new_error_kinds_stream(
     if warehouse.read(ERROR_KINDS).isEmpty():
         learn_kinds(warehouse, read_events(spark, data, ERRORS))
     drain(start_error_kinds, spark, data, warehouse)
-    return warehouse.read(ERROR_KINDS).where(F.isnotnull("announced_at"))
+    return warehouse.read(ERROR_KINDS).where(F.isnotnull("announced_at")).drop("headline")

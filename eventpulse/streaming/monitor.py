@@ -12,6 +12,7 @@ from eventpulse.sources.topics import TOPICS
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.alerts import start_alerts
 from eventpulse.streaming.ingest import start_details
+from eventpulse.streaming.progress import ProgressLog, progress_by_run
 from eventpulse.streaming.runner import StreamRunner, drain
 from eventpulse.streaming.windows import start_metric
 
@@ -61,3 +62,20 @@ def monitor_app(spark: SparkSession, data: str, warehouse: Warehouse | None = No
     keep their contents, and no detail row or alert is lost or repeated.
     """
     return table_summary(drain(start_monitor, spark, data, warehouse))
+
+
+def stream_progress_report(
+    spark: SparkSession, data: str | Warehouse, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each stream's input, processing rate and open windows per run, to spot a bottleneck.
+
+    A warehouse is reported on from its progress table alone. Over a data folder, the application
+    runs first and records its progress.
+    """
+
+    def start_recorded(runner: StreamRunner) -> None:
+        runner.progress = ProgressLog(runner.warehouse)
+        start_monitor(runner)
+
+    is_recorded = isinstance(data, Warehouse)
+    return progress_by_run(data if is_recorded else drain(start_recorded, spark, data, warehouse))

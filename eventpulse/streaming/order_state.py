@@ -4,46 +4,86 @@ Changes arrive late, twice and out of order, so an order's state is simply its c
 greatest ``change_seq``. Deleted orders stay in the table as tombstones, which keeps an older change
 from reviving them. Any split of the feed into batches, in any order, gives the same result.
 
-The work of a batch follows the buckets of order ids that it touches, not the size of the tables.
+A batch only appends the states that it brings, and readers take the newest. Now and then a bucket's
+recent states are folded into its settled ones. No step overwrites the only copy of anything, so a
+stream may die at any point, inside a commit too.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, floor_time, utc_date
+from eventpulse.functions.clock import HOUR, floor_time
 from eventpulse.functions.columns import sum_or_zero
 from eventpulse.functions.money import order_cents
 from eventpulse.operators.joins import union_all
 from eventpulse.plans.orderdb.changes import CANCELLED, state_after
 from eventpulse.session import cached
-from eventpulse.sources.tables import ORDERS_PROCESSED, Partitioning, Table, by_day, by_id_range
+from eventpulse.sources.tables import ORDERS_PROCESSED, Table, by_id_range
 from eventpulse.sources.topics import ORDERS
 from eventpulse.sources.warehouse import Warehouse
+from eventpulse.streaming.carry import Carry
 from eventpulse.streaming.runner import StreamRunner, drain
 
 _ORDER_COLUMNS = {"order_id": "STRING", "change_seq": "BIGINT", **ORDERS_PROCESSED.columns}
 _AMOUNTS = ("net_orders", "net_cents", "cancelled_orders", "cancelled_cents")
 
-ORDER_STATES = Table(
-    "order_states", {**_ORDER_COLUMNS, "is_live": "BOOLEAN"}, by_id_range("order_id")
-)
+# Every so many batches, the buckets are folded whose recent states fill as many files, or have
+# grown to this share of their settled ones.
+FOLD_EVERY = 100
+FOLD_SHARE = 0.25
+
+
+class OrderStates:
+    """The table ``name`` with one settled state per order, and another with the recent states.
+
+    ``load_no`` tells with which load a state came.
+    """
+
+    def __init__(self, name: str) -> None:
+        columns = {**_ORDER_COLUMNS, "is_live": "BOOLEAN", "load_no": "BIGINT"}
+        self.layout = by_id_range("order_id")
+        self.settled = Table(name, columns, self.layout)
+        self.recent = Table(f"{name}_recent", columns, self.layout)
+
+    def add(self, warehouse: Warehouse, changes: DataFrame, load_no: int) -> None:
+        """Append each order's newest state among ``changes``. Adding one twice does no harm."""
+        states = newest_states(as_states(changes))
+        warehouse.append(self.recent, states.withColumn("load_no", F.lit(load_no)))
+
+    def versions(self, warehouse: Warehouse, where: Column | None = None) -> DataFrame:
+        """All stored states, outdated ones included."""
+        return union_all(warehouse.read(table, where) for table in (self.settled, self.recent))
+
+    def fold(self, warehouse: Warehouse) -> None:
+        """Reduce the buckets that have gathered many recent states to one settled state per order."""
+        bucket = self.layout.column
+        settled = warehouse.scan(self.settled).groupBy(bucket).agg(F.count("*").alias("settled"))
+        recent = (
+            warehouse.scan(self.recent)
+            .select(bucket, F.input_file_name().alias("file"))
+            .groupBy(bucket)
+            .agg(F.count("*").alias("recent"), F.count_distinct("file").alias("files"))
+        )
+        is_grown = F.col("recent") >= FOLD_SHARE * F.zeroifnull("settled")
+        due = recent.join(settled, bucket, "left").where(is_grown | (F.col("files") >= FOLD_EVERY))
+        numbers = [number for (number,) in due.select(bucket).collect()]
+
+        # The recent table takes a full copy first, and keeps it while the settled one is replaced.
+        chosen = self.layout.is_in(numbers)
+        warehouse.append(self.recent, warehouse.read(self.settled, chosen))
+        newest = newest_states(warehouse.read(self.recent, chosen))
+        warehouse.replace_partitions(self.settled, newest, sort_by=["order_id"])
+        for number in numbers:
+            warehouse.empty_partition(self.recent, number)
+
+
+ORDER_STATES = OrderStates("order_states")
 # The revenue stream keeps its own copy, so that each table has a single writer.
-REVENUE_STATES = replace(ORDER_STATES, name="net_revenue_order_states")
-NET_REVENUE = Table(
-    "net_revenue_per_hour",
-    {"hour_start": "TIMESTAMP", **dict.fromkeys(_AMOUNTS, "BIGINT")},
-    by_day("hour_start"),
-)
-# What each bucket of the states adds to each hour.
-REVENUE_PARTS = Table(
-    "net_revenue_parts",
-    {"bucket": "INT", **NET_REVENUE.columns},
-    Partitioning(REVENUE_STATES.partitioning.column, "INT", partial(F.col, "bucket")),
+REVENUE_STATES = OrderStates("net_revenue_order_states")
+NET_REVENUE = Carry(
+    "net_revenue_hours", {"hour_start": "TIMESTAMP", **dict.fromkeys(_AMOUNTS, "BIGINT")}
 )
 
 
@@ -62,72 +102,71 @@ def newest_states(states: DataFrame) -> DataFrame:
     return newest.select("order_id", "newest.*")
 
 
-def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> Column:
-    """Merge a batch of changes into a state table; return a filter for the buckets it rewrote."""
-    with cached(as_states(changes)) as incoming:
-        touched = warehouse.partitions_of(table, incoming)
-        stored = warehouse.read(table, touched)
-        warehouse.replace_partitions(table, newest_states(stored.unionByName(incoming)))
-    return touched
-
-
-def revenue_bookings(states: DataFrame) -> DataFrame:
-    """What each live order with a time adds to the amounts of its ``bucket`` and hour."""
-    is_cancelled, cents = F.col("status").eqNullSafe(CANCELLED), order_cents()
+def revenue_bookings(states: DataFrame, sign: int) -> DataFrame:
+    """What each live order with a time adds to the amounts of its hour, times ``sign``."""
+    is_cancelled, cents = F.col("status").eqNullSafe(CANCELLED), sign * order_cents()
     return states.where(F.col("is_live") & F.isnotnull("order_ts")).select(
-        REVENUE_STATES.partitioning.value().alias("bucket"),
         floor_time("order_ts", HOUR).alias("hour_start"),
-        F.when(~is_cancelled, 1).alias("net_orders"),
+        F.when(~is_cancelled, sign).alias("net_orders"),
         F.when(~is_cancelled, cents).alias("net_cents"),
-        F.when(is_cancelled, 1).alias("cancelled_orders"),
+        F.when(is_cancelled, sign).alias("cancelled_orders"),
         F.when(is_cancelled, cents).alias("cancelled_cents"),
     )
 
 
-def write_order_states(warehouse: Warehouse, changes: DataFrame, _batch_no: int = 0) -> None:
+def write_order_states(warehouse: Warehouse, changes: DataFrame, batch_no: int = 0) -> None:
     """Insert, update and delete the orders of one batch in ``order_states``."""
-    apply_changes(warehouse, ORDER_STATES, changes)
+    ORDER_STATES.add(warehouse, changes, batch_no)
+    if (batch_no + 1) % FOLD_EVERY == 0:
+        ORDER_STATES.fold(warehouse)
 
 
-def write_net_revenue(warehouse: Warehouse, changes: DataFrame, _batch_no: int = 0) -> None:
-    """Recount the buckets that one batch touches, then add up again the days they contribute to.
+def write_net_revenue(warehouse: Warehouse, changes: DataFrame, batch_no: int = 0) -> None:
+    """Take the old states of one batch's orders out of the hourly amounts, and put the new ones in.
 
-    Every step recomputes from the stored states and none applies a difference, so a batch may fail
-    halfway and be repeated.
+    The amounts carry the number of the last load that they cover, and all later loads are booked
+    together. So whatever a failed attempt has left behind is booked exactly once.
     """
-    touched = apply_changes(warehouse, REVENUE_STATES, changes)
-    # An hour that has lost its last order is kept with zeros, so that it is corrected too.
-    known_hours = warehouse.read(REVENUE_PARTS, touched).select("bucket", "hour_start")
-    bookings = union_all([revenue_bookings(warehouse.read(REVENUE_STATES, touched)), known_hours])
-    warehouse.replace_partitions(REVENUE_PARTS, _add_up(bookings, "bucket", "hour_start"))
-
-    parts = warehouse.scan(REVENUE_PARTS).withColumn("day", utc_date("hour_start"))
-    affected = parts.join(parts.where(touched).select("day").distinct(), "day", "left_semi")
-    warehouse.replace_partitions(NET_REVENUE, _add_up(affected, "hour_start"))
-
-
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in _AMOUNTS))
+    booked = NET_REVENUE.last_batch_no(warehouse)
+    REVENUE_STATES.add(warehouse, changes, booked + 1)
+    is_booked = F.col("load_no") <= booked
+    unbooked = warehouse.read(REVENUE_STATES.recent, ~is_booked).select("order_id")
+    buckets = warehouse.partitions_of(REVENUE_STATES.recent, unbooked)
+    versions = REVENUE_STATES.versions(warehouse, buckets).join(unbooked, "order_id", "left_semi")
+    with cached(versions) as changed:
+        # An hour that has lost its last order stays, with zeros, so the number is never lost.
+        amounts = union_all(
+            [
+                NET_REVENUE.left_by(warehouse, booked),
+                revenue_bookings(newest_states(changed.where(is_booked)), sign=-1),
+                revenue_bookings(newest_states(changed), sign=1),
+            ]
+        )
+        sums = (sum_or_zero(name).alias(name) for name in _AMOUNTS)
+        NET_REVENUE.leave(warehouse, booked + 1, amounts.groupBy("hour_start").agg(*sums))
+    if (batch_no + 1) % FOLD_EVERY == 0:
+        REVENUE_STATES.fold(warehouse)
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that exist in the database now."""
-    return warehouse.read(ORDER_STATES).where("is_live").select(*_ORDER_COLUMNS)
+    return newest_states(ORDER_STATES.versions(warehouse)).where("is_live").select(*_ORDER_COLUMNS)
 
 
 def net_revenue(warehouse: Warehouse) -> DataFrame:
     """Revenue net of cancellations, for the hours that still have an order."""
-    return warehouse.read(NET_REVENUE).where(F.col("net_orders") + F.col("cancelled_orders") > 0)
+    hours = NET_REVENUE.left_by(warehouse, NET_REVENUE.last_batch_no(warehouse))
+    return hours.where(F.col("net_orders") + F.col("cancelled_orders") > 0)
 
 
 def start_order_states(runner: StreamRunner) -> None:
     """Keep ``order_states`` in step with the change feed."""
-    runner.each_batch(ORDER_STATES, runner.broker.subscribe_changes(), write_order_states)
+    runner.each_batch(ORDER_STATES.settled, runner.broker.subscribe_changes(), write_order_states)
 
 
 def start_net_revenue(runner: StreamRunner) -> None:
-    """Keep ``net_revenue_per_hour`` in step with the change feed, correcting past hours."""
-    runner.each_batch(NET_REVENUE, runner.broker.subscribe_changes(), write_net_revenue)
+    """Keep ``net_revenue_hours`` in step with the change feed, correcting past hours."""
+    runner.each_batch(NET_REVENUE.table, runner.broker.subscribe_changes(), write_net_revenue)
 
 
 def order_changes_upsert(

@@ -12,36 +12,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventpulse.session import PARQUET_WRITE_CONF, path_exists, qualified_path, scoped_conf
+from eventpulse.session import PARQUET_WRITE_CONF, path_exists, scoped_conf
 from eventpulse.sources.brokers import Broker, FolderBroker
 from eventpulse.sources.tables import Table
 from eventpulse.sources.topics import Topic, decode
 from eventpulse.sources.warehouse import Warehouse
+from eventpulse.streaming.progress import ProgressLog, counted
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
 _REPORT_SECONDS = 60
-_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
+# More batches than any stream can finish between two reports.
+_PROGRESS_CONF = {"spark.sql.streaming.numRecentProgressUpdates": "1000"}
 _ROCKSDB_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
-        f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping this count costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Lets each task merge a user's events into sessions before the shuffle.
-_SESSION_CONF = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# On a local disk the default checkpoint writer starts several shell processes per rename, and
-# Hadoop already keeps a checksum of every file.
-_LOCAL_DISK_CONF = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 class State(enum.Enum):
@@ -64,18 +56,20 @@ class StreamRunner:
     With an ``interval`` such as ``"10 seconds"`` they run until one of them ends. Without one
     they take what the broker holds, write the windows that this closes, and stop.
     ``state_partitions`` is fixed by a stream's first start; it defaults to the session's shuffle
-    partitions if those are set, and else to the number of cores.
+    partitions if those are set, and else to the number of cores. A ``progress`` log gets every batch.
     """
 
     broker: Broker
     warehouse: Warehouse
     interval: str | None = None
     state_partitions: int | None = None
-    _queries: list[StreamingQuery] = field(default_factory=list, init=False, repr=False)
+    progress: ProgressLog | None = None
+    _queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False, repr=False)
 
     def records(self, topic: Topic, table: Table) -> DataFrame:
         """Return the raw records of ``topic`` for the stream that fills ``table``."""
-        return self.broker.subscribe(topic, self._checkpoint(table))
+        records = self.broker.subscribe(topic, self.warehouse.checkpoint_of(table))
+        return counted(records, topic) if self.progress else records
 
     def events(self, topic: Topic, table: Table, only: Sequence[str] | None = None) -> DataFrame:
         """Return those records decoded, with all their fields or ``only`` some."""
@@ -86,7 +80,7 @@ class StreamRunner:
         name = self.warehouse.create(table)
         writer = self._writer(table, table.rows_to_write(rows)).format(self.warehouse.provider)
         with scoped_conf(self.warehouse.spark, self._conf(state)):
-            self._queries.append(writer.partitionBy(table.partitioning.column).toTable(name))
+            self._queries[table.name] = writer.partitionBy(table.partitioning.column).toTable(name)
 
     def each_batch(
         self, table: Table, rows: DataFrame, write: Callable[[Warehouse, DataFrame, int], None]
@@ -101,7 +95,7 @@ class StreamRunner:
             write(self.warehouse.on(batch.sparkSession), batch, batch_no)
 
         with scoped_conf(self.warehouse.spark, self._conf(State.LARGE)):
-            self._queries.append(self._writer(table, rows).foreachBatch(write_batch).start())
+            self._queries[table.name] = self._writer(table, rows).foreachBatch(write_batch).start()
 
     def catch_up(self) -> None:
         """Before starting a stream that reads another one's table: let finite streams finish."""
@@ -115,15 +109,17 @@ class StreamRunner:
                 start(self)
             self._wait()
         finally:
-            while self._queries:
-                self._queries.pop().stop()
+            started, self._queries = self._queries, {}
+            for query in started.values():
+                query.stop()
+            self._report(started)
 
     def _wait(self) -> None:
-        running = list(self._queries)
+        running = list(self._queries.values())
         reported_at = time.monotonic()
         while running:
             if time.monotonic() - reported_at >= _REPORT_SECONDS:
-                self._log_progress()
+                self._report(self._queries)
                 reported_at = time.monotonic()
             query = running.pop(0)
             try:
@@ -136,8 +132,12 @@ class StreamRunner:
                 log.warning("Stream %s was stopped; stopping the others.", query.name)
                 return
 
-    def _log_progress(self) -> None:
-        for progress in filter(None, (query.lastProgress for query in self._queries)):
+    def _report(self, queries: dict[str, StreamingQuery]) -> None:
+        if self.progress:
+            self.progress.flush(queries)
+        if not log.isEnabledFor(logging.INFO):
+            return
+        for progress in filter(None, (query.lastProgress for query in queries.values())):
             log.info(
                 "%s: batch %d took %d messages in %d ms; watermark %s",
                 progress.name,
@@ -147,24 +147,19 @@ class StreamRunner:
                 progress.eventTime.get("watermark", "none"),
             )
 
-    def _checkpoint(self, table: Table) -> str:
-        return f"{self.warehouse.checkpoint_root}/{table.name}"
-
     def _writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.queryName(self.warehouse.name_of(table))
             .outputMode("append")
-            .option("checkpointLocation", self._checkpoint(table))
+            .option("checkpointLocation", self.warehouse.checkpoint_of(table))
             .trigger(**trigger)
         )
 
     def _conf(self, state: State) -> dict[str, str]:
         """Settings for one stream, which copies the session's settings as it starts."""
         spark = self.warehouse.spark
-        defaults = {**_ROCKSDB_CONF, **_SESSION_CONF} if state is State.LARGE else {}
-        if qualified_path(spark, self.warehouse.checkpoint_root).startswith("file:"):
-            defaults |= _LOCAL_DISK_CONF
+        defaults = {**_PROGRESS_CONF, **(_ROCKSDB_CONF if state is State.LARGE else {})}
         partitions = int(
             self.state_partitions
             or spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -1,75 +1,105 @@
-"""Live visits: a user's clicks and orders, written as one row once the user has gone quiet."""
+"""Live visits: a user's clicks and orders, written as one row once the user has gone quiet.
+
+A user's events within one slot as long as the gap always share a visit, so each batch is first
+reduced to a stretch per user and slot. An account that never pauses thus costs a few rows a batch.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import duration_text, shifted
-from eventpulse.functions.columns import ColumnOrName, all_present, sum_or_zero
+from eventpulse.functions.clock import micros, slot_number
+from eventpulse.functions.columns import all_present, sum_or_zero
 from eventpulse.operators.joins import union_all
-from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC, Metric
+from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ORDER_METRIC, delays_of
 from eventpulse.plans.traffic.visits import VISIT_GAP
+from eventpulse.session import cached
 from eventpulse.sources.tables import Table, by_day
 from eventpulse.sources.topics import CLICKS, ORDERS
 from eventpulse.sources.warehouse import Warehouse
-from eventpulse.streaming.runner import State, StreamRunner, drain
+from eventpulse.streaming.runner import StreamRunner, drain
+from eventpulse.streaming.waiting import WaitingRoom
 
+_AMOUNTS = {"click_count": "BIGINT", "order_rows": "BIGINT", "revenue": "DOUBLE"}
 LIVE_SESSIONS = Table(
     "live_sessions",
-    {
-        "user_id": "STRING",
-        "session_start": "TIMESTAMP",
-        "session_end": "TIMESTAMP",
-        "click_count": "BIGINT",
-        "order_rows": "BIGINT",
-        "revenue": "DOUBLE",
-    },
+    {"user_id": "STRING", "session_start": "TIMESTAMP", "session_end": "TIMESTAMP", **_AMOUNTS},
     by_day("session_end"),
 )
+OPEN_STRETCHES = WaitingRoom(
+    "open_stretches", LIVE_SESSIONS.columns, delays_of(ACTIVE_USER_METRIC, ORDER_METRIC)
+)
 
 
-def live_sessions(clicks: DataFrame, orders: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row per visit, which lasts until a user has been silent for more than ``gap``.
-
-    A visit is emitted when both topics have passed its end. The state holds a few counters per
-    open visit and no events, so an account that never pauses costs no more than any other.
-    """
-    events = union_all(
-        [
-            _user_events(clicks, ACTIVE_USER_METRIC, F.lit(True).alias("is_click")),
-            _user_events(orders, ORDER_METRIC, F.lit(True).alias("is_order"), "order_total"),
-        ]
-    )
+def stretches(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Sum up the clicks and orders that have a user and a time, per user and slot."""
+    time = F.coalesce("click_ts", "order_ts")
     return (
-        events.groupBy("user_id", F.session_window("event_ts", duration_text(gap)))
+        events.groupBy("user_id", slot_number(time, gap).alias("slot"))
         .agg(
-            F.count_if("is_click").alias("click_count"),
-            F.count_if("is_order").alias("order_rows"),
+            F.min(time).alias("session_start"),
+            F.max(time).alias("session_end"),
+            F.count("click_ts").alias("click_count"),
+            F.count("order_ts").alias("order_rows"),
             sum_or_zero("order_total").alias("revenue"),
         )
-        .withColumn("session_start", F.col("session_window.start"))
-        .withColumn("session_end", shifted("session_window.end", -gap))
-        .select(*LIVE_SESSIONS.columns)
+        .withColumn("due", _due(F.col("session_end"), gap))
     )
 
 
-def _user_events(events: DataFrame, metric: Metric, *columns: ColumnOrName) -> DataFrame:
-    """The events with a user and a time, waited for as long as in their topic's metric."""
-    time = F.col(metric.topic.time_column)
-    usable = events.where(all_present("user_id", time))
-    return metric.windows.watermarked(
-        usable.select("user_id", time.alias("event_ts"), *columns), "event_ts"
+def _due(last_event: Column, gap: timedelta) -> Column:
+    return F.unix_micros(last_event) + micros(gap)
+
+
+def merge_due(known: DataFrame, is_due: Column) -> DataFrame:
+    """Merge the due stretches of each visit into one row that ends where the whole visit does.
+
+    That row is the finished visit if it is due itself. Otherwise it waits in their place.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("session_start")
+    reach = F.max("due").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        known.join(known.where(is_due).select("user_id"), "user_id", "left_semi")
+        .withColumn("is_break", F.unix_micros("session_start") > reach)
+        .withColumn("visit_no", F.count_if("is_break").over(so_far))
+        .groupBy("user_id", "visit_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *(F.sum(F.when(is_due, F.col(name))).alias(name) for name in _AMOUNTS),
+            F.max("due").alias("due"),
+        )
+        .where(F.isnotnull("click_count"))
     )
 
 
-def start_live_sessions(runner: StreamRunner) -> None:
+def write_sessions(warehouse: Warehouse, events: DataFrame, batch_no: int, gap: timedelta) -> None:
+    """Store the visits that both topics have passed by ``gap`` with this batch.
+
+    An event that arrives more than ``gap`` behind that point is dropped.
+    """
+    with cached(events) as arrived:
+        turn = OPEN_STRETCHES.turn(warehouse, batch_no, arrived)
+        in_time = _due(F.coalesce("click_ts", "order_ts"), gap) > turn.before
+        new = stretches(arrived.where(in_time), gap)
+        with cached(merge_due(union_all([turn.waiting(), new]), turn.falls_due())) as merged:
+            finished, key = merged.where(turn.falls_due()), ["user_id", "session_start"]
+            this_batch = F.col("session_end") > F.timestamp_micros(F.lit(turn.before - micros(gap)))
+            warehouse.append_missing(LIVE_SESSIONS, finished, key, among=this_batch)
+            turn.leave(union_all([new, merged]))
+
+
+def start_live_sessions(runner: StreamRunner, gap: timedelta = VISIT_GAP) -> None:
     """Append each finished visit, with its revenue, to ``live_sessions``."""
-    clicks = runner.events(CLICKS, LIVE_SESSIONS, only=["user_id"])
-    orders = runner.events(ORDERS, LIVE_SESSIONS)
-    runner.append(LIVE_SESSIONS, live_sessions(clicks, orders), State.LARGE)
+    clicks = runner.events(CLICKS, LIVE_SESSIONS, only=["user_id"]).select("user_id", "click_ts")
+    orders = runner.events(ORDERS, LIVE_SESSIONS).select("user_id", "order_ts", "order_total")
+    usable = all_present("user_id", F.coalesce("click_ts", "order_ts"))
+    events = union_all([clicks, orders]).where(usable)
+    runner.each_batch(LIVE_SESSIONS, events, partial(write_sessions, gap=gap))
 
 
 def live_sessions_stream(

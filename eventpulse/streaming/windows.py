@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from eventpulse.operators.joins import union_all
 from eventpulse.operators.windows import sliding_totals
-from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, ORDER_METRIC, Metric
+from eventpulse.plans.metrics import (
+    ACTIVE_USER_METRIC,
+    ERROR_METRIC,
+    ORDER_METRIC,
+    Metric,
+    delays_of,
+)
+from eventpulse.session import cached
 from eventpulse.sources.tables import WINDOW_COLUMNS, Table, by_day
 from eventpulse.sources.topics import ERRORS, ORDERS
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.runner import StreamRunner, drain
+from eventpulse.streaming.waiting import WaitingRoom
 
 ERROR_RATES = Table(
     "errors_per_order",
@@ -29,25 +37,34 @@ ERROR_RATES = Table(
     },
     by_day("window_start"),
 )
+_COUNTS = {"orders_count": "order_id", "error_count": "error_id"}
+OPEN_RATES = WaitingRoom(
+    "open_error_rates",
+    {**WINDOW_COLUMNS, **dict.fromkeys(_COUNTS, "BIGINT")},
+    delays_of(ORDER_METRIC, ERROR_METRIC),
+)
 
 
-def error_rates(orders: DataFrame, errors: DataFrame) -> DataFrame:
-    """Errors per order in the windows of the order metric; null where there is no order.
+def write_error_rates(warehouse: Warehouse, events: DataFrame, batch_no: int) -> None:
+    """Store errors per order, null without an order, for the windows that both topics have passed.
 
-    Each input has its own watermark, and the slower one closes the windows. A lagging topic
-    therefore delays the rate but can't distort it.
+    The slower topic closes the windows, so a lagging one delays the rate but can't distort it.
     """
-    windows = ORDER_METRIC.windows
-    both = union_all(
-        windows.watermarked(
-            events.select(topic.id_column, F.col(topic.time_column).alias("event_ts")), "event_ts"
+    measures = [F.count(counted).alias(name) for name, counted in _COUNTS.items()]
+    measures += [F.max(time).alias(time) for time in OPEN_RATES.delays]
+    timed = events.withColumn("event_ts", F.coalesce(*OPEN_RATES.delays))
+    counts = sliding_totals(timed, "event_ts", ORDER_METRIC.windows, measures)
+    with cached(counts.withColumn("due", F.unix_micros("window_end"))) as arrived:
+        turn = OPEN_RATES.turn(warehouse, batch_no, arrived)
+        closed = (
+            union_all([turn.waiting(until=turn.now), arrived])
+            .where(turn.falls_due())
+            .groupBy(*WINDOW_COLUMNS)
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .withColumn("errors_per_order", F.try_divide("error_count", "orders_count"))
         )
-        for topic, events in ((ORDERS, orders), (ERRORS, errors))
-    )
-    counts = [F.count("order_id").alias("orders_count"), F.count("error_id").alias("error_count")]
-    return sliding_totals(both, "event_ts", windows, counts).withColumn(
-        "errors_per_order", F.try_divide("error_count", "orders_count")
-    )
+        warehouse.append_missing(ERROR_RATES, closed, ["window_start"])
+        turn.leave(arrived)
 
 
 def start_metric(runner: StreamRunner, metric: Metric) -> None:
@@ -58,9 +75,9 @@ def start_metric(runner: StreamRunner, metric: Metric) -> None:
 
 def start_error_rates(runner: StreamRunner) -> None:
     """Append errors per order for each window that both topics have passed."""
-    orders = runner.events(ORDERS, ERROR_RATES, only=["order_id"])
-    errors = runner.events(ERRORS, ERROR_RATES, only=["error_id"])
-    runner.append(ERROR_RATES, error_rates(orders, errors))
+    orders = runner.events(ORDERS, ERROR_RATES, only=["order_id"]).select("order_id", "order_ts")
+    errors = runner.events(ERRORS, ERROR_RATES, only=["error_id"]).select("error_id", "error_ts")
+    runner.each_batch(ERROR_RATES, union_all([orders, errors]), write_error_rates)
 
 
 def order_windows_stream(

@@ -22,7 +22,7 @@ from eventpulse.streaming.alerts import (
     start_alerts,
 )
 from eventpulse.streaming.ingest import orders_ingest
-from eventpulse.streaming.monitor import monitor_app, start_monitor
+from eventpulse.streaming.monitor import monitor_app, start_monitor, stream_progress_report
 from eventpulse.streaming.runner import StreamFailed, StreamRunner
 from eventpulse.streaming.windows import order_windows_stream
 from tests.support import assert_same, at, click, defined, error, message, order, records, rows
@@ -89,6 +89,28 @@ def test_a_recount_shows_what_the_live_metrics_lost(spark, folder, warehouse):
     assert deliver("01:10", "01:20", "01:20") == [(*hour, 4, 4, 2, 8, 0.25)]
 
 
+def test_progress_is_kept_per_run_and_stream(spark, folder, warehouse):
+    def deliver(*messages):
+        folder.send("error", *messages)
+        return stream_progress_report(spark, folder.path, warehouse)
+
+    deliver(error(at("01:00"), severity="WARN"), error(at("01:10"), severity="WARN"), None)
+    deliver(error(at("01:10")))
+    report = stream_progress_report(spark, folder.path, warehouse)
+    assert rows(stream_progress_report(spark, warehouse)) == rows(report)
+    assert report.count() == 21
+    assert report.where("messages_read > 0 AND NOT (batches > 0 AND processing_rate > 0)").isEmpty()
+    watched = report.where("table_name IN ('alerts', 'errors_per_minute')")
+    assert rows(watched, "table_name", "run_no", "messages_read", "open_groups") == [
+        ("alerts", 1, 3, 0),
+        ("alerts", 2, 1, 0),
+        ("alerts", 3, 0, 0),
+        ("errors_per_minute", 1, 3, 2),
+        ("errors_per_minute", 2, 1, 4),
+        ("errors_per_minute", 3, 0, 4),
+    ]
+
+
 def test_a_new_catalog_finds_the_rows_and_checkpoints_of_an_earlier_one(spark, folder, warehouse):
     folder.send("order", order(at("01:00")), "unreadable")
     orders_ingest(spark, folder.path, warehouse)
@@ -135,6 +157,8 @@ def test_the_backlog_is_what_had_arrived_whatever_its_offsets_or_age(spark, fold
     deliver(9)
     runner.run(start_alert_trail)
     deliver(8)
+    restored = max(Path(folder.path, "error_messages.parquet").iterdir())
+    os.utime(restored, (0, time.time() - 400 * 86_400))
     runner.run(start_alert_trail)
     assert rows(warehouse.read(ALERT_TRAIL), "msg_offset") == [(8,)]
 

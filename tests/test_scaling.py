@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import SECOND
-from eventpulse.jobs import JOBS
+from eventpulse.jobs import JOBS, STREAMS
 from eventpulse.operators.ordered import time_block, with_next, with_running
 from eventpulse.operators.sessions import with_session_no
 from eventpulse.operators.skew import BUSY_KEY_ROWS, in_blocks
@@ -21,23 +21,11 @@ from eventpulse.sources.brokers import FolderBroker
 from eventpulse.sources.recorded import read_events, read_period
 from eventpulse.sources.tables import ALERTS, CLICKS_PROCESSED
 from eventpulse.sources.topics import CLICKS, ERRORS
-from eventpulse.streaming.carts import start_abandoned_carts
-from eventpulse.streaming.cooldown import start_notices
-from eventpulse.streaming.order_state import start_net_revenue
 from eventpulse.streaming.runner import StreamRunner, drain
-from eventpulse.streaming.top_products import best_sellers, start_top_products
+from eventpulse.streaming.top_products import best_sellers
 from tests.support import assert_same, at, click, defined, order, rows
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_a_time_bound_reaches_every_scan(spark, sample, plan_of):
     pushed = re.findall(r"PushedFilters: .*", plan_of(kpi_counted_once(spark, sample)))
     assert len(pushed) == 3
@@ -69,6 +57,13 @@ def test_ordinary_users_are_shuffled_once(spark, sample, plan_of, job):
         assert len(re.findall(r"\(\d+\) Exchange", plan_of(job(spark, sample)))) == 1
 
 
+@pytest.mark.parametrize("job", [click_sessions, order_last_click])
+def test_a_busy_user_adds_no_scan_of_the_clicks_to_the_plan(spark, sample, plan_of, job):
+    plan = plan_of(job(spark, sample))
+    assert "step-" in plan
+    assert len(re.findall("Location: .*click_events", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -128,6 +123,7 @@ def test_micro_batches_leave_no_files_or_caches_behind(spark, awkward, warehouse
         return set(steps) | set(spark.sparkContext._jsc.getPersistentRDDs())
 
     before = leftovers()
-    streams = (start_abandoned_carts, start_notices, start_net_revenue, start_top_products)
+    names = "abandoned_carts alert_notices error_kinds live_sessions net_revenue top_products"
+    streams = [STREAMS[name] for name in names.split()]
     StreamRunner(FolderBroker(spark, awkward), warehouse).run(*streams)
     assert leftovers() <= before

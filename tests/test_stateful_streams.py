@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, MINUTE, SECOND, floor_time
+from eventpulse.functions.clock import EPOCH, HOUR, MINUTE, SECOND, floor_time
+from eventpulse.operators.joins import union_all
 from eventpulse.sources.recorded import read_changes, read_records
 from eventpulse.sources.topics import CLICKS, ERRORS, ORDERS, decode
 from eventpulse.streaming import order_state
@@ -17,12 +18,18 @@ from eventpulse.streaming.carts import (
     cart_signals,
     write_abandoned_carts,
 )
-from eventpulse.streaming.cooldown import NOTICES, alert_cooldown_stream, write_notices
+from eventpulse.streaming.cooldown import (
+    NOTICES,
+    alert_cooldown_stream,
+    bounded_spans,
+    error_instants,
+    write_notices,
+)
 from eventpulse.streaming.dedup import clicks_dedup_stream
 from eventpulse.streaming.error_kinds import new_error_kinds_stream
 from eventpulse.streaming.heartbeat import topic_heartbeat_stream
 from eventpulse.streaming.quarantine import orders_quarantine_stream
-from eventpulse.streaming.sessions import live_sessions_stream
+from eventpulse.streaming.sessions import LIVE_SESSIONS, live_sessions_stream, write_sessions
 from eventpulse.streaming.spikes import error_spikes_stream
 from eventpulse.streaming.top_products import top_products_stream
 from eventpulse.streaming.windows import error_rate_stream
@@ -43,8 +50,6 @@ def test_error_rate_waits_for_the_slower_topic(folder, resume):
     folder.send("error", error(at("01:00")), error(at("01:00")), error(at("02:00")))
     assert resume(error_rate_stream) == []
     folder.send("order", order(at("01:00:40")), order(at("01:03")))
-    # A checkpoint holds only the joint watermark, so after a restart each topic must speak again.
-    folder.send("error", error(at("02:01")))
     assert resume(error_rate_stream, "window_end", "errors_per_order") == [
         (at("01:00:30"), None),
         (at("01:01:00"), 2.0),
@@ -68,6 +73,12 @@ def test_resent_clicks_are_dropped_across_restarts(folder, resume):
     ]
 
 
+def test_the_clicks_of_an_unset_clock_are_not_late_at_the_start(folder, resume):
+    times = [EPOCH - HOUR, EPOCH, at("01:00")]
+    folder.send("click", *map(click, times * 2))
+    assert resume(clicks_dedup_stream, "click_ts") == [(time,) for time in times]
+
+
 def test_each_order_message_lands_in_one_table_once(folder, resume):
     folder.send("order", order(at("01:00")), order(None, quantity=0))
     assert resume(orders_quarantine_stream, "verdict") == [("bad_time",), ("ok",)]
@@ -85,18 +96,26 @@ def test_best_sellers_are_published_once_from_all_deliveries(folder, resume):
     assert resume(top_products_stream) == expected
 
 
-def test_a_visit_grows_across_restarts_and_closes_once(folder, resume):
-    folder.send("click", click(at("01:00")))
+def test_a_visit_grows_across_restarts_and_closes_once_on_its_microsecond(folder, resume):
+    folder.send("click", click(at("01:00")), click(at("03:00"), user_id="bob"))
     assert resume(live_sessions_stream) == []
-    folder.send("order", order(at("01:30")), order(at("02:01:59"), user_id="bob"))
-    folder.send("click", click(at("02:06"), user_id="bob"))
+    folder.send("order", order(at("01:29:00.0002")), order(at("02:01:00.000199"), user_id="bob"))
     assert resume(live_sessions_stream) == []
-    folder.send("order", order(at("02:02"), user_id="bob"))
-    folder.send("click", click(at("02:06"), user_id="bob"))
-    assert resume(live_sessions_stream) == [("ann", at("01:00"), at("01:30"), 1, 1, 10.0)]
+    folder.send("order", order(at("02:01:00.0002"), user_id="bob"))
+    assert resume(live_sessions_stream) == [("ann", at("01:00"), at("01:29:00.0002"), 1, 1, 10.0)]
     assert len(resume(live_sessions_stream)) == 1
 
 
+def test_visits_come_out_the_same_from_several_batches_with_repeats(spark, awkward, warehouse):
+    decoded = (decode(read_records(spark, awkward, topic), topic) for topic in (CLICKS, ORDERS))
+    events = union_all(decoded).where(F.isnotnull("user_id"))
+    period = floor_time(F.coalesce("click_ts", "order_ts"), 2 * HOUR)
+    for batch_no in (0, 1, 2, 2, 3):
+        batch = events.where(period == at("00:00") + 2 * batch_no * HOUR)
+        write_sessions(warehouse, batch, batch_no, gap=30 * MINUTE)
+    assert_same(warehouse.read(LIVE_SESSIONS), defined("live_sessions_stream", awkward))
+
+
 def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
     folder, warehouse, resume
 ):
@@ -106,6 +125,7 @@ def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
     folder.send("click", *(cart_view("01:10", user) for user in users), cart_view("01:20", "later"))
     folder.send("order", order(at("01:09:59"), user_id="ordered before"))
     assert resume(cart_abandonment_stream) == []
+    files_of_the_waiting = set(warehouse.scan(OPEN_CARTS.table).inputFiles())
 
     folder.send("click", cart_view("01:56", "passing"))
     folder.send(
@@ -115,12 +135,16 @@ def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
         order(at("01:57"), user_id="passing"),
     )
     assert resume(cart_abandonment_stream, "user_id") == [("ordered before",), ("too slow",)]
+    # The view that still waits has been neither moved nor written again.
+    assert files_of_the_waiting < set(warehouse.scan(OPEN_CARTS.table).inputFiles())
+    assert warehouse.read(OPEN_CARTS.table).where("user_id = 'later'").count() == 1
 
     folder.send("click", cart_view("05:00", "passing"))
     folder.send("order", order(at("05:00"), user_id="passing"))
     abandoned = resume(cart_abandonment_stream, "user_id")
     assert abandoned == [("later",), ("ordered before",), ("too slow",)]
-    remembered = rows(OPEN_CARTS.left_by(warehouse, batch_no=3), "click_ts", "order_ts")
+    parts = OPEN_CARTS.parts.left_by(warehouse, batch_no=3).select("part_no")
+    remembered = rows(warehouse.read(OPEN_CARTS.table).join(parts, "part_no"), "click_ts", "order_ts")
     assert remembered == [(None, at("05:00")), (at("05:00"), None)]
 
     # The order that followed this view is forgotten by now, so the view mustn't be reported.
@@ -161,6 +185,17 @@ def test_a_kind_of_error_is_announced_once_per_service_unless_it_is_stored(folde
     assert resume(new_error_kinds_stream, "service_name") == [(None,), ("till",)]
 
 
+def test_a_known_template_with_a_new_name_is_not_announced(folder, resume):
+    def drained(pool, **changes):
+        # A message made up for this test.
+        return error(None, error_message=f"pool {pool} has no free connection", **changes)
+
+    folder.add("error_events", [drained("alder"), drained("birch")])
+    elsewhere = [drained(pool, service_name="mail") for pool in ("elm", "fir")]
+    folder.send("error", drained("cedar"), *elsewhere)
+    assert resume(new_error_kinds_stream) == [("mail", "pool elm has no free connection", at("00:00"))]
+
+
 def test_the_error_level_is_kept_and_decays_across_restarts(folder, resume):
     def errors(clock, count):
         return [error(at(clock), service_name=None)] * count
@@ -212,6 +247,17 @@ def test_notices_in_a_storm_are_exact_even_if_batches_repeat(
     assert rows(warehouse.read(NOTICES)) == expected
 
 
+def test_a_backlog_is_walked_in_bounded_spans(spark, awkward, warehouse):
+    errors = decode(read_records(spark, awkward, ERRORS), ERRORS)
+    fatal = errors.where("severity = 'FATAL' AND error_ts IS NOT NULL")
+    instants = error_instants(fatal)
+    spans = bounded_spans(instants, most_cells=25)
+    cells = instants.groupBy("service_name").agg(F.greatest(*map(F.count_if, spans)).alias("most"))
+    assert len(spans) > 2 and max(rows(cells, "most")) <= (25,)
+    write_notices(warehouse, fatal, 0, cooldown=10 * MINUTE, span_cells=25)
+    assert_same(warehouse.read(NOTICES), defined("alert_cooldown_stream", awkward))
+
+
 def test_a_delete_is_remembered_until_a_newer_change(folder, resume):
     def deliver(*changes):
         folder.add("order_changes", changes)
