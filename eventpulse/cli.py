@@ -17,9 +17,10 @@ from eventpulse.functions.clock import as_utc
 from eventpulse.jobs import JOBS, STREAMS, SUBJECTS
 from eventpulse.plans.dashboard.refresh import refresh
 from eventpulse.plans.maintenance.publish import publish_events
-from eventpulse.session import build_session
+from eventpulse.session import build_session, scratch_scope
 from eventpulse.settings import Settings
 from eventpulse.sources.recorded import Days
+from eventpulse.streaming.progress import ProgressLog
 from eventpulse.streaming.runner import StreamFailed, StreamRunner
 
 log = logging.getLogger("eventpulse")
@@ -95,11 +96,13 @@ def _stream(args: argparse.Namespace, settings: Settings) -> None:
     """Run streams side by side until one of them ends."""
     streams = [_find(STREAMS, name, "stream") for name in args.names or ["monitor"]]
     spark = _session(settings)
+    broker, warehouse = settings.open_broker(spark), settings.open_warehouse(spark)
     runner = StreamRunner(
-        settings.open_broker(spark),
-        settings.open_warehouse(spark),
+        broker,
+        warehouse,
         interval=None if args.once else settings.interval,
         state_partitions=settings.state_partitions,
+        progress=ProgressLog(warehouse),
     )
     runner.run(*streams)
 
@@ -108,9 +111,9 @@ def _dashboard(args: argparse.Namespace, settings: Settings) -> None:
     """Print the tiles and panels."""
     warehouse = settings.open_warehouse(_session(settings))
     while True:
-        for title, rows in vars(refresh(warehouse, args.now)).items():
-            print(title.capitalize())
-            rows.show(100, truncate=80)
+        for title, rows in refresh(warehouse, args.now).screen().items():
+            print(title)
+            rows.show(100, truncate=120)
         if args.every is None:
             return
         time.sleep(args.every)
@@ -135,11 +138,12 @@ def _run(args: argparse.Namespace, settings: Settings) -> None:
     if "warehouse" in accepted and (settings.warehouse or args.into):
         arguments["warehouse"] = settings.open_warehouse(spark, args.into)
     data = args.data or settings.open_warehouse(spark)
-    result = job(spark, Days(data, *args.days) if args.days else data, **arguments)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(40, truncate=80)
+    with scratch_scope():
+        result = job(spark, Days(data, *args.days) if args.days else data, **arguments)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(40, truncate=120)
 
 
 def _require_live_instants(accepted: Mapping[str, inspect.Parameter], arguments: dict) -> None:

@@ -84,6 +84,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     ),
     "Dashboard": (
         refresh.dashboard_refresh,
+        refresh.dashboard_captions,
         tiles.kpi_orders,
         tiles.kpi_revenue,
         tiles.kpi_active_users,
@@ -100,6 +101,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         backfill.order_windows_backfill,
         backfill.active_users_backfill,
         backfill.error_windows_backfill,
+        repair.live_metrics_repair,
         repair.error_windows_late_repair,
         merges.alerts_backfill_merge,
         merges.orders_replay_merge,
@@ -117,6 +119,7 @@ SUBJECTS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         details.detail_quality_profile,
         details.feed_silences,
         completeness.metric_completeness,
+        monitor.stream_progress_report,
     ),
     "Order database": (
         history.order_status_history,

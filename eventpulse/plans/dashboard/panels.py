@@ -16,7 +16,7 @@ from eventpulse.plans.alerts import fatal_alerts
 from eventpulse.plans.dashboard.tiles import whole_second
 from eventpulse.plans.metrics import ORDER_METRIC
 from eventpulse.sample_week import EVENTS_END
-from eventpulse.sources.recorded import EventStore, read_events
+from eventpulse.sources.recorded import EventStore, read_timeline
 from eventpulse.sources.topics import ERRORS, ORDERS
 
 TREND_PERIOD = 30 * MINUTE
@@ -75,19 +75,20 @@ def _newest(rows: DataFrame, time: str, ties: Sequence[str], count: int) -> Data
 def order_trend(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
     """The trend chart: orders and revenue per closed window of the half hour before ``now``."""
     since = whole_second(now) - TREND_PERIOD
-    return trend_panel(ORDER_METRIC.newest_closed(read_events(spark, data, ORDERS), since), now)
+    return trend_panel(ORDER_METRIC.newest_closed(read_timeline(spark, data, ORDERS), since), now)
 
 
 def recent_alerts(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
     """The alert panel: the five newest fatal errors from ten minutes before ``now`` on."""
-    return alert_panel(fatal_alerts(read_events(spark, data, ERRORS)), now, ["error_id"])
+    errors = read_timeline(spark, data, ERRORS).since(instant(whole_second(now) - ALERT_PERIOD))
+    return alert_panel(fatal_alerts(errors), now, ["error_id"])
 
 
 def latest_orders(spark: SparkSession, data: EventStore) -> DataFrame:
     """The order panel: the ten newest stored orders."""
-    return order_panel(read_events(spark, data, ORDERS))
+    return order_panel(read_timeline(spark, data, ORDERS).with_newest(LATEST_ROWS))
 
 
 def latest_errors(spark: SparkSession, data: EventStore) -> DataFrame:
     """The error panel: the ten newest stored errors."""
-    return error_panel(read_events(spark, data, ERRORS))
+    return error_panel(read_timeline(spark, data, ERRORS).with_newest(LATEST_ROWS))

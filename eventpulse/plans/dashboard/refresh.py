@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.operators.joins import side_by_side
+from eventpulse.functions.clock import MINUTE, instant
+from eventpulse.functions.columns import sum_or_zero
+from eventpulse.operators.joins import side_by_side, union_all
+from eventpulse.plans.anomalies.moving import ANOMALY_ALERTS
 from eventpulse.plans.dashboard import panels
-from eventpulse.plans.dashboard.tiles import all_tiles, whole_second
+from eventpulse.plans.dashboard.tiles import (
+    TILE_PERIOD,
+    tile_numbers,
+    tile_readings,
+    tile_texts,
+    whole_second,
+)
+from eventpulse.plans.maintenance.merges import MERGED_ALERTS
 from eventpulse.plans.metrics import METRICS
 from eventpulse.sample_week import MESSAGES_END
 from eventpulse.sources.tables import ALERTS, ERRORS_PROCESSED, ORDERS_PROCESSED, Table
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.monitor import start_monitor
 from eventpulse.streaming.runner import drain
@@ -23,12 +34,32 @@ from eventpulse.streaming.runner import drain
 class Dashboard:
     """Everything on the screen, as small DataFrames that all refer to the same moment."""
 
-    tiles: DataFrame
+    readings: DataFrame
     trend: DataFrame
     alerts: DataFrame
     orders: DataFrame
     errors: DataFrame
 
+    @property
+    def tiles(self) -> DataFrame:
+        """The four tiles as numbers, in one row."""
+        return tile_numbers(self.readings)
+
+    @property
+    def captions(self) -> DataFrame:
+        """The four tiles as text, with their captions and the time of the refresh."""
+        return tile_texts(self.readings)
+
+    def screen(self) -> dict[str, DataFrame]:
+        """What a viewer sees, by heading."""
+        return {
+            "Tiles": self.captions,
+            "Order trend": self.trend,
+            "Recent alerts": self.alerts,
+            "Latest orders": self.orders,
+            "Latest errors": self.errors,
+        }
+
     def summary(self) -> DataFrame:
         """One row with the tiles and the number of rows in each panel."""
         sizes = {
@@ -44,30 +75,70 @@ class Dashboard:
 def refresh(warehouse: Warehouse, now: datetime | None = None) -> Dashboard:
     """Read the dashboard from the catalog as of ``now``, by default the clock.
 
-    In a live shop this opens only today's partitions, however much history the tables hold.
+    In a live shop this reads only the last minutes, however much history the tables hold.
     """
     now = whole_second(now or datetime.now(UTC))
-    since = (now - panels.TREND_PERIOD).date()
-    order_windows, user_windows, error_windows = (
-        _newest_days(warehouse, metric.table, since, needed=1) for metric in METRICS
-    )
-    orders, errors = (
-        _newest_days(warehouse, table, since, needed=panels.LATEST_ROWS)
-        for table in (ORDERS_PROCESSED, ERRORS_PROCESSED)
-    )
+    wanted = [(metric.table, instant(now - panels.TREND_PERIOD), 1) for metric in METRICS]
+    for table in (ORDERS_PROCESSED, ERRORS_PROCESSED):
+        wanted.append((table, instant(now - TILE_PERIOD), panels.LATEST_ROWS))
+    order_windows, user_windows, error_windows, orders, errors = _recent_rows(warehouse, wanted)
     return Dashboard(
-        tiles=all_tiles(order_windows, user_windows, error_windows, now),
+        readings=tile_readings(order_windows, user_windows, error_windows, now),
         trend=panels.trend_panel(order_windows, now),
-        alerts=panels.alert_panel(warehouse.read_days(ALERTS, since), now),
+        alerts=panels.alert_panel(_alerts(warehouse, instant(now - panels.ALERT_PERIOD)), now),
         orders=panels.order_panel(orders),
         errors=panels.error_panel(errors),
     )
 
 
-def _newest_days(warehouse: Warehouse, table: Table, since: date, needed: int) -> DataFrame:
-    """The rows from ``since`` on if they include the ``needed`` newest ones; else all rows."""
-    recent = warehouse.read_days(table, since)
-    return recent if len(recent.select().take(needed)) == needed else warehouse.read(table)
+def _recent_rows(warehouse: Warehouse, wanted: list[tuple[Table, Column, int]]) -> list[DataFrame]:
+    """For each ``(table, start, count)``: its rows from ``start`` on, or else its ``count`` newest.
+
+    One small job finds the tables that fall short. Only those are searched back, day by day.
+    """
+    opened = [(Timeline.of(warehouse, table), start, count) for table, start, count in wanted]
+    recent = [timeline.since(start) for timeline, start, _ in opened]
+    probes = union_all(
+        recent[number].select(F.lit(number).alias("number")).limit(count)
+        for number, (_, _, count) in enumerate(opened)
+    )
+    found = [number for (number,) in probes.collect()]
+    return [
+        recent[number] if found.count(number) == count else timeline.with_newest(count)
+        for number, (timeline, _, count) in enumerate(opened)
+    ]
+
+
+def _alerts(warehouse: Warehouse, start: Column) -> DataFrame:
+    """The streamed alerts, and those that only a backfill or an anomaly job has raised."""
+
+    def shown(table: Table) -> DataFrame:
+        recent = Timeline.of(warehouse, table).since(start)
+        return recent.select("alert_type", "description", "alert_timestamp")
+
+    streamed = shown(ALERTS)
+    added = filter(warehouse.has, (MERGED_ALERTS, ANOMALY_ALERTS))
+    return union_all([streamed, *(shown(table).exceptAll(streamed) for table in added)])
+
+
+def metric_overview(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
+    """The sizes and totals of the metric tables beside their tiles, to compare around a repair."""
+    orders, users, errors = (warehouse.read(metric.table) for metric in METRICS)
+    size = F.count("*")
+    totals = [
+        orders.agg(
+            size.alias("order_windows"),
+            sum_or_zero("orders_count").alias("all_orders"),
+            sum_or_zero("total_revenue").alias("all_revenue"),
+        ),
+        users.agg(size.alias("user_windows")),
+        errors.agg(size.alias("error_groups"), sum_or_zero("error_count").alias("all_errors")),
+    ]
+    return side_by_side([*totals, refresh(warehouse, now).tiles]).select(
+        *("order_windows", "user_windows", "error_groups"),
+        *("all_orders", "all_revenue", "all_errors"),
+        *("current_orders", "current_revenue", "current_errors"),
+    )
 
 
 def dashboard_refresh(
@@ -78,3 +149,16 @@ def dashboard_refresh(
     This takes the whole way from topics to screen, so it also serves as a test of a deployment.
     """
     return refresh(drain(start_monitor, spark, data, warehouse), now).summary()
+
+
+def dashboard_captions(
+    spark: SparkSession, data: str, warehouse: Warehouse | None = None, now: datetime = MESSAGES_END
+) -> DataFrame:
+    """Run the application, then show the captioned tiles at ``now`` and ten idle minutes later.
+
+    A tile reads 0 whether nothing happened or nothing arrived; the raw sum in its caption is NULL
+    only in the second case.
+    """
+    warehouse = drain(start_monitor, spark, data, warehouse)
+    texts = union_all(refresh(warehouse, moment).captions for moment in (now, now + 10 * MINUTE))
+    return texts.where(F.isnotnull("caption"))

@@ -16,7 +16,7 @@ from eventpulse.functions.money import money_text
 from eventpulse.operators.joins import side_by_side, union_all
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, METRICS, ORDER_METRIC, Metric
 from eventpulse.sample_week import EVENTS_END
-from eventpulse.sources.recorded import EventStore, read_events
+from eventpulse.sources.recorded import EventStore, read_timeline
 from eventpulse.sources.topics import CLICKS
 
 TILE_PERIOD = 5 * MINUTE
@@ -54,30 +54,63 @@ def user_tile(windows: DataFrame) -> DataFrame:
     return windows.agg(F.max("window_end").alias("window_end"), users.alias("current_users"))
 
 
-def all_tiles(
+def tile_readings(
     order_windows: DataFrame, user_windows: DataFrame, error_windows: DataFrame, now: datetime
 ) -> DataFrame:
-    """The four tiles and the ends of the newest windows in one row, reading each table once."""
+    """What the four tiles are made from, in one row. A raw sum is null without a recent window."""
     orders = order_windows.agg(
-        _shown("orders_count", now).alias("current_orders"),
-        _shown("total_revenue", now).alias("current_revenue"),
+        _recent_sum("orders_count", now).alias("raw_orders"),
+        _recent_sum("total_revenue", now).alias("raw_revenue"),
         F.max("window_end").alias("latest_order_window"),
     )
     errors = error_windows.agg(
-        _shown("error_count", now).alias("current_errors"),
+        _recent_sum("error_count", now).alias("raw_errors"),
         F.max("window_end").alias("latest_error_window"),
     )
-    return side_by_side([orders, user_tile(user_windows), errors]).select(
-        instant(tile_threshold(now)).alias("threshold"),
-        "current_orders",
-        "current_revenue",
+    clock = {"now": instant(whole_second(now)), "threshold": instant(tile_threshold(now))}
+    return side_by_side([orders, user_tile(user_windows), errors]).withColumns(clock)
+
+
+def tile_numbers(readings: DataFrame) -> DataFrame:
+    """The four tiles and the ends of the newest windows in one row."""
+    return readings.select(
+        "threshold",
+        F.zeroifnull("raw_orders").alias("current_orders"),
+        F.zeroifnull("raw_revenue").alias("current_revenue"),
         "current_users",
-        "current_errors",
+        F.zeroifnull("raw_errors").alias("current_errors"),
         "latest_order_window",
         "latest_error_window",
     )
 
 
+def tile_texts(readings: DataFrame) -> DataFrame:
+    """Each tile as it is shown. Its caption tells a stalled feed from a true 0."""
+
+    def tile(label: str, value: Column, caption: Column) -> Column:
+        texts = {"label": F.lit(label), "value_text": value, "caption": caption}
+        return F.struct(*(text.cast("string").alias(name) for name, text in texts.items()))
+
+    def caption(raw_sum: Column, latest_end: str) -> Column:
+        return F.format_string(
+            "Raw Sum: %s | Latest Win End: %s | Threshold: >%s",
+            F.coalesce(raw_sum.cast("string"), F.lit("NULL")),
+            _end_text(F.col(latest_end)),
+            date_time_text("threshold"),
+        )
+
+    orders, revenue, errors = map(F.col, ("raw_orders", "raw_revenue", "raw_errors"))
+    revenue_caption = caption(F.format_number(revenue, 2), "latest_order_window")
+    tiles = F.array(
+        tile("Orders (/5min)", F.zeroifnull(orders), caption(orders, "latest_order_window")),
+        tile("Revenue (/5min)", money_text(F.zeroifnull(revenue)), revenue_caption),
+        tile("Active Users (5min window)", F.col("current_users"), F.lit(None)),
+        tile("Errors (/5min)", F.zeroifnull(errors), caption(errors, "latest_error_window")),
+    )
+    last_updated = F.concat(date_time_text("now"), F.lit(" UTC"))
+    return readings.select(last_updated.alias("last_updated"), F.inline(tiles))
+
+
 def _sum_tile(
     windows: DataFrame, measure: str, name: str, now: datetime, *captions: Column
 ) -> DataFrame:
@@ -99,7 +132,11 @@ def _shown(measure: str, now: datetime) -> Column:
 
 
 def _latest_end_text() -> Column:
-    return F.coalesce(date_time_text(F.max("window_end")), F.lit("N/A")).alias("latest_window_end")
+    return _end_text(F.max("window_end")).alias("latest_window_end")
+
+
+def _end_text(window_end: Column) -> Column:
+    return F.coalesce(date_time_text(window_end), F.lit("N/A"))
 
 
 def kpi_orders(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END) -> DataFrame:
@@ -119,7 +156,7 @@ def kpi_errors(spark: SparkSession, data: EventStore, now: datetime = EVENTS_END
 
 def kpi_active_users(spark: SparkSession, data: EventStore) -> DataFrame:
     """The active users tile, rebuilt from the newest closed window of the stored clicks."""
-    return user_tile(ACTIVE_USER_METRIC.newest_closed(read_events(spark, data, CLICKS)))
+    return user_tile(ACTIVE_USER_METRIC.newest_closed(read_timeline(spark, data, CLICKS)))
 
 
 def metrics_freshness(
@@ -131,7 +168,7 @@ def metrics_freshness(
     time means that a feed has stalled.
     """
     frontiers = union_all(
-        metric.frontier(read_events(spark, data, metric.topic)).select(
+        metric.frontier(read_timeline(spark, data, metric.topic)).select(
             F.lit(metric.table.name).alias("metric_table"), "*"
         )
         for metric in METRICS
@@ -143,4 +180,4 @@ def metrics_freshness(
 def _tile_windows(
     spark: SparkSession, data: EventStore, metric: Metric, now: datetime
 ) -> DataFrame:
-    return metric.newest_closed(read_events(spark, data, metric.topic), tile_threshold(now))
+    return metric.newest_closed(read_timeline(spark, data, metric.topic), tile_threshold(now))

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import DAY, utc_date
 from eventpulse.operators.windows import sliding_distinct
 from eventpulse.plans.metrics import ACTIVE_USER_METRIC, ERROR_METRIC, ORDER_METRIC, Metric
-from eventpulse.sources.recorded import EventStore, read_events, read_period
+from eventpulse.sources.recorded import EventStore, read_events, read_period, read_timeline
 from eventpulse.sources.tables import WINDOW_COLUMNS, Table, by_day
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.warehouse import Warehouse
 
 EXACT_ACTIVE_USERS = Table(
@@ -32,8 +34,7 @@ def order_windows_backfill(
     day: date | None = None,
 ) -> DataFrame:
     """Rebuild ``orders_revenue_per_minute``, late orders included, for one ``day`` or for all."""
-    windows = _recompute(spark, data, ORDER_METRIC, ORDER_METRIC.over, day)
-    return _store(warehouse, ORDER_METRIC.table, windows)
+    return _backfill(ORDER_METRIC, data, warehouse or Warehouse.scratch(spark), day)
 
 
 def error_windows_backfill(
@@ -43,8 +44,7 @@ def error_windows_backfill(
     day: date | None = None,
 ) -> DataFrame:
     """Rebuild ``errors_per_minute``, late errors included, for one ``day`` or for all."""
-    windows = _recompute(spark, data, ERROR_METRIC, ERROR_METRIC.over, day)
-    return _store(warehouse, ERROR_METRIC.table, windows, *ERROR_METRIC.keys)
+    return _backfill(ERROR_METRIC, data, warehouse or Warehouse.scratch(spark), day)
 
 
 def active_users_backfill(
@@ -57,11 +57,13 @@ def active_users_backfill(
 
     The windows are those of the live estimate, so the table can replace it or measure its error.
     """
-    windows = _recompute(spark, data, ACTIVE_USER_METRIC, exact_active_users, day)
-    return _store(warehouse, EXACT_ACTIVE_USERS, windows)
+    windows = recount(spark, data, ACTIVE_USER_METRIC, exact_active_users, day)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.upsert(EXACT_ACTIVE_USERS, windows, ["window_start"])
+    return warehouse.read(EXACT_ACTIVE_USERS)
 
 
-def _recompute(
+def recount(
     spark: SparkSession,
     data: EventStore,
     metric: Metric,
@@ -76,8 +78,19 @@ def _recompute(
     return compute(events).where(utc_date("window_start") == day)
 
 
-def _store(warehouse: Warehouse | None, table: Table, windows: DataFrame, *keys: str) -> DataFrame:
-    """Replace window by window: a rerun doubles nothing, and those of expired details survive."""
-    warehouse = warehouse or Warehouse.scratch(windows.sparkSession)
-    warehouse.upsert(table, windows, ["window_start", *keys])
-    return warehouse.read(table)
+def store_windows(
+    warehouse: Warehouse, metric: Metric, windows: DataFrame, events: Timeline
+) -> None:
+    """Replace window by window: a rerun doubles nothing, and those of expired details survive.
+
+    Where the metric is also streamed, windows that ``events`` leave open are left to the stream.
+    """
+    if warehouse.is_streamed(metric.table):
+        windows = windows.where(F.col("window_end") <= metric.last_closed_end(events))
+    warehouse.upsert(metric.table, windows, metric.table.key)
+
+
+def _backfill(metric: Metric, data: EventStore, warehouse: Warehouse, day: date | None) -> DataFrame:
+    windows = recount(warehouse.spark, data, metric, metric.over, day)
+    store_windows(warehouse, metric, windows, read_timeline(warehouse.spark, data, metric.topic))
+    return warehouse.read(metric.table)

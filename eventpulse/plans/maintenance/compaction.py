@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import sum_or_zero
@@ -36,11 +39,19 @@ def compact(
 
 def verify_copy(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Raise unless each partition of ``rows`` has the same count and checksum in ``table``."""
-    expected = _fingerprints(table, rows)
-    found = _fingerprints(table, warehouse.read(table, table.partitioning.is_in(expected)))
-    damaged = [str(value) for value in expected if found.get(value) != expected[value]]
+    damaged = differing_partitions(table, rows, partial(warehouse.read, table))
     if damaged:
-        raise CompactionError(f"{table.name} differs from its source in: {', '.join(damaged)}")
+        listed = ", ".join(map(str, damaged))
+        raise CompactionError(f"{table.name} differs from its source in: {listed}")
+
+
+def differing_partitions(
+    table: Table, rows: DataFrame, read_copy: Callable[[Column], DataFrame]
+) -> list:
+    """The partitions of ``rows`` whose content isn't that which ``read_copy`` returns for them."""
+    expected = _fingerprints(table, rows)
+    found = _fingerprints(table, read_copy(table.partitioning.is_in(expected)))
+    return [value for value in expected if found.get(value) != expected[value]]
 
 
 def _fingerprints(table: Table, rows: DataFrame) -> dict:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import instant
 from eventpulse.functions.columns import all_present
+from eventpulse.operators.joins import lookup
 from eventpulse.plans.alerts import fatal_alerts, is_fatal, stable_alert_id
+from eventpulse.plans.maintenance.compaction import differing_partitions
 from eventpulse.sample_week import FIRST_ALERT_LOAD_END
 from eventpulse.session import materialize
 from eventpulse.sources.recorded import EventStore, read_events, read_records
@@ -53,6 +55,24 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def copy_stored_orders(warehouse: Warehouse, details: DataFrame) -> None:
+    """Bring the ``stored`` rows up to date with ``details``, rewriting only the days that differ.
+
+    A replayed order gives way once the detail table has it too.
+    """
+    recovered, is_stored = warehouse.scan(RECOVERED_ORDERS), F.col("origin") == "stored"
+    stored = details.select(*ORDERS_PROCESSED.columns, F.lit("stored").alias("origin"))
+    if recovered.isEmpty():
+        warehouse.replace_partitions(RECOVERED_ORDERS, stored)
+    elif days := differing_partitions(ORDERS_PROCESSED, details, recovered.where(is_stored).where):
+        on_those_days = RECOVERED_ORDERS.partitioning.is_in(days)
+        stored = RECOVERED_ORDERS.rows_to_write(stored).where(on_those_days)
+        replayed = recovered.where(on_those_days & ~is_stored)
+        known = stored.select(*_ORDER_IDENTITY).distinct()
+        still_missing = materialize(lookup(replayed, known, _ORDER_IDENTITY, "left_anti"))
+        warehouse.replace_partitions(RECOVERED_ORDERS, stored.unionByName(still_missing))
+
+
 def replay_orders(warehouse: Warehouse, records: DataFrame) -> None:
     """Add the orders in the topic ``records`` that aren't stored, reading only their days."""
     replayed = first_deliveries(decode(records, ORDERS)).withColumn("origin", F.lit("replayed"))
@@ -86,8 +106,6 @@ def orders_replay_merge(
     rows from the replayed ones, and a second replay adds nothing.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if warehouse.read(RECOVERED_ORDERS).isEmpty():
-        stored = read_events(spark, data, ORDERS).withColumn("origin", F.lit("stored"))
-        warehouse.append(RECOVERED_ORDERS, stored)
+    copy_stored_orders(warehouse, read_events(spark, data, ORDERS))
     replay_orders(warehouse, read_records(spark, data, ORDERS))
     return warehouse.read(RECOVERED_ORDERS)

@@ -1,19 +1,28 @@
-"""Merging errors that arrived after their windows had closed into the stored error metrics."""
+"""Merging events that arrived after their windows had closed into the stored metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import micros, micros_between
-from eventpulse.operators.joins import lookup
+from eventpulse.functions.money import is_finite
+from eventpulse.operators.joins import lookup, union_all
 from eventpulse.operators.windows import sliding_totals
-from eventpulse.plans.metrics import ERROR_METRIC
+from eventpulse.plans.maintenance.backfill import recount, store_windows
+from eventpulse.plans.metrics import ERROR_METRIC, METRICS, Metric
 from eventpulse.session import materialize
-from eventpulse.sources.recorded import EventStore, read_records
+from eventpulse.sources.recorded import EventStore, read_records, read_timeline
 from eventpulse.sources.tables import ERROR_WINDOWS, Table
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.topics import ERRORS, decode
 from eventpulse.sources.warehouse import Warehouse
+from eventpulse.streaming.monitor import start_monitor
+from eventpulse.streaming.runner import drain
 
 REPAIRED_ERROR_WINDOWS = Table(
     "errors_per_minute_repaired",
@@ -68,11 +77,60 @@ def error_windows_late_repair(
     """Store the error windows of the punctual messages, then merge in the late ones.
 
     Errors are late above all during outages, when the counts matter most. ``action`` tells whether
-    the repair ``kept``, ``updated`` or ``inserted`` a row.
+    the repair ``kept``, ``updated`` or ``inserted`` a row. In a warehouse with a live error metric,
+    the changed rows go to that table too.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     messages = decode(read_records(spark, data, ERRORS), ERRORS, only=ERROR_METRIC.fields)
     counts = materialize(counts_by_lateness(messages))
     store_on_time(warehouse, counts.where("NOT is_late"))
     merge_late(warehouse, counts.where("is_late"))
-    return warehouse.read(REPAIRED_ERROR_WINDOWS)
+    repaired = warehouse.read(REPAIRED_ERROR_WINDOWS)
+    if warehouse.is_streamed(ERROR_WINDOWS):
+        changed = repaired.where(F.col("action") != "kept")
+        store_windows(warehouse, ERROR_METRIC, changed, Timeline(messages, "error_ts"))
+    return repaired
+
+
+def repair_metric(warehouse: Warehouse, metric: Metric, day: date | None = None) -> DataFrame:
+    """Recount the closed windows from the detail table; store and return those that were off."""
+    spark, table = warehouse.spark, metric.table
+    measures = [name for name in table.columns if name not in ("window_end", *table.key)]
+
+    def agrees(name: str) -> Column:
+        # Sums of money differ in their last bits with the order of addition.
+        new, old = F.col(name), F.col("written")[name]
+        return new.eqNullSafe(old) | (F.abs(new - old) < 1e-9 * (1 + F.abs(new))) & is_finite(new)
+
+    last_end = metric.last_closed_end(read_timeline(spark, warehouse, metric.topic))
+    closed = recount(spark, warehouse, metric, metric.over, day).where(F.col("window_end") <= last_end)
+    written = warehouse.read_days(table, day, day) if day else warehouse.read(table)
+    written = written.select(*table.key, F.struct(*measures).alias("written"))
+    is_right = reduce(operator.and_, map(agrees, measures), F.isnotnull("written"))
+    off = materialize(lookup(closed, written, table.key, "left").where(~is_right.eqNullSafe(True)))
+    if not off.isEmpty():
+        warehouse.upsert(table, off, table.key)
+    return off
+
+
+def live_metrics_repair(
+    spark: SparkSession,
+    data: str | Warehouse,
+    warehouse: Warehouse | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Correct the three live metric tables by their late events, for one ``day`` or for all.
+
+    The dashboard shows the corrections at its next refresh, and the streams needn't stop. Open
+    windows, details and alerts are left alone. Given a data folder, the application runs over it
+    first. The result counts the rows that were updated and inserted, so a second repair gives zeros.
+    """
+    live = data if isinstance(data, Warehouse) else drain(start_monitor, spark, data, warehouse)
+    return union_all(
+        repair_metric(live, metric, day).agg(
+            F.lit(metric.table.name).alias("metric_table"),
+            F.count("written").alias("updated_rows"),
+            F.count_if(F.isnull("written")).alias("inserted_rows"),
+        )
+        for metric in METRICS
+    )

@@ -89,11 +89,11 @@ def active_users_rollup(
     """Store hourly visitor sketches, and answer hours, days and weeks from that table.
 
     Distinct counts can't be added up, but their sketches can be merged. So no longer period ever
-    needs the clicks again.
+    needs the clicks again. A load replaces the hours that it covers and leaves the others.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     sketches = hourly_sketches(read_events(spark, data, CLICKS))
-    warehouse.replace_partitions(VISITOR_SKETCHES, sketches)
+    warehouse.upsert(VISITOR_SKETCHES, sketches, ["hour_start"])
     return users_by_period(warehouse.read(VISITOR_SKETCHES))
 
 

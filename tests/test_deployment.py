@@ -8,7 +8,7 @@ import pytest
 
 from eventpulse.cli import main
 from eventpulse.jobs import JOBS, STREAMS
-from eventpulse.session import materialize, shared_folder
+from eventpulse.session import LOCAL_DISK_CONF, materialize, shared_folder
 from eventpulse.settings import Settings
 from eventpulse.sources.brokers import changes_from_records, records_from_kafka
 from eventpulse.sources.tables import ALERTS
@@ -80,6 +80,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_job_on_the_command_line_frees_only_its_own_intermediate_files(spark, awkward):
+    earlier = materialize(spark.range(3))
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "eventpulse")
+    before = set(scratch.iterdir())
+    assert main(["run", "order_status_history", "--data", awkward]) == 0
+    assert set(scratch.iterdir()) == before
+    assert earlier.count() == 3
+
+
+def test_the_checkpoint_writer_changes_only_on_request():
+    assert Settings().spark_conf(environment={}) == {}
+    assert Settings(local_disk=True).spark_conf(environment={}) == LOCAL_DISK_CONF
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -131,6 +145,9 @@ def test_publish_stream_and_report_from_the_command_line(spark, folder, tmp_path
 
     shown = run("dashboard", "--now", "2025-03-10T12:00")
     assert "$1,234.50" in shown and "Fatal error in service: till - down" in shown
+    assert "2025-03-10 12:00:00 UTC" in shown and "Active Users (5min window)" in shown
+    assert "Raw Sum: NULL | Latest Win End: N/A | Threshold: >2025-03-10 11:55:00" in shown
+    assert "net_revenue_hours" in run("run", "stream_progress_report")
     run("run", "kpi_revenue", "now=2025-03-10T13:00+01:00", "--output", str(tmp_path / "tile"))
     [tile] = records(spark.read.parquet(str(tmp_path / "tile")))
     assert tile["revenue_text"] == "$2,469.00"

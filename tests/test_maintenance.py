@@ -15,10 +15,15 @@ from eventpulse.plans.maintenance.compaction import (
     clicks_compact_by_day,
     verify_copy,
 )
-from eventpulse.plans.maintenance.merges import alerts_backfill_merge
+from eventpulse.plans.maintenance.merges import (
+    RECOVERED_ORDERS,
+    alerts_backfill_merge,
+    orders_replay_merge,
+)
 from eventpulse.plans.maintenance.publish import events_publish
+from eventpulse.plans.traffic.audience import active_users_rollup
 from eventpulse.sources.recorded import read_events, read_incidents, read_records
-from eventpulse.sources.tables import ERRORS_PROCESSED, INCIDENTS, ORDER_WINDOWS
+from eventpulse.sources.tables import ERRORS_PROCESSED, INCIDENTS
 from eventpulse.sources.topics import CLICKS, ERRORS
 from eventpulse.streaming.ingest import errors_ingest, orders_ingest, start_archive
 from eventpulse.streaming.runner import drain
@@ -78,10 +83,39 @@ def test_audits_give_the_same_result_from_a_warehouse(spark, awkward, warehouse)
         assert_same(JOBS[name](spark, warehouse), defined(name, awkward))
 
 
-def test_a_batch_job_refuses_a_folder_that_a_stream_owns(spark, empty, warehouse):
-    order_windows_stream(spark, empty, warehouse)
-    with pytest.raises(ValueError, match=ORDER_WINDOWS.name):
-        order_windows_backfill(spark, empty, warehouse)
+def test_a_second_load_of_sketches_keeps_the_other_hours_of_its_day(spark, folder, warehouse):
+    later = DataFolder(Path(folder.path).with_name("later"))
+    folder.add("click_events", [click(at(f"0{hour}:00"), user_id=str(hour)) for hour in range(5)])
+    later.add("click_events", [click(at("05:00"))])
+    active_users_rollup(spark, folder.path, warehouse)
+    periods = active_users_rollup(spark, later.path, warehouse).where("grain <> 'hour'")
+    assert rows(periods, "grain", "users_approx") == [("day", 6), ("week", 6)]
+
+
+def test_a_second_recovery_starts_from_the_orders_stored_by_then(spark, folder, warehouse):
+    first, second, third, fourth = (order(at("01:00"), order_id=name) for name in "1234")
+    folder.add("order_events", [first, order(at("01:00", 8), order_id="0")])
+    folder.send("order", first, second, third)
+    orders_replay_merge(spark, folder.path, warehouse)
+    folder.add("order_events", [second, fourth])
+    assert dict(rows(orders_replay_merge(spark, folder.path, warehouse), "order_id", "origin")) == {
+        **dict.fromkeys("0124", "stored"),
+        "3": "replayed",
+    }
+    assert warehouse.read(RECOVERED_ORDERS).count() == 5
+
+
+def test_a_batch_job_cannot_append_to_a_folder_that_a_stream_owns(spark, empty, warehouse):
+    with pytest.raises(ValueError, match=ERRORS_PROCESSED.name):
+        warehouse.append(ERRORS_PROCESSED, errors_ingest(spark, empty, warehouse))
+
+
+def test_a_backfill_corrects_the_closed_windows_of_a_live_table(spark, folder, warehouse):
+    folder.send("order", order(at("01:00")), order(at("02:00")))
+    order_windows_stream(spark, folder.path, warehouse)
+    folder.add("order_events", [order(at("01:00"))] * 3 + [order(at("02:00"))])
+    windows = order_windows_backfill(spark, folder.path, warehouse)
+    assert rows(windows, "window_end", "orders_count") == [(at("01:00:30"), 3), (at("01:01"), 3)]
 
 
 def test_merged_alerts_have_distinct_ids_that_any_run_repeats(spark, any_data):
