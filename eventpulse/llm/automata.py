@@ -90,7 +90,9 @@ def infer_automaton(
     kept = {root: 0}
     while frontier := list(_frontier(kept, min_visits)):
         parent, symbol, state = max(frontier, key=lambda edge: edge[2].counts.total())
-        compatible = [other for other in kept if _compatible(other, state, significance, min_visits)]
+        compatible = [
+            other for other in kept if _compatible(other, state, significance, min_visits)
+        ]
         if compatible:
             target = parent.children[symbol] = max(compatible, key=lambda other: _fit(other, state))
             for rest in state.rests:

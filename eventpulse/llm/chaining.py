@@ -84,8 +84,8 @@ def chain_scores(
     """Return the score of the best chain that ends with each run, and the run before, or -1.
 
     The cost of a gap is a term of the run before it plus a term of the run after it. So the best
-    predecessor is a maximum over the runs that have ended in both texts: a sweep along the text adds
-    them to a Fenwick tree that is indexed by where they end in the source.
+    predecessor is a maximum over the runs that have ended in both texts: a sweep along the text
+    adds them to a Fenwick tree that is indexed by where they end in the source.
     """
     source_ends = sorted({run[-1][1] for run in runs})
     ended = FenwickMax(len(source_ends), (-math.inf, -1))
@@ -96,7 +96,9 @@ def chain_scores(
         while runs[unended[-1]][-1][0] < position:
             done = unended.pop()
             end = runs[done][-1]
-            ended.raise_to(bisect_left(source_ends, end[1]), (scores[done] + gap_cost * sum(end), done))
+            ended.raise_to(
+                bisect_left(source_ends, end[1]), (scores[done] + gap_cost * sum(end), done)
+            )
         best, before = ended.before(bisect_left(source_ends, source_position))
         gain = best - gap_cost * (position + source_position)
         scores.append(run[-1][0] - position + seed_length + max(gain, 0))
@@ -126,7 +128,12 @@ def align_chain(
 
 
 def _extend(
-    words: Sequence[int], source: Sequence[int], at: int, source_at: int, step: int, edit_cost: float
+    words: Sequence[int],
+    source: Sequence[int],
+    at: int,
+    source_at: int,
+    step: int,
+    edit_cost: float,
 ) -> tuple[int, int, int]:
     """Return the words of either text and the edits in the best alignment that starts here.
 
@@ -145,7 +152,8 @@ def _extend(
             if (score := min(reach, reach + shift) - cost) > best_score:
                 best, best_score = (reach, reach + shift, edits), score
             if reach < limit:
-                for moved, further in ((shift - 1, reach + 1), (shift, reach + 1), (shift + 1, reach)):
+                edited = ((shift - 1, reach + 1), (shift, reach + 1), (shift + 1, reach))
+                for moved, further in edited:
                     if further > following.get(moved, -1):
                         following[moved] = further
         front, edits, cost = following, edits + 1, cost + edit_cost

@@ -3,8 +3,8 @@
 An item that may have ``k`` edits is split into ``k + 1`` pieces, one of which any match must hold
 unchanged. One automaton finds all pieces in one pass, and Myers's bit-parallel edit distance checks
 the hits. It does so in two steps (Navarro and Baeza-Yates, 1999): if pieces are grouped, some group
-of ``g`` pieces has fewer than ``g`` edits, and a group that fits one machine word can be checked for
-all hits side by side. Only the hits that pass are checked against their whole item.
+of ``g`` pieces has fewer than ``g`` edits, and a group that fits one machine word can be checked
+for all hits side by side. Only the hits that pass are checked against their whole item.
 """
 
 from __future__ import annotations
@@ -36,18 +36,19 @@ _HITS_AT_ONCE = 1 << 13
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Return ``doc_id``, ``contaminated`` and the ``matches`` (item and edit distance) of each row.
 
-    Reads ``doc_id`` and ``text`` of ``docs``, and ``item_id`` and ``text`` of ``benchmark``. Both are
-    lower-cased and their white space is collapsed. An item matches if some substring of the document
-    is within ``floor(error_rate * length)`` edits of it. Items under ``min_chars``, null ones
-    included, would match by chance and are ignored; repeated items count once. A null text matches
-    nothing. The benchmark is sent to the tasks in blocks of about ``block_chars``, one pass each.
+    Reads ``doc_id`` and ``text`` of ``docs``, and ``item_id`` and ``text`` of ``benchmark``. Both
+    are lower-cased and their white space is collapsed. An item matches if some substring of the
+    document is within ``floor(error_rate * length)`` edits of it. Items under ``min_chars``, null
+    ones included, would match by chance and are ignored; repeated items count once. A null text
+    matches nothing. The benchmark is sent to the tasks in blocks of about ``block_chars``, one pass
+    each.
     """
     found = _with_matches(docs.select("doc_id", "text"), benchmark, **options)
     return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Keep the rows of ``docs``, with all their columns, that ``find_contamination`` finds clean."""
+    """Keep the whole rows of ``docs`` that ``find_contamination`` finds clean."""
     return _with_matches(docs, benchmark, **options).where(F.size("matches") == 0).select("row.*")
 
 
@@ -75,10 +76,11 @@ def _with_matches(
 
 
 def myers_distances(columns: Iterable, length, ones) -> Iterator:
-    """After each character of a text, the least edit distance of a pattern to a substring ending there.
+    """For each character of a text, a pattern's least edit distance to a substring ending there.
 
-    ``columns`` gives for each character the bits of the pattern positions that hold it; ``ones`` has
-    all ``length`` bits set. They may be integers of any size, or unsigned arrays of many searches.
+    ``columns`` gives for each character the bits of the pattern positions that hold it; ``ones``
+    has all ``length`` bits set. They may be integers of any size, or unsigned arrays of many
+    searches.
     """
     rising, falling, distance, last = ones, 0, length, length - 1
     for equal in columns:
@@ -158,7 +160,7 @@ class Matcher:
         return pa.array(matches, _ARROW_MATCHES)
 
     def _plausible_hits(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """For each piece whose group matches too: its end in ``text``, its item and its end there."""
+        """For each piece whose group matches too: its end in ``text``, its item, its end there."""
         if not self._items:
             return
         classes = (np.frombuffer(text.encode("utf-32-le"), np.int32) % _CLASSES).astype(np.uint8)
@@ -166,7 +168,8 @@ class Matcher:
         for first in range(0, len(hits), _HITS_AT_ONCE):
             last, piece = hits[first : first + _HITS_AT_ONCE].T
             hit, use = expand(self._use_bounds[piece + 1] - self._use_bounds[piece])
-            item, piece_end, group, behind, budget = self._uses[self._use_bounds[piece[hit]] + use].T
+            use += self._use_bounds[piece[hit]]
+            item, piece_end, group, behind, budget = self._uses[use].T
             end, lengths = last[hit] + 1, self._group_lengths[group]
             start, row = end - behind - budget, group * _CLASSES
             columns = (

@@ -67,9 +67,8 @@ def remove_exact_repeats(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data")
     )
     spans = materialize(_repeated_spans(texts, min_bytes, shard_occurrences))
-    return texts.join(spans, "id", "left").mapInArrow(
-        _cut_spans, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    )
+    schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+    return texts.join(spans, "id", "left").mapInArrow(_cut_spans, schema)
 
 
 def _repeated_spans(texts: DataFrame, window: int, shard_occurrences: int) -> DataFrame:
@@ -121,9 +120,8 @@ def _deal(texts: DataFrame, window: int, anchor_bytes: int, most: int | None) ->
     route = F.struct("start", "size", "shard", "crowded")
     routes = runs.join(shards, "anchor").groupBy("id").agg(F.collect_list(route).alias("routes"))
     routes = materialize(routes.withColumn("routes", F.sort_array("routes")))
-    pieces = texts.join(routes, "id").mapInArrow(
-        cut_pieces, f"id {id_type}, offset long, shard long, crowded boolean, copies long, data binary"
-    )
+    schema = f"id {id_type}, offset long, shard long, crowded boolean, copies long, data binary"
+    pieces = texts.join(routes, "id").mapInArrow(cut_pieces, schema)
     return materialize(pieces.withColumn("piece", F.unhex(F.sha2("data", 256))))
 
 
@@ -158,7 +156,7 @@ def _anchor_runs(chunk: pa.RecordBatch, hasher: Hasher, window: int, anchor_byte
 
 
 def _cut_pieces(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Join adjacent runs with one shard into pieces; crowded ones stay short, so that many agree."""
+    """Join adjacent runs with one shard into pieces; crowded ones stay short, so many agree."""
     (starts, sizes, shards, crowded), bounds = flat_fields(chunk["routes"])
     text, ends = expand(np.diff(bounds))[0], starts + sizes
     begins = changes(text, shards, crowded, starts // BLOCK_WINDOWS) | crowded

@@ -47,7 +47,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts += [(license, f"SPDX-License-Identifier: {license}") for license in names]
     for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=str):
         license = file.name.removesuffix(".txt").removesuffix("_header")
-        titles = product(("", "The "), names.get(license, ()), (" License", f" License ({license})"))
+        titles = product(
+            ("", "The "), names.get(license, ()), (" License", f" License ({license})")
+        )
         body = file.read_text(encoding="utf-8")
         texts += [(license, f"{''.join(title)}\n\n{body}") for title in ("", *titles)]
 
@@ -78,4 +80,5 @@ def _all_names() -> dict[str, tuple[str, ...]]:
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     """Build from literals, since ``createDataFrame`` on a list would run Python in the tasks."""
     licenses, texts = (F.lit(list(column)) for column in zip(*rows))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")
+    entries = F.inline(F.arrays_zip(licenses, texts))
+    return spark.range(1, numPartitions=1).select(entries).toDF("license", "text")

@@ -44,7 +44,8 @@ _COPYRIGHT = (
 )
 _NUMBERING = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h(?=\h*+\p{L})"
 
-# Catalogs of up to this many digests, about 10 MB, are sent to every task; larger ones are shuffled.
+# Catalogs of up to this many digests, about 10 MB, are sent to every task; larger ones are
+# shuffled.
 _BROADCAST_DIGESTS = 100_000
 
 
@@ -64,14 +65,14 @@ def _digest(lines: Column) -> Column:
 
 
 def identify_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Look up each entire text in ``catalog`` (``license, text``), and each paragraph and line of it.
+    """Look up each entire text, and each paragraph and line, in ``catalog`` (``license, text``).
 
     Reads ``doc_id`` and ``text``. Returns per ``doc_id`` the canonical ``digest`` of its text, the
     ``license`` that the entire text is, or null, and the sorted ``licenses`` that it or any of its
     paragraphs or lines is.
 
-    A null text is empty and has no licence. Rows that share a ``doc_id``, or have none, give one row
-    with all their licences and their least digest. Catalog rows with a null or blank field are
+    A null text is empty and has no licence. Rows that share a ``doc_id``, or have none, give one
+    row with all their licences and their least digest. Catalog rows with a null or blank field are
     ignored; of licences with one text, the first by name counts.
     """
     entries = catalog.select("license", canonical_lines(F.col("text")).alias("lines")).dropna()

@@ -1,8 +1,8 @@
 """Pack tokenized documents into sequences of several context sizes, and those into balanced steps.
 
-This follows hierarchical balance packing (Yao et al., 2025). Short documents don't pay for attention
-over a long window, and the devices of one training step get about the same work. Each task packs
-what it reads, a bounded pool at a time, so no token is ever shuffled.
+This follows hierarchical balance packing (Yao et al., 2025). Short documents don't pay for
+attention over a long window, and the devices of one training step get about the same work. Each
+task packs what it reads, a bounded pool at a time, so no token is ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched, count, groupby
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventpulse.llm.batches import Batches, chunks
@@ -39,6 +39,8 @@ _PIECES = pa.schema(
     }
 )
 _LENGTH = attrgetter("length")
+# However short, a document in a pool takes the memory of about this many tokens.
+_DOCUMENT_OVERHEAD = 48
 
 
 class Piece(NamedTuple):
@@ -79,11 +81,11 @@ def pack_documents(
     Reads ``doc_id`` and ``text``. A document is its token ids and then ``end_id``; a null text is
     empty. Every row is packed, also repeated ones and those without an id.
 
-    A piece has ``doc_id``, ``start`` and ``length`` within its ``doc_tokens`` ids, and those ``ids``
-    as little-endian 32-bit integers. It lies at ``offset`` in ``sequence_id``, whose ``context`` is
-    one of ``tiers``. All sequences are exactly full but the last of each input partition. The
-    sequences of one ``step_id`` have one context and give each ``device`` the longest tier's worth
-    of tokens; a partition's last step of each tier may be short.
+    A piece has ``doc_id``, ``start`` and ``length`` within its ``doc_tokens`` ids, and those
+    ``ids`` as little-endian 32-bit integers. It lies at ``offset`` in ``sequence_id``, whose
+    ``context`` is one of ``tiers``. All sequences are exactly full but the last of each input
+    partition. The sequences of one ``step_id`` have one context and give each ``device`` the
+    longest tier's worth of tokens; a partition's last step of each tier may be short.
     """
     tiers = sorted(tiers)
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -101,12 +103,13 @@ def pack_documents(
                 yield Piece(doc_id, ids + end, 0, len(ids) // ID_BYTES + 1)
 
     def pack(batches: Batches) -> Batches:
-        first_id = TaskContext.get().partitionId() << 32
-        steps = plan_steps(documents(batches), tiers, devices, pool_tokens)
-        for rows in batched(_rows(steps, devices, first_id), 1024):
-            yield pa.record_batch(list(zip(*rows)), _PIECES)
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            steps = plan_steps(documents(own), tiers, devices, pool_tokens)
+            for rows in batched(_rows(steps, devices, first_id=partition << 32), 1024):
+                yield pa.record_batch(list(zip(*rows)), _PIECES)
 
-    return texts_of(docs).mapInArrow(pack, from_arrow_schema(_PIECES))
+    texts = texts_of(docs).withColumn("partition", F.spark_partition_id())
+    return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def plan_steps(
@@ -132,7 +135,7 @@ def _pack_pools(
     pool, tokens = [], 0
     for document in documents:
         pool.append(document)
-        if (tokens := tokens + document.length) >= pool_tokens:
+        if (tokens := tokens + document.length + _DOCUMENT_OVERHEAD) >= pool_tokens:
             *full, last = fill_windows(pool, tiers)
             yield full
             pool, tokens = last.pieces, 0

@@ -4,8 +4,8 @@
 2. Each shared seed is joined with its first occurrence, which is linear however often it recurs.
 3. A document's matches are chained per source. Only the blocks of the source around a chain travel
    to the document, where the two are aligned.
-4. A passage whose every seed was first used elsewhere, such as a collage of common lines, matches no
-   one source. Stretches of such seeds are compared by all their full-length k-mers instead.
+4. A passage whose every seed was first used elsewhere, such as a collage of common lines, matches
+   no one source. Stretches of such seeds are compared by all their full-length k-mers instead.
 """
 
 from __future__ import annotations
@@ -92,7 +92,9 @@ def remove_shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     texts = one_per_key(texts_of(docs), "doc_id")
     chained = materialize(_chain(_match_first(materialize(_seeds(texts, rules))), rules))
-    aligned = materialize(_align(texts, chained, materialize(_source_blocks(texts, chained)), rules))
+    aligned = materialize(
+        _align(texts, chained, materialize(_source_blocks(texts, chained)), rules)
+    )
 
     collages = _match_first(aligned.select("doc_id", F.inline("open")))
     found = aligned.select("doc_id", "passages").join(collages, "doc_id", "left")
@@ -120,7 +122,9 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
             least = sliding(np.minimum, grams, width)
             if len(least):
                 least = least * (text[: len(least)] == text[-len(least) :])
-                chosen = np.flatnonzero(sliding(np.maximum, np.pad(least, width - 1), width) == grams)
+                chosen = np.flatnonzero(
+                    sliding(np.maximum, np.pad(least, width - 1), width) == grams
+                )
                 yield pa.record_batch(
                     {
                         "doc_id": chunk["doc_id"].take(text[chosen]),
@@ -162,7 +166,9 @@ def _chain(matches: DataFrame, rules: PassageRules) -> DataFrame:
             rows = defaultdict(lambda: {"stretches": [], "chains": []})
             for stretch in np.flatnonzero(end - start >= rules.min_words):
                 own, part = int(doc_id[first[stretch]]), slice(first[stretch], stop[stretch])
-                listed = zip(position[part].tolist(), source_id[part].tolist(), origin[part].tolist())
+                listed = zip(
+                    position[part].tolist(), source_id[part].tolist(), origin[part].tolist()
+                )
                 rows[own]["stretches"].append((start[stretch], end[stretch]))
                 rows[own]["chains"] += _chains((m for m in listed if m[1] != own), rules)
             listed = [{"doc_id": own, **row} for own, row in rows.items()]
@@ -222,7 +228,9 @@ def _align(texts: DataFrame, chained: DataFrame, blocks: DataFrame, rules: Passa
             rows = chunk.drop_columns("text").to_pylist()
             for row, hashes in zip(rows, np.split(words.hashes, words.bounds[1:-1])):
                 row["passages"] = _outermost(_passages(row, hashes, rules))
-                row["open"] = _open_grams(row, hasher.grams(hashes, rules.min_words), rules.min_words)
+                row["open"] = _open_grams(
+                    row, hasher.grams(hashes, rules.min_words), rules.min_words
+                )
             yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
 
     gathered = texts.join(chained, "doc_id").join(blocks, "doc_id", "left")

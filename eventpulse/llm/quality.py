@@ -1,8 +1,9 @@
 """Score text quality without any hand-made label.
 
-Simple rules vote on each document, and often abstain or err. Expectation-maximization finds out from
-their agreements how far each is to be trusted (Dawid and Skene, 1979). The resulting probabilities
-train a linear scorer on hashed features, which also judges the documents that the rules disagree on.
+Simple rules vote on each document, and often abstain or err. Expectation-maximization finds out
+from their agreements how far each is to be trusted (Dawid and Skene, 1979). The resulting
+probabilities train a linear scorer on hashed features, which also judges the documents that the
+rules disagree on.
 """
 
 from __future__ import annotations
@@ -94,14 +95,14 @@ LABELLERS: dict[str, Labeller] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``chances[rule, quality, vote + 1]``: how each rule votes on bad (0) and on good (1) texts."""
+    """``chances[rule, quality, vote + 1]``: how each rule votes on bad (0) and good (1) texts."""
 
     good_share: float
     chances: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Estimate from the distinct rows of votes and their counts, starting from a majority vote."""
+        """Estimate from the distinct rows of votes and their counts, starting from a majority."""
         cast = (votes[:, :, None] == np.arange(-1, 2)).astype(float)
         good = sigmoid(2.0 * votes.sum(axis=1))
         for _ in range(200):
@@ -116,10 +117,15 @@ class LabelModel:
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a text with each row of votes is good."""
+        """The probability that a text with each row of votes is good.
+
+        A text that no rule objects to is good. Without that anchor, a corpus free of junk would
+        still be split into two classes, such as its long and its short texts.
+        """
         evidence = np.log(self.chances[:, 1] / self.chances[:, 0])
         prior = np.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1))
+        log_odds = prior + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1)
+        return np.where((votes < 0).any(axis=1), sigmoid(log_odds), 1.0)
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -154,8 +160,8 @@ def hashed_features(signals: Signals, size: int) -> np.ndarray:
     """Hash each word, its shape, its length and its novelty; return the roots of their shares."""
     novelty = signals.known + 2 * signals.echoed + 4 * signals.stuttered
     kinds = (signals.words.hashes, signals.shapes, np.minimum(signals.lengths, 20), novelty)
-    rows = signals.text * size
-    cells = [rows + ((mix(kind, salt) >> 32) * size >> 32).view(np.int64) for salt, kind in enumerate(kinds)]
+    slots = ((mix(kind, salt) >> 32) * size >> 32 for salt, kind in enumerate(kinds))
+    cells = [signals.text * size + slot.view(np.int64) for slot in slots]
     counts = np.bincount(np.concatenate(cells), minlength=len(signals.counts) * size)
     shares = counts.reshape(-1, size) / np.maximum(signals.counts, 1)[:, None]
     return np.sqrt(shares, dtype=np.float32)
@@ -211,4 +217,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or blank text scores 0.
     """
-    return docs.select("doc_id", model.score().alias("score")).withColumn("keep", F.col("score") >= 0.5)
+    scored = docs.select("doc_id", model.score().alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)

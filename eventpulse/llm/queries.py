@@ -67,7 +67,7 @@ def document_toxicity(spark: SparkSession, data: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` for contexts up to 4096, with the tokenizer in ``$TOKENIZER_DIR`` by default."""
+    """Pack ``docs`` for contexts up to 4096. The tokenizer is in ``$TOKENIZER_DIR`` by default."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(docs, file, END_OF_DOCUMENT)
 

@@ -1,8 +1,8 @@
 """Find credentials by patterns, and by formats inferred from credentials that are already known.
 
 Patterns need a telling context, such as ``token = ...``. What they find serves as labelled examples
-from which one probabilistic automaton per kind is inferred. Every other long token is then scored by
-how much likelier it is in such a format than as ordinary text, which finds bare credentials too.
+from which one probabilistic automaton per kind is inferred. Every other long token is then scored
+by how much likelier it is in such a format than as ordinary text, which finds bare credentials too.
 """
 
 from __future__ import annotations
@@ -23,16 +23,10 @@ from eventpulse.llm.batches import Batches, chunks, merge_spans, outside
 from eventpulse.llm.corpus import bounded_sample, per_text, whole_text
 from eventpulse.session import materialize
 
+_ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Each kind's pattern, the group that holds the credential itself, and the least length of that.
 PATTERNS = {
-    "assign": (
-        re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-            re.IGNORECASE | re.ASCII,
-        ),
-        2,
-        8,
-    ),
+    "assign": (re.compile(_ASSIGN, re.IGNORECASE | re.ASCII), 2, 8),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f][0-9a-f]{31,}"), 0, 32),
 }
@@ -41,7 +35,9 @@ _TOKEN = r"\A[A-Za-z0-9+/_.=-]+\z"
 
 _SPANS = "array<struct<kind:string,start:long,end:long,log_odds:double>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}
+    )
 )
 _EXAMPLES = pa.schema({"secret": pa.bool_(), "kind": pa.string(), "value": pa.string()})
 

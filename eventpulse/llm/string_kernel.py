@@ -28,8 +28,8 @@ _WORDS_AT_ONCE = 4096
 class SubsequenceKernel:
     """Counts subsequences of ``shortest`` to ``longest`` characters, word edges included.
 
-    One that skips ``n`` characters, at most ``max_skipped``, counts ``decay ** n``. Images are scaled
-    by word length, so that a word without repeated subsequences has norm 1.
+    One that skips ``n`` characters, at most ``max_skipped``, counts ``decay ** n``. Images are
+    scaled by word length, so that a word without repeated subsequences has norm 1.
     """
 
     shortest: int = 3
@@ -40,30 +40,37 @@ class SubsequenceKernel:
     def images(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of equally long words: their rows, their hashed subsequences and the weights.
 
-        The subsequences form a matrix with a column for each word, and a weight for each of its rows.
+        The subsequences form a matrix with a column for each word, and a weight for each of its
+        rows.
         """
-        codes = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer(
+            flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32
+        )
         lengths = pc.utf8_length(words).to_numpy()
         starts = offsets_of(lengths)
         for length in np.unique(lengths[lengths + 2 >= self.shortest]):
             alike = np.flatnonzero(lengths == length)
             for rows in np.array_split(alike, math.ceil(len(alike) / _WORDS_AT_ONCE)):
                 letters = codes[starts[rows] + np.arange(length)[:, None]]
-                yield rows, *self._subsequences(np.pad(letters, ((1, 1), (0, 0)), constant_values=_EDGE))
+                framed = np.pad(letters, ((1, 1), (0, 0)), constant_values=_EDGE)
+                yield rows, *self._subsequences(framed)
 
     def _subsequences(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         letters = letters * _MULTIPLIER
         letters ^= letters >> 15
         growing, slots, weights = [(letters * _MULTIPLIER, 0)], [], []
         for size in range(2, self.longest + 1):
+            ahead = letters[size - 1 :]
             growing = [
-                ((hashes[: -1 - skip] ^ letters[size - 1 + skipped + skip :]) * _MULTIPLIER, skipped + skip)
+                ((hashes[: -1 - skip] ^ ahead[skipped + skip :]) * _MULTIPLIER, skipped + skip)
                 for hashes, skipped in growing
                 for skip in range(self.max_skipped - skipped + 1)
             ]
             if size >= self.shortest:
                 slots += [hashes >> (32 - _SLOT_BITS) for hashes, _ in growing]
-                weights += [np.full(len(hashes), self.decay**skipped) for hashes, skipped in growing]
+                weights += [
+                    np.full(len(hashes), self.decay**skipped) for hashes, skipped in growing
+                ]
         weights = np.concatenate(weights)
         return np.vstack(slots), (weights / np.linalg.norm(weights)).astype(np.float32)
 
@@ -109,7 +116,7 @@ class KernelMachine:
         signs: np.ndarray,
         costs: np.ndarray,
     ) -> KernelMachine:
-        """Map ``words`` onto the span of the landmarks (Williams and Seeger, 2001) and separate them."""
+        """Separate ``words`` within the span of the landmarks (Williams and Seeger, 2001)."""
         points = pa.array(landmarks)
         values, vectors = np.linalg.eigh(kernel.matrix(points, points))
         projection = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])

@@ -1,9 +1,10 @@
 """Exact top-k inner-product search, pruned by segment statistics at several resolutions.
 
 Cut two vectors into segments of ``n`` components. Their squared distance is at least the sum over
-segments of ``n * ((mean - mean') ** 2 + (deviation - deviation') ** 2)`` (Hwang, Han and Ahn, 2012),
-and the bound tightens as segments shrink. A candidate is dropped once that distance is too great
-for its inner product to reach the query's k-th best so far. Only survivors are scored exactly.
+segments of ``n * ((mean - mean') ** 2 + (deviation - deviation') ** 2)`` (Hwang, Han and Ahn,
+2012), and the bound tightens as segments shrink. A candidate is dropped once that distance is too
+great for its inner product to reach the query's k-th best so far. Only survivors are scored
+exactly.
 
 Queries and candidates are both dealt into blocks of bounded size, so neither side is broadcast.
 """
@@ -77,7 +78,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Return scaled segment means and deviations: points as long as the vectors, but no farther apart."""
+    """Return scaled segment means and deviations: as long as the vectors, but no farther apart."""
     segments = vectors.reshape(len(vectors), vectors.shape[1] // length, length)
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 

@@ -91,8 +91,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on sentences or documents with ``text`` and ``toxic``, such as a ``labelled_sample``.
 
-    The machine sees at most ``landmarks / 2`` toxic and ``clean_words`` clean words. Copies of a text
-    count once, and rows without a label not at all. Without toxic examples, nothing scores as toxic.
+    The machine sees at most ``landmarks / 2`` toxic and ``clean_words`` clean words. Copies of a
+    text count once, and rows without a label not at all. Without toxic examples, nothing scores as
+    toxic.
     """
     labelled = labelled.select(whole_text(), (F.col("toxic").cast("int") > 0).alias("toxic"))
     labelled = materialize(labelled.dropna().groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -192,7 +193,9 @@ def _named_words(labelled: DataFrame, vocabulary: DataFrame, most: int) -> dict[
     def list_words(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             words, word, text = _uses(chunk["text"])
-            yield pa.record_batch({"text_id": chunk["text_id"].take(text), "word": words.take(word)})
+            yield pa.record_batch(
+                {"text_id": chunk["text_id"].take(text), "word": words.take(word)}
+            )
 
     texts = labelled.where("toxic").select(F.xxhash64("text").alias("text_id"), "text")
     suspects = _evidence(vocabulary).where(F.col("evidence") > 0.6)

@@ -20,7 +20,9 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, some short and common; seeds share no long run of them."""
     rng, text = random.Random(seed), []
     while len(text) < words:
-        sentence = ["".join(rng.choices(SYLLABLES, k=rng.choice([1, 1, 2, 3, 4]))) for _ in range(9)]
+        sentence = [
+            "".join(rng.choices(SYLLABLES, k=rng.choice([1, 1, 2, 3, 4]))) for _ in range(9)
+        ]
         text += (" ".join(sentence).capitalize() + ".").split()
     return " ".join(text[:words])
 

@@ -52,15 +52,17 @@ def test_repetitive_texts_match_brute_force(spark, length, shard_occurrences):
     texts += ["c" * length, "d" * (length + 1), "efg" * 3000, prose(77, 2000), prose(77, 1500)]
     texts += [common[:length], common[: length - 1]]
     found = by_id(remove_exact_repeats(corpus(spark, texts), length, shard_occurrences))
-    assert [(found[i]["spans"], found[i]["kept"]) for i in sorted(found)] == brute_force(texts, length)
+    assert [(found[i]["spans"], found[i]["kept"]) for i in sorted(found)] == brute_force(
+        texts, length
+    )
 
 
 def test_the_sample_documents_match_brute_force(spark, small_sample):
     docs = pq.read_table(f"{small_sample}/documents.parquet").to_pydict()
-    expected = [
-        (doc_id, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (spans, kept) in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 200))
-    ]
+    texts, expected = docs["text"], []
+    for doc_id, text, (spans, kept) in zip(docs["doc_id"], texts, brute_force(texts, 200)):
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert rows(repeated_bytes(spark, small_sample)) == sorted(expected)
 
 

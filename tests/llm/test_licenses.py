@@ -25,7 +25,8 @@ def test_immaterial_changes_keep_the_digest_and_others_dont(spark, catalog):
         textwrap.indent(textwrap.fill(mit.upper(), 41), " * ").replace("\n", "\r\n"): "MIT",
         mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "“"): "MIT",
         f"# © Example Org\n# All rights reserved.\n{bsd}": "BSD-3-Clause",
-        bsd.replace("1. ", "(a) ").replace("2. ", "* ").replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
+        bsd.replace("1. ", "(a) ").replace("2. ", "* "): "BSD-3-Clause",
+        bsd.replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
         mit.replace("free of charge", "for a fee"): None,
         f"{mit}\nThe Software shall be used for good.": None,
     }
@@ -53,7 +54,9 @@ def test_notices_count_as_whole_lines_or_paragraphs_among_odd_rows(spark, catalo
 
 
 def test_a_catalog_of_ones_own_with_odd_rows(spark):
-    entries = [("B", "Do as you like."), ("A", "do as you LIKE"), (None, "x"), ("C", None), ("D", "--")]
+    entries = [
+        ("B", "Do as you like."), ("A", "do as you LIKE"), (None, "x"), ("C", None), ("D", "--")
+    ]
     catalog = spark.createDataFrame(entries, "license string, text string")
     found = by_id(identify_licenses(corpus(spark, ["Do as\nyou like!", "x", ""]), catalog))
     assert [found[n]["licenses"] for n in range(3)] == [["A"], [], []]

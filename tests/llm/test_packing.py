@@ -47,20 +47,31 @@ def test_steps_hold_one_tier_and_even_work_across_pools():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_of_odd_rows_join_to_the_ids_of_the_whole_text(spark, name):
     docs = [*odd_rows(), (6, "IT'S <|endoftext|> ΣΑΣ\x0b1\x1c2  ́e\x85.")]
-    pieces = pack_documents(table(spark, docs), tokenizer_path(name), end_id=2).toArrow().to_pylist()
+    pieces = pack_documents(
+        table(spark, docs), tokenizer_path(name), end_id=2
+    ).toArrow().to_pylist()
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for doc_id, text in docs:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         own = [piece for piece in pieces if piece["doc_id"] == doc_id]
-        placed = [at for p in own for at in enumerate(np.frombuffer(p["ids"], "<u4").tolist(), p["start"])]
+        placed = [
+            at for p in own for at in enumerate(np.frombuffer(p["ids"], "<u4").tolist(), p["start"])
+        ]
         assert sorted(placed) == sorted(list(enumerate(ids)) * docs.count((doc_id, text)))
         assert {piece["doc_tokens"] for piece in own} == {len(ids)}
 
 
+def test_sequences_of_different_partitions_stay_apart_when_one_task_reads_them_all(spark):
+    pieces = pack_documents(table(spark, [(n, "a") for n in range(9)]), tokenizer_path(), end_id=2)
+    assert len(set(pieces.coalesce(1).select("sequence_id", "offset").collect())) == 9
+
+
 def test_the_sample_manifest_has_right_checksums_and_gapless_full_sequences(spark, small_sample):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     ids = {
-        doc["doc_id"]: np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2], "<u4")
+        doc["doc_id"]: np.array(
+            [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2], "<u4"
+        )
         for doc in pq.read_table(f"{small_sample}/documents.parquet").to_pylist()
     }
     pieces = packing_manifest(spark, small_sample).toPandas().sort_values("offset")

@@ -42,7 +42,9 @@ def test_later_copies_of_exact_and_fuzzy_passages_go(spark):
         " ".join(words[30:79]),
         *[passage] * 30,
     ]
-    around = [(f"{prose(n + 1, 300)} before{n}", f"after{n} {prose(n + 99, 20)}") for n in range(36)]
+    around = [
+        (f"{prose(n + 1, 300)} before{n}", f"after{n} {prose(n + 99, 20)}") for n in range(36)
+    ]
     texts = [f"{head} {middle} {tail}" for middle, (head, tail) in zip(middles, around)]
     found = by_id(remove_shared_passages(corpus(spark, texts)))
     assert [found[n]["removed_words"] for n in range(36)] == [0, 120, 120, 119, 50, 0, *[120] * 30]
@@ -53,7 +55,9 @@ def test_later_copies_of_exact_and_fuzzy_passages_go(spark):
 def test_a_collage_of_lines_from_elsewhere_and_a_tandem_repeat_stay_once(spark):
     words = prose(0, 60).split()
     fragments = [" ".join(words[start : start + 30]) for start in range(0, 31, 10)]
-    texts = [*fragments, " ".join(words), " ".join(["first", *words]), "ha ho " * 400, "ha ho " * 300]
+    texts = [
+        *fragments, " ".join(words), " ".join(["first", *words]), "ha ho " * 400, "ha ho " * 300
+    ]
     found = by_id(remove_shared_passages(corpus(spark, texts)))
     assert [found[n]["text"] for n in range(8)] == [*texts[:5], "first ", texts[6], ""]
     assert [tuple(p.values()) for p in found[5]["passages"]] == [(1, 61, 4, 0, 60, 0)]

@@ -3,7 +3,7 @@ import pytest
 
 from eventpulse.llm.corpus import read_table
 from eventpulse.llm.quality import LabelModel, fit_quality, score_quality
-from tests.llm.support import by_id, corpus, odd_rows, table
+from tests.llm.support import by_id, corpus, odd_rows, prose, table
 
 
 def test_expectation_maximization_recovers_the_accuracies_and_beats_a_majority():
@@ -27,6 +27,11 @@ def test_the_scorer_agrees_with_labels_on_documents_that_it_never_saw(spark, lar
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_a_corpus_without_junk_is_kept_whole(spark):
+    docs = corpus(spark, [prose(n, 27 if n % 4 else 300) for n in range(200)])
+    assert score_quality(docs, fit_quality(docs)).where("NOT keep").isEmpty()
+
+
 def test_odd_rows_and_no_rows(spark):
     docs, nothing = table(spark, odd_rows()), corpus(spark, [])
     scored = score_quality(docs, fit_quality(docs))

@@ -26,8 +26,13 @@ def drawn(alphabet: str, length: int, count: int, prefix: str = "") -> list[str]
 
 def plain_matches(text: str) -> list[tuple]:
     found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
-    for rank, kind, pattern, least in [(1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)]:
-        found += [(m.start(), rank, kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+    for rank, kind, pattern, least in [
+        (1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)
+    ]:
+        found += [
+            (m.start(), rank, kind, m.end())
+            for m in re.finditer(pattern, text) if len(m[0]) >= least
+        ]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
@@ -35,13 +40,19 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
     automaton = infer_automaton(drawn(HEX, 30, 500, prefix="key_"))
     assert 5 <= len(automaton.moves) <= 10
     for moves in automaton.moves:
-        assert sum(math.exp(log_probability) for _, log_probability in moves.values()) == pytest.approx(1)
+        assert sum(
+            math.exp(log_probability) for _, log_probability in moves.values()
+        ) == pytest.approx(1)
     for body in drawn(HEX, 30, 20):
-        assert automaton.log_likelihood(f"key_{body}") > automaton.log_likelihood(f"yek_{body}") + 10
+        assert automaton.log_likelihood(f"key_{body}") > automaton.log_likelihood(
+            f"yek_{body}"
+        ) + 10
 
 
 def test_pattern_matches_equal_plain_searches(spark, tmp_path):
-    parts = ["Token", "api_KEY", "ſecret", "=", " : ", "'", "AKIA", "A1" * 6, "0f" * 8, "𝒳", "\n", "x"]
+    parts = [
+        "Token", "api_KEY", "ſecret", "=", " : ", "'", "AKIA", "A1" * 6, "0f" * 8, "𝒳", "\n", "x"
+    ]
     rng = random.Random(0)
     given = [(n + 10, "".join(rng.choices(parts, k=60))) for n in range(300)] + odd_rows()
     table(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
@@ -55,12 +66,15 @@ def test_pattern_matches_equal_plain_searches(spark, tmp_path):
 
 
 def test_bare_credentials_of_learned_formats_are_found_and_masked(spark):
-    ordinary = [prose(n, 8).replace(" ", "") + " " + n_th for n, n_th in enumerate(drawn("0123456789", 16, 200))]
+    numbers = enumerate(drawn(string.digits, 16, 200))
+    ordinary = [f"{prose(n, 8).replace(' ', '')} {number}" for n, number in numbers]
     labelled = drawn(HEX, 24, 100, prefix="password=")
     bare = [f"try {token}, please" for token in drawn(HEX, 26, 10) + drawn(UPPER, 20, 10, "demo_")]
     docs = corpus(spark, [*bare, *labelled, *ordinary, None])
     examples = [("demo", value) for value in (*drawn(UPPER, 20, 100, "demo_"), None, "not a token")]
-    formats = learn_secret_formats(docs, spark.createDataFrame(examples, "kind string, value string"))
+    formats = learn_secret_formats(
+        docs, spark.createDataFrame(examples, "kind string, value string")
+    )
 
     found = by_id(find_secrets(docs, formats))
     kinds = [span["kind"] for n in range(20) for span in found[n]["spans"]]

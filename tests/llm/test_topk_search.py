@@ -47,7 +47,9 @@ def test_the_sample_embeddings_match_brute_force(spark, sample):
 @pytest.mark.parametrize("unit", [1, 2**27 + 1])
 def test_ties_and_uneven_lengths_are_exact_across_blocks(spark, unit):
     rng = random.Random(1)
-    vectors = {i: [unit * rng.randint(-2, 2) for _ in range(rng.choice([0, 3, 20]))] for i in range(400)}
+    vectors = {
+        i: [unit * rng.randint(-2, 2) for _ in range(rng.choice([0, 3, 20]))] for i in range(400)
+    }
     frame = spark.createDataFrame(vectors.items(), VECTORS).withColumn("score", F.lit("extra"))
     found = top_inner_products(frame, frame, k=3, block_queries=150, block_candidates=150)
     assert rows(found) == brute_force(vectors, vectors, 3)

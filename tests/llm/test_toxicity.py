@@ -35,9 +35,13 @@ def image(word: str, kernel: SubsequenceKernel) -> Counter:
 def model(spark):
     rng = random.Random(0)
     sentences = [(prose(n, 12), 0) for n in range(300)]
-    sentences += [(f"{prose(n, 5)} {rng.choice(INSULTS)} {prose(-n, 3)}", 1) for n in range(300, 400)]
+    sentences += [
+        (f"{prose(n, 5)} {rng.choice(INSULTS)} {prose(-n, 3)}", 1) for n in range(300, 400)
+    ]
     odd = [(None, 1), ("", 0), ("dimwit", None)]
-    return fit_toxicity(spark.createDataFrame(sentences + odd, "text string, toxic int"), landmarks=128)
+    return fit_toxicity(
+        spark.createDataFrame(sentences + odd, "text string, toxic int"), landmarks=128
+    )
 
 
 def test_the_kernel_equals_counting_all_subsequences():
@@ -46,16 +50,22 @@ def test_the_kernel_equals_counting_all_subsequences():
     expected = np.array([[sum(a[s] * b[s] for s in a) for b in images] for a in images])
     assert kernel.matrix(pa.array(words), pa.array(words)) == pytest.approx(expected, abs=1e-5)
     machine = KernelMachine(kernel, words, np.arange(6.0), bias=-1)
-    assert WordScorer(machine)(pa.array(words)) == pytest.approx(expected @ np.arange(6) - 1, abs=1e-4)
+    assert WordScorer(machine)(pa.array(words)) == pytest.approx(
+        expected @ np.arange(6) - 1, abs=1e-4
+    )
 
 
 def test_gapped_and_padded_insults_are_caught_anywhere_in_a_text(spark, model):
-    disguised = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "blockkhead", "numbxskull", "numskull", "diimwit"]
+    disguised = [
+        "DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "blockkhead", "numbxskull", "numskull", "diimwit"
+    ]
     toxic = [f"{prose(900, 20)} {word} {prose(901, 4)}" for word in disguised]
     toxic.append(f"{prose(902, 50_000)} blockhead")
     clean = [prose(n, 30) for n in range(1000, 1050)] + ["a dim block with a head"]
     scored = score_toxicity(corpus(spark, toxic + clean), model)
-    assert rows(scored, "doc_id", "predicted") == list(enumerate([1] * len(toxic) + [0] * len(clean)))
+    assert rows(scored, "doc_id", "predicted") == list(
+        enumerate([1] * len(toxic) + [0] * len(clean))
+    )
 
 
 def test_odd_rows_stay_whole(spark, model):
