@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-and all of them turn no rows into no rows.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+given, and all of them turn no rows into no rows.
 """
 
 from __future__ import annotations
