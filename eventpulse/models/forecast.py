@@ -71,7 +71,11 @@ def _orders_per_weight(history: DataFrame) -> DataFrame:
     is_upper_half = 2 * F.sum("recency").over(days.orderBy(orders)) >= F.sum("recency").over(days)
     return (
         history.groupBy(F.floor(F.col("hour") / 24))
-        .agg(counts.alias("counts"), F.sum("weight").alias("weight"), F.max("recency").alias("recency"))
+        .agg(
+            counts.alias("counts"),
+            F.sum("weight").alias("weight"),
+            F.max("recency").alias("recency"),
+        )
         .select("weight", "recency", F.posexplode("counts").alias("hour", "orders"))
         .withColumn("upper_half", F.when(is_upper_half, orders))
         .groupBy("hour")

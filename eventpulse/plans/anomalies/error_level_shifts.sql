@@ -12,7 +12,8 @@ WITH RECURSIVE counts AS (
            sum(if(past.service_name = own.service_name, past.errors, 0))
                // (60 * count(DISTINCT past.hour_start)) AS normal
     FROM hours AS own JOIN hours AS past
-        ON past.hour_start < own.hour_start AND past.hour_start >= own.hour_start - INTERVAL 168 HOUR
+        ON past.hour_start < own.hour_start
+        AND past.hour_start >= own.hour_start - INTERVAL 168 HOUR
     GROUP BY ALL
     HAVING count(DISTINCT past.hour_start) >= 12
 ), steps AS MATERIALIZED (

@@ -90,7 +90,9 @@ def store_windows(
     warehouse.upsert(metric.table, windows, metric.table.key)
 
 
-def _backfill(metric: Metric, data: EventStore, warehouse: Warehouse, day: date | None) -> DataFrame:
+def _backfill(
+    metric: Metric, data: EventStore, warehouse: Warehouse, day: date | None
+) -> DataFrame:
     windows = recount(warehouse.spark, data, metric, metric.over, day)
     store_windows(warehouse, metric, windows, read_timeline(warehouse.spark, data, metric.topic))
     return warehouse.read(metric.table)

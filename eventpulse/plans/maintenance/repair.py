@@ -103,7 +103,8 @@ def repair_metric(warehouse: Warehouse, metric: Metric, day: date | None = None)
         return new.eqNullSafe(old) | (F.abs(new - old) < 1e-9 * (1 + F.abs(new))) & is_finite(new)
 
     last_end = metric.last_closed_end(read_timeline(spark, warehouse, metric.topic))
-    closed = recount(spark, warehouse, metric, metric.over, day).where(F.col("window_end") <= last_end)
+    recounted = recount(spark, warehouse, metric, metric.over, day)
+    closed = recounted.where(F.col("window_end") <= last_end)
     written = warehouse.read_days(table, day, day) if day else warehouse.read(table)
     written = written.select(*table.key, F.struct(*measures).alias("written"))
     is_right = reduce(operator.and_, map(agrees, measures), F.isnotnull("written"))
@@ -123,7 +124,8 @@ def live_metrics_repair(
 
     The dashboard shows the corrections at its next refresh, and the streams needn't stop. Open
     windows, details and alerts are left alone. Given a data folder, the application runs over it
-    first. The result counts the rows that were updated and inserted, so a second repair gives zeros.
+    first. The result counts the rows that were updated and inserted, so a second repair gives
+    zeros.
     """
     live = data if isinstance(data, Warehouse) else drain(start_monitor, spark, data, warehouse)
     return union_all(

@@ -40,8 +40,8 @@ def overdue(changes: DataFrame, percent: int = 95) -> DataFrame:
 def delivery_curve(changes: DataFrame) -> DataFrame:
     """The Aalen-Johansen estimate of the share of orders delivered by the end of each hour of age.
 
-    An order counts among the ``watched`` ones of each hour that it reaches. One that is cancelled or
-    deleted will never be delivered. Only one still under way when the feed ends is taken to fare
+    An order counts among the ``watched`` ones of each hour that it reaches. One that is cancelled
+    or deleted will never be delivered. Only one still under way when the feed ends is taken to fare
     like the others of its age. The windows go over hours of age, no more than the feed is long.
     """
     time, status = F.col("changed_at"), status_after()

@@ -44,7 +44,9 @@ def burn_rates(errors: DataFrame, reports: DataFrame, budget: float) -> DataFram
     """
     if budget <= 0:
         raise ValueError("The budget must be positive.")
-    failed = errors.where(F.col("severity").isin(ERROR, FATAL)).withColumn("service_name", _service())
+    failed = errors.where(F.col("severity").isin(ERROR, FATAL)).withColumn(
+        "service_name", _service()
+    )
     series = (
         union_all([errors_by_minute(failed), requests_by_minute(reports)])
         .groupBy("service_name", "minute")

@@ -21,6 +21,8 @@ SELECT service_name, minute_start, failures,
        sum(measured) OVER hourly / sum(requests) OVER hourly / 0.01 AS long_burn,
        coalesce(short_burn > 14.4 AND long_burn > 14.4, false) AS should_page
 FROM minutes
-WINDOW recent AS (PARTITION BY service_name ORDER BY minute_start RANGE INTERVAL 4 MINUTE PRECEDING),
-       hourly AS (PARTITION BY service_name ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING)
+WINDOW recent AS (PARTITION BY service_name ORDER BY minute_start
+                  RANGE INTERVAL 4 MINUTE PRECEDING),
+       hourly AS (PARTITION BY service_name ORDER BY minute_start
+                  RANGE INTERVAL 59 MINUTE PRECEDING)
 QUALIFY failures > 0

@@ -111,7 +111,8 @@ class Warehouse:
         rows = self.spark.table(name)
         if table.key and self.has(table.corrections):
             corrections, key = self.scan(table.corrections), [*table.key, table.partitioning.column]
-            # Unlike a join, this lets a filter on the day or the key reach the scans of both tables.
+            # Unlike a join, this lets a filter on the day or the key reach the scans of both
+            # tables.
             both = union_all([rows, corrections.withColumn("_is_correction", F.lit(True))])
             place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_is_correction")))
             rows = both.withColumn("_place", place).where("_place = 1").select(rows.columns)
@@ -125,7 +126,8 @@ class Warehouse:
             days = [day for (day,) in listed.select(f"partition.{column}").dropna().collect()]
         else:
             folders = " ".join(folder_entries(self.spark, self._folder(table)))
-            days = map(date.fromisoformat, re.findall(rf"{column}=(?!0000)(\d{{4}}-\d+-\d+)", folders))
+            names = re.findall(rf"{column}=(?!0000)(\d{{4}}-\d\d-\d\d)", folders)
+            days = map(date.fromisoformat, names)
         return sorted(days, reverse=True)
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:

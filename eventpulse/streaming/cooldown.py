@@ -3,8 +3,9 @@
 Which error is notified depends on the exact time of the previous notice, so a service has to be
 walked through in order. To keep a storm of errors out of that one task, a batch is first counted
 in cells of a tenth of a second. A first walk over the cells finds those in which a cooldown might
-end. Only they are opened up into single instants for the second, exact walk. A long backlog is walked
-in spans of event time, so that no task holds more than a bounded number of a service's cells.
+end. Only they are opened up into single instants for the second, exact walk. A long backlog is
+walked in spans of event time, so that no task holds more than a bounded number of a service's
+cells.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ def _walk(
 
 
 def bounded_spans(instants: DataFrame, most_cells: int) -> list[Column]:
-    """Filters for consecutive hours in which no service has over ``most_cells``, or for one hour."""
+    """Filters for consecutive hours in which no service has over ``most_cells``, or one hour."""
     hour = slot_number(F.timestamp_micros("at"), HOUR)
     sizes = instants.groupBy(hour.alias("hour"), "service_name").agg(
         F.count_distinct("cell").alias("cells")

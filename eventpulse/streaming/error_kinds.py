@@ -54,7 +54,7 @@ def announce_kinds(warehouse: Warehouse, messages: DataFrame, _batch_no: int = 0
 
 
 def _silence_variants(unseen: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave ``announced_at`` only on the first headline of a template that its service never had."""
+    """Leave ``announced_at`` only on the first headline of a template new to its service."""
     both = union_all([unseen, stored.withColumn("is_stored", F.lit(True))])
     oldest_first = Window.partitionBy("service_name", "template_id").orderBy(
         F.asc_nulls_first("announced_at"), "headline"

@@ -57,7 +57,7 @@ class OrderStates:
         return union_all(warehouse.read(table, where) for table in (self.settled, self.recent))
 
     def fold(self, warehouse: Warehouse) -> None:
-        """Reduce the buckets that have gathered many recent states to one settled state per order."""
+        """Reduce the buckets with many recent states to one settled state per order."""
         bucket = self.layout.column
         settled = warehouse.scan(self.settled).groupBy(bucket).agg(F.count("*").alias("settled"))
         recent = (

@@ -56,7 +56,8 @@ class StreamRunner:
     With an ``interval`` such as ``"10 seconds"`` they run until one of them ends. Without one
     they take what the broker holds, write the windows that this closes, and stop.
     ``state_partitions`` is fixed by a stream's first start; it defaults to the session's shuffle
-    partitions if those are set, and else to the number of cores. A ``progress`` log gets every batch.
+    partitions if those are set, and else to the number of cores. A ``progress`` log gets every
+    batch.
     """
 
     broker: Broker

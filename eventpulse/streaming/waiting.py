@@ -28,8 +28,8 @@ class WaitingRoom:
 
     ``delays`` names a time column for each topic, and how long its late events are waited for. What
     a batch leaves waiting is written once, to a ``part`` of its own, and a part's number is used
-    again when all its rows are past. The list of parts is carried from batch to batch, so a repeated
-    batch finds its input unchanged.
+    again when all its rows are past. The list of parts is carried from batch to batch, so a
+    repeated batch finds its input unchanged.
     """
 
     def __init__(self, name: str, columns: Mapping[str, str], delays: Mapping[str, timedelta]):
@@ -59,7 +59,7 @@ class WaitingRoom:
 
 @dataclass(frozen=True)
 class Turn:
-    """One batch's view of a waiting room. All topics had passed ``before``, and have passed ``now``."""
+    """One batch's view of a room. All topics had passed ``before``, and have passed ``now``."""
 
     room: WaitingRoom
     warehouse: Warehouse

@@ -48,7 +48,9 @@ def test_a_batch_that_dies_in_any_write_can_be_repeated(
 ):
     monkeypatch.setattr(order_state, "FOLD_EVERY", 1)
     changes = materialize(read_changes(spark, awkward))
-    first, *others = (changes.where(f"pmod(hash(change_seq), {writes + 1}) = {n}") for n in range(writes + 1))
+    first, *others = (
+        changes.where(f"pmod(hash(change_seq), {writes + 1}) = {n}") for n in range(writes + 1)
+    )
     write(warehouse, first, 0)
     for number, batch in enumerate(others):
         with monkeypatch.context() as patch, pytest.raises(Killed):
@@ -60,7 +62,9 @@ def test_a_batch_that_dies_in_any_write_can_be_repeated(
 
 def test_one_change_writes_one_state_and_folding_leaves_one_per_order(spark, folder, warehouse):
     states = order_state.ORDER_STATES
-    folder.add("order_changes", [change(n, "u", order(at("01:00")), f"ORD-{n % 50}") for n in range(101)])
+    folder.add(
+        "order_changes", [change(n, "u", order(at("01:00")), f"ORD-{n % 50}") for n in range(101)]
+    )
     changes = read_changes(spark, folder.path)
     order_state.write_order_states(warehouse, changes.where("change_seq < 50"))
     order_state.write_order_states(warehouse, changes.where("change_seq < 100"))

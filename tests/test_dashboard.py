@@ -92,7 +92,9 @@ def test_repairs_reach_the_tiles_and_the_streams_carry_on(spark, folder, warehou
 
     # A delivery that the streams never saw, with its error stored for the alert backfill.
     late = {"msg_partition": 1, "msg_offset": 0, "broker_ts": at("13:00")}
-    folder.add("error_messages", [{**late, "value": '{"error_id": "", "error_time": "2025-03-10 11:56"}'}])
+    folder.add(
+        "error_messages", [{**late, "value": '{"error_id": "", "error_time": "2025-03-10 11:56"}'}]
+    )
     error_windows_late_repair(spark, folder.path, warehouse)
     assert tile() == 10
     folder.add("error_events", [error(at("12:10")), error(at("12:11"))])

@@ -141,8 +141,11 @@ def test_a_rise_too_slow_to_be_a_spike_is_still_a_shift(spark, folder):
     folder.add("error_events", map(error, times))
     assert rows(error_spikes(spark, folder.path)) == []
     # In the first hour the allowance is 2, which 3 errors a minute exceed from 20:40, for a pile of
-    # 20. The next hour's level is 22/21, and six minutes with 4 errors bring the pile to 30 times that.
-    assert rows(error_level_shifts(spark, folder.path), "started_at", "detected_at", "peaked_at") == [
+    # 20. The next hour's level is 22/21, and six minutes with 4 errors bring the pile to 30 times
+    # that.
+    assert rows(
+        error_level_shifts(spark, folder.path), "started_at", "detected_at", "peaked_at"
+    ) == [
         (at("20:40"), at("21:05"), at("23:59"))
     ]
 

@@ -144,7 +144,9 @@ def test_cart_views_wait_for_orders_of_later_deliveries_and_are_then_forgotten(
     abandoned = resume(cart_abandonment_stream, "user_id")
     assert abandoned == [("later",), ("ordered before",), ("too slow",)]
     parts = OPEN_CARTS.parts.left_by(warehouse, batch_no=3).select("part_no")
-    remembered = rows(warehouse.read(OPEN_CARTS.table).join(parts, "part_no"), "click_ts", "order_ts")
+    remembered = rows(
+        warehouse.read(OPEN_CARTS.table).join(parts, "part_no"), "click_ts", "order_ts"
+    )
     assert remembered == [(None, at("05:00")), (at("05:00"), None)]
 
     # The order that followed this view is forgotten by now, so the view mustn't be reported.
@@ -193,7 +195,9 @@ def test_a_known_template_with_a_new_name_is_not_announced(folder, resume):
     folder.add("error_events", [drained("alder"), drained("birch")])
     elsewhere = [drained(pool, service_name="mail") for pool in ("elm", "fir")]
     folder.send("error", drained("cedar"), *elsewhere)
-    assert resume(new_error_kinds_stream) == [("mail", "pool elm has no free connection", at("00:00"))]
+    assert resume(new_error_kinds_stream) == [
+        ("mail", "pool elm has no free connection", at("00:00"))
+    ]
 
 
 def test_the_error_level_is_kept_and_decays_across_restarts(folder, resume):
