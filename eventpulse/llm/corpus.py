@@ -56,9 +56,17 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*")
 
 
+def draw_of(key: Column) -> Column:
+    """A number from 0 to 1 that looks random but depends on ``key`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+
+
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """Return the ``size`` rows whose ``key`` hashes lowest, however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(key)).limit(size)
+    """Return at most ``size`` rows, the same ones however the rows are partitioned.
+
+    They are thinned out first, so that what meets in one place doesn't grow with the partitions.
+    """
+    return rows.where(draw_of(key) * rows.count() < 2 * size).orderBy(draw_of(key)).limit(size)
 
 
 def block_of(key: str, blocks: Column | int) -> Column:

@@ -92,9 +92,8 @@ def remove_shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     texts = one_per_key(texts_of(docs), "doc_id")
     chained = materialize(_chain(_match_first(materialize(_seeds(texts, rules))), rules))
-    aligned = materialize(
-        _align(texts, chained, materialize(_source_blocks(texts, chained)), rules)
-    )
+    blocks = materialize(_source_blocks(texts, chained))
+    aligned = materialize(_align(texts, chained, blocks, rules))
 
     collages = _match_first(aligned.select("doc_id", F.inline("open")))
     found = aligned.select("doc_id", "passages").join(collages, "doc_id", "left")
@@ -121,10 +120,9 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
             grams = hasher.grams(words.hashes, rules.seed_words)
             least = sliding(np.minimum, grams, width)
             if len(least):
-                least = least * (text[: len(least)] == text[-len(least) :])
-                chosen = np.flatnonzero(
-                    sliding(np.maximum, np.pad(least, width - 1), width) == grams
-                )
+                # A k-mer is a seed if it is the least of some window that lies within one text.
+                least = np.pad(least * (text[: len(least)] == text[-len(least) :]), width - 1)
+                chosen = np.flatnonzero(sliding(np.maximum, least, width) == grams)
                 yield pa.record_batch(
                     {
                         "doc_id": chunk["doc_id"].take(text[chosen]),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.llm.batches import changes, expand, offsets_of
-from eventpulse.llm.corpus import per_text, whole_text
+from eventpulse.llm.corpus import draw_of, per_text, whole_text
 from eventpulse.llm.hashing import Hasher, Words, mix
 from eventpulse.llm.linear import Linear, fit_logistic, sigmoid
 from eventpulse.session import materialize
@@ -206,7 +206,7 @@ def fit_quality(
 
 def _distinct_sample(docs: DataFrame, rows: int, size: int) -> DataFrame:
     """Take the distinct texts that hash lowest, shuffling no more than about ``size`` of them."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    draw = draw_of(F.col("text"))
     drawn = materialize(docs.select(whole_text()).where(draw * rows <= size).distinct())
     cutoff = drawn.select(draw.alias("draw")).orderBy("draw").limit(size).agg(F.max("draw"))
     return drawn.where(draw <= cutoff.scalar())

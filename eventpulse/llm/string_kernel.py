@@ -43,9 +43,8 @@ class SubsequenceKernel:
         The subsequences form a matrix with a column for each word, and a weight for each of its
         rows.
         """
-        codes = np.frombuffer(
-            flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32
-        )
+        joined = flat_bytes(words)[0].tobytes().decode()
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         lengths = pc.utf8_length(words).to_numpy()
         starts = offsets_of(lengths)
         for length in np.unique(lengths[lengths + 2 >= self.shortest]):

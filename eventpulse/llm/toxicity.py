@@ -87,13 +87,14 @@ def fit_toxicity(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 1024,
     clean_words: int = 12_000,
+    link_texts: int = 40_000,
     cost: float = 4.0,
 ) -> ToxicityModel:
     """Fit on sentences or documents with ``text`` and ``toxic``, such as a ``labelled_sample``.
 
-    The machine sees at most ``landmarks / 2`` toxic and ``clean_words`` clean words. Copies of a
-    text count once, and rows without a label not at all. Without toxic examples, nothing scores as
-    toxic.
+    The machine sees at most ``landmarks / 2`` toxic and ``clean_words`` clean words, and the link
+    the margins of ``link_texts`` texts. Copies of a text count once, and rows without a label not
+    at all. Without toxic examples, nothing scores as toxic.
     """
     labelled = labelled.select(whole_text(), (F.col("toxic").cast("int") > 0).alias("toxic"))
     labelled = materialize(labelled.dropna().groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -113,7 +114,7 @@ def fit_toxicity(
             break
         clean |= doubtful
         machine = _refit(machine, insults, clean, landmarks, cost)
-    return ToxicityModel(machine, _fit_link(labelled, machine))
+    return ToxicityModel(machine, _fit_link(labelled, machine, link_texts))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -247,12 +248,12 @@ def _worst_margins(scorer: WordScorer, texts: pa.Array) -> np.ndarray:
     return worst
 
 
-def _fit_link(labelled: DataFrame, machine: KernelMachine, max_texts: int = 40_000) -> Linear:
+def _fit_link(labelled: DataFrame, machine: KernelMachine, max_texts: int) -> Linear:
     def prepare():
         scorer = WordScorer(machine)
         return lambda texts: pa.array(_worst_margins(scorer, texts).tolist())
 
     worst = per_text(prepare, "array<double>", _CHUNK_BYTES).alias("worst")
-    scored = labelled.select(F.xxhash64("text").alias("text_id"), "toxic", worst)
+    scored = materialize(labelled.select(F.xxhash64("text").alias("text_id"), "toxic", worst))
     _, toxic, margins = zip(*bounded_sample(scored, F.col("text_id"), max_texts).collect())
     return fit_logistic(np.array(margins), np.array(toxic, float), penalty=1 + len(toxic) / 1000)

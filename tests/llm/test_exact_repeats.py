@@ -52,9 +52,8 @@ def test_repetitive_texts_match_brute_force(spark, length, shard_occurrences):
     texts += ["c" * length, "d" * (length + 1), "efg" * 3000, prose(77, 2000), prose(77, 1500)]
     texts += [common[:length], common[: length - 1]]
     found = by_id(remove_exact_repeats(corpus(spark, texts), length, shard_occurrences))
-    assert [(found[i]["spans"], found[i]["kept"]) for i in sorted(found)] == brute_force(
-        texts, length
-    )
+    results = [(found[i]["spans"], found[i]["kept"]) for i in sorted(found)]
+    assert results == brute_force(texts, length)
 
 
 def test_the_sample_documents_match_brute_force(spark, small_sample):

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from eventpulse.llm.packing import Piece, fill_windows, pack_documents, plan_steps
 from eventpulse.llm.queries import TOKENIZER_FILE, packing_manifest
 from tests.llm.support import odd_rows, table
+from tests.support import records
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -47,9 +48,7 @@ def test_steps_hold_one_tier_and_even_work_across_pools():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_of_odd_rows_join_to_the_ids_of_the_whole_text(spark, name):
     docs = [*odd_rows(), (6, "IT'S <|endoftext|> ΣΑΣ\x0b1\x1c2  ́e\x85.")]
-    pieces = pack_documents(
-        table(spark, docs), tokenizer_path(name), end_id=2
-    ).toArrow().to_pylist()
+    pieces = records(pack_documents(table(spark, docs), tokenizer_path(name), end_id=2))
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for doc_id, text in docs:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

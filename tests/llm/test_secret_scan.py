@@ -25,28 +25,20 @@ def drawn(alphabet: str, length: int, count: int, prefix: str = "") -> list[str]
 
 
 def plain_matches(text: str) -> list[tuple]:
-    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
-    for rank, kind, pattern, least in [
-        (1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)
-    ]:
-        found += [
-            (m.start(), rank, kind, m.end())
-            for m in re.finditer(pattern, text) if len(m[0]) >= least
-        ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
+    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(found, key=lambda span: span[1])
 
 
 def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
     automaton = infer_automaton(drawn(HEX, 30, 500, prefix="key_"))
     assert 5 <= len(automaton.moves) <= 10
     for moves in automaton.moves:
-        assert sum(
-            math.exp(log_probability) for _, log_probability in moves.values()
-        ) == pytest.approx(1)
+        assert sum(math.exp(weight) for _, weight in moves.values()) == pytest.approx(1)
     for body in drawn(HEX, 30, 20):
-        assert automaton.log_likelihood(f"key_{body}") > automaton.log_likelihood(
-            f"yek_{body}"
-        ) + 10
+        right, wrong = (automaton.log_likelihood(prefix + body) for prefix in ("key_", "yek_"))
+        assert right > wrong + 10
 
 
 def test_pattern_matches_equal_plain_searches(spark, tmp_path):
