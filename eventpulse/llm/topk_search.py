@@ -130,20 +130,22 @@ def _contenders(queries: _Vectors, group: _Vectors, to_beat: np.ndarray) -> np.n
     needed = to_beat - 1e-9 * greatest
     alive = queries.ids[:, None] != group.ids
     for asked, offered in zip(queries.levels, group.levels):
-        alive &= _products(asked, offered, alive) >= needed[:, None]
+        # While many pairs are left, one matrix product of the statistics beats picking them out.
+        if np.count_nonzero(alive) * 16 > alive.size:
+            alive &= asked @ offered.T >= needed[:, None]
+        else:
+            alive[alive.copy()] = _products(asked, offered, alive) >= needed.repeat(
+                alive.sum(axis=1)
+            )
 
     # Floating point multiplies much faster, and is exact as long as the sums stay this small.
-    kind = np.float64 if greatest < 2.0**52 else np.int64
-    scores = _products(queries.exact.astype(kind), group.exact.astype(kind), alive)
-    row, column = np.nonzero(alive & (scores >= to_beat[:, None]))
-    return np.stack([row, group.ids[column], scores[row, column].astype(np.int64)])
+    kind = np.float32 if greatest < 2.0**23 else np.int64
+    scores = np.full(alive.shape, _NO_SCORE - 1)
+    scores[alive] = _products(queries.exact.astype(kind), group.exact.astype(kind), alive)
+    row, column = np.nonzero(scores >= to_beat[:, None])
+    return np.stack([row, group.ids[column], scores[row, column]])
 
 
 def _products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Multiply the wanted pairs one by one, or all at once where that takes less time."""
-    if np.count_nonzero(wanted) * 32 > wanted.size:
-        return left @ right.T
-    products = np.zeros(wanted.shape, left.dtype)
-    row, column = np.nonzero(wanted)
-    products[row, column] = np.einsum("ij,ij->i", left[row], right[column])
-    return products
+    """Multiply only the wanted pairs, row by row."""
+    return np.concatenate([right.compress(own, axis=0) @ row for row, own in zip(left, wanted)])

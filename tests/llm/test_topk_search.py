@@ -2,11 +2,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from eventpulse.llm import topk_search
 from eventpulse.llm.queries import embedding_neighbours
 from eventpulse.llm.topk_search import (
     SEGMENT_LENGTHS,
@@ -55,6 +57,22 @@ def test_ties_and_uneven_lengths_are_exact_across_blocks(spark, unit):
     assert rows(found) == brute_force(vectors, vectors, 3)
 
 
+def test_smooth_vectors_are_mostly_pruned_and_still_exact(monkeypatch):
+    walks = np.random.default_rng(0).integers(-3, 4, (5000, 64)).cumsum(axis=1)
+    block, scored = pa.table({"vec_id": range(5000), "vector": walks.tolist()}), []
+    multiply = topk_search._products
+
+    def count_exact(left, right, wanted):
+        scored.append(wanted.sum() * (left.dtype != np.float64))
+        return multiply(left, right, wanted)
+
+    monkeypatch.setattr(topk_search, "_products", count_exact)
+    found = topk_search._search_block(block.slice(0, 5), block, k=5).to_pylist()
+    expected = brute_force(dict(enumerate(walks.tolist())), range(5), 5)
+    assert [tuple(row.values()) for row in found] == [(q, i, score) for q, _, i, score in expected]
+    assert sum(scored) < 0.02 * 5 * 5000
+
+
 def test_unusable_and_repeated_rows_take_no_extra_part(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     given = [(0, [1.0, -0.01]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (None, [9.0, 9.0])]
