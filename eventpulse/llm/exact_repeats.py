@@ -38,6 +38,7 @@ from eventpulse.llm.batches import (
 from eventpulse.llm.corpus import one_per_key, texts_of
 from eventpulse.llm.hashing import Hasher, sliding
 from eventpulse.llm.run_index import RunIndex, concatenate
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 # The most windows in one piece, and in a piece that is dealt a second time.
@@ -118,8 +119,8 @@ def _deal(texts: DataFrame, window: int, anchor_bytes: int, most: int | None) ->
         .where(F.col("total") > 1)
     )
     route = F.struct("start", "size", "shard", "crowded")
-    routes = runs.join(shards, "anchor").groupBy("id").agg(F.collect_list(route).alias("routes"))
-    routes = materialize(routes.withColumn("routes", F.sort_array("routes")))
+    in_order = F.sort_array(F.collect_list(route)).alias("routes")
+    routes = materialize(lookup(runs, shards, ["anchor"]).groupBy("id").agg(in_order))
     schema = f"id {id_type}, offset long, shard long, crowded boolean, copies long, data binary"
     pieces = texts.join(routes, "id").mapInArrow(cut_pieces, schema)
     return materialize(pieces.withColumn("piece", F.unhex(F.sha2("data", 256))))
