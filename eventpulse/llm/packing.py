@@ -96,9 +96,9 @@ def pack_documents(
         # A Python worker keeps a broadcast's value between tasks, and so the words it has encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        end = pack_ids([end_id])
+        encode, end = shared.value["encoder"], pack_ids([end_id])
         for chunk in chunks(batches, "text"):
-            encoded = shared.value["encoder"](chunk["text"].cast(pa.binary()).to_pylist())
+            encoded = map(encode, chunk["text"].cast(pa.binary()).to_pylist())
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, ids + end, 0, len(ids) // ID_BYTES + 1)
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import struct
-from itertools import chain
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 48
-_PROBE = b" It's\ttwo  words,\n\nor 12 3 . . more\r\n"
+_PROBE = b" It's\tTWO  Words,\n\nor 12 3 . . more., Thequickbrownfoxjumpsoverthelazydog.\r\n"
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -19,34 +18,45 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder:
-    """Encodes texts without special tokens, truncation or padding.
+class Encoder(dict):
+    """Encodes texts without special tokens, truncation or padding, and remembers words.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Words recur so
-    often that remembering a bounded number of them saves most of the work.
+    Two shortcuts save most of the work, and each is taken only if a probe shows that the tokenizer
+    allows it. If it drops white space, a text's ids are those of its words in a row. If it merely
+    lower-cases a word of ASCII letters and splits off its stops, that word can go straight to the
+    tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        """Return the packed ids of each UTF-8 text."""
-        if not self._by_word:
-            return self._encode(texts)
-        known, split = self._known, [text.split() for text in texts]
-        new = [word for word in set(chain.from_iterable(split)) if word not in known]
-        known.update(zip(new, self._encode(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(known) > _REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+        self._model = self._tokenizer.model
+        words = [self._encode(word) for word in _PROBE.split()]
+        self._by_word = b"".join(words) == self._encode(_PROBE)
+        self._by_model = words == [self._encode_plainly(word) for word in _PROBE.split()]
+
+    def __call__(self, text: bytes) -> bytes:
+        """Return the packed ids of a UTF-8 text."""
+        if self._by_word:
+            return b"".join(map(self.__getitem__, text.split()))
+        return self._encode(text)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode_plainly(word) if self._by_model else self._encode(word)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def _encode(self, text: bytes) -> bytes:
+        decoded = text.decode(errors="replace")
+        return pack_ids(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+
+    def _encode_plainly(self, word: bytes) -> bytes:
+        letters = word.rstrip(b".,")
+        if not letters.isalpha():
+            return self._encode(word)
+        tokens = self._model.tokenize(letters.decode().lower())
+        if stops := word[len(letters) :]:
+            tokens += self._model.tokenize(stops.decode())
+        return pack_ids([token.id for token in tokens])
