@@ -9,7 +9,8 @@ from eventpulse.functions.clock import HOUR, floor_time
 from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import union_all
 from eventpulse.plans.metrics import ERROR_METRIC, ORDER_METRIC, Metric
-from eventpulse.sources.recorded import EventStore, read_events
+from eventpulse.sources.recorded import EventStore, read_timeline
+from eventpulse.sources.timeline import Timeline
 from eventpulse.sources.warehouse import Warehouse
 from eventpulse.streaming.monitor import start_monitor
 from eventpulse.streaming.runner import drain
@@ -18,14 +19,13 @@ from eventpulse.streaming.runner import drain
 _COUNTS = {ORDER_METRIC: "orders_count", ERROR_METRIC: "error_count"}
 
 
-def recount(metric: Metric, published: DataFrame, details: DataFrame) -> DataFrame:
+def recount(metric: Metric, published: DataFrame, details: Timeline) -> DataFrame:
     """Set the ``published`` windows of each hour against the closed windows of the ``details``.
 
     A window whose events all came too late was never published, and counts as short too.
     """
     count = F.col(_COUNTS[metric])
-    last_end = metric.frontier(details).select("latest_window_end").scalar()
-    closed = metric.over(details).where(F.col("window_end") <= last_end)
+    closed = metric.over(details.rows).where(F.col("window_end") <= metric.last_closed_end(details))
     both = [
         published.select("window_start", count.alias("live")),
         closed.select("window_start", count.alias("stored")),
@@ -59,6 +59,6 @@ def metric_completeness(
     if not isinstance(data, Warehouse):
         data = drain(start_monitor, spark, data, warehouse)
     return union_all(
-        recount(metric, data.read(metric.table), read_events(spark, data, metric.topic))
+        recount(metric, data.read(metric.table), read_timeline(spark, data, metric.topic))
         for metric in _COUNTS
     )

@@ -44,7 +44,7 @@ def counted(records: DataFrame, topic: Topic) -> DataFrame:
 
 
 class ProgressLog:
-    """Stores the batches of one run. Spark remembers only the latest, so flush it every minute."""
+    """Stores the batches of one run. Spark remembers only the latest, so flush it often."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse, self._started_at = warehouse, datetime.now(UTC)

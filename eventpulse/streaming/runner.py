@@ -22,7 +22,7 @@ from eventpulse.streaming.progress import ProgressLog, counted
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
-_REPORT_SECONDS = 60
+_REPORT_SECONDS = 15
 
 # More batches than any stream can finish between two reports.
 _PROGRESS_CONF = {"spark.sql.streaming.numRecentProgressUpdates": "1000"}
