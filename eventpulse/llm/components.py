@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.llm.batches import Batches
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 LINKS = "node long, root long"
@@ -21,8 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     the large and small stars of Kiveris et al. (2014), written as aggregates and joins so that no
     task holds the neighbours of a node. Tasks also contract what they hold, which saves most steps.
     """
+    # A graph that fits one partition is done in a single step.
+    links = links.hint("rebalance")
     while True:
-        links = materialize(links.mapInArrow(_contract, LINKS).distinct())
+        # Sorting makes a task that is run again contract its links in just the same way.
+        in_order = links.sortWithinPartitions("root", "node")
+        links = materialize(in_order.mapInArrow(_contract, LINKS).distinct())
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -60,18 +65,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+    neighbours = _both_ways(links).groupBy("node")
+    nodes = neighbours.agg(F.min("root").alias("least"), F.count("*").alias("n"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the greater neighbours of each node to its least neighbour."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    handed = lookup(links, least, ["root"], "left")
+    return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    return lookup(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("root"))

@@ -5,7 +5,9 @@ Documents that agree in a band share a bucket. No bucket is capped and none is e
 1. Copies are folded into one representative.
 2. Each member is compared with the least member of its bucket. That settles a group of near copies
    in time linear in its size.
-3. Members that are then still outside their bucket's largest class are compared with the whole
+3. Boilerplate fills buckets with documents that are alike only in part. Those with too many
+   shingles that no other member of a large bucket has can't reach the threshold, and leave.
+4. Members that are then still outside their bucket's largest class are compared with the whole
    bucket, in tiles of bounded size that return only a spanning forest.
 """
 
@@ -33,6 +35,7 @@ from eventpulse.llm.components import LINKS, connected_components, star_links
 from eventpulse.llm.corpus import block_of, every_block, one_per_key, texts_of
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import Hasher, mix
+from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 # A side of a tile holds about this many shingles at most, unless one document has more.
@@ -61,18 +64,20 @@ def near_duplicate_classes(
     texts = one_per_key(texts_of(docs), "doc_id")
     sketches = materialize(_sketches(texts, shingle_words, bands, band_size))
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = materialize(sketches.join(originals, "digest").select("doc_id", "node"))
+    copies = materialize(lookup(sketches, originals, ["digest"]).select("doc_id", "node"))
 
     distinct = copies.where(F.col("doc_id") == F.col("node"))
     members = materialize(_shared_buckets(sketches.join(distinct, "doc_id")))
     wanted = members.select(F.col("node").alias("doc_id"))
     shingles = materialize(_shingle_sets(texts.join(wanted, "doc_id", "semi"), shingle_words))
 
-    roots = connected_components(materialize(_leader_links(members, shingles, threshold)))
-    tiles = _open_tiles(materialize(_with_class(members, roots)), tile_documents)
-    more = materialize(_tile_links(tiles, shingles, threshold))
-    classes = _with_class(copies, connected_components(roots.unionByName(more).hint("rebalance")))
-    return classes.select(
+    roots = connected_components(_leader_links(members, shingles, threshold))
+    is_crowded = F.col("size") > tile_documents
+    crowds = _without_loners(members.where(is_crowded), shingles, threshold)
+    members = materialize(_with_class(members.where(~is_crowded).unionByName(crowds), roots))
+    tiles = _open_tiles(members, tile_documents)
+    roots = connected_components(roots.unionByName(_tile_links(tiles, shingles, threshold)))
+    return _with_class(copies, roots).select(
         "doc_id", "class_id", (F.col("doc_id") != F.col("class_id")).alias("is_duplicate")
     )
 
@@ -99,7 +104,9 @@ def _shingles(texts: pa.Array, hasher: Hasher, length: int) -> tuple[np.ndarray,
     counts = np.maximum(words.counts - length + 1, 1)
     text, place = expand(counts)
     starts = words.bounds[text] + place
-    hashes = hasher.ranges(words.hashes, starts, np.minimum(starts + length, words.bounds[text + 1]))
+    hashes = hasher.ranges(
+        words.hashes, starts, np.minimum(starts + length, words.bounds[text + 1])
+    )
     bounds = offsets_of(counts)
     for start, stop in pairwise(bounds):
         hashes[start:stop].sort()
@@ -121,7 +128,9 @@ def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_size: int)
         for chunk in chunks(batches, "text", row_overhead=8 * size):
             hashes, bounds = _shingles(chunk["text"], hasher, shingle_words)
             first, counts = _counted(hashes, bounds)
-            signatures = dart_signatures(hashes[first], counts, np.searchsorted(first, bounds), size)
+            signatures = dart_signatures(
+                hashes[first], counts, np.searchsorted(first, bounds), size
+            )
             keys = mix(signatures, np.arange(size)).reshape(-1, band_size).sum(axis=1)
             digests = [blake2b(hashes[a:b], digest_size=16).digest() for a, b in pairwise(bounds)]
             yield pa.record_batch(
@@ -139,10 +148,12 @@ def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_size: int)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Return ``bucket, node, weight, leader`` for the buckets with several members."""
+    """Return ``bucket, node, weight, leader, size`` for the buckets with several members."""
     members = sketches.select(F.explode("buckets").alias("bucket"), "node", "weight")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return members.join(buckets.where(F.col("n") > 1).drop("n"), "bucket")
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
+    return lookup(members, buckets.where(F.col("size") > 1), ["bucket"])
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -153,7 +164,9 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         for chunk in chunks(batches, "text"):
             hashes, bounds = _shingles(chunk["text"], hasher, shingle_words)
             numbered = mix(hashes, expand(_counted(hashes, bounds)[1])[1])
-            yield pa.record_batch({"node": chunk["doc_id"], "shingles": as_binary(numbered, bounds)})
+            yield pa.record_batch(
+                {"node": chunk["doc_id"], "shingles": as_binary(numbered, bounds)}
+            )
 
     return texts.mapInArrow(shingle, "node long, shingles binary")
 
@@ -167,7 +180,9 @@ def _leader_links(members: DataFrame, shingles: DataFrame, threshold: float) ->
     def verify(batches: Batches) -> Batches:
         for chunk in chunks(batches, "both"):
             pairs = (np.sort(np.frombuffer(both, np.uint64)) for both in chunk["both"].to_pylist())
-            linked = [_similar((both[1:] == both[:-1]).sum(), len(both), threshold) for both in pairs]
+            linked = [
+                _similar((both[1:] == both[:-1]).sum(), len(both), threshold) for both in pairs
+            ]
             yield chunk.select(["node", "root"]).filter(np.array(linked))
 
     pairs = members.select("node", F.col("leader").alias("root")).where("node != root").distinct()
@@ -179,6 +194,28 @@ def _leader_links(members: DataFrame, shingles: DataFrame, threshold: float) ->
     )
 
 
+def _without_loners(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Keep the members that share at least ``threshold`` of their shingles with the others."""
+
+    def list_shingles(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "shingles"):
+            data, bounds = flat_bytes(chunk["shingles"])
+            nodes = chunk["node"].take(expand(np.diff(bounds) // 8)[0])
+            yield pa.record_batch({"node": nodes, "shingle": np.frombuffer(data, np.int64)})
+
+    unshared = (
+        shingles.join(members.select("node"), "node", "semi")
+        .mapInArrow(list_shingles, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .count()
+    )
+    reachable = (F.col("weight") - F.zeroifnull("count")) / F.col("weight")
+    return members.join(unshared, "node", "left").where(reachable >= threshold).drop("count")
+
+
 def _open_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
     """Lay out the comparisons that could still join two classes.
 
@@ -206,7 +243,7 @@ def _open_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
         blocks(n - main["n"], weight - main["weight"]).alias("rows"),
         blocks(n, weight).alias("columns"),
     )
-    members = materialize(members.join(layout, "bucket"))
+    members = materialize(lookup(members, layout, ["bucket"]))
     rows, columns, kept = F.col("rows"), F.col("columns"), ("bucket", "node", "class_id")
     strays = members.where("class_id != main_class").select(
         *kept, block_of("node", rows).alias("row"), every_block(columns).alias("column")

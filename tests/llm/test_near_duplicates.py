@@ -46,9 +46,15 @@ def test_paths_and_stars_spread_over_partitions_are_connected(spark):
 
 def test_classes_match_brute_force_around_the_threshold_in_small_tiles(spark):
     rng, base = random.Random(2), prose(0, 104)
-    texts = [reworded(reworded(base, 200, rng.randrange(104)), 200, rng.randrange(104)) for _ in range(60)]
+    texts = [
+        reworded(reworded(base, 200, rng.randrange(104)), 200, rng.randrange(104))
+        for _ in range(60)
+    ]
     texts += [prose(seed, 30) for seed in range(10, 30)] + [prose(10, 30).upper()] * 40
-    texts += [prose(5, 44), prose(5, 54), prose(6, 44), prose(6, 55), "la " * 50, "la " * 55, "la " * 99]
+    texts += [
+        prose(5, 44), prose(5, 54), prose(6, 44), prose(6, 55), "la " * 50, "la " * 55, "la " * 99
+    ]
+    texts += [f"{prose(7, 40)} {prose(seed, seed % 14)}" for seed in range(100, 160)]
     expected = brute_force(texts)
     assert 5 < len({own for _, own in expected[:60]}) < 55
     found = near_duplicate_classes(corpus(spark, texts), tile_documents=8)
