@@ -94,17 +94,23 @@ def fit_toxicity(
 
     The machine sees at most ``landmarks / 2`` toxic and ``clean_words`` clean words, and the link
     the margins of ``link_texts`` texts. Copies of a text count once, and rows without a label not
-    at all. Without toxic examples, nothing scores as toxic.
+    at all. An insult is learned once it or its stem stands out in at least four toxic texts; if
+    none does, nothing scores as toxic.
     """
     labelled = labelled.select(whole_text(), (F.col("toxic").cast("int") > 0).alias("toxic"))
     labelled = materialize(labelled.dropna().groupBy("text").agg(F.max("toxic").alias("toxic")))
     vocabulary = materialize(_vocabulary(labelled))
-    insults = _named_words(labelled, vocabulary, landmarks // 2)
+    toxic, uses = F.col("toxic"), F.col("toxic") + F.col("clean")
+    (usual_share,) = vocabulary.agg(F.zeroifnull(F.sum(toxic) / F.sum(uses))).first()
+    # The more of the texts are toxic, the more exclusively an insult must belong to them.
+    harmless_share = max(0.5, 0.4 + usual_share / 2)
+    suspects = _evidence(vocabulary).where(F.col("evidence") > harmless_share + 0.1)
+    insults = _named_words(labelled, suspects, landmarks // 2)
     machine = KernelMachine(kernel, [], np.empty(0), _CLEAN_MARGIN)
     if not insults:
         return ToxicityModel(machine, Linear(np.zeros(WORST_WORDS), -math.inf))
 
-    harmless = vocabulary.where(F.col("clean") > F.col("toxic"))
+    harmless = vocabulary.where(toxic < harmless_share * uses)
     per_pass = clean_words // (_MINING_PASSES + 1)
     clean = dict(harmless.orderBy(F.desc("clean"), "word").select("word", "clean").take(per_pass))
     machine = _refit(machine, insults, clean, landmarks, cost)
@@ -184,11 +190,11 @@ def _evidence(vocabulary: DataFrame) -> DataFrame:
     return (
         lookup(uses.where(toxic > 2 * clean), rated, ["stem"])
         .groupBy("word")
-        .agg(F.max(F.greatest(share, "stem_share")).alias("evidence"), F.max(toxic).alias("toxic"))
+        .agg(F.max(F.greatest(share, "stem_share")).alias("evidence"))
     )
 
 
-def _named_words(labelled: DataFrame, vocabulary: DataFrame, most: int) -> dict[str, int]:
+def _named_words(labelled: DataFrame, suspects: DataFrame, most: int) -> dict[str, int]:
     """Return the words that toxic texts name as their cause, with the number of those texts."""
 
     def list_words(batches: Batches) -> Batches:
@@ -199,13 +205,12 @@ def _named_words(labelled: DataFrame, vocabulary: DataFrame, most: int) -> dict[
             )
 
     texts = labelled.where("toxic").select(F.xxhash64("text").alias("text_id"), "text")
-    suspects = _evidence(vocabulary).where(F.col("evidence") > 0.6)
     likeliest_first = Window.partitionBy("text_id").orderBy(F.desc("evidence"))
     named = (
         lookup(texts.mapInArrow(list_words, "text_id long, word string"), suspects, ["word"])
         .withColumn("place", F.rank().over(likeliest_first))
         .where(F.col("place") <= WORST_WORDS)
-        .groupBy("word", "toxic")
+        .groupBy("word")
         .agg(F.count("*").alias("votes"))
     )
     return dict(named.orderBy(F.desc("votes"), "word").select("word", "votes").take(most))

@@ -68,6 +68,16 @@ def test_gapped_and_padded_insults_are_caught_anywhere_in_a_text(spark, model):
     )
 
 
+def test_common_words_stay_harmless_when_most_examples_are_toxic(spark):
+    def sentences(seeds):
+        return [(f"{prose(n, 8)} {INSULTS[n % 3] * (n % 5 > 0)}", int(n % 5 > 0)) for n in seeds]
+
+    labelled = spark.createDataFrame(sentences(range(300)), "text string, toxic int")
+    texts, labels = zip(*sentences(range(300, 400)))
+    scored = score_toxicity(corpus(spark, texts), fit_toxicity(labelled, landmarks=128))
+    assert rows(scored, "doc_id", "predicted") == list(enumerate(labels))
+
+
 def test_odd_rows_stay_whole(spark, model):
     docs = table(spark, odd_rows())
     assert rows(drop_toxic(docs, model)) == rows(docs)
