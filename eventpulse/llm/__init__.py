@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Each takes DataFrames and reads only the columns that its docstring names, so other columns may
-have any name. Nothing else in the library depends on this package.
+have any name. Bytes of a text that aren't UTF-8 are read as the replacement character, unless the
+operator works on bytes. Nothing else in the library depends on this package.
 """
 
 from eventpulse.session import ship_by_value

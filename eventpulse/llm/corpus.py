@@ -17,8 +17,8 @@ def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column ``text``, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The column ``text``, with null read as empty and bytes that aren't UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from eventpulse.llm.batches import (
     merge_spans,
     outside,
 )
-from eventpulse.llm.corpus import one_per_key, texts_of
+from eventpulse.llm.corpus import one_per_key
 from eventpulse.llm.hashing import Hasher, sliding
 from eventpulse.llm.run_index import RunIndex, concatenate
 from eventpulse.operators.joins import lookup
@@ -64,9 +64,8 @@ def remove_exact_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
-    texts = one_per_key(texts_of(docs), "doc_id").select(
-        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data")
-    )
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")
+    texts = one_per_key(docs.select(F.col("doc_id").cast("long").alias("id"), data), "id")
     spans = materialize(_repeated_spans(texts, min_bytes, shard_occurrences))
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     return texts.join(spans, "id", "left").mapInArrow(_cut_spans, schema)
