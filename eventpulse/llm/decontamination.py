@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.llm.batches import expand, merge_spans, offsets_of
 from eventpulse.llm.corpus import block_of, per_text, whole_text
+from eventpulse.operators.joins import lookup, union_all
 from eventpulse.session import materialize
 
 _MATCHES = "array<struct<item_id:long,distance:int>>"
@@ -40,8 +41,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     are lower-cased and their white space is collapsed. An item matches if some substring of the
     document is within ``floor(error_rate * length)`` edits of it. Items under ``min_chars``, null
     ones included, would match by chance and are ignored; repeated items count once. A null text
-    matches nothing. The benchmark is sent to the tasks in blocks of about ``block_chars``, one pass
-    each.
+    matches nothing. The benchmark is sent to the tasks in blocks of about ``block_chars``, one scan
+    of ``docs`` each. With several blocks, only the hits are written and joined back to the rows.
     """
     found = _with_matches(docs.select("doc_id", "text"), benchmark, **options)
     return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -68,11 +69,17 @@ def _with_matches(
         own = [tuple(item) for item in items.where(block_of("text", blocks) == block).collect()]
         return per_text(partial(Matcher, own, error_rate, min_chars), _MATCHES, size=1 << 20)
 
-    found = docs.select(F.struct("*").alias("row"), matches(0).alias("matches"))
-    for block in range(1, blocks):
-        found = materialize(found).select("*", "row.text")
-        found = found.select("row", F.concat("matches", matches(block)).alias("matches"))
-    return found.withColumn("matches", F.sort_array("matches"))
+    row, digest = F.struct("*").alias("row"), F.sha2(whole_text(), 256).alias("digest")
+    if blocks == 1:
+        return docs.select(row, F.sort_array(matches(0)).alias("matches"))
+
+    hits = union_all(
+        materialize(docs.select(digest, F.explode(matches(block)).alias("match")).distinct())
+        for block in range(blocks)
+    )
+    listed = hits.groupBy("digest").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    found = lookup(docs.select(row, digest), materialize(listed), ["digest"], "left")
+    return found.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def myers_distances(columns: Iterable, length, ones) -> Iterator:

@@ -5,8 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from eventpulse.llm import decontamination
 from eventpulse.llm.decontamination import Matcher, drop_contaminated, find_contamination
 from eventpulse.llm.queries import benchmark_leaks
+from eventpulse.session import materialize
 from tests.llm.support import by_id, corpus, odd_rows, prose, table
 from tests.support import rows
 
@@ -58,6 +60,23 @@ def test_case_and_spacing_dont_hide_an_item_in_any_block(spark):
     assert rows(kept) == rows(table(spark, [*odd_rows(), *halves]))
 
 
+def test_a_benchmark_of_several_blocks_writes_its_hits_and_not_the_corpus(spark, monkeypatch):
+    written = []
+
+    def noting(step):
+        written.append(materialize(step))
+        return written[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    items = [(n, prose(100 + n, 30)) for n in range(6)]
+    clean = [(n, prose(n, 20)) for n in range(50)] + odd_rows()
+    quiz = " ".join(text for _, text in items)
+    docs = table(spark, [*clean, (0, quiz), (None, quiz), (60, quiz)])
+    kept = drop_contaminated(docs, table(spark, items, "item_id"), block_chars=400)
+    assert rows(kept) == rows(table(spark, clean))
+    assert len(written) > 2 and max(step.count() for step in written) <= len(items)
+
+
 def test_no_items_and_no_documents(spark):
     nothing = table(spark, [], "item_id")
     assert drop_contaminated(table(spark, odd_rows()), nothing).count() == len(odd_rows())
