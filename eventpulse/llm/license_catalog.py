@@ -1,4 +1,4 @@
-"""The licence texts and one-line notices that are known out of the box."""
+"""The licences and one-line notices that are known out of the box."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.llm.licenses import license_digests
+
 # How notices name each licence, by SPDX identifier.
 NAMES = {
     "0BSD": ("0BSD", "BSD Zero Clause"),
@@ -39,9 +41,55 @@ SUBJECTS = ("", "This work is", "This project is", "This software is")
 VERBS = ("licensed under", "released under", "distributed under")
 ARTICLES = ("", "a", "the", "the terms of the")
 
+# What ``license_digests`` gives for the published texts of long licences. Those with a line "END OF
+# TERMS AND CONDITIONS" are often cut after or before it, so they have three digests.
+LONG_LICENSES = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ),
+    "CC0-1.0": ("adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",),
+    "GFDL-1.2-only": ("a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",),
+    "GFDL-1.3-only": ("45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",),
+    "GPL-1.0-only": (
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+        "04f488441b2c0a35f6545e2574f88e423ab9275e759fbfebe002fa4f0a55cf49",
+    ),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    ),
+    "GPL-3.0-only": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+        "3e53a83c74ab393a8f728c2c198e6894787a308a4bff00e3fb9ab649f4e61b79",
+    ),
+    "LGPL-2.0-only": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7",),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Return ``license`` (an SPDX identifier) and ``text``. Union it with texts of your own."""
+    """Return ``license`` (an SPDX identifier) and ``digest``; add to it by ``license_digests``."""
+    listed = [(license, digest) for license, own in LONG_LICENSES.items() for digest in own]
+    return license_digests(_short_texts(spark)).union(_table(spark, listed))
+
+
+def _short_texts(spark: SparkSession) -> DataFrame:
     names = _all_names()
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
     texts += [(license, f"SPDX-License-Identifier: {license}") for license in names]

@@ -1,8 +1,9 @@
 """Identify licences by the digest of their canonical form, with built-in functions only.
 
 The canonical form ignores what the SPDX matching guidelines call immaterial: case, white space,
-punctuation, comment marks, list numbering, copyright lines and equivalent spellings. Any other
-change gives another digest, so an altered licence is never mistaken for the original.
+punctuation, comment marks, list numbering, copyright lines, equivalent spellings and whose name may
+not be used for endorsement. Any other change gives another digest, so an altered licence is never
+mistaken for the original.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ _COPYRIGHT = (
     r"(?:\n[^\p{L}\n]*+all rights reserved)?"
 )
 _NUMBERING = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h(?=\h*+\p{L})"
+# The third clause of BSD licences, where each project fills in its own name.
+_ENDORSER = r"neither\n?the\n?names?\n?of(?s:.{1,100}?)nor\n?the\n?names"
 
 # Catalogs of up to this many digests, about 10 MB, are sent to every task; larger ones are
 # shuffled.
@@ -54,7 +57,8 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_NUMBERING})", "")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    return F.regexp_replace(text, _ENDORSER, "neitherthenameofthecopyrightholdernorthenames")
 
 
 def _digest(lines: Column) -> Column:
@@ -64,23 +68,24 @@ def _digest(lines: Column) -> Column:
     return F.sha2(text, 256).alias("digest")
 
 
+def license_digests(texts: DataFrame) -> DataFrame:
+    """Turn ``license, text`` into a catalog of ``license, digest``, without the blank texts."""
+    entries = texts.select("license", canonical_lines(whole_text()).alias("lines"))
+    return entries.where(F.col("lines").rlike(r"[^\n]")).select("license", _digest(F.col("lines")))
+
+
 def identify_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Look up each entire text, and each paragraph and line, in ``catalog`` (``license, text``).
+    """Look up each entire text, and each paragraph and line, in ``catalog`` (``license, digest``).
 
     Reads ``doc_id`` and ``text``. Returns per ``doc_id`` the canonical ``digest`` of its text, the
     ``license`` that the entire text is, or null, and the sorted ``licenses`` that it or any of its
     paragraphs or lines is.
 
     A null text is empty and has no licence. Rows that share a ``doc_id``, or have none, give one
-    row with all their licences and their least digest. Catalog rows with a null or blank field are
-    ignored; of licences with one text, the first by name counts.
+    row with all their licences and their least digest. Catalog rows with a null are ignored; of
+    licences with one digest, the first by name counts.
     """
-    entries = catalog.select("license", canonical_lines(F.col("text")).alias("lines")).dropna()
-    known = materialize(
-        entries.where(F.col("lines").rlike(r"[^\n]"))
-        .groupBy(_digest(F.col("lines")))
-        .agg(F.min("license").alias("license"))
-    )
+    known = materialize(catalog.groupBy("digest").agg(F.min("license").alias("license")))
     if known.count() <= _BROADCAST_DIGESTS:
         known = F.broadcast(known)
 

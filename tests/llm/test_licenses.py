@@ -1,12 +1,16 @@
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
-from eventpulse.llm.license_catalog import known_licenses
-from eventpulse.llm.licenses import identify_licenses
+from eventpulse.llm.license_catalog import LONG_LICENSES, known_licenses
+from eventpulse.llm.licenses import identify_licenses, license_digests
 from tests.llm.support import by_id, corpus, odd_rows, prose, table
 
+# Where Debian and its derivatives keep the published texts of long licences.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def catalog(spark):
@@ -27,6 +31,7 @@ def test_immaterial_changes_keep_the_digest_and_others_dont(spark, catalog):
         f"# © Example Org\n# All rights reserved.\n{bsd}": "BSD-3-Clause",
         bsd.replace("1. ", "(a) ").replace("2. ", "* "): "BSD-3-Clause",
         bsd.replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
+        bsd.replace("name of the copyright holder", "name of Example\nOrg, Inc."): "BSD-3-Clause",
         mit.replace("free of charge", "for a fee"): None,
         f"{mit}\nThe Software shall be used for good.": None,
     }
@@ -36,6 +41,18 @@ def test_immaterial_changes_keep_the_digest_and_others_dont(spark, catalog):
     assert found[0]["digest"] != found[1]["digest"] == found[2]["digest"]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="The published texts aren't installed.")
+def test_long_licenses_are_known_whole_and_without_their_appendix(spark, catalog):
+    cases = {}
+    for license in LONG_LICENSES:
+        text = (PUBLISHED / license.removesuffix(".0-only").removesuffix("-only")).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases |= dict.fromkeys([text, terms + end, textwrap.indent(terms.upper(), "// ")], license)
+        cases[text.replace(" not ", " ", 1)] = None
+    found = by_id(identify_licenses(corpus(spark, list(cases)), catalog))
+    assert [found[n]["license"] for n in range(len(cases))] == list(cases.values())
+
+
 def test_notices_count_as_whole_lines_or_paragraphs_among_odd_rows(spark, catalog):
     notices = {
         "Released under the MIT License.": ["MIT"],
@@ -57,7 +74,7 @@ def test_a_catalog_of_ones_own_with_odd_rows(spark):
     entries = [
         ("B", "Do as you like."), ("A", "do as you LIKE"), (None, "x"), ("C", None), ("D", "--")
     ]
-    catalog = spark.createDataFrame(entries, "license string, text string")
+    catalog = license_digests(spark.createDataFrame(entries, "license string, text string"))
     found = by_id(identify_licenses(corpus(spark, ["Do as\nyou like!", "x", ""]), catalog))
     assert [found[n]["licenses"] for n in range(3)] == [["A"], [], []]
     assert identify_licenses(corpus(spark, []), catalog.limit(0)).isEmpty()
