@@ -112,6 +112,25 @@ def pack_documents(
     return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
+def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Put the pieces from ``pack_documents`` together, one row for each sequence.
+
+    Returns ``step_id``, ``device``, ``sequence_id``, ``context``, that many packed ``ids``, of which
+    the last may be ``pad_id``, and the ``doc_ids`` and ``lengths`` of the pieces in their order,
+    from which a trainer builds its attention mask.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    place = ["step_id", "device", "sequence_id", "context"]
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda front, ids: F.concat(front, ids))
+    padded = F.rpad(joined, F.col("context") * ID_BYTES, F.lit(pack_ids([pad_id])))
+    return (
+        pieces.groupBy(place)
+        .agg(in_order.alias("pieces"))
+        .select(*place, padded, "pieces.doc_id", "pieces.length")
+        .toDF(*place, "ids", "doc_ids", "lengths")
+    )
+
+
 def plan_steps(
     documents: Iterable[Piece], tiers: Sequence[int], devices: int, pool_tokens: int
 ) -> Iterator[Sequence[Window]]:

@@ -1,14 +1,22 @@
 import os
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from eventpulse.llm.packing import Piece, fill_windows, pack_documents, plan_steps
+from eventpulse.llm.packing import (
+    Piece,
+    fill_windows,
+    pack_documents,
+    plan_steps,
+    training_sequences,
+)
 from eventpulse.llm.queries import TOKENIZER_FILE, packing_manifest
+from eventpulse.session import materialize
 from tests.llm.support import odd_rows, table
 from tests.support import records
 
@@ -60,6 +68,19 @@ def test_pieces_of_odd_rows_join_to_the_ids_of_the_whole_text(spark, name):
         assert {piece["doc_tokens"] for piece in own} == {len(ids)}
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    pieces = materialize(pack_documents(table(spark, odd_rows()), tokenizer_path(), end_id=2))
+    expected = defaultdict(list)
+    for piece in pieces.orderBy("offset").collect():
+        expected[piece.sequence_id].append(piece)
+    for sequence in training_sequences(pieces, pad_id=70_000).collect():
+        own = expected.pop(sequence.sequence_id)
+        padding = (70_000).to_bytes(4, "little") * (sequence.context - sum(sequence.lengths))
+        assert sequence.ids == b"".join(piece.ids for piece in own) + padding
+        assert list(zip(sequence.doc_ids, sequence.lengths)) == [(p.doc_id, p.length) for p in own]
+    assert not expected and training_sequences(pieces.limit(0)).isEmpty()
+
+
 def test_sequences_of_different_partitions_stay_apart_when_one_task_reads_them_all(spark):
     pieces = pack_documents(table(spark, [(n, "a") for n in range(9)]), tokenizer_path(), end_id=2)
     assert len(set(pieces.coalesce(1).select("sequence_id", "offset").collect())) == 9
