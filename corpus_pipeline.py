@@ -20,8 +20,11 @@ from eventpulse.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from ``labels`` finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop what the toxicity model rejects. Null and empty texts stay.
+
+    It learns from the folder's labelled documents, so ``docs`` needn't hold any of those.
+    """
+    return drop_toxic(docs, toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
