@@ -54,7 +54,7 @@ def held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, data: str) -> ToxicityModel:
-    """Learn toxicity from the labels of those ``docs`` that aren't held out."""
+    """Learn toxicity from the labels that aren't held out; ``docs`` has the texts they are for."""
     labels = read_table(docs.sparkSession, data, "labels").where(~held_out())
     return fit_toxicity(labelled_sample(docs, labels))
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventpulse.llm.corpus import read_table
+from eventpulse.llm.queries import held_out
 from eventpulse.llm.secret_scan import pattern_spans
 from eventpulse.session import materialize
 from tests.llm.support import by_id, corpus, odd_rows, table
@@ -38,6 +39,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample):
     assert by_id(totals.where("whole")).keys() == masked.keys()
 
 
+def test_a_delivery_without_labels_of_its_own_loses_its_toxic_documents(spark, sample):
+    labels = read_table(spark, sample, "labels").where(held_out())
+    unseen = read_table(spark, sample, "documents").join(labels, "doc_id")
+    delivery = unseen.withColumn("doc_id", -1 - F.col("doc_id"))
+    kept = by_id(corpus_pipeline.remove_toxic(spark, delivery, sample))
+    assert kept.keys() == by_id(delivery.where("toxic = 0")).keys() < by_id(delivery).keys()
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_tables_without_any_text(spark, sample, tmp_path, texts):
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
