@@ -44,13 +44,18 @@ def per_text(
     return F.arrow_udf(over_texts, result).asNondeterministic()(whole_text())
 
 
+def is_unique(rows: DataFrame, key: str) -> bool:
+    """Tell whether no two rows share their ``key``, reading no other column."""
+    return rows.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+
+
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without a ``key``, and keep the greatest of the rows that share one.
 
     The keys are checked by themselves first, which spares a sound table a shuffle of its contents.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    if is_unique(rows, key):
         return rows
     rest = F.struct(*(column for column in rows.columns if column != key))
     return rows.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*")

@@ -32,7 +32,7 @@ from eventpulse.llm.batches import (
     offsets_of,
 )
 from eventpulse.llm.components import LINKS, connected_components, star_links
-from eventpulse.llm.corpus import block_of, every_block, one_per_key, texts_of
+from eventpulse.llm.corpus import block_of, every_block, is_unique, one_per_key, texts_of
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import Hasher, mix
 from eventpulse.operators.joins import lookup
@@ -87,10 +87,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     It is the row with the least ``doc_id``. Rows without a ``doc_id`` are in no class and go.
     """
-    kept = near_duplicate_classes(docs, **options).where(~F.col("is_duplicate")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(materialize(kept), "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    duplicates = near_duplicate_classes(docs, **options).where("is_duplicate").select("doc_id")
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    if not is_unique(rows, "doc_id"):
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+        rows = rows.withColumn("place", place).where(F.col("place") == 1)
+    return rows.join(materialize(duplicates), "doc_id", "anti").select("row.*")
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
