@@ -24,6 +24,9 @@ def chunks(
         cuts = np.flatnonzero(changes(offsets_of(lengths)[:-1] // size))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would keep the peak memory of every operator they have run.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
 _MOST_STEPS = 50
 
 # Given the margins, a loss returns its value, slope and curvature for each example.

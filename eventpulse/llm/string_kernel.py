@@ -21,7 +21,9 @@ _SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Stands before and after a word. No code point has this value.
 _EDGE = 0x110000
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1024
+# A word may share each of its subsequences with hundreds of landmarks.
+_WORDS_MATCHED_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,8 @@ class SubsequenceKernel:
         """Return the kernel of each word with each landmark."""
         known, columns, theirs = self.entries(landmarks)
         values = np.zeros((len(words), len(landmarks)), np.float32)
-        for first in range(0, len(words), 256):
-            slots, rows, ours = self.entries(words[first : first + 256])
+        for first in range(0, len(words), _WORDS_MATCHED_AT_ONCE):
+            slots, rows, ours = self.entries(words[first : first + _WORDS_MATCHED_AT_ONCE])
             low, high = np.searchsorted(known, slots), np.searchsorted(known, slots, side="right")
             entry, match = expand(high - low)
             match += low[entry]
@@ -119,7 +121,10 @@ class KernelMachine:
         points = pa.array(landmarks)
         values, vectors = np.linalg.eigh(kernel.matrix(points, points))
         projection = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        svm = fit_svm(kernel.matrix(pa.array(words), points) @ projection, signs, costs)
+        features, rank = kernel.matrix(pa.array(words), points), projection.shape[1]
+        for part in np.split(features, range(_WORDS_AT_ONCE, len(words), _WORDS_AT_ONCE)):
+            part[:, :rank] = part @ projection
+        svm = fit_svm(features[:, :rank], signs, costs)
         return cls(kernel, landmarks, projection @ svm.weights, svm.bias)
 
 

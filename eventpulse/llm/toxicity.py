@@ -38,7 +38,7 @@ _SPELLED_OUT = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\w)")
 _OVERLONG = re.compile(rf"\S{{{LONGEST_WORD + 1},}}")
 _EITHER = rf"(?:^|\s)\S \S \S \S|\S{{{LONGEST_WORD + 1}}}"
 # Each distinct word of a chunk is scored once, so chunks are large.
-_CHUNK_BYTES = 1 << 23
+_CHUNK_BYTES = 1 << 21
 _CLEAN_MARGIN = -1.0
 _MINING_PASSES = 3
 
