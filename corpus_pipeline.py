@@ -2,11 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given, and all of them turn no rows into no rows.
+given, and all of them turn no rows into no rows. A stage makes the session's Arrow batches small,
+unless their size is set already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,27 @@ from eventpulse.llm.secret_scan import learn_secret_formats, redact_secrets
 from eventpulse.llm.toxicity import drop_toxic
 from eventpulse.session import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """The JVM and its Python workers each hold several batches of text, by default of 64 MB.
+
+    The setting has to outlast the call, since it is the caller who computes the stage's result.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity model rejects. Null and empty texts stay.
 
@@ -27,16 +51,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group, once. Blank texts are one group; null ids go."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with credentials masked and ``n_chars`` recounted; null for a null text."""
     masked = redact_secrets(docs, learn_secret_formats(docs))
@@ -45,6 +72,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the token ids of every row as pieces of sequences. A null text is empty."""
     return training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
