@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.batches import expand, merge_spans, offsets_of
+from eventpulse.llm.batches import merge_spans, offsets_of
 from eventpulse.llm.corpus import block_of, per_text, whole_text
 from eventpulse.operators.joins import lookup, union_all
 from eventpulse.session import materialize
@@ -31,7 +31,8 @@ _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32
 _WORD_BITS = 64
 # The first check folds characters into this many classes, which can only let more hits pass.
 _CLASSES = 128
-_HITS_AT_ONCE = 1 << 13
+# A hit is checked once for each item with that piece, and thousands may share a stock phrase.
+_CHECKS_AT_ONCE = 1 << 13
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -171,11 +172,13 @@ class Matcher:
         if not self._items:
             return
         classes = (np.frombuffer(text.encode("utf-32-le"), np.int32) % _CLASSES).astype(np.uint8)
-        hits = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2)
-        for first in range(0, len(hits), _HITS_AT_ONCE):
-            last, piece = hits[first : first + _HITS_AT_ONCE].T
-            hit, use = expand(self._use_bounds[piece + 1] - self._use_bounds[piece])
-            use += self._use_bounds[piece[hit]]
+        hits = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64)
+        last, piece = hits.reshape(-1, 2).T
+        bounds = offsets_of(self._use_bounds[piece + 1] - self._use_bounds[piece])
+        for first in range(0, bounds[-1], _CHECKS_AT_ONCE):
+            checks = np.arange(first, min(first + _CHECKS_AT_ONCE, bounds[-1]))
+            hit = np.searchsorted(bounds, checks, side="right") - 1
+            use = self._use_bounds[piece[hit]] + checks - bounds[hit]
             item, piece_end, group, behind, budget = self._uses[use].T
             end, lengths = last[hit] + 1, self._group_lengths[group]
             start, row = end - behind - budget, group * _CLASSES

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,20 @@ def test_matches_equal_the_edit_distance_table(error_rate):
     assert any(found)
 
 
+def test_a_phrase_that_all_items_and_documents_share_needs_little_memory():
+    def question(seed):
+        return f"which is it? {prose(seed, 40)}"[:99] + "?"
+
+    match = Matcher([(n, question(n)) for n in range(1000)], error_rate=0.1, min_chars=20)
+    texts = pa.array(map(question, range(998, 1998)))
+    tracemalloc.start()
+    found = match(texts).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[{"item_id": n, "distance": 0}] for n in (998, 999)] + [[]] * 998
+    assert peak < 10_000_000
+
+
 def test_case_and_spacing_dont_hide_an_item_in_any_block(spark):
     items = [(n, prose(100 + n, 30)) for n in range(4)]
     benchmark = table(spark, [*items, items[0], (7, None), (8, ""), (9, "x")], "item_id")
