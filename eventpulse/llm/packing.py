@@ -41,6 +41,8 @@ _PIECES = pa.schema(
 _LENGTH = attrgetter("length")
 # However short, a document in a pool takes the memory of about this many tokens.
 _DOCUMENT_OVERHEAD = 48
+# Each distinct word of a chunk is looked up once, so chunks are large.
+_CHUNK_BYTES = 1 << 21
 
 
 class Piece(NamedTuple):
@@ -97,9 +99,8 @@ def pack_documents(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encode, end = shared.value["encoder"], pack_ids([end_id])
-        for chunk in chunks(batches, "text"):
-            encoded = map(encode, chunk["text"].cast(pa.binary()).to_pylist())
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]).to_pylist()):
                 yield Piece(doc_id, ids + end, 0, len(ids) // ID_BYTES + 1)
 
     def pack(batches: Batches) -> Batches:
@@ -115,9 +116,9 @@ def pack_documents(
 def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """Put the pieces from ``pack_documents`` together, one row for each sequence.
 
-    Returns ``step_id``, ``device``, ``sequence_id``, ``context``, that many packed ``ids``, of which
-    the last may be ``pad_id``, and the ``doc_ids`` and ``lengths`` of the pieces in their order,
-    from which a trainer builds its attention mask.
+    Returns ``step_id``, ``device``, ``sequence_id``, ``context``, that many packed ``ids``, of
+    which the last may be ``pad_id``, and the ``doc_ids`` and ``lengths`` of the pieces in their
+    order, from which a trainer builds its attention mask.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     place = ["step_id", "device", "sequence_id", "context"]

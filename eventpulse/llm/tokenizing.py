@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import re
 import struct
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from eventpulse.llm.batches import as_binary, flat_bytes
+
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 48
-_PROBE = b" It's\tTWO  Words,\n\nor 12 3 . . more., Thequickbrownfoxjumpsoverthelazydog.\r\n"
+# No version of Unicode composes these letters with one another or cases them differently.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*,-./:;?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+_PROBE = (
+    " It's\tTWO  Words,\n\nor 12 3 . . more., Thequickbrownfoxjumpsoverthelazydog.\r\n"
+    f"Größe? {_LETTERS}{_MARKS}"
+)
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -22,41 +34,57 @@ class Encoder(dict):
     """Encodes texts without special tokens, truncation or padding, and remembers words.
 
     Two shortcuts save most of the work, and each is taken only if a probe shows that the tokenizer
-    allows it. If it drops white space, a text's ids are those of its words in a row. If it merely
-    lower-cases a word of ASCII letters and splits off its stops, that word can go straight to the
-    tokenizer's model.
+    allows it. If it drops white space, a text's ids are those of its words in a row, so each
+    distinct word is encoded once. If it merely lower-cases a word of Latin-1 letters and splits off
+    the punctuation after it, that word can go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._tokenize = self._tokenizer.model.tokenize
+        self._spellings = self._model_spellings()
         words = [self._encode(word) for word in _PROBE.split()]
         self._by_word = b"".join(words) == self._encode(_PROBE)
-        self._by_model = words == [self._encode_plainly(word) for word in _PROBE.split()]
+        self._by_model = True
+        if words != [self[word] for word in _PROBE.split()]:
+            self._by_model = False
+            self.clear()
 
-    def __call__(self, text: bytes) -> bytes:
-        """Return the packed ids of a UTF-8 text."""
-        if self._by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._encode(text)
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Return the packed ids of each text. None may be null."""
+        if not self._by_word:
+            return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
+        ids, bounds = flat_bytes(encoded.take(words.indices))
+        return as_binary(ids, bounds[split.offsets.to_numpy()])
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_plainly(word) if self._by_model else self._encode(word)
+    def __missing__(self, word: str) -> bytes:
+        plain = self._by_model and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._encode(word)
+        elif (stem := plain[1].lower()) != word:
+            # Variants are cheap to put together, so the room is kept for their stems.
+            return self[stem] + self[plain[2]]
+        else:
+            spelled = word if word.isascii() else word.translate(self._spellings)
+            ids = pack_ids([token.id for token in self._tokenize(spelled)])
         if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
-    def _encode(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return pack_ids(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
-
-    def _encode_plainly(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,")
-        if not letters.isalpha():
-            return self._encode(word)
-        tokens = self._model.tokenize(letters.decode().lower())
-        if stops := word[len(letters) :]:
-            tokens += self._model.tokenize(stops.decode())
-        return pack_ids([token.id for token in tokens])
+    def _encode(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _model_spellings(self) -> dict[int, str]:
+        """Tell how each letter reaches the model, which may work on bytes."""
+        splitter = self._tokenizer.pre_tokenizer
+        return {
+            ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+            for letter in _LETTERS
+            if splitter is not None
+        }

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from eventpulse.llm.packing import (
     training_sequences,
 )
 from eventpulse.llm.queries import TOKENIZER_FILE, packing_manifest
+from eventpulse.llm.tokenizing import Encoder, pack_ids
 from eventpulse.session import materialize
 from tests.llm.support import odd_rows, table
 from tests.support import records
@@ -68,6 +70,20 @@ def test_pieces_of_odd_rows_join_to_the_ids_of_the_whole_text(spark, name):
         assert {piece["doc_tokens"] for piece in own} == {len(ids)}
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_the_shortcuts_give_the_tokenizers_own_ids(name):
+    # Random text, made up to mix what takes a shortcut with what must not.
+    parts = [*map(chr, range(384)), *" \n.,!'aeÉß" * 30, "'s", "\u0301", "Σ", "<|endoftext|>"]
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path(name))
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(5000)]
+    texts += [f"{chr(code)} a{chr(code)} {chr(code)}a," for code in range(384)]
+    expected = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    encode = Encoder(tokenizer.to_str())
+    assert encode(pa.array(texts)).to_pylist() == expected
+    assert encode(pa.array(texts)[100:200]).to_pylist() == expected[100:200]
+    assert encode(pa.array([""])).to_pylist() == [b""]
+
+
 def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
     pieces = materialize(pack_documents(table(spark, odd_rows()), tokenizer_path(), end_id=2))
     expected = defaultdict(list)
