@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.llm.batches import CHUNK_BYTES, chunks
+from eventpulse.operators.joins import lookup
+from eventpulse.session import materialize
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -82,3 +84,22 @@ def block_of(key: str, blocks: Column | int) -> Column:
 def every_block(blocks: Column | int) -> Column:
     """Repeat a row for each of the blocks 0 to ``blocks - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("int") - 1))
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, share: int = 1024
+) -> DataFrame:
+    """Join narrow ``rows`` to the wide ``facts`` of their key, about ``share`` rows to each copy.
+
+    Adaptive execution judges skew by the bytes that go into a join. A hot key's rows may be too few
+    bytes for that, and still make one task write its fact millions of times. So the rows of such a
+    key are dealt out by ``spread_by``. ``rows`` is evaluated twice.
+    """
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("salts"))
+    hot, salts = materialize(counted.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, "left").withColumn("salt", salt).drop("salts")
+
+    dealt, copies = salted(rows, block_of(spread_by, salts)), salted(facts, every_block(salts))
+    return dealt.join(copies, [*keys, "salt"]).drop("salt")

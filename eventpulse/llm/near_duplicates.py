@@ -32,7 +32,14 @@ from eventpulse.llm.batches import (
     offsets_of,
 )
 from eventpulse.llm.components import LINKS, connected_components, star_links
-from eventpulse.llm.corpus import block_of, every_block, is_unique, one_per_key, texts_of
+from eventpulse.llm.corpus import (
+    block_of,
+    every_block,
+    is_unique,
+    one_per_key,
+    salted_join,
+    texts_of,
+)
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import Hasher, mix
 from eventpulse.operators.joins import lookup
@@ -189,7 +196,7 @@ def _leader_links(members: DataFrame, shingles: DataFrame, threshold: float) ->
 
     pairs = members.select("node", F.col("leader").alias("root")).where("node != root").distinct()
     return (
-        pairs.join(shingles.toDF("root", "root_shingles"), "root")
+        salted_join(pairs, shingles.toDF("root", "root_shingles"), ["root"], spread_by="node")
         .join(shingles, "node")
         .select("node", "root", F.concat("shingles", "root_shingles").alias("both"))
         .mapInArrow(verify, LINKS)

@@ -33,7 +33,7 @@ from eventpulse.llm.batches import (
     outside,
 )
 from eventpulse.llm.chaining import align_chain, collinear_chains
-from eventpulse.llm.corpus import one_per_key, texts_of
+from eventpulse.llm.corpus import one_per_key, salted_join, texts_of
 from eventpulse.llm.hashing import Hasher, Words, sliding
 from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
@@ -212,7 +212,7 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
     source_ids = wanted.select("source_id").distinct()
     sources = texts.toDF("source_id", "text").join(source_ids, "source_id")
     blocks = sources.mapInArrow(cut_blocks, "source_id long, block int, words binary")
-    fetched = lookup(wanted.distinct(), blocks, ["source_id", "block"])
+    fetched = salted_join(wanted.distinct(), blocks, ["source_id", "block"], spread_by="doc_id")
     listed = F.collect_list(F.struct("source_id", "block", "words"))
     return fetched.groupBy("doc_id").agg(listed.alias("blocks"))
 
