@@ -119,14 +119,14 @@ def on_release(action: Callable[[], object]) -> None:
         releases.callback(action)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and return a scan of the result.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder or a new ``folder``, and return a scan of it.
 
     Unlike a cache, the files survive the loss of an executor. They also tell Spark the true size
     of the result, so a later join broadcasts it only while it is under the broadcast threshold.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+    folder = folder or fresh_folder(spark, "step")
     with scoped_conf(spark, _STEP_CONF):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
