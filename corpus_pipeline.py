@@ -8,8 +8,9 @@ unless their size is set already.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from eventpulse.llm.decontamination import drop_contaminated
 from eventpulse.llm.near_duplicates import drop_near_duplicates
 from eventpulse.llm.queries import toxicity_model, training_pieces
 from eventpulse.llm.secret_scan import learn_secret_formats, redact_secrets
+from eventpulse.llm.storage import written_once
 from eventpulse.llm.toxicity import drop_toxic
-from eventpulse.session import materialize
+from eventpulse.session import build_session, fresh_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -87,9 +89,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet under the stage's name.
+
+    The results go to ``output``, by default a new place in the shared folder. A run with the
+    ``output`` of an interrupted one goes on after its last finished stage, so other data need
+    another ``output``.
+    """
+    output = output or fresh_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = written_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="reuse it to resume")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
