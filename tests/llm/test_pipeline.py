@@ -47,6 +47,23 @@ def test_a_delivery_without_labels_of_its_own_loses_its_toxic_documents(spark, s
     assert kept.keys() == by_id(delivery.where("toxic = 0")).keys() < by_id(delivery).keys()
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(
+    spark, small_sample, tmp_path, monkeypatch
+):
+    def multiples_of(step):
+        return lambda spark, docs, data: docs.where(F.col("doc_id") % step == 0)
+
+    def broken(spark, docs, data):
+        raise RuntimeError("interrupted")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", multiples_of(2)), ("b", broken)])
+    with pytest.raises(RuntimeError, match="interrupted"):
+        corpus_pipeline.run(spark, small_sample, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", broken), ("b", multiples_of(3))])
+    expected = read_table(spark, small_sample, "documents").where("doc_id % 6 = 0")
+    assert by_id(corpus_pipeline.run(spark, small_sample, str(tmp_path))) == by_id(expected)
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_tables_without_any_text(spark, sample, tmp_path, texts):
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

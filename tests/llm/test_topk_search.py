@@ -1,6 +1,7 @@
 import math
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from eventpulse.definitions import definition
 from eventpulse.llm import topk_search
 from eventpulse.llm.queries import embedding_neighbours
 from eventpulse.llm.topk_search import (
@@ -46,6 +48,17 @@ def test_the_sample_embeddings_match_brute_force(spark, sample):
     assert rows(embedding_neighbours(spark, sample)) == expected
 
 
+def test_the_neighbours_equal_their_definition_among_odd_vectors(spark, sample, tmp_path):
+    stored = pq.read_table(f"{sample}/embeddings.parquet", columns=["vec_id", "embedding"])
+    odd = [None, [], [0.5], [1.0, None], [math.nan], [-math.inf]]
+    added = pa.table([[-20 * n for n in range(1, 7)], odd], schema=stored.schema)
+    embeddings = pa.concat_tables([stored, stored[:30], added])
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    database = duckdb.connect().register("embeddings", embeddings)
+    expected = database.sql(definition("embedding_neighbours")).fetchall()
+    assert rows(embedding_neighbours(spark, str(tmp_path))) == sorted(expected)
+
+
 @pytest.mark.parametrize("unit", [1, 2**27 + 1])
 def test_ties_and_uneven_lengths_are_exact_across_blocks(spark, unit):
     rng = random.Random(1)
