@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 # A seed match: its position in the text and in the source.
 Anchor = tuple[int, int]
 
-# An alignment ends when this many edits in a row don't improve it.
+# Beyond its outer anchors, an alignment ends when this many edits in a row don't improve it.
 _FUTILE_EDITS = 8
 
 
@@ -113,18 +114,74 @@ def align_chain(
     min_words: int,
     min_identity: float,
 ) -> Iterator[Alignment]:
-    """Yield the alignments through the anchors of a chain that are long and close enough."""
+    """Yield the longest alignments along a chain that are long and close enough.
+
+    The gaps between anchors are aligned in full, and only the outer ends are extended by trial. If
+    the whole chain has too many edits, its longest parts that don't are yielded instead.
+    """
+    runs = _exact_runs(words, source, chain)
     # At this price an extension pays off only if it keeps the identity by itself.
     edit_cost = 1 / (1 - min_identity) if min_identity < 1 else math.inf
-    covered = 0
-    for position, source_position in chain:
-        if position >= covered:
-            left = _extend(words, source, position - 1, source_position - 1, -1, edit_cost)
-            right = _extend(words, source, position, source_position, 1, edit_cost)
-            if left[0] + right[0] >= min_words:
-                covered = position + right[0]
-                source_span = (source_position - left[1], source_position + right[1])
-                yield Alignment(position - left[0], covered, *source_span, left[2] + right[2])
+
+    def opening(run: Alignment) -> tuple[int, int, int]:
+        left = _extend(words, source, run.start - 1, run.source_start - 1, -1, edit_cost)
+        return run.start - left[0], run.source_start - left[1], run.edits - left[2]
+
+    @cache
+    def closing(run: Alignment) -> tuple[int, int, int]:
+        right = _extend(words, source, run.end, run.source_end, 1, edit_cost)
+        return run.end + right[0], run.source_end + right[1], run.edits + right[2]
+
+    reached, covered = -1, 0
+    for first, run in enumerate(runs):
+        if reached == len(runs) - 1:
+            return
+        start, low, before = opening(run)
+        for last in range(len(runs) - 1, max(first - 1, reached), -1):
+            end, high, after = closing(runs[last])
+            length, edits = max(end - start, high - low), after - before
+            if end - start >= min_words and (length - edits) / length >= min_identity:
+                if end > covered:
+                    yield Alignment(start, end, low, high, edits)
+                reached, covered = last, max(covered, end)
+                break
+
+
+def _exact_runs(
+    words: Sequence[int], source: Sequence[int], chain: Iterable[Anchor]
+) -> list[Alignment]:
+    """Return the disjoint exact matches at the anchors, each with the edits of all gaps before."""
+    runs: list[Alignment] = []
+    for position, origin in chain:
+        _, end, _, high, edits = runs[-1] if runs else (0, position, 0, origin, 0)
+        overlap = max(end - position, high - origin, 0)
+        position, origin = position + overlap, origin + overlap
+        if length := _equal_words(words, source, position, origin):
+            edits += edit_distance(words[end:position], source[high:origin])
+            runs.append(Alignment(position, position + length, origin, origin + length, edits))
+    return runs
+
+
+def _equal_words(words: Sequence[int], source: Sequence[int], at: int, source_at: int) -> int:
+    length, limit = 0, min(len(words) - at, len(source) - source_at)
+    while length < limit and words[at + length] == source[source_at + length]:
+        length += 1
+    return length
+
+
+def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
+    """Count the fewest edits between two texts, with a table's column held in bits (Myers, 1999)."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << place
+    rises = every = (1 << len(source)) - 1
+    falls = 0
+    for word in words:
+        equal = places.get(word, 0) | falls
+        free = (((equal & rises) + rises) ^ rises) | equal
+        more, less = (falls | ~(free | rises)) << 1 | 1, (rises & free) << 1
+        rises, falls = (less | ~(free | more)) & every, more & free & every
+    return len(words) + rises.bit_count() - falls.bit_count()
 
 
 def _extend(

@@ -2,7 +2,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventpulse.llm.chaining import Alignment, align_chain, chain_scores, collinear_chains
+from eventpulse.llm.chaining import (
+    Alignment,
+    align_chain,
+    chain_scores,
+    collinear_chains,
+    edit_distance,
+)
 from eventpulse.llm.passages import remove_shared_passages
 from tests.llm.support import by_id, corpus, odd_rows, prose, reworded, table
 
@@ -30,6 +36,34 @@ def test_an_alignment_crosses_edits_and_ends_with_the_likeness():
     assert list(align_chain(words, source, [(25, 32)], 20, 1.0)) == [Alignment(23, 43, 30, 50, 0)]
 
 
+@given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 3)))
+def test_the_edit_distance_equals_that_of_the_full_table(words, source):
+    row = list(range(len(source) + 1))
+    for word in words:
+        above, row = row, [row[0] + 1]
+        for n, other in enumerate(source):
+            row.append(min(above[n] + (word != other), above[n + 1] + 1, row[n] + 1))
+    assert edit_distance(words, source) == row[-1]
+
+
+def test_a_chain_with_too_many_edits_keeps_its_close_part():
+    source = list(range(160))
+    words = [*source[:45], *[-1] * 10, *source[45:90], *[-2] * 50, *source[140:]]
+    chain = [(0, 0), (55, 45), (150, 140)]
+    assert list(align_chain(words, source, chain, 50, 0.8)) == [Alignment(0, 100, 0, 90, 10)]
+
+
+def test_a_passage_is_joined_across_an_inserted_deleted_or_replaced_sentence(spark):
+    texts = []
+    for n, (dropped, added) in enumerate([(0, 10), (10, 0), (20, 20), (0, 30)]):
+        words = prose(n, 90 + dropped).split()
+        edited = [*words[:45], *(f"new{n}x{k}" for k in range(added)), *words[-45:]]
+        texts += [" ".join(words), " ".join(edited)]
+    found = by_id(remove_shared_passages(corpus(spark, texts)))
+    assert [found[n]["removed_words"] for n in range(8)] == [0, 100, 0, 90, 0, 110, 0, 0]
+    assert [tuple(p.values()) for p in found[1]["passages"]] == [(0, 100, 0, 0, 90, 10)]
+
+
 def test_later_copies_of_exact_and_fuzzy_passages_go(spark):
     passage = prose(0, 120)
     words = passage.split()
