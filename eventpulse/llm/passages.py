@@ -1,6 +1,6 @@
 """Remove passages that a document shares, exactly or nearly, with an earlier one.
 
-1. Seeds are the word k-mers with the least hash in a window, so equal passages have equal seeds.
+1. Every word k-mer is a seed, so one intact run of k words links a passage to its source.
 2. Each shared seed is joined with its first occurrence, which is linear however often it recurs.
 3. A document's matches are chained per source. Only the blocks of the source around a chain travel
    to the document, where the two are aligned.
@@ -34,7 +34,7 @@ from eventpulse.llm.batches import (
 )
 from eventpulse.llm.chaining import align_chain, collinear_chains
 from eventpulse.llm.corpus import one_per_key, salted_join, texts_of
-from eventpulse.llm.hashing import Hasher, Words, sliding
+from eventpulse.llm.hashing import Hasher, Words
 from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
@@ -70,14 +70,13 @@ class PassageRules:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    seed_window: int = 12
+    seed_words: int = 5
     max_gap: int = 60
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError("A window of seeds must fit into the shortest passage.")
+        if self.seed_words > self.min_words:
+            raise ValueError("A seed must fit into the shortest passage.")
 
 
 def remove_shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -114,22 +113,17 @@ def _with_words(batches: Batches, hasher: Hasher) -> Iterator[tuple[pa.RecordBat
 
 def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def pick_seeds(batches: Batches) -> Batches:
-        hasher, width = Hasher(), rules.seed_window
+        hasher = Hasher()
         for chunk, words in _with_words(batches, hasher):
-            text, position = expand(words.counts)
+            text, position = expand(np.maximum(words.counts - rules.seed_words + 1, 0))
             grams = hasher.grams(words.hashes, rules.seed_words)
-            least = sliding(np.minimum, grams, width)
-            if len(least):
-                # A k-mer is a seed if it is the least of some window that lies within one text.
-                least = np.pad(least * (text[: len(least)] == text[-len(least) :]), width - 1)
-                chosen = np.flatnonzero(sliding(np.maximum, least, width) == grams)
-                yield pa.record_batch(
-                    {
-                        "doc_id": chunk["doc_id"].take(text[chosen]),
-                        "seed": grams[chosen].view(np.int64),
-                        "position": position[chosen].astype(np.int32),
-                    }
-                )
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(text),
+                    "seed": grams[words.bounds[text] + position].view(np.int64),
+                    "position": position.astype(np.int32),
+                }
+            )
 
     return texts.mapInArrow(pick_seeds, "doc_id long, seed long, position int")
 
@@ -158,8 +152,7 @@ def _chain(matches: DataFrame, rules: PassageRules) -> DataFrame:
             doc_id = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
             first = np.flatnonzero(changes(doc_id) | (np.diff(position, prepend=0) > rules.max_gap))
             stop = np.append(first[1:], len(position))
-            start = np.maximum(position[first] - rules.seed_window + 1, 0)
-            end = position[stop - 1] + rules.seed_words + rules.seed_window - 1
+            start, end = position[first], position[stop - 1] + rules.seed_words
 
             rows = defaultdict(lambda: {"stretches": [], "chains": []})
             for stretch in np.flatnonzero(end - start >= rules.min_words):

@@ -86,6 +86,16 @@ def test_later_copies_of_exact_and_fuzzy_passages_go(spark):
     assert [tuple(p.values()) for p in found[2]["passages"]] == [(301, 421, 0, 301, 421, 6)]
 
 
+def test_short_passages_with_scattered_edits_are_all_found(spark):
+    texts, expected = [], []
+    for n, every in enumerate([6, 7, 8, 10] * 15):
+        length = every * (9 + n % 2) - 1
+        texts += [prose(n, length), reworded(prose(n, length), every, first=every - 1)]
+        expected += [0, length]
+    found = by_id(remove_shared_passages(corpus(spark, texts)))
+    assert [found[n]["removed_words"] for n in range(len(texts))] == expected
+
+
 def test_a_collage_of_lines_from_elsewhere_and_a_tandem_repeat_stay_once(spark):
     words = prose(0, 60).split()
     fragments = [" ".join(words[start : start + 30]) for start in range(0, 31, 10)]
