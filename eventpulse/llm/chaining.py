@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -42,6 +43,35 @@ class FenwickMax:
         return best
 
 
+def seed_matches(
+    words: Sequence[int], source: Sequence[int], seed_length: int, min_words: int
+) -> list[Anchor]:
+    """Return, in order, anchors along the maximal exact matches of ``seed_length`` words or more.
+
+    A match of ``min_words`` is a passage by itself, so matches that such ones cover are left out.
+    """
+    origins = defaultdict(dict)
+    for origin, seed in enumerate(zip(*(source[n:] for n in range(seed_length)))):
+        origins[seed].setdefault(source[origin - 1] if origin else None, []).append(origin)
+    short, long, covered = [], [], 0
+    for at, seed in enumerate(zip(*(words[n:] for n in range(seed_length)))):
+        for before, starts in origins[seed].items() if seed in origins else ():
+            for origin in () if at and before == words[at - 1] else starts:
+                if at < covered and not _equal_words(words, source, covered, origin + covered - at):
+                    continue
+                if (end := at + _equal_words(words, source, at, origin)) - at < min_words:
+                    short.append((at, end, origin))
+                elif end > covered:
+                    if long and (long[-1][0] == at or len(long) > 1 and long[-2][1] >= at):
+                        long.pop()
+                    long.append((at, covered := end, origin))
+    return sorted(
+        (at, origin + at - start)
+        for start, end, origin in short + long
+        for at in (*range(start, end - seed_length, seed_length), end - seed_length)
+    )
+
+
 def collinear_chains(
     anchors: Iterable[Anchor], seed_length: int, max_gap: int, gap_cost: float
 ) -> Iterator[list[Anchor]]:
@@ -154,6 +184,8 @@ def _exact_runs(
     runs: list[Alignment] = []
     for position, origin in chain:
         _, end, _, high, edits = runs[-1] if runs else (0, position, 0, origin, 0)
+        if position < end and end - position == high - origin:
+            continue
         overlap = max(end - position, high - origin, 0)
         position, origin = position + overlap, origin + overlap
         if length := _equal_words(words, source, position, origin):
@@ -163,9 +195,13 @@ def _exact_runs(
 
 
 def _equal_words(words: Sequence[int], source: Sequence[int], at: int, source_at: int) -> int:
-    length, limit = 0, min(len(words) - at, len(source) - source_at)
-    while length < limit and words[at + length] == source[source_at + length]:
-        length += 1
+    length, step, limit = 0, 1, min(len(words) - at, len(source) - source_at)
+    while (step := min(step, limit - length)) > 0:
+        here, there = at + length, source_at + length
+        if words[here : here + step] == source[there : there + step]:
+            length, step = length + step, step * 2
+        else:
+            limit, step = length + step - 1, step // 2
     return length
 
 

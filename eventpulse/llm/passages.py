@@ -1,11 +1,12 @@
 """Remove passages that a document shares, exactly or nearly, with an earlier one.
 
-1. Every word k-mer is a seed, so one intact run of k words links a passage to its source.
-2. Each shared seed is joined with its first occurrence, which is linear however often it recurs.
-3. A document's matches are chained per source. Only the blocks of the source around a chain travel
-   to the document, where the two are aligned.
-4. A passage whose every seed was first used elsewhere, such as a collage of common lines, matches
-   no one source. Stretches of such seeds are compared by all their full-length k-mers instead.
+1. Every word k-mer is a seed, and seeds that always occur together make one run.
+2. Each run is joined with its first occurrence, which is linear however often it recurs.
+3. Only the blocks of a source around its matches travel to the document. There the seeds of the two
+   are matched, chained and aligned.
+4. A passage whose runs were first used elsewhere, such as a collage of common lines, is still open
+   then. It begins and ends with a seed, so it shares with its source two runs that span a passage.
+   Such pairs are tried with their first holder, and those that stay open with every earlier one.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,13 +32,16 @@ from eventpulse.llm.batches import (
     merge_spans,
     outside,
 )
-from eventpulse.llm.chaining import align_chain, collinear_chains
+from eventpulse.llm.chaining import align_chain, collinear_chains, seed_matches
 from eventpulse.llm.corpus import one_per_key, salted_join, texts_of
-from eventpulse.llm.hashing import Hasher, Words
+from eventpulse.llm.hashing import Hasher
+from eventpulse.llm.shared_runs import shared_runs, with_words
 from eventpulse.operators.joins import lookup
 from eventpulse.session import materialize
 
 _BLOCK_WORDS = 256
+_RUNS_AT_ONCE = 2048
+_PAIR = ["rare", "other", "rare_leads"]
 _WORD = re.compile(r"[^\x00-\x20]+")
 
 _INT, _LONG = pa.int32(), pa.int64()
@@ -52,13 +55,7 @@ _PASSAGE = pa.struct(
         "edits": _INT,
     }
 )
-_CHAIN = pa.struct(
-    {"source_id": _LONG, "first_block": _INT, "last_block": _INT, "anchors": pa.binary()}
-)
-_STRETCH = pa.struct({"start": _INT, "end": _INT})
-_SEED = pa.struct({"seed": _LONG, "position": _INT})
-_CHAINED = pa.schema({"doc_id": _LONG, "stretches": pa.list_(_STRETCH), "chains": pa.list_(_CHAIN)})
-_ALIGNED = pa.schema({"doc_id": _LONG, "passages": pa.list_(_PASSAGE), "open": pa.list_(_SEED)})
+_ALIGNED = pa.schema({"doc_id": _LONG, "passage": _PASSAGE})
 _RESULT = pa.schema(
     {"doc_id": _LONG, "text": pa.string(), "removed_words": _LONG, "passages": pa.list_(_PASSAGE)}
 )
@@ -78,6 +75,16 @@ class PassageRules:
         if self.seed_words > self.min_words:
             raise ValueError("A seed must fit into the shortest passage.")
 
+    @property
+    def reach(self) -> int:
+        """How far from a run the nearest one can lie that makes it part of a whole passage."""
+        return self.min_words + self.max_gap
+
+    @property
+    def min_source_words(self) -> int:
+        """The least length of a passage in its source."""
+        return int(self.min_words * self.min_identity)
+
 
 def remove_shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each document the passages that one with a smaller ``doc_id`` has too.
@@ -90,105 +97,137 @@ def remove_shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts, and rows without one are left out.
     """
     texts = one_per_key(texts_of(docs), "doc_id")
-    chained = materialize(_chain(_match_first(materialize(_seeds(texts, rules))), rules))
-    blocks = materialize(_source_blocks(texts, chained))
-    aligned = materialize(_align(texts, chained, blocks, rules))
+    runs = materialize(shared_runs(texts, rules.seed_words, rules.max_gap, rules.min_source_words))
+    later = materialize(_match_first(runs))
+    found = texts.sparkSession.createDataFrame(_ALIGNED.empty_table())
+    found = _align(texts, _first_sources(later, rules), found, rules)
+
+    pairs = materialize(_open_pairs(later, found, rules))
+    holders = materialize(_pair_holders(pairs, runs, rules))
+    first = _least(holders, _PAIR, "source_id", "low", "high")
+    found = _align(texts, lookup(pairs, first, _PAIR), found, rules)
 
-    collages = _match_first(aligned.select("doc_id", F.inline("open")))
-    found = aligned.select("doc_id", "passages").join(collages, "doc_id", "left")
+    pairs = materialize(_open_pairs(later, found, rules))
+    every = salted_join(pairs, holders, _PAIR, spread_by="doc_id", share=16)
+    found = _align(texts, every, found, rules)
 
     def cut_passages(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
-            rows = [_cut(row, rules.min_words) for row in chunk.to_pylist()]
+            rows = [_cut(row) for row in chunk.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
-    marked = texts.join(materialize(found), "doc_id", "left")
+    marked = texts.join(materialize(_listed(found)), "doc_id", "left")
     return marked.mapInArrow(cut_passages, from_arrow_schema(_RESULT))
 
 
-def _with_words(batches: Batches, hasher: Hasher) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for chunk in chunks(batches, "text"):
-        yield chunk, hasher.words(pc.utf8_lower(chunk["text"]))
+def _least(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
+    least = F.min(F.struct(*fields)).alias("least")
+    return rows.groupBy(*keys).agg(least).select(*keys, "least.*")
 
 
-def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    def pick_seeds(batches: Batches) -> Batches:
-        hasher = Hasher()
-        for chunk, words in _with_words(batches, hasher):
-            text, position = expand(np.maximum(words.counts - rules.seed_words + 1, 0))
-            grams = hasher.grams(words.hashes, rules.seed_words)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(text),
-                    "seed": grams[words.bounds[text] + position].view(np.int64),
-                    "position": position.astype(np.int32),
-                }
-            )
+def _listed(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
+
+
+def _extent(start: str, end: str) -> list[Column]:
+    return [F.min(start).alias(start), F.max(end).alias(end)]
 
-    return texts.mapInArrow(pick_seeds, "doc_id long, seed long, position int")
 
+def _match_first(runs: DataFrame) -> DataFrame:
+    """Keep the runs that an earlier document has, with their first place and number of ``uses``."""
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("low"))
+    first = runs.groupBy("run").agg(F.min(place).alias("place"), F.count("*").alias("uses"))
+    matched = lookup(runs, first.select("run", "uses", "place.*"), ["run"])
+    return matched.where("source_id < doc_id").withColumn("high", F.expr("low + end - start"))
 
-def _match_first(seeds: DataFrame) -> DataFrame:
-    """List per document, in order, the ``matches`` of its seeds with their first occurrences."""
-    holders = (
-        seeds.groupBy("seed")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
+
+def _first_sources(later: DataFrame, rules: PassageRules) -> DataFrame:
+    """Return the ranges whose runs span a passage and all occur first in the same source."""
+    return (
+        later.groupBy("doc_id", "stretch", "source_id")
+        .agg(*_extent("start", "end"), *_extent("low", "high"))
+        .where(F.col("end") - F.col("start") >= rules.min_words)
     )
-    shared = materialize(lookup(seeds, holders.drop("last_id"), ["seed"]))
-    in_source = shared.where("doc_id = source_id")
-    first = in_source.groupBy("seed").agg(F.min("position").alias("origin"))
-    matches = lookup(shared, first, ["seed"]).where("doc_id != source_id OR position != origin")
-    listed = F.sort_array(F.collect_list(F.struct("position", "source_id", "origin")))
-    return matches.groupBy("doc_id").agg(listed.alias("matches"))
 
 
-def _chain(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Chain the matches within each stretch that is long enough to hold a passage."""
+def _open_pairs(later: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Pair the runs within reach that span a passage, and with it a run that isn't ``found`` yet.
+
+    A long run pairs with itself. The one with fewer uses is ``rare``.
+    """
 
-    def chain_matches(batches: Batches) -> Batches:
+    def pair_runs(batches: Batches) -> Batches:
         for batch in batches:
-            (position, source_id, origin), bounds = flat_fields(batch["matches"])
-            doc_id = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
-            first = np.flatnonzero(changes(doc_id) | (np.diff(position, prepend=0) > rules.max_gap))
-            stop = np.append(first[1:], len(position))
-            start, end = position[first], position[stop - 1] + rules.seed_words
-
-            rows = defaultdict(lambda: {"stretches": [], "chains": []})
-            for stretch in np.flatnonzero(end - start >= rules.min_words):
-                own, part = int(doc_id[first[stretch]]), slice(first[stretch], stop[stretch])
-                listed = zip(
-                    position[part].tolist(), source_id[part].tolist(), origin[part].tolist()
+            (start, end, run, uses), bounds = flat_fields(batch["runs"])
+            (cut_start, cut_end, *_), cut_bounds = flat_fields(batch["passages"])
+            text, cut_text = expand(np.diff(bounds))[0], expand(np.diff(cut_bounds))[0]
+            # All documents lie on one axis, too far apart for a pair to join two of them.
+            left, right = (text << 32) + start, (text << 32) + end
+            covered = np.maximum.accumulate(np.append(0, (cut_text << 32) + cut_end))
+            is_open = covered[np.searchsorted((cut_text << 32) + cut_start, left, "right")] < right
+            is_last = np.append(left[1:] - right[:-1] > rules.max_gap, True)
+            first = np.maximum(np.searchsorted(right, left + rules.min_words), _next(is_open))
+            stop = np.minimum(np.searchsorted(left, right + rules.reach), _next(is_last) + 1)
+            counts = np.maximum(stop - first, 0)
+            for at in range(0, len(counts), _RUNS_AT_ONCE):
+                one, step = expand(counts[at : at + _RUNS_AT_ONCE])
+                one += at
+                two = first[one] + step
+                leads = uses[one] <= uses[two]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(text[one]),
+                        "start": start[one],
+                        "end": end[two],
+                        "rare": run[np.where(leads, one, two)],
+                        "other": run[np.where(leads, two, one)],
+                        "rare_leads": leads,
+                    }
                 )
-                rows[own]["stretches"].append((start[stretch], end[stretch]))
-                rows[own]["chains"] += _chains((m for m in listed if m[1] != own), rules)
-            listed = [{"doc_id": own, **row} for own, row in rows.items()]
-            yield pa.RecordBatch.from_pylist(listed, _CHAINED)
-
-    return matches.mapInArrow(chain_matches, from_arrow_schema(_CHAINED))
 
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "run", "uses")))
+    schema = "doc_id long, start int, end int, rare long, other long, rare_leads boolean"
+    return (
+        later.groupBy("doc_id")
+        .agg(listed.alias("runs"))
+        .join(_listed(found).withColumn("passages", F.sort_array("passages")), "doc_id", "left")
+        .mapInArrow(pair_runs, schema)
+        .groupBy("doc_id", *_PAIR, F.floor(F.col("start") / _BLOCK_WORDS).alias("block"))
+        .agg(*_extent("start", "end"))
+        .drop("block")
+    )
 
-def _chains(matches: Iterator[tuple[int, int, int]], rules: PassageRules) -> Iterator[tuple]:
-    by_source, taken_at = defaultdict(list), {}
-    for position, source_id, origin in matches:
-        # In a tandem repeat, the alignment from one copy of a seed runs over the next few anyway.
-        if position - taken_at.get((source_id, origin), -rules.min_words) >= rules.min_words // 2:
-            taken_at[source_id, origin] = position
-            by_source[source_id].append((position, origin))
 
-    margin = rules.min_words + rules.max_gap
-    for source_id, anchors in by_source.items():
-        for chain in collinear_chains(anchors, rules.seed_words, rules.max_gap, rules.gap_cost):
-            low, high = max(chain[0][1] - margin, 0), chain[-1][1] + margin
-            packed = np.array(chain, np.int32).tobytes()
-            yield source_id, low // _BLOCK_WORDS, high // _BLOCK_WORDS, packed
+def _next(marks: np.ndarray) -> np.ndarray:
+    """Return for each index the first marked one from it on, or the length if there is none."""
+    marked = np.where(marks, np.arange(len(marks)), len(marks))
+    return np.minimum.accumulate(marked[::-1])[::-1]
+
+
+def _pair_holders(pairs: DataFrame, runs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Find each range ``low, high`` of a ``source_id`` that holds both runs of a pair, in order."""
+    # Taking a block's copies of a run together keeps a tandem repeat to a few rows.
+    block = F.floor(F.col("start") / _BLOCK_WORDS).alias("block")
+    held = runs.groupBy("doc_id", "stretch", "run", block).agg(*_extent("start", "end"))
+    rare = held.drop("block").toDF("source_id", "stretch", "rare", "low", "high")
+    other = held.drop("block").toDF("source_id", "stretch", "other", "start", "end")
+    begun = salted_join(rare, pairs.select(*_PAIR).distinct(), ["rare"], spread_by="source_id")
+    gap = F.greatest("low", "start") - F.least("high", "end")
+    return (
+        lookup(begun, other, ["source_id", "stretch", "other"])
+        .where(F.expr("IF(rare_leads, low < end, start < high)"))
+        .where(gap < rules.reach + rules.max_gap)
+        .withColumns({"low": F.least("low", "start"), "high": F.greatest("high", "end")})
+        .where(F.col("high") - F.col("low") >= rules.min_source_words)
+        .select(*_PAIR, "source_id", "low", "high")
+    )
 
 
-def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
-    """Fetch for each document the ``blocks`` of hashed words that its chains point to."""
+def _source_blocks(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Fetch for each document the ``blocks`` of hashed words that its ranges point to."""
 
     def cut_blocks(batches: Batches) -> Batches:
-        for chunk, words in _with_words(batches, Hasher()):
+        for chunk, words in with_words(batches, Hasher()):
             text, block = expand(-(-words.counts // _BLOCK_WORDS))
             bounds = np.append(words.bounds[text] + block * _BLOCK_WORDS, words.bounds[-1])
             yield pa.record_batch(
@@ -199,7 +238,7 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
                 }
             )
 
-    wanted = chained.select("doc_id", F.inline("chains")).select(
+    wanted = ranges.select(
         "doc_id", "source_id", F.explode(F.sequence("first_block", "last_block")).alias("block")
     )
     source_ids = wanted.select("source_id").distinct()
@@ -210,35 +249,91 @@ def _source_blocks(texts: DataFrame, chained: DataFrame) -> DataFrame:
     return fetched.groupBy("doc_id").agg(listed.alias("blocks"))
 
 
-def _align(texts: DataFrame, chained: DataFrame, blocks: DataFrame, rules: PassageRules):
-    """Return the ``passages``, and as ``open`` the k-mers of stretches that none of them covers."""
-
-    def align_chains(batches: Batches) -> Batches:
-        hasher = Hasher()
-        for chunk, words in _with_words(batches, hasher):
-            rows = chunk.drop_columns("text").to_pylist()
-            for row, hashes in zip(rows, np.split(words.hashes, words.bounds[1:-1])):
-                row["passages"] = _outermost(_passages(row, hashes, rules))
-                row["open"] = _open_grams(
-                    row, hasher.grams(hashes, rules.min_words), rules.min_words
-                )
-            yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
-
-    gathered = texts.join(chained, "doc_id").join(blocks, "doc_id", "left")
-    return gathered.mapInArrow(align_chains, from_arrow_schema(_ALIGNED))
+def _align(
+    texts: DataFrame, matches: DataFrame, found: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Add to ``found`` a row for each new ``passage`` around the ``matches`` with earlier texts."""
+
+    def align_ranges(batches: Batches) -> Batches:
+        for chunk, words in with_words(batches, Hasher()):
+            added = []
+            for n, hashes in enumerate(np.split(words.hashes, words.bounds[1:-1])):
+                (row,) = chunk.slice(n, 1).drop_columns("text").to_pylist()
+                passages = _outermost(_passages(row, hashes, rules))
+                added += [{"doc_id": row["doc_id"], "passage": passage} for passage in passages]
+            yield pa.RecordBatch.from_pylist(added, _ALIGNED)
+
+    def block(position: Column) -> Column:
+        return F.floor(F.greatest(position, F.lit(0)) / _BLOCK_WORDS).cast("int")
+
+    ranges = materialize(
+        matches.where("source_id < doc_id")
+        .withColumn("first_block", block(F.col("low") - rules.reach))
+        .withColumn("last_block", block(F.col("high") + rules.reach))
+        .withColumn("own_block", block(F.col("start")))
+        .groupBy("doc_id", "own_block", "source_id", "first_block", "last_block")
+        .agg(*_extent("start", "end"), *_extent("low", "high"))
+    )
+    if ranges.isEmpty():
+        return found
+    listed = F.collect_list(F.struct("source_id", "start", "end", "low", "high")).alias("ranges")
+    gathered = (
+        texts.join(ranges.groupBy("doc_id").agg(listed), "doc_id")
+        .join(_source_blocks(texts, ranges), "doc_id")
+        .join(_listed(found), "doc_id", "left")
+    )
+    return found.union(materialize(gathered.mapInArrow(align_ranges, from_arrow_schema(_ALIGNED))))
 
 
 def _passages(row: dict, hashes: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    words = hashes.astype(np.uint32).tolist()
-    blocks = {(block["source_id"], block["block"]): block["words"] for block in row["blocks"] or ()}
-    for source_id, first, last, anchors in map(dict.values, row["chains"]):
-        fetched = b"".join(blocks.get((source_id, block), b"") for block in range(first, last + 1))
-        source, shift = np.frombuffer(fetched, np.uint32).tolist(), first * _BLOCK_WORDS
-        chain = (np.frombuffer(anchors, np.int32).reshape(-1, 2) - (0, shift)).tolist()
-        for start, end, low, high, edits in align_chain(
-            words, source, chain, rules.min_words, rules.min_identity
-        ):
-            yield start, end, source_id, low + shift, high + shift, edits
+    """Align the chains of a document's ranges, except those that its passages already cover."""
+    blocks = {(block["source_id"], block["block"]): block["words"] for block in row["blocks"]}
+    covered, length = np.zeros(len(hashes), bool), rules.seed_words
+    for passage in row["passages"] or ():
+        covered[passage["start"] : passage["end"]] = True
+    for source_id, (at, stop), (origin, source_stop) in _regions(row["ranges"], rules.reach):
+        if (done := covered[at:stop]).all():
+            continue
+        first, skip = divmod(origin, _BLOCK_WORDS)
+        wanted = range(first, source_stop // _BLOCK_WORDS + 1)
+        fetched = b"".join(blocks.get((source_id, block), b"") for block in wanted)
+        source = np.frombuffer(fetched, np.uint32)[skip : skip + source_stop - origin].tolist()
+        words = hashes[at:stop].astype(np.uint32).tolist()
+        if not (gains := _may_match(words, source, rules) & ~done).any():
+            continue
+        anchors = seed_matches(words, source, length, rules.min_words)
+        for chain in collinear_chains(anchors, length, rules.max_gap + length, rules.gap_cost):
+            if not gains[chain[0][0] : chain[-1][0] + length].any():
+                continue
+            for start, end, low, high, edits in align_chain(
+                words, source, chain, rules.min_words, rules.min_identity
+            ):
+                done[start:end], gains[start:end] = True, False
+                yield at + start, at + end, source_id, origin + low, origin + high, edits
+
+
+def _may_match(words: list[int], source: list[int], rules: PassageRules) -> np.ndarray:
+    """Mark the words that a passage can hold, given that each word the source lacks is an edit."""
+    held = np.flatnonzero(np.frombuffer(bytes(map(set(source).__contains__, words)), bool))
+    # The identity from one held word to another is high enough unless the surplus falls too far.
+    surplus = np.arange(len(held)) - rules.min_identity * held
+    best = np.maximum.accumulate(surplus[::-1])
+    end = held[::-1][np.searchsorted(best, surplus + rules.min_identity - 1 - 1e-6)] + 1
+    ends = np.zeros(len(words), np.int64)
+    ends[held] = end * (end - held >= rules.min_words)
+    return np.maximum.accumulate(ends) > np.arange(len(words))
+
+
+def _regions(ranges: list[dict], margin: int) -> Iterator[tuple]:
+    """Yield a source, a span of the text and one of the source for each group of nearby ranges."""
+    by_source = defaultdict(list)
+    for source_id, start, end, low, high in map(dict.values, ranges):
+        spans = (max(start - margin, 0), end + margin), (max(low - margin, 0), high + margin)
+        by_source[source_id].append(spans)
+    for source_id, matched in sorted(by_source.items()):
+        for start, end in merge_spans(own for own, _ in matched):
+            for span in merge_spans(other for own, other in matched if start <= own[0] < end):
+                yield source_id, (start, end), span
 
 
 def _outermost(passages: Iterator[tuple]) -> list[tuple]:
@@ -250,31 +345,8 @@ def _outermost(passages: Iterator[tuple]) -> list[tuple]:
     return kept
 
 
-def _open_grams(row: dict, grams: np.ndarray, length: int) -> list[tuple[int, int]]:
-    wanted = np.zeros(len(grams), bool)
-    for stretch in row["stretches"]:
-        wanted[stretch["start"] : stretch["end"] - length + 1] = True
-    for start, end, *_ in row["passages"]:
-        wanted[start : end - length + 1] = False
-    return list(zip(grams[wanted].view(np.int64).tolist(), np.flatnonzero(wanted).tolist()))
-
-
-def _collage_passages(matches: list[dict], length: int) -> list[tuple]:
-    """Join matches of full-length k-mers that continue one another into exact passages."""
-    passages: list[tuple] = []
-    for position, source_id, origin in map(dict.values, matches):
-        start, low = position, origin
-        if passages and passages[-1][1:3] == (position + length - 1, source_id):
-            if passages[-1][4] == origin + length - 1:
-                start, _, _, low, _, _ = passages.pop()
-        passages.append((start, position + length, source_id, low, origin + length, 0))
-    return passages
-
-
-def _cut(row: dict, length: int) -> dict:
-    matches = [match for match in row["matches"] or () if match["source_id"] != row["doc_id"]]
-    aligned = [tuple(passage.values()) for passage in row["passages"] or ()]
-    passages = _outermost(aligned + _collage_passages(matches, length))
+def _cut(row: dict) -> dict:
+    passages = _outermost(tuple(passage.values()) for passage in row["passages"] or ())
     text, removed = row["text"], merge_spans(passage[:2] for passage in passages)
     if removed:
         starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]

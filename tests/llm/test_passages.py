@@ -8,8 +8,10 @@ from eventpulse.llm.chaining import (
     chain_scores,
     collinear_chains,
     edit_distance,
+    seed_matches,
 )
 from eventpulse.llm.passages import remove_shared_passages
+from eventpulse.llm.shared_runs import shared_runs
 from tests.llm.support import by_id, corpus, odd_rows, prose, reworded, table
 
 
@@ -46,6 +48,11 @@ def test_the_edit_distance_equals_that_of_the_full_table(words, source):
     assert edit_distance(words, source) == row[-1]
 
 
+def test_a_long_match_that_starts_inside_a_shorter_one_is_anchored():
+    source = [n % 10 for n in range(54)]
+    assert {(4, 0), (53, 49)} <= set(seed_matches([6, 7, 8, 9, *source], source, 5, 50))
+
+
 def test_a_chain_with_too_many_edits_keeps_its_close_part():
     source = list(range(160))
     words = [*source[:45], *[-1] * 10, *source[45:90], *[-2] * 50, *source[140:]]
@@ -107,6 +114,25 @@ def test_a_collage_of_lines_from_elsewhere_and_a_tandem_repeat_stay_once(spark):
     assert [tuple(p.values()) for p in found[5]["passages"]] == [(1, 61, 4, 0, 60, 0)]
 
 
+def test_an_edited_collage_finds_its_source_behind_earlier_holders_of_its_seeds(spark):
+    texts, expected = [], {}
+    for seed, decoys in enumerate([0, 20]):
+        words = prose(seed, 60).split()
+        texts += [" ".join(words[start : start + 30]) for start in range(0, 31, 10)]
+        # These share both ends with the collage, but too little of its middle.
+        texts += [" ".join([*words[:20], prose(n + 9, 20), *words[40:]]) for n in range(decoys)]
+        texts += [" ".join(words), reworded(" ".join(words), 60, first=30)]
+        expected[len(texts) - 1] = [(0, 60, len(texts) - 2, 0, 60, 1)]
+    found = by_id(remove_shared_passages(corpus(spark, texts)).where("removed_words > 0"))
+    assert {n: [tuple(p.values()) for p in row["passages"]] for n, row in found.items()} == expected
+
+
+def test_a_line_copied_across_partitions_is_one_run_in_each_document(spark):
+    runs = shared_runs(corpus(spark, [prose(0, 60)] * 12).select("doc_id", "text"), 5, 60, 40)
+    found = runs.select("doc_id", "start", "end").collect()
+    assert sorted(found) == [(n, 0, 60) for n in range(12)]
+
+
 def test_odd_rows_and_no_rows(spark):
     found = by_id(remove_shared_passages(table(spark, odd_rows())))
     expected = {i: text or "" for i, text in odd_rows() if i is not None}
