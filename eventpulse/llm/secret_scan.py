@@ -1,8 +1,9 @@
 """Find credentials by patterns, and by formats inferred from credentials that are already known.
 
 Patterns need a telling context, such as ``token = ...``. What they find serves as labelled examples
-from which one probabilistic automaton per kind is inferred. Every other long token is then scored
-by how much likelier it is in such a format than as ordinary text, which finds bare credentials too.
+from which one probabilistic automaton per kind is inferred. Every other token that is long enough
+is then scored by how much likelier it is in such a format than as ordinary text, which finds bare
+credentials too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +32,8 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f][0-9a-f]{31,}"), 0, 32),
 }
-_CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]=*", re.ASCII)
+# Tokens of this length are always scored, and shorter ones down to the shortest known credential.
+_LONG_TOKEN = 16
 _TOKEN = r"\A[A-Za-z0-9+/_.=-]+\z"
 
 _SPANS = "array<struct<kind:string,start:long,end:long,log_odds:double>>"
@@ -65,10 +68,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-def _candidates(text: str, found: list[Span]) -> Iterator[re.Match]:
-    """Yield the tokens of 16 characters or more that overlap nothing ``found``."""
+def _candidates(text: str, found: list[Span], min_chars: int) -> Iterator[re.Match]:
+    """Yield the tokens of ``min_chars`` or more, padding aside, that overlap nothing ``found``."""
+    tokens = re.compile(rf"(?<![\w+/-])[\w+/-][\w+/.-]{{{min_chars - 1},}}(?<!\.)=*", re.ASCII)
     taken = merge_spans((span.start, span.end) for span in found)
-    for match in _CANDIDATE.finditer(text):
+    for match in tokens.finditer(text):
         before = bisect_left(taken, (match.end(),))
         if not before or taken[before - 1][1] <= match.start():
             yield match
@@ -76,16 +80,17 @@ def _candidates(text: str, found: list[Span]) -> Iterator[re.Match]:
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """Automata for each kind of credential, and for the long tokens of ordinary text."""
+    """Automata for each kind of credential, and for ordinary tokens of ``min_chars`` or more."""
 
     credentials: dict[str, Automaton]
     ordinary: list[Automaton]
     min_log_odds: float
+    min_chars: int = _LONG_TOKEN
 
     def spans(self, text: str) -> list[Span]:
         """Return the pattern matches and, as ``like_<kind>``, the tokens in a known format."""
         found, learned = pattern_spans(text), []
-        for match in _candidates(text, found) if self.credentials else ():
+        for match in _candidates(text, found, self.min_chars) if self.credentials else ():
             likelihood, kind = _likeliest(self.credentials, match[0])
             # A format that explains a token no better than random characters do is not its format.
             if likelihood > (chance := -math.log(len(SYMBOLS)) * (len(match[0]) + 1)):
@@ -104,22 +109,34 @@ def learn_secret_formats(
     docs: DataFrame,
     known: DataFrame | None = None,
     max_examples: int = 2000,
-    max_example_chars: int = 256,
     min_log_odds: float = 12.0,
 ) -> SecretFormats:
     """Infer formats from what the patterns find in ``text``, and from ``known`` (``kind, value``).
 
-    Each automaton is fitted on at most ``max_examples`` distinct strings of its kind, none longer
-    than ``max_example_chars``. Known rows with a null or with other characters than credentials use
-    are ignored. Without any example, only the patterns find anything.
+    Each automaton is fitted on at most ``max_examples`` distinct strings of its kind, of any
+    length. Known rows with a null or with other characters than credentials use are ignored.
+    Without any example, only the patterns find anything.
     """
-    examples = docs.select(whole_text()).mapInArrow(
-        _examples, "secret boolean, kind string, value string"
-    )
+
+    def tokens(min_chars: int) -> DataFrame:
+        return docs.select(whole_text()).mapInArrow(
+            partial(_examples, min_chars=min_chars), "secret boolean, kind string, value string"
+        )
+
+    examples = tokens(_LONG_TOKEN)
     if known is not None:
         usable = known.where(F.col("kind").isNotNull() & F.col("value").rlike(_TOKEN))
         examples = examples.unionByName(usable.select(F.lit(True).alias("secret"), "kind", "value"))
-    examples = materialize(examples.where(F.length("value") <= max_example_chars).distinct())
+    examples = materialize(examples.distinct())
+
+    bare_length = F.greatest(F.length(F.btrim("value", F.lit(".="))), F.lit(1))
+    shortest = examples.where("secret").agg(F.min(bare_length)).first()[0]
+    min_chars = min(shortest or _LONG_TOKEN, _LONG_TOKEN)
+    if min_chars < _LONG_TOKEN:
+        # Short tokens get models of their own, or they would crowd long ones out of the sample.
+        short = tokens(min_chars).where(~F.col("secret") & (bare_length < _LONG_TOKEN))
+        short = short.withColumn("kind", F.concat(F.lit("short_"), "kind"))
+        examples = examples.unionByName(materialize(short.distinct()))
 
     def samples(secret: bool) -> Iterator[tuple[str, list[str]]]:
         rows = examples.where(F.col("secret") == secret)
@@ -129,16 +146,16 @@ def learn_secret_formats(
 
     credentials = {kind: infer_automaton(values) for kind, values in samples(secret=True)}
     ordinary = [infer_automaton(_innocent(values, credentials)) for _, values in samples(False)]
-    return SecretFormats(credentials, ordinary, min_log_odds)
+    return SecretFormats(credentials, ordinary, min_log_odds, min_chars)
 
 
-def _examples(batches: Batches) -> Batches:
+def _examples(batches: Batches, min_chars: int) -> Batches:
     for chunk in chunks(batches, "text"):
         rows = set()
         for text in chunk["text"].to_pylist():
             found = pattern_spans(text)
             rows.update((True, span.kind, text[span.value_start : span.end]) for span in found)
-            for match in _candidates(text, found):
+            for match in _candidates(text, found, min_chars):
                 has_letters = match[0].lower() != match[0].upper()
                 rows.add((False, "word" if has_letters else "number", match[0]))
         if rows:

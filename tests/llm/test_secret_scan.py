@@ -75,3 +75,15 @@ def test_bare_credentials_of_learned_formats_are_found_and_masked(spark):
     assert masked.columns == docs.columns
     expected = ["try [SECRET], please"] * 20 + ["password=[SECRET]"] * 100 + ordinary + [None]
     assert rows(masked, "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("length", [8, 300])
+def test_bare_credentials_of_short_and_of_long_formats_are_masked(spark, length):
+    # Made-up credentials: a fixed prefix, then random capitals and digits.
+    labelled = drawn(UPPER, length - 3, 100, prefix="password=PW_")
+    bare = [f"try {token}." for token in drawn(UPPER, length - 3, 10, "PW_")]
+    ordinary = [f"{prose(n, 40)} {prose(n, 8).replace(' ', '')}" for n in range(200)]
+    docs = corpus(spark, [*bare, *labelled, *ordinary])
+    masked = redact_secrets(docs, learn_secret_formats(docs))
+    expected = ["try [SECRET]."] * 10 + ["password=[SECRET]"] * 100 + ordinary
+    assert rows(masked, "doc_id", "text") == list(enumerate(expected))
