@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventpulse.llm import exact_repeats
 from eventpulse.llm.exact_repeats import remove_exact_repeats
 from eventpulse.llm.queries import repeated_bytes
 from eventpulse.llm.run_index import RunIndex, concatenate
-from tests.llm.support import by_id, corpus, odd_rows, prose, table
+from tests.llm.support import by_id, corpus, odd_rows, prose, reworded, table
 from tests.support import rows
 
 
@@ -56,6 +57,22 @@ def test_repetitive_texts_match_brute_force(spark, length, shard_occurrences):
     assert results == brute_force(texts, length)
 
 
+def test_each_copy_of_a_crowded_piece_gets_one_mark(spark, monkeypatch):
+    locate, calls = exact_repeats._locate, []
+
+    def recording(marks, pieces):
+        calls.append((marks, pieces))
+        return locate(marks, pieces)
+
+    monkeypatch.setattr(exact_repeats, "_locate", recording)
+    texts = [reworded(prose(0, 120), 200, first=n) for n in range(120)]
+    found = by_id(remove_exact_repeats(corpus(spark, texts), shard_occurrences=2))
+    assert [(found[i]["spans"], found[i]["kept"]) for i in sorted(found)] == brute_force(texts, 200)
+    marks, crowded = calls[-1]
+    assert 0 < locate(marks, crowded).count() <= crowded.count()
+    assert marks.count() == marks.select("piece").distinct().count()
+
+
 def test_the_sample_documents_match_brute_force(spark, small_sample):
     docs = pq.read_table(f"{small_sample}/documents.parquet").to_pydict()
     texts, expected = docs["text"], []
