@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from eventpulse.llm.corpus import salted_join
+from eventpulse.llm.corpus import having_key, salted_join
 from eventpulse.session import scoped_conf
 from tests.support import rows
 
@@ -20,3 +20,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark):
         assert rows(joined) == rows(many.join(facts, "key"))
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.15 * sum(sizes)
+
+
+def test_rows_are_thinned_out_before_they_are_shuffled_for_their_keys(spark, plan_of):
+    wide = spark.range(-5_000, 5_000).select("id", F.hex("id").alias("text"))
+    wanted = spark.range(-9_000, 9_000).select((F.col("id") - F.col("id") % 7).alias("id"))
+    with scoped_conf(spark, SHUFFLED_JOINS):
+        kept = having_key(wide, wanted, "id")
+        assert "BroadcastHashJoin LeftSemi" in plan_of(kept)
+        assert rows(kept) == rows(wide.where("id % 7 = 0"))

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from eventpulse.llm import near_duplicates
 from eventpulse.llm.components import LINKS, connected_components
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import mix
@@ -61,6 +62,21 @@ def test_classes_match_brute_force_around_the_threshold_in_small_tiles(spark):
     assert rows(found, "doc_id", "class_id") == expected
 
 
+def test_texts_without_a_candidate_are_left_out_before_the_shuffle(spark, monkeypatch, plan_of):
+    shingle, plans = near_duplicates._shingle_sets, []
+
+    def recording(texts, shingle_words):
+        plans.append(plan_of(texts))
+        return shingle(texts, shingle_words)
+
+    monkeypatch.setattr(near_duplicates, "_shingle_sets", recording)
+    texts = [prose(0, 100), prose(1, 100), prose(0, 101)]
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_classes(corpus(spark, texts))
+        assert rows(found, "doc_id", "class_id") == [(0, 0), (1, 1), (2, 0)]
+    assert "BroadcastHashJoin LeftSemi" in plans[0]
+
+
 def test_odd_rows_leave_one_whole_row_of_each_class(spark):
     docs = table(spark, odd_rows())
     kept = drop_near_duplicates(docs)
