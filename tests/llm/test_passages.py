@@ -2,6 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventpulse.llm import passages
 from eventpulse.llm.chaining import (
     Alignment,
     align_chain,
@@ -127,6 +128,24 @@ def test_an_edited_collage_finds_its_source_behind_earlier_holders_of_its_seeds(
     assert {n: [tuple(p.values()) for p in row["passages"]] for n, row in found.items()} == expected
 
 
+def test_pages_that_share_only_header_and_footer_are_not_all_aligned(spark, monkeypatch):
+    fetch, fetched = passages._source_blocks, []
+
+    def counting(texts, ranges):
+        fetched.append(ranges.count())
+        return fetch(texts, ranges)
+
+    monkeypatch.setattr(passages, "_source_blocks", counting)
+    bodies = [" ".join(f"page{n}word{k}" for k in range(50)) for n in range(60)]
+    # This copy shares no seed with its source but the header and the footer.
+    bodies.append(reworded(bodies[30], 5, first=2))
+    texts = [f"{prose(0, 8)} a{n} {body} z{n} {prose(1, 8)}" for n, body in enumerate(bodies)]
+    found = by_id(remove_shared_passages(corpus(spark, texts)).where("removed_words > 0"))
+    assert list(found) == [60]
+    assert [tuple(p.values()) for p in found[60]["passages"]] == [(0, 68, 30, 0, 68, 12)]
+    assert sum(fetched) < 3 * len(texts)
+
+
 def test_a_line_copied_across_partitions_is_one_run_in_each_document(spark):
     runs = shared_runs(corpus(spark, [prose(0, 60)] * 12).select("doc_id", "text"), 5, 60, 40)
     found = runs.select("doc_id", "start", "end").collect()
