@@ -10,7 +10,7 @@ from eventpulse.functions.clock import SECOND
 from eventpulse.jobs import JOBS, STREAMS
 from eventpulse.operators.ordered import time_block, with_next, with_running
 from eventpulse.operators.sessions import with_session_no
-from eventpulse.operators.skew import BUSY_KEY_ROWS, in_blocks
+from eventpulse.operators.skew import BUSY_KEY_ROWS, in_blocks, per_key
 from eventpulse.plans.dashboard.exact import kpi_counted_once
 from eventpulse.plans.dashboard.panels import latest_orders
 from eventpulse.plans.dashboard.tiles import metrics_freshness
@@ -86,6 +86,15 @@ def test_a_key_with_all_the_rows_is_spread_over_the_tasks(spark, operator):
     assert result["task"].to_pandas().value_counts().max() < 4_000
 
 
+@pytest.mark.parametrize("busy_rows", [0, 1000])
+def test_many_ordinary_keys_make_more_tasks_and_not_larger_ones(spark, busy_rows):
+    events = spark.range(2_000_000).selectExpr(f"IF(id < {busy_rows}, -1, id DIV 50) AS key")
+    tasks = per_key(events, "key", lambda part, _: part.select(F.spark_partition_id().alias("n")))
+    sizes = [size for (size,) in rows(tasks.groupBy("n").count(), "count")]
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 300_000
+
+
 def test_a_key_whose_clock_is_stuck_is_still_cut_into_even_blocks(spark):
     events = spark.range(16_000).selectExpr("id", "id < 0 AS key", "timestamp_seconds(0) AS ts")
     blocked, block = in_blocks(events, True, ["key"], ["ts", "id"], time_block("ts"))
