@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import sum_or_zero
 from eventpulse.operators.joins import lookup
-from eventpulse.session import scoped_conf
+from eventpulse.operators.skew import dealt_by
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.tables import CLICKS_PROCESSED, Table
 from eventpulse.sources.topics import CLICKS
@@ -28,12 +28,11 @@ def compact(
 ) -> None:
     """Replace the partitions of ``table`` that ``rows`` fall in, and verify the result.
 
-    Each file takes about ``target_file_bytes`` of shuffled data, and Parquet usually makes that
-    somewhat less. Files are sorted by ``time``, so a time filter also skips row groups in a day.
+    Each file takes up to about ``target_file_bytes`` of uncompressed rows, which is also the memory
+    that its task needs; Parquet makes that several times less. Files are sorted by ``time``, so a
+    time filter also skips row groups in a day.
     """
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}
-    with scoped_conf(rows.sparkSession, sizing):
-        warehouse.replace_partitions(table, rows, sort_by=[time])
+    warehouse.replace_partitions(table, rows, sort_by=[time], file_bytes=target_file_bytes)
     verify_copy(warehouse, table, rows)
 
 
@@ -65,17 +64,30 @@ def day_summary(stored_clicks: DataFrame) -> DataFrame:
     """Describe each day of a scan of the compacted click table, with its number of files."""
     contents = stored_clicks.groupBy("event_date").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("click_id").alias("distinct_ids"),
         sum_or_zero(F.octet_length("url")).alias("url_bytes"),
         F.min("click_ts").alias("first_ts"),
         F.max("click_ts").alias("last_ts"),
     )
+    key = ["event_date", "click_id"]
+    ids = (
+        dealt_by(stored_clicks.select(*key).dropna(subset="click_id"), key, stored_clicks.count())
+        .groupBy("event_date")
+        .agg(F.count_distinct("click_id").alias("distinct_ids"))
+    )
     files = (
         stored_clicks.select("event_date", F.input_file_name().alias("file"))
         .groupBy("event_date")
         .agg(F.count_distinct("file").alias("file_count"))
     )
-    return lookup(contents, files, ["event_date"])
+    return lookup(lookup(contents, files, ["event_date"]), ids, ["event_date"], "left").select(
+        "event_date",
+        "row_count",
+        F.zeroifnull("distinct_ids").alias("distinct_ids"),
+        "url_bytes",
+        "first_ts",
+        "last_ts",
+        "file_count",
+    )
 
 
 def clicks_compact_by_day(

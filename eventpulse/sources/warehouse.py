@@ -22,6 +22,7 @@ from eventpulse.session import (
     qualified_path,
     scoped_conf,
 )
+from eventpulse.sources.layout import task_per_file
 from eventpulse.sources.tables import Table
 from eventpulse.sources.topics import schema_text
 
@@ -153,10 +154,18 @@ class Warehouse:
         self._insert(table, rows, overwrite=False)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        file_bytes: int | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in, leaving the others."""
-        self._insert(table, rows, overwrite=True, sort_by=sort_by)
+        """Make ``rows`` the whole content of the partitions they fall in, leaving the others.
+
+        With ``file_bytes``, a file takes up to about that many bytes of uncompressed rows, and
+        ``rows`` is evaluated twice.
+        """
+        self._insert(table, rows, overwrite=True, sort_by=sort_by, file_bytes=file_bytes)
 
     def empty_partition(self, table: Table, number: int) -> None:
         """Overwrite one numbered partition of ``table`` with no rows."""
@@ -197,7 +206,12 @@ class Warehouse:
         self.replace_partitions(table, rows, sort_by=key)
 
     def _insert(
-        self, table: Table, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        overwrite: bool,
+        sort_by: Sequence[str] = (),
+        file_bytes: int | None = None,
     ) -> None:
         name = self.create(table)
         if self._is_owned_by_stream(table):
@@ -206,8 +220,11 @@ class Warehouse:
                 "log. Write to another warehouse, or use Iceberg tables."
             )
         partition = table.partitioning.column
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = table.rows_to_write(rows).hint("rebalance", partition)
+        if file_bytes is None:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            laid_out = table.rows_to_write(rows).hint("rebalance", partition)
+        else:
+            laid_out = task_per_file(table.rows_to_write(rows), partition, file_bytes)
         conf = {**PARQUET_WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
         with scoped_conf(rows.sparkSession, conf):
             laid_out.sortWithinPartitions(partition, *sort_by).write.insertInto(name, overwrite)

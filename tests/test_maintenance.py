@@ -157,6 +157,15 @@ def test_a_smaller_target_size_splits_a_day(spark, folder):
     assert file_count > 1
 
 
+def test_rows_that_compress_well_count_at_their_full_size(spark, folder):
+    url = "/page/" + "a" * 2000
+    folder.add("click_events", [click(at("01:00"), click_id=str(n), url=url) for n in range(2000)])
+    folder.add("click_events", [click(None, click_id=None)])
+    days = clicks_compact_by_day(spark, folder.path, target_file_bytes=1_000_000)
+    described = rows(days, "row_count", "distinct_ids", "file_count")
+    assert sorted(described) == [(1, 0, 1), (2000, 2000, 5)]
+
+
 def test_verification_notices_a_changed_row(spark, folder, warehouse):
     folder.add("click_events", [click(at("01:00")), click(None)])
     clicks = read_events(spark, folder.path, CLICKS)
