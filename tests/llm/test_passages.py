@@ -1,14 +1,17 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventpulse.llm import passages
+from eventpulse.llm import chaining, passages
 from eventpulse.llm.chaining import (
     Alignment,
+    PassageRules,
     align_chain,
     chain_scores,
     collinear_chains,
     edit_distance,
+    new_alignments,
     seed_matches,
 )
 from eventpulse.llm.passages import remove_shared_passages
@@ -146,6 +149,81 @@ def test_pages_that_share_only_header_and_footer_are_not_all_aligned(spark, monk
     assert sum(fetched) < 3 * len(texts)
 
 
+@pytest.fixture
+def aligned_ranges(monkeypatch) -> list[int]:
+    """The number of ranges that each pass fetches sources for."""
+    fetch, counts = passages._source_blocks, []
+
+    def counting(texts, ranges):
+        counts.append(ranges.count())
+        return fetch(texts, ranges)
+
+    monkeypatch.setattr(passages, "_source_blocks", counting)
+    return counts
+
+
+def test_a_repeat_that_several_passages_cover_is_not_searched_again(spark, aligned_ranges):
+    # The junk is made up for the test.
+    texts = ["ha ho " * 30, *("ha ho " * (100 + n) for n in range(40))]
+    found = by_id(remove_shared_passages(corpus(spark, texts)))
+    assert [found[n]["text"] for n in range(41)] == [texts[0], *[""] * 40]
+    assert aligned_ranges == [40]
+
+
+@pytest.mark.parametrize("decoys", [3, 100])
+def test_copies_behind_decoys_find_the_first_copy_and_not_each_other(spark, aligned_ranges, decoys):
+    words = prose(0, 60).split()
+    texts = [" ".join(words[start : start + 30]) for start in range(0, 31, 10)]
+    middles = ([f"decoy{n}word{k}" for k in range(20)] for n in range(decoys))
+    texts += [" ".join([*words[:20], *middle, *words[40:]]) for middle in middles]
+    first = len(texts)
+    texts += [" ".join([*words, f"copy{n}"]) for n in range(80)]
+    found = by_id(remove_shared_passages(corpus(spark, texts)).where("removed_words > 0"))
+    expected = {n: [(0, 60, first, 0, 60, 0)] for n in range(first + 1, len(texts))}
+    assert {n: [tuple(p.values()) for p in row["passages"]] for n, row in found.items()} == expected
+    assert sum(aligned_ranges) < 4 * len(texts)
+
+
+def test_long_repeats_behind_a_decoy_are_not_all_aligned(spark, aligned_ranges):
+    # The junk is made up for the test.
+    texts = [f"{'ha ' * 15}{prose(0, 20)} {'ha ' * 15}", *("ha " * (1100 + n) for n in range(40))]
+    found = by_id(remove_shared_passages(corpus(spark, texts)))
+    assert [found[n]["text"] for n in range(41)] == [*texts[:2], *[""] * 39]
+    assert sum(aligned_ranges) < 4 * len(texts)
+
+
+_REPEATS = st.lists(st.tuples(st.integers(0, 4), st.integers(1, 12)), min_size=1, max_size=12).map(
+    lambda repeats: [word for word, count in repeats for _ in range(count)]
+)
+
+
+@settings(deadline=None)
+@given(_REPEATS, _REPEATS)
+def test_skipping_chains_by_their_source_loses_no_alignment(words, source):
+    rules, expected = PassageRules(min_words=15, seed_words=3, max_gap=8), []
+    gains = chaining._may_match(words, source, 15, 0.8)
+    for chain in collinear_chains(seed_matches(words, source, 3, 15), 3, 11, rules.gap_cost):
+        if gains[chain[0][0] : chain[-1][0] + 3].any():
+            for aligned in align_chain(words, source, chain, 15, 0.8):
+                gains[aligned.start : aligned.end] = False
+                expected.append(aligned)
+    assert list(new_alignments(words, source, np.zeros(len(words), bool), rules)) == expected
+
+
+def test_a_source_whose_repeats_are_too_short_is_not_chained(monkeypatch):
+    monkeypatch.setattr(chaining, "seed_matches", lambda *_: pytest.fail("chained"))
+    source = [1] * 30 + [2] * 30 + [1] * 30
+    assert not list(new_alignments([1] * 200, source, np.zeros(200, bool), PassageRules()))
+
+
+def test_texts_that_a_full_filter_lets_through_stay_whole_and_single(spark, monkeypatch):
+    monkeypatch.setattr("eventpulse.llm.corpus._FILTER_WORDS", 1)
+    texts = [prose(n % 40, 60) for n in range(80)]
+    found = remove_shared_passages(corpus(spark, texts)).select("doc_id", "text", "removed_words")
+    expected = [(n, texts[n], 0) for n in range(40)] + [(n, "", 60) for n in range(40, 80)]
+    assert sorted(found.collect()) == expected
+
+
 def test_a_line_copied_across_partitions_is_one_run_in_each_document(spark):
     runs = shared_runs(corpus(spark, [prose(0, 60)] * 12).select("doc_id", "text"), 5, 60, 40)
     found = runs.select("doc_id", "start", "end").collect()
