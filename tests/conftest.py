@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -78,6 +79,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_rows(plan_of):
+    """A function that computes a result and returns the rows that each of its shuffles moved."""
+
+    def count(result):
+        result.collect()
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(result))
+        assert counts
+        return [float(rows) for rows in counts]
+
+    return count
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

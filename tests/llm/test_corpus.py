@@ -1,6 +1,8 @@
+import re
+
 from pyspark.sql import functions as F
 
-from eventpulse.llm.corpus import having_key, salted_join
+from eventpulse.llm.corpus import having_key, salted_join, without_key
 from eventpulse.session import scoped_conf
 from tests.support import rows
 
@@ -29,3 +31,20 @@ def test_rows_are_thinned_out_before_they_are_shuffled_for_their_keys(spark, pla
         kept = having_key(wide, wanted, "id")
         assert "BroadcastHashJoin LeftSemi" in plan_of(kept)
         assert rows(kept) == rows(wide.where("id % 7 = 0"))
+
+
+def test_wide_rows_are_not_shuffled_when_all_keys_are_given(spark, plan_of):
+    wide = spark.range(20_000).selectExpr("id", "repeat('x', id % 50) AS text")
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        kept = having_key(wide, spark.range(0, 20_000, 2), "id", all_keys=spark.range(20_000))
+        assert not re.search(r"\) Exchange\nInput.*text", plan_of(kept))
+        assert rows(kept) == rows(wide.where("id % 2 = 0"))
+
+
+def test_mistakes_of_the_filter_neither_add_nor_lose_rows(spark, monkeypatch):
+    monkeypatch.setattr("eventpulse.llm.corpus._FILTER_WORDS", 1)
+    wide = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "id")
+    for remainder in (0, 1):
+        listed = wide.where(f"id % 10 = {remainder}")
+        assert rows(having_key(wide, listed, "key", all_keys=wide), "id") == rows(listed, "id")
+        assert rows(without_key(wide, listed, "key"), "id") == rows(wide.exceptAll(listed), "id")

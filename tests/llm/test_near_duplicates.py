@@ -10,7 +10,7 @@ from eventpulse.llm.components import LINKS, connected_components
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import mix
 from eventpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from eventpulse.session import scoped_conf
+from eventpulse.session import materialize, scoped_conf
 from tests.llm.support import corpus, odd_rows, prose, reworded, table
 from tests.support import rows
 
@@ -77,6 +77,44 @@ def test_texts_without_a_candidate_are_left_out_before_the_shuffle(spark, monkey
     assert "BroadcastHashJoin LeftSemi" in plans[0]
 
 
+@pytest.mark.parametrize("step", ["_leader_links", "_without_loners", "_tile_links"])
+def test_a_step_shuffles_only_the_shingles_of_its_own_members(spark, shuffled_rows, step):
+    texts = corpus(spark, [prose(seed, 20) for seed in range(500)]).select("doc_id", "text")
+    shingles = materialize(near_duplicates._shingle_sets(texts, 5))
+    members = spark.range(4).selectExpr(
+        "7L AS bucket", "id AS node", "16L AS weight", "0L AS leader", "id AS class_id"
+    )
+    if step == "_tile_links":
+        members = near_duplicates._open_tiles(members, 8)
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert max(shuffled_rows(getattr(near_duplicates, step)(members, shingles, 0.8))) < 100
+
+
+def test_members_of_unshared_buckets_are_not_shuffled_again(spark, shuffled_rows):
+    shared = {0: [-1, -2], 1: [-1, -2], 2: [-1, -3], 3: [-1, -2], 4: [-4, -5], 5: [-4, -5]}
+    sketches = spark.createDataFrame(
+        [(n, 10 + n, shared.get(n, [2 * n, 2 * n + 1])) for n in range(500)],
+        "doc_id long, weight long, buckets array<long>",
+    )
+    folded = spark.createDataFrame([(3,), (5,)], "doc_id long")
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members = near_duplicates._shared_buckets(sketches, folded)
+        assert sum(shuffled_rows(members)) < 600
+    assert rows(members, "bucket", "node", "weight", "leader", "size") == [
+        (-2, 0, 10, 0, 2), (-2, 1, 11, 0, 2), (-1, 0, 10, 0, 3), (-1, 1, 11, 0, 3),
+        (-1, 2, 12, 0, 3),
+    ]
+
+
+def test_classes_of_odd_rows_stay_exact_when_the_key_filters_are_full(spark, monkeypatch):
+    monkeypatch.setattr("eventpulse.llm.corpus._FILTER_WORDS", 1)
+    texts = [prose(seed, words) for seed in range(30) for words in (80, 80, 81, 82)[: 1 + seed % 4]]
+    odd = [(-1, None), (-2, ""), (None, texts[0]), (2, texts[2]), (3, None)]
+    found = near_duplicate_classes(table(spark, [*enumerate(texts), *odd]), tile_documents=2)
+    assert rows(found, "doc_id", "class_id") == [(-2, -2), (-1, -2), *brute_force(texts)]
+    assert near_duplicate_classes(corpus(spark, [])).isEmpty()
+
+
 def test_odd_rows_leave_one_whole_row_of_each_class(spark):
     docs = table(spark, odd_rows())
     kept = drop_near_duplicates(docs)
