traffic_by_page_device: add subtotals after counting visitors

Symptom: The report shuffled 96 MB to read 0.04 GB of clicks.
Evidence: Every click was copied for four grouping levels ahead of the distinct count, so 3.1 million clicks became 3.9 million shuffled rows.
Fix: Clicks are counted once per user, hour, page and device. Windows mark a user's first row for each page, device and hour, which makes the subtotals plain sums. Their tasks grow in number with the clicks, at the price of a row count that reads no column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 373 s, shuffle 0.97 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 1643 -> 1186 s, shuffle 5.59 -> 4.09 GB, spill 0.21 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 367 -> 373 s, shuffle 0.83 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, floor_time, utc_date
 from eventpulse.functions.columns import all_present
 from eventpulse.functions.text import lower_label, page_of
+from eventpulse.operators.skew import dealt_by
 from eventpulse.sources.recorded import EventStore, read_events
 from eventpulse.sources.topics import CLICKS
 
@@ -21,8 +22,7 @@ _MOST_REPORTED = 250
 
 def page_device_traffic(clicks: DataFrame) -> DataFrame:
     """Hourly clicks and exact visitors by page and device; null stands for all of them."""
-    levels = (["page", "device"], ["page"], ["device"], [])
-    return (
+    views = (
         clicks.where(F.isnotnull("click_ts"))
         .select(
             floor_time("click_ts", HOUR).alias("hour_start"),
@@ -30,8 +30,46 @@ def page_device_traffic(clicks: DataFrame) -> DataFrame:
             lower_label("device_type", "unknown").alias("device"),
             "user_id",
         )
+    )
+    levels = (["page", "device"], ["page"], ["device"], [])
+    visitors = (
+        F.when(all_present("page", "device"), F.sum("visitors"))
+        .when(F.isnotnull("page"), F.sum("page_visitors"))
+        .when(F.isnotnull("device"), F.sum("device_visitors"))
+        .otherwise(F.sum("hour_visitors"))
+    )
+    return (
+        _summable_traffic(views, clicks.count())
         .groupingSets([["hour_start", *level] for level in levels], "hour_start", "page", "device")
-        .agg(F.count("*").alias("click_count"), F.count_distinct("user_id").alias("visitors"))
+        .agg(F.sum("click_count").alias("click_count"), visitors.alias("visitors"))
+    )
+
+
+def _summable_traffic(views: DataFrame, count: int) -> DataFrame:
+    """Count about ``count`` views by hour, page and device, so that subtotals are plain sums.
+
+    A visitor counts towards each subtotal in only one of its groups. Views are counted per user
+    first, which leaves even the busiest user one row for each group.
+    """
+    user_hour = ["user_id", "hour_start"]
+    visits = dealt_by(views.groupBy(*user_hour, "device", "page").count(), user_hour, count)
+    page_before, device_before = (
+        F.lag(name).over(Window.partitionBy(*user_hour).orderBy(name))
+        for name in ("page", "device")
+    )
+    is_first = {
+        "page_visitors": ~F.equal_null("page", page_before),
+        "device_visitors": ~F.equal_null("device", device_before),
+        "hour_visitors": F.isnull(device_before),
+    }
+    return (
+        visits.withColumns(is_first)
+        .groupBy("hour_start", "page", "device")
+        .agg(
+            F.sum("count").alias("click_count"),
+            F.count("user_id").alias("visitors"),
+            *(F.count_if(F.col(name) & F.isnotnull("user_id")).alias(name) for name in is_first),
+        )
     )
 
 

@@ -15,6 +15,7 @@ from eventpulse.plans.reliability.correlation import lagged_correlations
 from eventpulse.plans.sales.cohorts import buyer_cohorts
 from eventpulse.plans.sales.conversion import campaign_revenue
 from eventpulse.plans.sales.revenue import revenue_bridge
+from eventpulse.plans.traffic.pages import traffic_by_page_device
 from eventpulse.sources.recorded import read_events
 from eventpulse.sources.topics import ERRORS
 from tests.support import assert_same, at, change, click, defined, error, order, rows
@@ -162,3 +163,31 @@ def test_a_rise_that_holds_for_half_the_record_is_a_shift(spark, folder):
 def test_correlations_do_not_depend_on_the_size_of_the_tiles(spark, awkward):
     tiled = lagged_correlations(read_events(spark, awkward, ERRORS), tile_size=1)
     assert_same(tiled, defined("service_error_correlation", awkward))
+
+
+def test_a_visitor_counts_once_in_each_subtotal_and_a_null_user_in_none(spark, folder):
+    hour, later = at("01:00"), at("02:00")
+    clicks = [
+        click(hour),
+        click(hour),
+        click(hour, device_type=" DESKTOP "),
+        click(hour, url="/page/cart"),
+        click(hour, user_id=""),
+        click(hour, user_id=None),
+        click(later, user_id=None, url=None, device_type=""),
+        click(None),
+    ]
+    folder.add("click_events", clicks)
+    traffic = traffic_by_page_device(spark, folder.path)
+    assert set(rows(traffic)) == {
+        (hour, "cart", "mobile", 1, 1),
+        (hour, "home", "desktop", 1, 1),
+        (hour, "home", "mobile", 4, 2),
+        (hour, "cart", None, 1, 1),
+        (hour, "home", None, 5, 2),
+        (hour, None, "desktop", 1, 1),
+        (hour, None, "mobile", 5, 2),
+        (hour, None, None, 6, 2),
+        *((later, page, device, 1, 0) for page in ("other", None) for device in ("unknown", None)),
+    }
+    assert_same(traffic, defined("traffic_by_page_device", folder.path))

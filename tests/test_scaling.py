@@ -15,6 +15,7 @@ from eventpulse.plans.dashboard.exact import kpi_counted_once
 from eventpulse.plans.dashboard.panels import latest_orders
 from eventpulse.plans.dashboard.tiles import metrics_freshness
 from eventpulse.plans.sales.conversion import order_last_click
+from eventpulse.plans.traffic.pages import traffic_by_page_device
 from eventpulse.plans.traffic.visits import VISIT_GAP, click_sessions
 from eventpulse.session import scoped_conf, shared_folder
 from eventpulse.sources.brokers import FolderBroker
@@ -113,6 +114,12 @@ def test_results_are_exact_when_a_busy_user_acts_within_one_minute(spark, folder
     assert_same(JOBS[name](spark, folder.path), defined(name, folder.path))
 
 
+def test_traffic_shuffles_neither_every_subtotal_nor_every_repeat(spark, folder, shuffled_rows):
+    single = [click(at("01:00"), user_id=f"user_{n}") for n in range(400)]
+    folder.add("click_events", [*single, *[click(at("01:00"), user_id="guest")] * 5_000])
+    assert sum(shuffled_rows(traffic_by_page_device(spark, folder.path))) < 2.5 * len(single)
+
+
 def test_micro_batches_can_split_skewed_joins(spark, awkward, warehouse):
     adaptive = []
 
