@@ -1,6 +1,8 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from eventpulse.llm.components import LINKS, connected_components
 from eventpulse.llm.darts import dart_signatures
 from eventpulse.llm.hashing import mix
 from eventpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from eventpulse.session import materialize, scoped_conf
+from eventpulse.session import scoped_conf, scratch_scope, shared_folder
 from tests.llm.support import corpus, odd_rows, prose, reworded, table
 from tests.support import rows
 
@@ -80,7 +82,7 @@ def test_texts_without_a_candidate_are_left_out_before_the_shuffle(spark, monkey
 @pytest.mark.parametrize("step", ["_leader_links", "_without_loners", "_tile_links"])
 def test_a_step_shuffles_only_the_shingles_of_its_own_members(spark, shuffled_rows, step):
     texts = corpus(spark, [prose(seed, 20) for seed in range(500)]).select("doc_id", "text")
-    shingles = materialize(near_duplicates._shingle_sets(texts, 5))
+    shingles = near_duplicates._stored_shingles(texts, 5)
     members = spark.range(4).selectExpr(
         "7L AS bucket", "id AS node", "16L AS weight", "0L AS leader", "id AS class_id"
     )
@@ -90,6 +92,35 @@ def test_a_step_shuffles_only_the_shingles_of_its_own_members(spark, shuffled_ro
         assert max(shuffled_rows(getattr(near_duplicates, step)(members, shingles, 0.8))) < 100
 
 
+def test_shingles_are_not_shuffled_to_be_looked_up_by_node(spark, monkeypatch, plan_of):
+    plans = []
+
+    def recording(links):
+        plans.append(plan_of(links))
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", recording)
+    texts = [f"{prose(0, 100)} end{n}" for n in range(90)] + [prose(1, 100), prose(1, 101)]
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_classes(corpus(spark, texts))
+        assert rows(found, "doc_id", "class_id") == brute_force(texts)
+    shuffles = re.findall(r"Input(.*)\nArguments: hashpartitioning\(node", "".join(plans))
+    assert shuffles and not any(" shingles#" in columns for columns in shuffles)
+
+
+def test_stored_shingles_leave_no_table_and_go_with_their_scope(spark):
+    def steps():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("eventpulse/step-*"))
+
+    before, tables = steps(), spark.catalog.listTables()
+    with scratch_scope():
+        texts = corpus(spark, ["one", "two"]).select("doc_id", "text")
+        assert rows(near_duplicates._stored_shingles(texts, 5), "node") == [(0,), (1,)]
+        assert spark.catalog.listTables() == tables
+        assert steps() > before
+    assert steps() == before
+
+
 def test_members_of_unshared_buckets_are_not_shuffled_again(spark, shuffled_rows):
     shared = {0: [-1, -2], 1: [-1, -2], 2: [-1, -3], 3: [-1, -2], 4: [-4, -5], 5: [-4, -5]}
     sketches = spark.createDataFrame(
